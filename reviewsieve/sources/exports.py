@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import PARTITION_DATE
+from reviewsieve.functions.columns import no_rows
 from reviewsieve.sources import storage
 from reviewsieve.sources.partitions import write_by_day
 
@@ -44,7 +45,9 @@ def export_records(rows: DataFrame, output: str) -> None:
 
 def read_export(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """Each exported record parsed back, with the ``partition_date`` of its folder and its ``line``."""
+    folder, columns = storage.join(output, "export"), StructType().add("line", "string").add(PARTITION_DATE, "date")
     with storage.listing_sized_to_cluster(spark):
-        lines = spark.read.schema(f"line string, {PARTITION_DATE} date").text(storage.join(output, "export"))
+        has_days = storage.matches_any(spark, storage.join(folder, f"{PARTITION_DATE}=*"))
+        lines = spark.read.schema(columns).text(folder) if has_days else no_rows(spark, columns)
     record = F.from_json("line", schema, {"mode": "FAILFAST", **EXACT_JSON})
     return lines.select(F.inline(F.array(record)), PARTITION_DATE, "line")

@@ -56,7 +56,7 @@ def append_rows(stream: DataFrame, output: str, folders: Sequence[str] = ()) ->
     """
     path = storage.join(output, "rows")
     catch_up(stream.writeStream.format("parquet").option("path", path).partitionBy(*folders), output)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path).select(*stream.columns)
+    return stream.sparkSession.read.schema(stream.schema.toNullable()).parquet(path).select(*stream.columns)
 
 
 def hand_over(stream: DataFrame, output: str, apply: Callable[[DataFrame], object]) -> None:

@@ -7,6 +7,7 @@ its state store, and Spark's state data source reads the results from there, in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewsieve.functions.columns import no_rows
@@ -53,7 +54,11 @@ class RunningAggregate:
         return self._spark.read.schema(schema).parquet(*([] if last is None else [folder]))
 
     def _results(self, reader: DataFrameReader) -> DataFrame:
-        return reader.load(checkpoint_path(self._output)).select("key.*", "value.*").toDF(*self._aggregation.columns)
+        """The state names a value after its function, so two counts share a name. A cast renames them by position."""
+        state, schema = reader.load(checkpoint_path(self._output)), self._aggregation.schema.toNullable()
+        keys = len(state.schema["key"].dataType)
+        renamed = state.select(F.col("key").cast(schema[:keys]), F.col("value").cast(schema[keys:]))
+        return renamed.toDF("key", "value").select("key.*", "value.*")
 
     def _last_batch(self) -> int | None:
         committed = storage.names_in(self._spark, storage.join(checkpoint_path(self._output), "commits"))
