@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.columns import with_computed
+from reviewsieve.functions.columns import any_of, with_computed
 
 # RFC 3339: a date, a time with seconds, an optional fraction, then Z or an offset.
 _RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
+# How the names that Spark gives to variant types begin, for each JSON type.
+_VARIANT_TYPE_PREFIXES = {
+    "string": ["STRING"],
+    "number": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "null": ["VOID"],
+    "array": ["ARRAY"],
+    "object": ["OBJECT"],
+}
+
 
 def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
     """Add ``json_fields``: a map from each top-level key of the line to its value as a variant.
@@ -27,27 +37,26 @@ def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
 
 def json_type(variant_type: Column) -> Column:
     """The JSON name of a type that ``schema_of_variant`` reported."""
-    return (
-        F.when(variant_type.isNull() | (variant_type == "VOID"), "null")
-        .when(variant_type == "STRING", "string")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    return F.coalesce(*(F.when(has_json_type(variant_type, name), name) for name in _VARIANT_TYPE_PREFIXES))
+
+
+def has_json_type(variant_type: Column, name: str) -> Column:
+    return any_of(variant_type.startswith(prefix) for prefix in _VARIANT_TYPE_PREFIXES[name])
 
 
 def as_declared(value: Column, variant_type: Column, declared: str) -> Column:
-    """A variant as the declared JSON Schema type; null if it has another type. ``5.0`` is an integer."""
+    """A variant as the declared JSON Schema type; null if it has another type. ``5.0`` is an integer.
+
+    A value of a type that no column can hold comes out as its JSON text.
+    """
     if declared == "integer":
-        number = value.try_cast("double")
         whole = (
             (variant_type == "BIGINT")
-            | variant_type.like("DECIMAL(%,0)")
-            | ((variant_type == "DOUBLE") & (F.rint(number) == number))
+            | (variant_type.startswith("DECIMAL") & variant_type.endswith(",0)"))
+            | ((variant_type == "DOUBLE") & (value.try_cast("double") % 1 == 0))
         )
         return F.when(whole, value.try_cast("long"))
-    return F.when(json_type(variant_type) == declared, value.try_cast("double" if declared == "number" else "string"))
+    return F.when(has_json_type(variant_type, declared), value.try_cast("double" if declared == "number" else "string"))
 
 
 def rfc3339_instant(text: Column) -> Column:

@@ -48,6 +48,10 @@ def trim_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def has_word(text: Column) -> Column:
     return text.rlike(r"\S")
 

@@ -23,19 +23,25 @@ _GATE_LETTERS = 3
 _SHARP_S, _EITHER_SHARP_S = "ß", "[ßẞ]"
 
 
-def terms_pattern(terms: Iterable[str]) -> str:
+def terms_pattern(terms: Iterable[str], ascii_text: bool = False) -> str:
     """One Java regular expression that matches the longest of ``terms`` at any position.
 
     A plain alternation tries every term at every character. Here terms share their common prefixes, so the
     cost hardly depends on how many there are, and a look-ahead on the first letters turns most positions
-    away before the prefix tree is entered.
+    away before the prefix tree is entered. The pattern for ``ascii_text`` is right only for such text, and
+    about twice as fast on it.
     """
     folded = sorted({"".join(map(fold_letter, term)) for term in terms if term})
+    if ascii_text:
+        folded = [term for term in folded if term.isascii()]
     if not folded:
         return MATCHES_NOTHING
-    gate_length = min(_GATE_LETTERS, *map(len, folded))
-    gate = "".join(_gate_class({term[position] for term in folded}) for position in range(gate_length))
-    return f"(?={gate})(?iu:{_prefix_tree(folded)})"
+    other_letters, flags = ("", "i") if ascii_text else (r"\P{ASCII}", "iu")
+    gate = "".join(
+        f"[{_ascii_variants({term[position] for term in folded})}{other_letters}]"
+        for position in range(min(_GATE_LETTERS, *map(len, folded)))
+    )
+    return f"(?={gate})(?{flags}:{_prefix_tree(folded)})"
 
 
 def alternation(folded_terms: Column) -> Column:
@@ -65,10 +71,8 @@ def _literal(letter: str) -> str:
     return letter if letter.isalnum() else f"\\x{{{ord(letter):x}}}"
 
 
-def _gate_class(folded_letters: set[str]) -> str:
-    """A cheap class that admits the given letters in either case, and everything outside ASCII."""
-    admitted = (letter for letter in map(chr, range(128)) if fold_letter(letter) in folded_letters)
-    return f"[{''.join(map(_literal, admitted))}\\P{{ASCII}}]"
+def _ascii_variants(folded_letters: set[str]) -> str:
+    return "".join(_literal(letter) for letter in map(chr, range(128)) if fold_letter(letter) in folded_letters)
 
 
 @dataclass(frozen=True)
@@ -95,21 +99,35 @@ class Matcher:
             lambda pattern: F.regexp_extract_all(text, F.concat(F.lit(r"(?s)(.*?)(?:"), pattern, F.lit(r"|\z)")), 1)
         )
 
-    def offending_words(self, text: Column) -> Column:
-        """How many words contain a term."""
-        return F.size(F.filter(F.regexp_extract_all(text, F.lit(r"\S+"), 0), self.has_hit))
+    def offending_words(self, text: Column, hits: Column) -> Column:
+        """How many words contain a term, given the text's ``hits``."""
+        word_by_word = F.size(F.filter(F.regexp_extract_all(text, F.lit(r"\S+"), 0), self.has_hit))
+        rests_of_words = self._search(lambda pattern: F.regexp_count(text, F.concat(pattern, F.lit(r"\S*"))))
+        spans_words = F.array_join(hits, "").rlike(r"\s")
+        return F.when(spans_words, word_by_word).when(F.size(hits) > 1, rests_of_words).otherwise(F.size(hits))
 
     def masked(self, text: Column, hits: Column, mask: str | None = None) -> Column:
-        """The text with each of its ``hits`` replaced by ``mask``, or else by as many asterisks as it is long."""
+        """The text with each of its ``hits`` replaced by ``mask``, or else by as many asterisks as it is long.
+
+        If all hits are spelled alike a plain replacement does it. Otherwise one hit may lie inside another, and
+        the text has to be searched again.
+        """
+
+        def cover(hit: Column) -> Column:
+            return F.repeat(F.lit("*"), F.length(hit)) if mask is None else F.lit(mask)
+
         if mask is None:
-            pieces = F.zip_with(
-                self.gaps(text), hits, lambda gap, hit: F.concat_ws("", gap, F.repeat(F.lit("*"), F.length(hit)))
-            )
-            replaced = F.array_join(pieces, "")
+            pieces = F.zip_with(self.gaps(text), hits, lambda gap, hit: F.concat_ws("", gap, cover(hit)))
+            searched = F.array_join(pieces, "")
         else:
             replacement = F.lit(mask.replace("\\", "\\\\").replace("$", "\\$"))
-            replaced = self._search(lambda pattern: F.regexp_replace(text, pattern, replacement))
-        return F.when(F.size(hits) > 0, replaced).otherwise(text)
+            searched = self._search(lambda pattern: F.regexp_replace(text, pattern, replacement))
+        alike = F.array_min(hits) == F.array_max(hits)
+        return F.when(F.size(hits) == 0, text).when(alike, F.replace(text, hits[0], cover(hits[0]))).otherwise(searched)
+
+    def only_if(self, condition: Column) -> tuple[tuple[Column, Column], ...]:
+        """This matcher as cases of another one, for the rows that meet ``condition``."""
+        return (*((condition & case, pattern) for case, pattern in self.cases), (condition, self.pattern))
 
     def _search(self, search: Callable[[Column], Column]) -> Column:
         if not self.cases:

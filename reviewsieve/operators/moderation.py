@@ -22,7 +22,7 @@ def moderate(
     ``'no_text'`` if there is nothing to judge, ``'offensive'`` at or above the policy's limit, else ``'kept'``.
     A policy by words also adds ``word_count`` and ``offending_words``.
 
-    Each text is searched once. Only texts with a hit are searched again, to mask them.
+    Each text is searched once. Only a text with several hits may be searched again.
     """
     columns, body, hits = rows.columns, F.col(text), F.col("hits")
     rows, matcher = word_list.matcher(rows, text)
@@ -32,7 +32,7 @@ def moderate(
     measures = [hits, hit_characters.alias("hit_characters")]
 
     if policy.share_of == "words":
-        rows = with_computed(rows, offending_words=F.when(has_hit, matcher.offending_words(body)).otherwise(0))
+        rows = with_computed(rows, offending_words=matcher.offending_words(body, hits))
         measures += [word_count(body).alias("word_count"), F.col("offending_words")]
         has_text, part, whole = has_word(body), F.col("offending_words"), word_count(body)
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
 from reviewsieve.functions.columns import all_of, with_computed
-from reviewsieve.functions.json_values import as_declared, json_type, rfc3339_instant, with_json_fields
+from reviewsieve.functions.json_values import as_declared, has_json_type, rfc3339_instant, with_json_fields
 from reviewsieve.sources.schema import Field, RecordSchema
 
 MALFORMED, EXTRA_KEY = "malformed", "extra_key"
@@ -33,27 +33,27 @@ def check_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> D
 
     The record is null unless the line is valid. Each line is parsed once. Works on streams too.
     """
-    values = {field.name: F.try_element_at("json_fields", F.lit(field.name)) for field in schema.fields}
-    types = {field.name: F.col(f"_type{number}") for number, field in enumerate(schema.fields)}
-    typed = {field.name: F.col(f"_value{number}") for number, field in enumerate(schema.fields)}
-
-    parsed = with_computed(
-        with_json_fields(lines, line),
-        **{f"_type{number}": F.schema_of_variant(value) for number, value in enumerate(values.values())},
-    )
-    parsed = with_computed(
-        parsed,
-        **{f"_value{n}": _typed(f, values[f.name], types[f.name]) for n, f in enumerate(schema.fields)},
+    fields = {f"_value{number}": field for number, field in enumerate(schema.fields)}
+    variant = {name: F.try_element_at("json_fields", F.lit(field.name)) for name, field in fields.items()}
+    kind = {name: F.col(f"{name}_type") for name in fields}
+    undeclared = F.filter(F.map_keys("json_fields"), lambda key: ~key.isin([field.name for field in schema.fields]))
+
+    # Casting a variant is slow, so each step is a projection of its own that later ones only refer to. The lambda
+    # also has Spark compile the casts apart from the scan; fused, they make a method too large for the JVM to optimise.
+    typed = (
+        with_json_fields(lines, line)
+        .withColumns({f"{name}_type": F.schema_of_variant(variant[name]) for name in fields})
+        .withColumns(
+            {"_undeclared": undeclared}
+            | {name: as_declared(variant[name], kind[name], field.json_type) for name, field in fields.items()}
+        )
+        .withColumns({name: rfc3339_instant(F.col(name)) for name, field in fields.items() if field.is_instant})
     )
-
-    found = [_line_violation(field, types[field.name], typed[field.name]) for field in schema.fields]
-    if schema.closed:
-        declared_keys = sum(kind.isNotNull().cast("int") for kind in types.values())
-        found.append(F.when(F.size("json_fields") > declared_keys, EXTRA_KEY))
-    violations = F.when(F.col("json_fields").isNull(), F.array(F.lit(MALFORMED))).otherwise(_present(found))
-
-    record = F.struct(*(typed[name].alias(name) for name in schema.columns))
-    return with_computed(parsed, violations=violations).select(
+    found = [_line_violation(field, kind[name], F.col(name)) for name, field in fields.items()]
+    found.append(F.when(F.lit(schema.closed) & (F.size("_undeclared") > 0), EXTRA_KEY))
+    violations = F.when(F.isnull("_undeclared"), F.array(F.lit(MALFORMED))).otherwise(F.array_compact(F.array(*found)))
+    record = F.struct(*(F.col(name).alias(field.name) for name, field in fields.items() if field.required))
+    return with_computed(typed, violations=violations).select(
         *lines.columns, "violations", F.when(is_valid(), record).alias("record")
     )
 
@@ -61,7 +61,7 @@ def check_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> D
 def check_rows(rows: DataFrame, schema: RecordSchema) -> DataFrame:
     """Add ``violations`` to rows that are typed already. A nested field is reported under its own name."""
     found = [violation for field in schema.required for violation in _row_violations(field, F.col(field.name))]
-    return rows.withColumn("violations", _present(found))
+    return rows.withColumn("violations", F.array_compact(F.array(*found)))
 
 
 def conform(rows: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -79,16 +79,9 @@ def is_malformed() -> Column:
     return F.array_contains("violations", MALFORMED)
 
 
-def _typed(field: Field, value: Column, variant_type: Column) -> Column:
-    if field.json_type not in ("integer", "number", "string"):
-        return F.when(json_type(variant_type) == field.json_type, True)
-    typed = as_declared(value, variant_type, field.json_type)
-    return rfc3339_instant(typed) if field.is_instant else typed
-
-
 def _line_violation(field: Field, variant_type: Column, typed: Column) -> Column:
-    absent = json_type(variant_type) == "null"
-    wrong_type = json_type(variant_type) != "string" if field.is_instant else typed.isNull()
+    absent = variant_type.isNull() | has_json_type(variant_type, "null")
+    wrong_type = ~has_json_type(variant_type, "string") if field.is_instant else typed.isNull()
     return (
         F.when(absent, f"{field.name}:missing" if field.required else None)
         .when(wrong_type, f"{field.name}:type")
@@ -121,8 +114,3 @@ def _rounded(field: Field, value: Column, actual: DataType) -> Column:
     if field.json_type == "integer" and isinstance(actual, FractionalType):
         return F.round(value).try_cast("long")
     return value
-
-
-def _present(violations: list[Column]) -> Column:
-    """The non-null ones. Unlike ``array_compact``, ``array_except`` takes part in code generation."""
-    return F.array_except(F.array(*violations), F.array(F.lit(None).cast("string")))

@@ -31,7 +31,7 @@ def curate_and_archive(spark: SparkSession, settings: FeedSettings) -> int:
     """
     if not settings.archive_path:
         raise ValueError("archiving needs an archive_path")
-    folders = list(jsonl.upload_folders(spark, settings.input_path).values())
+    folders = list(jsonl.upload_folders(spark, settings.input_path))
     lines = jsonl.read_landed_lines(spark, folders, settings.file_pattern)
     landed, log = lines.inputFiles(), _log_folder(settings)
     run_no = len(storage.names_in(spark, log)) + 1

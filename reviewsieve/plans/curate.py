@@ -111,4 +111,4 @@ def _date_folders(spark: SparkSession, settings: FeedSettings) -> list[str] | No
         return jsonl.lookback_folders(spark, landing, settings.as_of, settings.lookback_days)
     if not storage.is_folder(spark, landing) or storage.matches_any(spark, storage.join(landing, settings.file_pattern)):
         return None
-    return list(jsonl.upload_folders(spark, landing).values())
+    return list(jsonl.upload_folders(spark, landing))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,7 @@ class RunningSummary:
         """
         generation, roles = self._generations(), self._roles
         first_day = years_before(as_of, self._years)
-        if generation and first_day < self._first_day(generation - 1):
+        if as_of < (self.as_of() or as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
 
         accepted = self._accept(changes.select(*self._schema.fieldNames()), generation)
@@ -64,15 +63,23 @@ class RunningSummary:
             .where(F.col("reviews") != 0)
         )
         summary = self._write(self._figures(self._write(tallies, "tallies", generation), as_of), "summary", generation)
-        storage.write_document(self._spark, self._path("complete", generation), json.dumps({"first_day": str(first_day)}))
+        storage.write_document(self._spark, self._path("complete", generation), as_of.isoformat())
         return summary
 
     def read(self) -> DataFrame:
         """The summary as the last complete refresh left it."""
         generation = self._generations()
-        if generation:
-            return self._spark.read.parquet(self._path("summary", generation - 1))
-        return self._figures(self._shares(no_rows(self._spark, self._schema), 1), date.max)
+        nothing = self._figures(self._shares(no_rows(self._spark, self._schema), 1), date.max)
+        if not generation:
+            return nothing
+        return self._spark.read.schema(nothing.schema).parquet(self._path("summary", generation - 1))
+
+    def as_of(self) -> date | None:
+        """The processing day of the last complete refresh; None before the first."""
+        generation = self._generations()
+        if not generation:
+            return None
+        return date.fromisoformat(storage.read_document(self._spark, self._path("complete", generation - 1)))
 
     def _accept(self, changes: DataFrame, generation: int) -> DataFrame:
         earlier = self._spark.read.schema(self._schema).parquet(*(self._path("versions", n) for n in range(generation)))
@@ -108,10 +115,6 @@ class RunningSummary:
     def _generations(self) -> int:
         return len(storage.names_in(self._spark, storage.join(self._folder, "complete")))
 
-    def _first_day(self, generation: int) -> date:
-        marker = json.loads(storage.read_document(self._spark, self._path("complete", generation)))
-        return date.fromisoformat(marker["first_day"])
-
     def _path(self, part: str, generation: int) -> str:
         return storage.join(self._folder, part, f"{generation:08d}")
 

@@ -130,13 +130,13 @@ class HeldUploads:
 
     def land(self, until: date = date.max) -> str:
         """Move the folders up to and including a date into the landing area, under their bare date."""
-        due = {day: folder for day, folder in upload_folders(self._spark, self._outbox).items() if day <= until}
-        storage.move_all(self._spark, {folder: storage.join(self._landing, str(day)) for day, folder in due.items()})
+        due = {folder: day for folder, day in upload_folders(self._spark, self._outbox).items() if day <= until}
+        storage.move_all(self._spark, {folder: storage.join(self._landing, str(day)) for folder, day in due.items()})
         return self._landing
 
     def land_in_steps(self, steps: int = 3) -> Iterator[int]:
         """Land an equal share of the dates at each step, oldest first."""
-        days = sorted(upload_folders(self._spark, self._outbox))
+        days = sorted(upload_folders(self._spark, self._outbox).values())
         for step in range(steps):
             due = days[: -(-len(days) * (step + 1) // steps)]
             self.land(max(due, default=date.min))

@@ -10,20 +10,27 @@ from pyspark.sql.types import StructType
 
 from reviewsieve.feed import UPLOAD_DATE
 from reviewsieve.sources import storage
-from reviewsieve.sources.jsonl import FEED_FILES, LENIENT_JSON, upload_folders
+from reviewsieve.sources.jsonl import LENIENT_JSON, upload_folders
 from reviewsieve.sources.partitions import overwrite_days
 from reviewsieve.sources.schema import RecordSchema
 
 PROCESSING_DATE = "processing_date"
 
 
-def declare_raw_table(spark: SparkSession, name: str, landing: str, schema: RecordSchema, files: str = FEED_FILES) -> None:
-    """Declare a table over the JSON Lines files of a landing area, partitioned by ``upload_date``.
+def declare_raw_table(spark: SparkSession, name: str, landing: str, schema: RecordSchema, suffix: str = ".jsonl") -> None:
+    """Make the JSON Lines files of a landing area queryable as ``name``, partitioned by ``upload_date``.
 
-    Nothing is copied. Call this again to make the date folders visible that have landed since.
+    Nothing is copied. Call this again to make the files and date folders visible that have landed since. A catalog
+    table takes in every file of its folders, half-uploaded ones too, so ``name`` is a view of the table
+    ``<name>_files`` that keeps to the files with the right suffix.
     """
-    _declare(spark, name, "json", landing, schema.struct, UPLOAD_DATE, {**LENIENT_JSON, "pathGlobFilter": files})
-    _add_partitions(spark, name, UPLOAD_DATE, upload_folders(spark, landing))
+    table = f"{name}_files"
+    _declare(spark, table, "json", landing, schema.struct, UPLOAD_DATE, LENIENT_JSON)
+    _add_partitions(spark, table, UPLOAD_DATE, upload_folders(spark, landing))
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS IDENTIFIER({_quoted(name)}) AS "
+        f"SELECT * FROM IDENTIFIER({_quoted(table)}) WHERE endswith(_metadata.file_name, {_quoted(suffix)})"
+    )
 
 
 def publish_summaries(rows: DataFrame, name: str, output: str, dates: Collection[date]) -> DataFrame:
@@ -50,10 +57,10 @@ def _declare(
     )
 
 
-def _add_partitions(spark: SparkSession, name: str, day: str, folders: Mapping[date, str]) -> None:
+def _add_partitions(spark: SparkSession, name: str, day: str, folders: Mapping[str, date]) -> None:
     partitions = " ".join(
         f"PARTITION ({day} = '{value}') LOCATION {_quoted(storage.absolute(spark, folder))}"
-        for value, folder in folders.items()
+        for folder, value in folders.items()
     )
     if partitions:
         spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(name)}) ADD IF NOT EXISTS {partitions}")

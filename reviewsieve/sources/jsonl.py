@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -61,16 +62,20 @@ def parse_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> D
     return not_blank.select(F.explode(F.coalesce(records, one_null_record)).alias("record")).select("record.*")
 
 
-def upload_folders(spark: SparkSession, landing: str) -> dict[date, str]:
-    """The folders of a landing area by date. They are named ``2024-06-01`` or ``upload_date=2024-06-01``."""
-    named = (re.fullmatch(_DATE_FOLDER, name) for name in storage.names_in(spark, landing))
-    return {date.fromisoformat(name[1]): storage.join(landing, name[0]) for name in named if name}
+def upload_folders(spark: SparkSession, landing: str) -> dict[str, date]:
+    """The folders of a landing area with their dates. They are named ``2024-06-01`` or ``upload_date=2024-06-01``."""
+    folders = {}
+    for name in storage.names_in(spark, landing):
+        if named := re.fullmatch(_DATE_FOLDER, name):
+            with suppress(ValueError):
+                folders[storage.join(landing, name)] = date.fromisoformat(named[1])
+    return folders
 
 
 def lookback_folders(spark: SparkSession, landing: str, as_of: date, days: int) -> list[str]:
     """The folders of the ``days`` calendar days that end with ``as_of``. A day without uploads has none."""
     first = as_of - timedelta(days=days - 1)
-    return [folder for day, folder in upload_folders(spark, landing).items() if first <= day <= as_of]
+    return [folder for folder, day in upload_folders(spark, landing).items() if first <= day <= as_of]
 
 
 def folder_date() -> Column:
@@ -95,8 +100,13 @@ def _read_path(spark: SparkSession, reader: DataFrameReader, path: str, files: s
     if not storage.is_folder(spark, path):
         return reader.load(path)
     pattern = storage.join(path, files)
+    if storage.matches_any(spark, storage.join(pattern, "*")):
+        # A subfolder matches the pattern too, and Spark would read what lies in it.
+        paths = [match for match in storage.matching(spark, pattern) if not storage.is_folder(spark, match)]
+    else:
+        paths = [pattern] if storage.matches_any(spark, pattern) else []
     with storage.listing_sized_to_cluster(spark):
-        return reader.option("pathGlobFilter", files).load([pattern] if storage.matches_any(spark, pattern) else [])
+        return reader.load(paths)
 
 
 def _read_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str], files: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.letters import WHITE_SPACE, fold_case, lower_case, trim_space
+from reviewsieve.functions.letters import WHITE_SPACE, fold_case, is_ascii, lower_case, trim_space
 from reviewsieve.functions.terms import MATCHES_NOTHING, Matcher, alternation, terms_pattern
 from reviewsieve.sources import storage
 
@@ -60,20 +60,22 @@ class WordList:
 
     def matcher(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
         """A matcher for the column ``text``, and the rows to use it on, which may have gained a helper column."""
-        if self._inline_pattern is not None:
-            return rows, Matcher(F.lit(self._inline_pattern))
+        if self._inline_patterns:
+            general, for_ascii = map(F.lit, self._inline_patterns)
+            return rows, Matcher(general, ((is_ascii(text), for_ascii),))
         if rows.isStreaming:
             raise ValueError("this word list is too large to apply inside a stream; moderate each batch instead")
         return self._join_terms(rows, text)
 
     @cached_property
-    def _inline_pattern(self) -> str | None:
+    def _inline_patterns(self) -> tuple[str, str] | None:
         short_line = F.when(F.length("line") <= MAX_INLINE_LINE_LENGTH, F.col("line"))
         first_lines = self._lines.dropna().select(short_line).limit(self._max_inline_lines + 1)
         lines = [row[0] for row in first_lines.collect()]
         if len(lines) > self._max_inline_lines or None in lines:
             return None
-        return terms_pattern(line.strip(WHITE_SPACE) for line in lines)
+        terms = [line.strip(WHITE_SPACE) for line in lines]
+        return terms_pattern(terms), terms_pattern(terms, ascii_text=True)
 
     def _join_terms(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
         """Give each row a pattern of just the terms that occur in its text, of which there are few."""
@@ -139,7 +141,7 @@ class ListInForce:
         cases = []
         for version in reversed(self.history.versions):
             rows, matcher = version.word_list.matcher(rows, text)
-            cases.append((self.instant >= version.start, matcher.pattern))
+            cases += matcher.only_if(self.instant >= version.start)
         return rows, Matcher(F.lit(MATCHES_NOTHING), tuple(cases))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import BY_CHARACTERS, MAX_AGE_YEARS, REVIEWS, UPLOADED_AT, Policy, Roles
-from reviewsieve.functions.columns import any_null
+from reviewsieve.functions.columns import any_null, no_rows
 from reviewsieve.functions.dates import utc_hour
 from reviewsieve.operators.moderation import OFFENSIVE, mask_and_filter, moderate
 from reviewsieve.operators.versions import version
@@ -72,6 +72,8 @@ def track_summary(
         summary.refresh(mask_and_filter(batch, WordList.read(spark, word_list_path), policy, roles.text), as_of)
 
     hand_over(reviews, output, refresh)
+    if summary.as_of() != as_of:
+        summary.refresh(no_rows(spark, reviews.schema), as_of)
     return summary.read()
 
 
