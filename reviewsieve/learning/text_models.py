@@ -6,7 +6,7 @@ null text counts as an empty one.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -15,21 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.functions.columns import HIGHEST_RATING, LOWEST_RATING
+from reviewsieve.sources.storage import Scratch
 
-_FEATURES = 2**16
+_FEATURES = 2**15
+_PENALTY = 0.002
+_ITERATIONS = 25
 _WORD = r"[\p{L}\p{N}$+?\[\]]+"
 
 
 def train_rating_model(examples: DataFrame, path: str, text: str = "text", rating: str = "rating") -> None:
     """Fit a ridge regression of the rating on the text's word frequencies, and save it in the new folder ``path``."""
-    stages = [
+    features = [
         _words(),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=_FEATURES),
-        Normalizer(inputCol="_counts", outputCol="_features"),
-        LinearRegression(featuresCol="_features", regParam=0.002, standardization=False, maxIter=25, solver="l-bfgs"),
+        Normalizer(inputCol="_counts", outputCol="features"),
     ]
-    midpoint = (LOWEST_RATING + HIGHEST_RATING) / 2
-    Pipeline(stages=stages).fit(_training_set(examples, text, rating, [midpoint])).save(path)
+    regression = LinearRegression(regParam=_PENALTY, standardization=False, maxIter=_ITERATIONS, solver="l-bfgs")
+    _fit(features, regression, _training_set(examples, text, rating, [(LOWEST_RATING + HIGHEST_RATING) / 2]), path)
 
 
 def predict_ratings(rows: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -43,12 +45,9 @@ def train_offence_model(examples: DataFrame, path: str, text: str = "text", verd
 
     Words count by presence, not by frequency, because one insult makes a text offensive however long it is.
     """
-    stages = [
-        _words(),
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(featuresCol="_features", regParam=0.002, standardization=False, maxIter=25),
-    ]
-    Pipeline(stages=stages).fit(_training_set(examples, text, verdict, [0.0, 1.0])).save(path)
+    features = [_words(), HashingTF(inputCol="_words", outputCol="features", numFeatures=_FEATURES, binary=True)]
+    regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=_ITERATIONS)
+    _fit(features, regression, _training_set(examples, text, verdict, [0.0, 1.0]), path)
 
 
 def score_offence(rows: DataFrame, path: str, text: str = "text") -> DataFrame:
@@ -67,5 +66,12 @@ def _training_set(examples: DataFrame, text: str, label: str, prior_labels: list
     return labelled.union(prior)
 
 
+def _fit(features: list[Transformer], estimator: Estimator, examples: DataFrame, path: str) -> None:
+    """Fitting makes several passes, so the texts are turned into vectors once beforehand."""
+    with Scratch(examples.sparkSession) as scratch:
+        model = estimator.fit(scratch.save(PipelineModel(features).transform(examples).select("features", "label")))
+        PipelineModel([*features, model]).save(path)
+
+
 def _apply(rows: DataFrame, path: str, text: str) -> DataFrame:
     return PipelineModel.load(path).transform(rows.withColumn("_text", F.coalesce(text, F.lit(""))))

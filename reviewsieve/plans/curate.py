@@ -91,7 +91,7 @@ def curate_lines_strictly(
     """
     if LINE_ID not in lines.columns:
         lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
-    discard_folder = storage.join(table.output, "discarded_lines", f"run={storage.unique_name(as_of.isoformat())}")
+    discard_folder = storage.run_folder(storage.join(table.output, "discarded_lines"))
     screened = stage(screen_lines(lines, schema, word_list, policy, table.roles), table.output)
     with storage.Scratch(table.spark) as scratch:
         current = scratch.save(current_lines(screened, as_of, max_age_years, table.roles))

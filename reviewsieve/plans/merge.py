@@ -36,7 +36,7 @@ def merge_batch(
 
     with Scratch(table.spark) as scratch:
         incoming = scratch.save(latest)
-        holding_days = days_of(join_on_key(stored, incoming.select(*key), key, "left_semi"), PARTITION_DATE)
+        holding_days = days_of(_places(stored, incoming, key), PARTITION_DATE)
         paired = pair_with_stored(incoming, stored.where(on_days(PARTITION_DATE, holding_days)), roles)
         changes = scratch.save(
             paired.withColumn("survivor", surviving_version(rule, roles))
@@ -65,13 +65,20 @@ def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
         first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)
         in_range = F.coalesce(F.col(PARTITION_DATE).between(first, last), F.lit(False))
 
-        matches = scratch.save(join_on_key(stored.where(in_range).select(*key, PARTITION_DATE), keys, key, "left_semi"))
+        matches = scratch.save(_places(stored.where(in_range), incoming, key))
         days = days_of(matches.select(PARTITION_DATE).union(incoming.select(PARTITION_DATE)), PARTITION_DATE)
         affected = stored.where(on_days(PARTITION_DATE, days))
-        rows = [
-            affected.where(~in_range),
-            join_on_key(affected.where(in_range), keys, key, "left_anti"),
-            join_on_key(matches.select(*key), incoming, key),
-            join_on_key(incoming, matches.select(*key).distinct(), key, "left_anti"),
-        ]
-        table.replace_days(union_all(rows), days)
+        out_of_range = affected.where(~in_range)
+        unmatched = join_on_key(affected.where(in_range), keys, key, "left_anti")
+        overwritten = join_on_key(affected.where(in_range).select(*key), incoming, key)
+        added = join_on_key(incoming, matches.select(*key), key, "left_anti")
+        table.replace_days(union_all([out_of_range, unmatched, overwritten, added]), days)
+
+
+def _places(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """Each incoming key with every day on which it is stored.
+
+    Repeats of a stored key are combined before they are shuffled. If the incoming keys are few enough to broadcast,
+    Spark moves the join in front of that step, and only the matches are shuffled at all.
+    """
+    return join_on_key(stored.select(*key, PARTITION_DATE).distinct(), incoming.select(*key), key, "left_semi")

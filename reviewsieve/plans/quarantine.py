@@ -1,4 +1,7 @@
-"""Setting rows aside before they are stored, and giving rejected ones a second judgement."""
+"""Setting rows aside before they are stored, and giving rejected ones a second judgement.
+
+Every call writes to folders of its own under the outputs named here, so that no earlier run's rows are lost.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,7 @@ from reviewsieve.sources.word_lists import WordList, WordListHistory
 def quarantine_invalid(rows: DataFrame, schema: RecordSchema, output: str) -> tuple[DataFrame, DataFrame]:
     """Write the rows that obey ``schema`` to ``<output>/valid`` and the others to ``<output>/quarantine``.
 
-    Both are replaced, carry ``violations``, and are returned as read back.
+    Both carry ``violations`` and are returned as read back.
     """
     return _write_apart(check_rows(rows, schema), is_valid(), output, "valid", "quarantine")
 
@@ -30,7 +33,7 @@ def set_aside_outdated(
 ) -> tuple[DataFrame, DataFrame]:
     """Write rows within the age limit to ``<output>/current``, outdated and undated ones to ``<output>/set_aside``.
 
-    Both are replaced, carry ``age_days`` and ``status``, and are returned as read back.
+    Both carry ``age_days`` and ``status`` and are returned as read back.
     """
     aged = with_age_status(rows, as_of, years, roles)
     return _write_apart(aged, F.col("status") == "current", output, "current", "set_aside")
@@ -39,14 +42,14 @@ def set_aside_outdated(
 def store_rejections(
     uploads: DataFrame, history: WordListHistory, output: str, policy: Policy = BY_CHARACTERS, roles: Roles = REVIEWS
 ) -> DataFrame:
-    """Replace ``<output>/rejected`` by the uploads that the list of their day rejects, and return them.
+    """Write the uploads that the list of their day rejects to ``<output>/rejected``, and return them as read back.
 
     They keep their original text, beside the ``discard_reason`` and the ``list_version`` that judged them.
     """
     uploaded_at = F.col(UPLOADED_AT)
     rejected = moderate(uploads, history.in_force_at(uploaded_at), policy, roles.text).where(~is_kept())
     evidence = (F.col("verdict").alias(DISCARD_REASON), history.version_at(uploaded_at).alias("list_version"))
-    return storage.write_and_read(rejected.select(*uploads.columns, *evidence), storage.join(output, "rejected"), "overwrite")
+    return _store(rejected.select(*uploads.columns, *evidence), output, "rejected")
 
 
 def reinstate(
@@ -58,7 +61,8 @@ def reinstate(
 
 
 def _write_apart(rows: DataFrame, passes: Column, output: str, good: str, bad: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        storage.write_and_read(rows.where(passes), storage.join(output, good), "overwrite"),
-        storage.write_and_read(rows.where(~passes), storage.join(output, bad), "overwrite"),
-    )
+    return _store(rows.where(passes), output, good), _store(rows.where(~passes), output, bad)
+
+
+def _store(rows: DataFrame, output: str, name: str) -> DataFrame:
+    return storage.write_and_read(rows, storage.run_folder(storage.join(output, name)))

@@ -18,7 +18,7 @@ from reviewsieve.sources import storage
 from reviewsieve.sources.jsonl import upload_folders
 from reviewsieve.sources.partitions import write_by_day
 from reviewsieve.sources.table import CuratedTable
-from reviewsieve.sources.word_lists import upload_word_list
+from reviewsieve.sources.word_lists import VERSION_STAMP
 from reviewsieve.streaming.files import arriving_rows
 
 
@@ -48,7 +48,13 @@ class Replay:
         return path
 
     def word_list_file(self) -> str:
-        upload_word_list(self.table("banned_words"), self.word_list_path)
+        return self.upload_word_list(self.table("banned_words"))
+
+    def upload_word_list(self, lines: DataFrame, start_micros: int | None = None) -> str:
+        """Replace the word list file by ``lines``, stamped with the start of their version if one is given."""
+        lines.write.mode("overwrite").text(self.word_list_path)
+        if start_micros is not None:
+            storage.write_document(self.spark, storage.join(self.word_list_path, VERSION_STAMP), str(start_micros))
         return self.word_list_path
 
     def curated_table(self) -> CuratedTable:

@@ -10,7 +10,6 @@ from reviewsieve.functions.columns import no_rows, total
 from reviewsieve.operators.moderation import KEPT
 from reviewsieve.queries.replay import Replay
 from reviewsieve.queries.tables import PROCESSING_DAY, REVIEW_COLUMNS, REVIEW_SCHEMA, banned_words, word_list_history
-from reviewsieve.sources.word_lists import upload_word_list
 from reviewsieve.streaming import routing, tracking
 from reviewsieve.streaming.files import arriving_lines
 
@@ -79,11 +78,10 @@ def stream_word_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each version of the word list did, in a stream whose list file is replaced as the versions come out."""
     replay, versions = Replay(spark, data_dir), word_list_history(spark, data_dir).versions
     versions_so_far = sum(((F.col(UPLOADED_AT) >= version.start).cast("int") for version in versions), F.lit(0))
-    upload_word_list(no_rows(spark, replay.table("banned_words").schema), replay.word_list_path)
+    replay.upload_word_list(no_rows(spark, replay.table("banned_words").schema))
     for step in replay.deliver_reviews_by(versions_so_far, len(versions) + 1):
         if step:
-            version = versions[step - 1]
-            upload_word_list(version.word_list.entries(), replay.word_list_path, version.start_micros)
+            replay.upload_word_list(versions[step - 1].word_list.entries(), versions[step - 1].start_micros)
         routed = routing.moderate_arrivals(replay.review_stream(), replay.word_list_path, replay.output)
 
     kept = F.col("outcome") == KEPT

@@ -38,14 +38,14 @@ def read_snapshot(spark: SparkSession, folder: str, as_of: date, schema: StructT
     return spark.read.schema(schema).options(mode="FAILFAST", **EXACT_JSON).json(snapshot_path(folder, as_of))
 
 
-def export_records(rows: DataFrame, output: str) -> None:
-    """Replace ``<output>/export`` by ``rows`` as one JSON object per line, in a folder per ``partition_date``."""
-    write_by_day(rows, storage.join(output, "export"), PARTITION_DATE, "overwrite", "json", **EXACT_JSON)
+def export_records(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to a new folder as one JSON object per line, with a subfolder per ``partition_date``."""
+    write_by_day(rows, folder, PARTITION_DATE, file_format="json", **EXACT_JSON)
 
 
-def read_export(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Each exported record parsed back, with the ``partition_date`` of its folder and its ``line``."""
-    folder, columns = storage.join(output, "export"), StructType().add("line", "string").add(PARTITION_DATE, "date")
+    columns = StructType().add("line", "string").add(PARTITION_DATE, "date")
     with storage.listing_sized_to_cluster(spark):
         has_days = storage.matches_any(spark, storage.join(folder, f"{PARTITION_DATE}=*"))
         lines = spark.read.schema(columns).text(folder) if has_days else no_rows(spark, columns)

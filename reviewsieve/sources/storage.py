@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,11 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def run_folder(parent: str) -> str:
+    """A name for this run's own folder under ``parent``. Names sort by time and read as a partition column ``run``."""
+    return join(parent, "run=" + unique_name(datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

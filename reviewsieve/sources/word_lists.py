@@ -17,7 +17,8 @@ MAX_INLINE_LINES = 50_000
 MAX_INLINE_LINE_LENGTH = 100
 MAX_INLINE_LINES_OF_HISTORY = 500_000
 
-_VERSION_STAMP = "_version"
+# A file of this name beside a list holds the start of its version, in microseconds since the epoch.
+VERSION_STAMP = "_version"
 
 
 class WordList:
@@ -145,15 +146,8 @@ class ListInForce:
         return rows, Matcher(F.lit(MATCHES_NOTHING), tuple(cases))
 
 
-def upload_word_list(lines: DataFrame, folder: str, start_micros: int | None = None) -> None:
-    """Replace the list in ``folder`` by ``lines``, stamped with the start of its version if one is given."""
-    lines.write.mode("overwrite").text(folder)
-    if start_micros is not None:
-        storage.write_document(lines.sparkSession, storage.join(folder, _VERSION_STAMP), str(start_micros))
-
-
 def stamped_version(spark: SparkSession, folder: str) -> Column:
     """The start of the version that now lies in ``folder``; null if it carries no stamp."""
-    stamp = storage.join(folder, _VERSION_STAMP)
+    stamp = storage.join(folder, VERSION_STAMP)
     micros = int(storage.read_document(spark, stamp)) if storage.exists(spark, stamp) else None
     return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -40,9 +40,13 @@ def checkpoint_path(output: str) -> str:
     return storage.join(output, "checkpoint")
 
 
-def catch_up(writer: DataStreamWriter, output: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Run a query over all files that it has not seen yet, then stop it."""
-    query = writer.option("checkpointLocation", checkpoint_path(output)).trigger(availableNow=True).start()
+    # A query keeps its first number of state partitions for good, and the default of 200 is too many for one machine.
+    context = spark.sparkContext
+    one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    with storage.session_defaults(spark, one_machine if context.master.startswith("local") else {}):
+        query = writer.option("checkpointLocation", checkpoint_path(output)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -55,7 +59,7 @@ def append_rows(stream: DataFrame, output: str, folders: Sequence[str] = ()) ->
     Read that folder as a whole: its log is what hides the files of a batch that failed.
     """
     path = storage.join(output, "rows")
-    catch_up(stream.writeStream.format("parquet").option("path", path).partitionBy(*folders), output)
+    catch_up(stream.sparkSession, stream.writeStream.format("parquet").option("path", path).partitionBy(*folders), output)
     return stream.sparkSession.read.schema(stream.schema.toNullable()).parquet(path).select(*stream.columns)
 
 

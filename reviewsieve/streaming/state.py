@@ -31,7 +31,7 @@ class RunningAggregate:
 
     def advance(self) -> RunningAggregate:
         """Fold the files that have arrived since the last call into the state."""
-        catch_up(self._aggregation.writeStream.outputMode("update").format("noop"), self._output)
+        catch_up(self._spark, self._aggregation.writeStream.outputMode("update").format("noop"), self._output)
         return self
 
     def current(self) -> DataFrame:

@@ -85,7 +85,7 @@ def test_the_raw_table_sees_later_files_and_folders(spark, tmp_path):
         write_lines(tmp_path / f"{name}.tmp", line())
         declare_raw_table(spark, "landed_reviews", str(tmp_path), REVIEW_SCHEMA)
         assert spark.table("landed_reviews").count() == number
-    assert_same_rows(spark.sql("FROM landed_reviews WHERE upload_date = '2024-06-02'"), [(*ROW, date(2024, 6, 2))])
+    assert_same_rows(spark.sql("SELECT * FROM landed_reviews WHERE upload_date = '2024-06-02'"), [(*ROW, date(2024, 6, 2))])
 
 
 def test_anything_but_exactly_one_object_is_malformed(spark):
