@@ -54,7 +54,8 @@ def _preview(spark: SparkSession, settings: FeedSettings) -> None:
 
 def _export(spark: SparkSession, settings: FeedSettings) -> None:
     """write the table as JSON Lines to a new folder under <output>/exports"""
-    export_records(open_table(spark, settings).read(), storage.run_folder(storage.join(settings.output_path, "exports")))
+    folder = storage.run_folder(storage.join(settings.output_path, "exports"))
+    export_records(open_table(spark, settings).read(), folder)
 
 
 def _purge(spark: SparkSession, settings: FeedSettings) -> None:

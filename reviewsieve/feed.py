@@ -26,6 +26,11 @@ class Roles:
     rating: str = "rating"
     time: str = "published_at"
 
+    @property
+    def columns(self) -> list[str]:
+        """Every column that plays a part, once."""
+        return list(dict.fromkeys([*self.key, self.entity, self.text, self.rating, self.time]))
+
     def version_columns(self, columns: list[str]) -> list[str]:
         """The non-key columns in the order in which they decide the latest version of a key."""
         leading = [name for name in (self.time, self.text, self.rating) if name in columns]

@@ -56,6 +56,9 @@ def alternation(folded_terms: Column) -> Column:
 
 
 def _prefix_tree(sorted_terms: list[str]) -> str:
+    """A term that ends at a fork is the last, empty branch there, so that longer terms are tried first."""
+    if len(sorted_terms) == 1:
+        return "".join(map(_literal, sorted_terms[0]))
     branches = [
         _literal(letter) + _prefix_tree([term[1:] for term in group])
         for letter, group in groupby(filter(None, sorted_terms), key=lambda term: term[0])
@@ -122,17 +125,15 @@ class Matcher:
         else:
             replacement = F.lit(mask.replace("\\", "\\\\").replace("$", "\\$"))
             searched = self._search(lambda pattern: F.regexp_replace(text, pattern, replacement))
-        alike = F.array_min(hits) == F.array_max(hits)
-        return F.when(F.size(hits) == 0, text).when(alike, F.replace(text, hits[0], cover(hits[0]))).otherwise(searched)
+        first, alike = F.get(hits, 0), F.array_min(hits) == F.array_max(hits)
+        return F.when(first.isNull(), text).when(alike, F.replace(text, first, cover(first))).otherwise(searched)
 
     def only_if(self, condition: Column) -> tuple[tuple[Column, Column], ...]:
         """This matcher as cases of another one, for the rows that meet ``condition``."""
         return (*((condition & case, pattern) for case, pattern in self.cases), (condition, self.pattern))
 
     def _search(self, search: Callable[[Column], Column]) -> Column:
-        if not self.cases:
-            return search(self.pattern)
-        chosen = F
-        for condition, pattern in self.cases:
-            chosen = chosen.when(condition, search(pattern))
-        return chosen.otherwise(search(self.pattern))
+        chosen = search(self.pattern)
+        for condition, pattern in reversed(self.cases):
+            chosen = F.when(condition, search(pattern)).otherwise(chosen)
+        return chosen

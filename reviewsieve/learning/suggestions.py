@@ -13,7 +13,7 @@ from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.word_lists import WordList
 
 # A private-use character stands in for every hit, so that all listed words read as one and the same word.
-_LISTED = ""
+_LISTED = "\ue000"
 _TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}{_LISTED}]+|[.,!?]"
 _TALLIES = ("uses", "review_uses", "rejected_uses", "judged_uses", "offensive_uses")
 
@@ -53,8 +53,9 @@ def suggest_terms(
     words = (
         phrases.where(F.col("word").rlike(r"\p{L}"))
         .join(slots, ["before", "after"], "left")
+        .withColumn("in_slots", F.col("uses") * F.col("listed_share"))
         .groupBy("word")
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES), F.sum(F.col("uses") * F.col("listed_share")).alias("in_slots"))
+        .agg(*(F.sum(name).alias(name) for name in (*_TALLIES, "in_slots")))
     )
     rejected_share = _smoothed(F.col("rejected_uses"), F.col("review_uses"), F.lit(0.5))
     scored = words.withColumns(

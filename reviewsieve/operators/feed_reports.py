@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import REVIEWS, UPLOAD_DATE, UPLOADED_AT, Roles
@@ -34,12 +34,13 @@ def file_quality(lines: DataFrame, schema: RecordSchema) -> DataFrame:
     file, violation = (UPLOAD_DATE, "file_name"), F.col("violation")
     per_violation = _count_violations(check_lines(lines.select(*file, "line"), schema), file)
     line_count = F.sum("rows_led")
+    most_lines_first = F.when(violation.isNotNull(), F.struct(-F.col("row_count"), violation))
     return per_violation.groupBy(*file).agg(
         line_count.alias("line_count"),
         total(F.when(violation == MALFORMED, F.col("rows_led"))).alias("malformed_lines"),
         total(F.when(violation != MALFORMED, F.col("rows_led"))).alias("invalid_lines"),
         (total(F.when(violation.isNull(), F.col("rows_led"))) / line_count).alias("valid_share"),
-        F.min(F.when(violation.isNotNull(), F.struct(-F.col("row_count"), violation)))["violation"].alias("top_violation"),
+        F.min_by(violation, most_lines_first).alias("top_violation"),
     )
 
 
@@ -155,7 +156,7 @@ def arrival_lag(uploads: DataFrame, percentiles: Sequence[int] = (50, 90, 99), r
         {"so_far": F.sum("rows").over(whole_day.orderBy("lag")), "in_all": F.sum("rows").over(whole_day)}
     )
 
-    def lag_at(percent: int):
+    def lag_at(percent: int) -> Column:
         reached = share_reaches(F.col("so_far"), F.col("in_all"), Fraction(percent, 100))
         return F.min(F.when(reached, F.col("lag"))).alias(f"lag_p{percent}")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from reviewsieve.operators.feed_reports import UPLOAD_DAY
 from reviewsieve.operators.moderation import KEPT, NO_TEXT, OFFENSIVE, is_kept, moderate
 from reviewsieve.operators.summary import age_status
 from reviewsieve.operators.versions import join_on_key, latest_per_key
-from reviewsieve.sources.word_lists import WordList, WordListHistory
+from reviewsieve.sources.word_lists import ListVersion, WordList, WordListHistory
 
 _IMPACT_COLUMNS = (
     "valid_from timestamp, terms_added long, terms_removed long, "
@@ -72,12 +73,12 @@ def upload_funnel(
     )
 
 
-def term_usage(rows: DataFrame, word_list: WordList, policy: Policy = BY_CHARACTERS, roles: Roles = REVIEWS) -> DataFrame:
+def term_usage(
+    rows: DataFrame, word_list: WordList, policy: Policy = BY_CHARACTERS, roles: Roles = REVIEWS
+) -> DataFrame:
     """Every listed term with its hits, the rows and entities it struck, and its rank. Unused terms show zeros."""
     struck = moderate(rows, word_list, policy, roles.text).where(F.size("hits") > 0)
-    uses = explode_uses(
-        struck.select(roles.entity, "hits", (~is_kept()).alias("rejected")), F.transform("hits", lambda hit: fold_case(hit)), "folded"
-    )
+    uses = explode_uses(struck.withColumn("rejected", ~is_kept()), F.transform("hits", fold_case), "folded")
     per_row = F.col("once_per_row")
     counts = uses.groupBy("folded").agg(
         F.count_if(~per_row).alias("hit_count"),
@@ -131,14 +132,16 @@ def list_change_impact(
 
 
 def _term_changes(history: WordListHistory) -> DataFrame:
-    versions = history.versions
-    listed = [v.word_list.entries().select(v.start.alias("valid_from"), "line", F.lit(1).alias("now")) for v in versions]
-    inherited = [
-        old.word_list.entries().select(new.start.alias("valid_from"), "line", F.lit(0).alias("now"))
-        for old, new in zip(versions, versions[1:])
-    ]
-    terms = union_all(listed + inherited).groupBy("valid_from", lower_case("line"))
-    presence = terms.agg((F.min("now") == 1).alias("added"), (F.max("now") == 0).alias("removed"))
+    """Each version's terms meet those of the version before, and a term that only one of them has is a change."""
+
+    def lines_of(source: ListVersion, version: ListVersion) -> DataFrame:
+        is_own = F.lit(source is version).alias("is_own")
+        return source.word_list.entries().select(version.start.alias("valid_from"), "line", is_own)
+
+    own = [lines_of(version, version) for version in history.versions]
+    inherited = [lines_of(before, version) for before, version in pairwise(history.versions)]
+    terms = union_all(own + inherited).groupBy("valid_from", lower_case("line"))
+    presence = terms.agg(F.every("is_own").alias("added"), (~F.some("is_own")).alias("removed"))
     return presence.groupBy("valid_from").agg(
         F.count_if("added").alias("terms_added"), F.count_if("removed").alias("terms_removed")
     )
@@ -179,7 +182,7 @@ def list_accuracy(
     """Per limit: how well the list's flags agree with the moderators' verdicts in the column ``offensive``."""
     offensive = F.col("offensive")
     labelled = judged_reviews.where(offensive.isNotNull() & (F.col(text) != ""))
-    measured = moderate(labelled, word_list, text=text).select(offensive, "hit_characters", F.length(text).alias("length"))
+    measured = moderate(labelled, word_list, text=text).withColumn("length", F.length(text))
 
     def at(percent: int) -> Column:
         hit_characters = F.col("hit_characters")
@@ -206,7 +209,7 @@ def embedded_terms(rows: DataFrame, word_list: WordList, roles: Roles = REVIEWS)
     body, per_row = F.col(roles.text), F.col("once_per_row")
     rows, matcher = word_list.matcher(rows.select(roles.text, roles.rating), roles.text)
     struck_words = F.filter(F.regexp_extract_all(body, F.lit(r"\p{L}+"), 0), matcher.has_hit)
-    uses = explode_uses(rows.where(matcher.has_hit(body)), F.transform(struck_words, lambda w: lower_case(w)), "word")
+    uses = explode_uses(rows.where(matcher.has_hit(body)), F.transform(struck_words, lower_case), "word")
     words = uses.groupBy("word").agg(
         F.count_if(~per_row).alias("occurrences"),
         F.count_if(per_row).alias("review_rows"),
@@ -223,9 +226,11 @@ def embedded_terms(rows: DataFrame, word_list: WordList, roles: Roles = REVIEWS)
     )
 
 
-def offence_rates(rows: DataFrame, word_list: WordList, policy: Policy = BY_CHARACTERS, roles: Roles = REVIEWS) -> DataFrame:
+def offence_rates(
+    rows: DataFrame, word_list: WordList, policy: Policy = BY_CHARACTERS, roles: Roles = REVIEWS
+) -> DataFrame:
     """Per entity: how many current reviews are rejected or masked, and the rating with and without the rejected."""
-    reviews = rows.where(F.col(roles.text) != "").select(*dict.fromkeys([*roles.key, roles.entity, roles.time, roles.text, roles.rating]))
+    reviews = rows.where(F.col(roles.text) != "").select(*roles.columns)
     rating = usable_rating(roles.rating)
     return moderate(latest_per_key(reviews, roles), word_list, policy, roles.text).groupBy(roles.entity).agg(
         F.count("*").alias("review_count"),

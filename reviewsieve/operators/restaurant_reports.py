@@ -128,7 +128,9 @@ def summary_changes(
         recent = utc_day(roles.time) >= years_before(as_of, years)
         return F.max(F.when((upload_day <= as_of) & recent, values))
 
-    keys = uploads.groupBy(*roles.key).agg(counted_version(before).alias("before"), counted_version(after).alias("after"))
+    keys = uploads.groupBy(*roles.key).agg(
+        counted_version(before).alias("before"), counted_version(after).alias("after")
+    )
     was, now = F.col("before").isNotNull(), F.col("after").isNotNull()
     return keys.where(was | now).groupBy(roles.entity).agg(
         F.count("before").alias("count_before"),

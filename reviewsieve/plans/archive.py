@@ -34,7 +34,7 @@ def curate_and_archive(spark: SparkSession, settings: FeedSettings) -> int:
     folders = list(jsonl.upload_folders(spark, settings.input_path))
     lines = jsonl.read_landed_lines(spark, folders, settings.file_pattern)
     landed, log = lines.inputFiles(), _log_folder(settings)
-    run_no = len(storage.names_in(spark, log)) + 1
+    run_no = storage.next_number(spark, log) or 1
     if not landed:
         storage.make_folder(spark, storage.join(log, f"run_no={run_no}"))
         return 0

@@ -23,7 +23,7 @@ from reviewsieve.sources.word_lists import WordList
 def open_table(spark: SparkSession, settings: FeedSettings) -> CuratedTable:
     """The feed's curated table, with the columns of its schema document. It need not exist yet."""
     schema, roles = RecordSchema.load(spark, settings.record_schema), settings.roles
-    unknown = [name for name in (*roles.key, roles.entity, roles.text, roles.rating, roles.time) if name not in schema.columns]
+    unknown = [name for name in roles.columns if name not in schema.columns]
     if unknown:
         raise ValueError(f"{settings.record_schema} does not require the columns {', '.join(unknown)}")
     return CuratedTable(spark, settings.output_path, schema.struct, roles)
@@ -36,23 +36,19 @@ def curate(spark: SparkSession, settings: FeedSettings, table: CuratedTable | No
     Running the job again on the same input leaves the table as it is. ``table`` defaults to the feed's own.
     """
     table, schema = table or open_table(spark, settings), RecordSchema.load(spark, settings.record_schema)
-    folders = _date_folders(spark, settings)
     if settings.strict:
-        if folders is None:
-            lines = jsonl.read_lines(spark, settings.input_path, settings.file_pattern)
-            lines = lines.withColumn(UPLOAD_DATE, F.lit(settings.as_of))
-        else:
-            lines = jsonl.read_landed_lines(spark, folders, settings.file_pattern)
-        word_list = WordList.read(spark, settings.word_list_path)
         curate_lines_strictly(
-            lines, schema, word_list, table, settings.as_of, settings.policy, settings.max_age_years, settings.merge_rule
+            _input_lines(spark, settings),
+            schema,
+            WordList.read(spark, settings.word_list_path),
+            table,
+            settings.as_of,
+            settings.policy,
+            settings.max_age_years,
+            settings.merge_rule,
         )
     else:
-        if folders is None:
-            records = jsonl.read_feed(spark, settings.input_path, schema, settings.file_pattern)
-        else:
-            records = jsonl.read_landed(spark, folders, schema, settings.file_pattern).drop(UPLOAD_DATE)
-        curate_records(stage(records, settings.output_path), table, settings)
+        curate_records(stage(_input_records(spark, settings, schema), settings.output_path), table, settings)
     return table
 
 
@@ -102,6 +98,22 @@ def curate_lines_strictly(
         return table.spark.read.schema(discards.schema).parquet(discard_folder)
 
 
+def _input_records(spark: SparkSession, settings: FeedSettings, schema: RecordSchema) -> DataFrame:
+    folders = _date_folders(spark, settings)
+    if folders is None:
+        return jsonl.read_feed(spark, settings.input_path, schema, settings.file_pattern)
+    return jsonl.read_landed(spark, folders, schema, settings.file_pattern).drop(UPLOAD_DATE)
+
+
+def _input_lines(spark: SparkSession, settings: FeedSettings) -> DataFrame:
+    """Files that lie in no date folder count as uploaded on the processing day."""
+    folders = _date_folders(spark, settings)
+    if folders is None:
+        lines = jsonl.read_lines(spark, settings.input_path, settings.file_pattern)
+        return lines.withColumn(UPLOAD_DATE, F.lit(settings.as_of))
+    return jsonl.read_landed_lines(spark, folders, settings.file_pattern)
+
+
 def _date_folders(spark: SparkSession, settings: FeedSettings) -> list[str] | None:
     """The date folders to read, or None if the input is a plain file or a folder with the files directly in it."""
     landing = settings.input_path
@@ -109,6 +121,5 @@ def _date_folders(spark: SparkSession, settings: FeedSettings) -> list[str] | No
         if not storage.is_folder(spark, landing):
             raise FileNotFoundError(f"{landing} is not a folder of upload dates")
         return jsonl.lookback_folders(spark, landing, settings.as_of, settings.lookback_days)
-    if not storage.is_folder(spark, landing) or storage.matches_any(spark, storage.join(landing, settings.file_pattern)):
-        return None
-    return list(jsonl.upload_folders(spark, landing))
+    holds_files = storage.matches_any(spark, storage.join(landing, settings.file_pattern))
+    return list(jsonl.upload_folders(spark, landing)) if storage.is_folder(spark, landing) and not holds_files else None

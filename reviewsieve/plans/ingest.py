@@ -51,12 +51,10 @@ def row_counts(spark: SparkSession, settings: FeedSettings, snapshot: DataFrame)
     The counts are taken from what the run wrote, so a retried task cannot distort them.
     """
     staged = spark.read.parquet(staged_path(settings.output_path))
-    if settings.strict:
-        passed = F.col(DISCARD_REASON).isNull()
-    else:
-        passed = is_kept()
-        if not settings.archive_path:
-            staged = moderate(staged, WordList.read(spark, settings.word_list_path), settings.policy, settings.roles.text)
+    if not settings.strict and not settings.archive_path:
+        word_list = WordList.read(spark, settings.word_list_path)
+        staged = moderate(staged, word_list, settings.policy, settings.roles.text)
+    passed = F.col(DISCARD_REASON).isNull() if settings.strict else is_kept()
     counts = [
         staged.agg(F.count("*").alias("rows_read"), F.count_if(passed).alias("rows_passed")),
         open_table(spark, settings).read().agg(F.count("*").alias("rows_stored")),

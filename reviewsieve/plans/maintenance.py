@@ -86,11 +86,15 @@ def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Da
 
 def compact_and_report(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
     """``compact``, then each day's rows, keys and characters as they now stand, with its files before and after."""
+
+    def files(name: str) -> DataFrame:
+        return table.files().select(PARTITION_DATE, F.col("files").cast("int").alias(name))
+
     roles = table.roles
     table.recover()
-    before = Scratch(table.spark).save(table.files().select(PARTITION_DATE, F.col("files").cast("int").alias("files_before")))
+    before = Scratch(table.spark).save(files("files_before"))
     compact(table, bytes_per_file)
-    after = table.files().select(PARTITION_DATE, F.col("files").cast("int").alias("files_after"))
+    after = files("files_after")
     days = table.read().groupBy(PARTITION_DATE).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*roles.key)).alias("key_count"),

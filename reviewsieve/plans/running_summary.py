@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import MAX_AGE_YEARS, REVIEWS, Roles
-from reviewsieve.functions.columns import no_rows
+from reviewsieve.functions.columns import no_rows, union_all
 from reviewsieve.functions.dates import utc_day, years_before
 from reviewsieve.operators.matching import pair_with_stored
 from reviewsieve.operators.summary import figures_from_subtotals
+from reviewsieve.operators.versions import latest_per_key
 from reviewsieve.sources import storage
 
 
@@ -23,7 +24,9 @@ class RunningSummary:
 
     * ``versions``: the versions that became current in it, each beside the one it replaced;
     * ``tallies``: how many reviews and characters each entity has per day and rating;
-    * ``summary``: the figures.
+    * ``summary``: the figures;
+    * ``current``, once in ``fold_every`` generations: the latest version of every key, after which the earlier
+      generations are never read again.
 
     A replaced version is withdrawn from its tally. Tallies hold only whole numbers, so that leaves no trace, not
     even of a NaN rating, and ageing out is a matter of dropping days. A generation counts once its marker is
@@ -31,39 +34,36 @@ class RunningSummary:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, years: int = MAX_AGE_YEARS, roles: Roles = REVIEWS
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        years: int = MAX_AGE_YEARS,
+        roles: Roles = REVIEWS,
+        fold_every: int = 50,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._years = years
         self._roles = roles
+        self._fold_every = fold_every
 
     def refresh(self, changes: DataFrame, as_of: date) -> DataFrame:
         """Apply new and edited reviews, move to the processing day ``as_of``, and return the summary.
 
         Versions that are not later than the current one change nothing, so a batch can be applied twice.
         """
-        generation, roles = self._generations(), self._roles
-        first_day = years_before(as_of, self._years)
         if as_of < (self.as_of() or as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
-
-        accepted = self._accept(changes.select(*self._schema.fieldNames()), generation)
-        movements = self._shares(accepted, 1).unionByName(
-            self._shares(accepted.where(F.col("replaced").isNotNull()).select(*roles.key, "replaced.*"), -1)
-        )
-        if generation:
-            earlier = self._spark.read.schema(movements.schema).parquet(self._path("tallies", generation - 1))
-            movements = movements.unionByName(earlier)
-        tallies = (
-            movements.where(F.col("day") >= first_day)
-            .groupBy(roles.entity, "day", "rating")
-            .agg(*(F.sum(name).alias(name) for name in ("reviews", "texts", "length_sum")))
-            .where(F.col("reviews") != 0)
-        )
-        summary = self._write(self._figures(self._write(tallies, "tallies", generation), as_of), "summary", generation)
+        generation = self._generations()
+        accepted = self._write(self._advancing(changes, generation), "versions", generation)
+        tallies = self._write(self._tallies(accepted, generation, as_of), "tallies", generation)
+        summary = self._write(self._figures(tallies, as_of), "summary", generation)
         storage.write_document(self._spark, self._path("complete", generation), as_of.isoformat())
+        if (generation + 1) % self._fold_every == 0:
+            self._write(latest_per_key(self._versions_before(generation + 1), self._roles), "current", generation)
+            storage.write_document(self._spark, self._path("folded", generation))
         return summary
 
     def read(self) -> DataFrame:
@@ -81,12 +81,32 @@ class RunningSummary:
             return None
         return date.fromisoformat(storage.read_document(self._spark, self._path("complete", generation - 1)))
 
-    def _accept(self, changes: DataFrame, generation: int) -> DataFrame:
-        earlier = self._spark.read.schema(self._schema).parquet(*(self._path("versions", n) for n in range(generation)))
-        advanced = pair_with_stored(changes, earlier, self._roles).where(
-            F.col("stored").isNull() | (F.col("incoming") > F.col("stored"))
+    def _advancing(self, changes: DataFrame, generation: int) -> DataFrame:
+        """The changes that are later than their key's current version, each with that version as ``replaced``."""
+        changes = changes.select(*self._schema.fieldNames())
+        paired = pair_with_stored(changes, self._versions_before(generation), self._roles)
+        later = paired.where(F.col("stored").isNull() | (F.col("incoming") > F.col("stored")))
+        return later.select(*self._roles.key, "incoming.*", F.col("stored").alias("replaced"))
+
+    def _versions_before(self, generation: int) -> DataFrame:
+        folded = storage.next_number(self._spark, storage.join(self._folder, "folded")) - 1
+        paths = [self._path("versions", number) for number in range(folded + 1, generation)]
+        if folded >= 0:
+            paths.append(self._path("current", folded))
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
+    def _tallies(self, accepted: DataFrame, generation: int, as_of: date) -> DataFrame:
+        replaced = accepted.where(F.col("replaced").isNotNull()).select(*self._roles.key, "replaced.*")
+        parts = [self._shares(accepted, 1), self._shares(replaced, -1)]
+        if generation:
+            parts.append(self._spark.read.schema(parts[0].schema).parquet(self._path("tallies", generation - 1)))
+        return (
+            union_all(parts)
+            .where(F.col("day") >= years_before(as_of, self._years))
+            .groupBy(self._roles.entity, "day", "rating")
+            .agg(*(F.sum(name).alias(name) for name in ("reviews", "texts", "length_sum")))
+            .where(F.col("reviews") != 0)
         )
-        return self._write(advanced.select(*self._roles.key, "incoming.*", F.col("stored").alias("replaced")), "versions", generation)
 
     def _shares(self, rows: DataFrame, sign: int) -> DataFrame:
         length = F.length(self._roles.text)
@@ -113,10 +133,10 @@ class RunningSummary:
         return as_subtotals.groupBy(self._roles.entity).agg(*figures_from_subtotals(as_of))
 
     def _generations(self) -> int:
-        return len(storage.names_in(self._spark, storage.join(self._folder, "complete")))
+        return storage.next_number(self._spark, storage.join(self._folder, "complete"))
 
     def _path(self, part: str, generation: int) -> str:
-        return storage.join(self._folder, part, f"{generation:08d}")
+        return storage.join(self._folder, part, str(generation))
 
     def _write(self, rows: DataFrame, part: str, generation: int) -> DataFrame:
         return storage.write_and_read(rows, self._path(part, generation), "overwrite")

@@ -22,7 +22,8 @@ VALIDATE_TYPED_REVIEWS = f"""
 SUMMARY_CONTRACT_VIOLATIONS = f"""
     WITH checks AS (
         SELECT restaurant_id, review_count,
-            unnest(['restaurantId', 'averageRating', 'averageReviewLength', 'oldest', 'newest', 'average']) AS field_name,
+            unnest(['restaurantId', 'averageRating', 'averageReviewLength',
+                'oldest', 'newest', 'average']) AS field_name,
             unnest([restaurant_id > 0, average_rating BETWEEN 1 AND 10, round(average_length) >= 1,
                 oldest_age >= 0, newest_age >= 0, average_age > -0.5]) AS holds
         FROM ({summary(latest("reviews"))}))
@@ -66,7 +67,8 @@ REDELIVERY_REPORT = f"""
     keys AS (SELECT min(uploaded_at) AS seen FROM reviews GROUP BY {KEY}),
     late AS (
         SELECT seen FROM versions v WHERE EXISTS (
-            SELECT 1 FROM versions w WHERE {same_key("v", "w")} AND w.seen < v.seen AND w.published_at > v.published_at)),
+            SELECT 1 FROM versions w
+            WHERE {same_key("v", "w")} AND w.seen < v.seen AND w.published_at > v.published_at)),
     days AS (SELECT {_UPLOAD_DAY}, count(*) AS row_count FROM reviews GROUP BY upload_day)
     SELECT upload_day, row_count,
         (SELECT count(*) FROM keys WHERE {day("seen")} = upload_day) AS new_keys,

@@ -30,7 +30,9 @@ def read_feed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_accounts(records.withColumn("file_name", jsonl.file_name()), REVIEW_SCHEMA.columns, RAW_REVIEWS)
 
 
-def read_lookback_window(spark: SparkSession, data_dir: str, as_of: date = date(2024, 6, 28), days: int = 7) -> DataFrame:
+def read_lookback_window(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 6, 28), days: int = 7
+) -> DataFrame:
     """The records of the last ``days`` upload dates. No file outside those date folders is listed or opened."""
     folders = jsonl.lookback_folders(spark, Replay(spark, data_dir).hold_by_date().land(), as_of, days)
     return with_column_names(jsonl.read_landed(spark, folders, REVIEW_SCHEMA)).select(UPLOAD_DATE, *REVIEW_COLUMNS)

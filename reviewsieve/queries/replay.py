@@ -16,7 +16,7 @@ from reviewsieve.queries.tables import PROCESSING_DAY, TABLES, load, with_feed_n
 from reviewsieve.settings import FeedSettings
 from reviewsieve.sources import storage
 from reviewsieve.sources.jsonl import upload_folders
-from reviewsieve.sources.partitions import write_by_day
+from reviewsieve.sources.partitions import using_every_core, write_by_day
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import VERSION_STAMP
 from reviewsieve.streaming.files import arriving_rows
@@ -44,7 +44,8 @@ class Replay:
 
     def settings_file(self, name: str, config: Mapping[str, Any]) -> str:
         path = self.path("settings", f"{name}.json")
-        storage.write_document(self.spark, path, json.dumps({"config": {"processing_date": str(PROCESSING_DAY), **config}}))
+        document = {"config": {"processing_date": str(PROCESSING_DAY), **config}}
+        storage.write_document(self.spark, path, json.dumps(document))
         return path
 
     def word_list_file(self) -> str:
@@ -117,8 +118,8 @@ class Replay:
         """A file is a single stream of bytes, so each is written by one task, which holds no more than a row of it."""
         file, parts = [*folders, "file_name"], self.path("parts")
         lines = self.table("review_lines").select("line", *file)
-        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        lines.repartition(tasks, *file).write.option("maxRecordsPerFile", 0).partitionBy(*file).text(parts)
+        with using_every_core(self.spark):
+            lines.repartition(*file).write.option("maxRecordsPerFile", 0).partitionBy(*file).text(parts)
         targets = {}
         for part in storage.matching(self.spark, storage.join(parts, *"*" * len(file), "*.txt")):
             *dates, name = part.split("/")[-len(file) - 1 : -1]

@@ -8,7 +8,8 @@ _HOUR = 3600 * 1_000_000
 
 STREAM_MODERATE = f"""
     SELECT {KEY}, if(rejected, text, masked) AS text, rating, published_at, uploaded_at,
-        CASE WHEN coalesce(source.text, '') = '' THEN 'no_text' WHEN rejected THEN 'offensive' ELSE 'kept' END AS outcome
+        CASE WHEN coalesce(source.text, '') = '' THEN 'no_text' WHEN rejected THEN 'offensive' ELSE 'kept' END
+            AS outcome
     FROM {judged("reviews")} AS source"""
 
 STREAM_LATEST_VERSIONS = LATEST_REVIEW_VERSIONS

@@ -42,7 +42,8 @@ SUMMARY_CHANGE_REPORT = f"""
         SELECT true, * FROM {latest(f"reviews WHERE {day('uploaded_at')} <= {TODAY}")} WHERE {day()} >= {OLDEST_DAY}),
     marked AS (SELECT *, count(*) OVER (PARTITION BY {KEY}) = 1 AS one_day_only FROM counted)
     SELECT restaurant_id, count(*) FILTER (NOT is_after) AS count_before, count(*) FILTER (is_after) AS count_after,
-        avg({USABLE_RATING}) FILTER (NOT is_after) AS rating_before, avg({USABLE_RATING}) FILTER (is_after) AS rating_after,
+        avg({USABLE_RATING}) FILTER (NOT is_after) AS rating_before,
+        avg({USABLE_RATING}) FILTER (is_after) AS rating_after,
         count(*) FILTER (one_day_only AND is_after) AS keys_entered,
         count(*) FILTER (one_day_only AND NOT is_after) AS keys_left
     FROM marked GROUP BY restaurant_id"""
@@ -73,7 +74,8 @@ RETENTION_WINDOW_COMPARE = f"""
 
 MANAGEMENT_OVERVIEW = f"""
     WITH periods AS (
-        SELECT *, unnest([year({day()}) || '-Q' || quarter({day()}), CAST(year({day()}) AS VARCHAR), 'all']) AS period_name
+        SELECT *,
+            unnest([year({day()}) || '-Q' || quarter({day()}), CAST(year({day()}) AS VARCHAR), 'all']) AS period_name
         FROM stored_reviews WHERE {day()} >= {OLDEST_DAY})
     SELECT period_name, count(DISTINCT restaurant_id) AS restaurant_count, {figures(rating=USABLE_RATING)}
     FROM periods GROUP BY period_name"""

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.sources import storage
 from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.word_lists import WordList, WordListHistory
@@ -26,7 +25,6 @@ TABLES = {
 }
 
 REVIEW_COLUMNS = ("restaurant_id", "review_id", "text", "rating", "published_at")
-CURATED_COLUMNS = (*REVIEW_COLUMNS, PARTITION_DATE)
 COLUMN_OF_KEY = {"restaurantId": "restaurant_id", "reviewId": "review_id", "publishedAt": "published_at"}
 
 REVIEW_SCHEMA = RecordSchema.bundled("review")

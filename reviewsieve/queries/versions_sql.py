@@ -55,8 +55,10 @@ UPSERT_NEWEST_WINS = f"""
     WITH {_BATCH_AND_STORED},
     merged AS (
         SELECT s.* FROM stored_reviews s ANTI JOIN batch b ON {same_key("b", "s")}
-        UNION ALL SELECT s.* EXCLUDE (is_stored) FROM stored s JOIN batch b ON {same_key("b", "s")} WHERE {_STORED_IS_NEWER}
-        UNION ALL SELECT b.* FROM batch b LEFT JOIN stored s ON {same_key("b", "s")} WHERE ({_STORED_IS_NEWER}) IS NOT TRUE)
+        UNION ALL
+        SELECT s.* EXCLUDE (is_stored) FROM stored s JOIN batch b ON {same_key("b", "s")} WHERE {_STORED_IS_NEWER}
+        UNION ALL
+        SELECT b.* FROM batch b LEFT JOIN stored s ON {same_key("b", "s")} WHERE ({_STORED_IS_NEWER}) IS NOT TRUE)
     {curated("merged")}"""
 
 UPSERT_IN_DAY_RANGE = f"""

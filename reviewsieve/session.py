@@ -19,6 +19,7 @@ def local_session(cores: int | None = None, memory: str = "4g", **settings: str)
         # Local files are cheap to open and to list, so small ones are worth splitting and need no listing job.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("reviewsieve")

@@ -85,6 +85,8 @@ class FeedSettings:
     def __post_init__(self) -> None:
         if self.lookback_days is not None and self.lookback_days < 1:
             raise ValueError(f"a look-back window needs at least one day, not {self.lookback_days}")
+        if self.archive_path and (self.strict or self.lookback_days):
+            raise ValueError("archiving takes all that has landed, leniently; it cannot be strict or look back")
         if not self.roles.key:
             raise ValueError("a feed needs at least one key column")
 

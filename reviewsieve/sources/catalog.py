@@ -17,7 +17,9 @@ from reviewsieve.sources.schema import RecordSchema
 PROCESSING_DATE = "processing_date"
 
 
-def declare_raw_table(spark: SparkSession, name: str, landing: str, schema: RecordSchema, suffix: str = ".jsonl") -> None:
+def declare_raw_table(
+    spark: SparkSession, name: str, landing: str, schema: RecordSchema, suffix: str = ".jsonl"
+) -> None:
     """Make the JSON Lines files of a landing area queryable as ``name``, partitioned by ``upload_date``.
 
     Nothing is copied. Call this again to make the files and date folders visible that have landed since. A catalog
@@ -47,7 +49,7 @@ def publish_summaries(rows: DataFrame, name: str, output: str, dates: Collection
 
 
 def _declare(
-    spark: SparkSession, name: str, file_format: str, folder: str, schema: StructType, day: str, options: Mapping[str, str]
+    spark: SparkSession, name: str, file_format: str, folder: str, schema: StructType, day: str, options: dict[str, str]
 ) -> None:
     options = {**options, "path": storage.absolute(spark, folder)}
     settings = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())

@@ -37,7 +37,7 @@ def write_by_day(
     rows: DataFrame, folder: str, column: str, mode: str = "errorifexists", file_format: str = "parquet", **options: str
 ) -> None:
     """Write few, evenly sized files per day. Rebalancing packs small days together and splits a heavy one."""
-    with _using_every_core(rows.sparkSession):
+    with using_every_core(rows.sparkSession):
         writer = rows.hint("rebalance", column).write.format(file_format).options(**options)
         writer.mode(mode).partitionBy(column).save(folder)
 
@@ -79,6 +79,6 @@ def _empty_days(spark: SparkSession, schema: StructType, folder: str, column: st
         list(pool.map(overwrite, days))
 
 
-def _using_every_core(spark: SparkSession) -> AbstractContextManager[None]:
+def using_every_core(spark: SparkSession) -> AbstractContextManager[None]:
     """A small write over many days is bound by opening files, so it should not shrink to a single task."""
     return storage.session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})

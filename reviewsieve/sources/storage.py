@@ -75,6 +75,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number after the highest among a folder's numbered entries, or 0. Older entries may have expired."""
+    return max((int(name.rpartition("=")[2]) + 1 for name in names_in(spark, folder)), default=0)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free. Nothing is ever replaced."""
     file_system, origin = _locate(spark, source)

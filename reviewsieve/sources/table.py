@@ -68,7 +68,7 @@ class CuratedTable:
         """The rows that jobs took out of the table, each with its ``discard_reason``."""
         if not storage.exists(self.spark, self.discard_path):
             return no_rows(self.spark, self._judged_schema)
-        return self.spark.read.schema(self._judged_schema).option("recursiveFileLookup", True).parquet(self.discard_path)
+        return self.spark.read.schema(self._judged_schema).parquet(self.discard_path, recursiveFileLookup=True)
 
     def files(self) -> DataFrame:
         """Each day's number of data ``files`` and their ``bytes``, from the listing alone."""
@@ -80,6 +80,7 @@ class CuratedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the keys that are already there."""
+        self._complete_interrupted()
         write_by_day(self.with_day(rows), self.path, PARTITION_DATE, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
@@ -101,11 +102,17 @@ class CuratedTable:
 
     def recover(self) -> DataFrame:
         """Complete whatever rewrite an earlier job left unfinished, and return the table's rows."""
-        for change in self._interrupted():
-            self._copy_in(change)
-            storage.write_document(self.spark, self._pending(change, _DONE))
+        self._complete_interrupted()
         return self.read()
 
+    def _complete_interrupted(self) -> None:
+        for change in self._interrupted():
+            self._complete(change)
+
+    def _complete(self, change: str) -> None:
+        self._copy_in(change)
+        storage.write_document(self.spark, self._pending(change, _DONE))
+
     def _pending(self, change: str, name: str) -> str:
         return storage.join(self._pending_path, change, name)
 
@@ -148,8 +155,7 @@ class Rewrite:
         table, change = self._table, self._journal.name
         plan = {**self._plan, "files_per_day": list((files_per_day or {}).items())}
         storage.write_document(table.spark, table._pending(change, _PLAN), json.dumps(plan))
-        table._copy_in(change)
-        storage.write_document(table.spark, table._pending(change, _DONE))
+        table._complete(change)
         self._journal.close()
 
     def abandon(self) -> None:

@@ -58,9 +58,9 @@ def append_rows(stream: DataFrame, output: str, folders: Sequence[str] = ()) ->
 
     Read that folder as a whole: its log is what hides the files of a batch that failed.
     """
-    path = storage.join(output, "rows")
-    catch_up(stream.sparkSession, stream.writeStream.format("parquet").option("path", path).partitionBy(*folders), output)
-    return stream.sparkSession.read.schema(stream.schema.toNullable()).parquet(path).select(*stream.columns)
+    spark, path = stream.sparkSession, storage.join(output, "rows")
+    catch_up(spark, stream.writeStream.format("parquet").option("path", path).partitionBy(*folders), output)
+    return spark.read.schema(stream.schema.toNullable()).parquet(path).select(*stream.columns)
 
 
 def hand_over(stream: DataFrame, output: str, apply: Callable[[DataFrame], object]) -> None:
@@ -70,7 +70,7 @@ def hand_over(stream: DataFrame, output: str, apply: Callable[[DataFrame], objec
     it again together with whatever has arrived since, so ``apply`` must tolerate rows that it has seen before.
     """
     spark, receipts = stream.sparkSession, storage.join(output, "applied")
-    number = len(storage.names_in(spark, receipts))
+    number = storage.next_number(spark, receipts)
     staged = append_rows(stream.withColumn(_DELIVERY, F.lit(number)), output, [_DELIVERY])
     if storage.exists(spark, storage.join(output, "rows", f"{_DELIVERY}={number}")):
         apply(staged.where(F.col(_DELIVERY) == number).drop(_DELIVERY))

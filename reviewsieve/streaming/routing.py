@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
@@ -67,17 +69,13 @@ def drop_redeliveries(versions: DataFrame, output: str) -> DataFrame:
     much repeated row would be sent to one task.
     """
 
-    def first_of_each_digest(batches: Iterator) -> Iterator:
-        import pyarrow.compute as pc
-
+    def first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests = batch.column("_digest")
             yield batch.take(pc.index_in(pc.unique(digests), digests))
 
-    exact_forms = {
-        DoubleType(): lambda name: F.col(name) + 0.0,
-        TimestampType(): F.unix_micros,
-    }
+    # Adding zero turns -0.0 into 0.0, and JSON would cut a timestamp to milliseconds.
+    exact_forms = {DoubleType(): lambda name: F.col(name) + 0.0, TimestampType(): F.unix_micros}
     values = [exact_forms.get(f.dataType, F.col)(f.name).alias(f.name) for f in versions.schema]
     digested = versions.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)))
     thinned = digested.mapInArrow(first_of_each_digest, digested.schema)

@@ -36,22 +36,22 @@ class RunningAggregate:
 
     def current(self) -> DataFrame:
         """The result as of the last committed batch, one row per group."""
-        if self._last_batch() is None:
+        if not self._committed_batches():
             return no_rows(self._spark, self._aggregation.schema)
         return self._results(self._spark.read.format("statestore"))
 
     def emit_changes(self) -> DataFrame:
         """Write the groups that each new batch touched to ``<output>/changes``, and return the rows of all batches."""
-        folder, last = storage.join(self._output, "changes"), self._last_batch()
-        receipts = storage.join(self._output, "emitted")
-        for batch in range(len(storage.names_in(self._spark, receipts)), 0 if last is None else last + 1):
+        folder, receipts = storage.join(self._output, "changes"), storage.join(self._output, "emitted")
+        committed = self._committed_batches()
+        for batch in range(storage.next_number(self._spark, receipts), committed):
             feed = self._spark.read.format("statestore").options(
                 readChangeFeed=True, changeStartBatchId=batch, changeEndBatchId=batch
             )
             self._results(feed).write.mode("overwrite").parquet(storage.join(folder, f"{BATCH_ID}={batch}"))
             storage.write_document(self._spark, storage.join(receipts, str(batch)))
         schema = StructType([*self._aggregation.schema, StructField(BATCH_ID, LongType())])
-        return self._spark.read.schema(schema).parquet(*([] if last is None else [folder]))
+        return self._spark.read.schema(schema).parquet(*([folder] if committed else []))
 
     def _results(self, reader: DataFrameReader) -> DataFrame:
         """The state names a value after its function, so two counts share a name. A cast renames them by position."""
@@ -60,6 +60,5 @@ class RunningAggregate:
         renamed = state.select(F.col("key").cast(schema[:keys]), F.col("value").cast(schema[keys:]))
         return renamed.toDF("key", "value").select("key.*", "value.*")
 
-    def _last_batch(self) -> int | None:
-        committed = storage.names_in(self._spark, storage.join(checkpoint_path(self._output), "commits"))
-        return max(map(int, committed), default=None)
+    def _committed_batches(self) -> int:
+        return storage.next_number(self._spark, storage.join(checkpoint_path(self._output), "commits"))

@@ -35,7 +35,8 @@ def curate_arrivals(spark: SparkSession, settings: FeedSettings) -> CuratedTable
         raise ValueError("files are curated on arrival leniently; schedule the strict job with a look-back window")
     table, schema = open_table(spark, settings), RecordSchema.load(spark, settings.record_schema)
     records = arriving_records(spark, settings.input_path, schema, settings.file_pattern)
-    hand_over(records, storage.join(settings.output_path, "arrivals"), lambda batch: curate_records(batch, table, settings))
+    staging = storage.join(settings.output_path, "arrivals")
+    hand_over(records, staging, lambda batch: curate_records(batch, table, settings))
     return table
 
 
@@ -109,9 +110,10 @@ def track_abuse_bursts(
     identity = list(dict.fromkeys([roles.entity, *roles.key]))
     judged = moderate(reviews.where(~any_null([*identity, roles.time])), word_list, policy, roles.text)
     sightings = judged.where(F.col("verdict") == OFFENSIVE).groupBy(*identity, roles.time).count()
-    windowed = RunningAggregate(sightings, output).advance().current().withColumn("window", F.window(roles.time, window, slide))
+    seen = RunningAggregate(sightings, output).advance().current()
     alerts = (
-        windowed.groupBy(roles.entity, F.col("window.start").alias("window_start"))
+        seen.withColumn("window", F.window(roles.time, window, slide))
+        .groupBy(roles.entity, F.col("window.start").alias("window_start"))
         .agg(F.count_distinct(*roles.key).alias("abusive_reviews"), F.max(roles.time).alias("last_published_at"))
         .where(F.col("abusive_reviews") >= min_reviews)
     )

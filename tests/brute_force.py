@@ -176,7 +176,8 @@ def summary(rows: list[tuple], years: int = 3) -> list[tuple]:
     for entity, group in grouped(recent(rows, years), lambda row: row[0]).items():
         ages = [(TODAY - day_of(row)).days for row in group]
         lengths = [len(row[2]) for row in group if row[2] is not None]
-        figures.append((entity, len(group), mean(row[3] for row in group), mean(lengths), max(ages), min(ages), mean(ages)))
+        rating = mean(row[3] for row in group)
+        figures.append((entity, len(group), rating, mean(lengths), max(ages), min(ages), mean(ages)))
     return figures
 
 
@@ -190,8 +191,10 @@ def strict_outcomes(lines: dict[int, str], terms: set[str]) -> tuple[dict[int, s
         restaurant, review, text, rating, published = (single_object(line)[key] for key in REVIEW_KEYS)
         words = re.findall(f"[^{SPACE}]+", text)
         offending = [word for word in words if any(term in word.lower() for term in terms)]
-        outcomes[line_id] = "empty_text" if not words else "offensive" if 5 * len(offending) >= len(words) else "superseded"
-        if outcomes[line_id] == "superseded":
+        if 5 * len(offending) >= len(words):
+            outcomes[line_id] = "offensive" if words else "empty_text"
+        else:
+            outcomes[line_id] = "superseded"
             key = (int(Decimal(restaurant)), int(Decimal(review)))
             passing[line_id] = (*key, masked(text, terms, "****"), float(rating), _instant(published))
     by_rank = sorted(passing, key=lambda line_id: (version_rank(passing[line_id]), -line_id))

@@ -38,7 +38,8 @@ SCHEMAS = {
     "word_list_versions": [("valid_from", _INSTANT), ("term", pa.string())],
 }
 
-TERMS = ["grot", "GROTTY", " yuck\t", "yuck", "", " \r", "a.b", "[x]", "f*g", "öde", "фууу", "rotten", "ty", "🤮", "so bad"]
+TERMS = ["grot", "GROTTY", " yuck\t", "yuck", "", " \r", "a.b", "[x]", "f*g"]
+TERMS += ["öde", "фууу", "rotten", "ty", "🤮", "so bad"]
 
 TEXTS = [
     None,
@@ -107,8 +108,10 @@ FILE_NAMES = ["a.jsonl", "b c+d%20.jsonl", "é.jsonl", "e.JSONL", "f.json", "g.j
 UPLOAD_DATES = [date(2024, 5, 28), date(2024, 5, 29), date(2024, 6, 15), date(2024, 6, 21), date(2024, 6, 22)]
 UPLOAD_DATES += [date(2024, 6, 28), date(2024, 6, 29), date(2024, 7, 2)]
 
-ODD_LINES = ["", "   ", "\t", "{}", "[]", "null", "7", '"text"', "plain text", '{"restaurantId": 1, "text": "cut', "{'a': 1}"]
-ODD_NUMBERS = ["null", '"5"', "5.0", "5.50", "1e1", "true", "[7, 8]", '{"a": 1}', '"NaN"', "-1", str(2**63), str(2**63 - 1)]
+ODD_LINES = ["", "   ", "\t", "{}", "[]", "null", "7", '"text"', "plain text"]
+ODD_LINES += ['{"restaurantId": 1, "text": "cut', "{'a': 1}"]
+ODD_NUMBERS = ["null", '"5"', "5.0", "5.50", "1e1", "true", "[7, 8]", '{"a": 1}', '"NaN"', "-1"]
+ODD_NUMBERS += [str(2**63), str(2**63 - 1)]
 ODD_TIMES = ["null", "1719195889", "1.5", '"2024-06-03"', '"2024-06-03T08:00:00"', '"2024-06-03T08:00Z"', '"last week"']
 ODD_TIMES += ['"2024-02-30T08:00:00Z"', '"2024-06-03T24:00:00Z"', '"2024"', '"12:30:00"', '"2024-06-03t08:00:00z"']
 ODD_TIMES += ['"2024-06-03T23:30:00.123456789-05:00"', '"2021-07-01T05:29:59+05:30"', '"2024-06-03T08:00:00+0100"']
@@ -161,7 +164,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             (number, draw.choice(UPLOAD_DATES), line(dish_keys, lambda v: v and draw.choice([f"d{v}", f"D{v}", v])))
             for number in range(200)
         ],
-        "judged_reviews": [(number, draw.choice(TEXTS), draw.choice([True, False, None])) for number in range(-20, 150)],
+        "judged_reviews": [(n, draw.choice(TEXTS), draw.choice([True, False, None])) for n in range(-20, 150)],
         "banned_words": [(term,) for term in TERMS],
         "word_list_versions": [
             (UPLOADS[1] + timedelta(days=5 * number), term) for number, terms in enumerate(versions) for term in terms

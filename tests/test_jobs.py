@@ -23,7 +23,8 @@ EXAMPLES = Path(__file__).parents[1] / "examples"
 
 
 def review(review_id, text, published="2024-06-01T10:00:00Z", rating=8) -> str:
-    return json.dumps({"restaurantId": 1, "reviewId": review_id, "text": text, "rating": rating, "publishedAt": published})
+    record = {"restaurantId": 1, "reviewId": review_id, "text": text, "rating": rating, "publishedAt": published}
+    return json.dumps(record)
 
 
 @pytest.fixture
@@ -57,10 +58,20 @@ def test_an_override_beats_the_file_and_the_file_beats_the_default(spark, tmp_pa
 
 def test_strict_settings_judge_by_words_unless_told_otherwise():
     assert FeedSettings.from_document({"config": {"strict": True}}).policy == BY_WORDS
-    assert FeedSettings.from_document({"config": {"strict": True, "share_of": "characters"}}).policy == Policy(mask="****")
-
-
-@pytest.mark.parametrize("config", [{"imput_path": "x"}, {"merge_rule": "x"}, {"share_of": "x"}, {"n_days_processing": 0}])
+    by_characters = FeedSettings.from_document({"config": {"strict": True, "share_of": "characters"}})
+    assert by_characters.policy == Policy(mask="****")
+
+
+@pytest.mark.parametrize(
+    "config",
+    [
+        {"imput_path": "x"},
+        {"merge_rule": "x"},
+        {"share_of": "x"},
+        {"n_days_processing": 0},
+        {"archive_path": "x", "strict": True},
+    ],
+)
 def test_bad_settings_are_refused(config):
     with pytest.raises(ValueError):
         FeedSettings.from_document({"config": config})

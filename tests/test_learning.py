@@ -39,7 +39,8 @@ def test_offence_scores_separate_held_out_verdicts(spark, larger_sample_dir):
     verdict_of = {row[0]: row[2] for row in read_table(larger_sample_dir, "judged_reviews")}
     scored = rows_of(learned.classify_offensive(spark, larger_sample_dir))
 
-    assert sorted(row[0] for row in scored) == sorted(n for n, verdict in verdict_of.items() if verdict is None or n % 5 == 0)
+    unseen = [judged_id for judged_id, verdict in verdict_of.items() if verdict is None or judged_id % 5 == 0]
+    assert sorted(row[0] for row in scored) == sorted(unseen)
     offensive, harmless = ([row[2] for row in scored if verdict_of[row[0]] is verdict] for verdict in (True, False))
     area_under_curve = bf.mean((high > low) + (high == low) / 2 for high in offensive for low in harmless)
     assert area_under_curve >= 0.8
@@ -48,7 +49,7 @@ def test_offence_scores_separate_held_out_verdicts(spark, larger_sample_dir):
 def test_suggestions_are_words_that_a_later_list_adds_or_disguises_of_listed_ones(spark, larger_sample_dir):
     listed = bf.clean_terms([row[0] for row in read_table(larger_sample_dir, "banned_words")])
     added_later = bf.clean_terms([row[1] for row in read_table(larger_sample_dir, "word_list_versions")]) - listed
-    words = [word for row in read_table(larger_sample_dir, "reviews") for word in re.findall(r"\w+", (row[2] or "").lower())]
+    words = re.findall(r"\w+", " ".join(row[2] or "" for row in read_table(larger_sample_dir, "reviews")).lower())
     common_later_terms = {word for word in added_later & set(words) if words.count(word) >= 5}
     suggested = {row[0] for row in rows_of(learned.suggest_banned_words(spark, larger_sample_dir))}
 
@@ -61,10 +62,13 @@ def test_suggestions_are_words_that_a_later_list_adds_or_disguises_of_listed_one
     assert bf.mean(map(is_insult, suggested)) >= 0.8
 
 
-@pytest.mark.parametrize("query", [learned.predict_missing_ratings, learned.classify_offensive, learned.suggest_banned_words])
+@pytest.mark.parametrize(
+    "query", [learned.predict_missing_ratings, learned.classify_offensive, learned.suggest_banned_words]
+)
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_odd_and_empty_tables_give_complete_rows(spark, request, query, tables):
-    assert all(value is not None and value == value for row in rows_of(query(spark, request.getfixturevalue(tables))) for value in row)
+    values = [value for row in rows_of(query(spark, request.getfixturevalue(tables))) for value in row]
+    assert None not in values and not any(math.isnan(value) for value in values if isinstance(value, float))
 
 
 def test_a_model_without_examples_is_neutral_and_ignores_case_and_nulls(spark, tmp_path):
@@ -75,6 +79,6 @@ def test_a_model_without_examples_is_neutral_and_ignores_case_and_nulls(spark, t
     # "yuck" is an insult made up for the test.
     examples = frame(spark, [("yuck", True), ("fine", False)] * 5, "text string, offensive boolean")
     text_models.train_offence_model(examples, str(tmp_path / "offence"))
-    scored = text_models.score_offence(texts.union(frame(spark, [("fINE",), ("YUCK",)], "text string")), str(tmp_path / "offence"))
-    score = dict(rows_of(scored))
+    texts = texts.union(frame(spark, [("fINE",), ("YUCK",)], "text string"))
+    score = dict(rows_of(text_models.score_offence(texts, str(tmp_path / "offence"))))
     assert score[None] == score[""] and score["Fine"] == score["fINE"] < 0.5 < score["YUCK"]

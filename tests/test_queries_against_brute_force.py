@@ -105,11 +105,10 @@ def test_run_all_feeds(spark, data_dir):
 
 
 def test_curate_and_archive_files(spark, data_dir):
-    expected = [
-        (day, name, 1 if day <= date(2024, 6, 15) else 2, len(lines), len(rows), len(bf.moderated(rows, terms(data_dir))))
-        for (day, name), lines in bf.grouped(read_table(data_dir, "review_lines"), lambda line: line[1:3]).items()
-        for rows in [records(lines)]
-    ]
+    expected = []
+    for (day, name), lines in bf.grouped(read_table(data_dir, "review_lines"), lambda line: line[1:3]).items():
+        run_no, rows = 1 if day <= date(2024, 6, 15) else 2, records(lines)
+        expected.append((day, name, run_no, len(lines), len(rows), len(bf.moderated(rows, terms(data_dir)))))
     assert_same_rows(curation.curate_and_archive_files(spark, data_dir), expected)
 
 

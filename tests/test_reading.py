@@ -74,7 +74,8 @@ def test_an_empty_folder_is_an_empty_batch_but_a_missing_one_is_an_error(spark,
 def test_a_lookback_window_opens_no_other_folder(spark, tmp_path):
     for folder in ("2024-06-21", "2024-06-22", "upload_date=2024-06-28", "2024-06-29", "2024-06-99", "notes"):
         write_lines(tmp_path / folder / "a.jsonl", line())
-    records = jsonl.read_landed(spark, jsonl.lookback_folders(spark, str(tmp_path), date(2024, 6, 28), 7), REVIEW_SCHEMA)
+    folders = jsonl.lookback_folders(spark, str(tmp_path), date(2024, 6, 28), 7)
+    records = jsonl.read_landed(spark, folders, REVIEW_SCHEMA)
     assert len(records.inputFiles()) == 2
     assert_same_rows(records, [(*ROW, date(2024, 6, 22)), (*ROW, date(2024, 6, 28))])
 
@@ -85,7 +86,8 @@ def test_the_raw_table_sees_later_files_and_folders(spark, tmp_path):
         write_lines(tmp_path / f"{name}.tmp", line())
         declare_raw_table(spark, "landed_reviews", str(tmp_path), REVIEW_SCHEMA)
         assert spark.table("landed_reviews").count() == number
-    assert_same_rows(spark.sql("SELECT * FROM landed_reviews WHERE upload_date = '2024-06-02'"), [(*ROW, date(2024, 6, 2))])
+    one_day = spark.sql("SELECT * FROM landed_reviews WHERE upload_date = '2024-06-02'")
+    assert_same_rows(one_day, [(*ROW, date(2024, 6, 2))])
 
 
 def test_anything_but_exactly_one_object_is_malformed(spark):

@@ -43,7 +43,8 @@ def test_judging_rows_takes_one_scan_and_no_shuffle_join_or_python(spark, sample
 
 
 def test_a_filter_on_the_verdict_does_not_repeat_the_search_or_the_parse(spark, sample_dir):
-    for result in (moderation.moderate_reviews(spark, sample_dir), quality.validate_feed_lines(spark, sample_dir).where("is_valid")):
+    valid_lines = quality.validate_feed_lines(spark, sample_dir).where("is_valid")
+    for result in (moderation.moderate_reviews(spark, sample_dir), valid_lines):
         filters = [line for line in plan_of(result).splitlines() if re.search(r"\bFilter ", line)]
         assert filters and not any(re.search("regexp_extract_all|parseJson", line) for line in filters)
 
@@ -69,7 +70,8 @@ def test_a_sample_is_cut_down_before_its_strata_are_gathered(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [versions.affected_partitions, quality.key_uniqueness_audit, quality.arrival_lag_report, quality.heavy_restaurants]
+    "query",
+    [versions.affected_partitions, quality.key_uniqueness_audit, quality.arrival_lag_report, quality.heavy_restaurants],
 )
 def test_reports_on_keys_and_times_read_no_text(spark, sample_dir, query):
     read = columns_read(plan_of(query(spark, sample_dir)))

@@ -28,7 +28,8 @@ class Inbox:
         os.mkdir(self.landing)
 
     def land(self, *rows: tuple) -> None:
-        frame(self.spark, [(*row, UPLOADED) for row in rows], TABLES["reviews"]).write.mode("append").parquet(self.landing)
+        uploads = frame(self.spark, [(*row, UPLOADED) for row in rows], TABLES["reviews"])
+        uploads.write.mode("append").parquet(self.landing)
 
     def uploads(self):
         return arriving_rows(self.spark, self.landing, TABLES["reviews"])
@@ -47,7 +48,8 @@ def test_a_failed_batch_is_neither_lost_nor_doubled_though_the_list_changes(inbo
     inbox.land((1, 1, "yuck", 5.0, None))
     routing.moderate_arrivals(inbox.uploads(), write_lines(words, "soup"), inbox.output)
     inbox.land(*[(1, number, "yuck", 5.0, None) for number in range(2, 10)])
-    failing = inbox.uploads().withColumn("rating", F.when(F.col("review_id") == 9, F.raise_error("lost")).otherwise(5.0))
+    one_task_dies = F.when(F.col("review_id") == 9, F.raise_error("executor lost")).otherwise(F.col("rating"))
+    failing = inbox.uploads().withColumn("rating", one_task_dies)
     with pytest.raises(StreamingQueryException):
         routing.moderate_arrivals(failing, str(words), inbox.output)
 

@@ -94,11 +94,12 @@ def test_a_repeated_or_empty_batch_rewrites_nothing(spark, make_table, rule):
     assert files_of(table) == before
 
 
-def test_a_year_beyond_9999_is_a_day_like_any_other(spark, make_table):
+@pytest.mark.parametrize("seconds, year", [(1719195889000, 56449), (-62135596800, 1), (-10**11, -1199)])
+def test_an_absurd_time_has_a_day_like_any_other(spark, make_table, seconds, year):
     table = make_table((1, 1, "old", 5.0, MARCH_1))
-    milliseconds_taken_for_seconds = F.timestamp_seconds(F.lit(1719195889000))
-    merge_batch(table, frame(spark, [(1, 1, "far", 5.0, None)]).withColumn("published_at", milliseconds_taken_for_seconds))
-    assert_same_rows(table.read().select("text", F.year("partition_date")), [("far", 56449)])
+    far = frame(spark, [(1, 1, "far", 5.0, None)]).withColumn("published_at", F.timestamp_seconds(F.lit(seconds)))
+    merge_batch(table, far)
+    assert_same_rows(table.read().select(F.unix_seconds("published_at"), F.year("partition_date")), [(seconds, year)])
     merge_within_day_range(table, content(table))
     merge_batch(table, frame(spark, [(1, 1, "back", 5.0, MARCH_1)]))
     assert_same_rows(content(table), [(1, 1, "back", 5.0, MARCH_1)])
@@ -123,15 +124,17 @@ def crash_while_copying(monkeypatch):
     monkeypatch.setattr(table_module, "overwrite_days", wipe_and_die)
 
 
-def test_a_merge_that_dies_loses_nothing(spark, make_table, crash_while_copying):
+@pytest.mark.parametrize("next_job", [merge_batch, CuratedTable.append])
+def test_a_merge_that_dies_loses_nothing(spark, make_table, crash_while_copying, next_job):
     neighbour, moved = (2, 2, "not in the batch", 5.0, MARCH_1), (1, 1, "new", 6.0, MARCH_9)
     table = make_table((1, 1, "old", 5.0, MARCH_1), neighbour)
     with pytest.raises(Crash):
         merge_batch(table, frame(spark, [moved]))
     with pytest.raises(UnfinishedRewrite):
         table.read()
-    merge_batch(table, frame(spark, [BYSTANDER]))
-    assert_same_rows(content(table), [moved, neighbour, BYSTANDER])
+    newcomer = (3, 3, "on a half-copied day", 5.0, MARCH_1)
+    next_job(table, frame(spark, [newcomer]))
+    assert_same_rows(content(table), [moved, neighbour, newcomer])
 
 
 def test_a_purge_that_dies_discards_each_row_once(make_table, crash_while_copying):
