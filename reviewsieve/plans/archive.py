@@ -23,20 +23,19 @@ _LOG_SCHEMA = (
 )
 
 
-def curate_and_archive(spark: SparkSession, settings: FeedSettings) -> int:
+def curate_and_archive(spark: SparkSession, settings: FeedSettings, run_no: int | None = None) -> int:
     """Merge all files in the landing area's date folders, then move them, unchanged, to ``archive_path``.
 
     Returns the number of files moved. A file moves only after its rows are stored, so a run that stops early
-    leaves it to be merged again. A file that lands during the run stays for the next one.
+    leaves it to be merged again. A file that lands during the run stays for the next one. The files are logged
+    under ``run_no``, which by default follows the last logged run.
     """
     if not settings.archive_path:
         raise ValueError("archiving needs an archive_path")
     folders = list(jsonl.upload_folders(spark, settings.input_path))
     lines = jsonl.read_landed_lines(spark, folders, settings.file_pattern)
-    landed, log = lines.inputFiles(), _log_folder(settings)
-    run_no = storage.next_number(spark, log) or 1
+    landed = lines.inputFiles()
     if not landed:
-        storage.make_folder(spark, storage.join(log, f"run_no={run_no}"))
         return 0
 
     table, text = open_table(spark, settings), settings.roles.text
@@ -50,7 +49,8 @@ def curate_and_archive(spark: SparkSession, settings: FeedSettings) -> int:
     staged = stage(judged.drop(text, "hits"), settings.output_path)
     merge_batch(table, accepted(staged, text), settings.merge_rule)
 
-    _file_counts(lines, staged).write.parquet(storage.join(log, f"run_no={run_no}"))
+    run_no = run_no or storage.next_number(spark, _log_folder(settings)) or 1
+    _file_counts(lines, staged).write.mode("append").parquet(storage.join(_log_folder(settings), f"run_no={run_no}"))
     _move_to_archive(spark, landed, settings, run_no)
     return len(landed)
 
@@ -60,8 +60,8 @@ def archive_log(spark: SparkSession, settings: FeedSettings) -> DataFrame:
 
     A file that an interrupted run had to leave behind is listed under the run that moved it.
     """
-    folders = [folder for folder in [_log_folder(settings)] if storage.exists(spark, folder)]
-    entries = spark.read.schema(_LOG_SCHEMA).parquet(*folders)
+    folder = _log_folder(settings)
+    entries = spark.read.schema(_LOG_SCHEMA).load([folder] if storage.exists(spark, folder) else [], "parquet")
     last = F.max(F.struct("run_no", "line_count", "rows_read", "rows_passed")).alias("last")
     return entries.groupBy(UPLOAD_DATE, "file_name", "landed_at").agg(last).select(UPLOAD_DATE, "file_name", "last.*")
 

@@ -121,5 +121,7 @@ def _date_folders(spark: SparkSession, settings: FeedSettings) -> list[str] | No
         if not storage.is_folder(spark, landing):
             raise FileNotFoundError(f"{landing} is not a folder of upload dates")
         return jsonl.lookback_folders(spark, landing, settings.as_of, settings.lookback_days)
-    holds_files = storage.matches_any(spark, storage.join(landing, settings.file_pattern))
-    return list(jsonl.upload_folders(spark, landing)) if storage.is_folder(spark, landing) and not holds_files else None
+    folders = list(jsonl.upload_folders(spark, landing)) if storage.is_folder(spark, landing) else []
+    if folders and storage.matches_any(spark, storage.join(landing, settings.file_pattern)):
+        raise ValueError(f"{landing} holds both feed files and date folders; one of them would be left unread")
+    return folders or None

@@ -29,6 +29,8 @@ def run_feed(spark: SparkSession, settings: FeedSettings) -> DataFrame:
 def summarise_feed(spark: SparkSession, settings: FeedSettings) -> DataFrame:
     """Write the processing day's snapshot from the stored table, and publish it if a summary table is named."""
     table, as_of, years = open_table(spark, settings), settings.as_of, settings.max_age_years
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.path} to summarise")
     if settings.strict:
         records = conforming_records(table, RecordSchema.load(spark, settings.summary_schema), as_of, years)
     else:

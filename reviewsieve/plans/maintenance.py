@@ -28,7 +28,8 @@ _POSITION = "_position"
 
 def purge_outdated(table: CuratedTable, as_of: date, years: int = MAX_AGE_YEARS) -> None:
     """Move the days beyond the age limit to the discards. Undated rows stay, and no other day is read."""
-    outdated = table.recover().where(F.col(PARTITION_DATE) < years_before(as_of, years))
+    table.recover()
+    outdated = table.read().where(F.col(PARTITION_DATE) < years_before(as_of, years))
     table.replace_days(outdated.withColumn(DISCARD_REASON, F.lit("outdated")), days_of(outdated, PARTITION_DATE))
 
 
@@ -65,22 +66,19 @@ def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Da
 
     The new copy's row counts and checksums are compared with the table's before any old file is replaced.
     """
-    if not table.exists():
-        return set()
-    stored = table.recover()
+    table.recover()
+    stored = table.read()
     small_files = table.files().where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < bytes_per_file / 8))
     files = dict(small_files.select(F.col(PARTITION_DATE).cast("string"), "files").collect())
     before = _contents(stored.where(on_days(PARTITION_DATE, files)), table.columns) if files else {}
     needed = {day: math.ceil(content.size / bytes_per_file) for day, content in before.items()}
     needed = {day: count for day, count in needed.items() if count < files[day]}
-    if not needed:
-        return set()
-
-    rewrite = table.prepare(stored, needed)
-    if _contents(rewrite.rows(), table.columns) != {day: before[day] for day in needed}:
-        rewrite.abandon()
-        raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which is left as it was")
-    rewrite.commit(files_per_day=needed)
+
+    def check(copy: DataFrame) -> None:
+        if _contents(copy, table.columns) != {day: before[day] for day in needed}:
+            raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which is left as it was")
+
+    table.replace_days(stored, needed, files_per_day=needed, check=check)
     return set(needed)
 
 
@@ -120,7 +118,8 @@ def _contents(rows: DataFrame, columns: list[str]) -> dict[Day, _Content]:
 
 def _with_positions(table: CuratedTable) -> DataFrame:
     """The stored rows, each with its place in the files, which tells even identical rows apart."""
-    return table.recover().withColumn(_POSITION, F.struct("_metadata.row_index", "_metadata.file_path"))
+    table.recover()
+    return table.read().withColumn(_POSITION, F.struct("_metadata.row_index", "_metadata.file_path"))
 
 
 def _apply_edits(table: CuratedTable, stored: DataFrame, edits: DataFrame) -> None:

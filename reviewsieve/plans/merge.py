@@ -27,13 +27,14 @@ def merge_batch(
     batch, and a day is rewritten only if one of its rows really changes.
     """
     roles, key = table.roles, list(table.roles.key)
-    stored = table.recover()
+    table.recover()
     batch = batch.select(*table.columns)
     latest = batch if one_row_per_key else latest_per_key(batch, roles)
     if not table.exists():
         table.append(latest)
         return
 
+    stored = table.read()
     with Scratch(table.spark) as scratch:
         incoming = scratch.save(latest)
         holding_days = days_of(_places(stored, incoming, key), PARTITION_DATE)
@@ -57,7 +58,8 @@ def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
     outside the range, or is undated, ends up with a second row.
     """
     roles, key = table.roles, list(table.roles.key)
-    stored = table.recover()
+    table.recover()
+    stored = table.read()
     with Scratch(table.spark) as scratch:
         incoming = table.with_day(scratch.save(latest_per_key(batch.select(*table.columns), roles)))
         keys = incoming.select(*key)

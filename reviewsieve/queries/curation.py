@@ -95,6 +95,15 @@ def curate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_column_names(curate(spark, replay.settings(strict=True, policy=BY_WORDS)).read())
 
 
+def curate_strict_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after a daily strict run over the last two weeks of uploads, the latest version winning."""
+    replay = Replay(spark, data_dir)
+    replay.curated_feed_table()
+    replay.hold_by_date().land()
+    settings = replay.settings(strict=True, policy=BY_WORDS, lookback_days=14, merge_rule=MergeRule.LATEST)
+    return with_column_names(curate(spark, settings).read())
+
+
 def route_discarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line's outcome under strict curation, read back from the table and from the discards."""
     replay = Replay(spark, data_dir)
@@ -129,9 +138,9 @@ def curate_and_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     settings = replay.settings(archive_path=replay.path("archive"), file_pattern="*", merge_rule=MergeRule.LATEST)
     uploads = replay.hold_original_files()
-    for last_upload in (MID_JUNE, date.max):
+    for run_no, last_upload in enumerate((MID_JUNE, date.max), start=1):
         uploads.land(last_upload)
-        curate_and_archive(spark, settings)
+        curate_and_archive(spark, settings, run_no)
     return archive_log(spark, settings)
 
 

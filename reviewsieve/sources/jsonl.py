@@ -99,14 +99,13 @@ def _line_reader(spark: SparkSession) -> DataFrameReader:
 def _read_path(spark: SparkSession, reader: DataFrameReader, path: str, files: str) -> DataFrame:
     if not storage.is_folder(spark, path):
         return reader.load(path)
-    pattern = storage.join(path, files)
-    if storage.matches_any(spark, storage.join(pattern, "*")):
-        # A subfolder matches the pattern too, and Spark would read what lies in it.
-        paths = [match for match in storage.matching(spark, pattern) if not storage.is_folder(spark, match)]
-    else:
-        paths = [pattern] if storage.matches_any(spark, pattern) else []
+    paths = [path]
+    if storage.matches_any(spark, storage.join(path, "*", "*")):
+        # Spark would take some subfolders for partitions and read them, so the files are named one by one.
+        matches = storage.matching(spark, storage.join(path, files))
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", match) for match in matches if not storage.is_folder(spark, match)]
     with storage.listing_sized_to_cluster(spark):
-        return reader.load(paths)
+        return reader.option("pathGlobFilter", files).load(paths)
 
 
 def _read_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str], files: str) -> DataFrame:

@@ -150,21 +150,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class Scratch:
-    """A newly made folder with a unique name, for intermediate results that must outlive a lost executor.
+class OwnFolder:
+    """A folder with a unique name that this run has just made inside ``parent``: the only kind it ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = unique_name(label)
+        self._folder = join(parent, self.name)
+        self._file_system, self._location = _locate(spark, self._folder)
+        self._file_system.mkdirs(self._location)
+
+    def path(self, *names: str) -> str:
+        return join(self._folder, *names)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+class Scratch(OwnFolder):
+    """Room in the shared folder for intermediate results that must outlive a lost executor.
 
     It is removed at the end of a ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, label: str = "scratch") -> None:
-        self.spark = spark
-        self._folder = join(shared_folder(spark), unique_name(label))
-        file_system, location = _locate(spark, self._folder)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-
-    def path(self, *names: str) -> str:
-        return join(self._folder, *names)
+        super().__init__(spark, shared_folder(spark), label)
+        self._file_system.deleteOnExit(self._location)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Cut the lineage of ``rows`` by writing them out. The copy has a true size for the planner to use."""
@@ -174,24 +184,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, location = _locate(self.spark, self._folder)
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
-
-
-class Journal:
-    """A newly made folder with a unique name inside ``parent`` that survives a crash of the run that made it."""
-
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.spark = spark
-        self.name = unique_name("change")
-        self._folder = join(parent, self.name)
-        make_folder(spark, self._folder)
-
-    def close(self) -> None:
-        """Remove the folder, once what it records has been carried out."""
-        file_system, location = _locate(self.spark, self._folder)
-        file_system.delete(location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+        self.remove()
 
 
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from reviewsieve.functions.dates import utc_day
 from reviewsieve.sources import storage
 from reviewsieve.sources.partitions import Day, on_days, overwrite_days, write_by_day
 
-_PLAN, _DONE, _ROWS = "plan.json", "done", "rows"
+# What a change's folder holds, in the order in which it is written.
+_ROWS, _PLAN, _DONE = "rows", "plan.json", "done"
 
 
 class UnfinishedRewrite(RuntimeError):
@@ -57,7 +58,7 @@ class CuratedTable:
 
     def read(self) -> DataFrame:
         """All rows with their ``partition_date``. A filter on that column skips whole folders."""
-        if self._interrupted():
+        if self._interrupted_changes():
             raise UnfinishedRewrite(f"{self.path} is half rewritten; run the job again or call recover()")
         if not self.exists():
             return no_rows(self.spark, self._schema)
@@ -78,85 +79,67 @@ class CuratedTable:
         day = F.regexp_extract("path", f"/{PARTITION_DATE}=([^/]+)/[^/]+$", 1).try_cast("date").alias(PARTITION_DATE)
         return listing.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
+    def recover(self) -> None:
+        """Complete the change, if any, that an earlier job left unfinished. Every job that writes starts here."""
+        for change in self._interrupted_changes():
+            self._carry_out(change)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the keys that are already there."""
-        self._complete_interrupted()
+        self.recover()
         write_by_day(self.with_day(rows), self.path, PARTITION_DATE, mode="append")
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make ``rows``, which may be computed from the table, the whole content of ``days``.
-
-        If ``rows`` has a column ``discard_reason``, rows for which it is set go to the discards instead.
+    def replace_days(
+        self,
+        rows: DataFrame,
+        days: Collection[Day],
+        files_per_day: Mapping[Day, int] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make those of ``rows`` that lie on ``days`` the whole content of these days.
+
+        ``rows`` may be computed from the table. If they have a column ``discard_reason``, those for which it is set
+        go to the discards instead. ``check`` sees the written copy while the table is still untouched, and calls
+        the change off by raising.
         """
-        if days:
-            self.prepare(rows, days).commit()
-
-    def prepare(self, rows: DataFrame, days: Collection[Day]) -> Rewrite:
-        """The first half of ``replace_days``: write the new days aside, where they can be inspected."""
-        journal = storage.Journal(self.spark, self._pending_path)
+        if not days:
+            return
         discarding = DISCARD_REASON in rows.columns
         reason = F.col(DISCARD_REASON) if discarding else F.lit(None).cast("string")
-        judged = rows.select(*self.columns, PARTITION_DATE, reason.alias(DISCARD_REASON))
-        judged.where(on_days(PARTITION_DATE, days)).write.parquet(self._pending(journal.name, _ROWS))
-        return Rewrite(self, journal, {"days": list(days), "discarding": discarding})
-
-    def recover(self) -> DataFrame:
-        """Complete whatever rewrite an earlier job left unfinished, and return the table's rows."""
-        self._complete_interrupted()
-        return self.read()
-
-    def _complete_interrupted(self) -> None:
-        for change in self._interrupted():
-            self._complete(change)
-
-    def _complete(self, change: str) -> None:
-        self._copy_in(change)
-        storage.write_document(self.spark, self._pending(change, _DONE))
-
-    def _pending(self, change: str, name: str) -> str:
-        return storage.join(self._pending_path, change, name)
-
-    def _pending_rows(self, change: str) -> DataFrame:
-        return self.spark.read.schema(self._judged_schema).parquet(self._pending(change, _ROWS))
-
-    def _interrupted(self) -> list[str]:
-        """A change without a plan never touched the table, so there is nothing to complete."""
-        return [
-            change
-            for change in storage.names_in(self.spark, self._pending_path)
-            if storage.exists(self.spark, self._pending(change, _PLAN))
-            and not storage.exists(self.spark, self._pending(change, _DONE))
-        ]
-
-    def _copy_in(self, change: str) -> None:
+        judged = rows.where(on_days(PARTITION_DATE, days)).select(*self._schema.names, reason.alias(DISCARD_REASON))
+        change = storage.OwnFolder(self.spark, self._pending_path, "change")
+        try:
+            written = storage.write_and_read(judged, change.path(_ROWS))
+            if check:
+                check(written)
+        except Exception:
+            change.remove()
+            raise
+
+        # Once the plan is on storage the change happens, in this run or in the next.
+        plan = {"days": list(days), "discarding": discarding, "files_per_day": list((files_per_day or {}).items())}
+        storage.write_document(self.spark, change.path(_PLAN), json.dumps(plan))
+        self._carry_out(change.name)
+        change.remove()
+
+    def _interrupted_changes(self) -> list[str]:
+        def has(change: str, part: str) -> bool:
+            return storage.exists(self.spark, storage.join(self._pending_path, change, part))
+
+        changes = storage.names_in(self.spark, self._pending_path)
+        return [change for change in changes if has(change, _PLAN) and not has(change, _DONE)]
+
+    def _carry_out(self, change: str) -> None:
         """Every step overwrites its own target, so this can be repeated from the start any number of times."""
-        plan = json.loads(storage.read_document(self.spark, self._pending(change, _PLAN)))
-        rows = self._pending_rows(change)
+        folder = storage.join(self._pending_path, change)
+        plan = json.loads(storage.read_document(self.spark, storage.join(folder, _PLAN)))
+        rows = self.spark.read.schema(self._judged_schema).parquet(storage.join(folder, _ROWS))
         if plan["discarding"]:
             removed = rows.where(F.col(DISCARD_REASON).isNotNull())
             removed.write.mode("overwrite").parquet(storage.join(self.discard_path, change))
         staying = rows.where(F.col(DISCARD_REASON).isNull()).drop(DISCARD_REASON)
-        overwrite_days(staying, self.path, PARTITION_DATE, plan["days"], dict(plan["files_per_day"]))
-
-
-class Rewrite:
-    """New content for some days of a table, written aside and not yet visible."""
-
-    def __init__(self, table: CuratedTable, journal: storage.Journal, plan: dict) -> None:
-        self._table = table
-        self._journal = journal
-        self._plan = plan
-
-    def rows(self) -> DataFrame:
-        return self._table._pending_rows(self._journal.name)
-
-    def commit(self, files_per_day: Mapping[Day, int] | None = None) -> None:
-        """Replace the days. Once the plan is on storage the change happens, in this run or the next."""
-        table, change = self._table, self._journal.name
-        plan = {**self._plan, "files_per_day": list((files_per_day or {}).items())}
-        storage.write_document(table.spark, table._pending(change, _PLAN), json.dumps(plan))
-        table._complete(change)
-        self._journal.close()
+        self._write_days(staying, plan["days"], dict(plan["files_per_day"]))
+        storage.write_document(self.spark, storage.join(folder, _DONE))
 
-    def abandon(self) -> None:
-        self._journal.close()
+    def _write_days(self, rows: DataFrame, days: list[Day], files_per_day: dict[Day, int]) -> None:
+        overwrite_days(rows, self.path, PARTITION_DATE, days, files_per_day)

@@ -113,8 +113,9 @@ def clean_terms(lines: list[str]) -> set[str]:
 
 
 def hit_spans(text: str, terms: set[str]) -> list[tuple[int, int]]:
+    terms = {term for term in terms if term in text.lower()}
     spans, start, lengths = [], 0, sorted({len(term) for term in terms}, reverse=True)
-    while start < len(text):
+    while terms and start < len(text):
         fitting = (n for n in lengths if start + n <= len(text) and text[start : start + n].lower() in terms)
         length = next(fitting, 0)
         if length:

@@ -13,7 +13,7 @@ from reviewsieve.feed import BY_WORDS, RAW_REVIEWS, Policy
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import archive
 from reviewsieve.plans.curate import curate, open_table
-from reviewsieve.plans.ingest import row_counts, run_feed
+from reviewsieve.plans.ingest import row_counts, run_feed, summarise_feed
 from reviewsieve.settings import FeedSettings, load_all_settings, load_settings
 from reviewsieve.sources import storage
 from tests.helpers import assert_same_rows, data_files, rows_of, write_lines
@@ -107,6 +107,18 @@ def test_the_command_line_runs_every_job(spark, settings, capsys):
     assert stored_texts(spark, settings) == ["****, said the two chefs"]
 
 
+def test_input_that_would_be_half_read_is_refused(spark, settings):
+    land(settings, "stray.jsonl", review(1, "fine"))
+    land(settings, "2024-06-01/a.jsonl", review(2, "fine"))
+    with pytest.raises(ValueError, match="both"):
+        curate(spark, settings)
+
+
+def test_a_missing_table_does_not_become_an_empty_snapshot(spark, settings):
+    with pytest.raises(FileNotFoundError):
+        summarise_feed(spark, settings)
+
+
 def test_an_older_clean_version_outlives_a_rejected_newer_one(spark, settings):
     land(settings, "a.jsonl", review(1, "fine"), review(1, "yuck", "2024-06-02T10:00:00Z"))
     curate(spark, settings)

@@ -116,6 +116,15 @@ def test_curate_strict(spark, data_dir):
     assert_same_rows(curation.curate_strict(spark, data_dir), bf.with_day(strict(data_dir)[1]))
 
 
+def test_curate_strict_incremental(spark, data_dir):
+    window = [line for line in read_table(data_dir, "review_lines") if date(2024, 6, 18) <= line[1] <= bf.TODAY]
+    _, batch = bf.strict_outcomes({line[0]: line[-1] for line in window}, terms(data_dir))
+    keys = {row[:2] for row in batch}
+    stored = bf.grouped(read_table(data_dir, "stored_reviews"), lambda row: row[:2] in keys)
+    expected = stored[False] + bf.latest(stored[True] + batch)
+    assert_same_rows(curation.curate_strict_incremental(spark, data_dir), bf.with_day(expected))
+
+
 def test_route_discarded(spark, data_dir):
     expected = [(line[0], line[1], strict(data_dir)[0][line[0]]) for line in read_table(data_dir, "review_lines")]
     assert_same_rows(curation.route_discarded(spark, data_dir), expected)

@@ -60,9 +60,13 @@ def test_a_bad_field_is_null_and_the_others_stay(spark, tmp_path):
 
 
 def test_only_the_jsonl_files_directly_in_a_folder_are_read(spark, tmp_path):
-    for name in ("a.jsonl", "b.json", "c.JSONL", "d.jsonl.tmp", "sub/e.jsonl", "part=1/f.jsonl", "dir.jsonl/g.jsonl"):
-        write_lines(tmp_path / name, line(text=f'"{name}"'))
-    assert rows_of(jsonl.read_feed(spark, str(tmp_path), REVIEW_SCHEMA).select("text")) == [("a.jsonl",)]
+    beside = ("a.jsonl", "a[1].jsonl", "b.json", "c.JSONL", "d.jsonl.tmp")
+    below = ("sub/e.jsonl", "part=1/f.jsonl", "dir.jsonl/g.jsonl")
+    for names in (beside, below):
+        for name in names:
+            write_lines(tmp_path / name, line(text=f'"{name}"'))
+        texts = jsonl.read_feed(spark, str(tmp_path), REVIEW_SCHEMA).select("text")
+        assert_same_rows(texts, [("a.jsonl",), ("a[1].jsonl",)])
 
 
 def test_an_empty_folder_is_an_empty_batch_but_a_missing_one_is_an_error(spark, tmp_path):

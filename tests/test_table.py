@@ -12,9 +12,10 @@ from reviewsieve.feed import Roles
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import maintenance
 from reviewsieve.plans.merge import merge_batch, merge_within_day_range
+from reviewsieve.sources import storage
 from reviewsieve.sources import table as table_module
 from reviewsieve.sources.partitions import overwrite_days
-from reviewsieve.sources.table import CuratedTable, Rewrite, UnfinishedRewrite
+from reviewsieve.sources.table import CuratedTable, UnfinishedRewrite
 from tests.helpers import assert_same_rows, at, data_files, frame, word_list
 
 MARCH_1, LATER_MARCH_1, MARCH_9 = at("2024-03-01T09:00"), at("2024-03-01T10:00"), at("2024-03-09T09:00")
@@ -190,8 +191,8 @@ def test_compaction_merges_files_once_and_keeps_every_row(spark, make_table):
 def test_compaction_leaves_the_table_alone_if_its_copy_differs(spark, make_table, monkeypatch):
     table = make_table(BYSTANDER)
     table.append(frame(spark, [BYSTANDER]))
-    before, rows = files_of(table), Rewrite.rows
-    monkeypatch.setattr(Rewrite, "rows", lambda rewrite: rows(rewrite).withColumn("rating", F.lit(5.5)))
+    before, write = files_of(table), storage.write_and_read
+    monkeypatch.setattr(storage, "write_and_read", lambda rows, path: write(rows.replace(5.0, 5.5), path))
     with pytest.raises(RuntimeError, match="differs"):
         maintenance.compact(table)
-    assert files_of(table) == before and table.read().count() == 2
+    assert files_of(table) == before and data_files(Path(table.output, "pending")) == {}
