@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 PARTITION_DATE = "partition_date"
+TEXT_LENGTH = "text_length"
 UPLOAD_DATE = "upload_date"
 UPLOADED_AT = "uploaded_at"
 DISCARD_REASON = "discard_reason"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import PARTITION_DATE, REVIEWS, Roles
-from reviewsieve.functions.columns import differs, total
+from reviewsieve.functions.columns import differs, total, union_all
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.operators.versions import join_on_key, version
 
@@ -26,23 +26,20 @@ class MergeRule(Enum):
     """The latest version of all, so that the order in which batches are merged does not matter."""
 
 
-def pair_with_stored(batch: DataFrame, stored: DataFrame, roles: Roles = REVIEWS) -> DataFrame:
+def pair_with_stored(
+    batch: DataFrame, stored: DataFrame, roles: Roles = REVIEWS, shared_keys: DataFrame | None = None
+) -> DataFrame:
     """One row per key of ``batch``, with its latest ``incoming`` and latest ``stored`` version as structs.
 
-    ``stored`` is null for a new key. ``stored_rows`` counts the key's stored rows and ``stored_days`` lists the
-    distinct days that they lie on, null for undated ones.
+    ``stored`` is null for a new key, and ``stored_rows`` counts the key's stored rows. If it is known which keys both
+    sides have, passing them as ``shared_keys`` makes the join with the stored rows smaller.
     """
     key, values = list(roles.key), version(batch.columns, roles)
-    matched = join_on_key(stored, batch.select(*key).distinct(), key, "left_semi")
-    both = batch.select(*key, values.alias("incoming")).unionByName(
-        matched.select(*key, values.alias("stored"), F.struct(utc_day(roles.time).alias("day")).alias("place")),
-        allowMissingColumns=True,
-    )
-    return both.groupBy(*key).agg(
-        F.max("incoming").alias("incoming"),
-        F.max("stored").alias("stored"),
-        F.count("stored").alias("stored_rows"),
-        F.collect_set("place")["day"].alias("stored_days"),
+    wanted = batch.select(*key).distinct() if shared_keys is None else shared_keys
+    matched = join_on_key(stored, wanted, key, "left_semi")
+    sides = [batch.select(*key, values.alias("incoming")), matched.select(*key, values.alias("stored"))]
+    return union_all(sides, allow_missing=True).groupBy(*key).agg(
+        F.max("incoming").alias("incoming"), F.max("stored").alias("stored"), F.count("stored").alias("stored_rows")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewsieve.feed import MAX_AGE_YEARS, REVIEWS, UPLOADED_AT, Roles
 from reviewsieve.functions.columns import usable_rating
 from reviewsieve.functions.dates import age_days, utc_day, years_before
-from reviewsieve.operators.summary import figures_from_subtotals, publication_day, subtotals, within_age
+from reviewsieve.operators.summary import figures_from_subtotals, publication_day, review_length, subtotals, within_age
 from reviewsieve.operators.validation import conform
 from reviewsieve.operators.versions import latest_per_key, version
 from reviewsieve.sources.schema import RecordSchema
@@ -67,7 +67,7 @@ def monthly_metrics(rows: DataFrame, rolling_months: int = 12, roles: Roles = RE
             F.count("*").alias("review_count"),
             F.count(rating).alias("ratings"),
             F.sum(rating).alias("rating_sum"),
-            F.avg(F.length(roles.text)).alias("average_length"),
+            F.avg(review_length(rows, roles)).alias("average_length"),
         )
     )
     month_number = F.year("month_start") * 12 + F.month("month_start")
@@ -92,7 +92,7 @@ def overview(rows: DataFrame, as_of: date, years: int = MAX_AGE_YEARS, roles: Ro
     quarters = (
         within_age(rows, as_of, years, roles)
         .groupBy(F.year(day).alias("year"), F.quarter(day).alias("quarter"), roles.entity)
-        .agg(*subtotals(day, usable_rating(roles.rating), F.length(roles.text)))
+        .agg(*subtotals(day, usable_rating(roles.rating), review_length(rows, roles)))
     )
     year = F.col("year").cast("string")
     periods = F.array(F.concat(year, F.lit("-Q"), F.col("quarter").cast("string")), year, F.lit("all"))
@@ -107,7 +107,7 @@ def length_quantiles(
     rows: DataFrame, as_of: date, years: int = MAX_AGE_YEARS, accuracy: int = 1000, roles: Roles = REVIEWS
 ) -> DataFrame:
     """Per entity: median and tail review length and median age, each off by at most ``1 / accuracy`` in rank."""
-    lengths = F.percentile_approx(F.length(roles.text), [0.5, 0.9, 0.99], accuracy)
+    lengths = F.percentile_approx(review_length(rows, roles), [0.5, 0.9, 0.99], accuracy)
     return within_age(rows, as_of, years, roles).groupBy(roles.entity).agg(
         F.count("*").alias("review_count"),
         *(lengths[index].alias(f"length_p{percent}") for index, percent in enumerate((50, 90, 99))),

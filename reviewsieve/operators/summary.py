@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import MAX_AGE_YEARS, PARTITION_DATE, REVIEWS, Roles
+from reviewsieve.feed import MAX_AGE_YEARS, PARTITION_DATE, REVIEWS, TEXT_LENGTH, Roles
 from reviewsieve.functions.dates import age_days, utc_day, years_before
 
 FIGURES = ("review_count", "average_rating", "average_length", "oldest_age", "newest_age", "average_age")
@@ -19,6 +19,11 @@ def publication_day(rows: DataFrame, roles: Roles = REVIEWS) -> Column:
     return F.col(PARTITION_DATE) if PARTITION_DATE in rows.columns else utc_day(roles.time)
 
 
+def review_length(rows: DataFrame, roles: Roles = REVIEWS) -> Column:
+    """The stored length if the rows have one, so that the text need not be read."""
+    return F.col(TEXT_LENGTH) if TEXT_LENGTH in rows.columns else F.length(roles.text)
+
+
 def within_age(rows: DataFrame, as_of: date, years: int = MAX_AGE_YEARS, roles: Roles = REVIEWS) -> DataFrame:
     """Rows published ``years`` calendar years before ``as_of`` or later. Future rows stay; undated ones do not."""
     first_day = years_before(as_of, years)
@@ -47,7 +52,7 @@ def summarise(rows: DataFrame, as_of: date, years: int = MAX_AGE_YEARS, roles: R
     return within_age(rows, as_of, years, roles).groupBy(roles.entity).agg(
         F.count("*").alias("review_count"),
         F.avg(roles.rating).alias("average_rating"),
-        F.avg(F.length(roles.text)).alias("average_length"),
+        F.avg(review_length(rows, roles)).alias("average_length"),
         F.max(age).alias("oldest_age"),
         F.min(age).alias("newest_age"),
         F.avg(age).alias("average_age"),
@@ -93,7 +98,7 @@ def summarise_windows(rows: DataFrame, windows: Sequence[tuple[date, int]], role
     bands = (
         within_age(rows, *min(first_days, key=first_days.get), roles)
         .groupBy(roles.entity, band.alias("band"))
-        .agg(*subtotals(day, F.col(roles.rating), F.length(roles.text)))
+        .agg(*subtotals(day, F.col(roles.rating), review_length(rows, roles)))
     )
     labels = [
         F.struct(F.lit(as_of).alias("processing_date"), F.lit(years).alias("max_years"), F.lit(first).alias("opens"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from reviewsieve.feed import REVIEWS, UPLOADED_AT, Roles
 from reviewsieve.functions.columns import all_of, any_null, differs
 from reviewsieve.functions.dates import period_number
+from reviewsieve.sources.storage import Scratch
 
-_HISTORY_SLICE_SECONDS = 60
+_SLICE_SECONDS = 60
 
 
 def version(columns: list[str], roles: Roles = REVIEWS) -> Column:
@@ -43,48 +44,57 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def version_history(uploads: DataFrame, roles: Roles = REVIEWS) -> DataFrame:
+def version_history(uploads: DataFrame, roles: Roles = REVIEWS, crowded_above: int = 50_000) -> DataFrame:
     """Every version of every identified, dated review, with the period in which it was the current one.
 
     A version is one publication time of a key. Added are ``version_no``, ``valid_to``, ``text_changed``,
     ``rating_changed`` and ``first_uploaded_at``.
 
-    One window per key would put a heavily edited review into a single task. Each key is therefore cut into
-    one-minute slices that are numbered separately; a second window, over one narrow row per slice, tells every
-    slice what comes before and after it.
+    One window per key would put a heavily edited review into a single task. A key with more than ``crowded_above``
+    rows is therefore cut into one-minute slices that are numbered separately, and each slice is told what comes
+    before and after it. Any other key is a single slice.
     """
     key, time = list(roles.key), roles.time
-    versions = (
-        uploads.where(~any_null([*key, time]))
-        .groupBy(*key, time)
-        .agg(F.max(F.struct(roles.text, roles.rating)).alias("best"), F.min(UPLOADED_AT).alias("first_uploaded_at"))
-        .select(*key, "best.*", time, "first_uploaded_at", period_number(time, _HISTORY_SLICE_SECONDS).alias("slice"))
-        .withColumn("content", F.struct(F.sha2(roles.text, 256).alias("text"), F.col(roles.rating).alias("rating")))
-    )
+    rows = uploads.where(~any_null([*key, time]))
+    sizes = rows.groupBy(*key).agg((F.count("*") > crowded_above).alias("is_crowded"))
+    crowded = Scratch(uploads.sparkSession).save(sizes.where("is_crowded"))
+    slice_number = F.when(F.col("is_crowded"), period_number(time, _SLICE_SECONDS)).otherwise(0)
 
-    across = Window.partitionBy(*key).orderBy("slice")
-    surroundings = (
-        versions.groupBy(*key, "slice")
-        .agg(F.count("*").alias("size"), F.min(time).alias("opens"), F.max_by("content", time).alias("closes_with"))
-        .select(
-            *key,
-            "slice",
-            (F.sum("size").over(across) - F.col("size")).alias("versions_before"),
-            F.lag("closes_with").over(across).alias("content_before"),
-            F.lead("opens").over(across).alias("time_after"),
-        )
-    )
+    def sliced(some_rows: DataFrame) -> DataFrame:
+        return _versions(some_rows, roles).join(crowded, key, "left").withColumn("slice", slice_number)
+
+    surroundings = _surroundings(sliced(rows.join(crowded, key, "left_semi")), roles)
 
     within = Window.partitionBy(*key, "slice").orderBy(time)
     previous = F.coalesce(F.lag("content").over(within), "content_before", "content")
-    return versions.join(surroundings, [*key, "slice"]).select(
+    return sliced(rows).join(surroundings, [*key, "slice"], "left").select(
         *key,
-        roles.text,
-        roles.rating,
+        "content.*",
         time,
-        (F.col("versions_before") + F.row_number().over(within)).cast("int").alias("version_no"),
+        (F.coalesce("versions_before", F.lit(0)) + F.row_number().over(within)).cast("int").alias("version_no"),
         F.coalesce(F.lead(time).over(within), "time_after").alias("valid_to"),
-        differs(previous["text"], "content.text").alias("text_changed"),
-        differs(previous["rating"], "content.rating").alias("rating_changed"),
+        differs(previous[roles.text], F.col("content")[roles.text]).alias("text_changed"),
+        differs(previous[roles.rating], F.col("content")[roles.rating]).alias("rating_changed"),
         "first_uploaded_at",
     )
+
+
+def _versions(rows: DataFrame, roles: Roles) -> DataFrame:
+    return rows.groupBy(*roles.key, roles.time).agg(
+        F.max(F.struct(roles.text, roles.rating)).alias("content"), F.min(UPLOADED_AT).alias("first_uploaded_at")
+    )
+
+
+def _surroundings(versions: DataFrame, roles: Roles) -> DataFrame:
+    """For each slice of a key: the number and the last of the versions before it, and the time of the next one."""
+    slices = versions.groupBy(*roles.key, "slice").agg(
+        F.count("*").alias("size"), F.min(roles.time).alias("opens"), F.max_by("content", roles.time).alias("last")
+    )
+    across = Window.partitionBy(*roles.key).orderBy("slice")
+    return slices.select(
+        *roles.key,
+        "slice",
+        (F.sum("size").over(across) - F.col("size")).alias("versions_before"),
+        F.lag("last").over(across).alias("content_before"),
+        F.lead("opens").over(across).alias("time_after"),
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import PARTITION_DATE
-from reviewsieve.functions.columns import differs, union_all
+from reviewsieve.functions.columns import differs
 from reviewsieve.operators.matching import MergeRule, day_range, pair_with_stored, surviving_version
-from reviewsieve.operators.versions import join_on_key, latest_per_key
+from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources.partitions import days_of, on_days
 from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.table import CuratedTable
@@ -24,7 +24,8 @@ def merge_batch(
     batch again, or an empty one, rewrites nothing.
 
     Only the key columns of the whole table are read. Whole rows are read from the days that hold a key of the
-    batch, and a day is rewritten only if one of its rows really changes.
+    batch, and a day is rewritten only if one of its rows really changes. Those rows are joined to just the keys that
+    are already stored, which are usually few enough to broadcast even when the batch is not.
     """
     roles, key = table.roles, list(table.roles.key)
     table.recover()
@@ -37,16 +38,21 @@ def merge_batch(
     stored = table.read()
     with Scratch(table.spark) as scratch:
         incoming = scratch.save(latest)
-        holding_days = days_of(_places(stored, incoming, key), PARTITION_DATE)
-        paired = pair_with_stored(incoming, stored.where(on_days(PARTITION_DATE, holding_days)), roles)
-        changes = scratch.save(
-            paired.withColumn("survivor", surviving_version(rule, roles))
-            .where((F.col("stored_rows") != 1) | differs("survivor", "stored"))
-            .select(*key, "survivor.*", "stored_days")
+        places = scratch.save(_places(stored, incoming, key))
+        known_keys, holding = places.select(*key), on_days(PARTITION_DATE, days_of(places, PARTITION_DATE))
+        known = join_on_key(incoming, known_keys, key, "left_semi")
+        updates = scratch.save(
+            pair_with_stored(known, stored.where(holding), roles, known_keys)
+            .withColumn("survivor", surviving_version(rule, roles))
+            .where((F.col("stored_rows") > 1) | differs("survivor", "stored"))
+            .select(*key, "survivor.*")
         )
-        arriving = table.with_day(changes)
-        days = days_of(arriving.select(PARTITION_DATE).union(changes.select(F.explode("stored_days"))), PARTITION_DATE)
-        staying = join_on_key(stored.where(on_days(PARTITION_DATE, days)), changes.select(*key), key, "left_anti")
+        vacated = scratch.save(join_on_key(places, updates.select(*key), key, "left_semi"))
+        inserts = join_on_key(incoming, known_keys, key, "left_anti")
+        arriving = table.with_day(inserts.unionByName(updates))
+
+        days = days_of(arriving.select(PARTITION_DATE).union(vacated.select(PARTITION_DATE)), PARTITION_DATE)
+        staying = join_on_key(stored.where(on_days(PARTITION_DATE, days)), vacated.select(*key), key, "left_anti")
         table.replace_days(staying.unionByName(arriving), days)
 
 
@@ -62,19 +68,20 @@ def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
     stored = table.read()
     with Scratch(table.spark) as scratch:
         incoming = table.with_day(scratch.save(latest_per_key(batch.select(*table.columns), roles)))
-        keys = incoming.select(*key)
         bounds = day_range(incoming, roles).select(F.unix_date("first_day"), F.unix_date("last_day")).first()
         first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)
         in_range = F.coalesce(F.col(PARTITION_DATE).between(first, last), F.lit(False))
 
         matches = scratch.save(_places(stored.where(in_range), incoming, key))
         days = days_of(matches.select(PARTITION_DATE).union(incoming.select(PARTITION_DATE)), PARTITION_DATE)
+        values = version(table.columns, roles)
+        updates = join_on_key(incoming, matches.select(*key), key, "left_semi").select(*key, values.alias("_update"))
+        inserts = join_on_key(incoming, matches.select(*key), key, "left_anti")
+
         affected = stored.where(on_days(PARTITION_DATE, days))
-        out_of_range = affected.where(~in_range)
-        unmatched = join_on_key(affected.where(in_range), keys, key, "left_anti")
-        overwritten = join_on_key(affected.where(in_range).select(*key), incoming, key)
-        added = join_on_key(incoming, matches.select(*key), key, "left_anti")
-        table.replace_days(union_all([out_of_range, unmatched, overwritten, added]), days)
+        offered = join_on_key(affected, scratch.save(updates), key, "left")
+        resulting = offered.withColumn("_row", F.coalesce(F.when(in_range, F.col("_update")), values))
+        table.replace_days(table.with_day(resulting.select(*key, "_row.*")).unionByName(inserts), days)
 
 
 def _places(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

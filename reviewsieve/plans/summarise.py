@@ -19,8 +19,8 @@ from reviewsieve.sources.table import CuratedTable
 
 
 def summary_records(table: CuratedTable, as_of: date, years: int = MAX_AGE_YEARS) -> DataFrame:
-    """The table's summary in its published shape. Days beyond the age limit are not read."""
-    return as_records(summarise(table.read(), as_of, years, table.roles))
+    """The table's summary in its published shape. Neither texts nor days beyond the age limit are read."""
+    return as_records(summarise(table.read(with_length=True), as_of, years, table.roles))
 
 
 def export_summary(table: CuratedTable, folder: str, as_of: date, years: int = MAX_AGE_YEARS) -> DataFrame:
@@ -49,5 +49,6 @@ def publish_day(records: DataFrame, name: str, output: str, as_of: date) -> Data
 
 def backfill(table: CuratedTable, name: str, dates: Sequence[date], years: int = MAX_AGE_YEARS) -> DataFrame:
     """Publish the summaries of several processing dates, each with its own window, from one scan of the table."""
-    summaries = summarise_windows(table.read(), [(as_of, years) for as_of in dates], table.roles).drop("max_years")
+    windows = [(as_of, years) for as_of in dates]
+    summaries = summarise_windows(table.read(with_length=True), windows, table.roles).drop("max_years")
     return publish_summaries(as_records(summaries), name, table.output, dates)

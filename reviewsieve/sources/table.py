@@ -7,9 +7,9 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from reviewsieve.feed import DISCARD_REASON, PARTITION_DATE, REVIEWS, Roles
+from reviewsieve.feed import DISCARD_REASON, PARTITION_DATE, REVIEWS, TEXT_LENGTH, Roles
 from reviewsieve.functions.columns import no_rows
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.sources import storage
@@ -32,6 +32,8 @@ class CuratedTable:
     """
 
     def __init__(self, spark: SparkSession, output: str, schema: StructType, roles: Roles = REVIEWS) -> None:
+        if reserved := {PARTITION_DATE, TEXT_LENGTH, DISCARD_REASON} & set(schema.fieldNames()):
+            raise ValueError(f"the table keeps these column names for itself: {', '.join(sorted(reserved))}")
         self.spark = spark
         self.output = output
         self.roles = roles
@@ -46,7 +48,7 @@ class CuratedTable:
     def create(cls, rows: DataFrame, output: str, roles: Roles = REVIEWS) -> CuratedTable:
         """A new table that holds ``rows`` as they are."""
         table = cls(rows.sparkSession, output, rows.schema, roles)
-        write_by_day(table.with_day(rows), table.path, PARTITION_DATE)
+        write_by_day(table._with_length(table.with_day(rows)), table.path, PARTITION_DATE)
         return table
 
     def exists(self) -> bool:
@@ -56,14 +58,19 @@ class CuratedTable:
         """The table's columns of ``rows``, and the day that each row belongs to."""
         return rows.select(*self.columns, utc_day(self.roles.time).alias(PARTITION_DATE))
 
-    def read(self) -> DataFrame:
-        """All rows with their ``partition_date``. A filter on that column skips whole folders."""
+    def read(self, with_length: bool = False) -> DataFrame:
+        """All rows with their ``partition_date``. A filter on that column skips whole folders.
+
+        Each text's length is stored beside it. With ``with_length`` it comes along as ``text_length``, which spares
+        the summary reading the texts, and so nearly all of the table's bytes.
+        """
+        schema = StructType([*self._schema, StructField(TEXT_LENGTH, IntegerType())]) if with_length else self._schema
         if self._interrupted_changes():
             raise UnfinishedRewrite(f"{self.path} is half rewritten; run the job again or call recover()")
         if not self.exists():
-            return no_rows(self.spark, self._schema)
+            return no_rows(self.spark, schema)
         with storage.listing_sized_to_cluster(self.spark):
-            return self.spark.read.schema(self._schema).parquet(self.path)
+            return self.spark.read.schema(schema).parquet(self.path)
 
     def read_discards(self) -> DataFrame:
         """The rows that jobs took out of the table, each with its ``discard_reason``."""
@@ -87,7 +94,7 @@ class CuratedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the keys that are already there."""
         self.recover()
-        write_by_day(self.with_day(rows), self.path, PARTITION_DATE, mode="append")
+        write_by_day(self._with_length(self.with_day(rows)), self.path, PARTITION_DATE, mode="append")
 
     def replace_days(
         self,
@@ -142,4 +149,7 @@ class CuratedTable:
         storage.write_document(self.spark, storage.join(folder, _DONE))
 
     def _write_days(self, rows: DataFrame, days: list[Day], files_per_day: dict[Day, int]) -> None:
-        overwrite_days(rows, self.path, PARTITION_DATE, days, files_per_day)
+        overwrite_days(self._with_length(rows), self.path, PARTITION_DATE, days, files_per_day)
+
+    def _with_length(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(TEXT_LENGTH, F.length(self.roles.text))

@@ -10,12 +10,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reviewsieve.operators.summary import summarise
 from reviewsieve.operators.versions import version_history
+from reviewsieve.plans.summarise import summary_records
 from reviewsieve.queries import moderation, quality, summaries, versions
+from reviewsieve.queries.tables import load
+from reviewsieve.queries.versions_sql import REVIEW_VERSION_HISTORY
 from reviewsieve.sources import storage
 from reviewsieve.sources.table import CuratedTable
-from tests.helpers import at, frame, plan_of, rows_of
+from tests.helpers import assert_matches_sql, at, frame, plan_of, rows_of
 
 
 def shuffles(plan: str) -> int:
@@ -49,11 +51,11 @@ def test_a_filter_on_the_verdict_does_not_repeat_the_search_or_the_parse(spark,
         assert filters and not any(re.search("regexp_extract_all|parseJson", line) for line in filters)
 
 
-def test_the_summary_prunes_old_days_and_shuffles_once(spark, tmp_path):
+def test_the_summary_reads_neither_old_days_nor_texts_and_shuffles_once(spark, tmp_path):
     table = CuratedTable.create(frame(spark, [(1, 1, "a", 5.0, at("2024-06-01"))]), str(tmp_path))
-    plan = plan_of(summarise(table.read(), date(2024, 7, 1)))
+    plan = plan_of(summary_records(table, date(2024, 7, 1)))
     assert re.search(r"PartitionFilters: \[.*2021-07-01", plan)
-    assert shuffles(plan) == 1 and columns_read(plan) == {"restaurant_id", "text", "rating"}
+    assert shuffles(plan) == 1 and columns_read(plan) == {"restaurant_id", "text_length", "rating"}
 
 
 def test_the_age_limit_reaches_the_scan_of_an_unpartitioned_table(spark, sample_dir):
@@ -93,7 +95,12 @@ def test_the_history_of_one_heavily_edited_review_is_numbered_across_slices(spar
         & F.unix_seconds("valid_to").eqNullSafe(F.when(position < 29_999, (position + 1) * 11))
         & (F.col("text_changed") == ((position % 7 == 0) & (position > 0)))
     )
-    assert rows_of(version_history(edits).groupBy(right).count()) == [(True, 30_000)]
+    assert rows_of(version_history(edits, crowded_above=1000).groupBy(right).count()) == [(True, 30_000)]
+
+
+def test_slicing_a_key_does_not_change_its_history(spark, odd_dir):
+    sliced = version_history(load(spark, odd_dir, "reviews"), crowded_above=1)
+    assert_matches_sql(sliced, odd_dir, REVIEW_VERSION_HISTORY)
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import Roles
+from reviewsieve.feed import Policy, Roles
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import maintenance
 from reviewsieve.plans.merge import merge_batch, merge_within_day_range
@@ -161,6 +161,14 @@ def test_remoderation_masks_in_place_and_discards_the_original_text(spark, make_
     assert files_of(table, BYSTANDER_DAY) == before
 
 
+def test_the_stored_length_follows_the_text(spark, make_table):
+    table = make_table((1, 1, "a.b is a made-up insult, in a text of some length", 5.0, MARCH_1))
+    table.append(frame(spark, [(1, 2, "😋", 5.0, MARCH_9), (1, 3, "replaced", 5.0, None)]))
+    merge_batch(table, frame(spark, [(1, 3, "abc", 5.0, None)]))
+    maintenance.remoderate(table, word_list(spark, "a.b"), Policy(mask="[removed]"))
+    assert_same_rows(table.read(with_length=True).select("review_id", "text_length"), [(1, 55), (2, 1), (3, 3)])
+
+
 def test_repair_keeps_one_of_identical_rows_and_leaves_the_winners_day_alone(make_table):
     twin, older = (1, 1, "twin", 5.0, MARCH_1), (*BYSTANDER[:2], "older", 5.0, MARCH_9)
     table = make_table(twin, twin, twin, older, BYSTANDER)
