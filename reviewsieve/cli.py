@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import os
 import time
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,7 +13,7 @@ from reviewsieve.operators.restaurant_reports import preview
 from reviewsieve.plans import maintenance
 from reviewsieve.plans.curate import curate, open_table
 from reviewsieve.plans.ingest import row_counts, run_feed, summarise_feed
-from reviewsieve.session import local_session
+from reviewsieve.session import command_line_session
 from reviewsieve.settings import FeedSettings, load_all_settings, load_settings
 from reviewsieve.sources import storage
 from reviewsieve.sources.exports import export_records
@@ -119,17 +118,10 @@ def _feeds(spark: SparkSession, config_path: str | None, overrides: dict) -> lis
     return [load_settings(spark, config_path, **overrides)]
 
 
-def _session() -> SparkSession:
-    """Under ``spark-submit`` the launcher has chosen the cluster and its settings already."""
-    if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.appName("reviewsieve").getOrCreate()
-    return SparkSession.getActiveSession() or local_session()
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     overrides = vars(_parser().parse_args(arguments))
     job, config_path, pause = JOBS[overrides.pop("job")], overrides.pop("config_path"), overrides.pop("every")
-    spark = _session()
+    spark = command_line_session()
     while True:
         for settings in _feeds(spark, config_path, overrides):
             job(spark, settings)

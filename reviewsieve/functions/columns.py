@@ -68,6 +68,11 @@ def row_hash(*names: str, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *(part for name in names for part in (F.isnull(name), F.col(name))))
 
 
+def digest(text: Column | str) -> Column:
+    """32 bytes that stand for a whole text wherever only its equality with other texts matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def share_reaches(part: Column, whole: Column, limit: float | Fraction) -> Column:
     """Whether ``part / whole >= limit``, compared in integers so that a row exactly on the limit counts."""
     exact = Fraction(limit).limit_denominator(10**9)

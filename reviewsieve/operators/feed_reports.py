@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import REVIEWS, UPLOAD_DATE, UPLOADED_AT, Roles
-from reviewsieve.functions.columns import any_null, any_of, share_reaches, total, union_all
+from reviewsieve.functions.columns import any_null, any_of, digest, share_reaches, total, union_all
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.functions.json_values import json_type, with_json_fields
 from reviewsieve.operators.validation import MALFORMED, check_lines
 from reviewsieve.operators.versions import join_on_key
 from reviewsieve.sources.schema import RecordSchema
+from reviewsieve.sources.storage import Scratch
 
 UPLOAD_DAY = "upload_day"
 
@@ -108,8 +109,8 @@ def redeliveries(uploads: DataFrame, roles: Roles = REVIEWS) -> DataFrame:
     however many rows those uploads held.
     """
     key, time = list(roles.key), roles.time
-    versions = uploads.groupBy(*key, time, roles.rating, F.sha2(roles.text, 256)).agg(F.min(UPLOADED_AT).alias("seen"))
-    sightings = versions.select(*key, "seen", time)
+    versions = uploads.groupBy(*key, time, roles.rating, digest(roles.text)).agg(F.min(UPLOADED_AT).alias("seen"))
+    sightings = Scratch(uploads.sparkSession).save(versions.select(*key, "seen", time))
 
     in_order = Window.partitionBy(*key).orderBy("seen")
     arrivals = (

@@ -55,7 +55,7 @@ def repair_duplicate_keys(table: CuratedTable) -> None:
     stored, key = _with_positions(table), list(table.roles.key)
     repeated = stored.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(*key)
     with Scratch(table.spark) as scratch:
-        rivals = scratch.save(join_on_key(stored, repeated, key, "left_semi"))
+        rivals = scratch.save(join_on_key(stored, scratch.save(repeated), key, "left_semi"))
         best = F.max(F.struct(version(table.columns, table.roles), _POSITION))[_POSITION].alias(_POSITION)
         losers = rivals.join(rivals.groupBy(*key).agg(best).select(_POSITION), _POSITION, "left_anti")
         _apply_edits(table, stored, losers.withColumn(DISCARD_REASON, F.lit("duplicate_key")))
@@ -117,9 +117,13 @@ def _contents(rows: DataFrame, columns: list[str]) -> dict[Day, _Content]:
 
 
 def _with_positions(table: CuratedTable) -> DataFrame:
-    """The stored rows, each with its place in the files, which tells even identical rows apart."""
+    """The stored rows, each with its place in the files, which tells even identical rows apart.
+
+    A file is named by its day and a hash of its path, so that a list of places stays small enough to join cheaply.
+    """
     table.recover()
-    return table.read().withColumn(_POSITION, F.struct("_metadata.row_index", "_metadata.file_path"))
+    position = F.struct("_metadata.row_index", F.xxhash64("_metadata.file_path").alias("file"), PARTITION_DATE)
+    return table.read().withColumn(_POSITION, position)
 
 
 def _apply_edits(table: CuratedTable, stored: DataFrame, edits: DataFrame) -> None:

@@ -24,3 +24,10 @@ def local_session(cores: int | None = None, memory: str = "4g", **settings: str)
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("reviewsieve")
     return builder.config(map={**defaults, **settings}).getOrCreate()
+
+
+def command_line_session() -> SparkSession:
+    """A local session, unless ``spark-submit`` has chosen the cluster and its settings already."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("reviewsieve").getOrCreate()
+    return SparkSession.getActiveSession() or local_session()

@@ -53,7 +53,8 @@ def overwrite_days(
     filled = days_of(rows, column)
     if filled and files_per_day:
         writer = _dealt_into_files(rows, column, files_per_day).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(column).parquet(folder)
+        with using_every_core(rows.sparkSession):
+            writer.mode("overwrite").partitionBy(column).parquet(folder)
     elif filled:
         write_by_day(rows, folder, column, "overwrite", partitionOverwriteMode="dynamic")
     _empty_days(rows.sparkSession, rows.drop(column).schema, folder, column, set(days) - filled)
@@ -64,8 +65,7 @@ def _dealt_into_files(rows: DataFrame, column: str, files_per_day: Mapping[Day,
     split_days = ", ".join(f"'{day or ''}', {files}" for day, files in files_per_day.items() if files > 1)
     files = F.try_element_at(F.expr(f"map({split_days})"), F.coalesce(F.col(column).cast("string"), F.lit("")))
     slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.coalesce(files.cast("int"), F.lit(1)))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(n for n in files_per_day.values() if n > 1))
-    return rows.withColumn("_slot", slot).repartition(tasks, column, "_slot").drop("_slot")
+    return rows.withColumn("_slot", slot).repartition(column, "_slot").drop("_slot")
 
 
 def _empty_days(spark: SparkSession, schema: StructType, folder: str, column: str, days: set[Day]) -> None:

@@ -177,7 +177,7 @@ class Scratch(OwnFolder):
         self._file_system.deleteOnExit(self._location)
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Cut the lineage of ``rows`` by writing them out. The copy has a true size for the planner to use."""
+        """Cut the lineage of ``rows`` by writing them out. The planner then knows the size of the copy."""
         return write_and_read(rows, self.path(unique_name("rows")))
 
     def __enter__(self) -> Scratch:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewsieve.functions.columns import digest
 from reviewsieve.functions.letters import WHITE_SPACE, fold_case, is_ascii, lower_case, trim_space
 from reviewsieve.functions.terms import MATCHES_NOTHING, Matcher, alternation, terms_pattern
 from reviewsieve.sources import storage
@@ -80,16 +81,16 @@ class WordList:
 
     def _join_terms(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
         """Give each row a pattern of just the terms that occur in its text, of which there are few."""
-        digest, pattern = storage.unique_name("digest"), storage.unique_name("pattern")
-        rows = rows.withColumn(digest, F.sha2(text, 256))
-        texts = rows.select(digest, fold_case(text).alias("folded")).distinct()
+        text_id, pattern = storage.unique_name("text"), storage.unique_name("pattern")
+        rows = rows.withColumn(text_id, digest(text))
+        texts = rows.select(text_id, fold_case(text).alias("folded")).distinct()
         patterns = (
-            texts.select(digest, F.explode(self.substrings(F.col("folded"))).alias("folded"))
+            texts.select(text_id, F.explode(self.substrings(F.col("folded"))).alias("folded"))
             .join(self.terms(), "folded", "left_semi")
-            .groupBy(digest)
+            .groupBy(text_id)
             .agg(alternation(F.collect_list("folded")).alias(pattern))
         )
-        return rows.join(patterns, digest, "left").drop(digest), Matcher(F.coalesce(pattern, F.lit(MATCHES_NOTHING)))
+        return rows.join(patterns, text_id, "left").drop(text_id), Matcher(F.coalesce(pattern, F.lit(MATCHES_NOTHING)))
 
 
 @dataclass(frozen=True)

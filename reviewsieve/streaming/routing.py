@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
 
 from reviewsieve.feed import BY_CHARACTERS, UPLOAD_DATE, UPLOADED_AT, Policy
+from reviewsieve.functions.columns import digest
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.operators.moderation import is_kept, moderate
 from reviewsieve.operators.validation import check_lines, is_valid
@@ -77,6 +78,6 @@ def drop_redeliveries(versions: DataFrame, output: str) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, and JSON would cut a timestamp to milliseconds.
     exact_forms = {DoubleType(): lambda name: F.col(name) + 0.0, TimestampType(): F.unix_micros}
     values = [exact_forms.get(f.dataType, F.col)(f.name).alias(f.name) for f in versions.schema]
-    digested = versions.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)))
+    digested = versions.withColumn("_digest", digest(F.to_json(F.struct(*values))))
     thinned = digested.mapInArrow(first_of_each_digest, digested.schema)
     return append_rows(thinned.dropDuplicates(["_digest"]).drop("_digest"), output)

@@ -14,6 +14,7 @@ from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import archive
 from reviewsieve.plans.curate import curate, open_table
 from reviewsieve.plans.ingest import row_counts, run_feed, summarise_feed
+from reviewsieve.queries import cli as queries_cli
 from reviewsieve.settings import FeedSettings, load_all_settings, load_settings
 from reviewsieve.sources import storage
 from tests.helpers import assert_same_rows, data_files, rows_of, write_lines
@@ -107,6 +108,16 @@ def test_the_command_line_runs_every_job(spark, settings, capsys):
     assert stored_texts(spark, settings) == ["****, said the two chefs"]
 
 
+def test_a_ready_made_query_runs_by_name(spark, odd_dir, tmp_path):
+    queries_cli.main(["threshold_sweep", odd_dir, "--output", str(tmp_path / "sweep")])
+    assert spark.read.parquet(str(tmp_path / "sweep")).count() == 10
+
+
+def test_every_ready_made_query_is_documented():
+    guide = (EXAMPLES.parent / "docs" / "queries.md").read_text()
+    assert [name for name in queries_cli.by_name() if f"`{name}`" not in guide] == []
+
+
 def test_input_that_would_be_half_read_is_refused(spark, settings):
     land(settings, "stray.jsonl", review(1, "fine"))
     land(settings, "2024-06-01/a.jsonl", review(2, "fine"))
