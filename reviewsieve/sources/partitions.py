@@ -53,19 +53,24 @@ def overwrite_days(
     filled = days_of(rows, column)
     if filled and files_per_day:
         writer = _dealt_into_files(rows, column, files_per_day).write.option("partitionOverwriteMode", "dynamic")
-        with using_every_core(rows.sparkSession):
-            writer.mode("overwrite").partitionBy(column).parquet(folder)
+        writer.mode("overwrite").partitionBy(column).parquet(folder)
     elif filled:
         write_by_day(rows, folder, column, "overwrite", partitionOverwriteMode="dynamic")
     _empty_days(rows.sparkSession, rows.drop(column).schema, folder, column, set(days) - filled)
 
 
 def _dealt_into_files(rows: DataFrame, column: str, files_per_day: Mapping[Day, int]) -> DataFrame:
-    """Bring each future file's rows into one task. Rows are dealt by position, which also spreads equal rows."""
-    split_days = ", ".join(f"'{day or ''}', {files}" for day, files in files_per_day.items() if files > 1)
+    """Bring each future file's rows into one task. Rows are dealt by position, which also spreads equal rows.
+
+    A day's files go to consecutive tasks. Hashing them could put two into the same task, and so into one file.
+    """
+    split = {day: files for day, files in files_per_day.items() if files > 1}
+    split_days = ", ".join(f"'{day or ''}', {files}" for day, files in split.items())
     files = F.try_element_at(F.expr(f"map({split_days})"), F.coalesce(F.col(column).cast("string"), F.lit("")))
     slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.coalesce(files.cast("int"), F.lit(1)))
-    return rows.withColumn("_slot", slot).repartition(column, "_slot").drop("_slot")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(split.values()))
+    dealt = rows.withColumn("_task", F.pmod(F.hash(column) + slot, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
 def _empty_days(spark: SparkSession, schema: StructType, folder: str, column: str, days: set[Day]) -> None:

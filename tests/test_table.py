@@ -190,12 +190,21 @@ def test_compaction_merges_files_once_and_keeps_every_row(spark, make_table):
     assert maintenance.compact(table, bytes_per_file=120_000) == {"2024-03-01", None}
     assert_same_rows(content(table), rows * 6 + [BYSTANDER])
     files = {row.partition_date: row.files for row in table.files().collect()}
-    assert files[None] == 1 and 2 <= files[date(2024, 3, 1)] <= 3
+    assert files[None] == 1 and files[date(2024, 3, 1)] == 3
     compacted = files_of(table)
     assert maintenance.compact(table, bytes_per_file=120_000) == set()
     assert files_of(table) == compacted
 
 
+def test_a_heavy_day_gets_all_its_files_even_beyond_the_number_of_cores(spark, make_table):
+    rows = [(1, 1, "same", 5.0, MARCH_1)] * 2000 + [(1, 2, "undated", None, None)] * 500 + [BYSTANDER] * 100
+    table, wanted = make_table(*rows), {"2024-03-01": 20, None: 5, "2024-05-05": 1}
+    table.replace_days(table.read(), wanted, files_per_day=wanted)
+    files = {row.partition_date: row.files for row in table.files().collect()}
+    assert files == {date(2024, 3, 1): 20, None: 5, date(2024, 5, 5): 1}
+    assert_same_rows(content(table), rows)
+
+
 def test_compaction_leaves_the_table_alone_if_its_copy_differs(spark, make_table, monkeypatch):
     table = make_table(BYSTANDER)
     table.append(frame(spark, [BYSTANDER]))
