@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 _CONCURRENT_MOVES = 8
 
@@ -41,6 +44,14 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def relative(uri: str, folder: str) -> str:
+    """The path of a file, as Spark reports it, below an ``absolute`` folder."""
+    path, top = (re.sub(r"^[^/]*:(//[^/]*)?", "", location) for location in (unquote(uri), folder))
+    if not path.startswith(top.rstrip("/") + "/"):
+        raise ValueError(f"{uri} does not lie in {folder}")
+    return path.removeprefix(top).lstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -92,9 +103,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """``move`` each source to its target, several at a time because object stores are slow to answer."""
+    for_each(targets, lambda source: move(spark, source, targets[source]))
+
+
+def for_each(paths: Iterable[str], action: Callable[[str], None]) -> None:
+    """Work on several paths at a time, because object stores are slow to answer."""
     with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        list(pool.map(lambda source: move(spark, source, targets[source]), targets))
+        list(pool.map(action, paths))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    (source_system, origin), (target_system, destination) = _locate(spark, source), _locate(spark, target)
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(source_system, origin, target_system, destination, False, spark._jsc.hadoopConfiguration())
+
+
+def describe(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """A file's URI, its size, and its modification time in milliseconds."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getPath().toUri().toASCIIString(), status.getLen(), status.getModificationTime()
 
 
 def read_document(spark: SparkSession, path: str) -> str:
@@ -180,6 +208,12 @@ class Scratch(OwnFolder):
         """Cut the lineage of ``rows`` by writing them out. The planner then knows the size of the copy."""
         return write_and_read(rows, self.path(unique_name("rows")))
 
+    def save_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """Also take aggregates of the rows while they are written, which spares a second job."""
+        observation = Observation()
+        saved = self.save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+        return saved, observation.get
+
     def __enter__(self) -> Scratch:
         return self
 
@@ -188,6 +222,12 @@ class Scratch(OwnFolder):
         self.remove()
 
 
+def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """A Parquet folder, or no rows if it has not been written yet."""
+    with listing_sized_to_cluster(spark):
+        return spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []))
+
+
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``rows`` as Parquet and return the written copy."""
     rows.write.mode(mode).parquet(path)

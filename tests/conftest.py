@@ -24,14 +24,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def full_sample_dir() -> str:
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
