@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from reviewsieve.functions.letters import fold_letter
 MATCHES_NOTHING = r"\A(?!)"
 
 _GATE_LETTERS = 3
+_MOST_FORKS = 50
 
 # Java does not see the capital sharp s as a case variant of a lone small one, so both are spelled out.
 _SHARP_S, _EITHER_SHARP_S = "ß", "[ßẞ]"
@@ -55,17 +57,21 @@ def alternation(folded_terms: Column) -> Column:
     return F.concat(F.lit("(?iu:"), choices, F.lit(")"))
 
 
-def _prefix_tree(sorted_terms: list[str]) -> str:
-    """A term that ends at a fork is the last, empty branch there, so that longer terms are tried first."""
-    if len(sorted_terms) == 1:
-        return "".join(map(_literal, sorted_terms[0]))
-    branches = [
-        _literal(letter) + _prefix_tree([term[1:] for term in group])
-        for letter, group in groupby(filter(None, sorted_terms), key=lambda term: term[0])
-    ]
-    if sorted_terms[0] == "":
-        branches.append("")
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+def _prefix_tree(sorted_terms: list[str], forks: int = 0) -> str:
+    """A term that ends at a fork is the last, empty branch there, so that longer terms are tried first.
+
+    Only forks nest, however long the terms are, and below ``_MOST_FORKS`` of them the terms are simply listed.
+    """
+    shared = len(commonprefix(sorted_terms))
+    prefix, rests = "".join(map(_literal, sorted_terms[0][:shared])), [term[shared:] for term in sorted_terms]
+    if len(rests) == 1:
+        return prefix
+    if forks == _MOST_FORKS:
+        branches = ["".join(map(_literal, rest)) for rest in reversed(rests)]
+    else:
+        by_letter = groupby(filter(None, rests), key=lambda rest: rest[0])
+        branches = [_prefix_tree(list(group), forks + 1) for _, group in by_letter] + [""] * (rests[0] == "")
+    return f"{prefix}(?:{'|'.join(branches)})"
 
 
 def _literal(letter: str) -> str:

@@ -12,11 +12,13 @@ from reviewsieve.sources.word_lists import ListInForce, WordList
 
 KEPT, NO_TEXT, OFFENSIVE = "kept", "no_text", "offensive"
 
+_HITS_PER_BLOCK = 128
+
 
 def moderate(
     rows: DataFrame, word_list: WordList | ListInForce, policy: Policy = BY_CHARACTERS, text: str = "text"
 ) -> DataFrame:
-    """Judge every row, in a batch or a stream. No row is dropped and ``text`` stays as it is.
+    """Judge every row. No row is dropped and ``text`` stays as it is.
 
     The added columns are ``hits`` (as written in the text), ``hit_characters``, ``masked_text`` and ``verdict``:
     ``'no_text'`` if there is nothing to judge, ``'offensive'`` at or above the policy's limit, else ``'kept'``.
@@ -74,17 +76,26 @@ def term_hits(rows: DataFrame, word_list: WordList, text: str = "text") -> DataF
     rows = with_computed(rows, hits=matcher.hits(body)).where(F.size("hits") > 0)
     rows = with_computed(rows, gaps=matcher.gaps(body))
 
-    # One mark per character, the hit's number on its first character and 0 elsewhere, turns the running
-    # offset into an array position. That keeps the work linear for texts with thousands of hits.
-    def marks(hit: Column, index: Column) -> Column:
-        before = F.array_repeat(F.lit(0), F.length(F.get("gaps", index)))
-        return F.concat(before, F.array(index + 1), F.array_repeat(F.lit(0), F.length(hit) - 1))
+    # A hit ends where the lengths of all gaps and hits up to it add up to. The sum is taken block by block, which
+    # keeps the work small also for a text with thousands of hits.
+    steps = F.transform("hits", lambda hit, index: F.length(F.get("gaps", index)) + F.length(hit))
+    firsts = F.explode(F.sequence(F.lit(0), F.size("hits") - 1, F.lit(_HITS_PER_BLOCK))).alias("first")
+    blocks = with_computed(rows, steps=steps).select(*carried, "hits", "steps", firsts)
+
+    def added_up(count: Column) -> Column:
+        return F.aggregate(F.slice("steps", 1, count), F.lit(0), lambda length, step: length + step)
 
-    marked = rows.select(*carried, "hits", F.posexplode(F.flatten(F.transform("hits", marks))).alias("at", "hit_no"))
-    found = marked.where(F.col("hit_no") > 0).select(
+    first = F.col("first")
+    blocks = blocks.select(
+        *carried,
+        "first",
+        added_up(first).alias("before"),
+        *(F.slice(name, first + 1, _HITS_PER_BLOCK).alias(name) for name in ("hits", "steps")),
+    )
+    found = blocks.select("*", F.posexplode("hits").alias("at", "hit")).select(
         *carried,
-        "hit_no",
-        (F.col("at") + 1).alias("start_position"),
-        F.get("hits", F.col("hit_no") - 1).alias("hit"),
+        (first + F.col("at") + 1).alias("hit_no"),
+        (F.col("before") + added_up(F.col("at") + 1) - F.length("hit") + 1).alias("start_position"),
+        "hit",
     )
     return found.withColumn("folded", fold_case("hit")).join(word_list.terms(), "folded", "left").drop("folded")

@@ -5,18 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.columns import digest
-from reviewsieve.functions.letters import WHITE_SPACE, fold_case, is_ascii, lower_case, trim_space
+from reviewsieve.functions.columns import digest, total
+from reviewsieve.functions.letters import fold_case, is_ascii, lower_case, trim_space
 from reviewsieve.functions.terms import MATCHES_NOTHING, Matcher, alternation, terms_pattern
 from reviewsieve.sources import storage
 
-# A list within these bounds travels to the executors as one regular expression.
-MAX_INLINE_LINES = 50_000
-MAX_INLINE_LINE_LENGTH = 100
-MAX_INLINE_LINES_OF_HISTORY = 500_000
+# A list of up to this many characters, once it is trimmed and rid of repeats, travels as one regular expression.
+MAX_INLINE_CHARACTERS = 2_000_000
+# The versions of a history are fetched together, and travel together, if they have no more than this between them.
+MAX_HISTORY_CHARACTERS = 20_000_000
+_USUAL_LINE_LENGTH = 100
+_SALTS = 256
 
 # A file of this name beside a list holds the start of its version, in microseconds since the epoch.
 VERSION_STAMP = "_version"
@@ -26,12 +28,16 @@ class WordList:
     """The terms to moderate by. Lines are trimmed; blanks, repeats, case and order do not matter.
 
     A list of the usual size is compiled into the plan, so moderation needs no shuffle. Its size is checked
-    first, and a larger list is joined to the texts instead, with the same results.
+    first, and a larger list is joined to the texts instead, with the same results. ``fetched`` are the trimmed
+    lines, if they are at hand already.
     """
 
-    def __init__(self, lines: DataFrame, max_inline_lines: int = MAX_INLINE_LINES) -> None:
+    def __init__(
+        self, lines: DataFrame, max_inline_characters: int = MAX_INLINE_CHARACTERS, fetched: list[str] | None = None
+    ) -> None:
         self._lines = lines.toDF("line")
-        self._max_inline_lines = max_inline_lines
+        self._max_inline_characters = max_inline_characters
+        self._fetched = fetched
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> WordList:
@@ -65,32 +71,47 @@ class WordList:
         if self._inline_patterns:
             general, for_ascii = map(F.lit, self._inline_patterns)
             return rows, Matcher(general, ((is_ascii(text), for_ascii),))
-        if rows.isStreaming:
-            raise ValueError("this word list is too large to apply inside a stream; moderate each batch instead")
         return self._join_terms(rows, text)
 
     @cached_property
     def _inline_patterns(self) -> tuple[str, str] | None:
-        short_line = F.when(F.length("line") <= MAX_INLINE_LINE_LENGTH, F.col("line"))
-        first_lines = self._lines.dropna().select(short_line).limit(self._max_inline_lines + 1)
-        lines = [row[0] for row in first_lines.collect()]
-        if len(lines) > self._max_inline_lines or None in lines:
+        terms = self._fetched
+        if terms is None:
+            fetched = _fetch(self.entries(), self._max_inline_characters)
+            terms = None if fetched is None else [row.line for row in fetched]
+        if terms is None or sum(map(len, set(terms))) > self._max_inline_characters:
             return None
-        terms = [line.strip(WHITE_SPACE) for line in lines]
         return terms_pattern(terms), terms_pattern(terms, ascii_text=True)
 
     def _join_terms(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
-        """Give each row a pattern of just the terms that occur in its text, of which there are few."""
+        """Give each row a pattern of just the terms that occur in its text, of which there are few.
+
+        The copies of a text are spread by a salt of their other columns, so a very common text meets no single task.
+        """
         text_id, pattern = storage.unique_name("text"), storage.unique_name("pattern")
-        rows = rows.withColumn(text_id, digest(text))
-        texts = rows.select(text_id, fold_case(text).alias("folded")).distinct()
+        salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(_SALTS)).alias("salt")
+        rows = rows.withColumn(text_id, F.struct(digest(text).alias("digest"), salt))
+        texts = rows.select(F.col(text_id)["digest"].alias("digest"), fold_case(text).alias("folded")).distinct()
         patterns = (
-            texts.select(text_id, F.explode(self.substrings(F.col("folded"))).alias("folded"))
+            texts.select("digest", F.explode(self.substrings(F.col("folded"))).alias("folded"))
             .join(self.terms(), "folded", "left_semi")
-            .groupBy(text_id)
+            .groupBy("digest")
             .agg(alternation(F.collect_list("folded")).alias(pattern))
         )
-        return rows.join(patterns, text_id, "left").drop(text_id), Matcher(F.coalesce(pattern, F.lit(MATCHES_NOTHING)))
+        salted = rows.select(text_id).distinct().join(patterns, F.col(text_id)["digest"] == F.col("digest"))
+        joined = rows.join(salted.drop("digest"), text_id, "left").drop(text_id)
+        return joined, Matcher(F.coalesce(pattern, F.lit(MATCHES_NOTHING)))
+
+
+def _fetch(entries: DataFrame, most_characters: int) -> list[Row] | None:
+    """The rows of a list, unless its distinct lines are longer than this together. The usual list takes one job."""
+    most_lines = most_characters // _USUAL_LINE_LENGTH
+    usual = F.when(F.length("line") <= _USUAL_LINE_LENGTH, F.col("line"))
+    first = entries.withColumn("line", usual).limit(most_lines + 1).collect()
+    if len(first) <= most_lines and all(row.line for row in first):
+        return first
+    distinct = entries.distinct()
+    return distinct.collect() if distinct.agg(total(F.length("line"))).first()[0] <= most_characters else None
 
 
 @dataclass(frozen=True)
@@ -112,10 +133,16 @@ class WordListHistory:
         self._uploads = uploads
         start = F.unix_micros("valid_from")
         starts = sorted(row[0] for row in uploads.select(start).distinct().collect())
-        allowance = min(MAX_INLINE_LINES, MAX_INLINE_LINES_OF_HISTORY // max(len(starts), 1))
-        self.versions = [
-            ListVersion(micros, WordList(uploads.where(start == micros).select("term"), allowance)) for micros in starts
-        ]
+        entries = uploads.select(start.alias("start"), trim_space("term").alias("line")).where(F.col("line") != "")
+        fetched, terms = _fetch(entries, MAX_HISTORY_CHARACTERS), {micros: [] for micros in starts}
+        for micros, term in fetched or ():
+            terms[micros].append(term)
+
+        def word_list(micros: int) -> WordList:
+            lines = uploads.where(start == micros).select("term")
+            return WordList(lines, 0) if fetched is None else WordList(lines, fetched=terms[micros])
+
+        self.versions = [ListVersion(micros, word_list(micros)) for micros in starts]
 
     def newest(self) -> WordList:
         return self.versions[-1].word_list if self.versions else self.ever_listed()

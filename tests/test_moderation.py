@@ -69,9 +69,9 @@ def test_an_empty_list_masks_nothing(spark):
     assert rows_of(kept) == [("yuck",)]
 
 
-@pytest.mark.parametrize("max_inline_lines", [100, 0], ids=["inline", "joined"])
-def test_case_is_ignored_letter_by_letter(spark, max_inline_lines):
-    words = word_list(spark, "λόγος", "ß", "skit", "𐐨x", max_inline_lines=max_inline_lines)
+@pytest.mark.parametrize("max_inline_characters", [100, 0], ids=["inline", "joined"])
+def test_case_is_ignored_letter_by_letter(spark, max_inline_characters):
+    words = word_list(spark, "λόγος", "ß", "skit", "𐐨x", max_inline_characters=max_inline_characters)
     expected = [("ΛΌΓΟΣ λόγοσ", "***** *****"), ("ẞ ß ss", "* * ss"), ("ſKİT", "****"), ("𐐀X", "**")]
     assert_same_rows(judge(spark, [text for text, _ in expected], words), expected)
 
@@ -79,7 +79,7 @@ def test_case_is_ignored_letter_by_letter(spark, max_inline_lines):
 @pytest.mark.parametrize("policy", [Policy(), BY_WORDS], ids=["characters", "words"])
 def test_a_list_too_large_to_inline_gives_the_same_results(spark, policy):
     rows = texts(spark, *odd_tables.TEXTS * 2)
-    inline, joined = (word_list(spark, *odd_tables.TERMS, max_inline_lines=size) for size in (100, 3))
+    inline, joined = (word_list(spark, *odd_tables.TERMS, max_inline_characters=size) for size in (1000, 3))
     assert_same_rows(moderate(rows, joined, policy), rows_of(moderate(rows, inline, policy)))
     assert_same_rows(term_hits(rows, joined), rows_of(term_hits(rows, inline)))
 
