@@ -9,6 +9,7 @@ from reviewsieve.feed import Policy
 from reviewsieve.functions.columns import with_computed
 from reviewsieve.functions.letters import lower_case
 from reviewsieve.operators.moderation import OFFENSIVE, moderate
+from reviewsieve.operators.versions import join_spread
 from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.word_lists import WordList
 
@@ -51,8 +52,7 @@ def suggest_terms(
         .where(F.col("listed_share").isNotNull())
     )
     words = (
-        phrases.where(F.col("word").rlike(r"\p{L}"))
-        .join(slots, ["before", "after"], "left")
+        join_spread(phrases.where(F.col("word").rlike(r"\p{L}")), slots, ["before", "after"], "word", "left")
         .withColumn("in_slots", F.col("uses") * F.col("listed_share"))
         .groupBy("word")
         .agg(*(F.sum(name).alias(name) for name in (*_TALLIES, "in_slots")))

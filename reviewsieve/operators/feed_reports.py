@@ -13,7 +13,7 @@ from reviewsieve.functions.columns import any_null, any_of, digest, share_reache
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.functions.json_values import json_type, with_json_fields
 from reviewsieve.operators.validation import MALFORMED, check_lines
-from reviewsieve.operators.versions import join_on_key
+from reviewsieve.operators.versions import join_spread
 from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.storage import Scratch
 
@@ -120,7 +120,7 @@ def redeliveries(uploads: DataFrame, roles: Roles = REVIEWS) -> DataFrame:
         .withColumn("newest_before", F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     )
     overtaken = arrivals.where(F.col("oldest") < F.col("newest_before")).select(*key, "seen", "newest_before")
-    late = join_on_key(sightings, overtaken, [*key, "seen"]).where(F.col(time) < F.col("newest_before"))
+    late = join_spread(sightings, overtaken, [*key, "seen"], time).where(F.col(time) < F.col("newest_before"))
 
     day = utc_day("seen").alias(UPLOAD_DAY)
     parts = [

@@ -28,7 +28,7 @@ from reviewsieve.functions.letters import fold_case, has_word, lower_case
 from reviewsieve.operators.feed_reports import UPLOAD_DAY
 from reviewsieve.operators.moderation import KEPT, NO_TEXT, OFFENSIVE, is_kept, moderate
 from reviewsieve.operators.summary import age_status
-from reviewsieve.operators.versions import join_on_key, latest_per_key
+from reviewsieve.operators.versions import join_on_key, join_spread, latest_per_key
 from reviewsieve.sources.word_lists import ListVersion, WordList, WordListHistory
 
 _IMPACT_COLUMNS = (
@@ -87,8 +87,11 @@ def term_usage(
         F.count_distinct(roles.entity).alias("restaurant_count"),
     )
     usage = word_list.terms().join(counts, "folded", "left").drop("folded").fillna(0)
-    # This window holds one row per listed term, whatever the number of reviews.
-    return usage.withColumn("usage_rank", F.rank().over(Window.orderBy(F.desc("hit_count"))))
+    # This window holds one row per distinct hit count: fewer than the square root of twice all hits.
+    sizes = usage.groupBy("hit_count").agg(F.count("*").alias("terms"))
+    ahead = F.sum("terms").over(Window.orderBy(F.desc("hit_count"))) - F.col("terms")
+    ranks = sizes.select("hit_count", (ahead + 1).cast("int").alias("usage_rank"))
+    return usage.join(ranks, "hit_count").select(*usage.columns, "usage_rank")
 
 
 def list_change_impact(
@@ -248,11 +251,11 @@ def rejected_updates(
     """The reviews whose newest version was rejected, so that an older one stays on show."""
     key, time = list(roles.key), F.col(roles.time)
     judged = moderate(rows.where(time.isNotNull()), word_list, policy, roles.text)
-    # Both sides of the join start from this one shuffle, so that the texts are searched only once.
+    # Every side of the joins starts from this one shuffle, so that the texts are searched only once.
     versions = judged.groupBy(*key, roles.time).agg(F.max(is_kept()).alias("shown"))
     shown = versions.where("shown").groupBy(*key).agg(F.max(time).alias("shown_at"))
     return (
-        join_on_key(versions.where(~F.col("shown")), shown, key)
+        join_spread(versions.where(~F.col("shown")), shown, key, roles.time)
         .where(time > F.col("shown_at"))
         .groupBy(*key, "shown_at")
         .agg(F.max(time).alias("rejected_at"), F.count("*").alias("rejected_versions"))

@@ -36,14 +36,15 @@ def disguised_spellings(rows: DataFrame, word_list: WordList, min_length: int =
     )
     links = scratch.save(_shared_templates(vocabulary))
 
-    frontier = links.where("is_seed").select("word", "template", F.col("word").alias("nearest_seed"))
+    frontier = links.where("is_seed").select("word", F.col("word").alias("nearest_seed"))
     behind, levels = frontier, []
     while True:
-        level = scratch.save(_next_level(links, frontier, behind).withColumn("link_count", F.lit(len(levels) + 1)))
-        if level.isEmpty():
+        beyond = _next_level(links, frontier, behind).withColumn("link_count", F.lit(len(levels) + 1))
+        level, counted = scratch.save_and_measure(beyond, words=F.count("*"))
+        if not counted["words"]:
             break
         levels.append(level)
-        behind, frontier = frontier, level.select("word", F.explode("templates").alias("template"), "nearest_seed")
+        behind, frontier = frontier, level
     return union_all(levels or [level]).select("word", "nearest_seed", "link_count", "review_rows")
 
 
@@ -51,22 +52,28 @@ def _ascii_lower(text: str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _with_templates(words: DataFrame) -> DataFrame:
+    blanked = F.transform(F.sequence(F.lit(1), F.length("word")), lambda at: F.overlay("word", F.lit("_"), at))
+    return words.withColumn("template", F.explode(blanked))
+
+
 def _shared_templates(vocabulary: DataFrame) -> DataFrame:
     """Each word with those of its templates that another word has too. A template has at most 36 words."""
-    blanked = F.transform(F.sequence(F.lit(1), F.length("word")), lambda at: F.overlay("word", F.lit("_"), at))
-    templates = vocabulary.withColumn("template", F.explode(blanked))
     shared = F.count("*").over(Window.partitionBy("template")) > 1
-    return templates.withColumn("shared", shared).where("shared").drop("shared")
+    return _with_templates(vocabulary).withColumn("shared", shared).where("shared").drop("shared")
 
 
 def _next_level(links: DataFrame, frontier: DataFrame, behind: DataFrame) -> DataFrame:
-    """The words one link beyond the frontier. Links go both ways, so only the last two levels can turn up again."""
-    entered = frontier.groupBy("template").agg(F.min("nearest_seed").alias("nearest_seed"))
-    known = frontier.select("word").union(behind.select("word"))
+    """The words one link beyond the frontier; only the links of its templates are shuffled.
+
+    Links go both ways, so only the last two levels can turn up again. They join the aggregation, marked as known.
+    """
+    reached = links.join(_with_templates(frontier).select("template", "nearest_seed"), "template")
+    known = [level.select("word", F.lit(True).alias("known")) for level in (frontier, behind)]
     return (
-        links.join(known, "word", "left_anti")
-        .join(entered, "template", "left")
-        .groupBy("word", "review_rows")
-        .agg(F.min("nearest_seed").alias("nearest_seed"), F.collect_list("template").alias("templates"))
-        .where(F.col("nearest_seed").isNotNull())
+        union_all([reached.select("word", "nearest_seed", "review_rows"), *known], allow_missing=True)
+        .groupBy("word")
+        .agg(*(F.min(name).alias(name) for name in ("nearest_seed", "review_rows", "known")))
+        .where(F.col("known").isNull())
+        .drop("known")
     )

@@ -17,6 +17,7 @@ from reviewsieve.functions.dates import period_number
 from reviewsieve.sources.storage import Scratch
 
 _SLICE_SECONDS = 60
+_SALTS = 256
 
 
 def version(columns: list[str], roles: Roles = REVIEWS) -> Column:
@@ -44,6 +45,16 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """``join_on_key`` for ``rows`` of which one key may hold a large share. They are read twice.
+
+    They are salted by ``spread_by``, and a row of ``table`` is copied only for the salts that its key really has.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    wanted = join_on_key(salted.select(*key, "_salt").distinct(), table, key)
+    return join_on_key(salted, wanted, [*key, "_salt"], how).drop("_salt")
+
+
 def version_history(uploads: DataFrame, roles: Roles = REVIEWS, crowded_above: int = 50_000) -> DataFrame:
     """Every version of every identified, dated review, with the period in which it was the current one.
 
