@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import MAX_AGE_YEARS, REVIEWS, Roles
-from reviewsieve.functions.columns import no_rows, union_all
+from reviewsieve.functions.columns import no_rows, row_hash, union_all
 from reviewsieve.functions.dates import utc_day, years_before
-from reviewsieve.operators.matching import pair_with_stored
-from reviewsieve.operators.summary import figures_from_subtotals
-from reviewsieve.operators.versions import latest_per_key
+from reviewsieve.operators.summary import FIGURES, figures_from_subtotals
+from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources import storage
+from reviewsieve.sources.changes import FILE, in_files
+
+_COUNTS = ("reviews", "texts", "length_sum")
+# How the subtotals of two sets of reviews combine.
+_SUBTOTALS = {
+    **dict.fromkeys(("reviews", "ratings", "rating_sum", "texts", "length_sum", "day_sum"), F.sum),
+    "first_day": F.min,
+    "last_day": F.max,
+}
 
 
 class RunningSummary:
@@ -22,15 +30,16 @@ class RunningSummary:
 
     Each refresh writes a new generation under ``folder`` and changes no earlier one:
 
-    * ``versions``: the versions that became current in it, each beside the one it replaced;
-    * ``tallies``: how many reviews and characters each entity has per day and rating;
-    * ``summary``: the figures;
+    * ``versions``: only the versions that became current in it. Each has its ``share`` of the summary beside it in
+      narrow columns, and the share of the version that it ``replaced``;
+    * ``summary``: one row per entity, with the figures and the subtotals behind them;
     * ``current``, once in ``fold_every`` generations: the latest version of every key, after which the earlier
       generations are never read again.
 
-    A replaced version is withdrawn from its tally. Tallies hold only whole numbers, so that leaves no trace, not
-    even of a NaN rating, and ageing out is a matter of dropping days. A generation counts once its marker is
-    written; a refresh that stops before that is simply made again.
+    New shares are added to an entity's subtotals. A minimum or a NaN cannot be subtracted, so an entity that loses a
+    share, to an edit or to the age limit, is added up again from its shares, and the old one leaves no trace. Stored
+    texts are read only from the files in which a different version ties in time. A generation counts once its marker
+    is written; a refresh that stops before that is simply made again.
     """
 
     def __init__(
@@ -57,22 +66,20 @@ class RunningSummary:
         if as_of < (self.as_of() or as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
         generation = self._generations()
-        accepted = self._write(self._advancing(changes, generation), "versions", generation)
-        tallies = self._write(self._tallies(accepted, generation, as_of), "tallies", generation)
-        summary = self._write(self._figures(tallies, as_of), "summary", generation)
+        with storage.Scratch(self._spark) as scratch:
+            advancing = self._advancing(changes.select(*self._schema.names), generation, scratch)
+            accepted = self._write(advancing, "versions", generation)
+        self._write(self._figures(self._subtotals(accepted, generation, as_of), as_of), "summary", generation)
         storage.write_document(self._spark, self._path("complete", generation), as_of.isoformat())
         if (generation + 1) % self._fold_every == 0:
-            self._write(latest_per_key(self._versions_before(generation + 1), self._roles), "current", generation)
+            current = latest_per_key(self._versions_before(generation + 1).select(*self._schema.names), self._roles)
+            self._write(self._as_stored(current, generation), "current", generation)
             storage.write_document(self._spark, self._path("folded", generation))
-        return summary
+        return self.read()
 
     def read(self) -> DataFrame:
         """The summary as the last complete refresh left it."""
-        generation = self._generations()
-        nothing = self._figures(self._shares(no_rows(self._spark, self._schema), 1), date.max)
-        if not generation:
-            return nothing
-        return self._spark.read.schema(nothing.schema).parquet(self._path("summary", generation - 1))
+        return self._summary(self._generations() - 1).select(self._roles.entity, *FIGURES)
 
     def as_of(self) -> date | None:
         """The processing day of the last complete refresh; None before the first."""
@@ -81,56 +88,80 @@ class RunningSummary:
             return None
         return date.fromisoformat(storage.read_document(self._spark, self._path("complete", generation - 1)))
 
-    def _advancing(self, changes: DataFrame, generation: int) -> DataFrame:
-        """The changes that are later than their key's current version, each with that version as ``replaced``."""
-        changes = changes.select(*self._schema.fieldNames())
-        paired = pair_with_stored(changes, self._versions_before(generation), self._roles)
-        later = paired.where(F.col("stored").isNull() | (F.col("incoming") > F.col("stored")))
-        return later.select(*self._roles.key, "incoming.*", F.col("stored").alias("replaced"))
+    def _advancing(self, changes: DataFrame, generation: int, scratch: storage.Scratch) -> DataFrame:
+        """The changes that are later than their key's current version, as they are stored."""
+        roles, key, values = self._roles, list(self._roles.key), version(self._schema.names, self._roles)
+        if not generation:
+            return self._as_stored(latest_per_key(changes, roles), generation)
+
+        stored = self._versions_before(generation).withColumn(FILE, F.col("_metadata.file_path"))
+        current = stored.groupBy(*key).agg(F.max(F.struct("generation", roles.time, "digest", "share", FILE)).alias("old"))
+        incoming = scratch.save(latest_per_key(changes, roles))
+        paired = join_on_key(incoming, join_on_key(current, incoming.select(*key), key, "left_semi"), key, "left")
+
+        old, time = F.col("old"), F.struct(roles.time)
+        old_time = F.struct(old[roles.time].alias(roles.time))
+        tied = old.isNotNull() & (time == old_time) & (old["digest"] != row_hash(*self._schema.names))
+        candidates, measured = scratch.save_and_measure(
+            paired.withColumn("tied", tied).where(old.isNull() | (time > old_time) | F.col("tied")),
+            files=F.collect_set(F.when(F.col("tied"), old[FILE])),
+        )
+        ties = candidates.where("tied")
+        rivals = stored.where(in_files(measured["files"])).select(*key, FILE, values.alias("rival"))
+        won = join_on_key(ties.withColumn(FILE, old[FILE]), rivals, [*key, FILE]).where(values > F.col("rival"))
+        advancing = candidates.where(~F.col("tied")).union(won.select(*candidates.columns))
+        return self._as_stored(advancing, generation, old["share"])
+
+    def _as_stored(self, rows: DataFrame, generation: int, replaced: Column | None = None) -> DataFrame:
+        roles = self._roles
+        share = F.struct(
+            roles.entity,
+            utc_day(roles.time).alias("day"),
+            F.col(roles.rating).alias("rating"),
+            F.length(roles.text).alias("length"),
+        )
+        return rows.select(
+            *self._schema.names,
+            F.lit(generation).alias("generation"),
+            row_hash(*self._schema.names).alias("digest"),
+            share.alias("share"),
+            (F.when(F.lit(False), share) if replaced is None else replaced).alias("replaced"),
+        )
 
     def _versions_before(self, generation: int) -> DataFrame:
         folded = storage.next_number(self._spark, storage.join(self._folder, "folded")) - 1
         paths = [self._path("versions", number) for number in range(folded + 1, generation)]
         if folded >= 0:
             paths.append(self._path("current", folded))
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
-
-    def _tallies(self, accepted: DataFrame, generation: int, as_of: date) -> DataFrame:
-        replaced = accepted.where(F.col("replaced").isNotNull()).select(*self._roles.key, "replaced.*")
-        parts = [self._shares(accepted, 1), self._shares(replaced, -1)]
-        if generation:
-            parts.append(self._spark.read.schema(parts[0].schema).parquet(self._path("tallies", generation - 1)))
-        return (
-            union_all(parts)
-            .where(F.col("day") >= years_before(as_of, self._years))
-            .groupBy(self._roles.entity, "day", "rating")
-            .agg(*(F.sum(name).alias(name) for name in ("reviews", "texts", "length_sum")))
-            .where(F.col("reviews") != 0)
-        )
+        return self._spark.read.schema(self._as_stored(self._nothing(), 0).schema).parquet(*paths)
 
-    def _shares(self, rows: DataFrame, sign: int) -> DataFrame:
-        length = F.length(self._roles.text)
-        return rows.select(
-            self._roles.entity,
-            utc_day(self._roles.time).alias("day"),
-            F.col(self._roles.rating).alias("rating"),
-            F.lit(sign).cast("long").alias("reviews"),
-            (length.isNotNull().cast("long") * sign).alias("texts"),
-            (F.coalesce(length, F.lit(0)).cast("long") * sign).alias("length_sum"),
-        )
+    def _subtotals(self, accepted: DataFrame, generation: int, as_of: date) -> DataFrame:
+        """Rows that add up to each entity's new subtotals."""
+        entity, first_day = [self._roles.entity], years_before(as_of, self._years)
+        added = _shares(accepted, "share", 1, first_day)
+        if not generation:
+            return _as_subtotals(added, entity)
 
-    def _figures(self, tallies: DataFrame, as_of: date) -> DataFrame:
-        reviews = F.col("reviews")
-        as_subtotals = tallies.withColumns(
-            {
-                "ratings": F.when(F.col("rating").isNotNull(), reviews),
-                "rating_sum": F.col("rating") * reviews,
-                "first_day": F.col("day"),
-                "last_day": F.col("day"),
-                "day_sum": F.unix_date("day") * reviews,
-            }
-        )
-        return as_subtotals.groupBy(self._roles.entity).agg(*figures_from_subtotals(as_of))
+        before = self._summary(generation - 1).select(*entity, *_SUBTOTALS)
+        withdrawn = _shares(accepted, "replaced", -1, first_day).select(*entity)
+        losing = withdrawn.union(before.where(F.col("first_day") < first_day).select(*entity)).distinct()
+        versions = self._versions_before(generation + 1)
+        history = _shares(versions, "share", 1, first_day).union(_shares(versions, "replaced", -1, first_day))
+        # Whole numbers per day and rating cancel exactly, and are combined within each task before the shuffle.
+        tallies = history.groupBy(*entity, "day", "rating").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        again = join_on_key(tallies, losing, entity, "left_semi").where(F.col("reviews") != 0)
+        gaining = _combined(union_all([before, _as_subtotals(added, entity)]), entity)
+        return union_all([_as_subtotals(again, entity), join_on_key(gaining, losing, entity, "left_anti")])
+
+    def _figures(self, subtotals: DataFrame, as_of: date) -> DataFrame:
+        return _combined(subtotals, [self._roles.entity], *figures_from_subtotals(as_of))
+
+    def _summary(self, generation: int) -> DataFrame:
+        nothing = self._figures(self._subtotals(self._as_stored(self._nothing(), 0), 0, date.max), date.max)
+        return storage.read_folder(self._spark, self._path("summary", generation), nothing.schema)
+
+    def _nothing(self) -> DataFrame:
+        return no_rows(self._spark, self._schema)
 
     def _generations(self) -> int:
         return storage.next_number(self._spark, storage.join(self._folder, "complete"))
@@ -140,3 +171,27 @@ class RunningSummary:
 
     def _write(self, rows: DataFrame, part: str, generation: int) -> DataFrame:
         return storage.write_and_read(rows, self._path(part, generation), "overwrite")
+
+
+def _shares(versions: DataFrame, column: str, sign: int, first_day: date) -> DataFrame:
+    """The shares in a column that lie within the age limit, as ``_COUNTS`` that add or withdraw them."""
+    shares = versions.select(f"{column}.*").where(F.col("day") >= first_day)
+    counts = (F.lit(1), F.col("length").isNotNull(), F.coalesce("length", F.lit(0)))
+    return shares.withColumns({name: count.cast("long") * sign for name, count in zip(_COUNTS, counts)}).drop("length")
+
+
+def _as_subtotals(tallies: DataFrame, entity: list[str]) -> DataFrame:
+    reviews = F.col("reviews")
+    return tallies.withColumns(
+        {
+            "ratings": F.when(F.col("rating").isNotNull(), reviews),
+            "rating_sum": F.col("rating") * reviews,
+            "day_sum": F.unix_date("day") * reviews,
+            "first_day": F.col("day"),
+            "last_day": F.col("day"),
+        }
+    ).select(*entity, *_SUBTOTALS)
+
+
+def _combined(subtotals: DataFrame, entity: list[str], *more: Column) -> DataFrame:
+    return subtotals.groupBy(*entity).agg(*more, *(combine(name).alias(name) for name, combine in _SUBTOTALS.items()))
