@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from reviewsieve.operators.restaurant_reports import preview
 from reviewsieve.plans import maintenance
-from reviewsieve.plans.curate import curate, open_table
+from reviewsieve.plans.curate import curate, open_table, strict_curation
 from reviewsieve.plans.ingest import row_counts, run_feed, summarise_feed
 from reviewsieve.session import command_line_session
 from reviewsieve.settings import FeedSettings, load_all_settings, load_settings
@@ -41,6 +41,11 @@ def _arrivals(spark: SparkSession, settings: FeedSettings) -> None:
     curate_arrivals(spark, settings)
 
 
+def _replay(spark: SparkSession, settings: FeedSettings) -> None:
+    """judge a strict feed's discarded lines again, after its schema or word list has changed"""
+    strict_curation(open_table(spark, settings), settings).replay()
+
+
 def _summarise(spark: SparkSession, settings: FeedSettings) -> None:
     """write the processing day's snapshot from the table"""
     summarise_feed(spark, settings)
@@ -82,6 +87,7 @@ JOBS: dict[str, Callable[[SparkSession, FeedSettings], None]] = {
     "run-and-count": _run_and_count,
     "curate": _curate,
     "arrivals": _arrivals,
+    "replay": _replay,
     "summarise": _summarise,
     "preview": _preview,
     "export": _export,
@@ -105,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inappropriate_words", dest="word_list_path", help="the word list, one term per line")
     parser.add_argument("--output", dest="output_path", help="the folder for the curated table and its side outputs")
     parser.add_argument("--aggregations", dest="summary_path", help="the folder for the dated summary snapshots")
+    parser.add_argument(
+        "--strict", action="store_const", const=True, help="enforce both schemas and keep every discarded line"
+    )
     parser.add_argument("--as_of", type=date.fromisoformat, help="the processing day (default: today in UTC)")
     parser.add_argument("--every", type=float, metavar="SECONDS", help="repeat the job with this pause until stopped")
     return parser
@@ -118,10 +127,10 @@ def _feeds(spark: SparkSession, config_path: str | None, overrides: dict) -> lis
     return [load_settings(spark, config_path, **overrides)]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     overrides = vars(_parser().parse_args(arguments))
     job, config_path, pause = JOBS[overrides.pop("job")], overrides.pop("config_path"), overrides.pop("every")
-    spark = command_line_session()
+    spark = spark or command_line_session()
     while True:
         for settings in _feeds(spark, config_path, overrides):
             job(spark, settings)

@@ -9,6 +9,7 @@ TEXT_LENGTH = "text_length"
 UPLOAD_DATE = "upload_date"
 UPLOADED_AT = "uploaded_at"
 DISCARD_REASON = "discard_reason"
+SOURCE_FILE = "source_file"
 
 MAX_AGE_YEARS = 3
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,27 @@ from reviewsieve.functions.columns import any_of, with_computed
 # RFC 3339: a date, a time with seconds, an optional fraction, then Z or an offset.
 _RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
+# The days that began right after a leap second, counted from the epoch.
+_JULY_LEAPS = (1972, 1981, 1982, 1983, 1985, 1992, 1993, 1994, 1997, 2012, 2015)
+_JANUARY_LEAPS = (1973, 1974, 1975, 1976, 1977, 1978, 1979, 1980, 1988, 1990, 1991, 1996, 1999, 2006, 2009, 2017)
+LEAP_SECOND_DAYS = [
+    (date(year, month, 1) - date(1970, 1, 1)).days
+    for month, years in ((7, _JULY_LEAPS), (1, _JANUARY_LEAPS))
+    for year in years
+]
+
+# Patterns that take apart text already known to be JSON. A line that nests deeper than they reach counts as broken.
+MOST_NESTING = 32
+GAP = r"[ \t\r\n]*+"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = rf"{STRING}|[\w.+-]++"
+_INSIDE = reduce(
+    lambda deeper, _: rf'(?:[^"\[\]{{}}]++|{STRING}|[\[{{]{deeper}[\]}}])*+', range(MOST_NESTING), r"(?!)"
+)
+VALUE = rf"(?:{_SCALAR}|[\[{{]{_INSIDE}[\]}}])"
+MEMBER = rf"{STRING}{GAP}:{GAP}{VALUE}"
+_HOLLOWED_MEMBER = rf"({STRING}{GAP}:{GAP})(?:({_SCALAR})|([\[{{]){_INSIDE}([\]}}]))"
+
 # How the names that Spark gives to variant types begin, for each JSON type.
 _VARIANT_TYPE_PREFIXES = {
     "string": ["STRING"],
@@ -21,15 +45,33 @@ _VARIANT_TYPE_PREFIXES = {
 }
 
 
+def sql_text(text: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def whole_json_value(line: str) -> str:
+    """SQL for whether the column holds exactly one JSON value, in which keys may be repeated."""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parsed = f"from_json(concat('[', {line}, ']'), 'array<string>', {strict})"
+    return f"({line} RLIKE {sql_text(rf'\A{GAP}{VALUE}{GAP}\z')} AND {parsed} IS NOT NULL)"
+
+
 def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
     """Add ``json_fields``: a map from each top-level key of the line to its value as a variant.
 
-    The map is null unless the line is exactly one JSON object without a repeated key. Spark's parser stops
-    at the end of the first value and overlooks whatever follows, so the line is parsed as the first element
-    of an array, and the second element must turn out to be the line's own hash.
+    The map is null unless the line is exactly one JSON object without a repeated top-level key. Spark's parser
+    stops at the end of the first value and overlooks whatever follows, so the line is parsed as the first element
+    of an array, and the second element must turn out to be the line's own hash. It also refuses a key repeated
+    further down, so a line that it refuses is tried again with its nested values emptied.
     """
     seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def parsed(text: Column | str) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    hollowed = F.when(F.expr(whole_json_value(f"`{line}`")), F.regexp_replace(line, _HOLLOWED_MEMBER, "$1$2$3$4"))
+    sealed = F.coalesce(parsed(line), parsed(hollowed))
     whole_line = F.try_variant_get("_sealed", "$[1]", "long") == seal
     fields = F.when(whole_line, F.try_variant_get("_sealed", "$[0]", "map<string,variant>"))
     return with_computed(with_computed(lines, _sealed=sealed), json_fields=fields).drop("_sealed")
@@ -60,12 +102,19 @@ def as_declared(value: Column, variant_type: Column, declared: str) -> Column:
 
 
 def rfc3339_instant(text: Column) -> Column:
-    """The instant that an RFC 3339 date-time names; null for any other text or an impossible date."""
+    """The instant that an RFC 3339 date-time names; null for any other text or an impossible date.
+
+    A real leap second is taken as the last microsecond of its day.
+    """
     length = F.length(text)
     in_utc = F.right(text, F.lit(1)).isin("Z", "z")
     # The offset is applied by hand because Spark stops at 18 hours and the standard at 23:59.
     clock = text.substr(F.lit(12), length - F.when(in_utc, 12).otherwise(17))
+    leaps = text.substr(18, 2) == "60"
+    clock = F.when(leaps, F.concat(text.substr(12, 6), F.lit("59.999999"))).otherwise(clock)
     wall_time = F.concat(text.substr(1, 10), F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
     minutes = text.substr(-5, 2).try_cast("long") * 60 + text.substr(-2, 2).try_cast("long")
     offset = F.when(in_utc, 0).when(text.substr(-6, 1) == "-", -minutes).otherwise(minutes)
-    return F.when(text.rlike(_RFC_3339), F.timestamp_micros(F.unix_micros(wall_time) - offset * 60_000_000))
+    micros = F.unix_micros(wall_time) - offset * 60_000_000
+    real = ~leaps | ((micros + 1) / 86_400_000_000).isin(LEAP_SECOND_DAYS)
+    return F.when(text.rlike(_RFC_3339) & real, F.timestamp_micros(micros))

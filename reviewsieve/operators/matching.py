@@ -26,20 +26,17 @@ class MergeRule(Enum):
     """The latest version of all, so that the order in which batches are merged does not matter."""
 
 
-def pair_with_stored(
-    batch: DataFrame, stored: DataFrame, roles: Roles = REVIEWS, shared_keys: DataFrame | None = None
-) -> DataFrame:
+def pair_with_stored(batch: DataFrame, stored: DataFrame, roles: Roles = REVIEWS) -> DataFrame:
     """One row per key of ``batch``, with its latest ``incoming`` and latest ``stored`` version as structs.
 
-    ``stored`` is null for a new key, and ``stored_rows`` counts the key's stored rows. If it is known which keys both
-    sides have, passing them as ``shared_keys`` makes the join with the stored rows smaller.
+    ``stored`` is null for a new key, and ``stored_rows`` counts the key's stored rows. Both sides are reduced per key
+    before they meet. If the batch's keys are few enough to broadcast, Spark moves their join in front of that.
     """
     key, values = list(roles.key), version(batch.columns, roles)
-    wanted = batch.select(*key).distinct() if shared_keys is None else shared_keys
-    matched = join_on_key(stored, wanted, key, "left_semi")
-    sides = [batch.select(*key, values.alias("incoming")), matched.select(*key, values.alias("stored"))]
-    return union_all(sides, allow_missing=True).groupBy(*key).agg(
-        F.max("incoming").alias("incoming"), F.max("stored").alias("stored"), F.count("stored").alias("stored_rows")
+    reduced = stored.groupBy(*key).agg(F.max(values).alias("stored"), F.count("*").alias("stored_rows"))
+    matched = join_on_key(reduced, batch.select(*key).distinct(), key, "left_semi")
+    return union_all([batch.select(*key, values.alias("incoming")), matched], allow_missing=True).groupBy(*key).agg(
+        F.max("incoming").alias("incoming"), F.max("stored").alias("stored"), total("stored_rows").alias("stored_rows")
     )
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import BY_WORDS, DISCARD_REASON, MAX_AGE_YEARS, RAW_REVIEWS, Policy, Roles
+from reviewsieve.feed import BY_WORDS, DISCARD_REASON, MAX_AGE_YEARS, RAW_REVIEWS, SOURCE_FILE, Policy, Roles
 from reviewsieve.functions.dates import utc_day, years_before
 from reviewsieve.operators.moderation import NO_TEXT, OFFENSIVE, moderate
 from reviewsieve.operators.validation import check_lines, is_malformed, is_valid
@@ -15,6 +15,7 @@ from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.word_lists import WordList
 
 LINE_ID = "line_id"
+SUPERSEDED, OUTDATED = "superseded", "outdated"
 
 
 def screen_lines(
@@ -41,12 +42,13 @@ def screen_lines(
 def current_lines(
     screened: DataFrame, as_of: date, years: int = MAX_AGE_YEARS, roles: Roles = RAW_REVIEWS
 ) -> DataFrame:
-    """The latest passing line of each key, as the record's columns with the line's own but ``line``.
+    """The latest passing line of each key, as the record's columns with the line's own but its text and file.
 
     Equal versions go to the lowest ``line_id``. ``is_outdated`` marks the lines beyond the age limit.
     """
     fields = screened.schema["record"].dataType.fieldNames()
-    origin = [name for name in screened.columns if name not in ("line", "violations", DISCARD_REASON, "record")]
+    left_out = ("line", SOURCE_FILE, "violations", DISCARD_REASON, "record")
+    origin = [name for name in screened.columns if name not in left_out]
     passing = screened.where(F.col(DISCARD_REASON).isNull()).select("record.*", *origin)
     rank = F.struct(*roles.version_columns(fields), F.bitwise_not(LINE_ID).alias("_first_line"), *origin)
     return (
@@ -59,9 +61,9 @@ def current_lines(
 
 def discarded_lines(screened: DataFrame, current: DataFrame) -> DataFrame:
     """All lines that are not kept, unchanged, with ``superseded`` and ``outdated`` added to the reasons."""
-    lines = screened.drop("record")
-    failed = lines.where(F.col(DISCARD_REASON).isNotNull())
-    passing = lines.where(F.col(DISCARD_REASON).isNull()).join(current.select(LINE_ID, "is_outdated"), LINE_ID, "left")
-    reason = F.when(F.col("is_outdated").isNull(), "superseded").when(F.col("is_outdated"), "outdated")
+    passed = F.col(DISCARD_REASON).isNull()
+    failed = screened.where(~passed)
+    passing = screened.where(passed).join(current.select(LINE_ID, "is_outdated"), LINE_ID, "left")
+    reason = F.when(F.col("is_outdated").isNull(), SUPERSEDED).when(F.col("is_outdated"), OUTDATED)
     displaced = passing.withColumn(DISCARD_REASON, reason).where(F.col(DISCARD_REASON).isNotNull())
     return failed.unionByName(displaced.drop("is_outdated"))

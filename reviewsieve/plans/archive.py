@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import UPLOAD_DATE
-from reviewsieve.operators.moderation import accepted, is_kept, moderate
-from reviewsieve.plans.curate import open_table, stage
-from reviewsieve.plans.merge import merge_batch
+from reviewsieve.feed import SOURCE_FILE, UPLOAD_DATE
+from reviewsieve.plans.curate import curate_lines, open_table, passed
 from reviewsieve.settings import FeedSettings
 from reviewsieve.sources import jsonl, storage
-from reviewsieve.sources.schema import RecordSchema
-from reviewsieve.sources.word_lists import WordList
 
 _LOG_SCHEMA = (
     f"{UPLOAD_DATE} date, file_name string, landed_at timestamp, "
@@ -32,29 +27,32 @@ def curate_and_archive(spark: SparkSession, settings: FeedSettings, run_no: int
     """
     if not settings.archive_path:
         raise ValueError("archiving needs an archive_path")
-    folders = list(jsonl.upload_folders(spark, settings.input_path))
-    lines = jsonl.read_landed_lines(spark, folders, settings.file_pattern)
-    landed = lines.inputFiles()
+    files = jsonl.FeedFiles.landed(spark, list(jsonl.upload_folders(spark, settings.input_path)), settings.file_pattern)
+    # One listing serves both the read and the move.
+    lines, landed = files.lines_and_uris()
     if not landed:
         return 0
 
-    table, text = open_table(spark, settings), settings.roles.text
-    records = jsonl.read_landed(spark, folders, RecordSchema.load(spark, settings.record_schema), settings.file_pattern)
-    judged = moderate(
-        records.withColumn("_file", F.col("_metadata.file_path")),
-        WordList.read(spark, settings.word_list_path),
-        settings.policy,
-        text,
-    )
-    staged = stage(judged.drop(text, "hits"), settings.output_path)
-    merge_batch(table, accepted(staged, text), settings.merge_rule)
-
+    staged = curate_lines(lines, open_table(spark, settings), settings)
     run_no = run_no or storage.next_number(spark, _log_folder(settings)) or 1
     _file_counts(lines, staged).write.mode("append").parquet(storage.join(_log_folder(settings), f"run_no={run_no}"))
-    _move_to_archive(spark, landed, settings, run_no)
+    move_to_archive(spark, landed, settings, f"run{run_no}")
     return len(landed)
 
 
+def move_to_archive(spark: SparkSession, uris: list[str], settings: FeedSettings, label: str) -> None:
+    """Move those of the landed files that are still there, keeping their date folders."""
+    landing = storage.absolute(spark, settings.input_path)
+
+    def move(uri: str) -> None:
+        source, target = unquote(uri), storage.join(settings.archive_path, storage.relative(uri, landing))
+        if storage.exists(spark, source):
+            # A name that the producer uses again must not displace the earlier upload.
+            storage.move(spark, source, f"{target}.{label}" if storage.exists(spark, target) else target)
+
+    storage.for_each(uris, move)
+
+
 def archive_log(spark: SparkSession, settings: FeedSettings) -> DataFrame:
     """One row per archived file, with its counts of lines, rows read and rows that passed moderation.
 
@@ -71,26 +69,12 @@ def _log_folder(settings: FeedSettings) -> str:
 
 
 def _file_counts(lines: DataFrame, staged: DataFrame) -> DataFrame:
-    files = lines.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
-        F.first(UPLOAD_DATE).alias(UPLOAD_DATE),
-        F.first(jsonl.file_name()).alias("file_name"),
-        F.first("_metadata.file_modification_time").alias("landed_at"),
-        F.count("*").alias("line_count"),
+    files = lines.groupBy(SOURCE_FILE).agg(F.count("*").alias("line_count"))
+    rows = staged.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_read"), F.count_if(passed()).alias("rows_passed"))
+    return files.join(rows, SOURCE_FILE, "left").select(
+        jsonl.folder_date().alias(UPLOAD_DATE),
+        jsonl.file_name().alias("file_name"),
+        F.col(SOURCE_FILE)["modified"].alias("landed_at"),
+        "line_count",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("rows_read", "rows_passed")),
     )
-    rows = staged.groupBy("_file").agg(F.count("*").alias("rows_read"), F.count_if(is_kept()).alias("rows_passed"))
-    return files.join(rows, "_file", "left").fillna(0, ["rows_read", "rows_passed"]).drop("_file")
-
-
-def _move_to_archive(spark: SparkSession, files: list[str], settings: FeedSettings, run_no: int) -> None:
-    landing = _path_part(storage.absolute(spark, settings.input_path))
-
-    def target(source: str) -> str:
-        name = storage.join(settings.archive_path, _path_part(source).removeprefix(landing).lstrip("/"))
-        # A name that the producer uses again must not displace the earlier upload.
-        return f"{name}.run{run_no}" if storage.exists(spark, name) else name
-
-    storage.move_all(spark, {source: target(source) for source in map(unquote, files)})
-
-
-def _path_part(location: str) -> str:
-    return re.sub(r"^[^/]*:(//[^/]*)?", "", location)

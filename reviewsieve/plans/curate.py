@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import BY_WORDS, MAX_AGE_YEARS, UPLOAD_DATE, Policy
+from reviewsieve.feed import DISCARD_REASON, SOURCE_FILE, UPLOAD_DATE
 from reviewsieve.operators.matching import MergeRule
-from reviewsieve.operators.moderation import mask_and_filter
-from reviewsieve.operators.routing import LINE_ID, current_lines, discarded_lines, screen_lines
+from reviewsieve.operators.moderation import is_kept, moderate
 from reviewsieve.plans.merge import merge_batch
+from reviewsieve.plans.strict import StrictCuration, staged_path
 from reviewsieve.settings import FeedSettings
 from reviewsieve.sources import jsonl, storage
-from reviewsieve.sources.partitions import write_by_day
+from reviewsieve.sources.jsonl import FeedFiles
 from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
@@ -26,7 +24,7 @@ def open_table(spark: SparkSession, settings: FeedSettings) -> CuratedTable:
     unknown = [name for name in roles.columns if name not in schema.columns]
     if unknown:
         raise ValueError(f"{settings.record_schema} does not require the columns {', '.join(unknown)}")
-    return CuratedTable(spark, settings.output_path, schema.struct, roles)
+    return CuratedTable(spark, settings.output_path, schema.struct, roles, settings.curated_table)
 
 
 def curate(spark: SparkSession, settings: FeedSettings, table: CuratedTable | None = None) -> CuratedTable:
@@ -35,30 +33,51 @@ def curate(spark: SparkSession, settings: FeedSettings, table: CuratedTable | No
     Reading is lenient unless the settings are strict: a bad field becomes null and no value is checked.
     Running the job again on the same input leaves the table as it is. ``table`` defaults to the feed's own.
     """
-    table, schema = table or open_table(spark, settings), RecordSchema.load(spark, settings.record_schema)
-    if settings.strict:
-        curate_lines_strictly(
-            _input_lines(spark, settings),
-            schema,
-            WordList.read(spark, settings.word_list_path),
-            table,
-            settings.as_of,
-            settings.policy,
-            settings.max_age_years,
-            settings.merge_rule,
-        )
-    else:
-        curate_records(stage(_input_records(spark, settings, schema), settings.output_path), table, settings)
+    table, files = table or open_table(spark, settings), _input_files(spark, settings)
+    curate_lines(files.lines(), table, settings, files.listing() if settings.strict else None)
     return table
 
 
-def curate_records(records: DataFrame, table: CuratedTable, settings: FeedSettings) -> None:
-    """Moderate parsed records and merge them.
+def curate_lines(
+    lines: DataFrame, table: CuratedTable, settings: FeedSettings, files: DataFrame | None = None
+) -> DataFrame:
+    """Judge a batch of raw lines once, stage the verdicts, and merge what passes. Returns the staged batch.
 
-    Moderation comes before de-duplication, so a review whose newest version is rejected keeps its older one.
+    It has the ``source_file`` of each record, or in a strict run of each line, and a ``discard_reason`` unless it
+    passed. Moderation comes before de-duplication, so a review whose newest version is rejected keeps its older one.
     """
-    word_list = WordList.read(table.spark, settings.word_list_path)
-    merge_batch(table, mask_and_filter(records, word_list, settings.policy, table.roles.text), settings.merge_rule)
+    if settings.strict:
+        # Files that lie in no date folder count as uploaded on the processing day.
+        dated = lines.withColumn(UPLOAD_DATE, F.coalesce(jsonl.folder_date(), F.lit(settings.as_of)))
+        return strict_curation(table, settings).curate(dated, files)
+
+    spark, text = table.spark, table.roles.text
+    records = jsonl.parse_lines(lines, RecordSchema.load(spark, settings.record_schema), SOURCE_FILE)
+    judged = moderate(records, WordList.read(spark, settings.word_list_path), settings.policy, text)
+    judged = judged.withColumn(text, F.when(is_kept(), F.col("masked_text")).otherwise(F.col(text)))
+    reason = F.when(~is_kept(), F.col("verdict")).alias(DISCARD_REASON)
+    staged = stage(judged.select(*records.columns, reason), table.output)
+    merge_batch(table, staged.where(passed()), settings.merge_rule or MergeRule.INCOMING)
+    return staged
+
+
+def strict_curation(table: CuratedTable, settings: FeedSettings) -> StrictCuration:
+    """The feed's strict job, under its schema document and word list as they now stand."""
+    return StrictCuration(
+        table,
+        RecordSchema.load(table.spark, settings.record_schema),
+        WordList.read(table.spark, settings.word_list_path),
+        settings.as_of,
+        settings.policy,
+        settings.max_age_years,
+        settings.merge_rule or MergeRule.LATEST,
+        outdated_first=settings.outdated_first,
+    )
+
+
+def passed() -> Column:
+    """Whether a staged row was handed to the merge."""
+    return F.col(DISCARD_REASON).isNull()
 
 
 def stage(records: DataFrame, output: str) -> DataFrame:
@@ -66,62 +85,14 @@ def stage(records: DataFrame, output: str) -> DataFrame:
     return storage.write_and_read(records, staged_path(output), "overwrite")
 
 
-def staged_path(output: str) -> str:
-    return storage.join(output, "staged")
-
-
-def curate_lines_strictly(
-    lines: DataFrame,
-    schema: RecordSchema,
-    word_list: WordList,
-    table: CuratedTable,
-    as_of: date,
-    policy: Policy = BY_WORDS,
-    max_age_years: int = MAX_AGE_YEARS,
-    rule: MergeRule = MergeRule.LATEST,
-) -> DataFrame:
-    """Merge the valid, acceptable, current lines into the table, and keep all others with their reason.
-
-    ``lines`` needs ``line`` and ``upload_date``; lines without a ``line_id`` are given one. The discards are
-    written first, unchanged, to a new folder under ``<output>/discarded_lines``, and returned as read back.
-    """
-    if LINE_ID not in lines.columns:
-        lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
-    discard_folder = storage.run_folder(storage.join(table.output, "discarded_lines"))
-    screened = stage(screen_lines(lines, schema, word_list, policy, table.roles), table.output)
-    with storage.Scratch(table.spark) as scratch:
-        current = scratch.save(current_lines(screened, as_of, max_age_years, table.roles))
-        discards = discarded_lines(screened, current)
-        write_by_day(discards, discard_folder, UPLOAD_DATE)
-        merge_batch(table, current.where(~F.col("is_outdated")), rule, one_row_per_key=True)
-    with storage.listing_sized_to_cluster(table.spark):
-        return table.spark.read.schema(discards.schema).parquet(discard_folder)
-
-
-def _input_records(spark: SparkSession, settings: FeedSettings, schema: RecordSchema) -> DataFrame:
-    folders = _date_folders(spark, settings)
-    if folders is None:
-        return jsonl.read_feed(spark, settings.input_path, schema, settings.file_pattern)
-    return jsonl.read_landed(spark, folders, schema, settings.file_pattern).drop(UPLOAD_DATE)
-
-
-def _input_lines(spark: SparkSession, settings: FeedSettings) -> DataFrame:
-    """Files that lie in no date folder count as uploaded on the processing day."""
-    folders = _date_folders(spark, settings)
-    if folders is None:
-        lines = jsonl.read_lines(spark, settings.input_path, settings.file_pattern)
-        return lines.withColumn(UPLOAD_DATE, F.lit(settings.as_of))
-    return jsonl.read_landed_lines(spark, folders, settings.file_pattern)
-
-
-def _date_folders(spark: SparkSession, settings: FeedSettings) -> list[str] | None:
-    """The date folders to read, or None if the input is a plain file or a folder with the files directly in it."""
-    landing = settings.input_path
+def _input_files(spark: SparkSession, settings: FeedSettings) -> FeedFiles:
+    landing, pattern = settings.input_path, settings.file_pattern
     if settings.lookback_days is not None:
         if not storage.is_folder(spark, landing):
             raise FileNotFoundError(f"{landing} is not a folder of upload dates")
-        return jsonl.lookback_folders(spark, landing, settings.as_of, settings.lookback_days)
+        folders = jsonl.lookback_folders(spark, landing, settings.as_of, settings.lookback_days)
+        return FeedFiles.landed(spark, folders, pattern)
     folders = list(jsonl.upload_folders(spark, landing)) if storage.is_folder(spark, landing) else []
-    if folders and storage.matches_any(spark, storage.join(landing, settings.file_pattern)):
+    if folders and storage.matches_any(spark, storage.join(landing, pattern)):
         raise ValueError(f"{landing} holds both feed files and date folders; one of them would be left unread")
-    return folders or None
+    return FeedFiles.landed(spark, folders, pattern) if folders else FeedFiles.at(spark, landing, pattern)

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import DISCARD_REASON
 from reviewsieve.functions.columns import total, union_all
-from reviewsieve.operators.moderation import is_kept, moderate
 from reviewsieve.plans.archive import curate_and_archive
-from reviewsieve.plans.curate import curate, open_table, staged_path
+from reviewsieve.plans.curate import curate, open_table, passed
+from reviewsieve.plans.strict import staged_path
 from reviewsieve.plans.summarise import conforming_records, publish_day, summary_records
 from reviewsieve.settings import FeedSettings, load_all_settings
 from reviewsieve.sources.exports import write_snapshot
 from reviewsieve.sources.schema import RecordSchema
-from reviewsieve.sources.word_lists import WordList
 
 
 def run_feed(spark: SparkSession, settings: FeedSettings) -> DataFrame:
@@ -53,12 +51,8 @@ def row_counts(spark: SparkSession, settings: FeedSettings, snapshot: DataFrame)
     The counts are taken from what the run wrote, so a retried task cannot distort them.
     """
     staged = spark.read.parquet(staged_path(settings.output_path))
-    if not settings.strict and not settings.archive_path:
-        word_list = WordList.read(spark, settings.word_list_path)
-        staged = moderate(staged, word_list, settings.policy, settings.roles.text)
-    passed = F.col(DISCARD_REASON).isNull() if settings.strict else is_kept()
     counts = [
-        staged.agg(F.count("*").alias("rows_read"), F.count_if(passed).alias("rows_passed")),
+        staged.agg(F.count("*").alias("rows_read"), F.count_if(passed()).alias("rows_passed")),
         open_table(spark, settings).read().agg(F.count("*").alias("rows_stored")),
         snapshot.agg(total("reviewCount").alias("rows_summarised"), F.count("*").alias("summary_rows")),
     ]

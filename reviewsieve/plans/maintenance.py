@@ -1,4 +1,4 @@
-"""Upkeep of the curated table. Each job rewrites only the days it changes and keeps the rows it takes out."""
+"""Upkeep of the curated table. Each job rewrites only the files it changes and keeps the rows it takes out."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from reviewsieve.functions.columns import row_hash, total
 from reviewsieve.functions.dates import years_before
 from reviewsieve.operators.moderation import is_kept, moderate
 from reviewsieve.operators.versions import join_on_key, version
-from reviewsieve.sources.partitions import Day, days_of, on_days
+from reviewsieve.plans.merge import rows_with_keys
+from reviewsieve.sources.changes import POSITION, Change
+from reviewsieve.sources.partitions import Day, on_days
 from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
@@ -23,42 +25,36 @@ from reviewsieve.sources.word_lists import WordList
 # Before compression; review text shrinks to about a third on storage.
 BYTES_PER_FILE = 384 * 1024**2
 
-_POSITION = "_position"
-
 
 def purge_outdated(table: CuratedTable, as_of: date, years: int = MAX_AGE_YEARS) -> None:
-    """Move the days beyond the age limit to the discards. Undated rows stay, and no other day is read."""
-    table.recover()
-    outdated = table.read().where(F.col(PARTITION_DATE) < years_before(as_of, years))
-    table.replace_days(outdated.withColumn(DISCARD_REASON, F.lit("outdated")), days_of(outdated, PARTITION_DATE))
+    """Move the days beyond the age limit to the discards. Undated rows stay. It takes no Spark job."""
+    table.discard_days_before(years_before(as_of, years))
 
 
 def remoderate(table: CuratedTable, word_list: WordList, policy: Policy = BY_CHARACTERS) -> None:
     """Apply a word list to the stored rows: mask the new hits, and move newly rejected rows to the discards."""
-    if not table.exists():
-        return
-    stored, text = _with_positions(table), table.roles.text
-    judged = moderate(stored, word_list, policy, text)
-    edits = judged.where((F.size("hits") > 0) | ~is_kept()).withColumns(
-        {
-            text: F.when(is_kept(), F.col("masked_text")).otherwise(F.col(text)),
-            DISCARD_REASON: F.when(~is_kept(), F.col("verdict")),
-        }
-    )
-    _apply_edits(table, stored, edits.select(*stored.columns, DISCARD_REASON))
+    with Scratch(table.spark) as scratch, table.change() as change:
+        stored, text = table.read_with_positions(), table.roles.text
+        judged = moderate(stored, word_list, policy, text)
+        edits = judged.where((F.size("hits") > 0) | ~is_kept()).withColumns(
+            {
+                text: F.when(is_kept(), F.col("masked_text")).otherwise(F.col(text)),
+                DISCARD_REASON: F.when(~is_kept(), F.col("verdict")),
+            }
+        )
+        _add_edits(change, scratch, table, stored, edits.select(*stored.columns, DISCARD_REASON))
 
 
 def repair_duplicate_keys(table: CuratedTable) -> None:
     """Keep the latest row of each key across all days, and move its other rows to the discards."""
-    if not table.exists():
-        return
-    stored, key = _with_positions(table), list(table.roles.key)
-    repeated = stored.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(*key)
-    with Scratch(table.spark) as scratch:
-        rivals = scratch.save(join_on_key(stored, scratch.save(repeated), key, "left_semi"))
-        best = F.max(F.struct(version(table.columns, table.roles), _POSITION))[_POSITION].alias(_POSITION)
-        losers = rivals.join(rivals.groupBy(*key).agg(best).select(_POSITION), _POSITION, "left_anti")
-        _apply_edits(table, stored, losers.withColumn(DISCARD_REASON, F.lit("duplicate_key")))
+    with Scratch(table.spark) as scratch, table.change() as change:
+        stored, key = table.read_with_positions(), list(table.roles.key)
+        repeated = stored.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+        rivals = rows_with_keys(stored, scratch.save(repeated.select(*key)), key, scratch)
+        if rivals is not None:
+            best = F.max(F.struct(version(table.columns, table.roles), POSITION))[POSITION].alias(POSITION)
+            losers = rivals.join(rivals.groupBy(*key).agg(best).select(POSITION), POSITION, "left_anti")
+            _add_edits(change, scratch, table, stored, losers.withColumn(DISCARD_REASON, F.lit("duplicate_key")))
 
 
 def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Day]:
@@ -66,19 +62,14 @@ def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Da
 
     The new copy's row counts and checksums are compared with the table's before any old file is replaced.
     """
-    table.recover()
-    stored = table.read()
-    small_files = table.files().where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < bytes_per_file / 8))
-    files = dict(small_files.select(F.col(PARTITION_DATE).cast("string"), "files").collect())
-    before = _contents(stored.where(on_days(PARTITION_DATE, files)), table.columns) if files else {}
-    needed = {day: math.ceil(content.size / bytes_per_file) for day, content in before.items()}
-    needed = {day: count for day, count in needed.items() if count < files[day]}
-
-    def check(copy: DataFrame) -> None:
-        if _contents(copy, table.columns) != {day: before[day] for day in needed}:
+    with table.change() as change:
+        fragmented = table.files().where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < bytes_per_file / 8))
+        files = dict(fragmented.select(F.col(PARTITION_DATE).cast("string"), "files").collect())
+        before = _contents(table.read().where(on_days(PARTITION_DATE, files)), table.columns) if files else {}
+        needed = {day: math.ceil(content.size / bytes_per_file) for day, content in before.items()}
+        needed = {day: count for day, count in needed.items() if count < files[day]}
+        if needed and _contents(table.rewrite_days(change, needed), table.columns) != {d: before[d] for d in needed}:
             raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which is left as it was")
-
-    table.replace_days(stored, needed, files_per_day=needed, check=check)
     return set(needed)
 
 
@@ -116,20 +107,11 @@ def _contents(rows: DataFrame, columns: list[str]) -> dict[Day, _Content]:
     return {day: _Content(*content) for day, *content in measured}
 
 
-def _with_positions(table: CuratedTable) -> DataFrame:
-    """The stored rows, each with its place in the files, which tells even identical rows apart.
-
-    A file is named by its day and a hash of its path, so that a list of places stays small enough to join cheaply.
-    """
-    table.recover()
-    position = F.struct("_metadata.row_index", F.xxhash64("_metadata.file_path").alias("file"), PARTITION_DATE)
-    return table.read().withColumn(_POSITION, position)
-
-
-def _apply_edits(table: CuratedTable, stored: DataFrame, edits: DataFrame) -> None:
+def _add_edits(change: Change, scratch: Scratch, table: CuratedTable, stored: DataFrame, edits: DataFrame) -> None:
     """Put each edited row in the place of the stored row at its position, or discard it if it has a reason."""
-    with Scratch(table.spark) as scratch:
-        edits = scratch.save(edits)
-        days = days_of(edits, PARTITION_DATE)
-        unedited = stored.where(on_days(PARTITION_DATE, days)).join(edits.select(_POSITION), _POSITION, "left_anti")
-        table.replace_days(unedited.unionByName(edits, allowMissingColumns=True), days)
+    edits, counted = scratch.save_and_measure(edits, all=F.count("*"), discarded=F.count(DISCARD_REASON))
+    discarded = F.col(DISCARD_REASON).isNotNull()
+    if counted["all"]:
+        table.add(change, change.take_out(stored, edits).unionByName(edits.where(~discarded).drop(DISCARD_REASON)))
+    if counted["discarded"]:
+        table.discard(change, edits.where(discarded))

@@ -1,59 +1,60 @@
-"""Merging a batch into the curated table by rewriting only the days that change."""
+"""Merging a batch into the curated table: new reviews are appended, and only files that lose a row are rewritten."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.functions.columns import differs
-from reviewsieve.operators.matching import MergeRule, day_range, pair_with_stored, surviving_version
+from reviewsieve.operators.matching import MergeRule, day_range, surviving_version
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
-from reviewsieve.sources.partitions import days_of, on_days
+from reviewsieve.sources.changes import FILE, POSITION, Change, in_files
 from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.table import CuratedTable
 
 
-def merge_batch(
-    table: CuratedTable, batch: DataFrame, rule: MergeRule = MergeRule.INCOMING, one_row_per_key: bool = False
-) -> None:
+class Losers(NamedTuple):
+    """The incoming rows that a merge ``refused`` because a stored row stays, and the stored rows it ``displaced``."""
+
+    refused: DataFrame
+    displaced: DataFrame
+
+
+def merge_batch(table: CuratedTable, batch: DataFrame, rule: MergeRule = MergeRule.INCOMING) -> None:
     """Give every key of ``batch`` exactly one row in the table, on whatever day its stored rows lie.
 
-    The batch's latest version of each key takes part; ``one_row_per_key`` promises that there is no other and
-    saves a shuffle. Keys outside the batch keep all their rows. The table is created if need be. Merging the same
-    batch again, or an empty one, rewrites nothing.
+    The batch's latest version of each key takes part. Keys outside the batch keep all their rows. The table is
+    created if need be. Merging the same batch again, or an empty one, rewrites nothing.
+    """
+    latest = latest_per_key(batch.select(*table.columns), table.roles)
+    with Scratch(table.spark) as scratch, table.change() as change:
+        add_merge(change, scratch, table, scratch.save(latest) if table.exists() else latest, rule)
+
+
+def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: DataFrame, rule: MergeRule) -> Losers:
+    """Make the merge of ``incoming``, a written table with one row per key, part of a larger change.
 
-    Only the key columns of the whole table are read. Whole rows are read from the days that hold a key of the
-    batch, and a day is rewritten only if one of its rows really changes. Those rows are joined to just the keys that
-    are already stored, which are usually few enough to broadcast even when the batch is not.
+    Only the key columns of the whole table are read, and whole rows only from the files that hold a key of the batch.
     """
     roles, key = table.roles, list(table.roles.key)
-    table.recover()
-    batch = batch.select(*table.columns)
-    latest = batch if one_row_per_key else latest_per_key(batch, roles)
-    if not table.exists():
-        table.append(latest)
-        return
-
-    stored = table.read()
-    with Scratch(table.spark) as scratch:
-        incoming = scratch.save(latest)
-        places = scratch.save(_places(stored, incoming, key))
-        known_keys, holding = places.select(*key), on_days(PARTITION_DATE, days_of(places, PARTITION_DATE))
-        known = join_on_key(incoming, known_keys, key, "left_semi")
-        updates = scratch.save(
-            pair_with_stored(known, stored.where(holding), roles, known_keys)
-            .withColumn("survivor", surviving_version(rule, roles))
-            .where((F.col("stored_rows") > 1) | differs("survivor", "stored"))
-            .select(*key, "survivor.*")
-        )
-        vacated = scratch.save(join_on_key(places, updates.select(*key), key, "left_semi"))
-        inserts = join_on_key(incoming, known_keys, key, "left_anti")
-        arriving = table.with_day(inserts.unionByName(updates))
-
-        days = days_of(arriving.select(PARTITION_DATE).union(vacated.select(PARTITION_DATE)), PARTITION_DATE)
-        staying = join_on_key(stored.where(on_days(PARTITION_DATE, days)), vacated.select(*key), key, "left_anti")
-        table.replace_days(staying.unionByName(arriving), days)
+    stored = table.read_with_positions()
+    rivals = rows_with_keys(stored, incoming, key, scratch) if table.exists() else None
+    if rivals is None:
+        table.add(change, incoming)
+        return Losers(incoming.limit(0), incoming.select(*table.columns).limit(0))
+
+    values = version(table.columns, roles)
+    best = rivals.groupBy(*key).agg(F.max(F.struct(values.alias("stored"), POSITION)).alias("_best"))
+    paired = join_on_key(best.select(*key, "_best.*"), incoming.select(*key, values.alias("incoming")), key)
+    standing = scratch.save(paired.where(~differs(surviving_version(rule, roles), "stored")).select(*key, POSITION))
+
+    displaced = rivals.join(standing.select(POSITION), POSITION, "left_anti")
+    arriving = join_on_key(incoming, standing.select(*key), key, "left_anti")
+    table.add(change, change.take_out(stored, displaced).select(*table.columns).union(arriving.select(*table.columns)))
+    return Losers(join_on_key(incoming, standing.select(*key), key, "left_semi"), displaced.select(*table.columns))
 
 
 def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
@@ -64,30 +65,33 @@ def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
     outside the range, or is undated, ends up with a second row.
     """
     roles, key = table.roles, list(table.roles.key)
-    table.recover()
-    stored = table.read()
-    with Scratch(table.spark) as scratch:
-        incoming = table.with_day(scratch.save(latest_per_key(batch.select(*table.columns), roles)))
+    with Scratch(table.spark) as scratch, table.change() as change:
+        incoming = scratch.save(latest_per_key(batch.select(*table.columns), roles))
         bounds = day_range(incoming, roles).select(F.unix_date("first_day"), F.unix_date("last_day")).first()
         first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)
-        in_range = F.coalesce(F.col(PARTITION_DATE).between(first, last), F.lit(False))
-
-        matches = scratch.save(_places(stored.where(in_range), incoming, key))
-        days = days_of(matches.select(PARTITION_DATE).union(incoming.select(PARTITION_DATE)), PARTITION_DATE)
-        values = version(table.columns, roles)
-        updates = join_on_key(incoming, matches.select(*key), key, "left_semi").select(*key, values.alias("_update"))
-        inserts = join_on_key(incoming, matches.select(*key), key, "left_anti")
+        stored = table.read_with_positions().where(F.col(PARTITION_DATE).between(first, last))
+        matched = rows_with_keys(stored, incoming, key, scratch)
+        if matched is None:
+            table.add(change, incoming)
+            return
 
-        affected = stored.where(on_days(PARTITION_DATE, days))
-        offered = join_on_key(affected, scratch.save(updates), key, "left")
-        resulting = offered.withColumn("_row", F.coalesce(F.when(in_range, F.col("_update")), values))
-        table.replace_days(table.with_day(resulting.select(*key, "_row.*")).unionByName(inserts), days)
+        # Counting per key and file keeps a much repeated key out of the join, and its copies out of any one task.
+        counts = matched.groupBy(*key, FILE).agg(F.count("*").cast("int").alias("_copies")).drop(FILE)
+        copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1))))
+        arriving = join_on_key(incoming, counts, key, "left").select(*table.columns, copies).select(*table.columns)
+        table.add(change, change.take_out(stored, matched).select(*table.columns).union(arriving))
 
 
-def _places(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Each incoming key with every day on which it is stored.
+def rows_with_keys(stored: DataFrame, keys: DataFrame, key: list[str], scratch: Scratch) -> DataFrame | None:
+    """A written copy of the rows ``with_position`` that have one of ``keys``; None if there are none.
 
-    Repeats of a stored key are combined before they are shuffled. If the incoming keys are few enough to broadcast,
-    Spark moves the join in front of that step, and only the matches are shuffled at all.
+    Repeats of a stored key are combined per file before they meet the keys, and whole rows are then joined on key and
+    file together. So a key that holds much of the table is spread over as many tasks as it has files.
     """
-    return join_on_key(stored.select(*key, PARTITION_DATE).distinct(), incoming.select(*key), key, "left_semi")
+    places = join_on_key(stored.select(*key, FILE).distinct(), keys.select(*key), key, "left_semi")
+    places, measured = scratch.save_and_measure(places, files=F.collect_set(FILE))
+    if not measured["files"]:
+        return None
+    holding = stored.where(in_files(measured["files"])).withColumn("_in", F.xxhash64(FILE))
+    wanted = places.select(*key, F.xxhash64(FILE).alias("_in"))
+    return scratch.save(join_on_key(holding, wanted, [*key, "_in"], "left_semi").drop("_in"))

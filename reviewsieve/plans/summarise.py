@@ -36,10 +36,16 @@ def conforming_records(
     All checked records are kept in ``<output>/checked_summaries`` under the processing date, the failing ones
     set aside in a folder of their own with their ``violations``.
     """
-    checked = conform(summary_records(table, as_of, years), schema).withColumn("conforms", is_valid())
-    folder = storage.join(table.output, "checked_summaries", f"{PROCESSING_DATE}={as_of}")
-    checked.write.mode("overwrite").partitionBy("conforms").parquet(folder)
-    return table.spark.read.schema(checked.schema).parquet(folder).where("conforms").drop("violations", "conforms")
+    checked = _checked(table, schema, as_of, years)
+    checked.write.mode("overwrite").partitionBy("conforms").parquet(_checked_path(table, as_of))
+    written = storage.read_folder(table.spark, _checked_path(table, as_of), checked.schema)
+    return written.where("conforms").drop("violations", "conforms")
+
+
+def checked_records(table: CuratedTable, schema: RecordSchema, as_of: date) -> DataFrame:
+    """What ``conforming_records`` has kept for a processing date, with ``violations`` and ``conforms``."""
+    columns = _checked(table, schema, as_of, MAX_AGE_YEARS).schema
+    return storage.read_folder(table.spark, _checked_path(table, as_of), columns)
 
 
 def publish_day(records: DataFrame, name: str, output: str, as_of: date) -> DataFrame:
@@ -52,3 +58,11 @@ def backfill(table: CuratedTable, name: str, dates: Sequence[date], years: int =
     windows = [(as_of, years) for as_of in dates]
     summaries = summarise_windows(table.read(with_length=True), windows, table.roles).drop("max_years")
     return publish_summaries(as_records(summaries), name, table.output, dates)
+
+
+def _checked(table: CuratedTable, schema: RecordSchema, as_of: date, years: int) -> DataFrame:
+    return conform(summary_records(table, as_of, years), schema).withColumn("conforms", is_valid())
+
+
+def _checked_path(table: CuratedTable, as_of: date) -> str:
+    return storage.join(table.output, "checked_summaries", f"{PROCESSING_DATE}={as_of}")

@@ -8,19 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewsieve.feed import BY_WORDS, DISCARD_REASON, RAW_REVIEWS, UPLOAD_DATE
+from reviewsieve import cli
+from reviewsieve.feed import DISCARD_REASON, PARTITION_DATE, RAW_REVIEWS, UPLOAD_DATE
+from reviewsieve.functions.columns import differs, total, usable_rating
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.operators.moderation import KEPT, mask_and_filter
 from reviewsieve.operators.restaurant_reports import curation_gap
 from reviewsieve.operators.routing import LINE_ID, current_lines, screen_lines
 from reviewsieve.operators.summary import from_records, within_age
-from reviewsieve.operators.versions import latest_per_key
+from reviewsieve.operators.versions import join_on_key, latest_per_key
 from reviewsieve.plans.archive import archive_log, curate_and_archive
-from reviewsieve.plans.curate import curate, curate_lines_strictly
+from reviewsieve.plans.curate import curate, open_table, strict_curation
 from reviewsieve.plans.ingest import run_feed, run_feeds
+from reviewsieve.plans.strict import StrictCuration
+from reviewsieve.plans.summarise import checked_records
 from reviewsieve.queries.replay import Replay
-from reviewsieve.queries.tables import PROCESSING_DAY, REVIEW_SCHEMA, banned_words, load, with_column_names
+from reviewsieve.queries.tables import (
+    PROCESSING_DAY,
+    REVIEW_SCHEMA,
+    SUMMARY_SCHEMA,
+    banned_words,
+    load,
+    with_column_names,
+)
 from reviewsieve.settings import load_settings
+from reviewsieve.sources import storage
+from reviewsieve.sources.exports import read_snapshot
 from reviewsieve.sources.jsonl import parse_lines
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.streaming.tracking import curate_arrivals
@@ -92,7 +105,7 @@ def curate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that strict curation makes: valid lines only, judged by words, with outdated reviews set aside."""
     replay = Replay(spark, data_dir)
     replay.hold_by_date().land()
-    return with_column_names(curate(spark, replay.settings(strict=True, policy=BY_WORDS)).read())
+    return with_column_names(curate(spark, replay.settings(strict=True)).read())
 
 
 def curate_strict_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +113,7 @@ def curate_strict_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     replay.curated_feed_table()
     replay.hold_by_date().land()
-    settings = replay.settings(strict=True, policy=BY_WORDS, lookback_days=14, merge_rule=MergeRule.LATEST)
+    settings = replay.settings(strict=True, lookback_days=14)
     return with_column_names(curate(spark, settings).read())
 
 
@@ -110,9 +123,10 @@ def route_discarded(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = replay.table("review_lines").select(LINE_ID, UPLOAD_DATE, "line")
     traced = StructType([*REVIEW_SCHEMA.struct, lines.schema[LINE_ID], lines.schema[UPLOAD_DATE]])
     table = CuratedTable(spark, replay.output, traced, RAW_REVIEWS)
-    discards = curate_lines_strictly(lines, REVIEW_SCHEMA, banned_words(spark, data_dir), table, PROCESSING_DAY)
+    job = StrictCuration(table, REVIEW_SCHEMA, banned_words(spark, data_dir), PROCESSING_DAY)
+    job.curate(lines)
     kept = table.read().select(LINE_ID, UPLOAD_DATE, F.lit(KEPT).alias("outcome"))
-    return kept.union(discards.select(LINE_ID, UPLOAD_DATE, DISCARD_REASON))
+    return kept.union(job.discards().select(LINE_ID, UPLOAD_DATE, DISCARD_REASON))
 
 
 def lenient_strict_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +141,7 @@ def lenient_strict_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the raw files have arrived in three waves, with the stream stopped and resumed in between."""
     replay = Replay(spark, data_dir)
-    settings = replay.settings(merge_rule=MergeRule.LATEST)
+    settings = replay.settings()
     for _ in replay.hold_by_date().land_in_steps():
         table = curate_arrivals(spark, settings)
     return with_column_names(table.read())
@@ -144,6 +158,72 @@ def curate_and_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_log(spark, settings)
 
 
+def curate_strict_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line once, from the table or the discards, after its file was strictly curated on arrival and archived."""
+    replay = Replay(spark, data_dir)
+    settings = replay.settings(strict=True, archive_path=replay.path("archive"), file_pattern="*")
+    for _ in replay.hold_original_files().land_in_steps():
+        table = curate_arrivals(spark, settings)
+    kept = table.read().select(F.lit(KEPT).alias("outcome"), *table.columns, F.lit(None).cast("string").alias("line"))
+    unparsed = F.when(F.col("record").isNull(), F.col("line"))
+    discarded = strict_curation(table, settings).discards().select(DISCARD_REASON, "record.*", unparsed)
+    return with_column_names(kept.union(discarded))
+
+
+def curated_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures of the curated table, queried by its catalog name before a merge and after it."""
+    replay, name = Replay(spark, data_dir), storage.unique_name("curated_reviews")
+    replay.curated_feed_table()
+    replay.land_lines()
+    settings = replay.settings(curated_table=name)
+
+    def daily_figures(stage: str) -> DataFrame:
+        return spark.table(name).groupBy(F.lit(stage).alias("stage"), PARTITION_DATE).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("restaurantId").alias("restaurant_count"),
+            total(F.length("text")).alias("text_characters"),
+            total(F.length("text") - F.length(F.replace("text", F.lit("*")))).alias("masked_characters"),
+            F.avg(usable_rating("rating")).alias("average_rating"),
+        )
+
+    open_table(spark, settings).register()
+    before = storage.write_and_read(daily_figures("before"), replay.path("before"))
+    curate(spark, settings)
+    return before.union(daily_figures("after"))
+
+
+def ingest_strict_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of one strict run from the command line, and the summary rows that its schema kept out of it."""
+    replay = Replay(spark, data_dir)
+    summaries = replay.path("summaries")
+    paths = ["--input", replay.land_lines(), "--inappropriate_words", replay.word_list_file()]
+    paths += ["--output", replay.output, "--aggregations", summaries]
+    cli.main([*paths, "--strict", "--as_of", str(PROCESSING_DAY)], spark)
+
+    table = CuratedTable(spark, replay.output, REVIEW_SCHEMA.struct, RAW_REVIEWS)
+    set_aside = checked_records(table, SUMMARY_SCHEMA, PROCESSING_DAY).where(~F.col("conforms"))
+    set_aside = set_aside.drop("violations", "conforms")
+    snapshot = read_snapshot(spark, summaries, PROCESSING_DAY, set_aside.schema)
+    rows = from_records(snapshot).withColumn("published", F.lit(True))
+    rows = rows.union(from_records(set_aside).withColumn("published", F.lit(False)))
+    return with_column_names(rows.withColumn("average_age", F.col("average_age").cast("int")))
+
+
+def replay_after_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictly curated table after its schema has admitted ``appVersion`` and the discards were judged again."""
+    replay = Replay(spark, data_dir)
+    replay.hold_by_date().land()
+    settings = replay.settings(strict=True)
+    table = curate(spark, settings)
+    values = F.struct(*RAW_REVIEWS.version_columns(table.columns))
+    before = storage.write_and_read(table.read().select(*RAW_REVIEWS.key, values.alias("before")), replay.path("before"))
+
+    strict_curation(table, settings.overridden(record_schema="bundled:review_with_app_version")).replay()
+    kind = F.when(F.col("before").isNull(), "added").when(differs("before", values), "replaced").otherwise("unchanged")
+    compared = join_on_key(table.read(), before, RAW_REVIEWS.key, "left")
+    return with_column_names(compared.withColumn("change_kind", kind).drop("before"))
+
+
 def _configure_feed(replay: Replay, name: str, table: str, config: dict) -> str:
     paths = {
         "input_path": replay.land_lines(table, replay.path(name, "landing")),

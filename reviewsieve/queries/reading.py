@@ -26,8 +26,9 @@ def read_feed_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of each ``.jsonl`` file in a landing folder. Stray and half-uploaded files are not opened."""
-    records = jsonl.read_feed(spark, Replay(spark, data_dir).land_original_files(), REVIEW_SCHEMA)
-    return file_accounts(records.withColumn("file_name", jsonl.file_name()), REVIEW_SCHEMA.columns, RAW_REVIEWS)
+    lines = jsonl.FeedFiles.at(spark, Replay(spark, data_dir).land_original_files()).lines()
+    records = jsonl.parse_lines(lines, REVIEW_SCHEMA, jsonl.file_name().alias("file_name"))
+    return file_accounts(records, REVIEW_SCHEMA.columns, RAW_REVIEWS)
 
 
 def read_lookback_window(

@@ -32,12 +32,14 @@ _JOB_KEYS = {
     "review_schema": "record_schema",
     "aggregation_schema": "summary_schema",
     "file_pattern": "file_pattern",
+    "curated_table": "curated_table",
     "summary_table": "summary_table",
     "max_review_age_year": "max_age_years",
     "n_days_processing": "lookback_days",
     "processing_date": "as_of",
     "merge_rule": "merge_rule",
     "strict": "strict",
+    "outdated_first": "outdated_first",
 }
 _ROLE_KEYS = {
     "unique_ids": "key",
@@ -61,7 +63,8 @@ class FeedSettings:
 
     ``input_path`` is a file, a folder of files, or a landing area with a folder per upload date, of which
     ``lookback_days`` selects the most recent. ``as_of`` is the processing day; it is fixed once so that all steps
-    of a run agree on it. ``strict`` enforces both schema documents and keeps every discarded line.
+    of a run agree on it. ``strict`` enforces both schema documents and keeps every discarded line. Without a
+    ``merge_rule`` the incoming row wins a lenient batch run, and the latest version wins all other runs.
     """
 
     name: str = "reviews"
@@ -73,20 +76,22 @@ class FeedSettings:
     record_schema: str = "bundled:review"
     summary_schema: str = "bundled:restaurant_summary"
     file_pattern: str = FEED_FILES
+    curated_table: str | None = None
     summary_table: str | None = None
     roles: Roles = RAW_REVIEWS
     policy: Policy = BY_CHARACTERS
     max_age_years: int = MAX_AGE_YEARS
     lookback_days: int | None = None
     as_of: date = field(default_factory=_today)
-    merge_rule: MergeRule = MergeRule.INCOMING
+    merge_rule: MergeRule | None = None
     strict: bool = False
+    outdated_first: bool = False
 
     def __post_init__(self) -> None:
         if self.lookback_days is not None and self.lookback_days < 1:
             raise ValueError(f"a look-back window needs at least one day, not {self.lookback_days}")
-        if self.archive_path and (self.strict or self.lookback_days):
-            raise ValueError("archiving takes all that has landed, leniently; it cannot be strict or look back")
+        if self.archive_path and self.lookback_days:
+            raise ValueError("archiving takes all that has landed; it cannot look back")
         if not self.roles.key:
             raise ValueError("a feed needs at least one key column")
 
@@ -117,8 +122,14 @@ class FeedSettings:
         )
 
     def overridden(self, **overrides: Any) -> FeedSettings:
-        """A copy with the given attributes replaced. None means "leave as it is"."""
-        return replace(self, **{name: value for name, value in overrides.items() if value is not None})
+        """A copy with the given attributes replaced. None means "leave as it is".
+
+        Turning ``strict`` on also turns the lenient job's way of judging and masking into the strict job's.
+        """
+        given = {name: value for name, value in overrides.items() if value is not None}
+        if given.get("strict") and not self.strict and replace(BY_CHARACTERS, limit=self.policy.limit) == self.policy:
+            given.setdefault("policy", replace(BY_WORDS, limit=self.policy.limit))
+        return replace(self, **given)
 
 
 def load_settings(spark: SparkSession, path: str, **overrides: Any) -> FeedSettings:

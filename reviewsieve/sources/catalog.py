@@ -1,16 +1,19 @@
-"""Named tables over the raw landing area and over the published summaries, for people who work in SQL."""
+"""Named tables over the landing area, the curated table and the published summaries, for people who work in SQL."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import UPLOAD_DATE
+from reviewsieve.functions.json_values import sql_text
+from reviewsieve.functions.lenient_json import records_sql
 from reviewsieve.sources import storage
-from reviewsieve.sources.jsonl import LENIENT_JSON, upload_folders
+from reviewsieve.sources.jsonl import hidden_files, upload_folders
 from reviewsieve.sources.partitions import overwrite_days
 from reviewsieve.sources.schema import RecordSchema
 
@@ -23,15 +26,18 @@ def declare_raw_table(
     """Make the JSON Lines files of a landing area queryable as ``name``, partitioned by ``upload_date``.
 
     Nothing is copied. Call this again to make the files and date folders visible that have landed since. A catalog
-    table takes in every file of its folders, half-uploaded ones too, so ``name`` is a view of the table
-    ``<name>_files`` that keeps to the files with the right suffix.
+    table takes in every file of its folders, half-uploaded ones too, so ``name`` is a view that parses those lines of
+    the table ``<name>_lines`` whose file has the right suffix.
     """
-    table = f"{name}_files"
-    _declare(spark, table, "json", landing, schema.struct, UPLOAD_DATE, LENIENT_JSON)
-    _add_partitions(spark, table, UPLOAD_DATE, upload_folders(spark, landing))
+    table, folders = f"{name}_lines", upload_folders(spark, landing)
+    if hidden := hidden_files(spark, list(folders), f"*{suffix}"):
+        raise ValueError(f"a table cannot show files whose names begin with _ or a dot; rename {', '.join(hidden)}")
+    _declare(spark, table, "text", landing, StructType().add("line", "string"), UPLOAD_DATE, {"lineSep": "\n"})
+    _add_partitions(spark, table, UPLOAD_DATE, folders)
     spark.sql(
-        f"CREATE VIEW IF NOT EXISTS IDENTIFIER({_quoted(name)}) AS "
-        f"SELECT * FROM IDENTIFIER({_quoted(table)}) WHERE endswith(_metadata.file_name, {_quoted(suffix)})"
+        f"CREATE OR REPLACE VIEW IDENTIFIER({sql_text(name)}) AS "
+        f"SELECT inline({records_sql('line', schema.struct)}), {UPLOAD_DATE} "
+        f"FROM IDENTIFIER({sql_text(table)}) WHERE endswith(_metadata.file_name, {sql_text(suffix)})"
     )
 
 
@@ -41,33 +47,48 @@ def publish_summaries(rows: DataFrame, name: str, output: str, dates: Collection
     The table lives in ``<output>/summaries`` and is declared on first use. Other dates stay as they are.
     """
     spark, folder = rows.sparkSession, storage.join(output, "summaries")
+    _require_location(spark, name, folder)
     with storage.Scratch(spark) as scratch:
         overwrite_days(scratch.save(rows), folder, PROCESSING_DATE, [day.isoformat() for day in dates])
-    _declare(spark, name, "parquet", folder, rows.drop(PROCESSING_DATE).schema, PROCESSING_DATE, {})
-    spark.catalog.recoverPartitions(name)
+    declare_by_day(spark, name, folder, rows.drop(PROCESSING_DATE).schema, PROCESSING_DATE)
     return spark.table(name)
 
 
+def declare_by_day(spark: SparkSession, name: str, folder: str, schema: StructType, day: str) -> None:
+    """Name a Parquet folder where it lies, and make the catalog list exactly the days that it now holds.
+
+    The table is external, so a day that leaves the catalog takes no files with it.
+    """
+    _declare(spark, name, "parquet", folder, schema, day, {})
+    spark.sql(f"REPAIR TABLE IDENTIFIER({sql_text(name)}) SYNC PARTITIONS")
+
+
 def _declare(
     spark: SparkSession, name: str, file_format: str, folder: str, schema: StructType, day: str, options: dict[str, str]
 ) -> None:
+    _require_location(spark, name, folder)
     options = {**options, "path": storage.absolute(spark, folder)}
-    settings = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
+    settings = ", ".join(f"{key} {sql_text(value)}" for key, value in options.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(name)}) ({schema.toNullable().toDDL()}, {day} DATE) "
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({sql_text(name)}) ({schema.toNullable().toDDL()}, {day} DATE) "
         f"USING {file_format} OPTIONS ({settings}) PARTITIONED BY ({day})"
     )
 
 
+def _require_location(spark: SparkSession, name: str, folder: str) -> None:
+    if not spark.catalog.tableExists(name):
+        return
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({sql_text(name)})").collect()
+    location = {row.col_name: row.data_type for row in details}.get("Location", name)
+    if storage.absolute(spark, folder) not in {storage.absolute(spark, path) for path in (location, unquote(location))}:
+        raise ValueError(f"the table {name} lies in {location}, not in {folder}")
+
+
 def _add_partitions(spark: SparkSession, name: str, day: str, folders: Mapping[str, date]) -> None:
     partitions = " ".join(
-        f"PARTITION ({day} = '{value}') LOCATION {_quoted(storage.absolute(spark, folder))}"
+        f"PARTITION ({day} = '{value}') LOCATION {sql_text(storage.absolute(spark, folder))}"
         for folder, value in folders.items()
     )
     if partitions:
-        spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(name)}) ADD IF NOT EXISTS {partitions}")
+        spark.sql(f"ALTER TABLE IDENTIFIER({sql_text(name)}) ADD IF NOT EXISTS {partitions}")
     spark.catalog.refreshTable(name)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,30 +4,83 @@ from __future__ import annotations
 
 import re
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reviewsieve.feed import UPLOAD_DATE
+from reviewsieve.feed import SOURCE_FILE, UPLOAD_DATE
+from reviewsieve.functions.columns import union_all
+from reviewsieve.functions.lenient_json import records_sql
 from reviewsieve.sources import storage
 from reviewsieve.sources.schema import RecordSchema
 
 FEED_FILES = "*.jsonl"
 
-# A bad field becomes null and a broken line a row of nulls. The explicit format admits ISO 8601 dates and
-# date-times only; without it Spark would also take a bare year, or a bare time of day as a time today.
-LENIENT_JSON = {
-    "mode": "PERMISSIVE",
-    "lineSep": "\n",
-    "allowSingleQuotes": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX][XX][X]]",
-    "enableDateTimeParsingFallback": "false",
-}
-
 _DATE_FOLDER = rf"(?:{UPLOAD_DATE}=)?(\d{{4}}-\d\d-\d\d)"
+# What Hadoop and Spark leave beside the files that they write.
+_MARKER = r"_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc|.*\._COPYING_"
+
+
+@dataclass(frozen=True)
+class FeedFiles:
+    """A batch of files: ``paths`` for Spark to list, and the ``hidden`` ones that its listing would pass over."""
+
+    spark: SparkSession
+    paths: list[str]
+    options: dict[str, str]
+    hidden: list[str]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, files: str = FEED_FILES) -> FeedFiles:
+        """One file, or the files directly inside a folder whose names match ``files``."""
+        if not storage.is_folder(spark, path):
+            return cls(spark, [], {}, [path]) if _is_hidden(path) else cls(spark, [path], {}, [])
+        paths, matches = [path], storage.matching(spark, storage.join(_escaped(path), files))
+        if storage.matches_any(spark, storage.join(_escaped(path), "*", "*")):
+            # Spark would take some subfolders for partitions and read them, so the files are named one by one.
+            matches = [match for match in matches if not storage.is_folder(spark, match)]
+            paths = [match for match in matches if not re.search(r"/[_.][^/]*$", match)]
+        return cls(spark, paths, {"pathGlobFilter": files}, [match for match in matches if _is_hidden(match)])
+
+    @classmethod
+    def landed(cls, spark: SparkSession, folders: list[str], files: str = FEED_FILES) -> FeedFiles:
+        """The matching files anywhere inside some date folders."""
+        options = {"pathGlobFilter": files, "recursiveFileLookup": "true"}
+        return cls(spark, folders, options, hidden_files(spark, folders, files))
+
+    def listing(self) -> DataFrame:
+        """The ``source_file`` of each file that is not empty. None is opened."""
+        visible = self._load(self.spark.read.format("binaryFile")).select(source_file())
+        return union_all([visible, *(self.spark.range(1).select(self._described(path)) for path in self.hidden)])
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` as it was written, blank ones included, with its ``source_file``."""
+        return self._with_hidden(self._load(_line_reader(self.spark)))
+
+    def lines_and_uris(self) -> tuple[DataFrame, list[str]]:
+        """``lines``, and exactly the files that they come from, empty ones too."""
+        visible = self._load(_line_reader(self.spark))
+        hidden = [storage.describe(self.spark, path)[0] for path in self.hidden]
+        return self._with_hidden(visible), [*visible.inputFiles(), *hidden]
+
+    def _with_hidden(self, visible: DataFrame) -> DataFrame:
+        """Spark cannot open a file whose name begins with ``_`` or ``.``, so that is read from a scratch copy."""
+        parts = [visible.select("line", source_file())]
+        for path in self.hidden:
+            copy = storage.Scratch(self.spark, "hidden").path("lines")
+            storage.copy_file(self.spark, path, copy)
+            parts.append(_line_reader(self.spark).load(copy).select("line", self._described(path)))
+        return union_all(parts)
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        with storage.listing_sized_to_cluster(self.spark):
+            return reader.options(**self.options).load([_escaped(path) for path in self.paths])
+
+    def _described(self, path: str) -> Column:
+        uri, size, millis = map(F.lit, storage.describe(self.spark, path))
+        return _source_file(uri, size.cast("long"), F.timestamp_millis(millis))
 
 
 def read_feed(spark: SparkSession, path: str, schema: RecordSchema, files: str = FEED_FILES) -> DataFrame:
@@ -36,30 +89,24 @@ def read_feed(spark: SparkSession, path: str, schema: RecordSchema, files: str =
     Columns and types come from ``schema``, never from the data, and no input makes the read fail. Blank lines
     give no row, a top-level array gives a row per element, and undeclared keys are ignored.
     """
-    return _read_path(spark, _record_reader(spark, schema), path, files)
-
-
-def read_lines(spark: SparkSession, path: str, files: str = FEED_FILES) -> DataFrame:
-    """Like ``read_feed``, but every ``line`` as it was written, blank ones included."""
-    return _read_path(spark, _line_reader(spark), path, files)
+    return parse_lines(FeedFiles.at(spark, path, files).lines(), schema)
 
 
 def read_landed(spark: SparkSession, folders: list[str], schema: RecordSchema, files: str = FEED_FILES) -> DataFrame:
     """Like ``read_feed`` for several date folders, with each row's ``upload_date`` taken from its folder."""
-    return _read_folders(spark, _record_reader(spark, schema), folders, files)
+    return parse_lines(FeedFiles.landed(spark, folders, files).lines(), schema, folder_date().alias(UPLOAD_DATE))
 
 
-def read_landed_lines(spark: SparkSession, folders: list[str], files: str = FEED_FILES) -> DataFrame:
-    """Like ``read_lines`` for several date folders, with each line's ``upload_date`` taken from its folder."""
-    return _read_folders(spark, _line_reader(spark), folders, files)
+def parse_lines(lines: DataFrame, schema: RecordSchema, *carried: Column | str) -> DataFrame:
+    """The records in the column ``line``, of a batch or a stream, each followed by the ``carried`` columns."""
+    return lines.select(F.inline(F.expr(records_sql("line", schema.struct))), *carried)
 
 
-def parse_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> DataFrame:
-    """The records that ``read_feed`` would give, for lines that are already in a column."""
-    records = F.from_json(line, ArrayType(schema.struct), LENIENT_JSON)
-    one_null_record = F.array(F.lit(None).cast(schema.struct))
-    not_blank = lines.where(F.col(line).rlike(r"[^ \t\r]"))
-    return not_blank.select(F.explode(F.coalesce(records, one_null_record)).alias("record")).select("record.*")
+def hidden_files(spark: SparkSession, folders: list[str], files: str) -> list[str]:
+    """The matching files directly inside some folders that Spark takes for markers because of their names."""
+    suspects = [folder for folder in folders if storage.matches_any(spark, storage.join(_escaped(folder), "[_.]*"))]
+    matches = [path for folder in suspects for path in storage.matching(spark, storage.join(_escaped(folder), files))]
+    return [path for path in matches if _is_hidden(path) and not storage.is_folder(spark, path)]
 
 
 def upload_folders(spark: SparkSession, landing: str) -> dict[str, date]:
@@ -78,37 +125,33 @@ def lookback_folders(spark: SparkSession, landing: str, as_of: date, days: int)
     return [folder for folder, day in upload_folders(spark, landing).items() if first <= day <= as_of]
 
 
+def source_file() -> Column:
+    """The ``uri``, ``size`` and ``modified`` time of the file that is being scanned, which identify an upload."""
+    return _source_file(*(F.col(f"_metadata.file_{part}") for part in ("path", "size", "modification_time")))
+
+
 def folder_date() -> Column:
-    """The date of the innermost date folder that a row's file lies in."""
-    return F.regexp_extract("_metadata.file_path", f".*/{_DATE_FOLDER}/", 1).try_cast("date")
+    """The date of the innermost date folder that a row's ``source_file`` lies in."""
+    return F.regexp_extract(F.col(SOURCE_FILE)["uri"], f".*/{_DATE_FOLDER}/", 1).try_cast("date")
 
 
 def file_name() -> Column:
-    """The name of a row's file. Spark reports it as part of a URI, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of a row's ``source_file``. In its URI a plus sign is not a space."""
+    return F.url_decode(F.replace(F.substring_index(F.col(SOURCE_FILE)["uri"], "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _record_reader(spark: SparkSession, schema: RecordSchema) -> DataFrameReader:
-    return spark.read.format("json").schema(schema.struct).options(**LENIENT_JSON)
+def _source_file(uri: Column, size: Column, modified: Column) -> Column:
+    return F.struct(uri.alias("uri"), size.alias("size"), modified.alias("modified")).alias(SOURCE_FILE)
 
 
 def _line_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("text").schema("line string").option("lineSep", "\n")
 
 
-def _read_path(spark: SparkSession, reader: DataFrameReader, path: str, files: str) -> DataFrame:
-    if not storage.is_folder(spark, path):
-        return reader.load(path)
-    paths = [path]
-    if storage.matches_any(spark, storage.join(path, "*", "*")):
-        # Spark would take some subfolders for partitions and read them, so the files are named one by one.
-        matches = storage.matching(spark, storage.join(path, files))
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", match) for match in matches if not storage.is_folder(spark, match)]
-    with storage.listing_sized_to_cluster(spark):
-        return reader.option("pathGlobFilter", files).load(paths)
+def _is_hidden(path: str) -> bool:
+    name = path.rpartition("/")[2]
+    return name.startswith((".", "_")) and not (name[0] == "_" and "=" in name) and not re.fullmatch(_MARKER, name)
 
 
-def _read_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str], files: str) -> DataFrame:
-    with storage.listing_sized_to_cluster(spark):
-        rows = reader.options(pathGlobFilter=files, recursiveFileLookup=True).load(folders)
-    return rows.withColumn(UPLOAD_DATE, folder_date())
+def _escaped(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -42,24 +42,18 @@ def write_by_day(
         writer.mode(mode).partitionBy(column).save(folder)
 
 
-def overwrite_days(
-    rows: DataFrame, folder: str, column: str, days: Collection[Day], files_per_day: Mapping[Day, int] | None = None
-) -> None:
+def overwrite_days(rows: DataFrame, folder: str, column: str, days: Collection[Day]) -> None:
     """Make ``rows`` the content of ``days`` and leave all other days alone. A day without rows ends up empty.
 
-    ``rows`` must be read from written files, not from ``folder`` itself. With ``files_per_day`` no day gets more
-    than the given number of files.
+    ``rows`` must be read from written files, not from ``folder`` itself.
     """
     filled = days_of(rows, column)
-    if filled and files_per_day:
-        writer = _dealt_into_files(rows, column, files_per_day).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(column).parquet(folder)
-    elif filled:
+    if filled:
         write_by_day(rows, folder, column, "overwrite", partitionOverwriteMode="dynamic")
     _empty_days(rows.sparkSession, rows.drop(column).schema, folder, column, set(days) - filled)
 
 
-def _dealt_into_files(rows: DataFrame, column: str, files_per_day: Mapping[Day, int]) -> DataFrame:
+def dealt_into_files(rows: DataFrame, column: str, files_per_day: Mapping[Day, int]) -> DataFrame:
     """Bring each future file's rows into one task. Rows are dealt by position, which also spreads equal rows.
 
     A day's files go to consecutive tasks. Hashing them could put two into the same task, and so into one file.

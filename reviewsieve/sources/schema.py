@@ -67,7 +67,7 @@ class RecordSchema:
 
     @classmethod
     def bundled(cls, name: str) -> RecordSchema:
-        """One of the documents that ship with the library: ``review``, ``dish_note`` or ``restaurant_summary``."""
+        """One of the documents in the library's folder ``schemas``, such as ``review`` or ``restaurant_summary``."""
         document = resources.files("reviewsieve").joinpath("schemas", f"{name}.json")
         return cls.from_document(json.loads(document.read_text(encoding="utf-8")))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Collection, Mapping
+import re
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,43 +13,42 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from reviewsieve.feed import DISCARD_REASON, PARTITION_DATE, REVIEWS, TEXT_LENGTH, Roles
 from reviewsieve.functions.columns import no_rows
 from reviewsieve.functions.dates import utc_day
-from reviewsieve.sources import storage
-from reviewsieve.sources.partitions import Day, on_days, overwrite_days, write_by_day
+from reviewsieve.sources import catalog, changes, storage
+from reviewsieve.sources.changes import Change
+from reviewsieve.sources.partitions import Day, dealt_into_files, on_days, write_by_day
 
-# What a change's folder holds, in the order in which it is written.
-_ROWS, _PLAN, _DONE = "rows", "plan.json", "done"
+_CURATED, _DISCARDED, _PURGED = "curated", "discarded", "purged"
 
 
 class UnfinishedRewrite(RuntimeError):
-    """A job stopped while it was replacing days, so the table may show a mix of old and new ones."""
+    """A job stopped while it was renaming files, so the table may show a mix of old and new ones."""
 
 
 class CuratedTable:
     """The table under ``<output>/curated``, and the rows taken out of it under ``<output>/discarded``.
 
-    Parquet folders have no transactions. To survive a crash all the same, new days are first written in full to
-    ``<output>/pending`` and only then copied in, and the next job that changes the table completes an
-    interrupted copy. Only one job may change a table at a time.
+    Parquet folders have no transactions, so every write is a ``Change``, which the next job completes if this one
+    dies. Only one job may change a table at a time. A table with a ``name`` keeps its catalog entry current.
     """
 
-    def __init__(self, spark: SparkSession, output: str, schema: StructType, roles: Roles = REVIEWS) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, schema: StructType, roles: Roles = REVIEWS, name: str | None = None
+    ) -> None:
         if reserved := {PARTITION_DATE, TEXT_LENGTH, DISCARD_REASON} & set(schema.fieldNames()):
             raise ValueError(f"the table keeps these column names for itself: {', '.join(sorted(reserved))}")
         self.spark = spark
         self.output = output
         self.roles = roles
+        self.name = name
         self.columns = schema.fieldNames()
-        self.path = storage.join(output, "curated")
-        self.discard_path = storage.join(output, "discarded")
-        self._pending_path = storage.join(output, "pending")
+        self.path = storage.join(output, _CURATED)
         self._schema = StructType([*schema, StructField(PARTITION_DATE, DateType())])
-        self._judged_schema = StructType([*self._schema, StructField(DISCARD_REASON, StringType())])
 
     @classmethod
     def create(cls, rows: DataFrame, output: str, roles: Roles = REVIEWS) -> CuratedTable:
         """A new table that holds ``rows`` as they are."""
         table = cls(rows.sparkSession, output, rows.schema, roles)
-        write_by_day(table._with_length(table.with_day(rows)), table.path, PARTITION_DATE)
+        write_by_day(table._as_stored(rows), table.path, PARTITION_DATE)
         return table
 
     def exists(self) -> bool:
@@ -65,91 +65,87 @@ class CuratedTable:
         the summary reading the texts, and so nearly all of the table's bytes.
         """
         schema = StructType([*self._schema, StructField(TEXT_LENGTH, IntegerType())]) if with_length else self._schema
-        if self._interrupted_changes():
+        if changes.interrupted(self.spark, self.output):
             raise UnfinishedRewrite(f"{self.path} is half rewritten; run the job again or call recover()")
         if not self.exists():
             return no_rows(self.spark, schema)
         with storage.listing_sized_to_cluster(self.spark):
             return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_with_positions(self) -> DataFrame:
+        """All rows with their files and places there, as a change needs them."""
+        rows = self.read() if self.exists() else self.spark.read.schema(self._schema).parquet()
+        return changes.with_position(rows)
+
     def read_discards(self) -> DataFrame:
-        """The rows that jobs took out of the table, each with its ``discard_reason``."""
-        if not storage.exists(self.spark, self.discard_path):
-            return no_rows(self.spark, self._judged_schema)
-        return self.spark.read.schema(self._judged_schema).parquet(self.discard_path, recursiveFileLookup=True)
+        """The rows that upkeep took out of the table, each with its ``discard_reason``."""
+
+        def read(schema: StructType, folder: str) -> DataFrame:
+            path = storage.join(self.output, _DISCARDED, folder)
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            return reader.parquet(path) if storage.exists(self.spark, path) else no_rows(self.spark, schema)
+
+        purged = self.with_day(read(self._schema[:-1], _PURGED)).withColumn(DISCARD_REASON, F.lit("outdated"))
+        return read(StructType([*self._schema, StructField(DISCARD_REASON, StringType())]), "rows").union(purged)
 
     def files(self) -> DataFrame:
         """Each day's number of data ``files`` and their ``bytes``, from the listing alone."""
-        with storage.listing_sized_to_cluster(self.spark):
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            listing = reader.load([self.path] if self.exists() else [])
-        day = F.regexp_extract("path", f"/{PARTITION_DATE}=([^/]+)/[^/]+$", 1).try_cast("date").alias(PARTITION_DATE)
-        return listing.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        return self._listing().groupBy(PARTITION_DATE).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def register(self) -> None:
+        """Declare the table under its name, where it lies, and bring the catalog's list of its days up to date."""
+        if self.name and self.exists():
+            catalog.declare_by_day(self.spark, self.name, self.path, self._schema[:-1], PARTITION_DATE)
 
     def recover(self) -> None:
-        """Complete the change, if any, that an earlier job left unfinished. Every job that writes starts here."""
-        for change in self._interrupted_changes():
-            self._carry_out(change)
+        """Complete the change, if any, that an earlier job left unfinished."""
+        with self.change():
+            pass
+
+    def change(self) -> Change:
+        """Every job that writes starts here, and reads the table only afterwards."""
+        return Change(self.spark, self.output, self.register)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the keys that are already there."""
-        self.recover()
-        write_by_day(self._with_length(self.with_day(rows)), self.path, PARTITION_DATE, mode="append")
-
-    def replace_days(
-        self,
-        rows: DataFrame,
-        days: Collection[Day],
-        files_per_day: Mapping[Day, int] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make those of ``rows`` that lie on ``days`` the whole content of these days.
+        with self.change() as change:
+            self.add(change, rows)
+
+    def add(self, change: Change, rows: DataFrame) -> None:
+        """Write ``rows`` as the new files of a change."""
+        write_by_day(self._as_stored(rows), change.path(_CURATED), PARTITION_DATE)
+
+    def discard(self, change: Change, rows: DataFrame) -> None:
+        """Keep rows that a change takes out, with their ``discard_reason``."""
+        rows.select(*self._schema.names, DISCARD_REASON).write.parquet(change.path(_DISCARDED, "rows"))
+
+    def rewrite_days(self, change: Change, files_per_day: Mapping[Day, int]) -> DataFrame:
+        """Give the rows of some days a new number of files, and return them as the change has written them."""
+        on_these_days, copy = on_days(PARTITION_DATE, files_per_day), change.path(_CURATED)
+        change.retire(changes.files_of(self._listing().where(on_these_days)))
+        dealt = dealt_into_files(self.read(with_length=True).where(on_these_days), PARTITION_DATE, files_per_day)
+        dealt.write.partitionBy(PARTITION_DATE).parquet(copy)
+        with storage.listing_sized_to_cluster(self.spark):
+            return self.spark.read.schema(self._schema).parquet(copy)
+
+    def discard_days_before(self, first_day: date) -> None:
+        """Move whole day folders to the discards, where they are kept. No row is read, and each day moves at once."""
+        limit = first_day.timetuple()[:3]
+        with self.change():
+            folder = storage.run_folder(storage.join(self.output, _DISCARDED, _PURGED))
+            targets = {}
+            for name in storage.names_in(self.spark, self.path):
+                day = re.fullmatch(rf"{PARTITION_DATE}=([-+]?\d+)-(\d\d)-(\d\d)", name)
+                if day and tuple(map(int, day.groups())) < limit:
+                    targets[storage.join(self.path, name)] = storage.join(folder, name)
+            storage.move_all(self.spark, targets)
+
+    def _listing(self) -> DataFrame:
+        with storage.listing_sized_to_cluster(self.spark):
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            listing = reader.load([self.path] if self.exists() else [])
+        day = F.regexp_extract("path", f"/{PARTITION_DATE}=([^/]+)/[^/]+$", 1).try_cast("date").alias(PARTITION_DATE)
+        return listing.select(F.col("_metadata.file_path").alias(changes.FILE), "length", day)
 
-        ``rows`` may be computed from the table. If they have a column ``discard_reason``, those for which it is set
-        go to the discards instead. ``check`` sees the written copy while the table is still untouched, and calls
-        the change off by raising.
-        """
-        if not days:
-            return
-        discarding = DISCARD_REASON in rows.columns
-        reason = F.col(DISCARD_REASON) if discarding else F.lit(None).cast("string")
-        judged = rows.where(on_days(PARTITION_DATE, days)).select(*self._schema.names, reason.alias(DISCARD_REASON))
-        change = storage.OwnFolder(self.spark, self._pending_path, "change")
-        try:
-            written = storage.write_and_read(judged, change.path(_ROWS))
-            if check:
-                check(written)
-        except Exception:
-            change.remove()
-            raise
-
-        # Once the plan is on storage the change happens, in this run or in the next.
-        plan = {"days": list(days), "discarding": discarding, "files_per_day": list((files_per_day or {}).items())}
-        storage.write_document(self.spark, change.path(_PLAN), json.dumps(plan))
-        self._carry_out(change.name)
-        change.remove()
-
-    def _interrupted_changes(self) -> list[str]:
-        def has(change: str, part: str) -> bool:
-            return storage.exists(self.spark, storage.join(self._pending_path, change, part))
-
-        changes = storage.names_in(self.spark, self._pending_path)
-        return [change for change in changes if has(change, _PLAN) and not has(change, _DONE)]
-
-    def _carry_out(self, change: str) -> None:
-        """Every step overwrites its own target, so this can be repeated from the start any number of times."""
-        folder = storage.join(self._pending_path, change)
-        plan = json.loads(storage.read_document(self.spark, storage.join(folder, _PLAN)))
-        rows = self.spark.read.schema(self._judged_schema).parquet(storage.join(folder, _ROWS))
-        if plan["discarding"]:
-            removed = rows.where(F.col(DISCARD_REASON).isNotNull())
-            removed.write.mode("overwrite").parquet(storage.join(self.discard_path, change))
-        staying = rows.where(F.col(DISCARD_REASON).isNull()).drop(DISCARD_REASON)
-        self._write_days(staying, plan["days"], dict(plan["files_per_day"]))
-        storage.write_document(self.spark, storage.join(folder, _DONE))
-
-    def _write_days(self, rows: DataFrame, days: list[Day], files_per_day: dict[Day, int]) -> None:
-        overwrite_days(self._with_length(rows), self.path, PARTITION_DATE, days, files_per_day)
-
-    def _with_length(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(TEXT_LENGTH, F.length(self.roles.text))
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self.with_day(rows).withColumn(TEXT_LENGTH, F.length(self.roles.text))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +10,32 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import UPLOAD_DATE
-from reviewsieve.sources import storage
-from reviewsieve.sources.jsonl import FEED_FILES, LENIENT_JSON, folder_date
-from reviewsieve.sources.schema import RecordSchema
+from reviewsieve.sources import changes, jsonl, storage
+
+# A backlog is cut into batches of this size, so that a failure repeats no more than that.
+BYTES_PER_BATCH = 256 * 1024**3
 
 # Spark would pass over a file whose timestamp is a week older than the newest one, as a restored upload's is.
-_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": str(256 * 1024**3)}
+_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-_DELIVERY = "delivery"
+_ARRIVALS, _APPLIED, _DELIVERY = "arrivals", "applied", "delivery"
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Parsed uploads, from the Parquet files that land anywhere under ``folder``."""
-    return _reader(spark).schema(schema).parquet(folder)
-
-
-def arriving_records(spark: SparkSession, landing: str, schema: RecordSchema, files: str = FEED_FILES) -> DataFrame:
-    """Records read leniently from the JSON Lines files that land anywhere under ``landing``."""
-    return _reader(spark).schema(schema.struct).options(pathGlobFilter=files, **LENIENT_JSON).json(landing)
+    return _reader(spark, bytes_per_batch).schema(schema).parquet(folder)
 
 
-def arriving_lines(spark: SparkSession, landing: str, files: str = FEED_FILES) -> DataFrame:
-    """Each unparsed ``line`` that lands in a date folder under ``landing``, with its ``upload_date``."""
-    lines = _reader(spark).schema("line string").options(pathGlobFilter=files, lineSep="\n").text(landing)
-    return lines.withColumn(UPLOAD_DATE, folder_date())
+def arriving_lines(
+    spark: SparkSession, landing: str, files: str = jsonl.FEED_FILES, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Each unparsed ``line`` that lands under ``landing``, with its ``source_file`` and its folder's ``upload_date``."""
+    if hidden := jsonl.hidden_files(spark, [landing, *jsonl.upload_folders(spark, landing)], files):
+        raise ValueError(f"a stream cannot see files whose names begin with _ or a dot; rename {', '.join(hidden)}")
+    reader = _reader(spark, bytes_per_batch).schema("line string").options(pathGlobFilter=files, lineSep="\n")
+    return reader.text(landing).select("line", jsonl.source_file()).withColumn(UPLOAD_DATE, jsonl.folder_date())
 
 
 def checkpoint_path(output: str) -> str:
@@ -64,18 +66,40 @@ def append_rows(stream: DataFrame, output: str, folders: Sequence[str] = ()) ->
 
 
 def hand_over(stream: DataFrame, output: str, apply: Callable[[DataFrame], object]) -> None:
-    """Stage the new rows of a stream as one delivery and pass them to a batch job.
+    """Pass each new batch of a stream to a batch job, oldest first.
+
+    A batch is marked as applied only after ``apply`` returns. Until then every call passes it again, so ``apply``
+    must tolerate rows that it has seen before.
+    """
+    for name, rows in _open_deliveries(stream, output):
+        apply(rows)
+        storage.write_document(stream.sparkSession, storage.join(output, _ARRIVALS, _APPLIED, name))
+
+
+def hand_over_once(stream: DataFrame, output: str, apply: Callable[[DataFrame, changes.Change], object]) -> None:
+    """Like ``hand_over`` for a job that writes through a change. The mark is part of it, so no batch counts twice."""
+    spark = stream.sparkSession
+    changes.recover(spark, output)
+    for name, rows in _open_deliveries(stream, output):
+        with changes.Change(spark, output) as change:
+            apply(rows, change)
+            storage.write_document(spark, change.path(_ARRIVALS, _APPLIED, name))
+
+
+def _open_deliveries(stream: DataFrame, output: str) -> Iterator[tuple[str, DataFrame]]:
+    """Stage the stream with a folder per batch, and go through the folders that have not been applied.
 
-    A delivery is marked as applied only after ``apply`` returns. Until then it stays open, and the next call passes
-    it again together with whatever has arrived since, so ``apply`` must tolerate rows that it has seen before.
+    A folder is named after its batch's own clock, which Spark logs and so repeats in a retry, and after the number of
+    batches applied before, so that a clock that is set back cannot name an applied one.
     """
-    spark, receipts = stream.sparkSession, storage.join(output, "applied")
-    number = storage.next_number(spark, receipts)
-    staged = append_rows(stream.withColumn(_DELIVERY, F.lit(number)), output, [_DELIVERY])
-    if storage.exists(spark, storage.join(output, "rows", f"{_DELIVERY}={number}")):
-        apply(staged.where(F.col(_DELIVERY) == number).drop(_DELIVERY))
-        storage.write_document(spark, storage.join(receipts, str(number)))
+    spark, folder = stream.sparkSession, storage.join(output, _ARRIVALS)
+    applied = set(storage.names_in(spark, storage.join(folder, _APPLIED)))
+    name = F.concat(F.lit(f"{len(applied):09d}_at_"), F.unix_millis(F.current_timestamp()).cast("string"))
+    staged = append_rows(stream.withColumn(_DELIVERY, name), folder, [_DELIVERY])
+    present = {name.removeprefix(f"{_DELIVERY}=") for name in storage.names_in(spark, storage.join(folder, "rows"))}
+    for name in sorted(present - applied):
+        yield name, staged.where(F.col(_DELIVERY) == name).drop(_DELIVERY)
 
 
-def _reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(**_SOURCE_OPTIONS)
+def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=str(bytes_per_batch), **_SOURCE_OPTIONS)

@@ -1,13 +1,11 @@
 """Streams that judge each row on its own and send it to one of two outputs.
 
-Both outputs are folders of one sink. A single commit then covers them, so that no crash, and no change of the word
-list between a crash and the restart, can put a row into both or neither.
+A single commit covers both outputs, so that no crash, and no change of the word list between a crash and the restart,
+can put a row into both or neither.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,9 +17,11 @@ from reviewsieve.functions.columns import digest
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.operators.moderation import is_kept, moderate
 from reviewsieve.operators.validation import check_lines, is_valid
+from reviewsieve.sources import storage
+from reviewsieve.sources.changes import Change
 from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.word_lists import WordList, stamped_version
-from reviewsieve.streaming.files import append_rows
+from reviewsieve.streaming.files import append_rows, hand_over_once
 
 ROUTE = "route"
 
@@ -31,20 +31,25 @@ def moderate_arrivals(
 ) -> DataFrame:
     """Append new uploads, by upload date, to ``route=processed`` masked or to ``route=discarded`` as they came.
 
-    The word list is read afresh on every call, and rows that were judged before are not judged again. Each row
-    carries its ``outcome``, its ``hit_characters`` and the ``list_version`` that judged it.
+    The word list, of any size, is read afresh for every batch, and rows that were judged before are not judged again.
+    Each row carries its ``outcome``, its ``hit_characters`` and the ``list_version`` that judged it. Returns all rows.
     """
-    spark = uploads.sparkSession
-    judged = moderate(uploads, WordList.read(spark, word_list_path), policy, text)
-    routed = judged.withColumn(text, F.when(is_kept(), F.col("masked_text")).otherwise(F.col(text))).select(
-        *uploads.columns,
-        F.col("verdict").alias("outcome"),
-        "hit_characters",
-        stamped_version(spark, word_list_path).alias("list_version"),
-        F.when(is_kept(), "processed").otherwise("discarded").alias(ROUTE),
-        utc_day(UPLOADED_AT).alias(UPLOAD_DATE),
-    )
-    return append_rows(routed, output, [ROUTE, UPLOAD_DATE])
+    spark, folders = uploads.sparkSession, [ROUTE, UPLOAD_DATE]
+
+    def route(batch: DataFrame, change: Change) -> None:
+        judged = moderate(batch, WordList.read(spark, word_list_path), policy, text)
+        judged.withColumn(text, F.when(is_kept(), F.col("masked_text")).otherwise(F.col(text))).select(
+            *uploads.columns,
+            F.col("verdict").alias("outcome"),
+            "hit_characters",
+            stamped_version(spark, word_list_path).alias("list_version"),
+            F.when(is_kept(), "processed").otherwise("discarded").alias(ROUTE),
+            utc_day(UPLOADED_AT).alias(UPLOAD_DATE),
+        ).write.partitionBy(*folders).parquet(change.path("rows"))
+
+    hand_over_once(uploads, output, route)
+    verdicts = f"outcome string, hit_characters int, list_version timestamp, {ROUTE} string, {UPLOAD_DATE} date"
+    return storage.read_folder(spark, storage.join(output, "rows"), f"{uploads.schema.toDDL()}, {verdicts}")
 
 
 def validate_arrivals(lines: DataFrame, schema: RecordSchema, output: str) -> DataFrame:
@@ -67,17 +72,17 @@ def drop_redeliveries(versions: DataFrame, output: str) -> DataFrame:
 
     The state holds a 32-byte digest of each row rather than the row. Spark's streaming de-duplication does not
     combine before its shuffle, so repeats are thinned out within each Arrow batch first; otherwise all copies of a
-    much repeated row would be sent to one task.
+    much repeated row would be sent to one task. Only the digests go to Python for that.
     """
 
-    def first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch.column("_digest")
-            yield batch.take(pc.index_in(pc.unique(digests), digests))
+    @F.arrow_udf("boolean")
+    def is_first(digests: pa.Array) -> pa.Array:
+        places = pa.array(range(len(digests)), pa.int32())
+        return pc.equal(pc.index_in(digests, digests), places)
 
     # Adding zero turns -0.0 into 0.0, and JSON would cut a timestamp to milliseconds.
     exact_forms = {DoubleType(): lambda name: F.col(name) + 0.0, TimestampType(): F.unix_micros}
     values = [exact_forms.get(f.dataType, F.col)(f.name).alias(f.name) for f in versions.schema]
     digested = versions.withColumn("_digest", digest(F.to_json(F.struct(*values))))
-    thinned = digested.mapInArrow(first_of_each_digest, digested.schema)
+    thinned = digested.where(is_first.asNondeterministic()("_digest"))
     return append_rows(thinned.dropDuplicates(["_digest"]).drop("_digest"), output)

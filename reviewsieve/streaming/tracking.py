@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.feed import BY_CHARACTERS, MAX_AGE_YEARS, REVIEWS, UPLOADED_AT, Policy, Roles
+from reviewsieve.feed import BY_CHARACTERS, MAX_AGE_YEARS, REVIEWS, SOURCE_FILE, UPLOADED_AT, Policy, Roles
 from reviewsieve.functions.columns import any_null, no_rows
-from reviewsieve.functions.dates import utc_hour
+from reviewsieve.functions.dates import utc_day, utc_hour
+from reviewsieve.operators.matching import MergeRule
 from reviewsieve.operators.moderation import OFFENSIVE, mask_and_filter, moderate
 from reviewsieve.operators.versions import version
-from reviewsieve.plans.curate import curate_records, open_table
+from reviewsieve.plans.archive import move_to_archive
+from reviewsieve.plans.curate import curate_lines, open_table
 from reviewsieve.plans.running_summary import RunningSummary
 from reviewsieve.settings import FeedSettings
 from reviewsieve.sources import storage
-from reviewsieve.sources.schema import RecordSchema
+from reviewsieve.sources.changes import Change
+from reviewsieve.sources.partitions import days_of, on_days, write_by_day
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
-from reviewsieve.streaming.files import arriving_records, hand_over
+from reviewsieve.streaming.files import BYTES_PER_BATCH, arriving_lines, hand_over, hand_over_once
 from reviewsieve.streaming.state import BATCH_ID, RunningAggregate
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def curate_arrivals(spark: SparkSession, settings: FeedSettings) -> CuratedTable:
-    """Merge the files that have landed since the last call into the curated table. Old files are not read again.
+def curate_arrivals(
+    spark: SparkSession, settings: FeedSettings, bytes_per_batch: int = BYTES_PER_BATCH
+) -> CuratedTable:
+    """Curate the files that have landed since the last call, leniently or strictly. Old files are not read again.
 
-    The table is the state. The word list is read afresh for each delivery. With the merge rule ``latest`` the
-    result does not depend on how the files were split into deliveries or in which order they came.
+    The table is the state, and the word list is read afresh for each batch. With an ``archive_path`` a file moves
+    there once all its lines are stored. Unless another merge rule is set the latest version wins, so neither the
+    table nor the discards depend on how the files were split into batches or in which order they came.
     """
-    if settings.strict:
-        raise ValueError("files are curated on arrival leniently; schedule the strict job with a look-back window")
-    table, schema = open_table(spark, settings), RecordSchema.load(spark, settings.record_schema)
-    records = arriving_records(spark, settings.input_path, schema, settings.file_pattern)
-    staging = storage.join(settings.output_path, "arrivals")
-    hand_over(records, staging, lambda batch: curate_records(batch, table, settings))
+    settings = replace(settings, merge_rule=settings.merge_rule or MergeRule.LATEST, outdated_first=True)
+    table = open_table(spark, settings)
+
+    def apply(lines: DataFrame) -> None:
+        curate_lines(lines, table, settings)
+        if settings.archive_path:
+            uris = [row[0] for row in lines.select(F.col(SOURCE_FILE)["uri"]).distinct().collect()]
+            move_to_archive(spark, uris, settings, storage.unique_name("again"))
+
+    hand_over(arriving_lines(spark, settings.input_path, settings.file_pattern, bytes_per_batch), table.output, apply)
     return table
 
 
@@ -102,19 +113,41 @@ def track_abuse_bursts(
     policy: Policy = BY_CHARACTERS,
     roles: Roles = REVIEWS,
 ) -> DataFrame:
-    """Keep ``<output>/alerts`` current: the windows in which an entity received several distinct abusive reviews.
+    """The windows in which an entity received several distinct abusive reviews, kept current as reviews arrive.
 
-    The state has one small row per abusive review and publication time instead of a set per window, so it spreads
-    evenly even when one entity is the target of most abuse.
+    The state is ``<output>/sightings``: one small row per abusive review and publication time, by month, which spreads
+    evenly even when one entity is the target of most abuse. A batch counts again only the windows that its new
+    sightings fall in, from the months that these touch, and appends their alerts to ``<output>/alerts``. Both figures
+    of an alert only ever grow, so the greatest are the current ones.
     """
-    identity = list(dict.fromkeys([roles.entity, *roles.key]))
-    judged = moderate(reviews.where(~any_null([*identity, roles.time])), word_list, policy, roles.text)
-    sightings = judged.where(F.col("verdict") == OFFENSIVE).groupBy(*identity, roles.time).count()
-    seen = RunningAggregate(sightings, output).advance().current()
-    alerts = (
-        seen.withColumn("window", F.window(roles.time, window, slide))
-        .groupBy(roles.entity, F.col("window.start").alias("window_start"))
-        .agg(F.count_distinct(*roles.key).alias("abusive_reviews"), F.max(roles.time).alias("last_published_at"))
-        .where(F.col("abusive_reviews") >= min_reviews)
-    )
-    return storage.write_and_read(alerts, storage.join(output, "alerts"), "overwrite")
+    spark, entity, time = reviews.sparkSession, roles.entity, roles.time
+    seen_columns = list(dict.fromkeys([entity, *roles.key, time]))
+    figures = ("abusive_reviews", "last_published_at")
+
+    def month(instant: str) -> Column:
+        return F.trunc(utc_day(instant), "month")
+
+    def in_windows(sightings: DataFrame) -> DataFrame:
+        return sightings.withColumn("window", F.window(time, window, slide))
+
+    def update(batch: DataFrame, change: Change) -> None:
+        judged = moderate(batch.where(~any_null(seen_columns)), word_list, policy, roles.text)
+        sighted = judged.where(F.col("verdict") == OFFENSIVE).select(*seen_columns).distinct()
+        with storage.Scratch(spark) as scratch:
+            sighted = scratch.save(sighted.withColumn("month", month(time)))
+            touched = in_windows(sighted).select(entity, "window").distinct()
+            spanned = F.sequence(month("window.start"), month("window.end"), F.expr("INTERVAL 1 MONTH"))
+            months = days_of(touched.select(F.explode(spanned).alias("month")), "month")
+            stored = storage.read_folder(spark, storage.join(output, "sightings"), sighted.schema)
+            stored = stored.where(on_days("month", months))
+            write_by_day(sighted.join(stored, seen_columns, "left_anti"), change.path("sightings"), "month")
+
+            counted = in_windows(stored.union(sighted)).join(touched, [entity, "window"], "left_semi")
+            counted.groupBy(entity, F.col("window.start").alias("window_start")).agg(
+                F.count_distinct(*roles.key).alias(figures[0]), F.max(time).alias(figures[1])
+            ).where(F.col(figures[0]) >= min_reviews).write.parquet(change.path("alerts"))
+
+    hand_over_once(reviews, output, update)
+    schema = f"{reviews.select(entity).schema.toDDL()}, window_start timestamp, {figures[0]} long, {figures[1]} timestamp"
+    alerts = storage.read_folder(spark, storage.join(output, "alerts"), schema)
+    return alerts.groupBy(entity, "window_start").agg(*(F.max(name).alias(name) for name in figures))

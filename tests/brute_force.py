@@ -13,6 +13,7 @@ REVIEW_KEYS = {"restaurantId": int, "reviewId": int, "text": str, "rating": floa
 DISH_KEYS = {"dishCode": str, "noteRef": str, "body": str, "stars": float, "postedAt": datetime}
 
 TODAY = date(2024, 7, 1)
+NAMED_NUMBERS = ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
 SPACE = " \t\n\x0b\f\r"
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -49,21 +50,21 @@ def _lenient(value, kind):
     if value is None:
         return None
     if kind is str:
-        return str(value) if isinstance(value, str) else _as_written(value)
+        return str(value) if isinstance(value, str) else as_written(value)
     if kind is int:
         return int(value) if is_integer else None
     if kind is float:
-        return float(value) if type(value) is Number or value == "NaN" else None
+        return float(value) if type(value) is Number or value in NAMED_NUMBERS else None
     if is_integer:
         return EPOCH + timedelta(seconds=int(value)) if abs(int(value)) < 10**11 else None
     return _instant(value) if type(value) is str and re.match(r"\d{4}-\d\d-\d\d", value) else None
 
 
-def _as_written(value) -> str:
+def as_written(value) -> str:
     if type(value) is Pairs:
-        return "{" + ", ".join(f'"{key}": {_as_written(member)}' for key, member in value) + "}"
+        return "{" + ", ".join(f'"{key}": {as_written(member)}' for key, member in value) + "}"
     if type(value) is list:
-        return "[" + ", ".join(map(_as_written, value)) + "]"
+        return "[" + ", ".join(map(as_written, value)) + "]"
     return str(value) if type(value) is Number else json.dumps(value)
 
 
@@ -184,6 +185,12 @@ def summary(rows: list[tuple], years: int = 3) -> list[tuple]:
 
 def strict_outcomes(lines: dict[int, str], terms: set[str]) -> tuple[dict[int, str], list[tuple]]:
     """Each line's outcome by its id, and the rows that are kept."""
+    outcomes, passing = strict_verdicts(lines, terms)
+    return outcomes, [row for line_id, row in passing.items() if outcomes[line_id] == "kept"]
+
+
+def strict_verdicts(lines: dict[int, str], terms: set[str]) -> tuple[dict[int, str], dict[int, tuple]]:
+    """By line id: each line's outcome, and the masked rows of the valid, acceptable ones."""
     outcomes, passing = {}, {}
     for line_id, line in lines.items():
         if found := violations(line):
@@ -201,4 +208,4 @@ def strict_outcomes(lines: dict[int, str], terms: set[str]) -> tuple[dict[int, s
     by_rank = sorted(passing, key=lambda line_id: (version_rank(passing[line_id]), -line_id))
     for line_id in {passing[line_id][:2]: line_id for line_id in by_rank}.values():
         outcomes[line_id] = "kept" if recent([passing[line_id]]) else "outdated"
-    return outcomes, [row for line_id, row in passing.items() if outcomes[line_id] == "kept"]
+    return outcomes, passing

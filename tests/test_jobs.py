@@ -12,11 +12,13 @@ from reviewsieve import cli
 from reviewsieve.feed import BY_WORDS, RAW_REVIEWS, Policy
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import archive
-from reviewsieve.plans.curate import curate, open_table
+from reviewsieve.plans.curate import curate, open_table, strict_curation
 from reviewsieve.plans.ingest import row_counts, run_feed, summarise_feed
 from reviewsieve.queries import cli as queries_cli
 from reviewsieve.settings import FeedSettings, load_all_settings, load_settings
-from reviewsieve.sources import storage
+from reviewsieve.sources import changes, storage
+from reviewsieve.sources.word_lists import WordList
+from reviewsieve.streaming import tracking
 from tests.helpers import assert_same_rows, data_files, rows_of, write_lines
 
 TODAY = date(2024, 7, 1)
@@ -70,7 +72,7 @@ def test_strict_settings_judge_by_words_unless_told_otherwise():
         {"merge_rule": "x"},
         {"share_of": "x"},
         {"n_days_processing": 0},
-        {"archive_path": "x", "strict": True},
+        {"archive_path": "x", "n_days_processing": 3},
     ],
 )
 def test_bad_settings_are_refused(config):
@@ -164,11 +166,91 @@ def test_a_strict_run_keeps_every_discarded_line_unchanged(spark, settings):
     assert rows_of(row_counts(spark, strict, snapshot)) == [("reviews", 7, 3, 1, 1, 1)]
 
 
+def outcomes(spark, settings) -> list[tuple]:
+    """Each stored row and each discard as its text, or else its line, with its outcome."""
+    table = open_table(spark, settings)
+    discards = strict_curation(table, settings).discards().selectExpr("coalesce(record.text, line)", "discard_reason")
+    return rows_of(table.read().selectExpr("text", "'kept'").union(discards))
+
+
+def test_overlapping_strict_runs_account_for_every_line_once(spark, settings):
+    land(settings, "2024-06-01/a.jsonl", review(1, "newest", "2024-06-09T00:00:00Z"), review(2, "to be replaced"))
+    curate(spark, settings)
+    land(settings, "2024-06-20/a.jsonl", review(1, "loses to the table"), "broken", "broken", review(3, "sent twice"))
+    strict = settings.overridden(strict=True, lookback_days=14)
+    curate(spark, strict)
+    land(settings, "2024-06-21/a.jsonl", review(2, "replaces", "2024-06-09T00:00:00Z"), review(3, "sent twice"))
+    for _ in range(2):
+        curate(spark, strict)
+    expected = [(text, "kept") for text in ("newest", "replaces", "sent twice")] + [("broken", "malformed")] * 2
+    expected += [(text, "superseded") for text in ("loses to the table", "to be replaced", "sent twice")]
+    assert_same_rows(outcomes(spark, strict), expected)
+
+
+@pytest.mark.parametrize("step", [(changes.Change, "_move_in"), (tracking, "move_to_archive")], ids=["merge", "move"])
+def test_a_strict_arrival_that_dies_neither_loses_nor_doubles_a_line(spark, settings, tmp_path, monkeypatch, step):
+    strict = settings.overridden(strict=True, archive_path=str(tmp_path / "archive"))
+    land(settings, "2024-06-01/a.jsonl", review(1, "first"), "broken")
+    tracking.curate_arrivals(spark, strict)
+    land(settings, "2024-06-02/é +%.jsonl", review(1, "second", "2024-06-02T00:00:00Z"), "")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(*step, lambda *_: 1 / 0)
+        tracking.curate_arrivals(spark, strict)
+    assert list(data_files(settings.input_path)) == ["2024-06-02/é +%.jsonl"]
+
+    tracking.curate_arrivals(spark, strict)
+    expected = [("first", "superseded"), ("second", "kept"), ("broken", "malformed"), ("", "malformed")]
+    assert_same_rows(outcomes(spark, strict), expected)
+    assert data_files(settings.input_path) == {} and len(data_files(strict.archive_path)) == 2
+
+
+def test_a_strict_run_can_archive_its_files_whatever_their_names(spark, settings, tmp_path):
+    strict = settings.overridden(strict=True, archive_path=str(tmp_path / "archive"))
+    land(settings, "2024-06-01/a.jsonl", review(1, "fine"))
+    land(settings, "2024-06-01/_b.jsonl", "broken")
+    assert archive.curate_and_archive(spark, strict) == 2 and data_files(settings.input_path) == {}
+    assert_same_rows(outcomes(spark, strict), [("fine", "kept"), ("broken", "malformed")])
+    assert Path(strict.archive_path, "2024-06-01", "_b.jsonl").exists()
+
+
+def test_a_replay_recovers_lines_once_and_never_an_older_version(spark, settings):
+    def with_app(line: str, version="1.2") -> str:
+        return json.dumps({**json.loads(line), "appVersion": version})
+
+    wrong, rude = with_app(review(3, "wrong type"), 1.2), with_app(review(4, "yuck"))
+    newer = with_app(review(2, "newer", "2024-06-02T00:00:00Z"))
+    land(settings, "a.jsonl", review(1, "stays", "2024-06-02T00:00:00Z"), with_app(review(1, "older")), "broken")
+    land(settings, "b.jsonl", review(2, "replaced"), newer, wrong, rude)
+    table = curate(spark, settings.overridden(strict=True))
+    widened = settings.overridden(strict=True, record_schema="bundled:review_with_app_version")
+    strict_curation(table, widened).replay()
+    expected = [("stays", "kept"), ("newer", "kept"), ("older", "superseded"), ("replaced", "superseded")]
+    assert_same_rows(outcomes(spark, widened), [*expected, ("broken", "malformed"), (wrong, "invalid"), (rude, "offensive")])
+    before = data_files(table.output)
+    strict_curation(table, widened).replay()
+    assert data_files(table.output) == before
+
+
+def test_the_strict_flag_gives_a_summary_of_whole_numbers(spark, settings):
+    land(settings, "a.jsonl", review(1, "yucky is one in six words"), review(2, "so", "2024-06-02T00:00:00Z"))
+    paths = ["--input", settings.input_path, "--inappropriate_words", settings.word_list_path]
+    cli.main([*paths, "--output", settings.output_path, "--aggregations", settings.summary_path, "--strict", "--as_of", "2024-07-01"])
+    written = spark.read.text(f"{settings.summary_path}/2024-07-01_review_agg.jsonl").first()[0]
+    assert '"averageReviewLength":14,"reviewAge":{"oldest":30,"newest":29,"average":30}' in written
+
+
+def test_counting_a_run_does_not_moderate_it_again(spark, settings, monkeypatch):
+    land(settings, "a.jsonl", review(1, "fine"), review(2, "yuck"))
+    snapshot = run_feed(spark, settings)
+    monkeypatch.setattr(WordList, "read", lambda *_: 1 / 0)
+    assert rows_of(row_counts(spark, settings, snapshot)) == [("reviews", 2, 1, 1, 1, 1)]
+
+
 def test_files_move_to_the_archive_unchanged_and_only_after_they_are_stored(spark, settings, tmp_path, monkeypatch):
     settings = settings.overridden(archive_path=str(tmp_path / "archive"))
     land(settings, "2024-06-01/a b.jsonl", review(1, "fine"), "", review(2, "yuck"))
     original = Path(settings.input_path, "2024-06-01/a b.jsonl").read_bytes()
-    for step in (archive, "merge_batch"), (storage, "move_all"):
+    for step in (archive, "curate_lines"), (archive, "move_to_archive"):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr(*step, lambda *_: 1 / 0)
             archive.curate_and_archive(spark, settings)

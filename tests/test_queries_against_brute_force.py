@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
 from reviewsieve.queries import curation, moderation, quality, reading, streams, summaries, upkeep
@@ -238,3 +239,55 @@ def test_approx_length_quantiles_are_within_one_percent_in_rank(spark, data_dir)
             assert found in values
             assert sum(value < found for value in values) <= (quantile + 0.01) * count
             assert sum(value <= found for value in values) >= (quantile - 0.01) * count
+
+
+def test_curate_strict_on_arrival(spark, data_dir):
+    lines = {line[0]: line[-1] for line in read_table(data_dir, "review_lines")}
+    outcomes, passing = bf.strict_verdicts(lines, terms(data_dir))
+    expected = [(outcomes[number], *(None,) * 5, line) for number, line in lines.items() if number not in passing]
+    expected += [(outcomes[n] if bf.recent([row]) else "outdated", *row, None) for n, row in passing.items()]
+    assert_same_rows(curation.curate_strict_on_arrival(spark, data_dir), expected)
+
+
+def test_curated_table_query(spark, data_dir):
+    expected = [
+        (
+            stage,
+            day,
+            len(rows),
+            len({row[0] for row in rows} - {None}),
+            sum(len(row[2]) for row in rows),
+            sum(row[2].count("*") for row in rows),
+            bf.mean(usable(rows)),
+        )
+        for stage, table in (("before", read_table(data_dir, "stored_reviews")), ("after", after_merge(data_dir)))
+        for day, rows in bf.grouped(table, bf.day_of).items()
+    ]
+    assert_same_rows(curation.curated_table_query(spark, data_dir), expected)
+
+
+def test_ingest_strict_end_to_end(spark, data_dir):
+    def rounded(mean: float) -> int:
+        return int(Decimal(mean).to_integral_value(ROUND_HALF_UP))
+
+    expected = [
+        (restaurant, count, rating, rounded(length), oldest, newest, rounded(age), newest >= 0)
+        for restaurant, count, rating, length, oldest, newest, age in bf.summary(strict(data_dir)[1])
+    ]
+    assert_same_rows(curation.ingest_strict_end_to_end(spark, data_dir), expected)
+
+
+def test_replay_after_schema_change(spark, data_dir):
+    def without_app_version(line: str) -> str:
+        record = bf.single_object(line) or {}
+        fits = "appVersion" in record and bf.json_type(record["appVersion"]) in ("string", "null")
+        others = [f"{json.dumps(key)}: {bf.as_written(value)}" for key, value in record.items() if key != "appVersion"]
+        return "{" + ", ".join(others) + "}" if fits else line
+
+    lines = {line[0]: without_app_version(line[-1]) for line in read_table(data_dir, "review_lines")}
+    before = {row[:2]: row for row in strict(data_dir)[1]}
+    expected = [
+        (*row, bf.day_of(row), "added" if row[:2] not in before else "unchanged" if before[row[:2]] == row else "replaced")
+        for row in bf.strict_outcomes(lines, terms(data_dir))[1]
+    ]
+    assert_same_rows(curation.replay_after_schema_change(spark, data_dir), expected)

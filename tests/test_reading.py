@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from reviewsieve.operators.validation import check_lines
 from reviewsieve.queries.tables import REVIEW_SCHEMA
 from reviewsieve.sources import jsonl
-from reviewsieve.sources.catalog import declare_raw_table
+from reviewsieve.sources.catalog import declare_raw_table, publish_summaries
 from reviewsieve.sources.schema import RecordSchema, UnsupportedSchema
-from tests.helpers import assert_same_rows, at, frame, rows_of, write_lines
+from reviewsieve.streaming.files import append_rows, arriving_lines
+from tests.helpers import assert_same_rows, at, frame, plan_of, rows_of, write_lines
 
 VALID = {"restaurantId": "1", "reviewId": "2", "text": '"ok"', "rating": "7.5", "publishedAt": '"2024-06-01T10:00:00Z"'}
 ROW = (1, 2, "ok", 7.5, at("2024-06-01T10:00:00"))
@@ -59,6 +60,90 @@ def test_a_bad_field_is_null_and_the_others_stay(spark, tmp_path):
     assert_same_rows(jsonl.read_feed(spark, write_lines(tmp_path / "upload.txt", *lines), REVIEW_SCHEMA), expected)
 
 
+def dated(instant: str | None) -> list[tuple]:
+    return [(*ROW[:4], instant and at(instant))]
+
+
+NULLS, INFINITY = (None,) * 5, float("inf")
+AWKWARD_LINES = {
+    f"[{line()}, 5, {line()}]": [ROW, NULLS, ROW],
+    f' [{line(text="1.50")},null, [{line()}], "]", {{}}] ': [(1, 2, "1.50", *ROW[3:]), *[NULLS] * 4],
+    "[]": [],
+    f"{line()} x": [NULLS],
+    line() * 2: [NULLS],
+    f"{line()},{line()}": [NULLS],
+    f"[{line()}]]": [NULLS],
+    line()[:-1] + ",}": [NULLS],
+    line(rating="NaN"): [NULLS],
+    line(reviewId="02"): [NULLS],
+    line(text='"bad \\q escape"'): [NULLS],
+    line(text='"raw\ttab"'): [NULLS],
+    line()[:-1] + ', "rating": "x"}': [(*ROW[:3], None, ROW[4])],
+    line()[:-1] + ', "rating": null, "text": "last"}': [(1, 2, "last", None, ROW[4])],
+    line(text=None)[:-1] + ', "\\u0074ext": "\\u00e9\\n\\"{"}': [(1, 2, 'é\n"{', *ROW[3:])],
+    line(text='{"text": [1.0,  "}"], "text": 2}', extra='{"rating": 1}'): [
+        (1, 2, '{"text": [1.0,  "}"], "text": 2}', *ROW[3:])
+    ],
+    line(text="true", restaurantId=str(-(2**63)), reviewId=str(2**63)): [(-(2**63), None, "true", *ROW[3:])],
+    line(rating='"+INF"'): [(*ROW[:3], INFINITY, ROW[4])],
+    line(rating='"-Infinity"'): [(*ROW[:3], -INFINITY, ROW[4])],
+    line(rating='"inf"'): [(*ROW[:3], None, ROW[4])],
+    line(rating="75e-1"): [ROW],
+    line(publishedAt="99999999999999999"): dated(None),
+    line(publishedAt="-1"): dated("1969-12-31T23:59:59"),
+    line(publishedAt="60.0"): dated(None),
+    line(publishedAt='"2024-06-01T10:00:00.1234567891Z"'): dated("2024-06-01T10:00:00.123456"),
+    line(publishedAt='"2024-06-02T05:30:00+19:30"'): [ROW],
+    line(publishedAt='"20240601t0800-02"'): [ROW],
+    line(publishedAt='"2024-06-01T10:00:00,5"'): dated("2024-06-01T10:00:00.5"),
+    line(publishedAt='"2024-02-30T10:00:00Z"'): dated(None),
+    line(publishedAt='"2024-06-01 10:00:00"'): dated(None),
+    line(publishedAt='"2016-12-31T23:59:60Z"'): dated("2016-12-31T23:59:59.999999"),
+    line(publishedAt='"2017-12-31T23:59:60Z"'): dated(None),
+    line(text=json.dumps('"\\' * 200_000)): [(1, 2, '"\\' * 200_000, *ROW[3:])],
+    "[" + ",".join([line()] * 2000) + "]": [ROW] * 2000,
+    "[" * 5000 + "]" * 5000: [NULLS],
+}
+
+
+def test_files_streams_columns_and_the_raw_table_read_awkward_lines_alike(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    path = write_lines(tmp_path / "landing" / "2024-06-01" / "a.jsonl", *AWKWARD_LINES)
+    column = frame(spark, enumerate(AWKWARD_LINES), "number int, line string")
+    numbered = [(*row, number) for number, rows in enumerate(AWKWARD_LINES.values()) for row in rows]
+    assert_same_rows(jsonl.parse_lines(column, REVIEW_SCHEMA, "number"), numbered)
+
+    declare_raw_table(spark, "awkward_reviews", landing, REVIEW_SCHEMA)
+    streamed = append_rows(jsonl.parse_lines(arriving_lines(spark, landing), REVIEW_SCHEMA), str(tmp_path / "output"))
+    from_file = jsonl.read_feed(spark, path, REVIEW_SCHEMA)
+    for records in (from_file, streamed, spark.table("awkward_reviews").drop("upload_date")):
+        assert_same_rows(records, [row[:5] for row in numbered])
+    assert "Python" not in plan_of(from_file)
+
+
+def test_a_file_is_not_passed_over_because_of_its_name(spark, tmp_path):
+    names = ("a.jsonl", "_b c.jsonl", ".d.jsonl")
+    for name in (*names, "_SUCCESS"):
+        write_lines(tmp_path / "2024-06-01" / name, line())
+    folder = str(tmp_path / "2024-06-01")
+    for files in (jsonl.FeedFiles.at(spark, folder), jsonl.FeedFiles.landed(spark, [folder], "*")):
+        for listed in (files.lines(), files.listing()):
+            assert_same_rows(listed.select(jsonl.file_name(), jsonl.folder_date()), [(n, date(2024, 6, 1)) for n in names])
+    with pytest.raises(ValueError, match="_b c.jsonl"):
+        arriving_lines(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="_b c.jsonl"):
+        declare_raw_table(spark, "half_hidden_reviews", str(tmp_path), REVIEW_SCHEMA)
+
+
+def test_a_name_that_belongs_to_another_folder_is_refused(spark, tmp_path):
+    rows = frame(spark, [(1, date(2024, 7, 1))], "figure int, processing_date date")
+    for _ in range(2):
+        publish_summaries(rows, "taken_name", str(tmp_path / "one folder"), [date(2024, 7, 1)])
+    with pytest.raises(ValueError, match="lies in"):
+        publish_summaries(rows, "taken_name", str(tmp_path / "another"), [date(2024, 7, 1)])
+    assert not (tmp_path / "another").exists()
+
+
 def test_only_the_jsonl_files_directly_in_a_folder_are_read(spark, tmp_path):
     beside = ("a.jsonl", "a[1].jsonl", "b.json", "c.JSONL", "d.jsonl.tmp")
     below = ("sub/e.jsonl", "part=1/f.jsonl", "dir.jsonl/g.jsonl")
@@ -112,6 +197,12 @@ def test_each_field_has_at_most_one_violation(spark):
         line(rating="10.01", publishedAt='"2024-06-01"'): "rating:value,publishedAt:value",
         line(rating="1e999", publishedAt='"2023-02-29T00:00:00Z"'): "rating:value,publishedAt:value",
         line(publishedAt='"2024-06-01T10:00:00Z\\n"'): "publishedAt:value",
+        line(publishedAt='"2016-12-31T23:59:60Z"'): "",
+        line(publishedAt='"2016-12-31T18:59:60.5-05:00"'): "",
+        line(publishedAt='"2016-12-30T23:59:60Z"'): "publishedAt:value",
+        line(rating='{"a": 1, "a": [{"b": "}", "b": 2}]}'): "rating:type",
+        line(extra='[{"a": 1, "a": 2}]'): "extra_key",
+        line(extra='{"a": 1, "a": }'): "malformed",
         line(text=None, Text='"ok"', other="null"): "text:missing,extra_key",
     }
     assert violations(spark, expected) == expected

@@ -11,12 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reviewsieve.operators.matching import MergeRule
+from reviewsieve.operators.moderation import moderate
 from reviewsieve.queries.tables import TABLES
 from reviewsieve.settings import FeedSettings
+from reviewsieve.sources.word_lists import WordList
 from reviewsieve.streaming import routing, tracking
 from reviewsieve.streaming.files import arriving_rows
-from tests.helpers import assert_same_rows, at, frame, rows_of, word_list, write_lines
+from tests import brute_force as bf
+from tests.helpers import assert_same_rows, at, data_files, frame, plan_of, rows_of, word_list, write_lines
 
 UPLOADED = at("2024-06-10T08:00")
 
@@ -27,9 +29,9 @@ class Inbox:
         self.landing, self.output = str(folder / "landing"), str(folder / "output")
         os.mkdir(self.landing)
 
-    def land(self, *rows: tuple) -> None:
+    def land(self, *rows: tuple, files: int = 4) -> None:
         uploads = frame(self.spark, [(*row, UPLOADED) for row in rows], TABLES["reviews"])
-        uploads.write.mode("append").parquet(self.landing)
+        uploads.coalesce(files).write.mode("append").parquet(self.landing)
 
     def uploads(self):
         return arriving_rows(self.spark, self.landing, TABLES["reviews"])
@@ -94,9 +96,50 @@ def test_the_summary_ages_even_when_nothing_arrives(inbox, tmp_path):
         assert rows_of(summary.select("review_count", "oldest_age")) == [(1, age)]
 
 
-def test_a_list_too_large_for_a_stream_is_refused(spark, inbox):
-    with pytest.raises(ValueError, match="too large"):
-        tracking.track_abuse_bursts(inbox.uploads(), word_list(spark, "a", "b", max_inline_lines=1), inbox.output)
+AWKWARD_LISTS = {
+    "padded": ["yuck", " " * 101],
+    "long terms": ["yuck", "ab" * 250, *("z" * length for length in range(30, 400))],
+    "too large to inline": ["yuck", *(f"{number:064d}" for number in range(32_000))],
+}
+
+
+@pytest.mark.parametrize("name", AWKWARD_LISTS)
+def test_streams_moderate_by_any_list_as_a_batch_does(spark, inbox, tmp_path, name):
+    path = write_lines(tmp_path / "words.txt", *AWKWARD_LISTS[name])
+    texts = ["yuck", "yuck, said the two chefs", "AB" * 250 + "a", "z" * 777, f"{7:064d}", "fine", None]
+    inbox.land(*[(1, number, text, 5.0, at("2024-06-02")) for number, text in enumerate(texts)])
+    terms = bf.clean_terms(AWKWARD_LISTS[name])
+    kept = [(bf.masked(text, terms),) for text in texts if not bf.is_rejected(text, terms)]
+
+    routed = routing.moderate_arrivals(inbox.uploads(), path, inbox.output)
+    assert_same_rows(routed.where("route = 'processed'").select("text"), kept)
+    alerts = tracking.track_abuse_bursts(inbox.uploads(), WordList.read(spark, path), str(tmp_path / "alerts"), 1)
+    assert_same_rows(alerts.select("abusive_reviews"), [(len(texts) - len(kept) - 1,)] * 4)
+    joined = "Join" in plan_of(moderate(frame(spark, [(1, 1, "a", 1.0, None)]), WordList.read(spark, path)))
+    assert joined == (name == "too large to inline")
+
+
+def test_a_backlog_of_several_batches_reads_the_list_for_each(spark, inbox, monkeypatch):
+    for number in range(3):
+        inbox.land((1, number, "yuck", 5.0, None), files=1)
+    lists = [word_list(spark, "soup"), word_list(spark, "yuck"), word_list(spark, "soup")]
+    monkeypatch.setattr(WordList, "read", lambda *_: lists.pop())
+    uploads = arriving_rows(spark, inbox.landing, TABLES["reviews"], bytes_per_batch=1)
+    routed = routing.moderate_arrivals(uploads, inbox.landing, inbox.output)
+    assert_same_rows(routed.select("review_id", "outcome"), [(0, "kept"), (1, "offensive"), (2, "kept")])
+
+
+def test_a_batch_leaves_the_alerts_and_sightings_of_other_windows_unwritten(spark, inbox):
+    def alerts_after(*rows: tuple):
+        inbox.land(*rows)
+        return tracking.track_abuse_bursts(inbox.uploads(), word_list(spark, "yuck"), inbox.output)
+
+    alerts_after(*[(7, number, "yuck", 1.0, at("2024-01-31T23:00")) for number in (1, 2)])
+    before = data_files(Path(inbox.output, "alerts")) | data_files(Path(inbox.output, "sightings"))
+    alerts = alerts_after((7, 3, "yuck", 1.0, at("2024-02-01T13:00")), (8, 1, "yuck", 1.0, at("2024-06-01")))
+    assert before.items() < (data_files(Path(inbox.output, "alerts")) | data_files(Path(inbox.output, "sightings"))).items()
+    assert_same_rows(alerts.select("abusive_reviews"), [(2,), (2,), (2,), (3,)])
+    assert spark.read.parquet(f"{inbox.output}/alerts").count() == 5
 
 
 def test_arrivals_survive_a_failed_merge_and_old_files_are_not_read_again(spark, tmp_path, monkeypatch):
@@ -107,12 +150,12 @@ def test_arrivals_survive_a_failed_merge_and_old_files_are_not_read_again(spark,
         input_path=str(tmp_path / "landing"),
         word_list_path=write_lines(tmp_path / "words.txt", "yuck"),
         output_path=str(tmp_path / "output"),
-        merge_rule=MergeRule.LATEST,
     )
     land("a.jsonl", 1, "first")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(tracking, "curate_records", lambda *_: 1 / 0)
+        patch.setattr(tracking, "curate_lines", lambda *_: 1 / 0)
         tracking.curate_arrivals(spark, settings)
     land("a.jsonl", 1, "would win if the file were read again")
     land("2024-06-02/b.jsonl", 2, "second")
+    land("2024-06-02/c.jsonl", 1, "a lesser version, which comes later")
     assert_same_rows(tracking.curate_arrivals(spark, settings).read().select("text"), [("first",), ("second",)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -12,11 +13,10 @@ from reviewsieve.feed import Policy, Roles
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import maintenance
 from reviewsieve.plans.merge import merge_batch, merge_within_day_range
-from reviewsieve.sources import storage
+from reviewsieve.sources import changes, storage
 from reviewsieve.sources import table as table_module
-from reviewsieve.sources.partitions import overwrite_days
 from reviewsieve.sources.table import CuratedTable, UnfinishedRewrite
-from tests.helpers import assert_same_rows, at, data_files, frame, word_list
+from tests.helpers import assert_same_rows, at, data_files, frame, jobs_started, plan_of, rows_of, word_list
 
 MARCH_1, LATER_MARCH_1, MARCH_9 = at("2024-03-01T09:00"), at("2024-03-01T10:00"), at("2024-03-09T09:00")
 BYSTANDER = (9, 9, "bystander", 5.0, at("2024-05-05"))
@@ -55,6 +55,48 @@ def test_a_review_that_moves_leaves_no_row_behind_and_other_days_untouched(spark
     assert files_of(table, BYSTANDER_DAY) == before
 
 
+def test_an_insert_touches_no_file_and_an_update_only_the_one_that_holds_its_key(spark, make_table):
+    rows = [(1, number, "old", 5.0, MARCH_1) for number in range(4)]
+    table = make_table(rows[0])
+    untouched = files_of(table)
+    table.append(frame(spark, rows[1:3]))
+    before = files_of(table)
+    merge_batch(table, frame(spark, rows[3:]))
+    assert before.items() < files_of(table).items()
+
+    edited = (1, 1, "edited", 5.0, LATER_MARCH_1)
+    merge_batch(table, frame(spark, [edited]))
+    assert_same_rows(content(table), [rows[0], edited, *rows[2:]])
+    assert untouched.items() < files_of(table).items() and len(before.keys() - files_of(table).keys()) == 1
+    assert len(data_files(Path(table.output, "replaced"))) == 1
+
+
+def test_a_filter_on_files_is_applied_to_the_listing(spark, make_table):
+    stored = make_table((1, 1, "a", 5.0, MARCH_1), BYSTANDER).read_with_positions()
+    plan = plan_of(stored.where(changes.in_files(changes.files_of(stored)[:1])))
+    assert re.search(r"DataFilters: \[.*file_path", plan)
+
+
+def test_a_key_that_holds_most_of_the_table_is_merged_without_a_broadcast(spark, make_table):
+    table = make_table(*[(7, None, f"copy {number}", 5.0, MARCH_1) for number in range(3000)], BYSTANDER)
+    table.append(frame(spark, [(7, None, "undated", 5.0, None)] * 3000))
+    with storage.session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge_batch(table, frame(spark, [(7, None, "a late, older edit", 5.0, at("2020-01-01"))]), MergeRule.LATEST)
+    assert_same_rows(content(table), [(7, None, "copy 999", 5.0, MARCH_1), BYSTANDER])
+    assert storage.names_in(spark, table.path) == ["partition_date=2024-03-01", BYSTANDER_DAY]
+
+
+def test_a_named_table_shows_every_change(spark, make_table):
+    table = make_table((1, 1, "old", 5.0, MARCH_1), (2, 2, "outdated", 5.0, at("2020-01-01")), (3, 3, "a", 5.0, None))
+    table.name = storage.unique_name("curated")
+    table.register()
+    assert spark.table(table.name).count() == 3
+    merge_batch(table, frame(spark, [(1, 1, "moved", 5.0, MARCH_9), (3, 3, "b", 5.0, None)]))
+    maintenance.purge_outdated(table, date(2024, 7, 1))
+    assert_same_rows(spark.table(table.name).select("text", "partition_date"), [("moved", date(2024, 3, 9)), ("b", None)])
+    assert len(rows_of(spark.sql(f"SHOW PARTITIONS {table.name}"))) == 2 and table.read_discards().count() == 1
+
+
 @pytest.mark.parametrize(
     "rule, survivors",
     [
@@ -115,14 +157,13 @@ def test_a_range_merge_does_not_look_outside_the_batchs_days(spark, make_table):
 
 @pytest.fixture
 def crash_while_copying(monkeypatch):
-    """The worst moment to die: the old days are gone and the new ones are not in yet."""
+    """The worst moment to die: the old files are gone and the new ones are not in yet."""
 
-    def wipe_and_die(rows, folder, column, days, *_):
+    def die(_):
         monkeypatch.undo()
-        overwrite_days(rows.limit(0), folder, column, days)
         raise Crash
 
-    monkeypatch.setattr(table_module, "overwrite_days", wipe_and_die)
+    monkeypatch.setattr(changes.Change, "_move_in", die)
 
 
 @pytest.mark.parametrize("next_job", [merge_batch, CuratedTable.append])
@@ -136,21 +177,35 @@ def test_a_merge_that_dies_loses_nothing(spark, make_table, crash_while_copying,
     newcomer = (3, 3, "on a half-copied day", 5.0, MARCH_1)
     next_job(table, frame(spark, [newcomer]))
     assert_same_rows(content(table), [moved, neighbour, newcomer])
+    assert not any(name.endswith(".parquet") for name in data_files(Path(table.output, "pending")))
 
 
-def test_a_purge_that_dies_discards_each_row_once(make_table, crash_while_copying):
-    outdated = (1, 1, "old", 5.0, at("2021-06-30T23:59:59"))
+def test_a_purge_that_dies_discards_each_row_once(make_table, monkeypatch):
+    def move_one_and_die(spark, targets):
+        monkeypatch.undo()
+        storage.move(spark, *min(targets.items()))
+        raise Crash
+
+    monkeypatch.setattr(storage, "move_all", move_one_and_die)
+    outdated, ancient = (1, 1, "old", 5.0, at("2021-06-30T23:59:59")), (1, 1, "older", 5.0, at("2019-01-01"))
     staying = [(1, 2, "on the limit", 5.0, at("2021-07-01")), (1, 3, "undated", 5.0, None), BYSTANDER]
-    table = make_table(outdated, outdated, *staying)
+    table = make_table(outdated, outdated, ancient, *staying)
     before = files_of(table, BYSTANDER_DAY)
     with pytest.raises(Crash):
         maintenance.purge_outdated(table, date(2024, 7, 1))
     maintenance.purge_outdated(table, date(2024, 7, 1))
     assert_same_rows(content(table), staying)
-    assert_same_rows(table.read_discards(), [(*outdated, date(2021, 6, 30), "outdated")] * 2)
+    assert_same_rows(table.read_discards(), [(*row, row[4].date(), "outdated") for row in (outdated, outdated, ancient)])
     assert files_of(table, BYSTANDER_DAY) == before
 
 
+def test_a_purge_leaves_no_folder_behind_and_runs_no_job(spark, make_table):
+    table = make_table(BYSTANDER, *[(1, day, "old", 5.0, at(f"2020-01-{day}")) for day in range(10, 30)])
+    with jobs_started(spark) as jobs:
+        maintenance.purge_outdated(table, date(2024, 7, 1))
+    assert jobs == [] and storage.names_in(spark, table.path) == [BYSTANDER_DAY]
+
+
 def test_remoderation_masks_in_place_and_discards_the_original_text(spark, make_table):
     # "yuck" is a made-up insult.
     table = make_table((1, 1, "yuck, said the two chefs", 5.0, MARCH_1), (1, 2, "yuck", 5.0, MARCH_9), BYSTANDER)
@@ -199,7 +254,8 @@ def test_compaction_merges_files_once_and_keeps_every_row(spark, make_table):
 def test_a_heavy_day_gets_all_its_files_even_beyond_the_number_of_cores(spark, make_table):
     rows = [(1, 1, "same", 5.0, MARCH_1)] * 2000 + [(1, 2, "undated", None, None)] * 500 + [BYSTANDER] * 100
     table, wanted = make_table(*rows), {"2024-03-01": 20, None: 5, "2024-05-05": 1}
-    table.replace_days(table.read(), wanted, files_per_day=wanted)
+    with table.change() as change:
+        table.rewrite_days(change, wanted)
     files = {row.partition_date: row.files for row in table.files().collect()}
     assert files == {date(2024, 3, 1): 20, None: 5, date(2024, 5, 5): 1}
     assert_same_rows(content(table), rows)
@@ -208,8 +264,8 @@ def test_a_heavy_day_gets_all_its_files_even_beyond_the_number_of_cores(spark, m
 def test_compaction_leaves_the_table_alone_if_its_copy_differs(spark, make_table, monkeypatch):
     table = make_table(BYSTANDER)
     table.append(frame(spark, [BYSTANDER]))
-    before, write = files_of(table), storage.write_and_read
-    monkeypatch.setattr(storage, "write_and_read", lambda rows, path: write(rows.replace(5.0, 5.5), path))
+    before, deal = files_of(table), table_module.dealt_into_files
+    monkeypatch.setattr(table_module, "dealt_into_files", lambda *given: deal(*given).replace(5.0, 5.5))
     with pytest.raises(RuntimeError, match="differs"):
         maintenance.compact(table)
     assert files_of(table) == before and data_files(Path(table.output, "pending")) == {}
