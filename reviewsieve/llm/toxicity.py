@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.llm.frames import Workspace
-from reviewsieve.llm.words import Words, readable, words_by_slice
+from reviewsieve.llm.words import GOLDEN, Words, readable, words_by_slice
 
 # Words, pairs of words, and pairs with one word skipped, as offsets from the first word.
 GRAMS = ((0,), (0, 1), (0, 2))
+# A word also counts by its first bytes, so that what is learnt of one inflection carries over to the others.
+STEMS = (4, 6)
 _FILTER_SHIFT = np.uint64(64 - 22)
 _CONFIDENCE = 2.0
 
@@ -106,6 +108,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -35, 35)))
 
 
+def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, tuple[int, ...]]]:
+    """For each kind of feature its hash at every place, and the offsets of the words that it covers."""
+    yield from ((words.grams(offsets), offsets) for offsets in GRAMS)
+    yield from ((words.stems(length), (0,)) for length in STEMS)
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, most: int, id_column: str, text_column: str, label_column: str
 ) -> DataFrame:
@@ -122,8 +130,11 @@ def _admitted_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.n
     def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in words_by_slice(batch["text"]):
-                alone = (Words(hashes, words.bounds) for hashes in np.split(words.hashes, words.bounds[1:-1]))
-                once = [np.unique(np.concatenate([text.grams(offsets) for offsets in GRAMS])) for text in alone]
+                once = []
+                for hashes, offsets in _hashed_features(words):
+                    places = words.within_one_text(np.arange(len(hashes)), offsets)
+                    per_text = hashes[places] + words.text_of(places).view(np.uint64) * GOLDEN
+                    once.append(hashes[places[np.unique(per_text, return_index=True)[1]]])
                 features, texts = np.unique(np.concatenate(once), return_counts=True)
                 yield pa.record_batch({"feature": features.view(np.int64), "texts": texts})
 
@@ -205,8 +216,7 @@ class _FeatureTable:
     def present(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and the number of a feature in it, by text."""
         pairs = []
-        for offsets in GRAMS:
-            grams = words.grams(offsets)
+        for grams, offsets in _hashed_features(words):
             places = np.flatnonzero(self._possible[(grams >> _FILTER_SHIFT).view(np.int64)])
             places = words.within_one_text(places, offsets)
             numbers = np.minimum(np.searchsorted(self._features, grams[places]), len(self._features) - 1)

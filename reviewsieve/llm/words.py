@@ -19,9 +19,13 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uin
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end. Text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """The words of several texts, end to end. Text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``openings`` holds the first eight bytes of each word.
+    """
 
     hashes: np.ndarray
+    openings: np.ndarray
     bounds: np.ndarray
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
@@ -36,6 +40,10 @@ class Words(NamedTuple):
             combined += self.hashes[offset : offset + places]
         return combined
 
+    def stems(self, length: int) -> np.ndarray:
+        """A hash of each word's first ``length`` bytes, of eight at most."""
+        return scramble((self.openings & _LOW_BYTES[length]) * GOLDEN + np.uint64(length))
+
     def within_one_text(self, places: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
         return places[places + offsets[-1] < self.bounds[self.text_of(places) + 1]]
 
@@ -81,7 +89,7 @@ def hash_words(texts: pa.Array) -> Words:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     bounds = np.concatenate([[0], np.searchsorted(starts, ends)])
     if not len(starts):
-        return Words(np.empty(0, np.uint64), bounds)
+        return Words(np.empty(0, np.uint64), np.empty(0, np.uint64), bounds)
 
     # Words are read eight bytes at a time; the scrambled parts of a word add up to its hash.
     parts = (lengths + 7) >> 3
@@ -89,7 +97,8 @@ def hash_words(texts: pa.Array) -> Words:
     unaligned = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     values = unaligned[np.repeat(starts, parts) + skipped]
     values &= _LOW_BYTES[np.minimum(np.repeat(lengths, parts) - skipped, 8)]
-    return Words(np.add.reduceat(scramble(values + skipped.view(np.uint64) * GOLDEN), np.cumsum(parts) - parts), bounds)
+    firsts = np.cumsum(parts) - parts
+    return Words(np.add.reduceat(scramble(values + skipped.view(np.uint64) * GOLDEN), firsts), values[firsts], bounds)
 
 
 def _word_bytes(data: np.ndarray) -> np.ndarray:
