@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.functions.columns import with_computed
@@ -28,12 +28,6 @@ class Workspace(storage.Scratch):
         with storage.session_defaults(rows.sparkSession, cleanup):
             return super().save(rows)
 
-    def save_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-        """Also take aggregates of the rows while they are written."""
-        observation = Observation()
-        saved = self.save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-        return saved, observation.get
-
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""

@@ -1,0 +1,12 @@
+"""DuckDB statements of what some queries return, over a view named ``documents``. The tests compare the two."""
+
+EXACT_DUPLICATES = """
+WITH normalised AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(content) AS text_sha256
+FROM normalised
+WINDOW copies AS (PARTITION BY content)
+"""

@@ -92,13 +92,14 @@ def apply_edits(
 
     has_edits = F.size(edits) > 0
     inputs = (F.when(has_edits, value) for value in (readable(text_column), F.col("token_tree")))
-    result = F.col("_edited")
+    helper = storage.unique_name("edited")
+    result = F.col(helper)
     changes = {
         text_column: F.when(has_edits, result["text"]).otherwise(F.col(text_column)),
         "token_tree": F.when(has_edits, result["tree"]).otherwise(F.col("token_tree")),
         "reencoded_chars": F.coalesce(result["reencoded"], F.lit(0)),
     }
-    return _with_total(counted.withColumn("_edited", edited(*inputs, edits)).withColumns(changes).drop("_edited"))
+    return _with_total(counted.withColumn(helper, edited(*inputs, edits)).withColumns(changes).drop(helper))
 
 
 def _with_total(rows: DataFrame) -> DataFrame:
