@@ -7,10 +7,12 @@ permuted again (Gustedt, "Efficient sampling of random permutations", 2008). Onl
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from reviewsieve.llm.frames import block_count, literal_table, with_count_up_to,
 
 # The matrix is drawn in one place and broadcast, so there are never more blocks than keep it to this many counts.
 MOST_MATRIX_CELLS = 1 << 20
-_NEGLIGIBLE = 1e-18
+_DEVIATIONS = 10
 
 
 def shuffle_into_shards(
@@ -83,23 +85,16 @@ def communication_matrix(block_sizes: Sequence[int], shard_sizes: Sequence[int],
 def draw_hypergeometric(marked: int, others: int, draws: int, rng: random.Random) -> int:
     """How many marked items are among ``draws`` taken without replacement, for populations of any size.
 
-    The probabilities are built outwards from the mode by their ratios, until a double can no longer tell them from 0.
+    The probabilities are built from their ratios, over the counts that a double can tell from impossible ones.
     """
-    mode = (draws + 1) * (marked + 1) // (marked + others + 2)
-
-    def ratio_to_next(count: int) -> float:
-        return (marked - count) * (draws - count) / ((count + 1) * (others - draws + count + 1))
-
-    weights = {mode: 1.0}
-    for count in range(mode, min(marked, draws)):
-        weights[count + 1] = weights[count] * ratio_to_next(count)
-        if weights[count + 1] < _NEGLIGIBLE:
-            break
-    for count in range(mode, max(0, draws - others), -1):
-        weights[count - 1] = weights[count] / ratio_to_next(count - 1)
-        if weights[count - 1] < _NEGLIGIBLE:
-            break
-    return rng.choices(list(weights), list(weights.values()))[0]
+    mean = draws * marked / max(marked + others, 1)
+    reach = _DEVIATIONS * (math.sqrt(mean) + 3)
+    lowest, highest = max(draws - others, int(mean - reach), 0), min(marked, draws, int(mean + reach))
+    counts = np.arange(lowest, highest, dtype=float)
+    ratios = (marked - counts) * (draws - counts) / ((counts + 1) * (others - draws + counts + 1))
+    logarithms = np.concatenate([[0.0], np.cumsum(np.log(ratios))])
+    cumulative = np.cumsum(np.exp(logarithms - logarithms.max()))
+    return lowest + int(np.searchsorted(cumulative, rng.random() * cumulative[-1]))
 
 
 def _permuted_in_blocks(rows: DataFrame, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from reviewsieve.llm import queries, reference_sql
+from reviewsieve.llm import queries, queries_sql
 from reviewsieve.llm.exact_copies import group_exact_copies
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose
@@ -27,7 +27,7 @@ def by_brute_force(rows: list[tuple], best) -> list[tuple]:
 def test_the_query_matches_its_sql(spark, larger_sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{larger_sample_dir}/documents.parquet'")
-        expected = pa.table(connection.sql(reference_sql.EXACT_DUPLICATES))
+        expected = pa.table(connection.sql(queries_sql.EXACT_DUPLICATES))
     result = queries.exact_duplicates(spark, larger_sample_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, rows_of(expected))
