@@ -34,9 +34,9 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def row_key(id_column: str, text_column: str) -> Column:
+def row_key(id_column: str, *content: str) -> Column:
     """16 bytes that stand for a document, and tell apart different texts under a repeated or null id."""
-    return F.unhex(F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.xxhash64(text_column).cast("string"))))
+    return F.unhex(F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.xxhash64(*content).cast("string"))))
 
 
 def literal_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:

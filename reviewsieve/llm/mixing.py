@@ -27,18 +27,20 @@ class Mix:
     ``documents`` has a row per input row: ``key``, ``doc_id``, ``source``, ``size`` in words, ``source_size``, the
     source's ``target`` in words, and ``copies``, the number of times that the row is drawn. ``draws`` has a row per
     draw: ``key``, ``doc_id``, ``source``, ``size``, ``epoch`` from 0, ``time`` from 0 to 1, and ``position``, the
-    number of words before it in training order. Both also have ``offset``, which with ``key`` tells repeated rows apart.
+    number of words before it in training order. Both also have ``offset``, which tells repeated rows apart.
     """
 
     documents: DataFrame
     draws: DataFrame
-    id_column: str
-    text_column: str
+    key: Column
 
     def arrange(self, docs: DataFrame) -> DataFrame:
-        """The planned ``docs`` with their own columns, once per draw, range-sorted into training order."""
-        key = row_key(self.id_column, self.text_column)
-        rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+        """The planned ``docs`` with their own columns, once per draw, range-sorted into training order.
+
+        Of rows that agree in id, text and source, one stands for all, and always the same one.
+        """
+        rows = docs.select(self.key.alias("key"), F.struct("*").alias("row"))
+        rows = rows.groupBy("key").agg(F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
         drawn = rows.join(self.draws.select("key", "position"), "key")
         return drawn.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
@@ -79,10 +81,10 @@ def plan_mix(
     Null is a source like any other, and one without a schedule is not drawn. A null text has no words. Repeated
     rows are separate documents. No rows give an empty mix. Further columns are ignored.
     """
-    workspace = Workspace(docs.sparkSession, "mix")
+    workspace, key = Workspace(docs.sparkSession, "mix"), row_key(id_column, text_column, source_column)
     sized, measured = workspace.save_and_measure(
         docs.select(
-            row_key(id_column, text_column).alias("key"),
+            key.alias("key"),
             F.col(id_column).alias("doc_id"),
             F.struct(F.col(source_column).alias("source")).alias("group"),
             word_count(text_column).alias("size"),
@@ -104,8 +106,7 @@ def plan_mix(
     return Mix(
         queued.select(*columns, "source_size", "target", "copies"),
         draws.select(*columns, "epoch", "time", "position"),
-        id_column,
-        text_column,
+        key,
     )
 
 
