@@ -37,7 +37,7 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
-    """The best ``branches`` paths of each tree: ``conv_id``, ``rank``, ``leaf_id``, ``score``, ``text``, ``loss_spans``.
+    """Each tree's best paths as ``conv_id``, ``rank``, ``leaf_id``, ``score``, ``text`` and ``loss_spans``.
 
     ``messages`` have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; further columns
     are ignored. Paths are ranked by their mean score, then the longer first, then by leaf id. A turn is written as
@@ -57,7 +57,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
     chosen = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= branches)
 
-    path = chosen.select("tree", "rank", F.col("node").alias("leaf_id"), "score", "node", F.col("length").alias("depth"))
+    path = chosen.withColumns({"leaf_id": F.col("node"), "depth": F.col("length")})
+    path = path.select("tree", "rank", "leaf_id", "score", "node", "depth")
     for level, jump in reversed(list(enumerate(jumps))):
         path = _with_ancestors(path, jump, 1 << level)
     return _formatted(path.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]), trained_role)

@@ -1,7 +1,7 @@
-"""The operators with production settings, over a folder of Parquet tables. Each function takes the session and the folder.
+"""The operators with production settings, over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text) and ``labels``
-(doc_id, toxic). The results are reports of one row per document, with digests in place of texts.
+(doc_id, toxic). The functions of a session and that folder report one row per document, with digests for texts.
 """
 
 from __future__ import annotations
@@ -117,7 +117,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, and the training positions at which it is read."""
     mix = curriculum_mix(load(spark, data_dir, "documents"))
     drawn = mix.draws.groupBy("key", "offset").agg(
-        F.sum("size").alias("taken"), F.min("position").alias("first_position"), F.max("position").alias("last_position")
+        F.sum("size").alias("taken"),
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
     )
     return mix.documents.join(drawn, ["key", "offset"], "left").select(
         "doc_id",

@@ -35,7 +35,7 @@ _LONG_TEXT = 10_000
 
 
 def read_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The merge ranks in a ``tiktoken`` file, by default the 50k one in ``TOKENIZER_DIR``, sent to the executors once."""
+    """The merge ranks in a ``tiktoken`` file, by default the 50k one in ``TOKENIZER_DIR``, as a broadcast."""
     path = path or "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     lines = map(str.split, storage.read_document(spark, path).splitlines())
     return spark.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in lines})

@@ -68,7 +68,8 @@ def test_orphans_are_roots_and_cycles_are_left_out(spark):
 
 
 def test_control_strings_nulls_ties_and_repeats_survive_the_round_trip(spark):
-    turns = [(1, at, ("user", "assistant")[at % 2], text, "") for at, text in enumerate(t for t in HOSTILE for _ in "ab")]
+    spoken = [(role, text) for text in HOSTILE for role in ("user", "assistant")]
+    turns = [(1, at, role, text, "") for at, (role, text) in enumerate(spoken)]
     turns += [(2, 0, "assistant", "tie", ""), (2, 0, "user", None, ""), (2, 1, 'a">\n+b', "twice", "")]
     turns += [turns[-1], (2, None, None, "long " * 100_000, "")]
     rows = frame(spark, turns, TURN_DDL)

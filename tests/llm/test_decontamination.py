@@ -80,4 +80,5 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, larger_
     texts = {doc_id: " ".join(words_of(text)) for doc_id, text, *_ in read_table(larger_sample_dir, "documents")}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert any(flag for _, flag in expected)
-    assert_same_rows(queries.benchmark_contamination(spark, larger_sample_dir).select("doc_id", "contaminated"), expected)
+    report = queries.benchmark_contamination(spark, larger_sample_dir)
+    assert_same_rows(report.select("doc_id", "contaminated"), expected)

@@ -75,7 +75,8 @@ NOTICES = [
 @pytest.mark.parametrize("rows", [ODD_ROWS + NOTICES, []])
 def test_odd_rows_and_reworded_notices(spark, rows):
     expected = [(row[0], *by_brute_force(row[1], TEMPLATES)) for row in rows]
-    assert not rows or [{finding[2] for finding in row[2]} for row in expected[-3:]] == [{"mit", "cc-by-nc"}, set(), {"bsd"}]
+    labels = [{finding[2] for finding in row[2]} for row in expected[-3:]]
+    assert not rows or labels == [{"mit", "cc-by-nc"}, set(), {"bsd"}]
     assert_same_rows(scanned(scan_licenses(documents(spark, rows))), expected)
 
 

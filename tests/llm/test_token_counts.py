@@ -9,9 +9,9 @@ from reviewsieve.llm.token_counts import apply_edits, attach_edits, count_tokens
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
-SCRAPS = ["the", "ing", "'s", "'", "l", "42", " ", " ", "  ", "\n", "\n\n", "\t", " ", "\x1c", "é", "中", "😋", "?!"]
+SCRAPS = ["the", "ing", "'s", "'", "l", "42", " ", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\x1c", "é", "中", "😋", "?!"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def vocabulary(spark):
 @pytest.fixture(scope="module")
 def tokens(vocabulary):
     """Encodes a text in one piece."""
-    encoding = tiktoken.Encoding("whole", pat_str=PUBLISHED_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
+    encoding = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
@@ -46,7 +46,8 @@ def test_counts_follow_random_edits_twice_over(spark, vocabulary, tokens):
         original = text = scraps(60)
         edits = []
         for _ in range(rng.randint(0, 8)):
-            start, length, new = rng.randint(0, len(text)), rng.choice([0, 1, 2, 9, 999]), scraps(rng.choice([1, 3, 50]))
+            start, length = rng.randint(0, len(text)), rng.choice([0, 1, 2, 9, 999])
+            new = scraps(rng.choice([1, 3, 50]))
             edits.append({"start": start, "length": length, "replacement": new})
             text = text[:start] + new + text[start + length :]
         rows.append((doc_id, original, edits[:3], edits[3:]))
