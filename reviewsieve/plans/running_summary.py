@@ -95,7 +95,8 @@ class RunningSummary:
             return self._as_stored(latest_per_key(changes, roles), generation)
 
         stored = self._versions_before(generation).withColumn(FILE, F.col("_metadata.file_path"))
-        current = stored.groupBy(*key).agg(F.max(F.struct("generation", roles.time, "digest", "share", FILE)).alias("old"))
+        narrow = F.struct("generation", roles.time, "digest", "share", FILE)
+        current = stored.groupBy(*key).agg(F.max(narrow).alias("old"))
         incoming = scratch.save(latest_per_key(changes, roles))
         paired = join_on_key(incoming, join_on_key(current, incoming.select(*key), key, "left_semi"), key, "left")
 

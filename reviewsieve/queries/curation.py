@@ -216,7 +216,8 @@ def replay_after_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = replay.settings(strict=True)
     table = curate(spark, settings)
     values = F.struct(*RAW_REVIEWS.version_columns(table.columns))
-    before = storage.write_and_read(table.read().select(*RAW_REVIEWS.key, values.alias("before")), replay.path("before"))
+    before = table.read().select(*RAW_REVIEWS.key, values.alias("before"))
+    before = storage.write_and_read(before, replay.path("before"))
 
     strict_curation(table, settings.overridden(record_schema="bundled:review_with_app_version")).replay()
     kind = F.when(F.col("before").isNull(), "added").when(differs("before", values), "replaced").otherwise("unchanged")

@@ -68,7 +68,8 @@ class Change:
         """
         files = files_of(leaving)
         self.retire(files)
-        return stored.where(in_files(files)).join(leaving.select(POSITION), POSITION, "left_anti").select(*stored.columns)
+        staying = stored.where(in_files(files)).join(leaving.select(POSITION), POSITION, "left_anti")
+        return staying.select(*stored.columns)
 
     def __enter__(self) -> Change:
         return self

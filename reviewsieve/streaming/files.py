@@ -31,7 +31,7 @@ def arriving_rows(
 def arriving_lines(
     spark: SparkSession, landing: str, files: str = jsonl.FEED_FILES, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Each unparsed ``line`` that lands under ``landing``, with its ``source_file`` and its folder's ``upload_date``."""
+    """Each unparsed ``line`` that lands under ``landing``, with its ``source_file`` and ``upload_date``."""
     if hidden := jsonl.hidden_files(spark, [landing, *jsonl.upload_folders(spark, landing)], files):
         raise ValueError(f"a stream cannot see files whose names begin with _ or a dot; rename {', '.join(hidden)}")
     reader = _reader(spark, bytes_per_batch).schema("line string").options(pathGlobFilter=files, lineSep="\n")

@@ -122,7 +122,6 @@ def track_abuse_bursts(
     """
     spark, entity, time = reviews.sparkSession, roles.entity, roles.time
     seen_columns = list(dict.fromkeys([entity, *roles.key, time]))
-    figures = ("abusive_reviews", "last_published_at")
 
     def month(instant: str) -> Column:
         return F.trunc(utc_day(instant), "month")
@@ -130,6 +129,12 @@ def track_abuse_bursts(
     def in_windows(sightings: DataFrame) -> DataFrame:
         return sightings.withColumn("window", F.window(time, window, slide))
 
+    def alerts(sightings: DataFrame) -> DataFrame:
+        windows = sightings.groupBy(entity, F.col("window.start").alias("window_start")).agg(
+            F.count_distinct(*roles.key).alias("abusive_reviews"), F.max(time).alias("last_published_at")
+        )
+        return windows.where(F.col("abusive_reviews") >= min_reviews)
+
     def update(batch: DataFrame, change: Change) -> None:
         judged = moderate(batch.where(~any_null(seen_columns)), word_list, policy, roles.text)
         sighted = judged.where(F.col("verdict") == OFFENSIVE).select(*seen_columns).distinct()
@@ -141,13 +146,10 @@ def track_abuse_bursts(
             stored = storage.read_folder(spark, storage.join(output, "sightings"), sighted.schema)
             stored = stored.where(on_days("month", months))
             write_by_day(sighted.join(stored, seen_columns, "left_anti"), change.path("sightings"), "month")
-
             counted = in_windows(stored.union(sighted)).join(touched, [entity, "window"], "left_semi")
-            counted.groupBy(entity, F.col("window.start").alias("window_start")).agg(
-                F.count_distinct(*roles.key).alias(figures[0]), F.max(time).alias(figures[1])
-            ).where(F.col(figures[0]) >= min_reviews).write.parquet(change.path("alerts"))
+            alerts(counted).write.parquet(change.path("alerts"))
 
     hand_over_once(reviews, output, update)
-    schema = f"{reviews.select(entity).schema.toDDL()}, window_start timestamp, {figures[0]} long, {figures[1]} timestamp"
-    alerts = storage.read_folder(spark, storage.join(output, "alerts"), schema)
-    return alerts.groupBy(entity, "window_start").agg(*(F.max(name).alias(name) for name in figures))
+    schema = alerts(in_windows(no_rows(spark, reviews.schema))).schema
+    raised = storage.read_folder(spark, storage.join(output, "alerts"), schema)
+    return raised.groupBy(*schema.names[:2]).agg(*(F.max(name).alias(name) for name in schema.names[2:]))

@@ -110,6 +110,12 @@ UPLOAD_DATES += [date(2024, 6, 28), date(2024, 6, 29), date(2024, 7, 2)]
 
 ODD_LINES = ["", "   ", "\t", "{}", "[]", "null", "7", '"text"', "plain text"]
 ODD_LINES += ['{"restaurantId": 1, "text": "cut', "{'a': 1}"]
+_SOUND = '{"restaurantId": 3, "reviewId": 4, "text": "sound", "rating": 7.5, "publishedAt": "2024-06-01T10:00:00Z"}'
+ODD_LINES += [f"[{_SOUND}, 5, {_SOUND}]", f"[{_SOUND}, null]", f"{_SOUND} x", _SOUND * 2, _SOUND.replace("7.5", "NaN")]
+ODD_LINES += [_SOUND.replace("}", ending) for ending in (', "rating": "x"}', ', "more": {"a": 1, "a": 2}}')]
+ODD_LINES += [_SOUND.replace("7.5", '"+INF"'), _SOUND.replace('"2024-06-01T10:00:00Z"', "9" * 17)]
+ODD_LINES += [_SOUND.replace("00Z", ending) for ending in ("00.1234567891Z", "00+19:30")]
+ODD_LINES += [_SOUND.replace("}", f', "appVersion": {value}}}').replace("sound", "sounder") for value in ('"1.2"', 1.2)]
 ODD_NUMBERS = ["null", '"5"', "5.0", "5.50", "1e1", "true", "[7, 8]", '{"a": 1}', '"NaN"', "-1"]
 ODD_NUMBERS += [str(2**63), str(2**63 - 1)]
 ODD_TIMES = ["null", "1719195889", "1.5", '"2024-06-03"', '"2024-06-03T08:00:00"', '"2024-06-03T08:00Z"', '"last week"']

@@ -225,7 +225,8 @@ def test_a_replay_recovers_lines_once_and_never_an_older_version(spark, settings
     widened = settings.overridden(strict=True, record_schema="bundled:review_with_app_version")
     strict_curation(table, widened).replay()
     expected = [("stays", "kept"), ("newer", "kept"), ("older", "superseded"), ("replaced", "superseded")]
-    assert_same_rows(outcomes(spark, widened), [*expected, ("broken", "malformed"), (wrong, "invalid"), (rude, "offensive")])
+    expected += [("broken", "malformed"), (wrong, "invalid"), (rude, "offensive")]
+    assert_same_rows(outcomes(spark, widened), expected)
     before = data_files(table.output)
     strict_curation(table, widened).replay()
     assert data_files(table.output) == before
@@ -234,7 +235,8 @@ def test_a_replay_recovers_lines_once_and_never_an_older_version(spark, settings
 def test_the_strict_flag_gives_a_summary_of_whole_numbers(spark, settings):
     land(settings, "a.jsonl", review(1, "yucky is one in six words"), review(2, "so", "2024-06-02T00:00:00Z"))
     paths = ["--input", settings.input_path, "--inappropriate_words", settings.word_list_path]
-    cli.main([*paths, "--output", settings.output_path, "--aggregations", settings.summary_path, "--strict", "--as_of", "2024-07-01"])
+    paths += ["--output", settings.output_path, "--aggregations", settings.summary_path]
+    cli.main([*paths, "--strict", "--as_of", "2024-07-01"])
     written = spark.read.text(f"{settings.summary_path}/2024-07-01_review_agg.jsonl").first()[0]
     assert '"averageReviewLength":14,"reviewAge":{"oldest":30,"newest":29,"average":30}' in written
 

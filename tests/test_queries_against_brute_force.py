@@ -287,7 +287,7 @@ def test_replay_after_schema_change(spark, data_dir):
     lines = {line[0]: without_app_version(line[-1]) for line in read_table(data_dir, "review_lines")}
     before = {row[:2]: row for row in strict(data_dir)[1]}
     expected = [
-        (*row, bf.day_of(row), "added" if row[:2] not in before else "unchanged" if before[row[:2]] == row else "replaced")
+        (*row, bf.day_of(row), {None: "added", row: "unchanged"}.get(before.get(row[:2]), "replaced"))
         for row in bf.strict_outcomes(lines, terms(data_dir))[1]
     ]
     assert_same_rows(curation.replay_after_schema_change(spark, data_dir), expected)

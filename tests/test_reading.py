@@ -128,7 +128,8 @@ def test_a_file_is_not_passed_over_because_of_its_name(spark, tmp_path):
     folder = str(tmp_path / "2024-06-01")
     for files in (jsonl.FeedFiles.at(spark, folder), jsonl.FeedFiles.landed(spark, [folder], "*")):
         for listed in (files.lines(), files.listing()):
-            assert_same_rows(listed.select(jsonl.file_name(), jsonl.folder_date()), [(n, date(2024, 6, 1)) for n in names])
+            found = listed.select(jsonl.file_name(), jsonl.folder_date())
+            assert_same_rows(found, [(name, date(2024, 6, 1)) for name in names])
     with pytest.raises(ValueError, match="_b c.jsonl"):
         arriving_lines(spark, str(tmp_path))
     with pytest.raises(ValueError, match="_b c.jsonl"):

@@ -134,10 +134,13 @@ def test_a_batch_leaves_the_alerts_and_sightings_of_other_windows_unwritten(spar
         inbox.land(*rows)
         return tracking.track_abuse_bursts(inbox.uploads(), word_list(spark, "yuck"), inbox.output)
 
+    def written() -> dict[str, int]:
+        return data_files(Path(inbox.output, "alerts")) | data_files(Path(inbox.output, "sightings"))
+
     alerts_after(*[(7, number, "yuck", 1.0, at("2024-01-31T23:00")) for number in (1, 2)])
-    before = data_files(Path(inbox.output, "alerts")) | data_files(Path(inbox.output, "sightings"))
+    before = written()
     alerts = alerts_after((7, 3, "yuck", 1.0, at("2024-02-01T13:00")), (8, 1, "yuck", 1.0, at("2024-06-01")))
-    assert before.items() < (data_files(Path(inbox.output, "alerts")) | data_files(Path(inbox.output, "sightings"))).items()
+    assert before.items() < written().items()
     assert_same_rows(alerts.select("abusive_reviews"), [(2,), (2,), (2,), (3,)])
     assert spark.read.parquet(f"{inbox.output}/alerts").count() == 5
 

@@ -93,7 +93,8 @@ def test_a_named_table_shows_every_change(spark, make_table):
     assert spark.table(table.name).count() == 3
     merge_batch(table, frame(spark, [(1, 1, "moved", 5.0, MARCH_9), (3, 3, "b", 5.0, None)]))
     maintenance.purge_outdated(table, date(2024, 7, 1))
-    assert_same_rows(spark.table(table.name).select("text", "partition_date"), [("moved", date(2024, 3, 9)), ("b", None)])
+    by_name = spark.table(table.name).select("text", "partition_date")
+    assert_same_rows(by_name, [("moved", date(2024, 3, 9)), ("b", None)])
     assert len(rows_of(spark.sql(f"SHOW PARTITIONS {table.name}"))) == 2 and table.read_discards().count() == 1
 
 
@@ -195,7 +196,8 @@ def test_a_purge_that_dies_discards_each_row_once(make_table, monkeypatch):
         maintenance.purge_outdated(table, date(2024, 7, 1))
     maintenance.purge_outdated(table, date(2024, 7, 1))
     assert_same_rows(content(table), staying)
-    assert_same_rows(table.read_discards(), [(*row, row[4].date(), "outdated") for row in (outdated, outdated, ancient)])
+    removed = [(*row, row[4].date(), "outdated") for row in (outdated, outdated, ancient)]
+    assert_same_rows(table.read_discards(), removed)
     assert files_of(table, BYSTANDER_DAY) == before
 
 
