@@ -96,8 +96,10 @@ def train_toxicity(
         )
         base_rate = (counted["toxic"] + 0.01) / (counted["rows"] + 1)
         features, in_toxic = _admitted_features(examples, training.most_features)
+        values = _feature_values(examples, features, in_toxic, base_rate)
+        # Most of a text's features count for nothing. Without them, what each epoch shuffles is small.
+        features, values = features[values > 0], values[values > 0]
         vectors = workspace.save(examples.select("lot", "label", _feature_numbers(features).alias("features")))
-        values = _feature_values(vectors, in_toxic, base_rate)
         weights = _fit(vectors, values, training, tasks=-(-counted["rows"] // training.examples_per_task))
 
     weights, bias = weights[:-1] * values, weights[-1] if counted["rows"] else np.log(base_rate)
@@ -161,14 +163,23 @@ def _feature_numbers(features: np.ndarray) -> Column:
     return numbers("text")
 
 
-def _feature_values(vectors: DataFrame, in_toxic: np.ndarray, base_rate: float) -> np.ndarray:
+def _feature_values(examples: DataFrame, features: np.ndarray, in_toxic: np.ndarray, base_rate: float) -> np.ndarray:
     """What a feature counts for, 0 to 1: how far the share of toxic texts among its own is surely above the base rate.
 
     The hundreds of everyday words in a text would otherwise drown the few that matter. The bound is Wilson's.
     """
-    uses = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
-    texts = np.ones(len(in_toxic))
-    texts[uses["feature"].to_numpy()] = uses["count"].to_numpy()
+
+    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, counts = _FeatureTable(features), np.zeros(len(features), dtype=np.int64)
+        for batch in batches:
+            for _, words in words_by_slice(batch["text"]):
+                counts += np.bincount(table.present(words)[1], minlength=len(features))
+        yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
+
+    counts = examples.select("text").mapInArrow(counts_of, "feature long, texts long")
+    uses = counts.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
+    texts = np.ones(len(features))
+    texts[uses["feature"].to_numpy()] = uses["texts"].to_numpy()
     share, slack = in_toxic / texts, _CONFIDENCE**2 / texts
     lowest = (share + slack / 2 - np.sqrt(slack * share * (1 - share) + slack**2 / 4)) / (1 + slack)
     return np.maximum(lowest - base_rate, 0) / (1 - base_rate)
@@ -185,7 +196,6 @@ def _fit(vectors: DataFrame, values: np.ndarray, training: Training, tasks: int)
         examples = examples.sort_by("lot")
         for label, numbers in zip(examples["label"].to_pylist(), examples["features"]):
             active = np.append(numbers.values.to_numpy(), len(values) - 1)
-            active = active[values[active] > 0]
             weights, x, seen = training.weights(z[active], n[active], l1[active]), values[active], n[active]
             gradient = (_sigmoid(weights @ x) - label) * x
             n[active] = seen + gradient**2
