@@ -8,7 +8,7 @@ filters (Xiao et al., "Efficient similarity joins for near duplicate detection",
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.functions.columns import with_computed
-from reviewsieve.llm.frames import Workspace, literal_table, lower_ascii, row_key
+from reviewsieve.llm.frames import Workspace, literal_table, row_key
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but the letters and digits separates words.
+_SEPARATORS = "".join(letter for letter in map(chr, range(128)) if not letter.isalnum())
+_TO_SPACED_LOWER_CASE = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Template:
 
     @property
     def words(self) -> list[str]:
-        return re.findall(WORD, self.text.encode().lower().decode())
+        return [word for word in self.text.translate(str.maketrans(*_TO_SPACED_LOWER_CASE)).split(" ") if word]
 
 
 # Short names of licenses, and the standard wording of their notices.
@@ -47,7 +49,8 @@ TEMPLATES = (
     ),
     Template(
         "apache-2",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
+        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
+        "with the License",
     ),
     Template(
         "bsd",
@@ -81,19 +84,19 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    spark = docs.sparkSession
-    text = lower_ascii(F.coalesce(text_column, F.lit("")))
-    rows = docs.select(F.col(id_column).alias("doc_id"), row_key(id_column, text_column).alias("key"), text.alias("text"))
-    rows = with_computed(rows, words=F.regexp_extract_all("text", F.lit(WORD), 0)).drop("text")
+    vocabulary = sorted({word for template in templates for word in template.words})
+    # The texts are split once. No word outside the templates can add to an overlap, so only its place is kept.
+    known = F.transform(_words(text_column), lambda word: F.when(word.isin(vocabulary), word).otherwise(""))
+    key = row_key(id_column, text_column)
+    rows = docs.select(F.col(id_column).alias("doc_id"), key.alias("key"), known.alias("words"))
+    scanned = Workspace(docs.sparkSession, "licenses").save(
+        rows.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), "words")
+    )
 
-    rank = _ranks_by_frequency(rows, sorted({word for template in templates for word in template.words}))
+    rank = _ranks_by_frequency(scanned, vocabulary)
     index = _prefix_index(templates, rank, threshold, stride)
     probed = _blocks_with_any(F.col("words"), sorted({entry["word"] for entry in index}), stride)
-    scanned = Workspace(spark, "licenses").save(
-        rows.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), probed.alias("blocks"))
-    )
-
-    blocks = scanned.select("key", F.inline("blocks"))
+    blocks = scanned.select("key", F.inline(probed))
     found = _findings(_similar_blocks(blocks, index, rank), stride)
     per_document = found.groupBy("key").agg(F.sort_array(F.collect_set("finding")).alias("findings"))
     return scanned.join(per_document, "key", "left").select(
@@ -101,9 +104,14 @@ def scan_licenses(
     )
 
 
+def _words(text: str) -> Column:
+    spaced = F.translate(F.coalesce(text, F.lit("")), *_TO_SPACED_LOWER_CASE)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _ranks_by_frequency(rows: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """The templates' words from rare to frequent in the corpus. No other word can add to an overlap."""
-    uses = rows.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary))
+    """The templates' words from rare to frequent in the corpus."""
+    uses = rows.select(F.explode(F.array_remove("words", "")).alias("word"))
     counts = dict(uses.groupBy("word").count().collect())
     return {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: counts.get(word, 0)))}
 
@@ -132,11 +140,15 @@ def _prefix_index(templates: Sequence[Template], rank: dict[str, int], threshold
 
 def _blocks_with_any(words: Column, prefix_words: list[str], stride: int) -> Column:
     """The blocks that hold a word of some template's prefix; the prefix filter rules out all others."""
+
+    def both_blocks(start: Column) -> Column:
+        return F.array(F.greatest(start - stride, F.lit(0)), start)
+
+    def block(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice(words, start + 1, 2 * stride).alias("words"))
+
     strides = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(prefix_words), at - at % stride)))
-    starts = F.flatten(F.transform(F.array_distinct(strides), lambda at: F.array(F.greatest(at - stride, F.lit(0)), at)))
-    return F.transform(
-        F.array_distinct(starts), lambda at: F.struct(at.alias("start"), F.slice(words, at + 1, 2 * stride).alias("words"))
-    )
+    return F.transform(F.array_distinct(F.flatten(F.transform(strides, both_blocks))), block)
 
 
 def _similar_blocks(blocks: DataFrame, index: list[dict], rank: dict[str, int]) -> DataFrame:
@@ -147,7 +159,7 @@ def _similar_blocks(blocks: DataFrame, index: list[dict], rank: dict[str, int])
         "label string, phrase array<string>, template array<int>, needed int, token int, template_place int",
     )
     vocabulary = F.lit(list(rank)).cast("array<string>")
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(list(rank))))
+    known = F.array_distinct(F.array_remove("words", ""))
     tokens = F.sort_array(F.transform(known, lambda word: (F.array_position(vocabulary, word) - 1).cast("int")))
     probes = with_computed(blocks, tokens=tokens).select("*", F.posexplode("tokens").alias("block_place", "token"))
 
@@ -166,9 +178,8 @@ def _similar_blocks(blocks: DataFrame, index: list[dict], rank: dict[str, int])
 def _findings(similar: DataFrame, stride: int) -> DataFrame:
     """A matched block is a finding. For a phrase, the places where it starts in the block's first half are."""
     is_phrase = F.col("phrase").isNotNull()
-    places = F.filter(
-        F.sequence(F.lit(0), F.lit(stride - 1)), lambda at: F.slice("words", at + 1, F.size("phrase")) == F.col("phrase")
-    )
+    first_half = F.sequence(F.lit(0), F.lit(stride - 1))
+    places = F.filter(first_half, lambda at: F.slice("words", at + 1, F.size("phrase")) == F.col("phrase"))
     placed = similar.select("*", F.explode(F.when(is_phrase, places).otherwise(F.array(F.lit(0)))).alias("offset"))
     start = (F.col("start") + F.col("offset")).cast("long")
     stop = start + F.size(F.coalesce("phrase", "words"))
