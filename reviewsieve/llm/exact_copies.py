@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.functions.columns import differs, with_computed
-from reviewsieve.llm.frames import Workspace, block_count, lower_ascii, with_range
+from reviewsieve.llm.frames import Workspace, block_count, filter_by_id, lower_ascii, with_range
 
 LEADING_BYTES = 32
 _FEWEST_RANGES = 1024
@@ -57,6 +57,11 @@ def group_exact_copies(
     )
 
 
+def drop_exact_copies(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The documents that ``groups`` keeps, with all their columns. Rows that share an id stay or go together."""
+    return filter_by_id(docs, groups.where("kept").select("doc_id"), id_column, "left_semi")
+
+
 def _runs_in_ranges(rows: DataFrame, best: Callable) -> DataFrame:
     """Number each range's runs of equal texts. Only a range's first and last row keep their text."""
     in_order = Window.partitionBy("range").orderBy("head", "content", "doc_id")

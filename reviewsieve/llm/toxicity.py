@@ -119,7 +119,8 @@ def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, tuple[int, ...]
 def _examples(
     docs: DataFrame, labels: DataFrame, most: int, id_column: str, text_column: str, label_column: str
 ) -> DataFrame:
-    known = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).cast("int").alias("label"))
+    label = (F.col(label_column).cast("int") > 0).cast("int")
+    known = labels.select(F.col(id_column).alias("id"), label.alias("label"))
     known = known.dropna().join(docs.select(F.col(id_column).alias("id")), "id", "left_semi")
     sample = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(most)
     texts = docs.select(F.col(id_column).alias("id"), readable(text_column).alias("text"))
@@ -186,7 +187,7 @@ def _feature_values(examples: DataFrame, features: np.ndarray, in_toxic: np.ndar
 
 
 def _fit(vectors: DataFrame, values: np.ndarray, training: Training, tasks: int) -> np.ndarray:
-    """The weights, with the bias last. In each epoch the tasks learn from their share, and their states are averaged."""
+    """The weights, with the bias last. In each epoch the tasks learn from their shares, and are averaged."""
     values = np.append(values, 1.0)
     l1 = np.append(np.full(len(values) - 1, training.l1), 0.0)
     state = np.zeros((2, len(values)))
@@ -205,7 +206,7 @@ def _fit(vectors: DataFrame, values: np.ndarray, training: Training, tasks: int)
 
     def in_order(name: str) -> Column:
         """A sum that does not depend on the order in which the tasks finish."""
-        return F.aggregate(F.sort_array(F.collect_list(name)), F.lit(0.0), lambda total, value: total + value).alias(name)
+        return F.aggregate(F.sort_array(F.collect_list(name)), F.lit(0.0), lambda total, one: total + one).alias(name)
 
     shares = vectors.withColumn("task", F.pmod("lot", F.lit(max(tasks, 1)))).groupBy("task")
     for _ in range(training.epochs if tasks else 0):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reviewsieve.llm import queries, queries_sql
-from reviewsieve.llm.exact_copies import group_exact_copies
+from reviewsieve.llm.exact_copies import drop_exact_copies, group_exact_copies
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose
 
@@ -35,7 +35,12 @@ def test_the_query_matches_its_sql(spark, larger_sample_dir):
 
 @pytest.mark.parametrize("rows", [ODD_ROWS + [(20, "É"), (21, "é"), (None, "one")], []])
 def test_odd_rows_match_brute_force(spark, rows):
-    assert_same_rows(group_exact_copies(documents(spark, rows)), by_brute_force(rows, min))
+    docs, expected = documents(spark, rows), by_brute_force(rows, min)
+    groups = group_exact_copies(docs)
+    assert_same_rows(groups, expected)
+    kept, staying = drop_exact_copies(docs, groups), {row[0] for row in expected if row[3]}
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in rows if row[0] in staying])
 
 
 def test_groups_that_span_many_ranges_are_joined_up_and_their_neighbours_are_not(spark):
