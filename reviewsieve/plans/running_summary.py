@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,10 +108,12 @@ class RunningSummary:
             paired.withColumn("tied", tied).where(old.isNull() | (time > old_time) | F.col("tied")),
             files=F.collect_set(F.when(F.col("tied"), old[FILE])),
         )
-        ties = candidates.where("tied")
-        rivals = stored.where(in_files(measured["files"])).select(*key, FILE, values.alias("rival"))
-        won = join_on_key(ties.withColumn(FILE, old[FILE]), rivals, [*key, FILE]).where(values > F.col("rival"))
-        advancing = candidates.where(~F.col("tied")).union(won.select(*candidates.columns))
+        advancing = candidates.where(~F.col("tied"))
+        if measured["files"]:
+            ties = candidates.where("tied").withColumn(FILE, old[FILE])
+            rivals = stored.where(in_files(measured["files"])).select(*key, FILE, values.alias("rival"))
+            won = join_on_key(ties, rivals, [*key, FILE]).where(values > F.col("rival"))
+            advancing = advancing.union(won.select(*candidates.columns))
         return self._as_stored(advancing, generation, old["share"])
 
     def _as_stored(self, rows: DataFrame, generation: int, replaced: Column | None = None) -> DataFrame:
@@ -134,7 +137,7 @@ class RunningSummary:
         paths = [self._path("versions", number) for number in range(folded + 1, generation)]
         if folded >= 0:
             paths.append(self._path("current", folded))
-        return self._spark.read.schema(self._as_stored(self._nothing(), 0).schema).parquet(*paths)
+        return self._spark.read.schema(self._no_versions.schema).parquet(*paths)
 
     def _subtotals(self, accepted: DataFrame, generation: int, as_of: date) -> DataFrame:
         """Rows that add up to each entity's new subtotals."""
@@ -158,11 +161,15 @@ class RunningSummary:
         return _combined(subtotals, [self._roles.entity], *figures_from_subtotals(as_of))
 
     def _summary(self, generation: int) -> DataFrame:
-        nothing = self._figures(self._subtotals(self._as_stored(self._nothing(), 0), 0, date.max), date.max)
-        return storage.read_folder(self._spark, self._path("summary", generation), nothing.schema)
+        return storage.read_folder(self._spark, self._path("summary", generation), self._summary_schema)
 
-    def _nothing(self) -> DataFrame:
-        return no_rows(self._spark, self._schema)
+    @cached_property
+    def _summary_schema(self) -> StructType:
+        return self._figures(self._subtotals(self._no_versions, 0, date.max), date.max).schema
+
+    @cached_property
+    def _no_versions(self) -> DataFrame:
+        return self._as_stored(no_rows(self._spark, self._schema), 0)
 
     def _generations(self) -> int:
         return storage.next_number(self._spark, storage.join(self._folder, "complete"))

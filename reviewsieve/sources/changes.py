@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewsieve.functions.json_values import sql_text
 from reviewsieve.sources import storage
 
 FILE, POSITION = "_file", "_position"
@@ -32,7 +33,7 @@ def with_position(rows: DataFrame) -> DataFrame:
 
 def in_files(files: Collection[str]) -> Column:
     """A filter on rows ``with_position`` that Spark applies to the listing, so that no other file is opened."""
-    return F.col(FILE).isin(*files)
+    return F.expr(f"{FILE} IN ({', '.join(map(sql_text, files))})") if files else F.lit(False)
 
 
 def files_of(rows: DataFrame) -> list[str]:
@@ -116,11 +117,17 @@ def _retire_files(spark: SparkSession, output: str, change: str, files: list[str
         folder, _, name = file.rpartition("/")
         by_folder.setdefault(folder, set()).add(name)
 
+    kept = storage.join(output, "replaced", change)
+    begun = set()
+    for parent in {folder.rpartition("/")[0] for folder in by_folder}:
+        storage.make_folder(spark, storage.join(kept, parent))
+        begun.update(storage.join(parent, name) for name in storage.names_in(spark, storage.join(kept, parent)))
+
     def retire(folder: str) -> None:
-        source, target = storage.join(output, folder), storage.join(output, "replaced", change, folder)
+        source, target = storage.join(output, folder), storage.join(kept, folder)
         present = set(storage.names_in(spark, source))
-        if present and present <= by_folder[folder] and "=" in folder and not storage.exists(spark, target):
-            storage.move(spark, source, target)
+        if present and present <= by_folder[folder] and "=" in folder and folder not in begun:
+            storage.rename(spark, source, target)
         else:
             for name in present & by_folder[folder]:
                 storage.move(spark, storage.join(source, name), storage.join(target, name))
@@ -132,7 +139,7 @@ def _move_into(spark: SparkSession, source: str, target: str) -> None:
     """Merge one tree into another. Spark gives every file a name of its own, so only folders can exist in both."""
 
     def move(name: str) -> None:
-        paths = storage.join(source, name), storage.join(target, name)
-        (_move_into if storage.exists(spark, paths[1]) else storage.move)(spark, *paths)
+        origin, destination = storage.join(source, name), storage.join(target, name)
+        (_move_into if storage.exists(spark, destination) else storage.rename)(spark, origin, destination)
 
     storage.for_each(storage.names_in(spark, source), move)

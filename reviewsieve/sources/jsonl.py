@@ -37,12 +37,12 @@ class FeedFiles:
         """One file, or the files directly inside a folder whose names match ``files``."""
         if not storage.is_folder(spark, path):
             return cls(spark, [], {}, [path]) if _is_hidden(path) else cls(spark, [path], {}, [])
-        paths, matches = [path], storage.matching(spark, storage.join(_escaped(path), files))
+        paths = [path]
         if storage.matches_any(spark, storage.join(_escaped(path), "*", "*")):
             # Spark would take some subfolders for partitions and read them, so the files are named one by one.
-            matches = [match for match in matches if not storage.is_folder(spark, match)]
-            paths = [match for match in matches if not re.search(r"/[_.][^/]*$", match)]
-        return cls(spark, paths, {"pathGlobFilter": files}, [match for match in matches if _is_hidden(match)])
+            matches = storage.matching(spark, storage.join(_escaped(path), files))
+            paths = [match for match in matches if not (_is_hidden(match) or storage.is_folder(spark, match))]
+        return cls(spark, paths, {"pathGlobFilter": files}, hidden_files(spark, [path], files))
 
     @classmethod
     def landed(cls, spark: SparkSession, folders: list[str], files: str = FEED_FILES) -> FeedFiles:
@@ -104,9 +104,12 @@ def parse_lines(lines: DataFrame, schema: RecordSchema, *carried: Column | str)
 
 def hidden_files(spark: SparkSession, folders: list[str], files: str) -> list[str]:
     """The matching files directly inside some folders that Spark takes for markers because of their names."""
-    suspects = [folder for folder in folders if storage.matches_any(spark, storage.join(_escaped(folder), "[_.]*"))]
-    matches = [path for folder in suspects for path in storage.matching(spark, storage.join(_escaped(folder), files))]
-    return [path for path in matches if _is_hidden(path) and not storage.is_folder(spark, path)]
+
+    def hidden(folder: str, pattern: str) -> list[str]:
+        return [path for path in storage.matching(spark, storage.join(_escaped(folder), pattern)) if _is_hidden(path)]
+
+    found = (path for folder in folders if hidden(folder, "[_.]*") for path in hidden(folder, files))
+    return [path for path in found if not storage.is_folder(spark, path)]
 
 
 def upload_folders(spark: SparkSession, landing: str) -> dict[str, date]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
+from functools import cache, lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,13 +31,21 @@ def run_folder(parent: str) -> str:
     return join(parent, "run=" + unique_name(datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
+@lru_cache(maxsize=64)
+def _file_system(context, store: str):
+    """Every call into the JVM is a round trip, so the file system of a scheme and authority is looked up once."""
+    root = _java_class(context._jvm, "org.apache.hadoop.fs.Path")(store + "/")
+    return root.getFileSystem(context._jsc.hadoopConfiguration())
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop_path(spark, path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    store = re.match(r"([^/:]+:(//[^/]*)?)?", path)[0]
+    return _file_system(spark.sparkContext, store), _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -93,11 +102,15 @@ def next_number(spark: SparkSession, folder: str) -> int:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free. Nothing is ever replaced."""
-    file_system, origin = _locate(spark, source)
-    destination = _hadoop_path(spark, target)
-    if file_system.exists(destination):
+    if exists(spark, target):
         raise FileExistsError(target)
-    file_system.mkdirs(destination.getParent())
+    make_folder(spark, target.rpartition("/")[0])
+    rename(spark, source, target)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """``move`` for a caller that knows the name to be free and its folder to exist."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
     if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
@@ -106,15 +119,15 @@ def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
     for_each(targets, lambda source: move(spark, source, targets[source]))
 
 
-def for_each(paths: Iterable[str], action: Callable[[str], None]) -> None:
+def for_each(paths: Collection[str], action: Callable[[str], None]) -> None:
     """Work on several paths at a time, because object stores are slow to answer."""
     with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        list(pool.map(action, paths))
+        list(pool.map(action, paths) if len(paths) > _CONCURRENT_MOVES else map(action, paths))
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     (source_system, origin), (target_system, destination) = _locate(spark, source), _locate(spark, target)
-    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil")
     file_util.copy(source_system, origin, target_system, destination, False, spark._jsc.hadoopConfiguration())
 
 
