@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.llm.frames import block_count, literal_table, with_count_up_to, with_running_total
@@ -21,6 +21,9 @@ from reviewsieve.llm.frames import block_count, literal_table, with_count_up_to,
 # The matrix is drawn in one place and broadcast, so there are never more blocks than keep it to this many counts.
 MOST_MATRIX_CELLS = 1 << 20
 _DEVIATIONS = 10
+# A block is crowded beyond this many times the usual size. Chance alone never brings it there; a much used id does.
+_CROWDED = 4
+_COPIES_AT_ONCE = 1024
 
 
 def shuffle_into_shards(
@@ -30,16 +33,23 @@ def shuffle_into_shards(
 
     The result depends on the rows and the seed only, not on how the input is partitioned, so reruns and retried
     tasks agree. Every row gets a place of its own, whatever its nulls; repeated rows are placed independently of
-    each other. Input columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    each other. An id that many rows share, null included, is spread over all blocks. Input columns named ``shard``
+    or ``slot`` are replaced. No rows give no rows.
     """
     if not 1 <= shards <= MOST_MATRIX_CELLS:
         raise ValueError(f"shards must be between 1 and {MOST_MATRIX_CELLS}")
     spark, row_count = docs.sparkSession, docs.count()
     blocks = min(block_count(row_count, rows_per_block), MOST_MATRIX_CELLS // shards)
     cells = block_count(row_count // shards, rows_per_block, fewest=64)
-    block = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(blocks)).alias("block")
+    tasks = block_count(row_count, rows_per_block, fewest=1)
+
+    rows = docs.drop("shard", "slot").select(_block(blocks, seed, id_column), F.struct("*").alias("row"))
+    block_sizes = _block_sizes(rows)
+    if crowded := [block for block, size in block_sizes.items() if size > _CROWDED * (row_count // blocks + 16)]:
+        in_crowd = F.col("block").isin(crowded)
+        rows = rows.where(~in_crowd).union(_spread(rows.where(in_crowd), blocks, seed, tasks))
+        block_sizes = _block_sizes(rows)
 
-    block_sizes = dict(sorted(docs.groupBy(block).count().collect()))
     shard_sizes = [row_count // shards + (shard < row_count % shards) for shard in range(shards)]
     counts = communication_matrix(list(block_sizes.values()), shard_sizes, random.Random(seed))
     records = [{"block": number, "ends": list(accumulate(sent))} for number, sent in zip(block_sizes, counts)]
@@ -52,10 +62,11 @@ def shuffle_into_shards(
         return sent.withColumns({"lot": lot, "cell": F.pmod(lot, F.lit(cells))})
 
     # The seats follow from the block sizes alone, so the cells of the shards are sized without reading a row.
-    empty_seats = matrix.select("block", F.element_at("ends", -1).alias("size")).repartition("block")
+    # Their number of tasks is fixed, or else the few rows of the matrix would be packed into one.
+    empty_seats = matrix.select("block", F.element_at("ends", -1).alias("size")).repartition(tasks, "block")
     empty_seats = empty_seats.select("block", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("seat"))
 
-    seated = _permuted_in_blocks(docs.drop("shard", "slot").select(block, F.struct("*").alias("row")), seed)
+    seated = _permuted_in_blocks(rows, seed)
     placed = with_running_total(
         dealt(seated), "slot", F.lit(1), ["shard"], "cell", ["lot", "block", "seat"], counted=dealt(empty_seats)
     )
@@ -97,6 +108,24 @@ def draw_hypergeometric(marked: int, others: int, draws: int, rng: random.Random
     return lowest + int(np.searchsorted(cumulative, rng.random() * cumulative[-1]))
 
 
+def _block(blocks: int, seed: int, *values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(blocks)).alias("block")
+
+
+def _block_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(sorted(rows.groupBy("block").count().collect()))
+
+
+def _spread(rows: DataFrame, blocks: int, seed: int, tasks: int) -> DataFrame:
+    """Deal rows to the blocks by all their values. Equal rows are counted, then made again with a number each."""
+    counted = rows.groupBy("row").agg(F.count("*").alias("copies"))
+    firsts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))).alias("first")
+    stretches = counted.select("*", F.xxhash64(F.col("row").cast("string")).alias("content"), firsts)
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE, "copies") - 1)).alias("copy")
+    numbered = stretches.repartition(tasks, "content", "first").select("row", "content", numbers)
+    return numbered.select(_block(blocks, seed, "content", "copy"), "row")
+
+
 def _permuted_in_blocks(rows: DataFrame, seed: int) -> DataFrame:
     """Add each row's ``seat`` in a random order of its block. Numbering the rows first tells equal ones apart."""
     in_block = Window.partitionBy("block")

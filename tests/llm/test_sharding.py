@@ -10,7 +10,7 @@ from statistics import fmean, pvariance
 import pyarrow.parquet as pq
 import pytest
 
-from reviewsieve.llm import queries
+from reviewsieve.llm import queries, sharding
 from reviewsieve.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards, write_shards
 from tests.helpers import assert_same_rows, plan_of, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents
@@ -53,6 +53,31 @@ def test_the_shuffle_is_uniform_and_depends_only_on_rows_and_seed(spark):
     assert 880 < twins_together < 1120
 
 
+def test_a_null_id_and_a_repeated_row_with_a_third_of_the_rows_each_are_spread_over_the_blocks(spark, monkeypatch):
+    rows = [[(None, f"text {n}"), (7, "again"), (n, "plain")][n % 3] for n in range(9000)]
+    largest_blocks = []
+
+    def recorded(block_sizes, *others):
+        largest_blocks.append(max(block_sizes))
+        return communication_matrix(block_sizes, *others)
+
+    def places(partitions: int) -> list[tuple]:
+        sharded = shuffle_into_shards(documents(spark, rows).repartition(partitions), 4, rows_per_block=2000)
+        return sorted(rows_of(sharded.select("shard", "slot", "doc_id", "text")))
+
+    monkeypatch.setattr(sharding, "communication_matrix", recorded)
+    found = places(2)
+    assert found == places(5) and max(largest_blocks) < 80
+    assert_even_and_gapless([row[:2] for row in found], 4)
+    assert Counter(row[2:] for row in found) == Counter(rows)
+    assert all(670 < count < 830 for count in Counter(row[0] for row in found if row[3] == "again").values())
+
+
+def test_the_seats_are_counted_by_as_many_tasks_as_the_rows_need(spark):
+    plan = plan_of(shuffle_into_shards(spark.range(1000).toDF("doc_id"), 2, rows_per_block=100))
+    assert ", 10), REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(101).toDF("doc_id"), 2), str(tmp_path / "shards"))
     for shard, size in enumerate((51, 50)):
