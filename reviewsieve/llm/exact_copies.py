@@ -38,11 +38,13 @@ def group_exact_copies(
     best = {"smallest": F.min, "largest": F.max}[keep]
     row_count = docs.count()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # Sampling by id alone would take all the rows of a null or much used id, or none of them.
+    texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
     rows = with_computed(texts, content=normalise(F.col("text")).cast("binary")).drop("text")
     rows = with_computed(rows, text_sha256=F.sha2("content", 256))
     head = F.concat(F.rpad(F.hex(F.substring("content", 1, LEADING_BYTES)), 2 * LEADING_BYTES, "0"), "text_sha256")
     rows = rows.withColumns({"head": head, "key": F.concat_ws(":", head, F.col("doc_id").cast("string"))})
-    rows = with_range(rows, "key", "doc_id", row_count, block_count(row_count, rows_per_range, _FEWEST_RANGES))
+    rows = with_range(rows, "key", "lot", row_count, block_count(row_count, rows_per_range, _FEWEST_RANGES))
 
     runs = Workspace(docs.sparkSession, "exact_copies").save(_runs_in_ranges(rows, best))
     # At most two runs per range touch a splitter, and the number of ranges is bounded.

@@ -124,11 +124,11 @@ def with_range(rows: DataFrame, key: str, sample_by: str, row_count: int, ranges
     """Add ``range``: which of about ``ranges`` equally full key ranges, numbered in key order, a row falls in.
 
     The splitters come from ``SAMPLES_PER_RANGE`` keys per range, picked by a hash of ``sample_by``, so that every
-    evaluation agrees. Each splitter is a real key, so no range is empty.
+    evaluation agrees, and a repeated row is picked once. Each splitter is a real key, so no range is empty.
     """
     wanted = ranges * SAMPLES_PER_RANGE
     lot = F.pmod(F.xxhash64(sample_by), F.lit(max(row_count, 1)))
-    sample = rows.where(lot < wanted).select(lot.alias("lot"), key).orderBy("lot", key).limit(wanted)
+    sample = rows.where(lot < wanted).select(lot.alias("lot"), key).distinct().orderBy("lot", key).limit(wanted)
     splitters = F.filter(F.sort_array(F.collect_set(key)), lambda _, place: (place + 1) % SAMPLES_PER_RANGE == 0)
     rows = rows.withColumn("_splitters", sample.agg(splitters).scalar())
     return with_count_up_to(rows, "range", "_splitters", key, ranges)

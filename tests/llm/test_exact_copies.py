@@ -7,8 +7,9 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from reviewsieve.llm import queries, queries_sql
+from reviewsieve.llm import exact_copies, queries, queries_sql
 from reviewsieve.llm.exact_copies import drop_exact_copies, group_exact_copies
+from reviewsieve.llm.frames import with_range
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose
 
@@ -48,3 +49,15 @@ def test_groups_that_span_many_ranges_are_joined_up_and_their_neighbours_are_not
     opening = prose(0, 30)
     rows = [(n, opening + ("Hot" if n % 3 == 0 else str(n % 7 if n % 2 else n))) for n in range(12_000)]
     assert_same_rows(group_exact_copies(documents(spark, rows), "largest"), by_brute_force(rows, max))
+
+
+def test_ranges_stay_small_when_no_row_has_an_id(spark, monkeypatch):
+    rows, ranged = [(None, f"text {n // 2}") for n in range(20_000)], []
+
+    def recorded(*arguments):
+        ranged.append(with_range(*arguments))
+        return ranged[0]
+
+    monkeypatch.setattr(exact_copies, "with_range", recorded)
+    assert_same_rows(group_exact_copies(documents(spark, rows)), by_brute_force(rows, min))
+    assert max(size for _, size in rows_of(ranged[0].groupBy("range").count())) < 200
