@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.llm.frames import Workspace
-from reviewsieve.llm.words import GOLDEN, Words, readable, words_by_slice
+from reviewsieve.llm.words import GOLDEN, Words, readable, sorted_distinct, words_by_slice
 
 # Words, pairs of words, and pairs with one word skipped, as offsets from the first word.
 GRAMS = ((0,), (0, 1), (0, 2))
 # A word also counts by its first bytes, so that what is learnt of one inflection carries over to the others.
-STEMS = (4, 6)
+STEMS = (3, 4, 5, 6, 7, 8)
 _FILTER_SHIFT = np.uint64(64 - 22)
 _CONFIDENCE = 2.0
 
@@ -233,5 +233,5 @@ class _FeatureTable:
             numbers = np.minimum(np.searchsorted(self._features, grams[places]), len(self._features) - 1)
             found = self._features[numbers] == grams[places]
             pairs.append(words.text_of(places[found]) << 32 | numbers[found])
-        distinct = np.unique(np.concatenate(pairs))
+        distinct = sorted_distinct(np.concatenate(pairs))
         return distinct >> 32, distinct & 0xFFFFFFFF

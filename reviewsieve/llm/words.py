@@ -65,6 +65,12 @@ def positions_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` returns, by a plain sort, which is many times faster than its hash table."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def cuts(sizes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to about ``most``, which bounds a task's working memory."""
     ends, first = np.cumsum(sizes), 0
