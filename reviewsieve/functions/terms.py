@@ -139,7 +139,8 @@ class Matcher:
         return (*((condition & case, pattern) for case, pattern in self.cases), (condition, self.pattern))
 
     def _search(self, search: Callable[[Column], Column]) -> Column:
-        chosen = search(self.pattern)
-        for condition, pattern in reversed(self.cases):
-            chosen = F.when(condition, search(pattern)).otherwise(chosen)
-        return chosen
+        """One flat ``CASE``, so that the expression is no deeper for a long history of lists than for one list."""
+        chosen = None
+        for condition, pattern in self.cases:
+            chosen = (F if chosen is None else chosen).when(condition, search(pattern))
+        return search(self.pattern) if chosen is None else chosen.otherwise(search(self.pattern))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import REVIEWS, UPLOAD_DATE, UPLOADED_AT, Roles
@@ -13,7 +13,7 @@ from reviewsieve.functions.columns import any_null, any_of, digest, share_reache
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.functions.json_values import json_type, with_json_fields
 from reviewsieve.operators.validation import MALFORMED, check_lines
-from reviewsieve.operators.versions import join_spread
+from reviewsieve.operators.versions import join_on_key, join_spread
 from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.storage import Scratch
 
@@ -105,27 +105,31 @@ def redeliveries(uploads: DataFrame, roles: Roles = REVIEWS) -> DataFrame:
     """Per upload day: how many keys and versions are new, how many rows repeat, how many come out of order.
 
     A version is out of order if a later-published version of its key was first seen strictly earlier. Texts are
-    compared by digest and never shuffled. The window has one row per upload that brought the key something new,
-    however many rows those uploads held.
+    compared by digest and never shuffled. A key that is sent with every upload is worked through day by day, and only
+    one row per day meets in one task.
     """
     key, time = list(roles.key), roles.time
     versions = uploads.groupBy(*key, time, roles.rating, digest(roles.text)).agg(F.min(UPLOADED_AT).alias("seen"))
     sightings = Scratch(uploads.sparkSession).save(versions.select(*key, "seen", time))
 
-    in_order = Window.partitionBy(*key).orderBy("seen")
-    arrivals = (
-        sightings.groupBy(*key, "seen")
-        .agg(F.count("*").alias("versions"), F.min(time).alias("oldest"), F.max(time).alias("newest"))
-        .withColumn("opens_key", F.row_number().over(in_order) == 1)
-        .withColumn("newest_before", F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    )
+    def newest_before(window: WindowSpec) -> Column:
+        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    day = utc_day("seen").alias(UPLOAD_DAY)
+    by_day = Window.partitionBy(*key).orderBy(UPLOAD_DAY)
+    within_day = Window.partitionBy(*key, UPLOAD_DAY).orderBy("seen")
+    days = sightings.groupBy(*key, day).agg(F.count("*").alias("versions"), F.max(time).alias("newest"))
+    days = days.withColumns({"opens_key": F.row_number().over(by_day) == 1, "earlier_days": newest_before(by_day)})
+    arrivals = sightings.groupBy(*key, "seen").agg(F.min(time).alias("oldest"), F.max(time).alias("newest"))
+    carried = days.where(F.col("earlier_days").isNotNull()).select(*key, UPLOAD_DAY, "earlier_days")
+    arrivals = join_on_key(arrivals.select("*", day), carried, [*key, UPLOAD_DAY], "left")
+    arrivals = arrivals.withColumn("newest_before", F.greatest("earlier_days", newest_before(within_day)))
     overtaken = arrivals.where(F.col("oldest") < F.col("newest_before")).select(*key, "seen", "newest_before")
     late = join_spread(sightings, overtaken, [*key, "seen"], time).where(F.col(time) < F.col("newest_before"))
 
-    day = utc_day("seen").alias(UPLOAD_DAY)
     parts = [
         uploads.select(utc_day(UPLOADED_AT).alias(UPLOAD_DAY), F.lit(1).alias("rows")),
-        arrivals.select(day, F.col("opens_key").cast("int").alias("keys"), "versions"),
+        days.select(UPLOAD_DAY, F.col("opens_key").cast("int").alias("keys"), "versions"),
         late.select(day, F.lit(1).alias("late")),
     ]
     return (
