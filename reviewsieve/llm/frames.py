@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,13 +20,17 @@ SAMPLES_PER_RANGE = 8
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action's shuffle files are freed when it ends rather than when its plan is forgotten."""
+    return storage.session_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 class Workspace(storage.Scratch):
     """Tables in the shared folder that cut lineage, so that a lost executor costs only the step at hand."""
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` out and free the shuffle files behind them, which nothing will read again."""
-        cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-        with storage.session_defaults(rows.sparkSession, cleanup):
+        with freeing_shuffles(rows.sparkSession):
             return super().save(rows)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsieve.llm.frames import Workspace
+from reviewsieve.llm.frames import Workspace, freeing_shuffles
 from reviewsieve.llm.words import GOLDEN, Words, readable, sorted_distinct, words_by_slice
 
 # Words, pairs of words, and pairs with one word skipped, as offsets from the first word.
@@ -88,7 +88,7 @@ def train_toxicity(
     Null labels are skipped, and of an id's repeated labels the highest counts. With no labelled text at all, every
     score is near 0. Further columns are ignored. Reruns give the same model.
     """
-    with Workspace(docs.sparkSession, "toxicity") as workspace:
+    with Workspace(docs.sparkSession, "toxicity") as workspace, freeing_shuffles(docs.sparkSession):
         examples, counted = workspace.save_and_measure(
             _examples(docs, labels, training.most_examples, id_column, text_column, label_column),
             rows=F.count("*"),
@@ -97,9 +97,9 @@ def train_toxicity(
         base_rate = (counted["toxic"] + 0.01) / (counted["rows"] + 1)
         features, in_toxic = _admitted_features(examples, training.most_features)
         values = _feature_values(examples, features, in_toxic, base_rate)
-        # Most of a text's features count for nothing. Without them, what each epoch shuffles is small.
+        # Most of a text's features count for nothing. Without them, what the epochs read is small.
         features, values = features[values > 0], values[values > 0]
-        vectors = workspace.save(examples.select("lot", "label", _feature_numbers(features).alias("features")))
+        vectors = examples.select("lot", "label", _feature_numbers(features).alias("features"))
         weights = _fit(vectors, values, training, tasks=-(-counted["rows"] // training.examples_per_task))
 
     weights, bias = weights[:-1] * values, weights[-1] if counted["rows"] else np.log(base_rate)
@@ -187,7 +187,10 @@ def _feature_values(examples: DataFrame, features: np.ndarray, in_toxic: np.ndar
 
 
 def _fit(vectors: DataFrame, values: np.ndarray, training: Training, tasks: int) -> np.ndarray:
-    """The weights, with the bias last. In each epoch the tasks learn from their shares, and are averaged."""
+    """The weights, with the bias last. In each epoch the tasks learn from their shares, and are averaged.
+
+    The shares are dealt once and cached. One that is lost with its executor is made again from the written examples.
+    """
     values = np.append(values, 1.0)
     l1 = np.append(np.full(len(values) - 1, training.l1), 0.0)
     state = np.zeros((2, len(values)))
@@ -208,11 +211,16 @@ def _fit(vectors: DataFrame, values: np.ndarray, training: Training, tasks: int)
         """A sum that does not depend on the order in which the tasks finish."""
         return F.aggregate(F.sort_array(F.collect_list(name)), F.lit(0.0), lambda total, one: total + one).alias(name)
 
-    shares = vectors.withColumn("task", F.pmod("lot", F.lit(max(tasks, 1)))).groupBy("task")
-    for _ in range(training.epochs if tasks else 0):
-        changes = shares.applyInArrow(epoch, "feature long, z double, n double")
-        summed = changes.groupBy("feature").agg(in_order("z"), in_order("n")).toArrow()
-        state[:, summed["feature"].to_numpy()] += np.stack([summed["z"].to_numpy(), summed["n"].to_numpy()]) / tasks
+    if not tasks:
+        return training.weights(*state, l1)
+    shares = vectors.withColumn("task", F.pmod("lot", F.lit(tasks))).repartition(tasks, "task").persist()
+    try:
+        for _ in range(training.epochs):
+            changes = shares.groupBy("task").applyInArrow(epoch, "feature long, z double, n double")
+            summed = changes.groupBy("feature").agg(in_order("z"), in_order("n")).toArrow()
+            state[:, summed["feature"].to_numpy()] += np.stack([summed["z"].to_numpy(), summed["n"].to_numpy()]) / tasks
+    finally:
+        shares.unpersist()
     return training.weights(*state, l1)
 
 
