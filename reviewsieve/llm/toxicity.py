@@ -85,12 +85,14 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 1 or 0. Nothing but their texts enters the model.
 
-    Null labels are skipped, and of an id's repeated labels the highest counts. With no labelled text at all, every
-    score is near 0. Further columns are ignored. Reruns give the same model.
+    Null labels are skipped, and of an id's repeated labels the highest counts. An id is one example however many
+    rows have it, with the last of their texts in code point order. With no labelled text at all, every score is
+    near 0. Further columns are ignored. Reruns give the same model.
     """
     with Workspace(docs.sparkSession, "toxicity") as workspace, freeing_shuffles(docs.sparkSession):
+        sample = workspace.save(_labelled_sample(docs, labels, training.most_examples, id_column, label_column))
         examples, counted = workspace.save_and_measure(
-            _examples(docs, labels, training.most_examples, id_column, text_column, label_column),
+            _examples(docs, sample, id_column, text_column),
             rows=F.count("*"),
             toxic=F.count_if(F.col("label") == 1),
         )
@@ -116,15 +118,21 @@ def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, tuple[int, ...]
     yield from ((words.stems(length), (0,)) for length in STEMS)
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, most: int, id_column: str, text_column: str, label_column: str
-) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int, id_column: str, label_column: str) -> DataFrame:
+    """At most ``most`` ids of documents, each with its ``label`` and whether several rows have it."""
     label = (F.col(label_column).cast("int") > 0).cast("int")
-    known = labels.select(F.col(id_column).alias("id"), label.alias("label"))
-    known = known.dropna().join(docs.select(F.col(id_column).alias("id")), "id", "left_semi")
-    sample = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(most)
+    known = labels.select(F.col(id_column).alias("id"), label.alias("label")).dropna()
+    ids = docs.groupBy(F.col(id_column).alias("id")).agg((F.count("*") > 1).alias("repeated"))
+    labelled = known.groupBy("id").agg(F.max("label").alias("label")).join(ids, "id")
+    return labelled.orderBy(F.xxhash64("id"), "id").limit(most)
+
+
+def _examples(docs: DataFrame, sample: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One text for each id of the sample. Only those of repeated ids are shuffled, one per id and task."""
     texts = docs.select(F.col(id_column).alias("id"), readable(text_column).alias("text"))
-    return texts.join(F.broadcast(sample), "id").select(F.xxhash64("id", "text").alias("lot"), "label", "text")
+    single = texts.join(F.broadcast(sample.where(~F.col("repeated"))), "id").select("id", "label", "text")
+    repeated = texts.join(F.broadcast(sample.where("repeated")), "id").groupBy("id", "label").agg(F.max("text"))
+    return single.union(repeated).select(F.xxhash64("id", "text").alias("lot"), "label", "text")
 
 
 def _admitted_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,12 @@ def test_training_again_gives_the_same_model(examples, model):
     assert np.array_equal(again.features, model.features) and np.array_equal(again.weights, model.weights)
 
 
+def test_an_id_that_fills_a_third_of_the_rows_is_one_example(spark, examples, model):
+    copies = documents(spark, [(104, made_up(104)[0]), (104, "a lower text")] * 200)
+    again = train_toxicity(examples[0].union(copies), examples[1], Training(examples_per_task=300))
+    assert np.array_equal(again.features, model.features) and np.array_equal(again.weights, model.weights)
+
+
 @pytest.mark.parametrize("rows, labels", [([], []), (ODD_ROWS, []), (ODD_ROWS, [(4, 0, ""), (5, 0, ""), (1, 0, "")])])
 def test_without_a_toxic_example_nothing_is_toxic(spark, rows, labels):
     docs = documents(spark, rows)
