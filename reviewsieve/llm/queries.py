@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.llm import chat, decontamination, exact_copies, licenses, mixing, repeats, sharding, simhash, toxicity
+from reviewsieve.llm import (
+    chat,
+    conversation_repair,
+    decontamination,
+    exact_copies,
+    host_quality,
+    licenses,
+    manifest,
+    mixing,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
 from reviewsieve.sources import storage
 
 SHARDS = 16
@@ -150,3 +163,31 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(findings).alias("labels"),
         F.coalesce(F.array_max(findings["containment"]), F.lit(0.0)).alias("score"),
     )
+
+
+def manifest_audit(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """Each presented row's leaf, subroot and proof in the manifest of ``docs``, and whether it folds to the root."""
+    listed = manifest.build_manifest(docs)
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return listed.audit(presented).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(listed.root).cast("string").alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it stays by those and its source's record."""
+    judged = host_quality.judge_by_host(load(spark, data_dir, "documents")).documents
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    reasons = [F.array_join("failed_rules", ",").alias("failed_rules"), "host_rate"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
+
+
+def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """For each expected conversation the faults of its rows, the cheapest repair, and a digest of the result."""
+    return conversation_repair.repair_report(conversation_repair.repair_conversations(turns), conv_ids)

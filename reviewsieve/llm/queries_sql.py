@@ -10,3 +10,28 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
+
+TEXT_MEASURES = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS content, regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM placed
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + further) AS words FROM repeated, range(5) AS steps(further) GROUP BY doc_id
+)
+SELECT doc_id, len(split.words) AS n_words,
+       length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(covered.words, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
