@@ -30,6 +30,8 @@ SHINGLE_WORDS = 3
 NEAR_COPY_BITS = 3
 REPEAT_BYTES = 400
 TOXIC_FROM = 0.3
+# A benchmark item of fewer words turns up in ordinary texts by chance. Such an overlap is listed, but is no verdict.
+TELLING_WORDS = 5
 # Weights at the start, middle and end of training, with the means 5, 2 and 1: the heaviest sources fade, the
 # middle ones peak halfway, and the lightest are saved for the end.
 CURRICULUM = ((7.0, 5.0, 3.0), (1.0, 3.0, 1.0), (0.0, 0.5, 3.0))
@@ -77,9 +79,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document shares 13 words in a row with a benchmark item, up to two of them replaced."""
+    """Whether each document quotes 13 words of a benchmark item, or all of a shorter one, with few replaced."""
     docs = load(spark, data_dir, "documents")
-    return decontamination.contamination_report(docs, benchmark_overlaps(docs, data_dir))
+    return decontamination.contamination_report(docs, benchmark_overlaps(docs, data_dir), telling_words=TELLING_WORDS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

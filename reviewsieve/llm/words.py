@@ -15,6 +15,10 @@ SLICE_BYTES = 1 << 19
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# Ranges of code points, each without its end. General, East Asian and full-width punctuation:
+_PUNCTUATION = [(0x2000, 0x2040), (0x3000, 0x3040), (0xFF00, 0xFF10), (0xFF1A, 0xFF21)]
+# Thai and Lao, Myanmar, Khmer, kana, and the Chinese characters:
+_UNSPACED = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x40000)]
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -86,13 +90,15 @@ def words_by_slice(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
 
 
 def hash_words(texts: pa.Array) -> Words:
-    """Lower-case the texts and hash their words: the runs between white space and punctuation."""
+    """Lower-case the texts and hash their words: the runs between white space and punctuation.
+
+    In a script that is written without spaces, each character is a word.
+    """
     spaced = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " ")
     ends = np.cumsum(pc.binary_length(spaced).to_numpy(), dtype=np.int64)
     data = np.concatenate([np.frombuffer(spaced.buffers()[2], np.uint8, ends[-1]), np.zeros(8, np.uint8)])
 
-    edges = np.flatnonzero(np.diff(_word_bytes(data), prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, lengths = _word_places(data)
     bounds = np.concatenate([[0], np.searchsorted(starts, ends)])
     if not len(starts):
         return Words(np.empty(0, np.uint64), np.empty(0, np.uint64), bounds)
@@ -107,11 +113,25 @@ def hash_words(texts: pa.Array) -> Words:
     return Words(np.add.reduceat(scramble(values + skipped.view(np.uint64) * GOLDEN), firsts), values[firsts], bounds)
 
 
-def _word_bytes(data: np.ndarray) -> np.ndarray:
-    """Letters and digits. Beyond ASCII that is all but U+0080-00BF, U+2000-203F and U+3000-303F."""
+def _word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and how long they are. Beyond ASCII all is a letter but U+0080-00BF and punctuation."""
     inside = _IS_WORD_BYTE[data]
     two_bytes = np.flatnonzero(data == 0xC2)
-    three_bytes = np.flatnonzero(data >> 1 == 0xE2 >> 1)
-    three_bytes = three_bytes[data[three_bytes + 1] == 0x80]
-    inside[np.concatenate([two_bytes, two_bytes + 1, three_bytes, three_bytes + 1, three_bytes + 2])] = False
-    return inside
+    inside[np.concatenate([two_bytes, two_bytes + 1])] = False
+
+    leads = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data[leads + offset].astype(np.int64) & 0x3F for offset in range(4))
+    points, widths = (first & 0x0F) << 12 | second << 6 | third, 3 + (data[leads] >= 0xF0)
+    points = np.where(widths == 4, points << 6 | fourth, points)
+    unspaced = _within(points, _UNSPACED)
+    apart = unspaced | _within(points, _PUNCTUATION)
+    inside[np.repeat(leads[apart], widths[apart]) + positions_in_runs(widths[apart])] = False
+
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    places = np.searchsorted(starts, leads[unspaced])
+    return np.insert(starts, places, leads[unspaced]), np.insert(lengths, places, widths[unspaced])
+
+
+def _within(points: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted(np.ravel(ranges), points, side="right") % 2 == 1

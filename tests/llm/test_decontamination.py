@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from itertools import combinations, groupby
 
 import pytest
@@ -16,7 +18,7 @@ def benchmark(spark, items: list[tuple]):
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
 
 
 def by_brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
@@ -26,10 +28,10 @@ def by_brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
         words = words_of(text)
         for item_id, item in ((item_id, words_of(text)) for item_id, text in items):
             length, covered = min(13, len(item)), set()
-            for at in range(len(words) - length + 1 if length >= 8 else 0):
+            for at in range(len(words) - length + 1):
                 for start in range(len(item) - length + 1):
                     replaced = sum(a != b for a, b in zip(words[at : at + length], item[start:]))
-                    if replaced <= (2 if length == 13 else 0):
+                    if replaced <= 2 * length // 13:
                         covered.update(range(at, at + length))
             for _, run in groupby(enumerate(sorted(covered)), lambda pair: pair[1] - pair[0]):
                 places = [place for _, place in run]
@@ -55,6 +57,23 @@ def test_every_way_to_replace_two_words_is_found_and_none_to_replace_three(spark
     assert_same_rows(find_overlaps(documents(spark, rows), benchmark(spark, items), filter_bits=filter_bits), expected)
 
 
+def test_items_of_every_length_and_in_unspaced_script_are_found(spark):
+    question = "中国最长的河流是哪一条？它流经多少个省份"
+    items = [(size, prose(size, size)) for size in range(1, 13)] + [(20, question)]
+    texts = [
+        f"{prose(50, 9)} {' '.join('other' if at in places else word for at, word in enumerate(item.split()))}"
+        for size, item in items[:12]
+        for places in [(), *combinations(range(size), 1), (0, size - 1)]
+    ]
+    texts += [f"老师问道{question}，学生回答", f"abc{question.replace('流经', '穿过')}", question[:12]]
+    rows, expected = list(enumerate(texts)), by_brute_force(list(enumerate(texts)), items)
+    assert Counter(row[1] for row in expected) == {**{n: 1 if n < 7 else n + 1 for n in range(1, 13)}, 20: 2}
+    docs = documents(spark, rows)
+    overlaps = find_overlaps(docs, benchmark(spark, items))
+    assert_same_rows(overlaps, expected)
+    assert drop_contaminated(docs, overlaps, telling_words=5).count() == len(rows) - len(expected) + 4
+
+
 def test_odd_rows_are_reported_and_filtered_with_all_their_columns(spark):
     docs = documents(spark, ODD_ROWS)
     overlaps = find_overlaps(docs, benchmark(spark, [(1, prose(1, 40_000)[-200:]), (2, prose(4, 20))]))
@@ -82,3 +101,16 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, larger_
     assert any(flag for _, flag in expected)
     report = queries.benchmark_contamination(spark, larger_sample_dir)
     assert_same_rows(report.select("doc_id", "contaminated"), expected)
+
+
+def test_the_query_matches_brute_force_on_quotes_with_replaced_words(spark, tmp_path):
+    rng, items = random.Random(1), [(size, prose(size, size)) for size in (3, 7, 12, 13, 25)]
+    quotes = [[word if rng.random() > 0.15 else "other" for word in rng.choice(items)[1].split()] for _ in range(200)]
+    rows = [(n, f"{prose(n + 100, 5)} {' '.join(quote)} {prose(n + 400, 5)}") for n, quote in enumerate(quotes)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    longest = Counter()
+    for doc_id, _, start, stop in by_brute_force(rows, items):
+        longest[doc_id] = max(longest[doc_id], stop - start)
+    report = queries.benchmark_contamination(spark, str(tmp_path)).drop("item_ids")
+    assert_same_rows(report, [(n, longest[n] >= queries.TELLING_WORDS, longest[n]) for n, _ in rows])
