@@ -28,8 +28,11 @@ _CONFIDENCE = 2.0
 
 @dataclass(frozen=True)
 class Training:
-    """``most_examples`` bounds the labelled rows used, chosen by a hash of their ids, and ``most_features`` the
-    coordinates, and with them all that is collected or broadcast. ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's.
+    """``most_examples`` bounds the labelled rows used, chosen by a hash of their ids.
+
+    Each feature has a coordinate of its own as long as ``2 ** table_bits`` of them suffice. Beyond that all features
+    are hashed into a table of that size, which so bounds what is collected or broadcast without dropping any.
+    ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's.
     """
 
     alpha: float = 3.0
@@ -38,28 +41,37 @@ class Training:
     l2: float = 0.01
     epochs: int = 6
     most_examples: int = 50_000
-    most_features: int = 1 << 18
+    table_bits: int = 22
     examples_per_task: int = 5_000
 
     def weights(self, z: np.ndarray, n: np.ndarray, l1: np.ndarray) -> np.ndarray:
         """The closed-form minimiser, from the adjusted sum of gradients ``z`` and the sum of their squares ``n``."""
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
+    def can_gain_weight(self, toxic_texts: Column, tasks: int) -> Column:
+        """Whether a feature's gradients could ever add up to more than ``l1``. If not, its weight is 0 throughout.
+
+        Its value is at most what it would be if no harmless text had it, and no gradient exceeds its value.
+        """
+        per_epoch = toxic_texts * toxic_texts / (toxic_texts + _CONFIDENCE**2)
+        return per_epoch * (1 + (self.epochs - 1) / max(tasks, 1)) > self.l1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending 64-bit hashes of the features with a weight, those weights, and the bias."""
+    """The ascending hashes of the features with a weight, those weights, the bias, and how many bits a hash has."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    bits: int
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text scores as one without any feature."""
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = _FeatureTable(self.features)
+            table = _FeatureTable(self.features, self.bits)
             for texts in batches:
                 logits = np.full(len(texts), self.bias)
                 for part, words in words_by_slice(texts):
@@ -97,25 +109,30 @@ def train_toxicity(
             toxic=F.count_if(F.col("label") == 1),
         )
         base_rate = (counted["toxic"] + 0.01) / (counted["rows"] + 1)
-        features, in_toxic = _admitted_features(examples, training.most_features)
-        values = _feature_values(examples, features, in_toxic, base_rate)
+        tasks = -(-counted["rows"] // training.examples_per_task)
+        for bits in (64, training.table_bits):
+            features, in_toxic = _candidates(examples, bits, training, tasks)
+            if len(features) <= 1 << training.table_bits:
+                break
+        values = _feature_values(examples, features, bits, in_toxic, base_rate)
         # Most of a text's features count for nothing. Without them, what the epochs read is small.
         features, values = features[values > 0], values[values > 0]
-        vectors = examples.select("lot", "label", _feature_numbers(features).alias("features"))
-        weights = _fit(vectors, values, training, tasks=-(-counted["rows"] // training.examples_per_task))
+        vectors = examples.select("lot", "label", _feature_numbers(features, bits).alias("features"))
+        weights = _fit(vectors, values, training, tasks)
 
     weights, bias = weights[:-1] * values, weights[-1] if counted["rows"] else np.log(base_rate)
-    return ToxicityModel(features[weights != 0], weights[weights != 0], float(bias))
+    return ToxicityModel(features[weights != 0], weights[weights != 0], float(bias), bits)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -35, 35)))
 
 
-def _hashed_features(words: Words) -> Iterator[tuple[np.ndarray, tuple[int, ...]]]:
-    """For each kind of feature its hash at every place, and the offsets of the words that it covers."""
-    yield from ((words.grams(offsets), offsets) for offsets in GRAMS)
-    yield from ((words.stems(length), (0,)) for length in STEMS)
+def _hashed_features(words: Words, bits: int) -> Iterator[tuple[np.ndarray, tuple[int, ...]]]:
+    """For each kind of feature the leading bits of its hash at every place, and the offsets of its words."""
+    leading = np.uint64((1 << 64) - (1 << 64 - bits))
+    yield from ((words.grams(offsets) & leading, offsets) for offsets in GRAMS)
+    yield from ((words.stems(length) & leading, (0,)) for length in STEMS)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, most: int, id_column: str, label_column: str) -> DataFrame:
@@ -135,32 +152,34 @@ def _examples(docs: DataFrame, sample: DataFrame, id_column: str, text_column: s
     return single.union(repeated).select(F.xxhash64("id", "text").alias("lot"), "label", "text")
 
 
-def _admitted_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two toxic texts or more, the commonest first if there are too many, and in how many they are."""
+def _candidates(examples: DataFrame, bits: int, training: Training, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that L1 could let through, and in how many toxic texts they are; one too many if they overflow."""
 
     def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in words_by_slice(batch["text"]):
-                once = []
-                for hashes, offsets in _hashed_features(words):
+                uses = []
+                for hashes, offsets in _hashed_features(words, bits):
                     places = words.within_one_text(np.arange(len(hashes)), offsets)
-                    per_text = hashes[places] + words.text_of(places).view(np.uint64) * GOLDEN
-                    once.append(hashes[places[np.unique(per_text, return_index=True)[1]]])
-                features, texts = np.unique(np.concatenate(once), return_counts=True)
+                    uses.append((hashes[places], words.text_of(places).view(np.uint64)))
+                used, text_of = map(np.concatenate, zip(*uses))
+                once_per_text = used[np.unique(used + text_of * GOLDEN, return_index=True)[1]]
+                features, texts = np.unique(once_per_text, return_counts=True)
                 yield pa.record_batch({"feature": features.view(np.int64), "texts": texts})
 
     counts = examples.where(F.col("label") == 1).select("text").mapInArrow(counts_of, "feature long, texts long")
-    repeated = counts.groupBy("feature").agg(F.sum("texts").alias("texts")).where(F.col("texts") > 1)
-    admitted = repeated.orderBy(F.desc("texts"), "feature").limit(most).toArrow()
+    summed = counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
+    admitted = summed.where(training.can_gain_weight(F.col("texts"), tasks))
+    admitted = admitted.limit((1 << training.table_bits) + 1).toArrow()
     features = admitted["feature"].to_numpy().view(np.uint64)
     ascending = np.argsort(features)
     return features[ascending], admitted["texts"].to_numpy()[ascending]
 
 
-def _feature_numbers(features: np.ndarray) -> Column:
+def _feature_numbers(features: np.ndarray, bits: int) -> Column:
     @F.arrow_udf("array<int>")
     def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _FeatureTable(features)
+        table = _FeatureTable(features, bits)
         for texts in batches:
             lists = []
             for _, words in words_by_slice(texts):
@@ -172,14 +191,16 @@ def _feature_numbers(features: np.ndarray) -> Column:
     return numbers("text")
 
 
-def _feature_values(examples: DataFrame, features: np.ndarray, in_toxic: np.ndarray, base_rate: float) -> np.ndarray:
+def _feature_values(
+    examples: DataFrame, features: np.ndarray, bits: int, in_toxic: np.ndarray, base_rate: float
+) -> np.ndarray:
     """What a feature counts for, 0 to 1: how far the share of toxic texts among its own is surely above the base rate.
 
     The hundreds of everyday words in a text would otherwise drown the few that matter. The bound is Wilson's.
     """
 
     def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counts = _FeatureTable(features), np.zeros(len(features), dtype=np.int64)
+        table, counts = _FeatureTable(features, bits), np.zeros(len(features), dtype=np.int64)
         for batch in batches:
             for _, words in words_by_slice(batch["text"]):
                 counts += np.bincount(table.present(words)[1], minlength=len(features))
@@ -235,15 +256,15 @@ def _fit(vectors: DataFrame, values: np.ndarray, training: Training, tasks: int)
 class _FeatureTable:
     """Looks hashed grams up in an ascending array. A table of their leading bits turns nearly all others away."""
 
-    def __init__(self, features: np.ndarray) -> None:
-        self._features = features
+    def __init__(self, features: np.ndarray, bits: int) -> None:
+        self._features, self._bits = features, bits
         self._possible = np.zeros(1 << (64 - int(_FILTER_SHIFT)), dtype=bool)
         self._possible[features >> _FILTER_SHIFT] = True
 
     def present(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and the number of a feature in it, by text."""
         pairs = []
-        for grams, offsets in _hashed_features(words):
+        for grams, offsets in _hashed_features(words, self._bits):
             places = np.flatnonzero(self._possible[(grams >> _FILTER_SHIFT).view(np.int64)])
             places = words.within_one_text(places, offsets)
             numbers = np.minimum(np.searchsorted(self._features, grams[places]), len(self._features) - 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import zlib
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewsieve.llm import queries
-from reviewsieve.llm.toxicity import Training, drop_toxic, train_toxicity
+from reviewsieve.llm.toxicity import Training, _fit, drop_toxic, train_toxicity
 from tests.helpers import frame, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -56,6 +58,43 @@ def test_training_again_gives_the_same_model(examples, model):
     assert np.array_equal(again.features, model.features) and np.array_equal(again.weights, model.weights)
 
 
+def test_features_that_cannot_outweigh_l1_change_nothing(examples, model, monkeypatch):
+    monkeypatch.setattr(Training, "can_gain_weight", lambda *_: F.lit(True))
+    unscreened = train_toxicity(*examples, Training(examples_per_task=300))
+    assert np.array_equal(unscreened.features, model.features) and np.allclose(unscreened.weights, model.weights)
+
+
+def test_more_features_than_coordinates_share_them_and_a_rare_insult_is_still_learnt(spark):
+    rows = [(n, f"{prose(1, 700)} blorg") for n in range(20)] + [(n, "you zonk") for n in range(20, 30)]
+    rows += [(n, "you are kind") for n in range(30, 200)]
+    docs = documents(spark, rows)
+    folded = train_toxicity(docs, labels_of(spark, [(n, int(n < 30), "") for n, _ in rows]), Training(table_bits=12))
+    assert folded.bits == 12 and sorted(rows_of(drop_toxic(docs, folded).select("doc_id"))) == [*zip(range(30, 200))]
+
+
+def test_one_task_learns_what_plain_sequential_ftrl_does(spark):
+    rng, training = random.Random(1), Training(epochs=3, l1=0.5)
+    values = [rng.random() for _ in range(12)] + [1.0]
+    examples = [(lot, rng.sample(range(12), 4)) for lot in range(300)]
+    examples = [(lot, int(min(active) < 2 and rng.random() < 0.9), active) for lot, active in examples]
+    z, n = [0.0] * 13, [0.0] * 13
+
+    def weight(at: int) -> float:
+        excess = max(abs(z[at]) - training.l1 * (at < 12), 0)
+        return -math.copysign(excess, z[at]) / ((training.beta + math.sqrt(n[at])) / training.alpha + training.l2)
+
+    for _, label, active in examples * training.epochs:
+        weights = {at: weight(at) for at in [*active, 12]}
+        error = 1 / (1 + math.exp(-sum(weights[at] * values[at] for at in weights))) - label
+        for at in weights:
+            gradient = error * values[at]
+            z[at] += gradient - (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / training.alpha * weights[at]
+            n[at] += gradient**2
+
+    vectors = frame(spark, examples, "lot long, label int, features array<int>")
+    assert _fit(vectors, np.array(values[:12]), training, 1) == pytest.approx([weight(at) for at in range(13)])
+
+
 def test_an_id_that_fills_a_third_of_the_rows_is_one_example(spark, examples, model):
     copies = documents(spark, [(104, made_up(104)[0]), (104, "a lower text")] * 200)
     again = train_toxicity(examples[0].union(copies), examples[1], Training(examples_per_task=300))
@@ -80,4 +119,4 @@ def test_the_query_is_accurate_on_held_out_labels(spark, full_sample_dir):
     assert all(held == (zlib.crc32(str(n).encode()) % 4 == 2) and p == (s >= 0.3) for n, held, s, p in rows)
     tested = [(labels[doc_id], predicted) for doc_id, held, _, predicted in rows if held and doc_id in labels]
     caught = tested.count((1, 1))
-    assert caught / (caught + tested.count((1, 0))) > 0.88 and caught / (caught + tested.count((0, 1))) > 0.9
+    assert caught / (caught + tested.count((1, 0))) >= 0.9 and caught / (caught + tested.count((0, 1))) > 0.9
