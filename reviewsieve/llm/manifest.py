@@ -125,27 +125,27 @@ class Manifest:
     def _descended(self, requests: DataFrame, workspace: Workspace) -> DataFrame:
         """Add ``leaf``, ``subroot`` and ``proof`` to requests whose routes differ, so that no page has too many."""
         carried = F.struct(*(name for name in requests.columns if name != "route"))
-        reached = requests.sparkSession.range(1, numPartitions=1).select(
-            F.array().cast("array<int>").alias("route"),
-            F.lit(self.root).cast("string").alias("digest"),
-            F.lit(None).cast("string").alias("subroot"),
-            F.array().cast(f"array<{_STEPS}>").alias("segments"),
-        )
+        at_root = {
+            "digest": F.lit(self.root).cast("string"),
+            "subroot": F.lit(None).cast("string"),
+            "segments": F.array().cast(f"array<{_STEPS}>"),
+        }
+        reached = None
         for depth, pages in enumerate(self.pages):
             request = carried if depth == len(self.pages) - 1 else F.lit(0)
             asked = F.collect_set(F.struct(F.col("route")[depth].alias("slot"), request.alias("request")))
             wanted = requests.groupBy(F.slice("route", 1, depth).alias("above")).agg(asked.alias("asked"))
-            visits = workspace.save(reached.join(wanted.withColumnRenamed("above", "route"), "route"))
-            stepped = _through_pages(salted_join(visits, pages, ["digest"], ["route"]), self.layout.arity)
+            wanted = wanted.withColumnRenamed("above", "route")
+            visits = wanted.join(reached.select("route", *at_root), "route") if depth else wanted.withColumns(at_root)
+            opened = salted_join(workspace.save(visits), pages, ["digest"], ["route"])
             onward = {
                 "route": F.array_append("route", F.col("asked.slot")),
                 "subroot": F.col("digest" if depth < self.upper_pages else "subroot"),
                 "segments": F.array_append("segments", F.col("segment")),
             }
-            stepped = stepped.withColumns(onward)
-            reached = stepped.select(*reached.columns)
+            reached = _through_pages(opened, self.layout.arity).withColumns(onward)
         proof = F.reverse(F.flatten("segments")).alias("proof")
-        return stepped.select("asked.request.*", F.col("digest").alias("leaf"), "subroot", proof)
+        return reached.select("asked.request.*", F.col("digest").alias("leaf"), "subroot", proof)
 
 
 def fold(leaf: Column | str, proof: Column | str) -> Column:
