@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ MOST_BLOCKS = 1 << 16
 SAMPLES_PER_RANGE = 8
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("workspace_scope", default=None)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -28,12 +30,25 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 class Workspace(storage.Scratch):
     """Tables in the shared folder that cut lineage, so that a lost executor costs only the step at hand."""
 
+    def __init__(self, spark: SparkSession, label: str = "scratch") -> None:
+        super().__init__(spark, label)
+        if scope := _SCOPE.get():
+            scope.enter_context(self)
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` out and free the shuffle files behind them, which nothing will read again."""
         with freeing_shuffles(rows.sparkSession):
             return super().save(rows)
 
 
+@contextmanager
+def freeing_workspaces() -> Iterator[None]:
+    """Remove the workspaces that are opened within the block at its end. Their results must be written by then."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())

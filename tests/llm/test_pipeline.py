@@ -8,7 +8,8 @@ import pytest
 
 from reviewsieve.llm import queries
 from reviewsieve.llm.frames import Workspace
-from tests.helpers import read_table, rows_of
+from reviewsieve.sources import storage
+from tests.helpers import assert_same_rows, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.llm.test_sharding import assert_even_and_gapless
 
@@ -39,11 +40,20 @@ def test_each_stage_takes_effect_and_run_gives_the_last(spark, larger_sample_dir
     assert sorted(ids["sharding"]) == sorted(ids["mixing"])
     assert_even_and_gapless([row[2:] for row in kept["sharding"]], queries.SHARDS)
 
+    before = set(storage.names_in(spark, storage.shared_folder(spark)))
     whole = corpus_pipeline.run(spark, larger_sample_dir).select("doc_id", "text", "shard", "slot")
     assert sorted(rows_of(whole)) == sorted(kept["sharding"])
+    assert len(set(storage.names_in(spark, storage.shared_folder(spark))) - before) == 1
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_every_stage_takes_odd_rows_and_no_rows(spark, sample_dir, rows):
     kept = stage_by_stage(spark, documents(spark, rows), sample_dir)
-    assert bool(kept["sharding"]) == bool(rows)
+    assert_same_rows(kept["toxicity"], [row[:2] for row in rows])
+    # Texts without words are copies of each other, as are those that differ only in case.
+    distinct = [row[:2] for row in rows if row[0] not in (2, 3, 5)]
+    assert_same_rows(kept["near_dedup"], distinct)
+    assert_same_rows(kept["decontamination"], distinct)
+    assert bool(kept["mixing"]) == bool(rows) and Counter(kept["mixing"]) <= Counter(distinct * 3)
+    assert_same_rows([row[:2] for row in kept["sharding"]], kept["mixing"])
+    assert_even_and_gapless([row[2:] for row in kept["sharding"]], queries.SHARDS)
