@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewsieve.llm import decontamination, queries, sharding, simhash, toxicity
-from reviewsieve.llm.frames import Workspace
+from reviewsieve.llm.frames import Workspace, freeing_workspaces
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap a benchmark item."""
-    return decontamination.drop_contaminated(docs, queries.benchmark_overlaps(docs, sf_dir))
+    overlaps = queries.benchmark_overlaps(docs, sf_dir)
+    return decontamination.drop_contaminated(docs, overlaps, telling_words=queries.TELLING_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = queries.load(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         workspace = Workspace(spark, name)
-        docs = workspace.save(stage(spark, docs, sf_dir))
+        with freeing_workspaces():
+            docs = workspace.save(stage(spark, docs, sf_dir))
         if previous:
             previous.remove()
         previous = workspace
