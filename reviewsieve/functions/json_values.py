@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +21,15 @@ LEAP_SECOND_DAYS = [
     for year in years
 ]
 
-# Patterns that take apart text already known to be JSON. A line that nests deeper than they reach counts as broken.
-MOST_NESTING = 32
 GAP = r"[ \t\r\n]*+"
-STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SCALAR = rf"{STRING}|[\w.+-]++"
-_INSIDE = reduce(
-    lambda deeper, _: rf'(?:[^"\[\]{{}}]++|{STRING}|[\[{{]{deeper}[\]}}])*+', range(MOST_NESTING), r"(?!)"
-)
-VALUE = rf"(?:{_SCALAR}|[\[{{]{_INSIDE}[\]}}])"
-MEMBER = rf"{STRING}{GAP}:{GAP}{VALUE}"
-_HOLLOWED_MEMBER = rf"({STRING}{GAP}:{GAP})(?:({_SCALAR})|([\[{{]){_INSIDE}([\]}}]))"
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+KEY = rf"{STRING}{GAP}:{GAP}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# What may stand between two commas: the containers that open, a value with nothing inside, and those that close.
+_OPENING = rf"(?:\[{GAP}(?!\])|\{{{GAP}{KEY})*+"
+_ITEM = rf"{_OPENING}(?>{STRING}|{_NUMBER}|true|false|null|\[{GAP}\]|\{{{GAP}\}})[\]}} \t\r\n]*+"
+_ITEMS = rf"\A{GAP}{_ITEM}(?:,{GAP}(?:{KEY})?+{_ITEM})*+\z"
+_MARKS_AT_ONCE = 1024
 
 # How the names that Spark gives to variant types begin, for each JSON type.
 _VARIANT_TYPE_PREFIXES = {
@@ -51,10 +48,53 @@ def sql_text(text: str) -> str:
 
 
 def whole_json_value(line: str) -> str:
-    """SQL for whether the column holds exactly one JSON value, in which keys may be repeated."""
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json(concat('[', {line}, ']'), 'array<string>', {strict})"
-    return f"({line} RLIKE {sql_text(rf'\A{GAP}{VALUE}{GAP}\z')} AND {parsed} IS NOT NULL)"
+    """SQL for whether the column holds exactly one JSON value, of any depth, in which keys may be repeated.
+
+    A pattern checks all but the nesting. For that a comma is taken to close its container and open it again: an object
+    if a key follows, else an array. The brackets must then match.
+    """
+    punctuation = _without(line, r'[^"\[\]{},:]')
+    brackets = f"replace(replace(replace({punctuation}, ',:', '}}{{'), ',', ']['), ':')"
+    still_open = (
+        f"aggregate(split({brackets}, ''), '', (unclosed, bracket) -> CASE "
+        "WHEN bracket NOT IN (']', '}') THEN bracket || unclosed "
+        "WHEN left(unclosed, 1) || bracket IN ('[]', '{}') THEN substr(unclosed, 2) END)"
+    )
+    return f"({line} RLIKE {sql_text(_ITEMS)} AND {still_open} <=> '')"
+
+
+def top_level_parts(container: str) -> str:
+    """SQL for the elements of a sound JSON array, or the members of an object, as they are written.
+
+    The text is cut at every comma, and a running depth marks the cuts that lie in no inner container. The others are
+    joined up again. Marks are gathered in blocks, so that a line with many thousand parts takes linear time.
+    """
+    inside = f"regexp_extract({container}, {sql_text(rf'(?s)\A{GAP}.(.*)[\]}}]')})"
+    pieces = f"regexp_extract_all({inside}, {sql_text(rf'(?:{STRING}|[^",]++)++')}, 0)"
+    opened, closed = (f"length({_without('piece', others)})" for others in (r'[^"\[{]', r'[^"\]}]'))
+    has_room = f"octet_length(run.recent) < {_MARKS_AT_ONCE}"
+    marks = (
+        f"aggregate({pieces}, named_struct('depth', 0, 'earlier', '', 'recent', ''), (run, piece) -> named_struct("
+        f"'depth', run.depth + {opened} - {closed}, "
+        f"'earlier', if({has_room}, run.earlier, run.earlier || run.recent), "
+        f"'recent', if({has_room}, run.recent, '') || if(run.depth = 0, char(0), ',')"
+        "), run -> split(run.earlier || run.recent, ''))"
+    )
+    marked = f"array_join(zip_with({marks}, {pieces}, (mark, piece) -> mark || piece), '')"
+    return f"regexp_extract_all({marked}, {sql_text(r'[^\x00\s](?:[^\x00]*[^\x00\s])?')}, 0)"
+
+
+def _without(text: str, others: str) -> str:
+    """SQL for JSON text with its strings and a class of other characters taken out."""
+    return f"regexp_replace({text}, {sql_text(f'{STRING}|{others}++')}, '')"
+
+
+def _hollowed(line: str) -> str:
+    """SQL for a line that is one sound object, with its nested values emptied; null for any other line."""
+    emptied = f"regexp_replace(member, {sql_text(rf'(?s)\A({KEY}[\[{{]).*(.)')}, '$1$2')"
+    members = f"array_join(transform({top_level_parts(line)}, member -> {emptied}), ',')"
+    is_object = f"{line} RLIKE {sql_text(rf'\A{GAP}\{{')} AND {whole_json_value(line)}"
+    return f"CASE WHEN {is_object} THEN '{{' || {members} || '}}' END"
 
 
 def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
@@ -63,15 +103,14 @@ def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
     The map is null unless the line is exactly one JSON object without a repeated top-level key. Spark's parser
     stops at the end of the first value and overlooks whatever follows, so the line is parsed as the first element
     of an array, and the second element must turn out to be the line's own hash. It also refuses a key repeated
-    further down, so a line that it refuses is tried again with its nested values emptied.
+    further down and very deep nesting, so a line that it refuses is tried again with its nested values emptied.
     """
     seal = F.xxhash64(line)
 
     def parsed(text: Column | str) -> Column:
         return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
-    hollowed = F.when(F.expr(whole_json_value(f"`{line}`")), F.regexp_replace(line, _HOLLOWED_MEMBER, "$1$2$3$4"))
-    sealed = F.coalesce(parsed(line), parsed(hollowed))
+    sealed = F.coalesce(parsed(line), parsed(F.expr(_hollowed(f"`{line}`"))))
     whole_line = F.try_variant_get("_sealed", "$[1]", "long") == seal
     fields = F.when(whole_line, F.try_variant_get("_sealed", "$[0]", "map<string,variant>"))
     return with_computed(with_computed(lines, _sealed=sealed), json_fields=fields).drop("_sealed")

@@ -13,29 +13,28 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType, Time
 
 from reviewsieve.functions.json_values import (
     GAP,
+    KEY,
     LEAP_SECOND_DAYS,
-    MEMBER,
     STRING,
-    VALUE,
     sql_text,
+    top_level_parts,
     whole_json_value,
 )
 
-_PLAIN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,30})?"
 _PLAIN_VALUES = {
     LongType(): r"-?(?:0|[1-9]\d{0,17})",
     DoubleType(): _PLAIN_NUMBER,
-    StringType(): _PLAIN_STRING,
+    StringType(): STRING,
     TimestampType(): r'"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d{1,6})?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"',
 }
 
 # The strings that stand for a number that JSON has no literal for.
 _NAMED_NUMBERS = ("NaN", "Infinity", "+Infinity", "+INF", "-Infinity", "-INF")
 
-# ISO 8601 with or without separators: a date, then perhaps a time with a fraction, and an offset.
+# ISO 8601 with or without separators: a calendar, week or ordinal date, then perhaps a time and an offset.
 _ISO_8601 = (
-    r"(?i)\A(\d{4})(-?)(\d\d)\2(\d\d)(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(?i)\A(\d{4})(-?)(\d\d\2\d\d|W\d\d\2[1-7]|\d{3})(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?\z"
 )
 _MOST_SECONDS = (2**63 - 1) // 10**6
@@ -57,7 +56,7 @@ def records_sql(line: str, struct: StructType) -> str:
 def _plain_object(struct: StructType) -> str:
     keys = [re.escape(field.name) for field in struct]
     members = [f'"{key}"{GAP}:{GAP}(?:{_PLAIN_VALUES[field.dataType]}|null)' for key, field in zip(keys, struct)]
-    undeclared = rf'"(?!(?:{"|".join(keys)})")\w*+"{GAP}:{GAP}(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|true|false|null)'
+    undeclared = rf'"(?!(?:{"|".join(keys)})")\w*+"{GAP}:{GAP}(?:{STRING}|{_PLAIN_NUMBER}|true|false|null)'
     return rf'\A{GAP}\{{{GAP}(?:(?:{"|".join([*members, undeclared])}){GAP}(?:,{GAP}(?=")|(?=\}})))*+\}}{GAP}\z'
 
 
@@ -70,10 +69,9 @@ def _plain_records(line: str, struct: StructType) -> str:
 
 def _elements(line: str) -> str:
     """The source text of each record; an empty one for a line that is not exactly one JSON value."""
-    inside = f"substring({line}, instr({line}, '[') + 1)"
     return (
         f"CASE WHEN NOT {whole_json_value(line)} THEN array('') "
-        f"WHEN {line} RLIKE {sql_text(rf'\A{GAP}\[')} THEN regexp_extract_all({inside}, {sql_text(VALUE)}, 0) "
+        f"WHEN {line} RLIKE {sql_text(rf'\A{GAP}\[')} THEN {top_level_parts(line)} "
         f"ELSE array({line}) END"
     )
 
@@ -88,12 +86,11 @@ def _decoded(values: str) -> str:
 
 
 def _exact_record(element: str, struct: StructType) -> str:
-    found = f"regexp_extract_all({element}, {sql_text(MEMBER)}, 0)"
-    members = f"if({element} RLIKE {sql_text(rf'\A{GAP}\{{')}, reverse({found}), array())"
+    members = f"if({element} RLIKE {sql_text(rf'\A{GAP}\{{')}, reverse({top_level_parts(element)}), array())"
     keys = _decoded(f"transform(members, member -> regexp_substr(member, {sql_text(STRING)}))")
     names = ", ".join(sql_text(field.name) for field in struct)
     last_of_name = "get(members, int(array_position(keys, name)) - 1)"
-    value = f"regexp_replace({last_of_name}, {sql_text(rf'\A{STRING}{GAP}:{GAP}')}, '')"
+    value = f"regexp_replace({last_of_name}, {sql_text(rf'\A{KEY}')}, '')"
     written = f"transform(array({names}), name -> coalesce({value}, 'null'))"
     strings = _decoded("""transform(written, one -> if(startswith(one, '"'), one, 'null'))""")
     fields = [
@@ -120,12 +117,27 @@ def _typed(written: str, string: str, column_type) -> str:
 
 def _iso_instant(string: str) -> str:
     """The offset is applied by hand because Spark stops at 18 hours. A leap second is the end of its day."""
-    parts = f"split(regexp_replace({string}, {sql_text(_ISO_8601)}, '$1-$3-$4/$5/$6/$7/$8/$9/$10/$11'), '/')"
+    parts = f"split(regexp_replace({string}, {sql_text(_ISO_8601)}, '$1$3/$4/$5/$6/$7/$8/$9/$10'), '/')"
     two = [f"lpad(part[{at}], 2, '0')" for at in range(8)]
     leaps = "part[3] = '60'"
     seconds = f"if({leaps}, '59.999999', concat({two[3]}, '.', rpad(part[4], 6, '0')))"
-    wall_time = f"try_cast(concat(part[0], 'T', {two[1]}, ':', {two[2]}, ':', {seconds}, 'Z') AS timestamp)"
+    day = _let("digits", "replace(part[0], '-')", _calendar_date("digits"))
+    wall_time = f"try_cast(concat({day}, 'T', {two[1]}, ':', {two[2]}, ':', {seconds}, 'Z') AS timestamp)"
     offset = f"if(part[5] = '-', -1, 1) * (int({two[6]}) * 60 + int({two[7]})) * 60000000L"
     real = f"NOT {leaps} OR (micros + 1) / 86400000000 IN ({', '.join(map(str, LEAP_SECOND_DAYS))})"
     instant = _let("micros", f"unix_micros({wall_time}) - {offset}", f"if({real}, timestamp_micros(micros), NULL)")
     return f"if({string} RLIKE {sql_text(_ISO_8601)}, {_let('part', parts, instant)}, NULL)"
+
+
+def _calendar_date(digits: str) -> str:
+    """``20240601``, ``2024W226`` or ``2024153`` as ``2024-06-01``; null for a week or a day that the year lacks."""
+    year, week = f"int(left({digits}, 4))", f"int(substr({digits}, 6, 2))"
+    # The first week of a year is the one with 4 January.
+    fourth = f"make_date({year}, 1, 4)"
+    by_week = f"date_add({fourth}, 7 * ({week} - 1) + int(right({digits}, 1)) - 1 - weekday({fourth}))"
+    by_number = f"date_add({fourth}, int(substr({digits}, 5)) - 4)"
+    return (
+        f"CASE WHEN length({digits}) = 7 THEN if(year({by_number}) = {year}, string({by_number}), NULL) "
+        f"WHEN {digits} ILIKE '%w%' THEN if(weekofyear({by_week}) = {week}, string({by_week}), NULL) "
+        f"ELSE concat_ws('-', left({digits}, 4), substr({digits}, 5, 2), right({digits}, 2)) END"
+    )
