@@ -10,6 +10,7 @@ UPLOAD_DATE = "upload_date"
 UPLOADED_AT = "uploaded_at"
 DISCARD_REASON = "discard_reason"
 SOURCE_FILE = "source_file"
+SOURCE_FILE_TYPE = "struct<uri: string, size: long, modified: timestamp>"
 
 MAX_AGE_YEARS = 3
 

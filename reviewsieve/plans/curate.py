@@ -24,7 +24,15 @@ def open_table(spark: SparkSession, settings: FeedSettings) -> CuratedTable:
     unknown = [name for name in roles.columns if name not in schema.columns]
     if unknown:
         raise ValueError(f"{settings.record_schema} does not require the columns {', '.join(unknown)}")
-    return CuratedTable(spark, settings.output_path, schema.struct, roles, settings.curated_table)
+    return CuratedTable(
+        spark,
+        settings.output_path,
+        schema.struct,
+        roles,
+        name=settings.curated_table,
+        discard_root=settings.discard_path,
+        rows_per_file=settings.rows_per_file,
+    )
 
 
 def curate(spark: SparkSession, settings: FeedSettings, table: CuratedTable | None = None) -> CuratedTable:
@@ -51,14 +59,19 @@ def curate_lines(
         dated = lines.withColumn(UPLOAD_DATE, F.coalesce(jsonl.folder_date(), F.lit(settings.as_of)))
         return strict_curation(table, settings).curate(dated, files)
 
+    staged = judge_and_stage(lines, table, settings)
+    merge_batch(table, staged.where(passed()), settings.merge_rule or MergeRule.INCOMING)
+    return staged
+
+
+def judge_and_stage(lines: DataFrame, table: CuratedTable, settings: FeedSettings) -> DataFrame:
+    """Read raw lines leniently and moderate them. Returns the staged records, the passing ones masked."""
     spark, text = table.spark, table.roles.text
     records = jsonl.parse_lines(lines, RecordSchema.load(spark, settings.record_schema), SOURCE_FILE)
     judged = moderate(records, WordList.read(spark, settings.word_list_path), settings.policy, text)
     judged = judged.withColumn(text, F.when(is_kept(), F.col("masked_text")).otherwise(F.col(text)))
     reason = F.when(~is_kept(), F.col("verdict")).alias(DISCARD_REASON)
-    staged = stage(judged.select(*records.columns, reason), table.output)
-    merge_batch(table, staged.where(passed()), settings.merge_rule or MergeRule.INCOMING)
-    return staged
+    return stage(judged.select(*records.columns, reason), table.discard_root)
 
 
 def strict_curation(table: CuratedTable, settings: FeedSettings) -> StrictCuration:
@@ -80,9 +93,9 @@ def passed() -> Column:
     return F.col(DISCARD_REASON).isNull()
 
 
-def stage(records: DataFrame, output: str) -> DataFrame:
-    """Replace the columnar copy of the batch in ``<output>/staged`` and return it, so JSON is parsed only once."""
-    return storage.write_and_read(records, staged_path(output), "overwrite")
+def stage(records: DataFrame, root: str) -> DataFrame:
+    """Replace the columnar copy of the batch in ``<root>/staged`` and return it, so JSON is parsed only once."""
+    return storage.write_and_read(records, staged_path(root), "overwrite")
 
 
 def _input_files(spark: SparkSession, settings: FeedSettings) -> FeedFiles:

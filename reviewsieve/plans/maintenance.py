@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,8 +17,8 @@ from reviewsieve.functions.dates import years_before
 from reviewsieve.operators.moderation import is_kept, moderate
 from reviewsieve.operators.versions import join_on_key, version
 from reviewsieve.plans.merge import rows_with_keys
-from reviewsieve.sources.changes import POSITION, Change
-from reviewsieve.sources.partitions import Day, on_days
+from reviewsieve.sources.changes import FILE, POSITION, Change, files_of, in_files, with_position
+from reviewsieve.sources.partitions import Day
 from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
@@ -58,19 +59,33 @@ def repair_duplicate_keys(table: CuratedTable) -> None:
 
 
 def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Day]:
-    """Rewrite the days that have more files than their size calls for, and return those days.
+    """Pack each day's small files into as few as will hold them, by key range, and return the days that changed.
 
-    The new copy's row counts and checksums are compared with the table's before any old file is replaced.
+    A file is small if it is less than half full, by ``bytes_per_file`` and by the table's rows per file. The others
+    stay as they are, and those that the listing shows to be large are not even opened. The new copy's row counts and
+    checksums are compared with the old files' before any of them is replaced.
     """
+
+    def fullness(content: _Content) -> float:
+        return max(content.size / bytes_per_file, content.rows / table.rows_per_file)
+
     with table.change() as change:
-        fragmented = table.files().where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < bytes_per_file / 8))
-        files = dict(fragmented.select(F.col(PARTITION_DATE).cast("string"), "files").collect())
-        before = _contents(table.read().where(on_days(PARTITION_DATE, files)), table.columns) if files else {}
-        needed = {day: math.ceil(content.size / bytes_per_file) for day, content in before.items()}
-        needed = {day: count for day, count in needed.items() if count < files[day]}
-        if needed and _contents(table.rewrite_days(change, needed), table.columns) != {d: before[d] for d in needed}:
-            raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which is left as it was")
-    return set(needed)
+        short = table.listing().where(F.col("length") < bytes_per_file / 8)
+        short = short.withColumn("files", F.count("*").over(Window.partitionBy(PARTITION_DATE))).where("files > 1")
+        packed, needed = {}, {}
+        for day, files in _contents(table.read_with_positions().where(in_files(files_of(short))), table).items():
+            small = {name: content for name, content in files.items() if fullness(content) < 0.5}
+            if small and (count := math.ceil(fullness(_together(small)))) < len(small):
+                packed[day], needed[day] = small, count
+        if packed:
+            written = table.rewrite_days(change, needed, [name for files in packed.values() for name in files])
+            before, after = (
+                {day: _together(files) for day, files in days.items()}
+                for days in (packed, _contents(with_position(written), table))
+            )
+            if after != before:
+                raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which stays as it was")
+    return set(packed)
 
 
 def compact_and_report(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
@@ -98,13 +113,20 @@ class _Content(NamedTuple):
     checksum: int
 
 
-def _contents(rows: DataFrame, columns: list[str]) -> dict[Day, _Content]:
-    """What each day holds, in measures that do not depend on how its rows are ordered or split into files."""
+def _contents(rows: DataFrame, table: CuratedTable) -> dict[Day, dict[str, _Content]]:
+    """What each file of each day holds, in measures that add up to the same however the rows are ordered and split."""
+    columns, days = table.columns, defaultdict(dict)
     strings = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
     size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in strings), F.lit(8 * len(columns)))
-    days = rows.groupBy(PARTITION_DATE).agg(F.count("*"), F.sum(size), F.sum(row_hash(*columns).cast("decimal(38,0)")))
-    measured = days.withColumn(PARTITION_DATE, F.col(PARTITION_DATE).cast("string")).collect()
-    return {day: _Content(*content) for day, *content in measured}
+    files = rows.groupBy(F.col(PARTITION_DATE).cast("string"), FILE)
+    checksum = F.sum(row_hash(*columns).cast("decimal(38,0)"))
+    for day, file, *content in files.agg(F.count("*"), F.sum(size), checksum).collect():
+        days[day][file] = _Content(*map(int, content))
+    return days
+
+
+def _together(files: dict[str, _Content]) -> _Content:
+    return _Content(*map(sum, zip(*files.values())))
 
 
 def _add_edits(change: Change, scratch: Scratch, table: CuratedTable, stored: DataFrame, edits: DataFrame) -> None:

@@ -11,10 +11,15 @@ from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.functions.columns import differs
 from reviewsieve.operators.matching import MergeRule, day_range, surviving_version
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
-from reviewsieve.sources.changes import FILE, POSITION, Change, in_files
-from reviewsieve.sources.storage import Scratch
+from reviewsieve.sources.changes import FILE, POSITION, Change, file_id, has_file_id
+from reviewsieve.sources.key_index import FILE_ID
+from reviewsieve.sources.storage import Scratch, estimated_bytes
 from reviewsieve.sources.table import CuratedTable
 
+# Scanning all keys of a table costs about as much as a batch of this share of its size, or as starting a few jobs.
+INDEX_BELOW_SHARE = 1 / 8
+INDEX_FROM_BYTES = 64 * 1024**2
+
 
 class Losers(NamedTuple):
     """The incoming rows that a merge ``refused`` because a stored row stays, and the stored rows it ``displaced``."""
@@ -37,11 +42,12 @@ def merge_batch(table: CuratedTable, batch: DataFrame, rule: MergeRule = MergeRu
 def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: DataFrame, rule: MergeRule) -> Losers:
     """Make the merge of ``incoming``, a written table with one row per key, part of a larger change.
 
-    Only the key columns of the whole table are read, and whole rows only from the files that hold a key of the batch.
+    Rows are read only from the files that hold a key of the batch. A table that is much larger than the batch gets a
+    key index to find those, so that its keys are not shuffled and a batch of new reviews opens none of its files.
     """
     roles, key = table.roles, list(table.roles.key)
     stored = table.read_with_positions()
-    rivals = rows_with_keys(stored, incoming, key, scratch) if table.exists() else None
+    rivals = _stored_versions(table, stored, incoming, scratch) if table.exists() else None
     if rivals is None:
         table.add(change, incoming)
         return Losers(incoming.limit(0), incoming.select(*table.columns).limit(0))
@@ -88,10 +94,42 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, key: list[str], scratch:
     Repeats of a stored key are combined per file before they meet the keys, and whole rows are then joined on key and
     file together. So a key that holds much of the table is spread over as many tasks as it has files.
     """
-    places = join_on_key(stored.select(*key, FILE).distinct(), keys.select(*key), key, "left_semi")
-    places, measured = scratch.save_and_measure(places, files=F.collect_set(FILE))
+    held = stored.select(*key, file_id().alias(FILE_ID)).distinct()
+    return _rows_at(stored, join_on_key(held, keys.select(*key), key, "left_semi"), scratch)
+
+
+def _stored_versions(table: CuratedTable, stored: DataFrame, incoming: DataFrame, scratch: Scratch) -> DataFrame | None:
+    key, index = list(table.roles.key), table.key_index
+    worth_indexing_from = max(INDEX_FROM_BYTES, estimated_bytes(incoming) / INDEX_BELOW_SHARE)
+    if not index.exists() and estimated_bytes(stored.select(*table.columns)) < worth_indexing_from:
+        return rows_with_keys(stored, incoming, key, scratch)
+    index.update(table.listing(), stored)
+    with index.places(incoming) as places:
+        return _rows_at(stored, places.select(*key, FILE_ID), scratch)
+
+
+def _rows_at(stored: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """``places`` are pairs of a key and a file that holds it."""
+    places, measured = scratch.save_and_measure(places, files=F.collect_set(FILE_ID))
     if not measured["files"]:
         return None
-    holding = stored.where(in_files(measured["files"])).withColumn("_in", F.xxhash64(FILE))
-    wanted = places.select(*key, F.xxhash64(FILE).alias("_in"))
-    return scratch.save(join_on_key(holding, wanted, [*key, "_in"], "left_semi").drop("_in"))
+    holding = stored.where(has_file_id(measured["files"])).withColumn(FILE_ID, file_id())
+    return scratch.save(join_on_key(holding, places, places.columns, "left_semi").drop(FILE_ID))
+
+
+def locate(table: CuratedTable, batch: DataFrame) -> DataFrame:
+    """Each key of ``batch`` with the number of ``stored_days`` that hold it, and the ``first_day`` and ``last_day``.
+
+    The answer comes from the key index, which is built if need be. Undated rows count as one day.
+    """
+    key = list(table.roles.key)
+    keys = Scratch(table.spark).save(batch.select(*key).distinct())
+    table.index_keys()
+    with table.key_index.places(keys) as places:
+        days = places.groupBy(*key).agg(
+            F.count_distinct(F.struct(PARTITION_DATE)).alias("stored_days"),
+            F.min(PARTITION_DATE).alias("first_day"),
+            F.max(PARTITION_DATE).alias("last_day"),
+        )
+        days = Scratch(table.spark).save(days)
+    return join_on_key(keys, days, key, "left").fillna(0, "stored_days")

@@ -1,7 +1,8 @@
 """Strict curation, in which every raw line ends exactly once: in the table, or among the discards with its reason.
 
 A run's merge, its discards and the list of the files that it has read are one change. Later runs pass over those
-files, so overlapping look-back windows, reruns and replayed batches neither lose nor double a line.
+files, so overlapping look-back windows, reruns and replayed batches neither lose nor double a line. Raw lines are
+written only under the table's ``discard_root``, also while they are staged.
 """
 
 from __future__ import annotations
@@ -13,10 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewsieve.feed import BY_WORDS, DISCARD_REASON, MAX_AGE_YEARS, SOURCE_FILE, UPLOAD_DATE, Policy
+from reviewsieve.feed import (
+    BY_WORDS,
+    DISCARD_REASON,
+    MAX_AGE_YEARS,
+    PARTITION_DATE,
+    SOURCE_FILE,
+    SOURCE_FILE_TYPE,
+    TEXT_LENGTH,
+    UPLOAD_DATE,
+    Policy,
+)
 from reviewsieve.functions.columns import differs, no_rows, union_all
 from reviewsieve.functions.dates import utc_day, years_before
 from reviewsieve.operators.matching import MergeRule
+from reviewsieve.operators.moderation import KEPT
 from reviewsieve.operators.routing import LINE_ID, OUTDATED, SUPERSEDED, current_lines, discarded_lines, screen_lines
 from reviewsieve.plans.merge import add_merge
 from reviewsieve.sources import storage
@@ -27,7 +39,6 @@ from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
 
 _DISCARDS, _READ_FILES = "discarded_lines", "read_files"
-_SOURCE_FILE_TYPE = "struct<uri: string, size: long, modified: timestamp>"
 
 
 @dataclass(frozen=True)
@@ -59,7 +70,7 @@ class StrictCuration:
                 lines = self._unread(lines, lines.select(SOURCE_FILE).distinct() if files is None else files)
             if LINE_ID not in lines.columns:
                 lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
-            screened = storage.write_and_read(self._screened(lines), staged_path(self.table.output), "overwrite")
+            screened = storage.write_and_read(self._screened(lines), staged_path(self.table.discard_root), "overwrite")
             self._add(change, scratch, screened)
             if SOURCE_FILE in lines.columns:
                 screened.select(SOURCE_FILE).distinct().write.parquet(change.path(_READ_FILES))
@@ -80,7 +91,7 @@ class StrictCuration:
                 judged.drop("_earlier").withColumn(LINE_ID, F.monotonically_increasing_id()), lines=F.count("*")
             )
             if counted["lines"]:
-                unchanged = change.take_out(stored, changed).drop(FILE, POSITION)
+                unchanged = change.take_out(stored, changed, self.table.discard_root).drop(FILE, POSITION)
                 self._add(change, scratch, changed.drop(FILE, POSITION), unchanged)
 
     def discards(self) -> DataFrame:
@@ -89,7 +100,22 @@ class StrictCuration:
         A line that passed but is superseded or outdated also has its masked ``record``. A row that a later line has
         displaced from the table has only that.
         """
-        return storage.read_folder(self.table.spark, storage.join(self.table.output, _DISCARDS), self._discard_schema())
+        self.table.require_complete()
+        folder = storage.join(self.table.discard_root, _DISCARDS)
+        return storage.read_folder(self.table.spark, folder, self._discard_schema())
+
+    def accounts(self) -> DataFrame:
+        """The ``row_count`` and ``stored_characters`` of each ``outcome`` and ``publication_day``, as read back.
+
+        The ``bucket`` is ``processed`` or ``discarded``. A line that has no record has no day, and counts as written.
+        """
+        roles, record = self.table.roles, F.col("record")
+        kept = self.table.read(with_length=True).select(F.lit("processed"), F.lit(KEPT), PARTITION_DATE, TEXT_LENGTH)
+        characters = F.length(F.coalesce(record[roles.text], "line"))
+        discarded = self.discards().select(F.lit("discarded"), DISCARD_REASON, utc_day(record[roles.time]), characters)
+        groups = ["bucket", "outcome", "publication_day"]
+        rows = kept.union(discarded).toDF(*groups, "characters").groupBy(*groups)
+        return rows.agg(F.count("*").alias("row_count"), F.sum("characters").alias("stored_characters"))
 
     def _screened(self, lines: DataFrame) -> DataFrame:
         return screen_lines(lines, self.schema, self.word_list, self.policy, self.table.roles)
@@ -108,24 +134,24 @@ class StrictCuration:
             discards = discards.withColumn(DISCARD_REASON, F.when(outdated, OUTDATED).otherwise(F.col(DISCARD_REASON)))
         schema = self._discard_schema()
         complete = union_all([no_rows(self.table.spark, schema), discards, *unchanged], allow_missing=True)
-        write_by_day(complete.select(*schema.names), change.path(_DISCARDS), UPLOAD_DATE)
+        write_by_day(complete.select(*schema.names), change.path(_DISCARDS, root=self.table.discard_root), UPLOAD_DATE)
 
     def _unread(self, lines: DataFrame, files: DataFrame) -> DataFrame:
         """The filter names files, so Spark applies it to the listing. A batch has no more of them than that holds."""
         spark, folder = self.table.spark, storage.join(self.table.output, _READ_FILES)
         if not storage.exists(spark, folder):
             return lines
-        read = spark.read.schema(f"{SOURCE_FILE} {_SOURCE_FILE_TYPE}").parquet(folder)
+        read = spark.read.schema(f"{SOURCE_FILE} {SOURCE_FILE_TYPE}").parquet(folder)
         unread = files.join(read, SOURCE_FILE, "left_anti").select(F.col(SOURCE_FILE)["uri"])
         return lines.where(F.col(SOURCE_FILE)["uri"].isin([row[0] for row in unread.collect()]))
 
     def _discard_schema(self) -> StructType:
         return StructType.fromDDL(
             f"line string, {DISCARD_REASON} string, violations array<string>, {LINE_ID} long, "
-            f"{SOURCE_FILE} {_SOURCE_FILE_TYPE}"
+            f"{SOURCE_FILE} {SOURCE_FILE_TYPE}"
         ).add("record", self.schema.struct).add(UPLOAD_DATE, "date")
 
 
-def staged_path(output: str) -> str:
+def staged_path(root: str) -> str:
     """Where a job keeps its last batch in columnar form, with the verdicts."""
-    return storage.join(output, "staged")
+    return storage.join(root, "staged")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ from reviewsieve.feed import BY_CHARACTERS, BY_WORDS, MAX_AGE_YEARS, RAW_REVIEWS
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.sources import storage
 from reviewsieve.sources.jsonl import FEED_FILES
+from reviewsieve.sources.table import ROWS_PER_FILE
 
 try:
     import yaml
@@ -28,12 +29,14 @@ _JOB_KEYS = {
     "inappropriate_words_path": "word_list_path",
     "output_path": "output_path",
     "output_aggregation_path": "summary_path",
+    "discard_path": "discard_path",
     "archive_path": "archive_path",
     "review_schema": "record_schema",
     "aggregation_schema": "summary_schema",
     "file_pattern": "file_pattern",
     "curated_table": "curated_table",
     "summary_table": "summary_table",
+    "rows_per_file": "rows_per_file",
     "max_review_age_year": "max_age_years",
     "n_days_processing": "lookback_days",
     "processing_date": "as_of",
@@ -49,14 +52,41 @@ _ROLE_KEYS = {
     "timestamp_column": "time",
 }
 _POLICY_KEYS = {"max_perc_inappropriate_words": "limit", "share_of": "share_of", "mask": "mask"}
+_SCHEDULE_KEYS = {"frequency": "frequency", "start_date": "start", "end_date": "end"}
 # The caller owns the session, so these are accepted and left to spark-submit.
 _SESSION_KEYS = {"spark_master", "spark_app_name"}
 
+_DAYS_BETWEEN_RUNS = {"daily": 1, "weekly": 7}
+
 
 def _today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """A run is due on ``start`` and every ``days`` days after it, up to and including ``end`` if there is one."""
+
+    start: date
+    end: date | None = None
+    days: int = 1
+
+    def __post_init__(self) -> None:
+        if self.days < 1 or (self.end or self.start) < self.start:
+            raise ValueError("a schedule must move forward from its start")
+
+    @classmethod
+    def parse(cls, start: object = None, end: object = None, frequency: str = "daily") -> Schedule:
+        days = _DAYS_BETWEEN_RUNS.get(str(frequency).removeprefix("@"))
+        if start is None or days is None:
+            raise ValueError(f"a schedule needs a start_date, and a frequency of {' or '.join(_DAYS_BETWEEN_RUNS)}")
+        return cls(date.fromisoformat(str(start)), end and date.fromisoformat(str(end)), days)
+
+    def due_by(self, today: date) -> list[date]:
+        span = (min(today, self.end or today) - self.start).days
+        return [self.start + timedelta(days=passed) for passed in range(0, span + 1, self.days)]
+
+
 @dataclass(frozen=True)
 class FeedSettings:
     """Everything that distinguishes one feed's job from another's.
@@ -64,7 +94,8 @@ class FeedSettings:
     ``input_path`` is a file, a folder of files, or a landing area with a folder per upload date, of which
     ``lookback_days`` selects the most recent. ``as_of`` is the processing day; it is fixed once so that all steps
     of a run agree on it. ``strict`` enforces both schema documents and keeps every discarded line. Without a
-    ``merge_rule`` the incoming row wins a lenient batch run, and the latest version wins all other runs.
+    ``merge_rule`` the incoming row wins a lenient batch run, and the latest version wins all other runs. With a
+    ``discard_path`` the discards, and all else that holds unmasked text, lie there and not under ``output_path``.
     """
 
     name: str = "reviews"
@@ -72,12 +103,14 @@ class FeedSettings:
     word_list_path: str = "data/word_list.txt"
     output_path: str = "data/output"
     summary_path: str = "data/summaries"
+    discard_path: str | None = None
     archive_path: str | None = None
     record_schema: str = "bundled:review"
     summary_schema: str = "bundled:restaurant_summary"
     file_pattern: str = FEED_FILES
     curated_table: str | None = None
     summary_table: str | None = None
+    rows_per_file: int = ROWS_PER_FILE
     roles: Roles = RAW_REVIEWS
     policy: Policy = BY_CHARACTERS
     max_age_years: int = MAX_AGE_YEARS
@@ -86,12 +119,15 @@ class FeedSettings:
     merge_rule: MergeRule | None = None
     strict: bool = False
     outdated_first: bool = False
+    schedule: Schedule | None = None
 
     def __post_init__(self) -> None:
         if self.lookback_days is not None and self.lookback_days < 1:
             raise ValueError(f"a look-back window needs at least one day, not {self.lookback_days}")
         if self.archive_path and self.lookback_days:
             raise ValueError("archiving takes all that has landed; it cannot look back")
+        if self.rows_per_file < 1:
+            raise ValueError(f"a file holds at least one row, not {self.rows_per_file}")
         if not self.roles.key:
             raise ValueError("a feed needs at least one key column")
 
@@ -100,13 +136,13 @@ class FeedSettings:
         """Settings from ``config`` and its ``params``. Each missing key has its default; an unknown one is an error."""
         config = {key.lower(): value for key, value in (document.get("config") or {}).items()}
         config.update({key.lower(): value for key, value in (config.pop("params", None) or {}).items()})
-        unknown = set(config) - {*_JOB_KEYS, *_ROLE_KEYS, *_POLICY_KEYS, *_SESSION_KEYS}
+        unknown = set(config) - {*_JOB_KEYS, *_ROLE_KEYS, *_POLICY_KEYS, *_SCHEDULE_KEYS, *_SESSION_KEYS}
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
 
-        job, roles, policy = (
+        job, roles, policy, schedule = (
             {attribute: config[key] for key, attribute in keys.items() if key in config}
-            for keys in (_JOB_KEYS, _ROLE_KEYS, _POLICY_KEYS)
+            for keys in (_JOB_KEYS, _ROLE_KEYS, _POLICY_KEYS, _SCHEDULE_KEYS)
         )
         if "key" in roles:
             roles["key"] = (roles["key"],) if isinstance(roles["key"], str) else tuple(roles["key"])
@@ -118,6 +154,7 @@ class FeedSettings:
             name=document.get("name", default_name),
             roles=replace(RAW_REVIEWS, **roles),
             policy=replace(BY_WORDS if job.get("strict") else BY_CHARACTERS, **policy),
+            schedule=Schedule.parse(**schedule) if schedule else None,
             **job,
         )
 
@@ -141,18 +178,31 @@ def load_settings(spark: SparkSession, path: str, **overrides: Any) -> FeedSetti
         raise RuntimeError(f"reading {path} needs PyYAML; install it or use a .json settings file")
     else:
         document = yaml.safe_load(content)
-    file_stem = path.rpartition("/")[2].rpartition(".")[0]
-    return FeedSettings.from_document(document or {}, file_stem).overridden(**overrides)
+    return FeedSettings.from_document(document or {}, file_stem(path)).overridden(**overrides)
 
 
-def load_all_settings(spark: SparkSession, folder: str, **overrides: Any) -> list[FeedSettings]:
-    """The settings of every feed in a folder, one per file. No two feeds may write to the same place."""
+def file_stem(path: str) -> str:
+    """The name of a settings file without its suffix, which is also the feed's unless the file gives another."""
+    return path.rpartition("/")[2].rpartition(".")[0]
+
+
+def settings_files(spark: SparkSession, folder: str) -> list[str]:
     names = [name for name in storage.names_in(spark, folder) if name.endswith(SETTINGS_SUFFIXES)]
-    feeds = [load_settings(spark, storage.join(folder, name), **overrides) for name in names]
-    if not feeds:
+    if not names:
         raise FileNotFoundError(f"no settings files in {folder}")
-    for attribute in ("output_path", "summary_path"):
-        paths = [storage.absolute(spark, getattr(feed, attribute)) for feed in feeds]
-        if len(set(paths)) < len(paths):
-            raise ValueError(f"two feeds in {folder} have the same {attribute}")
+    return [storage.join(folder, name) for name in names]
+
+
+def load_all_settings(spark: SparkSession, folder: str, **overrides: Any) -> list[FeedSettings]:
+    """The settings of every feed in a folder, one per file. No two feeds may write to the same place."""
+    feeds = [load_settings(spark, path, **overrides) for path in settings_files(spark, folder)]
+    require_own_outputs(spark, feeds)
     return feeds
+
+
+def require_own_outputs(spark: SparkSession, feeds: Sequence[FeedSettings]) -> None:
+    for attributes in (("output_path", "discard_path"), ("summary_path",)):
+        given = (getattr(feed, attribute) for feed in feeds for attribute in attributes)
+        paths = [storage.absolute(spark, path) for path in given if path]
+        if len(set(paths)) < len(paths):
+            raise ValueError(f"two feeds have the same {' or '.join(attributes)}")

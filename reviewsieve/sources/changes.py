@@ -1,13 +1,17 @@
-"""Changing the Parquet folders under one output together, all or nothing, by adding and retiring whole files.
+"""Changing the Parquet folders of one output together, all or nothing, by adding and retiring whole files.
 
 New files are written once, under ``<output>/pending``. A small plan is then stored, and from that moment the change
 happens, in this run or the next: the files that it retires are renamed into ``<output>/replaced``, where they are
 kept, and the new ones are renamed into place. No file of an earlier run is ever deleted.
+
+A change can also reach into other roots, even in other stores. Each has its own ``pending`` and ``replaced``, so no
+file passes from one root to another. The one plan under the output decides for all of them.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +40,17 @@ def in_files(files: Collection[str]) -> Column:
     return F.expr(f"{FILE} IN ({', '.join(map(sql_text, files))})") if files else F.lit(False)
 
 
+def file_id() -> Column:
+    """Eight bytes that name a row's file by its folder and its own name, and so stay the same if the table moves."""
+    return F.xxhash64(F.substring_index(FILE, "/", -2))
+
+
+def has_file_id(ids: Collection[int]) -> Column:
+    """``in_files`` for files that are known by their ``file_id``."""
+    listed = ", ".join(f"{number}L" for number in ids)
+    return F.expr(f"xxhash64(substring_index({FILE}, '/', -2)) IN ({listed})") if ids else F.lit(False)
+
+
 def files_of(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(FILE).distinct().collect()]
 
@@ -43,50 +58,76 @@ def files_of(rows: DataFrame) -> list[str]:
 class Change:
     """Collects a change during a ``with`` block and applies it at the end. An exception calls it off.
 
-    Only one job may change an output at a time. ``then`` is called once the files are in place.
+    Only one job may change an output at a time. Wherever a ``root`` can be given, it defaults to the output.
     """
 
-    def __init__(self, spark: SparkSession, output: str, then: Callable[[], None] = lambda: None) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         recover(spark, output)
         self.spark = spark
         self.output = output
-        self._then = then
-        self._folder = storage.OwnFolder(spark, storage.join(output, "pending"), "change")
-        self._retired: list[str] = []
-
-    def path(self, *names: str) -> str:
-        """Where to write the files that are to join the output's folder of these names."""
-        return self._folder.path(_NEW, *names)
-
-    def retire(self, files: Collection[str]) -> None:
-        top = storage.absolute(self.spark, self.output)
-        self._retired += (storage.relative(file, top) for file in files)
-
-    def take_out(self, stored: DataFrame, leaving: DataFrame) -> DataFrame:
+        self._folders: dict[str, storage.OwnFolder] = {}
+        self._retired: dict[str, list[str]] = defaultdict(list)
+        self._afterwards: list[Callable[[], None]] = []
+        self._own = self._folder(output)
+
+    def path(self, *names: str, root: str | None = None) -> str:
+        """Where to write the files that are to join the root's folder of these names."""
+        return self._folder(root or self.output).path(_NEW, *names)
+
+    def retire(self, files: Collection[str], root: str | None = None) -> None:
+        root = root or self.output
+        top = storage.absolute(self.spark, root)
+        self._folder(root)
+        self._retired[root] += (storage.relative(file, top) for file in files)
+
+    def take_out(self, stored: DataFrame, leaving: DataFrame, root: str | None = None) -> DataFrame:
         """Retire the files that hold ``leaving``, and return their other rows, which must be written again.
 
         Both frames are ``with_position``.
         """
         files = files_of(leaving)
-        self.retire(files)
+        self.retire(files, root)
         staying = stored.where(in_files(files)).join(leaving.select(POSITION), POSITION, "left_anti")
         return staying.select(*stored.columns)
 
+    def then(self, action: Callable[[], None]) -> Change:
+        """Have ``action`` called once the files are in place."""
+        self._afterwards.append(action)
+        return self
+
     def __enter__(self) -> Change:
         return self
 
     def __exit__(self, failure: type | None, *_: object) -> None:
         if failure is None:
-            storage.write_document(self.spark, self._folder.path(_PLAN), json.dumps(self._retired))
-            _retire_files(self.spark, self.output, self._folder.name, self._retired)
+            elsewhere = [
+                (storage.absolute(self.spark, root), folder.name, self._retired[root])
+                for root, folder in self._folders.items()
+                if root != self.output
+            ]
+            plan = {"retired": self._retired[self.output], "elsewhere": elsewhere}
+            storage.write_document(self.spark, self._own.path(_PLAN), json.dumps(plan))
+            _retire_files(self.spark, self.output, self._own.name, plan["retired"])
             self._move_in()
-            storage.write_document(self.spark, self._folder.path(_DONE))
-            self._then()
-        self._folder.remove()
+            self._complete_elsewhere(elsewhere)
+            storage.write_document(self.spark, self._own.path(_DONE))
+        for folder in self._folders.values():
+            folder.remove()
+        for action in () if failure else self._afterwards:
+            action()
+
+    def _folder(self, root: str) -> storage.OwnFolder:
+        if root not in self._folders:
+            self._folders[root] = storage.OwnFolder(self.spark, storage.join(root, "pending"), "change")
+        return self._folders[root]
 
     def _move_in(self) -> None:
         _move_into(self.spark, self.path(), self.output)
 
+    def _complete_elsewhere(self, parts: list[tuple[str, str, list[str]]]) -> None:
+        for part in parts:
+            _complete(self.spark, *part)
+
 
 def interrupted(spark: SparkSession, output: str) -> list[str]:
     """The changes that were decided but not completed."""
@@ -105,11 +146,21 @@ def recover(spark: SparkSession, output: str) -> None:
     """
     for change in interrupted(spark, output):
         folder = storage.join(output, "pending", change)
-        _retire_files(spark, output, change, json.loads(storage.read_document(spark, storage.join(folder, _PLAN))))
-        _move_into(spark, storage.join(folder, _NEW), output)
+        plan = json.loads(storage.read_document(spark, storage.join(folder, _PLAN)))
+        for part in [(output, change, plan["retired"]), *plan["elsewhere"]]:
+            _complete(spark, *part)
         storage.write_document(spark, storage.join(folder, _DONE))
 
 
+def _complete(spark: SparkSession, root: str, change: str, retired: list[str]) -> None:
+    """A root whose share of the change cannot be seen may only be out of reach. It must not count as complete."""
+    folder = storage.join(root, "pending", change)
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} holds part of an unfinished change, but cannot be found")
+    _retire_files(spark, root, change, retired)
+    _move_into(spark, storage.join(folder, _NEW), root)
+
+
 def _retire_files(spark: SparkSession, output: str, change: str, files: list[str]) -> None:
     """A partition folder that loses all its files goes with them, so that later reads need not list it."""
     by_folder: dict[str, set[str]] = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 
@@ -18,6 +18,9 @@ Day = str | None
 
 _UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _CONCURRENT_WRITES = 8
+_SAMPLES_PER_FILE = 64
+# A write of up to this many bytes on storage has no day that is too much for one task.
+WHOLE_DAYS_UP_TO = 16 * 1024**2
 
 
 def days_of(rows: DataFrame, day: Column | str) -> set[Day]:
@@ -42,6 +45,22 @@ def write_by_day(
         writer.mode(mode).partitionBy(column).save(folder)
 
 
+def write_by_day_and_key(rows: DataFrame, folder: str, column: str, key: Sequence[str], rows_per_file: int) -> None:
+    """Write each day as files of consecutive keys, so that a change to neighbouring keys touches few of them.
+
+    A large write is shared out by ranges of day and key. Rows that agree in both are kept apart by the task that they
+    come from, so a key that fills much of a day is not written by one task.
+    """
+    if storage.estimated_bytes(rows) <= WHOLE_DAYS_UP_TO:
+        shared_out = rows.hint("rebalance", column)
+    else:
+        origins = rows.withColumn("_origin", F.spark_partition_id())
+        shared_out = origins.repartitionByRange(column, *key, "_origin").drop("_origin")
+    with using_every_core(rows.sparkSession):
+        writer = shared_out.sortWithinPartitions(column, *key).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(column).parquet(folder)
+
+
 def overwrite_days(rows: DataFrame, folder: str, column: str, days: Collection[Day]) -> None:
     """Make ``rows`` the content of ``days`` and leave all other days alone. A day without rows ends up empty.
 
@@ -53,18 +72,34 @@ def overwrite_days(rows: DataFrame, folder: str, column: str, days: Collection[D
     _empty_days(rows.sparkSession, rows.drop(column).schema, folder, column, set(days) - filled)
 
 
-def dealt_into_files(rows: DataFrame, column: str, files_per_day: Mapping[Day, int]) -> DataFrame:
-    """Bring each future file's rows into one task. Rows are dealt by position, which also spreads equal rows.
+def dealt_into_files(rows: DataFrame, column: str, key: Sequence[str], files_per_day: Mapping[Day, int]) -> DataFrame:
+    """Bring each future file's rows, a range of its day's keys, into one task. Positions split up equal keys.
 
     A day's files go to consecutive tasks. Hashing them could put two into the same task, and so into one file.
     """
-    split = {day: files for day, files in files_per_day.items() if files > 1}
-    split_days = ", ".join(f"'{day or ''}', {files}" for day, files in split.items())
-    files = F.try_element_at(F.expr(f"map({split_days})"), F.coalesce(F.col(column).cast("string"), F.lit("")))
-    slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.coalesce(files.cast("int"), F.lit(1)))
+    split = {day or "": files for day, files in files_per_day.items() if files > 1}
+    place = F.struct(*key, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_lot"))
+    placed = rows.withColumns({"_day": F.coalesce(F.col(column).cast("string"), F.lit("")), "_place": place})
+    slot = F.lit(0)
+    if split:
+        # There is one bound for each file that the caller has asked for.
+        placed = placed.join(F.broadcast(_bounds(placed, split)), "_day", "left")
+        slot = F.size(F.filter(F.coalesce("_bounds", F.array()), lambda bound: bound <= F.col("_place")))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sum(split.values()))
-    dealt = rows.withColumn("_task", F.pmod(F.hash(column) + slot, F.lit(tasks)).cast("int"))
-    return dealt.repartitionById(tasks, "_task").drop("_task")
+    dealt = placed.withColumn("_task", F.pmod(F.xxhash64(column) % tasks + slot, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").select(*rows.columns).sortWithinPartitions(column, *key)
+
+
+def _bounds(placed: DataFrame, files_per_day: Mapping[str, int]) -> DataFrame:
+    """For each of these days, the places at which its second and later files begin, from a sample of its rows."""
+    listed = ", ".join(f"'{day}', {files}" for day, files in files_per_day.items())
+    files = F.expr(f"try_element_at(map({listed}), _day)")
+    places = placed.where(files.isNotNull()).select("_day", "_place")
+    counted = places.join(F.broadcast(places.groupBy("_day").count()), "_day")
+    sample = counted.where(F.pmod("_place._lot", "count") < files * _SAMPLES_PER_FILE)
+    days = sample.groupBy("_day").agg(F.sort_array(F.collect_list("_place")).alias("sample"))
+    firsts = F.transform(F.sequence(F.lit(1), files - 1), lambda file: (F.size("sample") / files * file).cast("int"))
+    return days.select("_day", F.transform(firsts, lambda first: F.get("sample", first)).alias("_bounds"))
 
 
 def _empty_days(spark: SparkSession, schema: StructType, folder: str, column: str, days: set[Day]) -> None:

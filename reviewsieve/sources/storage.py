@@ -61,6 +61,12 @@ def relative(uri: str, folder: str) -> str:
     return path.removeprefix(top).lstrip("/")
 
 
+def overlap(spark: SparkSession, folder: str, other: str) -> bool:
+    """Whether two folders are the same, or one lies inside the other."""
+    outer, inner = sorted((join(absolute(spark, path), "") for path in (folder, other)), key=len)
+    return inner.startswith(outer)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -119,10 +125,10 @@ def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
     for_each(targets, lambda source: move(spark, source, targets[source]))
 
 
-def for_each(paths: Collection[str], action: Callable[[str], None]) -> None:
-    """Work on several paths at a time, because object stores are slow to answer."""
+def for_each[Item](items: Collection[Item], action: Callable[[Item], None]) -> None:
+    """Work on several files or folders at a time, because object stores are slow to answer."""
     with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        list(pool.map(action, paths) if len(paths) > _CONCURRENT_MOVES else map(action, paths))
+        list(pool.map(action, items) if len(items) > _CONCURRENT_MOVES else map(action, items))
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -224,8 +230,7 @@ class Scratch(OwnFolder):
     def save_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Also take aggregates of the rows while they are written, which spares a second job."""
         observation = Observation()
-        saved = self.save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-        return saved, observation.get
+        return self.save(_observed(rows, observation, measures)), observation.get
 
     def __enter__(self) -> Scratch:
         return self
@@ -235,6 +240,11 @@ class Scratch(OwnFolder):
         self.remove()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size of ``rows``, which it takes from the sizes of their files. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A Parquet folder, or no rows if it has not been written yet."""
     with listing_sized_to_cluster(spark):
@@ -245,3 +255,13 @@ def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> D
     """Write ``rows`` as Parquet and return the written copy."""
     rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_and_measure(rows: DataFrame, path: str, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """``write_and_read``, and aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    return write_and_read(_observed(rows, observation, measures), path), observation.get
+
+
+def _observed(rows: DataFrame, observation: Observation, measures: Mapping[str, Column]) -> DataFrame:
+    return rows.observe(observation, *(value.alias(name) for name, value in measures.items()))

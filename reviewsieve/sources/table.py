@@ -1,9 +1,9 @@
-"""The curated table: plain Parquet with one folder per publication day."""
+"""The curated table: plain Parquet with one folder per publication day, and files of consecutive keys."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,11 @@ from reviewsieve.functions.columns import no_rows
 from reviewsieve.functions.dates import utc_day
 from reviewsieve.sources import catalog, changes, storage
 from reviewsieve.sources.changes import Change
-from reviewsieve.sources.partitions import Day, dealt_into_files, on_days, write_by_day
+from reviewsieve.sources.key_index import KeyIndex
+from reviewsieve.sources.partitions import Day, dealt_into_files, on_days, write_by_day_and_key
+
+# An edit rewrites its whole file. Smaller files make merges cheaper and listings longer.
+ROWS_PER_FILE = 1_000_000
 
 _CURATED, _DISCARDED, _PURGED = "curated", "discarded", "purged"
 
@@ -25,19 +29,34 @@ class UnfinishedRewrite(RuntimeError):
 
 
 class CuratedTable:
-    """The table under ``<output>/curated``, and the rows taken out of it under ``<output>/discarded``.
+    """The table under ``<output>/curated``, and the rows taken out of it under ``<discard_root>/discarded``.
 
     Parquet folders have no transactions, so every write is a ``Change``, which the next job completes if this one
-    dies. Only one job may change a table at a time. A table with a ``name`` keeps its catalog entry current.
+    dies. Only one job may change a table at a time. A table with a ``name`` keeps its catalog entry current, and one
+    that has a ``key_index`` keeps that current too.
+
+    Whatever may hold raw lines or unmasked text goes under ``discard_root``. That is the output unless another place
+    is given, which may lie in another store.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, schema: StructType, roles: Roles = REVIEWS, name: str | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        schema: StructType,
+        roles: Roles = REVIEWS,
+        name: str | None = None,
+        discard_root: str | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
+        if discard_root and storage.overlap(spark, output, discard_root):
+            raise ValueError(f"the discards in {discard_root} would not lie apart from {output}")
         if reserved := {PARTITION_DATE, TEXT_LENGTH, DISCARD_REASON} & set(schema.fieldNames()):
             raise ValueError(f"the table keeps these column names for itself: {', '.join(sorted(reserved))}")
         self.spark = spark
         self.output = output
+        self.discard_root = discard_root or output
+        self.rows_per_file = rows_per_file
         self.roles = roles
         self.name = name
         self.columns = schema.fieldNames()
@@ -45,12 +64,17 @@ class CuratedTable:
         self._schema = StructType([*schema, StructField(PARTITION_DATE, DateType())])
 
     @classmethod
-    def create(cls, rows: DataFrame, output: str, roles: Roles = REVIEWS) -> CuratedTable:
+    def create(cls, rows: DataFrame, output: str, roles: Roles = REVIEWS, **options: str | int) -> CuratedTable:
         """A new table that holds ``rows`` as they are."""
-        table = cls(rows.sparkSession, output, rows.schema, roles)
-        write_by_day(table._as_stored(rows), table.path, PARTITION_DATE)
+        table = cls(rows.sparkSession, output, rows.schema, roles, **options)
+        table._write(rows, table.path)
         return table
 
+    @property
+    def key_index(self) -> KeyIndex:
+        key = StructType([self._schema[name] for name in self.roles.key])
+        return KeyIndex(self.spark, storage.join(self.output, "key_index"), key)
+
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
@@ -65,13 +89,16 @@ class CuratedTable:
         the summary reading the texts, and so nearly all of the table's bytes.
         """
         schema = StructType([*self._schema, StructField(TEXT_LENGTH, IntegerType())]) if with_length else self._schema
-        if changes.interrupted(self.spark, self.output):
-            raise UnfinishedRewrite(f"{self.path} is half rewritten; run the job again or call recover()")
+        self.require_complete()
         if not self.exists():
             return no_rows(self.spark, schema)
         with storage.listing_sized_to_cluster(self.spark):
             return self.spark.read.schema(schema).parquet(self.path)
 
+    def require_complete(self) -> None:
+        if changes.interrupted(self.spark, self.output):
+            raise UnfinishedRewrite(f"{self.path} is half rewritten; run the job again or call recover()")
+
     def read_with_positions(self) -> DataFrame:
         """All rows with their files and places there, as a change needs them."""
         rows = self.read() if self.exists() else self.spark.read.schema(self._schema).parquet()
@@ -81,22 +108,27 @@ class CuratedTable:
         """The rows that upkeep took out of the table, each with its ``discard_reason``."""
 
         def read(schema: StructType, folder: str) -> DataFrame:
-            path = storage.join(self.output, _DISCARDED, folder)
+            path = storage.join(self.discard_root, _DISCARDED, folder)
             reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
             return reader.parquet(path) if storage.exists(self.spark, path) else no_rows(self.spark, schema)
 
+        self.require_complete()
         purged = self.with_day(read(self._schema[:-1], _PURGED)).withColumn(DISCARD_REASON, F.lit("outdated"))
         return read(StructType([*self._schema, StructField(DISCARD_REASON, StringType())]), "rows").union(purged)
 
     def files(self) -> DataFrame:
         """Each day's number of data ``files`` and their ``bytes``, from the listing alone."""
-        return self._listing().groupBy(PARTITION_DATE).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        return self.listing().groupBy(PARTITION_DATE).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def register(self) -> None:
         """Declare the table under its name, where it lies, and bring the catalog's list of its days up to date."""
         if self.name and self.exists():
             catalog.declare_by_day(self.spark, self.name, self.path, self._schema[:-1], PARTITION_DATE)
 
+    def index_keys(self) -> None:
+        """Build the ``key_index``, or add to it the files that it lacks. Merges use it from then on."""
+        self.key_index.update(self.listing(), self.read_with_positions())
+
     def recover(self) -> None:
         """Complete the change, if any, that an earlier job left unfinished."""
         with self.change():
@@ -104,7 +136,7 @@ class CuratedTable:
 
     def change(self) -> Change:
         """Every job that writes starts here, and reads the table only afterwards."""
-        return Change(self.spark, self.output, self.register)
+        return Change(self.spark, self.output).then(self.register)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the keys that are already there."""
@@ -113,23 +145,40 @@ class CuratedTable:
 
     def add(self, change: Change, rows: DataFrame) -> None:
         """Write ``rows`` as the new files of a change."""
-        write_by_day(self._as_stored(rows), change.path(_CURATED), PARTITION_DATE)
+        self._write(rows, self._new_files(change))
 
     def discard(self, change: Change, rows: DataFrame) -> None:
         """Keep rows that a change takes out, with their ``discard_reason``."""
-        rows.select(*self._schema.names, DISCARD_REASON).write.parquet(change.path(_DISCARDED, "rows"))
-
-    def rewrite_days(self, change: Change, files_per_day: Mapping[Day, int]) -> DataFrame:
-        """Give the rows of some days a new number of files, and return them as the change has written them."""
-        on_these_days, copy = on_days(PARTITION_DATE, files_per_day), change.path(_CURATED)
-        change.retire(changes.files_of(self._listing().where(on_these_days)))
-        dealt = dealt_into_files(self.read(with_length=True).where(on_these_days), PARTITION_DATE, files_per_day)
+        folder = change.path(_DISCARDED, "rows", root=self.discard_root)
+        rows.select(*self._schema.names, DISCARD_REASON).write.parquet(folder)
+
+    def rewrite_days(
+        self, change: Change, files_per_day: Mapping[Day, int], files: Collection[str] | None = None
+    ) -> DataFrame:
+        """Deal the rows of some days, or of just these ``files`` of theirs, into new files. Returns them as written."""
+        on_these_days, copy = on_days(PARTITION_DATE, files_per_day), self._new_files(change)
+        files = changes.files_of(self.listing().where(on_these_days)) if files is None else files
+        change.retire(files)
+        rows = self.read(with_length=True).where(on_these_days).withColumn(changes.FILE, F.col("_metadata.file_path"))
+        rows = rows.where(changes.in_files(files)).drop(changes.FILE)
+        dealt = dealt_into_files(rows, PARTITION_DATE, self.roles.key, files_per_day)
         dealt.write.partitionBy(PARTITION_DATE).parquet(copy)
         with storage.listing_sized_to_cluster(self.spark):
             return self.spark.read.schema(self._schema).parquet(copy)
 
     def discard_days_before(self, first_day: date) -> None:
-        """Move whole day folders to the discards, where they are kept. No row is read, and each day moves at once."""
+        """Move whole days to the discards, where they are kept.
+
+        Within the output no row is read, and each day's folder moves at once. Another root gets a copy of the rows.
+        """
+        if self.discard_root != self.output:
+            outdated = F.col(PARTITION_DATE) < first_day
+            with self.change() as change:
+                if files := changes.files_of(self.listing().where(outdated)):
+                    change.retire(files)
+                    self.discard(change, self.read().where(outdated).withColumn(DISCARD_REASON, F.lit("outdated")))
+            return
+
         limit = first_day.timetuple()[:3]
         with self.change():
             folder = storage.run_folder(storage.join(self.output, _DISCARDED, _PURGED))
@@ -140,12 +189,19 @@ class CuratedTable:
                     targets[storage.join(self.path, name)] = storage.join(folder, name)
             storage.move_all(self.spark, targets)
 
-    def _listing(self) -> DataFrame:
+    def listing(self) -> DataFrame:
+        """Each data file with its ``length`` and its day. None is opened."""
         with storage.listing_sized_to_cluster(self.spark):
             reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
             listing = reader.load([self.path] if self.exists() else [])
         day = F.regexp_extract("path", f"/{PARTITION_DATE}=([^/]+)/[^/]+$", 1).try_cast("date").alias(PARTITION_DATE)
         return listing.select(F.col("_metadata.file_path").alias(changes.FILE), "length", day)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return self.with_day(rows).withColumn(TEXT_LENGTH, F.length(self.roles.text))
+    def _new_files(self, change: Change) -> str:
+        if self.key_index.exists():
+            change.then(self.index_keys)
+        return change.path(_CURATED)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        stored = self.with_day(rows).withColumn(TEXT_LENGTH, F.length(self.roles.text))
+        write_by_day_and_key(stored, folder, PARTITION_DATE, self.roles.key, self.rows_per_file)

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import pytest
 
 from reviewsieve.session import local_session
+from reviewsieve.settings import FeedSettings
 from tests import odd_tables
+from tests.helpers import write_lines
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +61,16 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def settings(tmp_path) -> FeedSettings:
+    """A feed in a new folder. Its only listed word, "yuck", is an insult made up for the tests."""
+    (tmp_path / "landing").mkdir()
+    return FeedSettings(
+        input_path=str(tmp_path / "landing"),
+        word_list_path=write_lines(tmp_path / "words.txt", "yuck"),
+        output_path=str(tmp_path / "output"),
+        summary_path=str(tmp_path / "summaries"),
+        as_of=date(2024, 7, 1),
+    )

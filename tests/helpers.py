@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -81,10 +82,29 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path)
 
 
+def in_another_store(spark: SparkSession, folder: Path) -> str:
+    """A local folder under a Hadoop file system of its own, so that nothing can be renamed into or out of it."""
+    store = f"store{uuid.uuid4().hex}"
+    folder.mkdir(exist_ok=True)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./bucket", folder.as_uri())
+    return f"viewfs://{store}/bucket"
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def is_shuffled(plan: str, node: str) -> bool:
+    """Whether an exchange lies anywhere between the plan's last line that names ``node`` and its root."""
+    depth = math.inf
+    for line in reversed(plan[: plan.rindex(node)].splitlines()):
+        indent = len(re.match(r"[ :+-]*", line)[0])
+        if indent < depth and "Exchange" in line:
+            return True
+        depth = min(depth, indent)
+    return False
+
+
 @contextmanager
 def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds the ids of the jobs that it ran."""
