@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,12 @@ from reviewsieve.feed import MAX_AGE_YEARS, PARTITION_DATE, REVIEWS, TEXT_LENGTH
 from reviewsieve.functions.dates import age_days, utc_day, years_before
 
 FIGURES = ("review_count", "average_rating", "average_length", "oldest_age", "newest_age", "average_age")
+# How each of the subtotals of two sets of reviews combines.
+SUBTOTALS = {
+    **dict.fromkeys(("reviews", "ratings", "rating_sum", "texts", "length_sum", "day_sum"), F.sum),
+    "first_day": F.min,
+    "last_day": F.max,
+}
 
 
 def publication_day(rows: DataFrame, roles: Roles = REVIEWS) -> Column:
@@ -73,16 +79,26 @@ def subtotals(day: Column, rating: Column, length: Column) -> list[Column]:
     ]
 
 
+def combined_subtotals() -> list[Column]:
+    """The aggregates that turn the ``subtotals`` of several groups into those of their union."""
+    return [combine(name).alias(name) for name, combine in SUBTOTALS.items()]
+
+
 def figures_from_subtotals(as_of: date | Column) -> list[Column]:
     """The aggregates that combine ``subtotals`` into the summary's figures."""
-    reviews = F.sum("reviews")
+    return figures_of(as_of, {name: combine(name) for name, combine in SUBTOTALS.items()})
+
+
+def figures_of(as_of: date | Column, totals: Mapping[str, Column] | DataFrame) -> list[Column]:
+    """The summary's figures from the ``subtotals`` of all of an entity's reviews."""
+    reviews = totals["reviews"]
     return [
         reviews.alias("review_count"),
-        F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("average_rating"),
-        F.try_divide(F.sum("length_sum"), F.sum("texts")).alias("average_length"),
-        age_days(F.min("first_day"), as_of).alias("oldest_age"),
-        age_days(F.max("last_day"), as_of).alias("newest_age"),
-        F.try_divide(reviews * F.unix_date(F.lit(as_of)) - F.sum("day_sum"), reviews).alias("average_age"),
+        F.try_divide(totals["rating_sum"], totals["ratings"]).alias("average_rating"),
+        F.try_divide(totals["length_sum"], totals["texts"]).alias("average_length"),
+        age_days(totals["first_day"], as_of).alias("oldest_age"),
+        age_days(totals["last_day"], as_of).alias("newest_age"),
+        F.try_divide(reviews * F.unix_date(F.lit(as_of)) - totals["day_sum"], reviews).alias("average_age"),
     ]
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +13,22 @@ from pyspark.sql.types import StructType
 
 from reviewsieve.feed import MAX_AGE_YEARS, REVIEWS, Roles
 from reviewsieve.functions.columns import no_rows, row_hash, union_all
-from reviewsieve.functions.dates import utc_day, years_before
-from reviewsieve.operators.summary import FIGURES, figures_from_subtotals
+from reviewsieve.functions.dates import years_before
+from reviewsieve.operators.summary import FIGURES, figures_of
+from reviewsieve.operators.tallies import histograms, share_of, tallied, tallies_of
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources import storage
-from reviewsieve.sources.changes import FILE, in_files
+from reviewsieve.sources.buckets import KEY, rows_for_keys, write_bucketed
+from reviewsieve.sources.changes import FILE, file_id, has_file_id
 
-_COUNTS = ("reviews", "texts", "length_sum")
-# How the subtotals of two sets of reviews combine.
-_SUBTOTALS = {
-    **dict.fromkeys(("reviews", "ratings", "rating_sum", "texts", "length_sum", "day_sum"), F.sum),
-    "first_day": F.min,
-    "last_day": F.max,
-}
+
+class _Generation(NamedTuple):
+    """What the marker of a complete refresh says."""
+
+    number: int
+    as_of: str
+    buckets: int
+    summary_columns: str
 
 
 class RunningSummary:
@@ -31,16 +36,16 @@ class RunningSummary:
 
     Each refresh writes a new generation under ``folder`` and changes no earlier one:
 
-    * ``versions``: only the versions that became current in it. Each has its ``share`` of the summary beside it in
-      narrow columns, and the share of the version that it ``replaced``;
-    * ``summary``: one row per entity, with the figures and the subtotals behind them;
+    * ``versions``: only the versions that became current in it, bucketed by key. Each has its ``share`` of the summary
+      beside it in narrow columns, and the share of the version that it ``replaced``;
+    * ``summary``: one row per entity, with its figures and the histogram of days behind them;
     * ``current``, once in ``fold_every`` generations: the latest version of every key, after which the earlier
       generations are never read again.
 
-    New shares are added to an entity's subtotals. A minimum or a NaN cannot be subtracted, so an entity that loses a
-    share, to an edit or to the age limit, is added up again from its shares, and the old one leaves no trace. Stored
-    texts are read only from the files in which a different version ties in time. A generation counts once its marker
-    is written; a refresh that stops before that is simply made again.
+    A refresh looks the batch's keys up in their buckets, so the stored versions are neither shuffled nor regrouped.
+    Their texts are read only from the files in which a different version ties in time. New shares are added to their
+    entities' histograms, replaced ones are withdrawn, and days beyond the age limit drop out. All other entities are
+    carried over. A generation counts once its marker is written; a refresh that stops before that is simply made again.
     """
 
     def __init__(
@@ -58,148 +63,124 @@ class RunningSummary:
         self._years = years
         self._roles = roles
         self._fold_every = fold_every
+        self._key = F.struct(*roles.key).alias(KEY)
 
     def refresh(self, changes: DataFrame, as_of: date) -> DataFrame:
         """Apply new and edited reviews, move to the processing day ``as_of``, and return the summary.
 
         Versions that are not later than the current one change nothing, so a batch can be applied twice.
         """
-        if as_of < (self.as_of() or as_of):
+        last, incoming = self._last(), latest_per_key(changes.select(*self._schema.names), self._roles)
+        if last and as_of < date.fromisoformat(last.as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
-        generation = self._generations()
+        number, buckets = (last.number + 1, last.buckets) if last else (0, self._spark.sparkContext.defaultParallelism)
         with storage.Scratch(self._spark) as scratch:
-            advancing = self._advancing(changes.select(*self._schema.names), generation, scratch)
-            accepted = self._write(advancing, "versions", generation)
-        self._write(self._figures(self._subtotals(accepted, generation, as_of), as_of), "summary", generation)
-        storage.write_document(self._spark, self._path("complete", generation), as_of.isoformat())
-        if (generation + 1) % self._fold_every == 0:
-            current = latest_per_key(self._versions_before(generation + 1).select(*self._schema.names), self._roles)
-            self._write(self._as_stored(current, generation), "current", generation)
-            storage.write_document(self._spark, self._path("folded", generation))
+            advancing = self._advancing(incoming, last, scratch) if last else self._as_stored(incoming, number)
+            write_bucketed(advancing, self._path("versions", number), buckets, "overwrite")
+
+        entities = self._entities(self._read_versions([self._path("versions", number)]), last, as_of)
+        summary = entities.select("*", *figures_of(as_of, entities))
+        summary.write.mode("overwrite").parquet(self._path("summary", number))
+        marker = _Generation(number, as_of.isoformat(), buckets, summary.schema.toNullable().toDDL())
+        storage.write_document(self._spark, self._path("complete", number), json.dumps(marker._asdict()))
+        if (number + 1) % self._fold_every == 0:
+            self._fold(marker)
         return self.read()
 
     def read(self) -> DataFrame:
         """The summary as the last complete refresh left it."""
-        return self._summary(self._generations() - 1).select(self._roles.entity, *FIGURES)
+        if last := self._last():
+            summary = self._summary(last)
+        else:
+            entities = self._entities(self._no_versions, None, date.max)
+            summary = entities.select("*", *figures_of(date.max, entities))
+        return summary.select(F.col("entity").alias(self._roles.entity), *FIGURES)
 
     def as_of(self) -> date | None:
         """The processing day of the last complete refresh; None before the first."""
-        generation = self._generations()
-        if not generation:
-            return None
-        return date.fromisoformat(storage.read_document(self._spark, self._path("complete", generation - 1)))
-
-    def _advancing(self, changes: DataFrame, generation: int, scratch: storage.Scratch) -> DataFrame:
-        """The changes that are later than their key's current version, as they are stored."""
-        roles, key, values = self._roles, list(self._roles.key), version(self._schema.names, self._roles)
-        if not generation:
-            return self._as_stored(latest_per_key(changes, roles), generation)
-
-        stored = self._versions_before(generation).withColumn(FILE, F.col("_metadata.file_path"))
-        narrow = F.struct("generation", roles.time, "digest", "share", FILE)
-        current = stored.groupBy(*key).agg(F.max(narrow).alias("old"))
-        incoming = scratch.save(latest_per_key(changes, roles))
-        paired = join_on_key(incoming, join_on_key(current, incoming.select(*key), key, "left_semi"), key, "left")
-
-        old, time = F.col("old"), F.struct(roles.time)
-        old_time = F.struct(old[roles.time].alias(roles.time))
-        tied = old.isNotNull() & (time == old_time) & (old["digest"] != row_hash(*self._schema.names))
-        candidates, measured = scratch.save_and_measure(
-            paired.withColumn("tied", tied).where(old.isNull() | (time > old_time) | F.col("tied")),
-            files=F.collect_set(F.when(F.col("tied"), old[FILE])),
-        )
+        last = self._last()
+        return last and date.fromisoformat(last.as_of)
+
+    def _advancing(self, incoming: DataFrame, last: _Generation, scratch: storage.Scratch) -> DataFrame:
+        """The incoming versions that are later than their key's current one, as they are stored."""
+        time, folders = self._roles.time, self._version_folders(last)
+        incoming, old = incoming.select("*", self._key), F.col("old")
+        new_time, old_time = F.struct(time), F.struct(old[time].alias(time))
+        tied = old.isNotNull() & (new_time == old_time) & (old["digest"] != row_hash(*self._schema.names))
+        with rows_for_keys(incoming, folders, self._no_versions.schema, last.buckets) as stored:
+            narrow = F.struct("generation", time, "digest", "share", file_id().alias("file"))
+            current = _with_file(stored).groupBy(KEY).agg(F.max(narrow).alias("old"))
+            paired = incoming.join(current, KEY, "left").withColumn("tied", tied)
+            candidates, measured = scratch.save_and_measure(
+                paired.where(old.isNull() | (new_time > old_time) | F.col("tied")),
+                files=F.collect_set(F.when(F.col("tied"), old["file"])),
+            )
+
         advancing = candidates.where(~F.col("tied"))
         if measured["files"]:
-            ties = candidates.where("tied").withColumn(FILE, old[FILE])
-            rivals = stored.where(in_files(measured["files"])).select(*key, FILE, values.alias("rival"))
-            won = join_on_key(ties, rivals, [*key, FILE]).where(values > F.col("rival"))
-            advancing = advancing.union(won.select(*candidates.columns))
-        return self._as_stored(advancing, generation, old["share"])
+            values = version(self._schema.names, self._roles)
+            rivals = _with_file(self._read_versions(folders)).where(has_file_id(measured["files"]))
+            ties = candidates.where("tied").withColumn("generation", old["generation"])
+            compared = ties.join(rivals.select(KEY, "generation", values.alias("rival")), [KEY, "generation"])
+            advancing = advancing.union(compared.where(values > F.col("rival")).select(*candidates.columns))
+        return self._as_stored(advancing, last.number + 1, old["share"])
+
+    def _entities(self, accepted: DataFrame, last: _Generation | None, as_of: date) -> DataFrame:
+        """Every entity's histogram after the ``accepted`` versions. Only those that change are taken apart."""
+        first_day = years_before(as_of, self._years)
+        recent, added = F.col("day") >= first_day, tallied(accepted.select("share.*"))
+        if not last:
+            return histograms(added.where(recent))
+
+        withdrawn = tallied(accepted.select("replaced.*"), -1)
+        movements = added.union(withdrawn).where(recent)
+        before = self._summary(last).drop(*FIGURES)
+        moved, ageing = movements.select("entity").distinct(), F.col("first_day") < first_day
+        changing = before.where(ageing).union(join_on_key(before.where(~ageing), moved, ["entity"], "left_semi"))
+        unchanged = join_on_key(before.where(~ageing), moved, ["entity"], "left_anti")
+        return union_all([unchanged, histograms(union_all([tallies_of(changing).where(recent), movements]))])
 
     def _as_stored(self, rows: DataFrame, generation: int, replaced: Column | None = None) -> DataFrame:
-        roles = self._roles
-        share = F.struct(
-            roles.entity,
-            utc_day(roles.time).alias("day"),
-            F.col(roles.rating).alias("rating"),
-            F.length(roles.text).alias("length"),
-        )
+        share = share_of(self._roles)
         return rows.select(
             *self._schema.names,
+            self._key,
             F.lit(generation).alias("generation"),
             row_hash(*self._schema.names).alias("digest"),
             share.alias("share"),
             (F.when(F.lit(False), share) if replaced is None else replaced).alias("replaced"),
         )
 
-    def _versions_before(self, generation: int) -> DataFrame:
+    def _fold(self, last: _Generation) -> None:
+        versions = self._read_versions(self._version_folders(last)).select(*self._schema.names)
+        current = self._as_stored(latest_per_key(versions, self._roles), last.number)
+        write_bucketed(current, self._path("current", last.number), last.buckets, "overwrite")
+        storage.write_document(self._spark, self._path("folded", last.number))
+
+    def _version_folders(self, last: _Generation) -> list[str]:
         folded = storage.next_number(self._spark, storage.join(self._folder, "folded")) - 1
-        paths = [self._path("versions", number) for number in range(folded + 1, generation)]
-        if folded >= 0:
-            paths.append(self._path("current", folded))
-        return self._spark.read.schema(self._no_versions.schema).parquet(*paths)
-
-    def _subtotals(self, accepted: DataFrame, generation: int, as_of: date) -> DataFrame:
-        """Rows that add up to each entity's new subtotals."""
-        entity, first_day = [self._roles.entity], years_before(as_of, self._years)
-        added = _shares(accepted, "share", 1, first_day)
-        if not generation:
-            return _as_subtotals(added, entity)
-
-        before = self._summary(generation - 1).select(*entity, *_SUBTOTALS)
-        withdrawn = _shares(accepted, "replaced", -1, first_day).select(*entity)
-        losing = withdrawn.union(before.where(F.col("first_day") < first_day).select(*entity)).distinct()
-        versions = self._versions_before(generation + 1)
-        history = _shares(versions, "share", 1, first_day).union(_shares(versions, "replaced", -1, first_day))
-        # Whole numbers per day and rating cancel exactly, and are combined within each task before the shuffle.
-        tallies = history.groupBy(*entity, "day", "rating").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        again = join_on_key(tallies, losing, entity, "left_semi").where(F.col("reviews") != 0)
-        gaining = _combined(union_all([before, _as_subtotals(added, entity)]), entity)
-        return union_all([_as_subtotals(again, entity), join_on_key(gaining, losing, entity, "left_anti")])
-
-    def _figures(self, subtotals: DataFrame, as_of: date) -> DataFrame:
-        return _combined(subtotals, [self._roles.entity], *figures_from_subtotals(as_of))
-
-    def _summary(self, generation: int) -> DataFrame:
-        return storage.read_folder(self._spark, self._path("summary", generation), self._summary_schema)
+        since = [self._path("versions", number) for number in range(folded + 1, last.number + 1)]
+        return [self._path("current", folded), *since] if folded >= 0 else since
 
-    @cached_property
-    def _summary_schema(self) -> StructType:
-        return self._figures(self._subtotals(self._no_versions, 0, date.max), date.max).schema
+    def _read_versions(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._no_versions.schema).parquet(*folders)
 
     @cached_property
     def _no_versions(self) -> DataFrame:
         return self._as_stored(no_rows(self._spark, self._schema), 0)
 
-    def _generations(self) -> int:
-        return storage.next_number(self._spark, storage.join(self._folder, "complete"))
+    def _summary(self, generation: _Generation) -> DataFrame:
+        return self._spark.read.schema(generation.summary_columns).parquet(self._path("summary", generation.number))
+
+    def _last(self) -> _Generation | None:
+        complete = storage.next_number(self._spark, storage.join(self._folder, "complete"))
+        if not complete:
+            return None
+        return _Generation(**json.loads(storage.read_document(self._spark, self._path("complete", complete - 1))))
 
     def _path(self, part: str, generation: int) -> str:
         return storage.join(self._folder, part, str(generation))
 
-    def _write(self, rows: DataFrame, part: str, generation: int) -> DataFrame:
-        return storage.write_and_read(rows, self._path(part, generation), "overwrite")
-
-
-def _shares(versions: DataFrame, column: str, sign: int, first_day: date) -> DataFrame:
-    """The shares in a column that lie within the age limit, as ``_COUNTS`` that add or withdraw them."""
-    shares = versions.select(f"{column}.*").where(F.col("day") >= first_day)
-    counts = (F.lit(1), F.col("length").isNotNull(), F.coalesce("length", F.lit(0)))
-    return shares.withColumns({name: count.cast("long") * sign for name, count in zip(_COUNTS, counts)}).drop("length")
-
-
-def _as_subtotals(tallies: DataFrame, entity: list[str]) -> DataFrame:
-    reviews = F.col("reviews")
-    return tallies.withColumns(
-        {
-            "ratings": F.when(F.col("rating").isNotNull(), reviews),
-            "rating_sum": F.col("rating") * reviews,
-            "day_sum": F.unix_date("day") * reviews,
-            "first_day": F.col("day"),
-            "last_day": F.col("day"),
-        }
-    ).select(*entity, *_SUBTOTALS)
-
 
-def _combined(subtotals: DataFrame, entity: list[str], *more: Column) -> DataFrame:
-    return subtotals.groupBy(*entity).agg(*more, *(combine(name).alias(name) for name, combine in _SUBTOTALS.items()))
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE, F.col("_metadata.file_path"))

@@ -157,8 +157,8 @@ def with_day(rows: list[tuple]) -> list[tuple]:
     return [(*row, day_of(row)) for row in rows]
 
 
-def recent(rows: list[tuple], years: int = 3) -> list[tuple]:
-    return [row for row in rows if row[4] and day_of(row) >= TODAY.replace(year=TODAY.year - years)]
+def recent(rows: list[tuple], years: int = 3, today: date = TODAY) -> list[tuple]:
+    return [row for row in rows if row[4] and day_of(row) >= today.replace(year=today.year - years)]
 
 
 def grouped(rows, key) -> dict:
@@ -173,10 +173,10 @@ def mean(values) -> float | None:
     return sum(present) / len(present) if present else None
 
 
-def summary(rows: list[tuple], years: int = 3) -> list[tuple]:
+def summary(rows: list[tuple], years: int = 3, today: date = TODAY) -> list[tuple]:
     figures = []
-    for entity, group in grouped(recent(rows, years), lambda row: row[0]).items():
-        ages = [(TODAY - day_of(row)).days for row in group]
+    for entity, group in grouped(recent(rows, years, today), lambda row: row[0]).items():
+        ages = [(today - day_of(row)).days for row in group]
         lengths = [len(row[2]) for row in group if row[2] is not None]
         rating = mean(row[3] for row in group)
         figures.append((entity, len(group), rating, mean(lengths), max(ages), min(ages), mean(ages)))
