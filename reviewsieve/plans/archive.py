@@ -53,6 +53,14 @@ def move_to_archive(spark: SparkSession, uris: list[str], settings: FeedSettings
     storage.for_each(uris, move)
 
 
+def archive_empty_files(spark: SparkSession, settings: FeedSettings) -> None:
+    """Move the landed files that have no line, and so are named by no batch of a stream."""
+    folders = [settings.input_path, *jsonl.upload_folders(spark, settings.input_path)]
+    _, landed = jsonl.FeedFiles.landed(spark, folders, settings.file_pattern).lines_and_uris()
+    if empty := [uri for uri in set(landed) if storage.describe(spark, unquote(uri))[1] == 0]:
+        move_to_archive(spark, empty, settings, storage.unique_name("again"))
+
+
 def archive_log(spark: SparkSession, settings: FeedSettings) -> DataFrame:
     """One row per archived file, with its counts of lines, rows read and rows that passed moderation.
 

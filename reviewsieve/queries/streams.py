@@ -27,7 +27,8 @@ def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines by upload date and violations, counted from the accepted output and the quarantine."""
     replay = Replay(spark, data_dir)
     for _ in replay.hold_by_date().land_in_steps():
-        routed = routing.validate_arrivals(arriving_lines(spark, replay.landing), REVIEW_SCHEMA, replay.output)
+        lines = arriving_lines(spark, replay.landing, replay.output)
+        routed = routing.validate_arrivals(lines, REVIEW_SCHEMA, replay.output)
     violations = F.array_join("violations", ",").alias("violations")
     return routed.groupBy(UPLOAD_DATE, violations).agg(F.count("*").alias("line_count"))
 

@@ -13,7 +13,8 @@ from reviewsieve.feed import UPLOAD_DATE
 from reviewsieve.functions.json_values import sql_text
 from reviewsieve.functions.lenient_json import records_sql
 from reviewsieve.sources import storage
-from reviewsieve.sources.jsonl import hidden_files, upload_folders
+from reviewsieve.sources.hidden_files import Mirror
+from reviewsieve.sources.jsonl import hidden_in, upload_folders
 from reviewsieve.sources.partitions import overwrite_days
 from reviewsieve.sources.schema import RecordSchema
 
@@ -25,22 +26,40 @@ def declare_raw_table(
 ) -> None:
     """Make the JSON Lines files of a landing area queryable as ``name``, partitioned by ``upload_date``.
 
-    Nothing is copied. Call this again to make the files and date folders visible that have landed since. A catalog
-    table takes in every file of its folders, half-uploaded ones too, so ``name`` is a view that parses those lines of
-    the table ``<name>_lines`` whose file has the right suffix.
+    Call this again to make the files and date folders visible that have landed since. A catalog table takes in every
+    file of its folders, half-uploaded ones too, so ``name`` is a view that parses those lines of the table
+    ``<name>_lines`` whose file has the right suffix. Nothing is copied but the files whose names begin with ``_`` or
+    ``.``, which no table can list: their lines are kept in the warehouse, as the table ``<name>_hidden``.
     """
-    table, folders = f"{name}_lines", upload_folders(spark, landing)
-    if hidden := hidden_files(spark, list(folders), f"*{suffix}"):
-        raise ValueError(f"a table cannot show files whose names begin with _ or a dot; rename {', '.join(hidden)}")
-    _declare(spark, table, "text", landing, StructType().add("line", "string"), UPLOAD_DATE, {"lineSep": "\n"})
-    _add_partitions(spark, table, UPLOAD_DATE, folders)
+    table, folders, line = f"{name}_lines", upload_folders(spark, landing), StructType().add("line", "string")
+    _declare(spark, table, "text", landing, line, UPLOAD_DATE, {"lineSep": "\n"})
+    _add_partitions(spark, table, {folder: f"{UPLOAD_DATE} = '{day}'" for folder, day in folders.items()})
+    sources = [f"IDENTIFIER({sql_text(table)}) WHERE endswith(_metadata.file_name, {sql_text(suffix)})"]
+    if hidden := {path: day for folder, day in folders.items() for path in hidden_in(spark, [folder], f"*{suffix}")}:
+        sources.append(_declare_hidden(spark, f"{name}_hidden", hidden))
+    lines = " UNION ALL ".join(f"SELECT line, {UPLOAD_DATE} FROM {source}" for source in sources)
     spark.sql(
         f"CREATE OR REPLACE VIEW IDENTIFIER({sql_text(name)}) AS "
-        f"SELECT inline({records_sql('line', schema.struct)}), {UPLOAD_DATE} "
-        f"FROM IDENTIFIER({sql_text(table)}) WHERE endswith(_metadata.file_name, {sql_text(suffix)})"
+        f"SELECT inline({records_sql('line', schema.struct)}), {UPLOAD_DATE} FROM ({lines})"
     )
 
 
+def _declare_hidden(spark: SparkSession, name: str, upload_dates: Mapping[str, date]) -> str:
+    """Mirror some hidden files as a table, and return the SQL that picks their lines, as they now are, from it."""
+    mirror = Mirror(spark, storage.join(unquote(spark.conf.get("spark.sql.warehouse.dir")), name))
+    uploads = dict(zip(mirror.add(list(upload_dates)), upload_dates.values()))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({sql_text(name)}) (line STRING, {UPLOAD_DATE} DATE, upload STRING) "
+        f"USING parquet PARTITIONED BY ({UPLOAD_DATE}, upload) LOCATION {sql_text(mirror.path)}"
+    )
+    partitions = {
+        storage.join(mirror.path, f"upload={upload}"): f"{UPLOAD_DATE} = '{day}', upload = '{upload}'"
+        for upload, day in uploads.items()
+    }
+    _add_partitions(spark, name, partitions)
+    return f"IDENTIFIER({sql_text(name)}) WHERE upload IN ({', '.join(map(sql_text, uploads))})"
+
+
 def publish_summaries(rows: DataFrame, name: str, output: str, dates: Collection[date]) -> DataFrame:
     """Replace the given processing dates of the table ``name`` by ``rows``, and return the whole table.
 
@@ -84,10 +103,10 @@ def _require_location(spark: SparkSession, name: str, folder: str) -> None:
         raise ValueError(f"the table {name} lies in {location}, not in {folder}")
 
 
-def _add_partitions(spark: SparkSession, name: str, day: str, folders: Mapping[str, date]) -> None:
+def _add_partitions(spark: SparkSession, name: str, values_by_folder: Mapping[str, str]) -> None:
     partitions = " ".join(
-        f"PARTITION ({day} = '{value}') LOCATION {sql_text(storage.absolute(spark, folder))}"
-        for folder, value in folders.items()
+        f"PARTITION ({values}) LOCATION {sql_text(storage.absolute(spark, folder))}"
+        for folder, values in values_by_folder.items()
     )
     if partitions:
         spark.sql(f"ALTER TABLE IDENTIFIER({sql_text(name)}) ADD IF NOT EXISTS {partitions}")

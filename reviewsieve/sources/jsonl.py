@@ -11,16 +11,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import SOURCE_FILE, UPLOAD_DATE
-from reviewsieve.functions.columns import union_all
 from reviewsieve.functions.lenient_json import records_sql
-from reviewsieve.sources import storage
+from reviewsieve.sources import hidden_files, storage
+from reviewsieve.sources.hidden_files import is_hidden
 from reviewsieve.sources.schema import RecordSchema
 
 FEED_FILES = "*.jsonl"
 
 _DATE_FOLDER = rf"(?:{UPLOAD_DATE}=)?(\d{{4}}-\d\d-\d\d)"
-# What Hadoop and Spark leave beside the files that they write.
-_MARKER = r"_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc|.*\._COPYING_"
 
 
 @dataclass(frozen=True)
@@ -36,24 +34,24 @@ class FeedFiles:
     def at(cls, spark: SparkSession, path: str, files: str = FEED_FILES) -> FeedFiles:
         """One file, or the files directly inside a folder whose names match ``files``."""
         if not storage.is_folder(spark, path):
-            return cls(spark, [], {}, [path]) if _is_hidden(path) else cls(spark, [path], {}, [])
+            return cls(spark, [], {}, [path]) if is_hidden(path) else cls(spark, [path], {}, [])
         paths = [path]
         if storage.matches_any(spark, storage.join(_escaped(path), "*", "*")):
             # Spark would take some subfolders for partitions and read them, so the files are named one by one.
             matches = storage.matching(spark, storage.join(_escaped(path), files))
-            paths = [match for match in matches if not (_is_hidden(match) or storage.is_folder(spark, match))]
-        return cls(spark, paths, {"pathGlobFilter": files}, hidden_files(spark, [path], files))
+            paths = [match for match in matches if not (is_hidden(match) or storage.is_folder(spark, match))]
+        return cls(spark, paths, {"pathGlobFilter": files}, hidden_in(spark, [path], files))
 
     @classmethod
     def landed(cls, spark: SparkSession, folders: list[str], files: str = FEED_FILES) -> FeedFiles:
         """The matching files anywhere inside some date folders."""
         options = {"pathGlobFilter": files, "recursiveFileLookup": "true"}
-        return cls(spark, folders, options, hidden_files(spark, folders, files))
+        return cls(spark, folders, options, hidden_in(spark, folders, files))
 
     def listing(self) -> DataFrame:
         """The ``source_file`` of each file that is not empty. None is opened."""
         visible = self._load(self.spark.read.format("binaryFile")).select(source_file())
-        return union_all([visible, *(self.spark.range(1).select(self._described(path)) for path in self.hidden)])
+        return visible.union(hidden_files.listing(self.spark, self.hidden)) if self.hidden else visible
 
     def lines(self) -> DataFrame:
         """Every ``line`` as it was written, blank ones included, with its ``source_file``."""
@@ -66,22 +64,13 @@ class FeedFiles:
         return self._with_hidden(visible), [*visible.inputFiles(), *hidden]
 
     def _with_hidden(self, visible: DataFrame) -> DataFrame:
-        """Spark cannot open a file whose name begins with ``_`` or ``.``, so that is read from a scratch copy."""
-        parts = [visible.select("line", source_file())]
-        for path in self.hidden:
-            copy = storage.Scratch(self.spark, "hidden").path("lines")
-            storage.copy_file(self.spark, path, copy)
-            parts.append(_line_reader(self.spark).load(copy).select("line", self._described(path)))
-        return union_all(parts)
+        lines = visible.select("line", source_file())
+        return lines.union(hidden_files.read_lines(self.spark, self.hidden)) if self.hidden else lines
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         with storage.listing_sized_to_cluster(self.spark):
             return reader.options(**self.options).load([_escaped(path) for path in self.paths])
 
-    def _described(self, path: str) -> Column:
-        uri, size, millis = map(F.lit, storage.describe(self.spark, path))
-        return _source_file(uri, size.cast("long"), F.timestamp_millis(millis))
-
 
 def read_feed(spark: SparkSession, path: str, schema: RecordSchema, files: str = FEED_FILES) -> DataFrame:
     """The records of one file, or of the files directly inside a folder whose names match ``files``.
@@ -102,11 +91,11 @@ def parse_lines(lines: DataFrame, schema: RecordSchema, *carried: Column | str)
     return lines.select(F.inline(F.expr(records_sql("line", schema.struct))), *carried)
 
 
-def hidden_files(spark: SparkSession, folders: list[str], files: str) -> list[str]:
+def hidden_in(spark: SparkSession, folders: list[str], files: str) -> list[str]:
     """The matching files directly inside some folders that Spark takes for markers because of their names."""
 
     def hidden(folder: str, pattern: str) -> list[str]:
-        return [path for path in storage.matching(spark, storage.join(_escaped(folder), pattern)) if _is_hidden(path)]
+        return [path for path in storage.matching(spark, storage.join(_escaped(folder), pattern)) if is_hidden(path)]
 
     found = (path for folder in folders if hidden(folder, "[_.]*") for path in hidden(folder, files))
     return [path for path in found if not storage.is_folder(spark, path)]
@@ -130,7 +119,8 @@ def lookback_folders(spark: SparkSession, landing: str, as_of: date, days: int)
 
 def source_file() -> Column:
     """The ``uri``, ``size`` and ``modified`` time of the file that is being scanned, which identify an upload."""
-    return _source_file(*(F.col(f"_metadata.file_{part}") for part in ("path", "size", "modification_time")))
+    parts = {"uri": "path", "size": "size", "modified": "modification_time"}
+    return F.struct(*(F.col(f"_metadata.file_{part}").alias(name) for name, part in parts.items())).alias(SOURCE_FILE)
 
 
 def folder_date() -> Column:
@@ -143,18 +133,9 @@ def file_name() -> Column:
     return F.url_decode(F.replace(F.substring_index(F.col(SOURCE_FILE)["uri"], "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _source_file(uri: Column, size: Column, modified: Column) -> Column:
-    return F.struct(uri.alias("uri"), size.alias("size"), modified.alias("modified")).alias(SOURCE_FILE)
-
-
 def _line_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("text").schema("line string").option("lineSep", "\n")
 
 
-def _is_hidden(path: str) -> bool:
-    name = path.rpartition("/")[2]
-    return name.startswith((".", "_")) and not (name[0] == "_" and "=" in name) and not re.fullmatch(_MARKER, name)
-
-
 def _escaped(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

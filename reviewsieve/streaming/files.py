@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import UPLOAD_DATE
-from reviewsieve.sources import changes, jsonl, storage
+from reviewsieve.sources import changes, hidden_files, jsonl, storage
 
 # A backlog is cut into batches of this size, so that a failure repeats no more than that.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -18,6 +18,16 @@ BYTES_PER_BATCH = 256 * 1024**3
 # Spark would pass over a file whose timestamp is a week older than the newest one, as a restored upload's is.
 _SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A review can be edited at any time, so state never expires. RocksDB keeps it on the executors' disks instead of their
+# heaps, and with a changelog a commit uploads only what its batch has changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _ARRIVALS, _APPLIED, _DELIVERY = "arrivals", "applied", "delivery"
 
 
@@ -29,13 +39,23 @@ def arriving_rows(
 
 
 def arriving_lines(
-    spark: SparkSession, landing: str, files: str = jsonl.FEED_FILES, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    files: str = jsonl.FEED_FILES,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Each unparsed ``line`` that lands under ``landing``, with its ``source_file`` and ``upload_date``."""
-    if hidden := jsonl.hidden_files(spark, [landing, *jsonl.upload_folders(spark, landing)], files):
-        raise ValueError(f"a stream cannot see files whose names begin with _ or a dot; rename {', '.join(hidden)}")
+    """Each unparsed ``line`` that lands under ``landing``, with its ``source_file`` and ``upload_date``.
+
+    Spark's file source cannot see names that begin with ``_`` or ``.``. Such files, as far as they have landed by now,
+    reach the stream through a mirror under ``output``, the folder of the job that will read it.
+    """
+    mirror = hidden_files.Mirror(spark, storage.join(output, "hidden_files"))
+    mirror.add(jsonl.hidden_in(spark, [landing, *jsonl.upload_folders(spark, landing)], files))
+    hidden = _reader(spark, bytes_per_batch).schema(hidden_files.LINE_COLUMNS).parquet(mirror.path)
     reader = _reader(spark, bytes_per_batch).schema("line string").options(pathGlobFilter=files, lineSep="\n")
-    return reader.text(landing).select("line", jsonl.source_file()).withColumn(UPLOAD_DATE, jsonl.folder_date())
+    lines = reader.text(landing).select("line", jsonl.source_file()).union(hidden)
+    return lines.withColumn(UPLOAD_DATE, jsonl.folder_date())
 
 
 def checkpoint_path(output: str) -> str:
@@ -47,7 +67,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None
     # A query keeps its first number of state partitions for good, and the default of 200 is too many for one machine.
     context = spark.sparkContext
     one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    with storage.session_defaults(spark, one_machine if context.master.startswith("local") else {}):
+    with storage.session_defaults(spark, STATE_ON_DISK | (one_machine if context.master.startswith("local") else {})):
         query = writer.option("checkpointLocation", checkpoint_path(output)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

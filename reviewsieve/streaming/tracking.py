@@ -14,7 +14,7 @@ from reviewsieve.functions.dates import utc_day, utc_hour
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.operators.moderation import OFFENSIVE, mask_and_filter, moderate
 from reviewsieve.operators.versions import version
-from reviewsieve.plans.archive import move_to_archive
+from reviewsieve.plans.archive import archive_empty_files, move_to_archive
 from reviewsieve.plans.curate import curate_lines, open_table
 from reviewsieve.plans.running_summary import RunningSummary
 from reviewsieve.settings import FeedSettings
@@ -47,7 +47,11 @@ def curate_arrivals(
             uris = [row[0] for row in lines.select(F.col(SOURCE_FILE)["uri"]).distinct().collect()]
             move_to_archive(spark, uris, settings, storage.unique_name("again"))
 
-    hand_over(arriving_lines(spark, settings.input_path, settings.file_pattern, bytes_per_batch), table.output, apply)
+    # The stream stages raw lines, so its folders belong with the discards.
+    arriving = arriving_lines(spark, settings.input_path, table.discard_root, settings.file_pattern, bytes_per_batch)
+    hand_over(arriving, table.discard_root, apply)
+    if settings.archive_path:
+        archive_empty_files(spark, settings)
     return table
 
 

@@ -30,18 +30,6 @@ def review(review_id, text, published="2024-06-01T10:00:00Z", rating=8) -> str:
     return json.dumps(record)
 
 
-@pytest.fixture
-def settings(tmp_path) -> FeedSettings:
-    (tmp_path / "landing").mkdir()
-    return FeedSettings(
-        input_path=str(tmp_path / "landing"),
-        word_list_path=write_lines(tmp_path / "words.txt", "yuck"),
-        output_path=str(tmp_path / "output"),
-        summary_path=str(tmp_path / "summaries"),
-        as_of=TODAY,
-    )
-
-
 def land(settings: FeedSettings, name: str, *lines: str) -> None:
     write_lines(Path(settings.input_path, name), *lines)
 
@@ -73,6 +61,10 @@ def test_strict_settings_judge_by_words_unless_told_otherwise():
         {"share_of": "x"},
         {"n_days_processing": 0},
         {"archive_path": "x", "n_days_processing": 3},
+        {"rows_per_file": 0},
+        {"frequency": "daily"},
+        {"start_date": "2024-06-02", "frequency": "often"},
+        {"start_date": "2024-06-02", "end_date": "2024-06-01"},
     ],
 )
 def test_bad_settings_are_refused(config):
@@ -213,6 +205,19 @@ def test_a_strict_run_can_archive_its_files_whatever_their_names(spark, settings
     assert Path(strict.archive_path, "2024-06-01", "_b.jsonl").exists()
 
 
+def test_arrivals_curate_and_archive_hidden_and_empty_files_with_their_neighbours(spark, settings, tmp_path):
+    strict = settings.overridden(strict=True, archive_path=str(tmp_path / "archive"))
+    uploads = {"a.jsonl": [review(1, "fine")], "_b.jsonl": [review(2, "hidden"), "broken"]}
+    uploads |= {"c.jsonl": [], ".d.jsonl": []}
+    for name, lines in uploads.items():
+        land(settings, f"2024-06-01/{name}", *lines)
+    for _ in range(2):
+        tracking.curate_arrivals(spark, strict)
+    assert_same_rows(outcomes(spark, strict), [("fine", "kept"), ("hidden", "kept"), ("broken", "malformed")])
+    assert not any(Path(settings.input_path, "2024-06-01").iterdir())
+    assert {path.name for path in Path(strict.archive_path, "2024-06-01").iterdir()} == set(uploads)
+
+
 def test_a_replay_recovers_lines_once_and_never_an_older_version(spark, settings):
     def with_app(line: str, version="1.2") -> str:
         return json.dumps({**json.loads(line), "appVersion": version})

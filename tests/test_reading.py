@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from reviewsieve.functions.json_values import top_level_parts, whole_json_value
 from reviewsieve.operators.validation import check_lines
 from reviewsieve.queries.tables import REVIEW_SCHEMA
-from reviewsieve.sources import jsonl
+from reviewsieve.sources import hidden_files, jsonl
 from reviewsieve.sources.catalog import declare_raw_table, publish_summaries
 from reviewsieve.sources.schema import RecordSchema, UnsupportedSchema
 from reviewsieve.streaming.files import append_rows, arriving_lines
-from tests.helpers import assert_same_rows, at, frame, plan_of, rows_of, write_lines
+from tests import brute_force as bf
+from tests.helpers import assert_same_rows, at, frame, in_another_store, plan_of, rows_of, write_lines
 
 VALID = {"restaurantId": "1", "reviewId": "2", "text": '"ok"', "rating": "7.5", "publishedAt": '"2024-06-01T10:00:00Z"'}
 ROW = (1, 2, "ok", 7.5, at("2024-06-01T10:00:00"))
@@ -64,6 +67,10 @@ def dated(instant: str | None) -> list[tuple]:
     return [(*ROW[:4], instant and at(instant))]
 
 
+def nested(levels: int) -> str:
+    return '[1, {"a": "]", "b": ' * levels + "null" + "}]" * levels
+
+
 NULLS, INFINITY = (None,) * 5, float("inf")
 AWKWARD_LINES = {
     f"[{line()}, 5, {line()}]": [ROW, NULLS, ROW],
@@ -103,6 +110,17 @@ AWKWARD_LINES = {
     line(text=json.dumps('"\\' * 200_000)): [(1, 2, '"\\' * 200_000, *ROW[3:])],
     "[" + ",".join([line()] * 2000) + "]": [ROW] * 2000,
     "[" * 5000 + "]" * 5000: [NULLS],
+    line(extra=nested(100)): [ROW],
+    f"[{line()}, {nested(1500)}, {line(text=nested(1500))}]": [ROW, NULLS, (1, 2, nested(1500), *ROW[3:])],
+    line(extra=nested(100).replace("null}]", "null]}")): [NULLS],
+    line(publishedAt='"2024-W22-6T10:00:00Z"'): [ROW],
+    line(publishedAt='"2024153T10Z"'): [ROW],
+    line(publishedAt='"2020W537"'): dated("2021-01-03"),
+    line(publishedAt='"2025-W01-1"'): dated("2024-12-30"),
+    line(publishedAt='"2024-366"'): dated("2024-12-31"),
+    line(publishedAt='"2024-W53-1"'): dated(None),
+    line(publishedAt='"2023-366"'): dated(None),
+    line(publishedAt='"0000-000"'): dated(None),
 }
 
 
@@ -114,14 +132,51 @@ def test_files_streams_columns_and_the_raw_table_read_awkward_lines_alike(spark,
     assert_same_rows(jsonl.parse_lines(column, REVIEW_SCHEMA, "number"), numbered)
 
     declare_raw_table(spark, "awkward_reviews", landing, REVIEW_SCHEMA)
-    streamed = append_rows(jsonl.parse_lines(arriving_lines(spark, landing), REVIEW_SCHEMA), str(tmp_path / "output"))
+    output = str(tmp_path / "output")
+    streamed = append_rows(jsonl.parse_lines(arriving_lines(spark, landing, output), REVIEW_SCHEMA), output)
     from_file = jsonl.read_feed(spark, path, REVIEW_SCHEMA)
     for records in (from_file, streamed, spark.table("awkward_reviews").drop("upload_date")):
         assert_same_rows(records, [row[:5] for row in numbered])
     assert "Python" not in plan_of(from_file)
 
 
-def test_a_file_is_not_passed_over_because_of_its_name(spark, tmp_path):
+def test_random_text_is_json_exactly_if_a_json_parser_says_so_and_has_the_same_parts(spark):
+    rng, scraps = random.Random(1), [*"[]{},: ", '"a":', r'"]\",{"', "1", "-0.5e3", "true", ""]
+
+    def value(depth: int):
+        inner = [value(depth - 1) for _ in range(rng.randrange(4))] if depth else []
+        return rng.choice([inner, inner, dict(zip("a,}", inner)), dict(zip("b[:", inner)), 1, 'é",]', None])
+
+    def damaged(text: str) -> str:
+        at = rng.randrange(len(text))
+        return text[:at] + rng.choice(scraps) + text[at + rng.randrange(2) :]
+
+    texts = [json.dumps(value(4), separators=rng.choice([(",", ":"), (" , ", " : ")])) for _ in range(1500)]
+    texts = {*texts, *map(damaged, texts), *map(damaged, texts)} - {"null", " null"}
+    parts = f"if(left(ltrim(line), 1) IN ('[', '{{'), {top_level_parts('line')}, array())"
+    found = frame(spark, zip(texts), "line string").selectExpr("line", f"if({whole_json_value('line')}, {parts}, NULL)")
+    for text, written in rows_of(found):
+        parsed = bf.parse(text)
+        assert (written is None) == (parsed is None), text
+        if isinstance(parsed, list):
+            opening, closing = "{}" if isinstance(parsed, bf.Pairs) else "[]"
+            assert [bf.parse(opening + part + closing) for part in written] == [[part] for part in parsed]
+
+
+def test_byte_ranges_give_the_lines_that_spark_reads_from_a_visible_file(spark, tmp_path):
+    # The byte order mark, the broken UTF-8 and the missing last line break are there on purpose.
+    content = b"\xef\xbb\xbffirst\r\n\n\n" + "é😋".encode() * 9 + b"\nabc\xff\nabc\nab\n\nlast"
+    for name in ("visible", "_hidden"):
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "_empty").touch()
+    expected = rows_of(jsonl.FeedFiles.at(spark, str(tmp_path / "visible")).lines().selectExpr("binary(line)"))
+    for folder, range_bytes in [(tmp_path, 4), (tmp_path, 1000), (in_another_store(spark, tmp_path), 1000)]:
+        lines = hidden_files.read_lines(spark, [f"{folder}/_hidden", f"{folder}/_empty"], range_bytes)
+        assert_same_rows(lines.selectExpr("binary(line)"), expected)
+        assert ("MapInArrow" in plan_of(lines)) == (folder == tmp_path)
+
+
+def test_a_file_is_not_passed_over_because_of_its_name(spark, tmp_path, tmp_path_factory):
     names = ("a.jsonl", "_b c.jsonl", ".d.jsonl")
     for name in (*names, "_SUCCESS"):
         write_lines(tmp_path / "2024-06-01" / name, line())
@@ -130,10 +185,15 @@ def test_a_file_is_not_passed_over_because_of_its_name(spark, tmp_path):
         for listed in (files.lines(), files.listing()):
             found = listed.select(jsonl.file_name(), jsonl.folder_date())
             assert_same_rows(found, [(name, date(2024, 6, 1)) for name in names])
-    with pytest.raises(ValueError, match="_b c.jsonl"):
-        arriving_lines(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="_b c.jsonl"):
+
+    output = str(tmp_path_factory.mktemp("output"))
+    for later in ("_e.jsonl", "_f.jsonl"):
+        names += (later,)
+        write_lines(tmp_path / "2024-06-01" / later, line())
+        streamed = append_rows(arriving_lines(spark, str(tmp_path), output), output)
+        assert_same_rows(streamed.select(jsonl.file_name(), "upload_date"), [(n, date(2024, 6, 1)) for n in names])
         declare_raw_table(spark, "half_hidden_reviews", str(tmp_path), REVIEW_SCHEMA)
+        assert_same_rows(spark.table("half_hidden_reviews"), [(*ROW, date(2024, 6, 1))] * len(names))
 
 
 def test_a_name_that_belongs_to_another_folder_is_refused(spark, tmp_path):
@@ -204,6 +264,7 @@ def test_each_field_has_at_most_one_violation(spark):
         line(rating='{"a": 1, "a": [{"b": "}", "b": 2}]}'): "rating:type",
         line(extra='[{"a": 1, "a": 2}]'): "extra_key",
         line(extra='{"a": 1, "a": }'): "malformed",
+        line(extra=nested(1500)): "extra_key",
         line(text=None, Text='"ok"', other="null"): "text:missing,extra_key",
     }
     assert violations(spark, expected) == expected

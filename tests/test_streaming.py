@@ -69,6 +69,17 @@ def test_a_key_is_emitted_after_each_batch_that_holds_it(inbox):
     assert_same_rows(emitted, [(*newer, 1, 0), (*other, 1, 0), (*newer, 2, 1)])
 
 
+@pytest.mark.parametrize("job", [tracking.track_latest_versions, routing.drop_redeliveries])
+def test_state_comes_back_from_its_changelog_after_the_executors_have_lost_it(spark, inbox, job):
+    first, stale = (1, 1, "first", 5.0, at("2024-06-02")), (1, 1, "stale", 5.0, at("2024-06-01"))
+    for batch in ([first], [first, stale]):
+        inbox.land(*batch)
+        result = job(inbox.reviews(), inbox.output)
+        getattr(spark._jvm, "org.apache.spark.sql.execution.streaming.state.StateStore").stop()
+    assert any(Path(inbox.output, "checkpoint", "state").rglob("2.changelog"))
+    assert_same_rows(result, [first, stale] if job is routing.drop_redeliveries else [(*first, 1, 0), (*first, 3, 1)])
+
+
 def test_a_file_with_an_old_timestamp_is_still_read(inbox):
     inbox.land((1, 1, "a", 0.0, None), (1, 1, "a", 0.0, None))
     routing.drop_redeliveries(inbox.reviews(), inbox.output)
