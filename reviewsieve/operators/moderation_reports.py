@@ -220,8 +220,8 @@ def embedded_terms(rows: DataFrame, word_list: WordList, roles: Roles = REVIEWS)
     )
     figures = ("occurrences", "review_rows", "average_rating")
     return (
-        words.withColumn("term", F.explode(word_list.substrings(F.col("word"))))
-        .join(word_list.terms().select("term"), "term", "left_semi")
+        word_list.candidates(words, "word", form="term")
+        .where(F.contains("word", "term"))
         .groupBy("word", *figures)
         .agg(F.min(F.struct(-F.length("term"), "term"))["term"].alias("term"))
         .where(F.col("term") != F.col("word"))

@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.columns import digest, total
+from reviewsieve.functions.columns import digest, total, with_computed
+from reviewsieve.functions.grams import gram_index, grams_of
 from reviewsieve.functions.letters import fold_case, is_ascii, lower_case, trim_space
 from reviewsieve.functions.terms import MATCHES_NOTHING, Matcher, alternation, terms_pattern
 from reviewsieve.sources import storage
@@ -57,14 +58,13 @@ class WordList:
         """The distinct lengths of the terms. Even a list of a billion characters has under 45,000 of them."""
         return sorted(row[0] for row in self.entries().select(F.length("line")).distinct().collect())
 
-    def substrings(self, text: Column) -> Column:
-        """The distinct substrings of ``text`` that are as long as some term, for joining to ``terms()``."""
+    def candidates(self, rows: DataFrame, text: str, form: str = "folded") -> DataFrame:
+        """Each row with every ``term`` that may occur in its ``text``: all that do, and the few that share a gram.
 
-        def of_length(length: Column) -> Column:
-            window = F.concat(F.lit("(?s)(?=(.{"), length.cast("string"), F.lit("}))"))
-            return F.array_distinct(F.regexp_extract_all(text, window, 1))
-
-        return F.flatten(F.transform(F.lit(self.term_lengths).cast("array<int>"), of_length))
+        ``form`` is the column of ``terms()`` whose case the text is in.
+        """
+        asked = rows.withColumn("gram", F.explode(grams_of(F.col(text), self.term_lengths)))
+        return asked.join(gram_index(self.terms().select(form)), "gram").drop("gram")
 
     def matcher(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
         """A matcher for the column ``text``, and the rows to use it on, which may have gained a helper column."""
@@ -91,13 +91,11 @@ class WordList:
         text_id, pattern = storage.unique_name("text"), storage.unique_name("pattern")
         salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(_SALTS)).alias("salt")
         rows = rows.withColumn(text_id, F.struct(digest(text).alias("digest"), salt))
-        texts = rows.select(F.col(text_id)["digest"].alias("digest"), fold_case(text).alias("folded")).distinct()
-        patterns = (
-            texts.select("digest", F.explode(self.substrings(F.col("folded"))).alias("folded"))
-            .join(self.terms(), "folded", "left_semi")
-            .groupBy("digest")
-            .agg(alternation(F.collect_list("folded")).alias(pattern))
-        )
+        texts = rows.groupBy(F.col(text_id)["digest"].alias("digest")).agg(fold_case(F.first(text)).alias("folded"))
+        possible = self.candidates(texts, "folded").groupBy("digest").agg(F.collect_list("term").alias("terms"))
+        present = F.filter("terms", lambda term: F.contains("folded", term))
+        verified = with_computed(texts.join(possible, "digest"), present=present).where(F.size("present") > 0)
+        patterns = verified.select("digest", alternation(F.col("present")).alias(pattern))
         salted = rows.select(text_id).distinct().join(patterns, F.col(text_id)["digest"] == F.col("digest"))
         joined = rows.join(salted.drop("digest"), text_id, "left").drop(text_id)
         return joined, Matcher(F.coalesce(pattern, F.lit(MATCHES_NOTHING)))

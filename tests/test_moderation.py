@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import BY_WORDS, Policy
+from reviewsieve.functions.grams import gram_index, grams_of
 from reviewsieve.operators.moderation import mask_and_filter, moderate, term_hits
 from reviewsieve.operators.moderation_reports import audit_sample
 from reviewsieve.queries.tables import TABLES
@@ -130,3 +133,14 @@ def test_masks_agree_with_a_letter_by_letter_search(spark, terms, values):
     listed = bf.clean_terms(terms)
     judged = judge(spark, values, word_list(spark, *terms), columns=("masked_text", F.col("verdict") != "kept"))
     assert_same_rows(judged, [(text, bf.masked(text, listed), bf.is_rejected(text, listed)) for text in values])
+
+
+def test_a_joined_list_of_many_lengths_masks_like_brute_force_from_one_gram_per_position(spark):
+    rng = random.Random(1)
+    terms = {"common" + "".join(rng.choices("abé😋 ", k=length)) + "z" for length in range(60) for _ in range(5)}
+    texts = ["".join(term[: rng.choice([99, -1])].upper() for term in rng.sample(sorted(terms), 3)) for _ in range(100)]
+    rows, joined = frame(spark, zip(texts), "text string"), word_list(spark, *terms, max_inline_characters=0)
+    assert_same_rows(moderate(rows, joined).select("masked_text"), [(bf.masked(text, terms),) for text in texts])
+    assert len(joined.term_lengths) == 60
+    assert rows.where(F.size(grams_of(F.col("text"), joined.term_lengths)) > F.length("text")).isEmpty()
+    assert gram_index(joined.terms().select("folded")).where("gram = 'common'").isEmpty()
