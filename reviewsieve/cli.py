@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import argparse
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from reviewsieve.operators.restaurant_reports import preview
-from reviewsieve.plans import maintenance
+from reviewsieve.plans import feeds, maintenance
+from reviewsieve.plans.catch_up import catch_up
 from reviewsieve.plans.curate import curate, open_table, strict_curation
 from reviewsieve.plans.ingest import row_counts, run_feed, summarise_feed
 from reviewsieve.session import command_line_session
-from reviewsieve.settings import FeedSettings, load_all_settings, load_settings
+from reviewsieve.settings import FeedSettings, load_settings
 from reviewsieve.sources import storage
 from reviewsieve.sources.exports import export_records
 from reviewsieve.sources.word_lists import WordList
@@ -31,6 +32,16 @@ def _run_and_count(spark: SparkSession, settings: FeedSettings) -> None:
     row_counts(spark, settings, run_feed(spark, settings)).show(truncate=False)
 
 
+def _run_unfinished(spark: SparkSession, settings: FeedSettings) -> None:
+    """run and record the outcome, unless the processing day has succeeded already"""
+    print(f"{settings.name}: {feeds.run_unless_finished(spark, settings)}")
+
+
+def _catch_up(spark: SparkSession, settings: FeedSettings) -> None:
+    """make up for the scheduled runs that are due by the processing day"""
+    print(f"{settings.name}: caught up on {len(catch_up(spark, settings))} runs")
+
+
 def _curate(spark: SparkSession, settings: FeedSettings) -> None:
     """merge the input into the curated table"""
     curate(spark, settings)
@@ -82,9 +93,16 @@ def _compact(spark: SparkSession, settings: FeedSettings) -> None:
     maintenance.compact(open_table(spark, settings))
 
 
-JOBS: dict[str, Callable[[SparkSession, FeedSettings], None]] = {
+def _index(spark: SparkSession, settings: FeedSettings) -> None:
+    """index the table's keys now, rather than in the first merge that needs it"""
+    open_table(spark, settings).index_keys()
+
+
+JOBS: dict[str, feeds.Job] = {
     "run": _run,
     "run-and-count": _run_and_count,
+    "run-unfinished": _run_unfinished,
+    "catch-up": _catch_up,
     "curate": _curate,
     "arrivals": _arrivals,
     "replay": _replay,
@@ -95,6 +113,7 @@ JOBS: dict[str, Callable[[SparkSession, FeedSettings], None]] = {
     "remoderate": _remoderate,
     "repair": _repair,
     "compact": _compact,
+    "index": _index,
 }
 
 
@@ -102,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="reviewsieve",
         description="Moderate, de-duplicate and summarise a feed of reviews.",
-        epilog="jobs:\n" + "\n".join(f"  {name:<15}{job.__doc__}" for name, job in JOBS.items()),
+        epilog="jobs:\n" + "\n".join(f"  {name:<16}{job.__doc__}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", nargs="?", default="run", choices=JOBS, metavar="job", help="what to do (default: run)")
@@ -110,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", dest="input_path", help="a JSON Lines file, a folder of them, or a landing area")
     parser.add_argument("--inappropriate_words", dest="word_list_path", help="the word list, one term per line")
     parser.add_argument("--output", dest="output_path", help="the folder for the curated table and its side outputs")
+    parser.add_argument("--discards", dest="discard_path", help="a separate folder for all that holds unmasked text")
     parser.add_argument("--aggregations", dest="summary_path", help="the folder for the dated summary snapshots")
     parser.add_argument(
         "--strict", action="store_const", const=True, help="enforce both schemas and keep every discarded line"
@@ -119,21 +139,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _feeds(spark: SparkSession, config_path: str | None, overrides: dict) -> list[FeedSettings]:
-    if config_path is None:
-        return [FeedSettings().overridden(**overrides)]
-    if storage.is_folder(spark, config_path):
-        return load_all_settings(spark, config_path, **overrides)
-    return [load_settings(spark, config_path, **overrides)]
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """The feeds of a folder run side by side. One that fails is logged, and ends the command unless that repeats."""
     overrides = vars(_parser().parse_args(arguments))
     job, config_path, pause = JOBS[overrides.pop("job")], overrides.pop("config_path"), overrides.pop("every")
     spark = spark or command_line_session()
     while True:
-        for settings in _feeds(spark, config_path, overrides):
-            job(spark, settings)
+        outcomes = []
+        if config_path is None:
+            job(spark, FeedSettings().overridden(**overrides))
+        elif storage.is_folder(spark, config_path):
+            outcomes = feeds.side_by_side(spark, config_path, job, **overrides)
+        else:
+            job(spark, load_settings(spark, config_path, **overrides))
         if pause is None:
+            feeds.results_of(outcomes)
             return
         time.sleep(pause)

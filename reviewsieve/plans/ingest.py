@@ -1,4 +1,4 @@
-"""The whole job for a feed, or for a folder of feeds: curate, then summarise."""
+"""The whole job for a feed: curate, then summarise."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from reviewsieve.plans.archive import curate_and_archive
 from reviewsieve.plans.curate import curate, open_table, passed
 from reviewsieve.plans.strict import staged_path
 from reviewsieve.plans.summarise import conforming_records, publish_day, summary_records
-from reviewsieve.settings import FeedSettings, load_all_settings
+from reviewsieve.settings import FeedSettings
 from reviewsieve.sources.exports import write_snapshot
 from reviewsieve.sources.schema import RecordSchema
 
@@ -39,21 +39,16 @@ def summarise_feed(spark: SparkSession, settings: FeedSettings) -> DataFrame:
     return snapshot
 
 
-def run_feeds(spark: SparkSession, settings_folder: str, **overrides: object) -> DataFrame:
-    """Run the job of every settings file in a folder, and report each feed's row counts."""
-    feeds = load_all_settings(spark, settings_folder, **overrides)
-    return union_all([row_counts(spark, settings, run_feed(spark, settings)) for settings in feeds])
-
-
 def row_counts(spark: SparkSession, settings: FeedSettings, snapshot: DataFrame) -> DataFrame:
     """How many rows of the last run were read, passed moderation, are stored, and reach the summary.
 
     The counts are taken from what the run wrote, so a retried task cannot distort them.
     """
-    staged = spark.read.parquet(staged_path(settings.output_path))
+    table = open_table(spark, settings)
+    staged = spark.read.parquet(staged_path(table.discard_root))
     counts = [
         staged.agg(F.count("*").alias("rows_read"), F.count_if(passed()).alias("rows_passed")),
-        open_table(spark, settings).read().agg(F.count("*").alias("rows_stored")),
+        table.read().agg(F.count("*").alias("rows_stored")),
         snapshot.agg(total("reviewCount").alias("rows_summarised"), F.count("*").alias("summary_rows")),
     ]
     side_by_side = union_all(counts, allow_missing=True)

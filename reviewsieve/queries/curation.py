@@ -15,11 +15,13 @@ from reviewsieve.operators.matching import MergeRule
 from reviewsieve.operators.moderation import KEPT, mask_and_filter
 from reviewsieve.operators.restaurant_reports import curation_gap
 from reviewsieve.operators.routing import LINE_ID, current_lines, screen_lines
-from reviewsieve.operators.summary import from_records, within_age
+from reviewsieve.operators.summary import FIGURES, from_records, within_age
 from reviewsieve.operators.versions import join_on_key, latest_per_key
 from reviewsieve.plans.archive import archive_log, curate_and_archive
+from reviewsieve.plans.catch_up import catch_up
 from reviewsieve.plans.curate import curate, open_table, strict_curation
-from reviewsieve.plans.ingest import run_feed, run_feeds
+from reviewsieve.plans.feeds import run_feeds, run_unfinished_feeds
+from reviewsieve.plans.ingest import run_feed
 from reviewsieve.plans.strict import StrictCuration
 from reviewsieve.plans.summarise import checked_records
 from reviewsieve.queries.replay import Replay
@@ -33,6 +35,7 @@ from reviewsieve.queries.tables import (
 )
 from reviewsieve.settings import load_settings
 from reviewsieve.sources import storage
+from reviewsieve.sources.catalog import PROCESSING_DATE
 from reviewsieve.sources.exports import read_snapshot
 from reviewsieve.sources.jsonl import parse_lines
 from reviewsieve.sources.table import CuratedTable
@@ -51,6 +54,7 @@ DISH_FEED = {
     },
 }
 
+FIRST_UPLOAD_DAY = date(2024, 6, 2)
 MID_JUNE = date(2024, 6, 15)
 
 
@@ -88,7 +92,7 @@ def ingest_second_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on the dish notes, which have other columns, string keys and tighter limits."""
     replay = Replay(spark, data_dir)
     replay.word_list_file()
-    settings = load_settings(spark, _configure_feed(replay, "dishes", "dish_lines", DISH_FEED))
+    settings = load_settings(spark, _configure_feed(replay, "dishes", _land_dishes(replay), DISH_FEED))
     return from_records(run_feed(spark, settings)).withColumnRenamed("dishCode", "dish_code")
 
 
@@ -96,11 +100,38 @@ def run_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of both feeds, run from a folder with one settings file each."""
     replay = Replay(spark, data_dir)
     replay.word_list_file()
-    _configure_feed(replay, "reviews", "review_lines", {})
-    _configure_feed(replay, "dishes", "dish_lines", DISH_FEED)
+    _configure_feed(replay, "reviews", replay.land_lines(), {})
+    _configure_feed(replay, "dishes", _land_dishes(replay), DISH_FEED)
     return run_feeds(spark, replay.path("settings"))
 
 
+def run_feeds_independently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two attempts at three feeds side by side. The dishes' word list lands late, so only that feed is run again."""
+    replay = Replay(spark, data_dir)
+    reviews = replay.land_lines()
+    feeds = [("reviews", reviews, {}), ("strict_reviews", reviews, {"strict": True})]
+    for name, landing, config in [*feeds, ("dishes", _land_dishes(replay), DISH_FEED)]:
+        _configure_feed(replay, name, landing, {**config, "inappropriate_words_path": replay.path(name, "words")})
+
+    def attempt(number: int, *landing_word_lists: str) -> DataFrame:
+        for name in landing_word_lists:
+            replay.table("banned_words").write.text(replay.path(name, "words"))
+        return run_unfinished_feeds(spark, replay.path("settings")).select(F.lit(number).alias("attempt_no"), "*")
+
+    return attempt(1, "reviews", "strict_reviews").union(attempt(2, "dishes"))
+
+
+def catch_up_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table after a month of missed daily runs, each date summarised from what had arrived by then."""
+    replay, name = Replay(spark, data_dir), storage.unique_name("restaurant_summary")
+    replay.curated_feed_table()
+    schedule = {"frequency": "daily", "start_date": str(FIRST_UPLOAD_DAY), "end_date": str(PROCESSING_DAY)}
+    config = {"output_path": replay.output, "inappropriate_words_path": replay.word_list_file(), "summary_table": name}
+    settings_file = _configure_feed(replay, "reviews", replay.hold_by_date().land(), config | schedule)
+    catch_up(spark, load_settings(spark, settings_file))
+    return with_column_names(from_records(spark.table(name))).select(PROCESSING_DATE, "restaurant_id", *FIGURES)
+
+
 def curate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that strict curation makes: valid lines only, judged by words, with outdated reviews set aside."""
     replay = Replay(spark, data_dir)
@@ -225,9 +256,13 @@ def replay_after_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_column_names(compared.withColumn("change_kind", kind).drop("before"))
 
 
-def _configure_feed(replay: Replay, name: str, table: str, config: dict) -> str:
+def _land_dishes(replay: Replay) -> str:
+    return replay.land_lines("dish_lines", replay.path("dishes", "landing"))
+
+
+def _configure_feed(replay: Replay, name: str, landing: str, config: dict) -> str:
     paths = {
-        "input_path": replay.land_lines(table, replay.path(name, "landing")),
+        "input_path": landing,
         "inappropriate_words_path": replay.word_list_path,
         "output_path": replay.path(name, "output"),
         "output_aggregation_path": replay.path(name, "summaries"),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewsieve.feed import REVIEWS, Roles
+from reviewsieve.feed import REVIEWS, UPLOADED_AT, Roles
+from reviewsieve.functions.dates import utc_day
 from reviewsieve.operators.matching import MergeRule, classify_changes, merge_footprint
 from reviewsieve.operators.versions import latest_per_key, version_history
-from reviewsieve.plans.merge import merge_batch, merge_within_day_range
+from reviewsieve.plans.maintenance import compact
+from reviewsieve.plans.merge import locate, merge_batch, merge_within_day_range
+from reviewsieve.queries.curation import MID_JUNE
 from reviewsieve.queries.replay import Replay
 from reviewsieve.queries.tables import load, uploaded_reviews
 from reviewsieve.settings import FeedSettings
@@ -53,3 +56,19 @@ def upsert_in_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Replay(spark, data_dir).curated_table()
     merge_within_day_range(table, uploaded_reviews(spark, data_dir))
     return table.read()
+
+
+def upsert_through_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An indexed table after two loads with a compaction between them, the latest version of each key winning."""
+    table, uploads = Replay(spark, data_dir).curated_table(), load(spark, data_dir, "reviews")
+    early = utc_day(UPLOADED_AT) <= MID_JUNE
+    table.index_keys()
+    merge_batch(table, uploads.where(early), MergeRule.LATEST)
+    compact(table)
+    merge_batch(table, uploads.where(~early), MergeRule.LATEST)
+    return table.read()
+
+
+def locate_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every uploaded key the days of the curated table that hold it, from the key index alone."""
+    return locate(Replay(spark, data_dir).curated_table(), uploaded_reviews(spark, data_dir))

@@ -71,3 +71,18 @@ UPSERT_IN_DAY_RANGE = f"""
         SELECT {REVIEW} FROM placed s WHERE NOT (in_range AND EXISTS (SELECT 1 FROM batch b WHERE {same_key("b", "s")}))
         UNION ALL SELECT b.* FROM batch b LEFT JOIN (FROM placed WHERE in_range) s ON {same_key("b", "s")})
     {curated("merged")}"""
+
+UPSERT_THROUGH_KEY_INDEX = f"""
+    WITH rivals AS (
+        SELECT s.* FROM stored_reviews s SEMI JOIN reviews b ON {same_key("b", "s")}
+        UNION ALL SELECT {REVIEW} FROM reviews),
+    merged AS (
+        SELECT s.* FROM stored_reviews s ANTI JOIN reviews b ON {same_key("b", "s")}
+        UNION ALL SELECT * FROM {latest("rivals")})
+    {curated("merged")}"""
+
+LOCATE_STORED_REVIEWS = f"""
+    WITH held AS (SELECT DISTINCT {KEY}, {day()} AS day, true AS is_stored FROM stored_reviews)
+    SELECT b.restaurant_id, b.review_id, count(is_stored) AS stored_days, min(day) AS first_day, max(day) AS last_day
+    FROM (SELECT DISTINCT {KEY} FROM reviews) b LEFT JOIN held s ON {same_key("b", "s")}
+    GROUP BY b.restaurant_id, b.review_id"""

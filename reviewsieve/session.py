@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+_SHARED_BETWEEN_FEEDS = {"spark.scheduler.mode": "FAIR"}
+
 
 def local_session(cores: int | None = None, memory: str = "4g", **settings: str) -> SparkSession:
     """A session whose parallelism fits one machine. ``settings`` are further Spark properties."""
@@ -14,6 +16,7 @@ def local_session(cores: int | None = None, memory: str = "4g", **settings: str)
         "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **_SHARED_BETWEEN_FEEDS,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         # Local files are cheap to open and to list, so small ones are worth splitting and need no listing job.
@@ -29,5 +32,5 @@ def local_session(cores: int | None = None, memory: str = "4g", **settings: str)
 def command_line_session() -> SparkSession:
     """A local session, unless ``spark-submit`` has chosen the cluster and its settings already."""
     if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.appName("reviewsieve").getOrCreate()
+        return SparkSession.builder.appName("reviewsieve").config(map=_SHARED_BETWEEN_FEEDS).getOrCreate()
     return SparkSession.getActiveSession() or local_session()

@@ -105,6 +105,33 @@ def test_run_all_feeds(spark, data_dir):
     assert_same_rows(curation.run_all_feeds(spark, data_dir), expected)
 
 
+def test_run_feeds_independently(spark, data_dir):
+    def held(rows: list[tuple], summary: list[tuple]) -> tuple:
+        return len(rows), sum(len(row[2]) for row in rows), len(summary)
+
+    notes = bf.latest(bf.moderated(records(read_table(data_dir, "dish_lines"), bf.DISH_KEYS), terms(data_dir), 10))
+    finished = {
+        "reviews": held(first_load(data_dir), bf.summary(first_load(data_dir))),
+        "strict_reviews": held(strict(data_dir)[1], [row for row in bf.summary(strict(data_dir)[1]) if row[5] >= 0]),
+    }
+    expected = [(1, "dishes", "failed", True, 0, 0, 0)]
+    expected.append((2, "dishes", "succeeded", None, *held(notes, bf.summary(notes, years=2))))
+    for feed, figures in finished.items():
+        expected += [(1, feed, "succeeded", None, *figures), (2, feed, "skipped", None, *figures)]
+    found = rows_of(curation.run_feeds_independently(spark, data_dir))
+    assert_same_rows([(*row[:3], row[3] and "dishes/words" in row[3], *row[4:]) for row in found], expected)
+
+
+def test_catch_up_missed_runs(spark, data_dir):
+    table, expected = read_table(data_dir, "stored_reviews"), []
+    uploads = bf.grouped(read_table(data_dir, "review_lines"), lambda line: line[1])
+    for day in (date(2024, 6, 2) + timedelta(days=passed) for passed in range(30)):
+        batch = {row[:2]: row for row in bf.latest(bf.moderated(records(uploads[day]), terms(data_dir)))}
+        table = [row for row in table if row[:2] not in batch] + list(batch.values())
+        expected += [(day, *figures) for figures in bf.summary(table, today=day)]
+    assert_same_rows(curation.catch_up_missed_runs(spark, data_dir), expected)
+
+
 def test_curate_and_archive_files(spark, data_dir):
     expected = []
     for (day, name), lines in bf.grouped(read_table(data_dir, "review_lines"), lambda line: line[1:3]).items():
