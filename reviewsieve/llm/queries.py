@@ -29,6 +29,7 @@ SHARDS = 16
 SHINGLE_WORDS = 3
 NEAR_COPY_BITS = 3
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 TOXIC_FROM = 0.3
 # A benchmark item of fewer words turns up in ordinary texts by chance. Such an overlap is listed, but is no verdict.
 TELLING_WORDS = 5
@@ -118,13 +119,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of what remains."""
-    return repeats.remove_repeats(load(spark, data_dir, "documents"), REPEAT_BYTES).select(
+    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of what remains.
+
+    A document ``has_repeat`` if it loses a byte, or if it holds a passage of over 50 words that occurs again.
+    """
+    return repeats.remove_repeats(load(spark, data_dir, "documents"), REPEAT_BYTES, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        ((F.size("spans") > 0) | (F.col("n_repeated_words") > 0)).alias("has_repeat"),
     )
 
 

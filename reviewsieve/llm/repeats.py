@@ -3,7 +3,8 @@
 A corpus has as many suffixes as bytes, too many to shuffle. So they travel in pieces of some hundred neighbours that
 share a q-gram bucket, and at first without their bytes:
 
-1. A piece alone in its bucket has no repeat. That settles most of a corpus.
+1. A piece alone in its bucket has no repeat. That settles most of a corpus. A piece that its own text repeats, as a
+   long run of one character does at every byte, is settled on the spot and travels once.
 2. Identical pieces, known by a 128-bit digest, are repeats throughout, and one of them stands for all.
 3. The buckets that still hold different pieces fetch their bytes and are refined by bucket pointers inside a task.
 4. A bucket too crowded for that is split by the same steps with longer q-grams. At last the q-gram is the whole
@@ -13,6 +14,7 @@ share a q-gram bucket, and at first without their bytes:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from reviewsieve.functions.columns import union_all, with_computed
 from reviewsieve.llm.frames import Workspace, merged_spans, row_key, salted_join, with_group_totals
 from reviewsieve.llm.suffix_buckets import LONGEST_REPEAT, Anchors, repeated_starts
-from reviewsieve.llm.words import cuts
+from reviewsieve.llm.words import cuts, readable, words_by_slice
 
 _BYTES_PER_SORT = 1 << 17
+_CODE_BYTES = 4
 _PIECE = {"key": "binary", "copies": "long", "start": "int", "stop": "int", "bucket": "long", "digest": "binary"}
 
 
@@ -36,36 +39,65 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     most_pieces: int = 1024,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts anywhere else in the corpus.
 
     One row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` from 0, ``stop``
     exclusive), and the ``kept`` bytes, which need not be whole characters at a cut. Every occurrence goes, within
     one text and overlapping ones too; none reaches across two texts. Null counts as empty. Repeated rows repeat
-    each other. Ids may be null or repeated, and further columns are ignored. ``most_pieces`` bounds the buckets
-    that a task refines, and changes no result.
+    each other. Ids may be null or repeated, and further columns are ignored. A very long text is worked through in
+    parts, and no rows give no rows. ``most_pieces`` bounds the buckets that a task refines, and changes no result.
+
+    A passage of short words can stay under ``length``. With ``passage_words`` the same search is also made over the
+    words, whatever their case and punctuation, and ``n_repeated_words`` counts those in repeated runs of that many.
     """
-    if not 1 <= length <= LONGEST_REPEAT:
-        raise ValueError(f"length must be between 1 and {LONGEST_REPEAT}")
     texts = docs.select(
         F.col(id_column).alias("doc_id"),
         row_key(id_column, text_column).alias("key"),
         F.coalesce(text_column, F.lit("")).cast("binary").alias("bytes"),
     )
-    grams = sorted({max(length // 3, 1), length - length // 20, length})
-    strings = texts.select("key", "bytes", F.lit(1).cast("long").alias("copies"))
-    spans = _repeated_spans(strings, length, grams, most_pieces, Workspace(docs.sparkSession, "repeats"))
-
-    listed = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    marked = with_computed(texts.join(listed, "key", "left"), removed=F.coalesce("spans", F.array()))
+    workspace, measures = Workspace(docs.sparkSession, "repeats"), []
+
+    def spans_in(content: Column, size: int) -> DataFrame:
+        if not 1 <= size <= LONGEST_REPEAT:
+            raise ValueError(f"a repeat must take between 1 and {LONGEST_REPEAT} bytes")
+        strings = texts.select("key", content.alias("bytes"), F.lit(1).cast("long").alias("copies"))
+        grams = sorted({max(size // 3, 1), size - size // 20, size})
+        return _repeated_spans(strings, size, grams, most_pieces, workspace)
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
+    listed = spans_in(F.col("bytes"), length).groupBy("key").agg(in_order.alias("spans"))
+    if passage_words:
+        runs = spans_in(_word_codes(F.col("bytes").cast("string")), passage_words * _CODE_BYTES)
+        words = F.floor(F.col("stop") / _CODE_BYTES) - F.ceil(F.col("start") / _CODE_BYTES)
+        listed = listed.join(runs.groupBy("key").agg(F.sum(words).alias("words")), "key", "full")
+        measures.append(F.coalesce("words", F.lit(0)).alias("n_repeated_words"))
+
+    marked = with_computed(texts.join(workspace.save(listed), "key", "left"), removed=F.coalesce("spans", F.array()))
     return marked.select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         F.col("removed").alias("spans"),
         _without(F.col("bytes"), F.col("removed")).alias("kept"),
+        *measures,
     )
 
 
+def _word_codes(text: Column) -> Column:
+    """A few bytes of each word's hash, so that a number of words becomes a number of bytes."""
+
+    @F.arrow_udf("binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        parts = []
+        for _, words in words_by_slice(texts):
+            buffers = [(words.bounds * _CODE_BYTES).astype(np.int32), words.hashes.astype(f"u{_CODE_BYTES}")]
+            parts.append(pa.Array.from_buffers(pa.binary(), len(words.bounds) - 1, [None, *map(pa.py_buffer, buffers)]))
+        return pa.concat_arrays(parts)
+
+    return coded(readable(text))
+
+
 def _without(data: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), spans["stop"])
     stops = F.array_append(spans["start"], F.length(data))
@@ -78,7 +110,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """For rows of ``key``, ``bytes`` and ``copies``: each key's maximal spans of repeats, saved in ``results``."""
     with Workspace(strings.sparkSession, "suffixes") as workspace:
-        shared = _shared_pieces(strings, length, grams[0], workspace)
+        shared, settled = _shared_pieces(strings, length, grams[0], workspace)
         kinds = workspace.save(_distinct_pieces(shared))
         crowded = (F.col("kinds") > most_pieces) & F.lit(len(grams) > 1)
         unsettled, measured = workspace.save_and_measure(
@@ -100,33 +132,47 @@ def _repeated_spans(
         spans = placed.select(
             "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop")
         )
-        return results.save(merged_spans(spans, ["key"]))
+        return results.save(merged_spans(spans.union(settled), ["key"]))
 
 
-def _shared_pieces(strings: DataFrame, length: int, gram: int, workspace: Workspace) -> DataFrame:
-    """The pieces that are not alone in their bucket."""
+def _shared_pieces(strings: DataFrame, length: int, gram: int, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The pieces that are not alone in their bucket, and the spans that repeat an earlier piece of their own text."""
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors = Anchors(length, gram)
+        anchors, types = Anchors(length, gram), [pa.int32(), pa.int32(), pa.int64(), pa.binary()]
         for batch in batches:
             for part in cuts(pc.binary_length(batch["bytes"]).to_numpy()):
-                rows, found, digests = [], [], []
-                for row in range(part.start, part.stop):
-                    text = batch["bytes"][row].as_py()
-                    for starts, stops, buckets in anchors.pieces(text):
-                        rows.append(np.full(len(starts), row))
-                        found.append((starts, stops, buckets))
-                        digests += (xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), stops.tolist()))
-                if found:
-                    starts, stops, buckets = map(np.concatenate, zip(*found))
-                    owners = batch.select(["key", "copies"]).take(np.concatenate(rows))
-                    columns = [starts.astype(np.int32), stops.astype(np.int32), buckets, pa.array(digests, pa.binary())]
-                    yield pa.record_batch([*owners.columns, *columns], names=list(_PIECE))
+                found = [_pieces_once(anchors, text) for text in batch["bytes"][part].to_pylist()]
+                if any(found):
+                    rows = np.repeat(range(part.start, part.stop), [len(pieces) for pieces in found])
+                    owners = batch.select(["key", "copies"]).take(rows)
+                    counts, *columns = zip(*chain.from_iterable(found))
+                    copies = pc.multiply(owners["copies"], pa.array(counts))
+                    yield pa.record_batch([owners["key"], copies, *map(pa.array, columns, types)], names=list(_PIECE))
 
     with Workspace(strings.sparkSession, "pieces") as brief:
-        pieces = brief.save(strings.mapInArrow(pieces_of, ", ".join(map(" ".join, _PIECE.items()))))
+        found = brief.save(strings.mapInArrow(pieces_of, ", ".join(map(" ".join, _PIECE.items()))))
+        settled = workspace.save(found.where(F.col("bucket").isNull()).select("key", "start", "stop"))
+        pieces = found.where(F.col("bucket").isNotNull())
         crowds = pieces.groupBy("bucket").agg(F.sum("copies").alias("crowd")).where(F.col("crowd") > 1)
-        return workspace.save(salted_join(pieces, crowds.select("bucket"), ["bucket"], ["key", "start"]))
+        return workspace.save(salted_join(pieces, crowds.select("bucket"), ["bucket"], ["key", "start"])), settled
+
+
+def _pieces_once(anchors: Anchors, text: bytes) -> list[list]:
+    """Each distinct piece's count, start, stop, bucket and digest; then, without a bucket, the spans of the rest."""
+    distinct, again = {}, []
+    for starts, stops, buckets in anchors.pieces(text):
+        for start, stop, bucket in zip(starts.tolist(), stops.tolist(), buckets.tolist()):
+            piece = text[start:stop]
+            if piece not in distinct:
+                distinct[piece] = [1, start, stop, bucket, xxhash.xxh3_128_digest(piece)]
+                continue
+            distinct[piece][0] += 1
+            if again and start <= again[-1][2]:
+                again[-1][2] = stop
+            else:
+                again.append([0, start, stop, None, None])
+    return [*distinct.values(), *again]
 
 
 def _distinct_pieces(pieces: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -11,8 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reviewsieve.llm import queries
-from reviewsieve.llm.repeats import remove_repeats
-from reviewsieve.llm.suffix_buckets import repeated_starts
+from reviewsieve.llm.repeats import _pieces_once, remove_repeats
+from reviewsieve.llm.suffix_buckets import Anchors, repeated_starts
 from tests.helpers import assert_same_rows, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -37,14 +38,35 @@ def removed(spark, rows: list[tuple], length: int, **options) -> list[tuple]:
     return rows_of(result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"))
 
 
+def repeated_words(rows: list[tuple], length: int) -> list[int]:
+    texts = [re.findall(r"[^\W_]+", (row[1] or "").lower()) for row in rows]
+    runs = [[tuple(words[at : at + length]) for at in range(len(words) - length + 1)] for words in texts]
+    seen = Counter(run for own in runs for run in own)
+    return [len({at + n for at, run in enumerate(own) if seen[run] > 1 for n in range(length)}) for own in runs]
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
+    rows = read_table(sample_dir, "documents")
     expected = [
-        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(read_table(sample_dir, "documents"), 400)
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), words, bool(spans or words))
+        for (doc_id, size, spans, kept), words in zip(by_brute_force(rows, 400), repeated_words(rows, 51))
     ]
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 
+def test_a_planted_passage_of_short_words_is_counted_although_no_byte_goes(spark):
+    passage, shorter = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    planted = [passage, passage.upper().replace(" ", ", "), shorter, shorter]
+    rows = [(n, f"{prose(n, 80)} {quote} {prose(n + 10, 80)}") for n, quote in enumerate(planted, 20)] + ODD_ROWS[:6]
+    result = remove_repeats(documents(spark, rows), 400, passage_words=51)
+    expected = [(row[0], 0, 51 * (row[0] in (20, 21))) for row in rows]
+    assert_same_rows(result.selectExpr("doc_id", "size(spans)", "n_repeated_words"), expected)
+
+
+def test_a_long_run_of_one_character_makes_few_pieces():
+    assert len(_pieces_once(Anchors(400, 133), b"-" * 1_000_000)) == 2
+
+
 def test_odd_rows_and_borderline_repeats_match_brute_force(spark):
     def letters(seed: int, count: int) -> str:
         return "".join(random.Random(seed).choices("abcdefgh", k=count))
