@@ -74,6 +74,22 @@ def test_items_of_every_length_and_in_unspaced_script_are_found(spark):
     assert drop_contaminated(docs, overlaps, telling_words=5).count() == len(rows) - len(expected) + 4
 
 
+def test_a_prompt_that_all_items_share_is_found_without_pairing_every_item_with_every_document(spark):
+    prompt = prose(1, 15)
+    items = [(n, f"{prompt} {prose(n + 10, 10)}") for n in range(200)] + [(n, prose(2, 8)) for n in range(200, 240)]
+    rows = [(n, f"{prose(n + 500, 3)} {prompt} {prose(n + 900, 10)}") for n in range(20)]
+    rows += [(20, items[77][1].replace(prompt.split()[4], "other")), (21, f"{prose(2, 7)} other"), (22, prose(1, 10))]
+    found = rows_of(find_overlaps(documents(spark, rows), benchmark(spark, items)))
+    expected = by_brute_force(rows, items)
+
+    def covered(overlaps: list[tuple]) -> set[tuple]:
+        return {(doc_id, item_id, at) for doc_id, item_id, start, stop in overlaps for at in range(start, stop)}
+
+    assert covered(found) <= covered(expected) and (20, 77, 24) in covered(found)
+    assert {place[::2] for place in covered(found)} == {place[::2] for place in covered(expected)}
+    assert len(found) < 2 * len(rows) < len(expected) / 50
+
+
 def test_odd_rows_are_reported_and_filtered_with_all_their_columns(spark):
     docs = documents(spark, ODD_ROWS)
     overlaps = find_overlaps(docs, benchmark(spark, [(1, prose(1, 40_000)[-200:]), (2, prose(4, 20))]))
