@@ -47,6 +47,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or absent is a root.
     Of rows that share a message id, the one with the highest score counts. Messages without an id, and those that
     never reach a root because replies form a cycle, are on no path. A null ``conv_id`` is a tree like any other.
+    Texts of any length are written whole, and no messages give no rows.
     """
     workspace = Workspace(messages.sparkSession, "chat")
     nodes = workspace.save(_nodes(messages))

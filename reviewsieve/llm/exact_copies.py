@@ -33,7 +33,8 @@ def group_exact_copies(
 
     Texts are equal if their normalised UTF-8 bytes are; null counts as empty. Of each group exactly one row is
     ``kept``, one with the smallest or largest id, even if that row is repeated. Repeated rows count in
-    ``group_size``. A null id stays only if its group has no other. Further columns are ignored.
+    ``group_size``. A null id stays only if its group has no other. Texts of any length are compared whole,
+    no rows give no rows, and further columns are ignored.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
     row_count = docs.count()

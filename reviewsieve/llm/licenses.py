@@ -7,8 +7,10 @@ filters (Xiao et al., "Efficient similarity joins for near duplicate detection",
 
 from __future__ import annotations
 
+import json
 import math
 import string
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,9 +18,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.columns import with_computed
+from reviewsieve.functions.columns import total, with_computed
 from reviewsieve.llm.frames import Workspace, literal_table, row_key
 
+# Templates become part of the plan, so a table of them may have this many characters at most.
+MOST_TEMPLATE_CHARACTERS = 2_000_000
+
 # Every ASCII character but the letters and digits separates words.
 _SEPARATORS = "".join(letter for letter in map(chr, range(128)) if not letter.isalnum())
 _TO_SPACED_LOWER_CASE = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
@@ -26,7 +31,10 @@ _TO_SPACED_LOWER_CASE = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowe
 
 @dataclass(frozen=True)
 class Template:
-    """Wording that marks a license. A ``phrase`` counts only where all its words stand consecutively."""
+    """Wording that marks a license. A ``phrase`` counts only where all its words stand consecutively.
+
+    A few everyday words meet in a block by chance, so anything shorter than a sentence should be a phrase.
+    """
 
     label: str
     text: str
@@ -37,35 +45,51 @@ class Template:
         return [word for word in self.text.translate(str.maketrans(*_TO_SPACED_LOWER_CASE)).split(" ") if word]
 
 
-# Short names of licenses, and the standard wording of their notices.
+# The names of licenses, their SPDX identifiers, and the standard wording of their notices.
+BASE_NAMES = {"under the MIT License": "mit", "Apache License, Version 2": "apache-2", "CC BY-NC": "cc-by-nc"}
+_NAMES = {
+    "GNU General Public License": "gpl",
+    "GNU Affero General Public License": "agpl",
+    "GNU Lesser General Public License": "lgpl",
+    "Mozilla Public License": "mpl",
+    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "CC BY-SA": "cc-by-sa",
+    "All rights reserved": "all-rights-reserved",
+}
+_SPDX_IDENTIFIERS = ("mit", "apache-2", "bsd", "isc", "gpl", "agpl", "lgpl", "mpl", "cc0", "unlicense")
+_NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "associated documentation files",
+    "apache-2": "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with "
+    "the License",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted",
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+    "was not distributed with this file",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+    "modify, publish, use, compile, sell, or distribute this software",
+}
 TEMPLATES = (
-    Template("mit", "under the MIT License", phrase=True),
-    Template("apache-2", "Apache License, Version 2", phrase=True),
-    Template("cc-by-nc", "CC BY-NC", phrase=True),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-        "and associated documentation files",
-    ),
-    Template(
-        "apache-2",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
-        "with the License",
-    ),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
-    ),
-    Template("gpl", "under the GNU General Public License"),
-    Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("all-rights-reserved", "All rights reserved"),
+    *(Template(label, name, phrase=True) for name, label in (BASE_NAMES | _NAMES).items()),
+    *(Template(label, f"SPDX-License-Identifier: {label}", phrase=True) for label in _SPDX_IDENTIFIERS),
+    *(Template(label, notice) for label, notice in _NOTICES.items()),
 )
 
 
+def templates_from(table: DataFrame) -> list[Template]:
+    """The templates in a table of ``label``, ``text`` and ``phrase``, once its size is checked.
+
+    A row without a label or a text is skipped, and a null ``phrase`` is false.
+    """
+    rows = table.select("label", "text", F.coalesce("phrase", F.lit(False))).dropna().where("text != ''").distinct()
+    if rows.agg(total(F.length("text") + F.length("label"))).first()[0] > MOST_TEMPLATE_CHARACTERS:
+        raise ValueError(f"scan for at most {MOST_TEMPLATE_CHARACTERS} characters of templates at a time")
+    return [Template(*row) for row in sorted(rows.collect())]
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -76,11 +100,12 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words`` and ``findings``, which is empty if there is none.
 
-    A finding has a ``label``, whether its template is a ``phrase``, its ``containment``, and the words ``start`` to
-    ``stop`` (from 0, exclusive): the place of a phrase, or else the block. Blocks have ``2 * stride`` words and start
-    every ``stride`` words, so each passage of ``stride`` words lies within one; a longer template is split into
-    such passages. A-Z is lower-cased and null counts as empty. Repeated rows get the same findings. Further columns
-    are ignored. ``templates`` become part of the plan; nothing that grows with the corpus is broadcast.
+    A finding has the words ``start`` to ``stop`` (from 0, exclusive), which are the place of a phrase or else the
+    block; a ``label``; whether its template is a ``phrase``; its ``containment``; and the ``template_no``, from 0.
+    Blocks have ``2 * stride`` words and start every ``stride`` words, so each passage of ``stride`` words lies within
+    one; a longer template is split into such passages. A-Z is lower-cased, null counts as empty, and a very long text
+    is scanned to its end. Repeated rows get the same findings, no rows give no rows, and further columns are ignored.
+    ``templates`` become part of the plan; nothing that grows with the corpus is broadcast.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -119,7 +144,7 @@ def _ranks_by_frequency(rows: DataFrame, vocabulary: list[str]) -> dict[str, int
 def _prefix_index(templates: Sequence[Template], rank: dict[str, int], threshold: float, stride: int) -> list[dict]:
     """An entry for each word in a template's prefix: its rarest words, which a matching block cannot all lack."""
     index = []
-    for template in templates:
+    for number, template in enumerate(templates):
         words = template.words
         if template.phrase and len(words) > stride:
             raise ValueError(f"the phrase {template.text!r} has more than {stride} words")
@@ -128,6 +153,7 @@ def _prefix_index(templates: Sequence[Template], rank: dict[str, int], threshold
             tokens = sorted(set(words[start : start + stride]), key=rank.get)
             needed = len(tokens) if template.phrase else math.ceil(Fraction(str(threshold)) * len(tokens))
             entry = {
+                "template_no": number,
                 "label": template.label,
                 "phrase": words if template.phrase else None,
                 "template": [rank[word] for word in tokens],
@@ -153,14 +179,10 @@ def _blocks_with_any(words: Column, prefix_words: list[str], stride: int) -> Col
 
 def _similar_blocks(blocks: DataFrame, index: list[dict], rank: dict[str, int]) -> DataFrame:
     """The pairs of block and template that meet the threshold, each once, with their ``containment``."""
-    entries = literal_table(
-        blocks.sparkSession,
-        index,
-        "label string, phrase array<string>, template array<int>, needed int, token int, template_place int",
-    )
-    vocabulary = F.lit(list(rank)).cast("array<string>")
+    columns = "label string, phrase array<string>, template array<int>, needed int, token int, template_place int"
+    entries = literal_table(blocks.sparkSession, index, f"template_no int, {columns}")
     known = F.array_distinct(F.array_remove("words", ""))
-    tokens = F.sort_array(F.transform(known, lambda word: (F.array_position(vocabulary, word) - 1).cast("int")))
+    tokens = F.sort_array(F.transform(known, lambda word: _looked_up(word, rank)))
     probes = with_computed(blocks, tokens=tokens).select("*", F.posexplode("tokens").alias("block_place", "token"))
 
     block_size, needed = F.size("tokens"), F.col("needed")
@@ -175,6 +197,15 @@ def _similar_blocks(blocks: DataFrame, index: list[dict], rank: dict[str, int])
     return verified.withColumn("containment", F.size(common) / F.size("template"))
 
 
+def _looked_up(word: Column, rank: dict[str, int]) -> Column:
+    """Spark searches a map from end to end, so the words are dealt by a hash into many maps of about one word each."""
+    maps = [{} for _ in range(len(rank) + 1)]
+    for known, number in rank.items():
+        maps[zlib.crc32(known.encode()) % len(maps)][known] = number
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>")
+    return F.try_element_at(F.get(table, (F.crc32(word.cast("binary")) % len(maps)).cast("int")), word)
+
+
 def _findings(similar: DataFrame, stride: int) -> DataFrame:
     """A matched block is a finding. For a phrase, the places where it starts in the block's first half are."""
     is_phrase = F.col("phrase").isNotNull()
@@ -183,5 +214,6 @@ def _findings(similar: DataFrame, stride: int) -> DataFrame:
     placed = similar.select("*", F.explode(F.when(is_phrase, places).otherwise(F.array(F.lit(0)))).alias("offset"))
     start = (F.col("start") + F.col("offset")).cast("long")
     stop = start + F.size(F.coalesce("phrase", "words"))
-    finding = F.struct(start.alias("start"), stop.alias("stop"), "label", is_phrase.alias("phrase"), "containment")
+    place = [start.alias("start"), stop.alias("stop")]
+    finding = F.struct(*place, "label", is_phrase.alias("phrase"), "containment", "template_no")
     return placed.select("key", finding.alias("finding"))

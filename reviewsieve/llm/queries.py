@@ -21,6 +21,7 @@ from reviewsieve.llm import (
     repeats,
     sharding,
     simhash,
+    token_counts,
     toxicity,
 )
 from reviewsieve.sources import storage
@@ -110,6 +111,25 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     )
 
 
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation of a table of turns, formatted for training and read back."""
+    return conversation_digests(chat.format_reply_trees(chat.as_reply_chains(turns)))
+
+
+def edited_token_counts(docs: DataFrame, edits: Column) -> DataFrame:
+    """Each document's tokens before and after its array of ``edits``, and how much of it had to be encoded again."""
+    vocabulary = token_counts.read_vocabulary(docs.sparkSession)
+    counted = token_counts.count_tokens(docs, vocabulary)
+    edited = token_counts.apply_edits(counted.withColumns({"before": F.col("n_tokens"), "edits": edits}), vocabulary)
+    return edited.select(
+        "doc_id",
+        F.col("before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.length("text").cast("long").alias("n_chars_edited"),
+        "reencoded_chars",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a model that has not seen the held-out labels."""
     docs = load(spark, data_dir, "documents")
@@ -156,7 +176,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses: the base ones named by a phrase, with their places, and all that the scan finds."""
     findings = F.col("findings")
-    base = F.filter(findings, lambda finding: finding["phrase"])
+    base = F.filter(findings, lambda finding: finding["template_no"] < len(licenses.BASE_NAMES))
 
     def labels(found: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")

@@ -113,8 +113,8 @@ def group_near_copies(
     """One row per input row: ``doc_id``, ``fingerprint``, and ``component_id``, the smallest id that links reach.
 
     Texts without words share the fingerprint 0 and so one group. Ids only name the groups, so repeated rows are
-    copies like any other, and a null id joins its group without naming it. No rows give no rows. Further columns
-    are ignored.
+    copies like any other, and a null id joins its group without naming it. A very long text counts with all its
+    shingles. No rows give no rows. Further columns are ignored.
     """
     prints = docs.select(F.col(id_column).alias("doc_id"), fingerprint(text_column, shingle_words).alias("fingerprint"))
     return group_fingerprints(prints, ring)

@@ -14,12 +14,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsieve.llm.words import readable
+from reviewsieve.operators.versions import join_on_key
 from reviewsieve.sources import storage
 
 # The pre-tokens of the byte-level BPE vocabularies.
@@ -27,8 +29,9 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 
-# No pre-token reaches across a space or line break that follows a word, whatever else stands on either side.
-_SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+# No pre-token reaches across a space or line break that follows a word, or from a letter or digit into punctuation or
+# a symbol, whatever else stands on either side.
+_SAFE_CUT = regex.compile(r"(?<=[^\s\x1c-\x1f])[ \n]|(?<=[\p{L}\p{N}])[\p{P}\p{S}\t\r]")
 # Nor does one reach into the last character of a gap between words. Python alone takes U+001C-001F for white space.
 _END_OF_GAP = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 _LONG_TEXT = 10_000
@@ -46,7 +49,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens`` and the ``token_tree`` that ``apply_edits`` needs; columns of these names are replaced.
 
-    Null counts as empty, and the strings of special tokens are ordinary text. Every row is counted on its own.
+    Null counts as empty, and the strings of special tokens are ordinary text. Every row is counted on its own, a very
+    long text segment by segment, and no rows give no rows.
     """
 
     @F.arrow_udf(TREE)
@@ -62,10 +66,12 @@ def count_tokens(
 def attach_edits(docs: DataFrame, edits: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Add the column ``edits`` from rows of the id, ``start``, ``length`` and ``replacement``.
 
-    All positions refer to the text as it is, so a document's edits are listed from its end to its start.
+    All positions refer to the text as it is, so a document's edits are listed from its end to its start; those that
+    start together by length, then replacement, the greater first. Of two that overlap, the one that starts earlier so
+    acts on what the other has left. A repeated edit counts once. Rows that share an id, or a null id, share its edits.
     """
-    listed = F.sort_array(F.collect_list(F.struct("start", "length", "replacement")), asc=False)
-    return docs.drop("edits").join(edits.groupBy(id_column).agg(listed.alias("edits")), id_column, "left")
+    listed = F.sort_array(F.collect_set(F.struct("start", "length", "replacement")), asc=False)
+    return join_on_key(docs.drop("edits"), edits.groupBy(id_column).agg(listed.alias("edits")), [id_column], "left")
 
 
 def apply_edits(

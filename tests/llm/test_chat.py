@@ -33,7 +33,7 @@ def digests(turns: list[tuple]) -> list[tuple]:
 
 
 def round_trip(turns):
-    return queries.conversation_digests(chat.format_reply_trees(chat.as_reply_chains(turns))).drop("formatted_chars")
+    return queries.formatted_conversations(turns).drop("formatted_chars")
 
 
 def test_the_best_branches_of_random_trees_match_brute_force(spark):

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 import re
+from dataclasses import astuple
 
 import pytest
 
 from reviewsieve.llm import queries
-from reviewsieve.llm.licenses import TEMPLATES, Template, scan_licenses
-from tests.helpers import assert_same_rows, plan_of, read_table, rows_of
+from reviewsieve.llm.licenses import TEMPLATES, Template, scan_licenses, templates_from
+from tests.helpers import assert_same_rows, frame, plan_of, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose
 
 
@@ -18,17 +19,17 @@ def words_of(text: str | None) -> list[str]:
 def by_brute_force(text: str | None, templates, tenths: int = 8, stride: int = 32) -> tuple:
     """Compare every block with every template."""
     words, found = words_of(text), set()
-    for template in templates:
+    for number, template in enumerate(templates):
         wanted = words_of(template.text)
         if template.phrase:
             places = [at for at in range(len(words)) if words[at : at + len(wanted)] == wanted]
-            found.update((at, at + len(wanted), template.label, True, 1.0) for at in places)
+            found.update((at, at + len(wanted), template.label, True, 1.0, number) for at in places)
             continue
         for at in range(0, len(words), stride):
             block = words[at : at + 2 * stride]
             common, size = len(set(wanted) & set(block)), len(set(wanted))
             if 10 * common >= tenths * size:
-                found.add((at, at + len(block), template.label, False, common / size))
+                found.add((at, at + len(block), template.label, False, common / size, number))
     return len(words), tuple(sorted(found))
 
 
@@ -40,7 +41,7 @@ def test_the_query_matches_brute_force(spark, larger_sample_dir):
     expected = []
     for doc_id, text, *_ in read_table(larger_sample_dir, "documents"):
         count, found = by_brute_force(text, TEMPLATES)
-        base = [finding for finding in found if finding[3]]
+        base = [finding for finding in found if finding[5] < 3]
         labels = [",".join(sorted({finding[2] for finding in some})) for some in (base, found)]
         places = (base[0][0], base[-1][0]) if base else (None, None)
         expected.append((doc_id, count, len(base), *places, *labels, max((f[4] for f in found), default=0.0)))
@@ -84,3 +85,20 @@ def test_a_long_template_is_found_by_any_of_its_passages(spark):
     terms = prose(7, 100)
     docs = documents(spark, [(1, " ".join(terms.split()[30:70])), (2, prose(8, 100))])
     assert [bool(row[2]) for row in sorted(rows_of(scan_licenses(docs, [Template("long", terms)])))] == [True, False]
+
+
+def test_names_tell_licenses_apart_and_prose_with_their_words_raises_no_alarm(spark):
+    """The sentences are made up. The random prose draws a third of its words from the templates."""
+    labelled = {
+        "Under the new rules the general public needs a fishing license.": [],
+        "All seats are reserved, and guests have no rights to a refund.": [],
+        "Released under the GNU Affero General Public License": ["agpl"],
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+    }
+    rng, legal_words = random.Random(1), [word for template in TEMPLATES for word in set(template.words)]
+    everyday = prose(1, 2 * len(legal_words)).split()
+    labelled |= {" ".join(rng.choices(legal_words + everyday, k=100)): [] for _ in range(100)}
+    table = frame(spark, [*map(astuple, TEMPLATES), (None, "a", True)], "label string, text string, phrase boolean")
+    result = scan_licenses(documents(spark, list(enumerate(labelled))), templates_from(table))
+    assert_same_rows(result.select("doc_id", "findings.label"), enumerate(labelled.values()))

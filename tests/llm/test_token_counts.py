@@ -4,9 +4,11 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+from reviewsieve.llm import queries
 from reviewsieve.llm.token_counts import apply_edits, attach_edits, count_tokens, read_vocabulary
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,3 +71,26 @@ def test_edits_from_a_table_touch_only_their_surroundings(spark, vocabulary, tok
     texts = [long[:10] + "new" + long[15:90_000] + "!" + long[90_000:], None, "was null", "end"]
     assert [row[1:3] for row in rows] == [(text, tokens(text)) for text in texts]
     assert 0 < rows[0][3] < 1200 and rows[1][3] == 0
+
+
+def test_an_edit_in_unspaced_text_encodes_only_its_surroundings(spark, vocabulary, tokens):
+    text = "今天天气很好，我们去公园。" * 8000
+    rows = frame(spark, [(text, [{"start": 50_000, "length": 1, "replacement": "雨"}])], f"text string, edits {EDITS}")
+    edited = apply_edits(count_tokens(rows, vocabulary), vocabulary).first()
+    assert edited.n_tokens == tokens(f"{text[:50_000]}雨{text[50_001:]}") and edited.reencoded_chars < 600
+
+
+@pytest.mark.parametrize("rows", [[(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c")], []])
+def test_null_ids_repeated_edits_and_ties_have_one_result(spark, vocabulary, rows):
+    edits = [(None, 4, 1, "z"), (1, 0, 2, ""), (1, 0, 2, ""), (2, 2, 0, "x"), (2, 2, 0, "y"), (2, 2, 1, "B")]
+    listed = frame(spark, edits, "doc_id long, start long, length long, replacement string")
+    edited = apply_edits(attach_edits(count_tokens(documents(spark, rows), vocabulary), listed), vocabulary)
+    expected = {None: "a b z", 1: "b c", 2: "a xyB c"}
+    assert_same_rows(edited.select("doc_id", "text"), [(doc_id, expected[doc_id]) for doc_id, _ in rows])
+
+
+def test_the_report_equals_whole_encodings_before_and_after(spark, sample_dir, tokens):
+    edits = F.expr("array(named_struct('start', 5, 'length', 3, 'replacement', ' new'))")
+    report = queries.edited_token_counts(queries.load(spark, sample_dir, "documents"), edits).drop("reencoded_chars")
+    texts = [(doc_id, text, f"{text[:5]} new{text[8:]}") for doc_id, text, *_ in read_table(sample_dir, "documents")]
+    assert_same_rows(report, [(doc_id, tokens(text), tokens(edited), len(edited)) for doc_id, text, edited in texts])
