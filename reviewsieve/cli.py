@@ -149,7 +149,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if config_path is None:
             job(spark, FeedSettings().overridden(**overrides))
         elif storage.is_folder(spark, config_path):
-            outcomes = feeds.side_by_side(spark, config_path, job, **overrides)
+            outcomes = feeds.side_by_side(spark, feeds.load_feeds(spark, config_path, **overrides), job)
         else:
             job(spark, load_settings(spark, config_path, **overrides))
         if pause is None:

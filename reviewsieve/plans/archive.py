@@ -53,12 +53,16 @@ def move_to_archive(spark: SparkSession, uris: list[str], settings: FeedSettings
     storage.for_each(uris, move)
 
 
-def archive_empty_files(spark: SparkSession, settings: FeedSettings) -> None:
-    """Move the landed files that have no line, and so are named by no batch of a stream."""
+def archive_empty_files(spark: SparkSession, settings: FeedSettings, landed_by: float) -> None:
+    """Move the files that have no line, and so are named by no batch of a stream.
+
+    One that was made after ``landed_by``, in seconds since the epoch, may be about to be filled, and stays.
+    """
     folders = [settings.input_path, *jsonl.upload_folders(spark, settings.input_path)]
     _, landed = jsonl.FeedFiles.landed(spark, folders, settings.file_pattern).lines_and_uris()
-    if empty := [uri for uri in set(landed) if storage.describe(spark, unquote(uri))[1] == 0]:
-        move_to_archive(spark, empty, settings, storage.unique_name("again"))
+    described = (storage.describe(spark, unquote(uri)) for uri in set(landed))
+    empty = [uri for uri, size, millis in described if size == 0 and millis <= landed_by * 1000]
+    move_to_archive(spark, empty, settings, storage.unique_name("again"))
 
 
 def archive_log(spark: SparkSession, settings: FeedSettings) -> DataFrame:

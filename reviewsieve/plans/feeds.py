@@ -10,7 +10,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,32 +44,37 @@ class Outcome:
     error: Exception | None = None
 
 
-def side_by_side(spark: SparkSession, settings_folder: str, job: Job, **overrides: Any) -> list[Outcome]:
-    """Run ``job`` for every settings file of a folder, all to their end. Only feeds that share an output stop all."""
+def load_feeds(spark: SparkSession, settings_folder: str, **overrides: Any) -> list[Outcome]:
+    """The feed of every settings file. A broken file fails only its own feed; two that share an output stop all."""
 
-    def attempt(feed: str, settings: FeedSettings | None, action: Callable[[], Any]) -> Outcome:
+    def load(path: str) -> Outcome:
         try:
-            return Outcome(feed, settings, action())
+            settings = load_settings(spark, path, **overrides)
         except Exception as error:
-            _log.error("the feed %s failed: %s", feed, _cause(error))
-            return Outcome(feed, settings, error=error)
+            return _failed(Outcome(file_stem(path), None), error)
+        return Outcome(settings.name, settings)
 
-    def load(path: str) -> Outcome:
-        return attempt(file_stem(path), None, lambda: load_settings(spark, path, **overrides))
+    feeds = [load(path) for path in settings_files(spark, settings_folder)]
+    require_own_outputs(spark, [feed.settings for feed in feeds if feed.settings])
+    return feeds
 
-    def run(loaded: Outcome) -> Outcome:
-        if loaded.error:
-            return loaded
-        settings = loaded.result
-        spark.sparkContext.setLocalProperty("spark.scheduler.pool", settings.name)
-        spark.sparkContext.setJobDescription(f"feed {settings.name}")
-        return attempt(settings.name, settings, lambda: job(spark, settings))
 
-    feeds = [load(path) for path in settings_files(spark, settings_folder)]
-    require_own_outputs(spark, [loaded.result for loaded in feeds if not loaded.error])
+def side_by_side(spark: SparkSession, feeds: Sequence[Outcome], job: Job) -> list[Outcome]:
+    """Run ``job`` for all loaded feeds at the same time, each to its end whatever becomes of the others."""
+
+    def run(feed: Outcome) -> Outcome:
+        if feed.settings is None:
+            return feed
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", feed.feed)
+        spark.sparkContext.setJobDescription(f"feed {feed.feed}")
+        try:
+            return replace(feed, result=job(spark, feed.settings))
+        except Exception as error:
+            return _failed(feed, error)
+
     with ThreadPoolExecutor(FEEDS_AT_ONCE) as threads:
         # Wrapping copies the caller's job properties. Each feed needs a copy of its own to name its pool in.
-        running = [threads.submit(inheritable_thread_target(spark)(run), loaded) for loaded in feeds]
+        running = [threads.submit(inheritable_thread_target(spark)(run), feed) for feed in feeds]
     return [future.result() for future in running]
 
 
@@ -87,7 +92,7 @@ def run_feeds(spark: SparkSession, settings_folder: str, **overrides: Any) -> Da
     def run_and_count(spark: SparkSession, settings: FeedSettings) -> DataFrame:
         return row_counts(spark, settings, run_feed(spark, settings))
 
-    return union_all(results_of(side_by_side(spark, settings_folder, run_and_count, **overrides)))
+    return union_all(results_of(side_by_side(spark, load_feeds(spark, settings_folder, **overrides), run_and_count)))
 
 
 def run_unless_finished(spark: SparkSession, settings: FeedSettings) -> str:
@@ -113,19 +118,19 @@ def run_unfinished_feeds(spark: SparkSession, settings_folder: str, **overrides:
     Each ``feed`` has its ``status`` and any ``error``. What its outputs hold now is read back: ``rows_stored``,
     their ``text_characters`` and the snapshot's ``summary_rows``. These are null if the outputs cannot be read.
     """
-    outcomes = side_by_side(spark, settings_folder, run_unless_finished, **overrides)
-    holdings = {read.feed: read.result for read in side_by_side(spark, settings_folder, _holdings, **overrides)}
+    feeds = load_feeds(spark, settings_folder, **overrides)
+    outcomes = side_by_side(spark, feeds, run_unless_finished)
 
-    def reported(outcome: Outcome) -> DataFrame:
+    def reported(outcome: Outcome, read_back: Outcome) -> DataFrame:
         error = outcome.error and _cause(outcome.error)
         texts = {"feed": outcome.feed, "status": outcome.result or FAILED, "error": error}
-        counts = dict.fromkeys(_HOLDINGS) | (holdings.get(outcome.feed) or {})
+        counts = dict.fromkeys(_HOLDINGS) | (read_back.result or {})
         return spark.range(1, numPartitions=1).select(
             *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
             *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
         )
 
-    return union_all(map(reported, outcomes))
+    return union_all(map(reported, outcomes, side_by_side(spark, feeds, _holdings)))
 
 
 def _holdings(spark: SparkSession, settings: FeedSettings) -> dict[str, int]:
@@ -135,6 +140,11 @@ def _holdings(spark: SparkSession, settings: FeedSettings) -> dict[str, int]:
     return dict(zip(_HOLDINGS, (*stored, summarised)))
 
 
+def _failed(feed: Outcome, error: Exception) -> Outcome:
+    _log.error("the feed %s failed: %s", feed.feed, _cause(error))
+    return replace(feed, error=error)
+
+
 def _cause(error: Exception) -> str:
     """The error without the stack trace that the JVM puts into its message."""
     return f"{type(error).__name__}: {error}".partition("\n\tat ")[0].strip()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def curate_arrivals(
     table nor the discards depend on how the files were split into batches or in which order they came.
     """
     settings = replace(settings, merge_rule=settings.merge_rule or MergeRule.LATEST, outdated_first=True)
-    table = open_table(spark, settings)
+    table, started = open_table(spark, settings), datetime.now().timestamp()
 
     def apply(lines: DataFrame) -> None:
         curate_lines(lines, table, settings)
@@ -51,7 +51,7 @@ def curate_arrivals(
     arriving = arriving_lines(spark, settings.input_path, table.discard_root, settings.file_pattern, bytes_per_batch)
     hand_over(arriving, table.discard_root, apply)
     if settings.archive_path:
-        archive_empty_files(spark, settings)
+        archive_empty_files(spark, settings, started)
     return table
 
 

@@ -89,7 +89,7 @@ def test_feeds_run_at_the_same_time_in_their_own_pools_and_fail_alone(spark, tmp
     for name in "abc":
         configure(tmp_path / "settings", name)
     configure(tmp_path / "settings", "d", misspelt="key")
-    ended = feeds.side_by_side(spark, str(tmp_path / "settings"), job)
+    ended = feeds.side_by_side(spark, feeds.load_feeds(spark, str(tmp_path / "settings")), job)
     assert [(outcome.feed, outcome.result) for outcome in ended] == [("a", "a"), ("b", None), ("c", "c"), ("d", None)]
     assert spark.sparkContext.getLocalProperty("spark.scheduler.pool") is None
     with pytest.raises(ExceptionGroup, match="failed: b, d"):
