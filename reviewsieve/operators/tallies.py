@@ -29,8 +29,9 @@ def share_of(roles: Roles) -> Column:
     )
 
 
-def tallied(shares: DataFrame, sign: int = 1) -> DataFrame:
-    """A tally for each share, which adds it or, with a ``sign`` of -1, withdraws it."""
+def tallied(rows: DataFrame, added: str, withdrawn: str) -> DataFrame:
+    """A tally for each share in two columns, which adds the one and withdraws the other. A null share has no day."""
+    shares = rows.selectExpr(f"stack(2, 1L, {added}, -1L, {withdrawn}) AS (sign, share)").select("sign", "share.*")
     power = "pow(16, greatest(floor(log2(abs(rating)) / 4), -255))"
     scale = f"CASE WHEN rating IS NULL OR rating = 0 THEN 1 WHEN {_IS_FINITE} THEN {power} ELSE rating END"
     units = f"CASE WHEN rating IS NULL THEN 0 WHEN {_IS_FINITE} THEN bigint(rating / scale * {_UNITS}) ELSE 1 END"
@@ -38,11 +39,11 @@ def tallied(shares: DataFrame, sign: int = 1) -> DataFrame:
         "entity",
         "day",
         "scale",
-        f"{sign}L AS reviews",
-        f"if(rating IS NULL, 0L, {sign}L) AS ratings",
-        f"CAST({sign} * {units} AS decimal(38, 0)) AS units",
-        f"if(length IS NULL, 0L, {sign}L) AS texts",
-        f"{sign}L * coalesce(length, 0) AS length_sum",
+        "sign AS reviews",
+        "if(rating IS NULL, 0, sign) AS ratings",
+        f"CAST(sign * {units} AS decimal(38, 0)) AS units",
+        "if(length IS NULL, 0, sign) AS texts",
+        "sign * coalesce(length, 0) AS length_sum",
     )
 
 

@@ -38,10 +38,10 @@ def latest_per_key(rows: DataFrame, roles: Roles = REVIEWS, count_as: str | None
     return latest.select(*(F.col("_latest")[n].alias(n) if n in values else n for n in rows.columns), *counts)
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", *also: Column) -> DataFrame:
     """Join on columns of the same name, null matching null, and keep the left side's copy of them."""
     twins = {name: f"_other_{name}" for name in key}
-    condition = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
+    condition = all_of([*(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()), *also])
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.functions.columns import differs
 from reviewsieve.operators.matching import MergeRule, day_range, surviving_version
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
-from reviewsieve.sources.changes import FILE, POSITION, Change, file_id, has_file_id
-from reviewsieve.sources.key_index import FILE_ID
+from reviewsieve.sources.changes import FILE, FILE_ID, POSITION, Change, file_id, has_file_id, in_files
 from reviewsieve.sources.storage import Scratch, estimated_bytes
 from reviewsieve.sources.table import CuratedTable
 
-# Scanning all keys of a table costs about as much as a batch of this share of its size, or as starting a few jobs.
+# A table below this size is read whole sooner than its files are singled out.
+SMALL_TABLE_BYTES = 64 * 1024**2
+# Scanning all keys of a table costs about as much as merging a batch of this share of its size.
 INDEX_BELOW_SHARE = 1 / 8
-INDEX_FROM_BYTES = 64 * 1024**2
 
 
 class Losers(NamedTuple):
@@ -52,15 +52,28 @@ def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: D
         table.add(change, incoming)
         return Losers(incoming.limit(0), incoming.select(*table.columns).limit(0))
 
-    values = version(table.columns, roles)
-    best = rivals.groupBy(*key).agg(F.max(F.struct(values.alias("stored"), POSITION)).alias("_best"))
-    paired = join_on_key(best.select(*key, "_best.*"), incoming.select(*key, values.alias("incoming")), key)
-    standing = scratch.save(paired.where(~differs(surviving_version(rule, roles), "stored")).select(*key, POSITION))
-
-    displaced = rivals.join(standing.select(POSITION), POSITION, "left_anti")
-    arriving = join_on_key(incoming, standing.select(*key), key, "left_anti")
-    table.add(change, change.take_out(stored, displaced).select(*table.columns).union(arriving.select(*table.columns)))
-    return Losers(join_on_key(incoming, standing.select(*key), key, "left_semi"), displaced.select(*table.columns))
+    # One verdict per key and file: how many rows the key has there, and which of them, if any, stays.
+    values, best, stays = version(table.columns, roles), F.col("_best"), F.col("_stays")
+    held = rivals.groupBy(*key, FILE).agg(
+        F.max(F.struct(values.alias("stored"), POSITION)).alias("_best"), F.count("*").alias("_rows")
+    )
+    held = held.withColumn("_leads", best == F.max(best).over(Window.partitionBy(*key)))
+    paired = join_on_key(held.select("*", "_best.*"), incoming.select(*key, values.alias("incoming")), key)
+    wins = F.col("_leads") & ~differs(surviving_version(rule, roles), "stored")
+    verdicts, measured = scratch.save_and_measure(
+        paired.select(*key, FILE, "_rows", F.when(wins, F.col(POSITION)).alias("_stays")),
+        losing=F.collect_set(F.when(stays.isNull() | (F.col("_rows") > 1), F.col(FILE))),
+    )
+
+    change.retire(measured["losing"])
+    retired = stored.where(in_files(measured["losing"])).select("*", file_id())
+    by_file, standing = verdicts.select(*key, file_id(), stays), verdicts.where(stays.isNotNull()).select(*key)
+    remaining, displaced = (
+        join_on_key(retired, by_file, [*key, FILE_ID], how, differs(POSITION, stays)).select(*table.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    table.add(change, remaining.union(join_on_key(incoming, standing, key, "left_anti").select(*table.columns)))
+    return Losers(join_on_key(incoming, standing, key, "left_semi"), displaced)
 
 
 def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
@@ -94,42 +107,52 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, key: list[str], scratch:
     Repeats of a stored key are combined per file before they meet the keys, and whole rows are then joined on key and
     file together. So a key that holds much of the table is spread over as many tasks as it has files.
     """
-    held = stored.select(*key, file_id().alias(FILE_ID)).distinct()
-    return _rows_at(stored, join_on_key(held, keys.select(*key), key, "left_semi"), scratch)
+    rows = _rows_at(stored, _scan_for_places(stored, keys, key), scratch)
+    return None if rows is None else scratch.save(rows)
+
+
+def locate(table: CuratedTable, batch: DataFrame) -> DataFrame:
+    """Each key of ``batch`` with the number of ``stored_days`` that hold it, and the ``first_day`` and ``last_day``.
+
+    The answer comes from the listing and the key index, which is built if need be. Undated rows count as one day.
+    """
+    key, scratch = list(table.roles.key), Scratch(table.spark)
+    keys = scratch.save(batch.select(*key).distinct())
+    table.require_complete()
+    if not table.key_index.exists():
+        table.index_keys()
+    with table.key_index.places(keys) as places:
+        days = places.join(table.listing().select(file_id()), FILE_ID, "left_semi").groupBy(*key).agg(
+            F.count_distinct(F.struct(PARTITION_DATE)).alias("stored_days"),
+            F.min(PARTITION_DATE).alias("first_day"),
+            F.max(PARTITION_DATE).alias("last_day"),
+        )
+        return scratch.save(join_on_key(keys, days, key, "left").fillna(0, "stored_days"))
 
 
 def _stored_versions(table: CuratedTable, stored: DataFrame, incoming: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The ``stored`` rows that have a key of the batch; None if it is known already that there are none."""
     key, index = list(table.roles.key), table.key_index
-    worth_indexing_from = max(INDEX_FROM_BYTES, estimated_bytes(incoming) / INDEX_BELOW_SHARE)
-    if not index.exists() and estimated_bytes(stored.select(*table.columns)) < worth_indexing_from:
-        return rows_with_keys(stored, incoming, key, scratch)
-    index.update(table.listing(), stored)
+    if not index.exists():
+        size = estimated_bytes(stored.select(*table.columns))
+        if size < SMALL_TABLE_BYTES:
+            return join_on_key(stored, incoming.select(*key), key, "left_semi")
+        if size * INDEX_BELOW_SHARE < estimated_bytes(incoming):
+            return _rows_at(stored, _scan_for_places(stored, incoming, key), scratch)
+    if index.needs_building():
+        table.index_keys()
     with index.places(incoming) as places:
         return _rows_at(stored, places.select(*key, FILE_ID), scratch)
 
 
+def _scan_for_places(stored: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    return join_on_key(stored.select(*key, file_id()).distinct(), keys.select(*key), key, "left_semi")
+
+
 def _rows_at(stored: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame | None:
     """``places`` are pairs of a key and a file that holds it."""
     places, measured = scratch.save_and_measure(places, files=F.collect_set(FILE_ID))
     if not measured["files"]:
         return None
-    holding = stored.where(has_file_id(measured["files"])).withColumn(FILE_ID, file_id())
-    return scratch.save(join_on_key(holding, places, places.columns, "left_semi").drop(FILE_ID))
-
-
-def locate(table: CuratedTable, batch: DataFrame) -> DataFrame:
-    """Each key of ``batch`` with the number of ``stored_days`` that hold it, and the ``first_day`` and ``last_day``.
-
-    The answer comes from the key index, which is built if need be. Undated rows count as one day.
-    """
-    key = list(table.roles.key)
-    keys = Scratch(table.spark).save(batch.select(*key).distinct())
-    table.index_keys()
-    with table.key_index.places(keys) as places:
-        days = places.groupBy(*key).agg(
-            F.count_distinct(F.struct(PARTITION_DATE)).alias("stored_days"),
-            F.min(PARTITION_DATE).alias("first_day"),
-            F.max(PARTITION_DATE).alias("last_day"),
-        )
-        days = Scratch(table.spark).save(days)
-    return join_on_key(keys, days, key, "left").fillna(0, "stored_days")
+    holding = stored.where(has_file_id(measured["files"])).select("*", file_id())
+    return join_on_key(holding, places, places.columns, "left_semi").drop(FILE_ID)

@@ -19,7 +19,8 @@ from reviewsieve.operators.tallies import histograms, share_of, tallied, tallies
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources import storage
 from reviewsieve.sources.buckets import KEY, rows_for_keys, write_bucketed
-from reviewsieve.sources.changes import FILE, file_id, has_file_id
+from reviewsieve.sources.changes import FILE, FILE_ID, file_id, has_file_id
+from reviewsieve.sources.partitions import using_every_core
 
 
 class _Generation(NamedTuple):
@@ -74,13 +75,13 @@ class RunningSummary:
         if last and as_of < date.fromisoformat(last.as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
         number, buckets = (last.number + 1, last.buckets) if last else (0, self._spark.sparkContext.defaultParallelism)
-        with storage.Scratch(self._spark) as scratch:
+        with storage.Scratch(self._spark) as scratch, using_every_core(self._spark):
             advancing = self._advancing(incoming, last, scratch) if last else self._as_stored(incoming, number)
             write_bucketed(advancing, self._path("versions", number), buckets, "overwrite")
+            entities = self._entities(self._read_versions([self._path("versions", number)]), last, as_of)
+            summary = entities.select("*", *figures_of(as_of, entities))
+            summary.write.mode("overwrite").parquet(self._path("summary", number))
 
-        entities = self._entities(self._read_versions([self._path("versions", number)]), last, as_of)
-        summary = entities.select("*", *figures_of(as_of, entities))
-        summary.write.mode("overwrite").parquet(self._path("summary", number))
         marker = _Generation(number, as_of.isoformat(), buckets, summary.schema.toNullable().toDDL())
         storage.write_document(self._spark, self._path("complete", number), json.dumps(marker._asdict()))
         if (number + 1) % self._fold_every == 0:
@@ -108,12 +109,12 @@ class RunningSummary:
         new_time, old_time = F.struct(time), F.struct(old[time].alias(time))
         tied = old.isNotNull() & (new_time == old_time) & (old["digest"] != row_hash(*self._schema.names))
         with rows_for_keys(incoming, folders, self._no_versions.schema, last.buckets) as stored:
-            narrow = F.struct("generation", time, "digest", "share", file_id().alias("file"))
+            narrow = F.struct("generation", time, "digest", "share", file_id())
             current = _with_file(stored).groupBy(KEY).agg(F.max(narrow).alias("old"))
             paired = incoming.join(current, KEY, "left").withColumn("tied", tied)
             candidates, measured = scratch.save_and_measure(
                 paired.where(old.isNull() | (new_time > old_time) | F.col("tied")),
-                files=F.collect_set(F.when(F.col("tied"), old["file"])),
+                files=F.collect_set(F.when(F.col("tied"), old[FILE_ID])),
             )
 
         advancing = candidates.where(~F.col("tied"))
@@ -128,17 +129,16 @@ class RunningSummary:
     def _entities(self, accepted: DataFrame, last: _Generation | None, as_of: date) -> DataFrame:
         """Every entity's histogram after the ``accepted`` versions. Only those that change are taken apart."""
         first_day = years_before(as_of, self._years)
-        recent, added = F.col("day") >= first_day, tallied(accepted.select("share.*"))
+        movements = tallied(accepted, "share", "replaced").where(F.col("day") >= first_day)
         if not last:
-            return histograms(added.where(recent))
-
-        withdrawn = tallied(accepted.select("replaced.*"), -1)
-        movements = added.union(withdrawn).where(recent)
-        before = self._summary(last).drop(*FIGURES)
-        moved, ageing = movements.select("entity").distinct(), F.col("first_day") < first_day
-        changing = before.where(ageing).union(join_on_key(before.where(~ageing), moved, ["entity"], "left_semi"))
-        unchanged = join_on_key(before.where(~ageing), moved, ["entity"], "left_anti")
-        return union_all([unchanged, histograms(union_all([tallies_of(changing).where(recent), movements]))])
+            return histograms(movements)
+
+        before, ageing = self._summary(last).drop(*FIGURES), F.col("first_day") < first_day
+        moved = movements.select("entity", F.lit(True).alias("moved")).distinct()
+        marked = join_on_key(before, moved, ["entity"], "left")
+        changes = ageing | F.col("moved").isNotNull()
+        remaining = tallies_of(marked.where(changes)).where(F.col("day") >= first_day)
+        return union_all([marked.where(~changes).drop("moved"), histograms(union_all([remaining, movements]))])
 
     def _as_stored(self, rows: DataFrame, generation: int, replaced: Column | None = None) -> DataFrame:
         share = share_of(self._roles)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from reviewsieve.functions.json_values import sql_text
 from reviewsieve.sources import storage
 
-FILE, POSITION = "_file", "_position"
+FILE, FILE_ID, POSITION = "_file", "_file_id", "_position"
+_ID_OF_FILE = f"xxhash64(substring_index({FILE}, '/', -2))"
 
 # What a change's folder holds, in the order in which it is written.
 _NEW, _PLAN, _DONE = "new", "plan.json", "done"
@@ -41,14 +42,14 @@ def in_files(files: Collection[str]) -> Column:
 
 
 def file_id() -> Column:
-    """Eight bytes that name a row's file by its folder and its own name, and so stay the same if the table moves."""
-    return F.xxhash64(F.substring_index(FILE, "/", -2))
+    """Eight bytes that name a row's file by its folder and its own name, and so stay the same when it is moved in."""
+    return F.expr(_ID_OF_FILE).alias(FILE_ID)
 
 
 def has_file_id(ids: Collection[int]) -> Column:
     """``in_files`` for files that are known by their ``file_id``."""
     listed = ", ".join(f"{number}L" for number in ids)
-    return F.expr(f"xxhash64(substring_index({FILE}, '/', -2)) IN ({listed})") if ids else F.lit(False)
+    return F.expr(f"{_ID_OF_FILE} IN ({listed})") if ids else F.lit(False)
 
 
 def files_of(rows: DataFrame) -> list[str]:

@@ -1,8 +1,8 @@
 """An index from each review key to the days and files of a table that hold it.
 
-A table's files never change, so an entry is right for as long as its file is listed and is ignored afterwards. An
-update therefore only adds the keys of the files that it has not seen. It compares listings, so the index also catches
-up with a job that died, or that did not know of it. Once it holds more dead entries than live ones it is built anew.
+A table's files never change, so an entry is right for as long as its file is in the table and harmless afterwards.
+A change therefore only adds the keys of its new files, and does so as part of itself, so the index cannot fall behind.
+Once as much has been added as the index was built from, it is due to be built anew without its dead entries.
 """
 
 from __future__ import annotations
@@ -17,88 +17,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsieve.feed import PARTITION_DATE
-from reviewsieve.functions.columns import total
 from reviewsieve.sources import storage
 from reviewsieve.sources.buckets import KEY, rows_for_keys, write_bucketed
-from reviewsieve.sources.changes import file_id, has_file_id
-
-FILE_ID = "_file_id"
+from reviewsieve.sources.changes import FILE_ID, Change, file_id, with_position
 
+_FOLDER = "key_index"
 _TABLE_BYTES_PER_BUCKET = 4 * 1024**3
 _MOST_BUCKETS = 100_000
 _MOST_PARTS = 64
 
 
 class _Version(NamedTuple):
-    """The ``parts`` with entries and the bytes of the files behind those; the part with the listing, and its bytes."""
+    """The folders that make up the index, and how many more bytes of files may be added before it is built anew."""
 
     buckets: int
     parts: list[str]
-    indexed_bytes: int
-    listed_in: str
-    listed_bytes: int
+    room: int
 
 
 class KeyIndex:
-    """Each update writes a part, with its ``entries`` and the table's ``files``, and then a numbered version."""
+    """Under ``<output>/key_index``: a folder of bucketed entries for each part, and numbered ``versions``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: StructType) -> None:
+    def __init__(self, spark: SparkSession, output: str, key: StructType) -> None:
         self._spark = spark
-        self._folder = folder
-        self._versions = storage.join(folder, "versions")
+        self._folder = storage.join(output, _FOLDER)
         self._key = F.struct(*key.names).alias(KEY)
         self._schema = StructType().add(KEY, key).add(PARTITION_DATE, "date").add(FILE_ID, "long")
 
     def exists(self) -> bool:
-        return storage.next_number(self._spark, self._versions) > 0
-
-    def update(self, listing: DataFrame, stored: DataFrame) -> None:
-        """Cover all files of ``listing``, whose rows ``with_position`` are ``stored``. Only new files are opened."""
-        version, part = self._version(), storage.OwnFolder(self._spark, self._folder, "part")
-        table_bytes, new_bytes, new_files = self._note_files(listing, version, part.path("files"))
-        if version and not new_files and table_bytes == version.listed_bytes:
-            part.remove()
-            return
-
-        if version and version.indexed_bytes + new_bytes <= 2 * table_bytes and len(version.parts) < _MOST_PARTS:
-            buckets, parts, indexed_bytes = version.buckets, version.parts, version.indexed_bytes + new_bytes
-            stored = stored.where(has_file_id(new_files))
-        else:
-            by_size = min(table_bytes // _TABLE_BYTES_PER_BUCKET, _MOST_BUCKETS)
-            buckets, parts, indexed_bytes = max(self._spark.sparkContext.defaultParallelism, by_size), [], table_bytes
-        entries = stored.select(self._key, PARTITION_DATE, file_id().alias(FILE_ID)).distinct()
-        write_bucketed(entries, part.path("entries"), buckets)
-        version = _Version(buckets, [*parts, part.name], indexed_bytes, part.name, table_bytes)
-        number = storage.next_number(self._spark, self._versions)
-        storage.write_document(self._spark, storage.join(self._versions, str(number)), json.dumps(version._asdict()))
+        return self._next_number() > 0
+
+    def needs_building(self) -> bool:
+        version = self._version()
+        return version is None or version.room < 0 or len(version.parts) > _MOST_PARTS
+
+    def build(self, change: Change, stored: DataFrame) -> None:
+        """Replace the index by one of ``stored``, a scan of all the table's files."""
+        size = storage.estimated_bytes(stored)
+        buckets = max(self._spark.sparkContext.defaultParallelism, min(size // _TABLE_BYTES_PER_BUCKET, _MOST_BUCKETS))
+        self._write_part(change, stored, _Version(buckets, [], size))
+
+    def add(self, change: Change, written: DataFrame) -> None:
+        """Take in ``written``, a scan of the files that the change adds to the table."""
+        version = self._version()
+        self._write_part(change, written, version._replace(room=version.room - storage.estimated_bytes(written)))
 
     @contextmanager
     def places(self, keys: DataFrame) -> Iterator[DataFrame]:
-        """Within the block, the day and ``FILE_ID`` of every file that holds one of some distinct ``keys``."""
+        """Within the block, the day and ``FILE_ID`` of every file that holds or held one of some distinct ``keys``."""
         version = self._version()
-        folders = [storage.join(self._folder, part, "entries") for part in version.parts]
+        folders = [storage.join(self._folder, part) for part in version.parts]
         with rows_for_keys(keys.select(self._key), folders, self._schema, version.buckets) as entries:
-            yield entries.join(self._files(version), FILE_ID, "left_semi").select(f"{KEY}.*", PARTITION_DATE, FILE_ID)
-
-    def _note_files(self, listing: DataFrame, version: _Version | None, folder: str) -> tuple[int, int, list[int]]:
-        """Store the listing. Returns its bytes, and the bytes and ids of the files that ``version`` lacks."""
-        files, is_new = listing.select(file_id().alias(FILE_ID), "length"), F.lit(False)
-        if version:
-            files = files.join(self._files(version).withColumn("known", F.lit(True)), FILE_ID, "left")
-            is_new = F.col("known").isNull()
-        _, measured = storage.write_and_measure(
-            files,
-            folder,
-            bytes=total("length"),
-            new_bytes=total(F.when(is_new, F.col("length"))),
-            new_files=F.collect_list(F.when(is_new, F.col(FILE_ID))),
-        )
-        return measured["bytes"], measured["new_bytes"], measured["new_files"]
-
-    def _files(self, version: _Version) -> DataFrame:
-        folder = storage.join(self._folder, version.listed_in, "files")
-        return self._spark.read.schema(f"{FILE_ID} long").parquet(folder)
+            yield entries.select(f"{KEY}.*", PARTITION_DATE, FILE_ID)
+
+    def _write_part(self, change: Change, rows: DataFrame, version: _Version) -> None:
+        part = storage.unique_name("part")
+        entries = with_position(rows).select(self._key, PARTITION_DATE, file_id()).distinct()
+        write_bucketed(entries, change.path(_FOLDER, part), version.buckets)
+        document = json.dumps(version._replace(parts=[*version.parts, part])._asdict())
+        storage.write_document(self._spark, change.path(_FOLDER, "versions", str(self._next_number())), document)
+
+    def _next_number(self) -> int:
+        return storage.next_number(self._spark, storage.join(self._folder, "versions"))
 
     def _version(self) -> _Version | None:
-        latest = storage.join(self._versions, str(storage.next_number(self._spark, self._versions) - 1))
-        return _Version(**json.loads(storage.read_document(self._spark, latest))) if self.exists() else None
+        number = self._next_number() - 1
+        latest = storage.join(self._folder, "versions", str(number))
+        return _Version(**json.loads(storage.read_document(self._spark, latest))) if number >= 0 else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,10 @@ class CuratedTable:
         table._write(rows, table.path)
         return table
 
-    @property
+    @cached_property
     def key_index(self) -> KeyIndex:
         key = StructType([self._schema[name] for name in self.roles.key])
-        return KeyIndex(self.spark, storage.join(self.output, "key_index"), key)
+        return KeyIndex(self.spark, self.output, key)
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -126,8 +127,9 @@ class CuratedTable:
             catalog.declare_by_day(self.spark, self.name, self.path, self._schema[:-1], PARTITION_DATE)
 
     def index_keys(self) -> None:
-        """Build the ``key_index``, or add to it the files that it lacks. Merges use it from then on."""
-        self.key_index.update(self.listing(), self.read_with_positions())
+        """Build the ``key_index``, or build it anew. From then on merges use it and every change adds to it."""
+        with Change(self.spark, self.output) as change:
+            self.key_index.build(change, storage.read_folder(self.spark, self.path, self._schema))
 
     def recover(self) -> None:
         """Complete the change, if any, that an earlier job left unfinished."""
@@ -145,7 +147,8 @@ class CuratedTable:
 
     def add(self, change: Change, rows: DataFrame) -> None:
         """Write ``rows`` as the new files of a change."""
-        self._write(rows, self._new_files(change))
+        self._write(rows, change.path(_CURATED))
+        self._index_new_files(change)
 
     def discard(self, change: Change, rows: DataFrame) -> None:
         """Keep rows that a change takes out, with their ``discard_reason``."""
@@ -156,15 +159,15 @@ class CuratedTable:
         self, change: Change, files_per_day: Mapping[Day, int], files: Collection[str] | None = None
     ) -> DataFrame:
         """Deal the rows of some days, or of just these ``files`` of theirs, into new files. Returns them as written."""
-        on_these_days, copy = on_days(PARTITION_DATE, files_per_day), self._new_files(change)
+        on_these_days, copy = on_days(PARTITION_DATE, files_per_day), change.path(_CURATED)
         files = changes.files_of(self.listing().where(on_these_days)) if files is None else files
         change.retire(files)
         rows = self.read(with_length=True).where(on_these_days).withColumn(changes.FILE, F.col("_metadata.file_path"))
         rows = rows.where(changes.in_files(files)).drop(changes.FILE)
         dealt = dealt_into_files(rows, PARTITION_DATE, self.roles.key, files_per_day)
         dealt.write.partitionBy(PARTITION_DATE).parquet(copy)
-        with storage.listing_sized_to_cluster(self.spark):
-            return self.spark.read.schema(self._schema).parquet(copy)
+        self._index_new_files(change)
+        return storage.read_folder(self.spark, copy, self._schema)
 
     def discard_days_before(self, first_day: date) -> None:
         """Move whole days to the discards, where they are kept.
@@ -197,10 +200,9 @@ class CuratedTable:
         day = F.regexp_extract("path", f"/{PARTITION_DATE}=([^/]+)/[^/]+$", 1).try_cast("date").alias(PARTITION_DATE)
         return listing.select(F.col("_metadata.file_path").alias(changes.FILE), "length", day)
 
-    def _new_files(self, change: Change) -> str:
-        if self.key_index.exists():
-            change.then(self.index_keys)
-        return change.path(_CURATED)
+    def _index_new_files(self, change: Change) -> None:
+        if self.key_index.exists() and storage.names_in(self.spark, change.path(_CURATED)):
+            self.key_index.add(change, storage.read_folder(self.spark, change.path(_CURATED), self._schema))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         stored = self.with_day(rows).withColumn(TEXT_LENGTH, F.length(self.roles.text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import shutil
 from datetime import date
 from itertools import pairwise
@@ -11,10 +12,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import maintenance, merge
 from reviewsieve.plans.merge import locate, merge_batch
-from reviewsieve.sources import partitions, storage
+from reviewsieve.sources import changes, partitions, storage
 from reviewsieve.sources.table import CuratedTable
+from tests import brute_force as bf
 from tests.helpers import assert_same_rows, at, data_files, frame, is_shuffled, plan_of
 
 DAYS = [at("2024-03-01T09:00"), at("2024-03-02T09:00")]
@@ -69,8 +72,7 @@ def test_a_lookup_does_not_shuffle_the_stored_keys_and_an_insert_opens_no_stored
         with table.key_index.places(asked) as places:
             assert_same_rows(places.select("review_id"), [(None,), (7,), (1007,)])
             lookup = plan_of(places)
-    lookup = lookup[lookup.rindex("\n", 0, lookup.index("SortMergeJoin [_key")) :]
-    assert not is_shuffled(lookup, "Bucketed: true")
+    assert "SortMergeJoin" in lookup and not is_shuffled(lookup, "Bucketed: true")
 
     # The stored files are made unreadable on purpose.
     for file in Path(table.path).rglob("*.parquet"):
@@ -81,7 +83,7 @@ def test_a_lookup_does_not_shuffle_the_stored_keys_and_an_insert_opens_no_stored
 
 
 def test_a_table_much_larger_than_the_batch_gets_an_index(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merge, "INDEX_FROM_BYTES", 0)
+    monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", 0)
     table = CuratedTable.create(frame(spark, STORED), str(tmp_path), rows_per_file=50)
     merge_batch(table, frame(spark, STORED))
     assert not table.key_index.exists()
@@ -95,18 +97,37 @@ def test_the_index_follows_a_job_that_died_and_a_moved_table_and_sheds_dead_entr
     table = CuratedTable.create(frame(spark, STORED), str(tmp_path / "first"))
     table.index_keys()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(CuratedTable, "index_keys", lambda _: 1 / 0)
-        table.append(frame(spark, [(99, 1, "not indexed", 5.0, None)]))
+        patch.setattr(changes.Change, "_move_in", lambda _: 1 / 0)
+        table.append(frame(spark, [(99, 1, "half stored", 5.0, None), *STORED]))
 
     shutil.copytree(tmp_path / "first", tmp_path / "second")
     moved, edited = CuratedTable(spark, str(tmp_path / "second"), frame(spark, []).schema), (99, 1, "edited", 5.0, None)
-    merge_batch(moved, frame(spark, [edited]))
-    assert_same_rows(content(moved), [*STORED, edited])
-    assert len(index_parts(moved)) == 3
-
     maintenance.purge_outdated(moved, date(2030, 1, 1))
     assert_same_rows(locate(moved, frame(spark, [STORED[0], edited])), [(0, 0, 0, None, None), (99, 1, 1, None, None)])
-    assert len(index_parts(moved)) == 1
+
+    mostly_dead = set(index_parts(moved))
+    merge_batch(moved, frame(spark, [edited]))
+    assert_same_rows(content(moved), [edited])
+    assert len(mostly_dead) == 2 and mostly_dead.isdisjoint(index_parts(moved))
+
+
+@pytest.mark.parametrize("small_bytes, share", [(2**62, 0), (0, 0), (0, 10**6)], ids=["whole", "key scan", "index"])
+def test_every_way_to_find_the_stored_versions_gives_the_same_table(spark, tmp_path, monkeypatch, small_bytes, share):
+    monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", small_bytes)
+    monkeypatch.setattr(merge, "INDEX_BELOW_SHARE", share)
+    rng = random.Random(1)
+
+    def versions(count: int) -> list[tuple]:
+        keys = [(7, None) if n % 3 == 0 else (rng.choice([None, 1, 2]), rng.randrange(200)) for n in range(count)]
+        return [(*key, rng.choice("ab"), 5.0, rng.choice([None, *DAYS])) for key in keys]
+
+    stored, batch = versions(1500), versions(150)
+    table = CuratedTable.create(frame(spark, stored), str(tmp_path), rows_per_file=100)
+    with storage.session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge_batch(table, frame(spark, batch), MergeRule.LATEST)
+    in_batch = bf.grouped(stored, lambda row: any(row[:2] == other[:2] for other in batch))
+    assert_same_rows(content(table), in_batch[False] + bf.latest(in_batch[True] + batch))
+    assert table.key_index.exists() == bool(share)
 
 
 def test_compaction_packs_the_tiny_files_by_key_and_leaves_the_large_ones(spark, tmp_path):
