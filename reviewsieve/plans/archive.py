@@ -53,16 +53,20 @@ def move_to_archive(spark: SparkSession, uris: list[str], settings: FeedSettings
     storage.for_each(uris, move)
 
 
-def archive_empty_files(spark: SparkSession, settings: FeedSettings, landed_by: float) -> None:
-    """Move the files that have no line, and so are named by no batch of a stream.
+def passed_over(spark: SparkSession, settings: FeedSettings, landed_by: float) -> tuple[list[str], list[str]]:
+    """The URIs of the files that no batch of a stream names: the empty ones, and those whose name was used before.
 
-    One that was made after ``landed_by``, in seconds since the epoch, may be about to be filled, and stays.
+    One that was made after ``landed_by``, in seconds since the epoch, may still be growing, and is not listed.
     """
-    folders = [settings.input_path, *jsonl.upload_folders(spark, settings.input_path)]
-    _, landed = jsonl.FeedFiles.landed(spark, folders, settings.file_pattern).lines_and_uris()
-    described = (storage.describe(spark, unquote(uri)) for uri in set(landed))
-    empty = [uri for uri, size, millis in described if size == 0 and millis <= landed_by * 1000]
-    move_to_archive(spark, empty, settings, storage.unique_name("again"))
+    landing = storage.absolute(spark, settings.input_path)
+    files = jsonl.FeedFiles.landed(spark, [landing, *jsonl.upload_folders(spark, landing)], settings.file_pattern)
+    empty, named_again = [], []
+    for uri in set(files.lines_and_uris()[1]):
+        _, size, millis = storage.describe(spark, unquote(uri))
+        archived = storage.join(settings.archive_path, storage.relative(uri, landing))
+        if millis <= landed_by * 1000 and (size == 0 or storage.exists(spark, archived)):
+            (named_again if size else empty).append(uri)
+    return empty, named_again
 
 
 def archive_log(spark: SparkSession, settings: FeedSettings) -> DataFrame:

@@ -50,7 +50,7 @@ def arriving_lines(
     Spark's file source cannot see names that begin with ``_`` or ``.``. Such files, as far as they have landed by now,
     reach the stream through a mirror under ``output``, the folder of the job that will read it.
     """
-    mirror = hidden_files.Mirror(spark, storage.join(output, "hidden_files"))
+    mirror = mirror_under(spark, output)
     mirror.add(jsonl.hidden_in(spark, [landing, *jsonl.upload_folders(spark, landing)], files))
     hidden = _reader(spark, bytes_per_batch).schema(hidden_files.LINE_COLUMNS).parquet(mirror.path)
     reader = _reader(spark, bytes_per_batch).schema("line string").options(pathGlobFilter=files, lineSep="\n")
@@ -58,6 +58,11 @@ def arriving_lines(
     return lines.withColumn(UPLOAD_DATE, jsonl.folder_date())
 
 
+def mirror_under(spark: SparkSession, output: str) -> hidden_files.Mirror:
+    """The second source of ``arriving_lines``. A file that is added to it arrives with the next call."""
+    return hidden_files.Mirror(spark, storage.join(output, "hidden_files"))
+
+
 def checkpoint_path(output: str) -> str:
     return storage.join(output, "checkpoint")
 

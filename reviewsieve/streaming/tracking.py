@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from reviewsieve.functions.dates import utc_day, utc_hour
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.operators.moderation import OFFENSIVE, mask_and_filter, moderate
 from reviewsieve.operators.versions import version
-from reviewsieve.plans.archive import archive_empty_files, move_to_archive
+from reviewsieve.plans.archive import move_to_archive, passed_over
 from reviewsieve.plans.curate import curate_lines, open_table
 from reviewsieve.plans.running_summary import RunningSummary
 from reviewsieve.settings import FeedSettings
@@ -23,7 +24,7 @@ from reviewsieve.sources.changes import Change
 from reviewsieve.sources.partitions import days_of, on_days, write_by_day
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
-from reviewsieve.streaming.files import BYTES_PER_BATCH, arriving_lines, hand_over, hand_over_once
+from reviewsieve.streaming.files import BYTES_PER_BATCH, arriving_lines, hand_over, hand_over_once, mirror_under
 from reviewsieve.streaming.state import BATCH_ID, RunningAggregate
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -35,8 +36,9 @@ def curate_arrivals(
     """Curate the files that have landed since the last call, leniently or strictly. Old files are not read again.
 
     The table is the state, and the word list is read afresh for each batch. With an ``archive_path`` a file moves
-    there once all its lines are stored. Unless another merge rule is set the latest version wins, so neither the
-    table nor the discards depend on how the files were split into batches or in which order they came.
+    there once all its lines are stored, and its name may then be used again. Unless another merge rule is set the
+    latest version wins, so neither the table nor the discards depend on how the files were split into batches or in
+    which order they came.
     """
     settings = replace(settings, merge_rule=settings.merge_rule or MergeRule.LATEST, outdated_first=True)
     table, started = open_table(spark, settings), datetime.now().timestamp()
@@ -47,11 +49,17 @@ def curate_arrivals(
             uris = [row[0] for row in lines.select(F.col(SOURCE_FILE)["uri"]).distinct().collect()]
             move_to_archive(spark, uris, settings, storage.unique_name("again"))
 
-    # The stream stages raw lines, so its folders belong with the discards.
-    arriving = arriving_lines(spark, settings.input_path, table.discard_root, settings.file_pattern, bytes_per_batch)
-    hand_over(arriving, table.discard_root, apply)
+    def drain() -> None:
+        """The stream stages raw lines, so its folders belong with the discards."""
+        root = table.discard_root
+        hand_over(arriving_lines(spark, settings.input_path, root, settings.file_pattern, bytes_per_batch), root, apply)
+
+    drain()
     if settings.archive_path:
-        archive_empty_files(spark, settings, started)
+        empty, named_again = passed_over(spark, settings, started)
+        move_to_archive(spark, empty, settings, storage.unique_name("again"))
+        if mirror_under(spark, table.discard_root).add([unquote(uri) for uri in named_again]):
+            drain()
     return table
 
 

@@ -273,6 +273,15 @@ def test_files_move_to_the_archive_unchanged_and_only_after_they_are_stored(spar
     assert data_files(settings.output_path) == before
 
 
+def test_arrivals_read_a_name_that_is_used_again_after_it_was_archived(spark, settings, tmp_path):
+    settings = settings.overridden(archive_path=str(tmp_path / "archive"))
+    for number, text in enumerate(["first", "second"], start=1):
+        land(settings, "2024-06-01/é %.jsonl", review(number, text))
+        tracking.curate_arrivals(spark, settings)
+    assert stored_texts(spark, settings) == ["first", "second"]
+    assert data_files(settings.input_path) == {} and len(data_files(settings.archive_path)) == 2
+
+
 def test_a_reused_file_name_does_not_displace_the_archived_file(spark, settings, tmp_path):
     settings = settings.overridden(archive_path=str(tmp_path / "archive"))
     for number, text in enumerate(["first", "second"], start=1):
