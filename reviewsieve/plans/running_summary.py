@@ -18,8 +18,7 @@ from reviewsieve.operators.summary import FIGURES, figures_of
 from reviewsieve.operators.tallies import histograms, share_of, tallied, tallies_of
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources import storage
-from reviewsieve.sources.buckets import KEY, rows_for_keys, write_bucketed
-from reviewsieve.sources.changes import FILE, FILE_ID, file_id, has_file_id
+from reviewsieve.sources.buckets import KEY, SHELF, rows_for_keys, write_bucketed
 from reviewsieve.sources.partitions import using_every_core
 
 
@@ -44,9 +43,9 @@ class RunningSummary:
       generations are never read again.
 
     A refresh looks the batch's keys up in their buckets, so the stored versions are neither shuffled nor regrouped.
-    Their texts are read only from the files in which a different version ties in time. New shares are added to their
-    entities' histograms, replaced ones are withdrawn, and days beyond the age limit drop out. All other entities are
-    carried over. A generation counts once its marker is written; a refresh that stops before that is simply made again.
+    Their texts are read only from the row groups in which a different version ties in time. New shares are added to
+    their entities' histograms, replaced ones are withdrawn, and days beyond the age limit drop out. All other entities
+    are carried over. A generation counts once its marker is written; a refresh that stops before that is made again.
     """
 
     def __init__(
@@ -77,7 +76,7 @@ class RunningSummary:
         number, buckets = (last.number + 1, last.buckets) if last else (0, self._spark.sparkContext.defaultParallelism)
         with storage.Scratch(self._spark) as scratch, using_every_core(self._spark):
             advancing = self._advancing(incoming, last, scratch) if last else self._as_stored(incoming, number)
-            write_bucketed(advancing, self._path("versions", number), buckets, "overwrite")
+            write_bucketed(advancing, self._path("versions", number), buckets, "overwrite", shelved=True)
             entities = self._entities(self._read_versions([self._path("versions", number)]), last, as_of)
             summary = entities.select("*", *figures_of(as_of, entities))
             summary.write.mode("overwrite").parquet(self._path("summary", number))
@@ -109,18 +108,18 @@ class RunningSummary:
         new_time, old_time = F.struct(time), F.struct(old[time].alias(time))
         tied = old.isNotNull() & (new_time == old_time) & (old["digest"] != row_hash(*self._schema.names))
         with rows_for_keys(incoming, folders, self._no_versions.schema, last.buckets) as stored:
-            narrow = F.struct("generation", time, "digest", "share", file_id())
-            current = _with_file(stored).groupBy(KEY).agg(F.max(narrow).alias("old"))
+            narrow = F.struct("generation", time, "digest", "share", SHELF)
+            current = stored.groupBy(KEY).agg(F.max(narrow).alias("old"))
             paired = incoming.join(current, KEY, "left").withColumn("tied", tied)
             candidates, measured = scratch.save_and_measure(
                 paired.where(old.isNull() | (new_time > old_time) | F.col("tied")),
-                files=F.collect_set(F.when(F.col("tied"), old[FILE_ID])),
+                shelves=F.collect_set(F.when(F.col("tied"), old[SHELF])),
             )
 
         advancing = candidates.where(~F.col("tied"))
-        if measured["files"]:
+        if measured["shelves"]:
             values = version(self._schema.names, self._roles)
-            rivals = _with_file(self._read_versions(folders)).where(has_file_id(measured["files"]))
+            rivals = self._read_versions(folders).where(f"{SHELF} IN ({', '.join(map(str, measured['shelves']))})")
             ties = candidates.where("tied").withColumn("generation", old["generation"])
             compared = ties.join(rivals.select(KEY, "generation", values.alias("rival")), [KEY, "generation"])
             advancing = advancing.union(compared.where(values > F.col("rival")).select(*candidates.columns))
@@ -154,7 +153,7 @@ class RunningSummary:
     def _fold(self, last: _Generation) -> None:
         versions = self._read_versions(self._version_folders(last)).select(*self._schema.names)
         current = self._as_stored(latest_per_key(versions, self._roles), last.number)
-        write_bucketed(current, self._path("current", last.number), last.buckets, "overwrite")
+        write_bucketed(current, self._path("current", last.number), last.buckets, "overwrite", shelved=True)
         storage.write_document(self._spark, self._path("folded", last.number))
 
     def _version_folders(self, last: _Generation) -> list[str]:
@@ -167,7 +166,7 @@ class RunningSummary:
 
     @cached_property
     def _no_versions(self) -> DataFrame:
-        return self._as_stored(no_rows(self._spark, self._schema), 0)
+        return self._as_stored(no_rows(self._spark, self._schema), 0).withColumn(SHELF, F.lit(0))
 
     def _summary(self, generation: _Generation) -> DataFrame:
         return self._spark.read.schema(generation.summary_columns).parquet(self._path("summary", generation.number))
@@ -180,7 +179,3 @@ class RunningSummary:
 
     def _path(self, part: str, generation: int) -> str:
         return storage.join(self._folder, part, str(generation))
-
-
-def _with_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(FILE, F.col("_metadata.file_path"))

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsieve.functions.json_values import sql_text
@@ -18,11 +19,24 @@ from reviewsieve.sources import storage
 # The key's columns as one struct. Structs are equal also where both have a null, so a plain equi-join matches them,
 # whereas a null-safe join compares derived values and cannot use buckets.
 KEY = "_key"
+# A number that all rows of one small row group share. There are few such numbers, so any list of them is short, and
+# Parquet skips every row group whose number is not on the list.
+SHELF = "_shelf"
 
+_ROWS_PER_SHELF = 1 << 14
+_SHELF_NUMBERS = 1 << 16
 
-def write_bucketed(rows: DataFrame, folder: str, buckets: int, mode: str = "errorifexists") -> None:
-    """Write ``rows`` as one file per bucket of their ``KEY``."""
-    writer = rows.repartition(buckets, KEY).write.bucketBy(buckets, KEY).option("path", _location(rows, folder))
+
+def write_bucketed(
+    rows: DataFrame, folder: str, buckets: int, mode: str = "errorifexists", shelved: bool = False
+) -> None:
+    """Write ``rows`` as one file per bucket of their ``KEY``. ``shelved`` rows can be fetched by their ``SHELF``."""
+    rows, options = rows.repartition(buckets, KEY), {"path": _location(rows, folder)}
+    if shelved:
+        row_group = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_SHELF}")
+        rows = rows.withColumn(SHELF, F.pmod(F.hash(F.lit(folder), row_group), F.lit(_SHELF_NUMBERS)))
+        options["parquet.block.row.count.limit"] = str(_ROWS_PER_SHELF)
+    writer = rows.write.bucketBy(buckets, KEY).options(**options)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", mode)
 
@@ -41,8 +55,7 @@ def rows_for_keys(keys: DataFrame, folders: Sequence[str], schema: StructType, b
             f"CLUSTERED BY ({KEY}) INTO {buckets} BUCKETS LOCATION {locations[0]}"
         )
         spark.sql(f"ALTER TABLE {name} ADD {parts}")
-        stored = spark.table(name).select(*schema.names, "_metadata")
-        yield stored.join(keys.select(KEY).repartition(buckets, KEY), KEY, "left_semi")
+        yield spark.table(name).drop("_part").join(keys.select(KEY).repartition(buckets, KEY), KEY, "left_semi")
 
 
 def _location(rows: DataFrame, folder: str) -> str:
