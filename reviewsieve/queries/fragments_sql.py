@@ -52,12 +52,12 @@ NEWEST_VERSION = "(SELECT max(valid_from) FROM word_list_versions)"
 VERSION_IN_FORCE = "(SELECT max(valid_from) FROM word_list_versions WHERE valid_from <= uploaded_at)"
 
 
-def judged(source: str, versioned: bool = False) -> str:
-    """``source`` with its hits, masks and verdicts: by the default list, or by each row's ``list_version``.
+def judged(source: str, versioned: bool = False, listed: str = BANNED_TERMS) -> str:
+    """``source`` with its hits, masks and verdicts: by the ``listed`` terms, or by each row's ``list_version``.
 
     Every text is tested for every term, and then searched with an alternation of those it holds, longest first.
     """
-    terms = VERSION_TERMS if versioned else f"(SELECT 0 AS valid_from, term FROM {BANNED_TERMS})"
+    terms = VERSION_TERMS if versioned else f"(SELECT 0 AS valid_from, term FROM {listed})"
     return f"""(
         WITH source AS (SELECT *{"" if versioned else ", 0 AS list_version"} FROM {source}),
         patterns AS (

@@ -44,6 +44,13 @@ def moderate_large_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(judged).select(*REVIEW_COLUMNS, F.size("hits").alias("hit_count"))
 
 
+def moderate_by_joined_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptable reviews under every term ever listed. The list stays on the executors, as a huge one must."""
+    ever_listed = WordList(load(spark, data_dir, "word_list_versions").select("term"), max_inline_characters=0)
+    judged = moderate(uploaded_reviews(spark, data_dir), ever_listed)
+    return accepted(judged).select(*REVIEW_COLUMNS, F.size("hits").alias("hit_count"))
+
+
 def moderate_by_list_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload judged again under the word list that was in force when it landed."""
     history, uploaded_at = word_list_history(spark, data_dir), F.col(UPLOADED_AT)

@@ -30,6 +30,10 @@ MODERATE_LARGE_WORD_LIST = f"""
     SELECT {KEY}, masked AS text, rating, published_at, hit_count
     FROM {judged(_UNDER_NEWEST, versioned=True)} WHERE NOT rejected"""
 
+MODERATE_BY_JOINED_LIST = f"""
+    SELECT {KEY}, masked AS text, rating, published_at, hit_count
+    FROM {judged("reviews", listed=f"(SELECT DISTINCT term FROM {VERSION_TERMS})")} WHERE NOT rejected"""
+
 MODERATE_BY_LIST_IN_FORCE = f"""
     SELECT {KEY}, uploaded_at, list_version, rejected, CASE WHEN NOT rejected THEN masked END AS masked_text
     FROM {judged(_UNDER_LIST_IN_FORCE, versioned=True)}"""

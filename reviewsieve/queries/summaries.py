@@ -7,6 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewsieve.feed import UPLOADED_AT
+from reviewsieve.functions.columns import union_all
+from reviewsieve.functions.dates import utc_day
 from reviewsieve.operators import restaurant_reports
 from reviewsieve.operators.moderation import mask_and_filter
 from reviewsieve.operators.summary import FIGURES, from_records, summarise, summarise_windows, within_age
@@ -64,6 +67,19 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return summary.refresh(replay.table("reviews"), PROCESSING_DAY)
 
 
+def summary_weekly_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running summary on three processing dates a week apart, each refreshed from the uploads since the last."""
+    replay, uploaded = Replay(spark, data_dir), utc_day(UPLOADED_AT)
+    stored, waiting = replay.table("stored_reviews"), replay.table("reviews")
+    summary, weeks = RunningSummary(spark, replay.output, stored.schema), []
+    summary.refresh(stored, PROCESSING_DAY - timedelta(weeks=3))
+    for as_of in (PROCESSING_DAY - timedelta(weeks=back) for back in (2, 1, 0)):
+        refreshed = summary.refresh(waiting.where(uploaded <= as_of), as_of)
+        weeks.append(refreshed.select(F.lit(as_of).alias(PROCESSING_DATE), "*"))
+        waiting = waiting.where(uploaded > as_of)
+    return union_all(weeks)
+
+
 def summary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's count and rating a week before the processing day and on it."""
     week_before = PROCESSING_DAY - timedelta(days=7)

@@ -2,6 +2,7 @@
 
 from reviewsieve.queries.fragments_sql import (
     KEY,
+    LATEST_FIRST,
     OLDEST_DAY,
     REVIEW,
     TODAY,
@@ -79,3 +80,12 @@ MANAGEMENT_OVERVIEW = f"""
         FROM stored_reviews WHERE {day()} >= {OLDEST_DAY})
     SELECT period_name, count(DISTINCT restaurant_id) AS restaurant_count, {figures(rating=USABLE_RATING)}
     FROM periods GROUP BY period_name"""
+
+_ARRIVED_BY_EACH_WEEK = f"""
+    SELECT * FROM (VALUES ({TODAY} - 14), ({TODAY} - 7), ({TODAY})) weeks(processing_date)
+    JOIN (FROM stored_reviews UNION ALL BY NAME FROM reviews) ON coalesce({day("uploaded_at")} <= processing_date, true)
+    QUALIFY row_number() OVER (PARTITION BY processing_date, {KEY} ORDER BY {LATEST_FIRST}) = 1"""
+
+SUMMARY_WEEKLY_REFRESHES = f"""
+    SELECT processing_date, restaurant_id, {figures("processing_date")} FROM ({_ARRIVED_BY_EACH_WEEK})
+    WHERE {day()} >= processing_date - INTERVAL 3 YEAR GROUP BY processing_date, restaurant_id"""
