@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsieve.functions.columns import with_computed
@@ -42,7 +43,27 @@ class Mix:
         rows = docs.select(self.key.alias("key"), F.struct("*").alias("row"))
         rows = rows.groupBy("key").agg(F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
         drawn = rows.join(self.draws.select("key", "position"), "key")
-        return drawn.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+        return drawn.repartitionByRange("position").sortWithinPartitions("position", "key").select("row.*")
+
+
+def with_position(written: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place, from 0, in the order of the Parquet files that it is read from.
+
+    Spark reads files in no particular order, so this is how the training order of a written ``Mix.arrange`` comes back.
+    Rows that come from no files are written first. A column named ``position`` is replaced.
+    """
+    try:
+        file = written.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_position(Workspace(written.sparkSession, "positions").save(written))
+    # A writer numbers its files, and a higher number never gives a shorter name.
+    name = F.struct(F.length(file["file_path"]), file["file_path"]).alias("file")
+    own = F.struct(*(written[f"`{column}`"] for column in written.drop("position").columns))
+    rows = written.select(name, file["row_index"].alias("index"), own.alias("row"))
+    files = rows.groupBy("file").agg((F.max("index") + 1).alias("size"))
+    offsets = files.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("offset"))
+    offsets = Workspace(written.sparkSession, "positions").save(offsets)
+    return rows.join(offsets, "file").select("row.*", (F.col("offset") + F.col("index")).alias("position"))
 
 
 def word_count(text: Column | str) -> Column:
@@ -78,8 +99,9 @@ def plan_mix(
     random order, again and again, and a document is drawn whole if its middle word lies within the target. So a
     source misses its target by half a document at most, and reruns agree.
 
-    Null is a source like any other, and one without a schedule is not drawn. A null text has no words. Repeated
-    rows are separate documents. No rows give an empty mix. Further columns are ignored.
+    Null is a source like any other, and one without a schedule is not drawn. A null text has no words, and a very
+    long one is drawn whole or not at all. Repeated rows are separate documents. No rows give an empty mix. Further
+    columns are ignored.
     """
     workspace, key = Workspace(docs.sparkSession, "mix"), row_key(id_column, text_column, source_column)
     sized, measured = workspace.save_and_measure(

@@ -73,9 +73,16 @@ def shuffle_into_shards(
     return placed.select("row.*", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder per shard whose Parquet files, in the order of their names, hold its rows by slot."""
-    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+def shard_by_key(docs: DataFrame, shards: int, key: str, seed: int = 0) -> DataFrame:
+    """``shuffle_into_shards`` for wide rows with a unique, non-null ``key``: only keys are permuted; rows move once."""
+    rows = docs.drop("shard", "slot").select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    places = shuffle_into_shards(rows.select("key"), shards, seed, "key")
+    return rows.join(places, "key").select("row.*", "shard", "slot")
+
+
+def write_shards(sharded: DataFrame, path: str, order: str = "slot") -> None:
+    """Write a folder per shard whose Parquet files, in the order of their names, hold its rows by ``order``."""
+    in_order = sharded.repartitionByRange("shard", order).sortWithinPartitions("shard", order)
     in_order.write.partitionBy("shard").parquet(path)
 
 

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
+import numpy as np
 import pytest
 
 from reviewsieve.llm import queries
-from reviewsieve.llm.mixing import plan_mix, schedules_in_turn
+from reviewsieve.llm.mixing import plan_mix, schedules_in_turn, with_position
 from tests.helpers import assert_same_rows, frame, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii
 
@@ -64,6 +65,7 @@ def test_sources_are_read_as_their_schedules_demand(spark):
     assert [row[0] for row in draws] == list(accumulate((row[3] for row in draws[:-1]), initial=0))
     assert [row[1] for row in draws] == sorted(row[1] for row in draws)
     assert [row[0] for row in rows_of(mix.arrange(docs).select("doc_id"))] == [row[4] for row in draws]
+    assert_same_rows(with_position(mix.arrange(docs)).select("position", "doc_id"), enumerate(row[4] for row in draws))
 
     times = defaultdict(list)
     for _, time, source, *_ in draws:
@@ -72,3 +74,24 @@ def test_sources_are_read_as_their_schedules_demand(spark):
     due_at_four_tenths = {"fading": 0.64, "rising": 0.16, "flat": 0.4, "paused": 0.5}
     for source, due in due_at_four_tenths.items():
         assert sum(time < 0.4 for time in times[source]) == pytest.approx(750 * due, abs=1)
+
+
+def test_positions_follow_the_files_although_spark_reads_the_largest_first(spark, tmp_path):
+    spark.range(300, numPartitions=3).where("id % 100 < id / 4").write.parquet(str(tmp_path / "sorted"))
+    positioned = with_position(spark.read.parquet(str(tmp_path / "sorted")))
+    assert_same_rows(positioned.select("position", "id"), enumerate(n for n in range(300) if n % 100 < n / 4))
+
+
+def test_draws_and_their_times_match_reading_each_source_against_a_numerical_integral(spark):
+    weights = {"a": [7.0, 5.0, 3.0], "b": [1.0, 3.0, 1.0], "c": [0.0, 0.5, 3.0]}
+    docs = documents(spark, [(n, "word " * (1 + n * 7 % 23), "abbccc"[n % 6]) for n in range(300)])
+    mix, clock, expected = plan_mix(docs, schedules(spark, **weights)), np.linspace(0, 1, 200_001), {}
+    queued = sorted(rows_of(mix.documents.select("source", "offset", "doc_id", "size", "target")))
+    for source, schedule in weights.items():
+        demand, read = np.cumsum(np.interp(clock, [0, 0.5, 1], schedule)), 0
+        for epoch, (_, _, doc_id, size, target) in product(range(3), (row for row in queued if row[0] == source)):
+            if read + size / 2 < target:
+                expected[doc_id, epoch] = np.interp((read + size / 2) / target, demand / demand[-1], clock)
+            read += size
+    draws = rows_of(mix.draws.select("doc_id", "epoch", "time"))
+    assert {row[:2]: row[2] for row in draws} == pytest.approx(expected, abs=1e-4) and len(draws) == len(expected)
