@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewsieve.llm import decontamination, queries, sharding, simhash, toxicity
+from reviewsieve.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from reviewsieve.llm.frames import Workspace, freeing_workspaces
 
 
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The shuffle keeps the mix's proportions, not its order."""
-    return sharding.shuffle_into_shards(docs, queries.SHARDS)
+    """Add each row's ``position`` in the order of the mix, and its ``shard`` and ``slot`` in a uniform shuffle.
+
+    Every shard is a fair sample of the mix, so workers that each read one by ``position`` follow the curriculum.
+    """
+    return sharding.shard_by_key(mixing.with_position(docs), queries.SHARDS, "position")
 
 
 STAGES = [
