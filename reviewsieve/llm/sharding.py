@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reviewsieve.llm.frames import block_count, literal_table, with_count_up_to, with_running_total
 
-# The matrix is drawn in one place and broadcast, so there are never more blocks than keep it to this many counts.
+# The matrix is drawn in one place and broadcast, so it has this many counts at most. Beyond that several shards share
+# a column, and take turns at the rows that it has received and permuted.
 MOST_MATRIX_CELLS = 1 << 20
 _DEVIATIONS = 10
 # A block is crowded beyond this many times the usual size. Chance alone never brings it there; a much used id does.
@@ -39,8 +40,9 @@ def shuffle_into_shards(
     if not 1 <= shards <= MOST_MATRIX_CELLS:
         raise ValueError(f"shards must be between 1 and {MOST_MATRIX_CELLS}")
     spark, row_count = docs.sparkSession, docs.count()
-    blocks = min(block_count(row_count, rows_per_block), MOST_MATRIX_CELLS // shards)
-    cells = block_count(row_count // shards, rows_per_block, fewest=64)
+    blocks = block_count(row_count, rows_per_block)
+    columns = min(shards, MOST_MATRIX_CELLS // blocks)
+    cells = block_count(row_count // columns, rows_per_block, fewest=64)
     tasks = block_count(row_count, rows_per_block, fewest=1)
 
     rows = docs.drop("shard", "slot").select(_block(blocks, seed, id_column), F.struct("*").alias("row"))
@@ -51,13 +53,14 @@ def shuffle_into_shards(
         block_sizes = _block_sizes(rows)
 
     shard_sizes = [row_count // shards + (shard < row_count % shards) for shard in range(shards)]
-    counts = communication_matrix(list(block_sizes.values()), shard_sizes, random.Random(seed))
+    column_sizes = [sum(shard_sizes[first::columns]) for first in range(columns)]
+    counts = communication_matrix(list(block_sizes.values()), column_sizes, random.Random(seed))
     records = [{"block": number, "ends": list(accumulate(sent))} for number, sent in zip(block_sizes, counts)]
     matrix = literal_table(spark, records, "block long, ends array<long>")
 
     def dealt(seats: DataFrame) -> DataFrame:
         """The shard that each seat of a block is sent to, and the lot that orders it there."""
-        sent = with_count_up_to(seats.join(F.broadcast(matrix), "block"), "shard", "ends", "seat", shards)
+        sent = with_count_up_to(seats.join(F.broadcast(matrix), "block"), "shard", "ends", "seat", columns)
         lot = F.xxhash64(F.lit(seed), F.lit("shard order"), "block", "seat")
         return sent.withColumns({"lot": lot, "cell": F.pmod(lot, F.lit(cells))})
 
@@ -70,6 +73,10 @@ def shuffle_into_shards(
     placed = with_running_total(
         dealt(seated), "slot", F.lit(1), ["shard"], "cell", ["lot", "block", "seat"], counted=dealt(empty_seats)
     )
+    if columns < shards:
+        sharers = f"(({shards - 1} - shard) div {columns} + 1)"
+        turns = {"shard": f"int(shard + {columns} * (slot % {sharers}))", "slot": f"slot div {sharers}"}
+        placed = placed.withColumns({name: F.expr(value) for name, value in turns.items()})
     return placed.select("row.*", "shard", "slot")
 
 

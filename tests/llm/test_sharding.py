@@ -78,6 +78,20 @@ def test_the_seats_are_counted_by_as_many_tasks_as_the_rows_need(spark):
     assert ", 10), REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+def test_more_shards_than_the_matrix_has_room_for_do_not_cost_blocks(spark, monkeypatch):
+    shapes = []
+
+    def recorded(block_sizes, shard_sizes, rng):
+        shapes.append((len(block_sizes), len(shard_sizes)))
+        return communication_matrix(block_sizes, shard_sizes, rng)
+
+    monkeypatch.setattr(sharding, "MOST_MATRIX_CELLS", 1024)
+    monkeypatch.setattr(sharding, "communication_matrix", recorded)
+    sharded = shuffle_into_shards(spark.range(5000).toDF("doc_id"), 333)
+    assert_even_and_gapless(rows_of(sharded.select("shard", "slot")), 333)
+    assert shapes == [(256, 4)]
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(101).toDF("doc_id"), 2), str(tmp_path / "shards"))
     for shard, size in enumerate((51, 50)):
