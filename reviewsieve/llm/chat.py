@@ -2,7 +2,7 @@
 
 Self-joins that double their reach find every message's path to its root in logarithmically many passes. They carry
 sums and one ancestor rather than the path, so a long thread costs no more than its length times its logarithm. Only
-the chosen paths are then spelled out, and only they meet the texts.
+the chosen paths are then spelled out. Until then a digest stands for each text, so the texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.columns import union_all
+from reviewsieve.functions.columns import digest, union_all
 from reviewsieve.llm.frames import Workspace, salted_join
 
 _OPEN, _OPENED, _CLOSE = '<turn role="', '">\n', "</turn>\n"
+_DIGEST_BYTES = 16
 
 
 def escape(text: Column) -> Column:
@@ -36,7 +37,9 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, trained_role: str = "assistant", crowded_above: int = 10_000
+) -> DataFrame:
     """Each tree's best paths as ``conv_id``, ``rank``, ``leaf_id``, ``score``, ``text`` and ``loss_spans``.
 
     ``messages`` have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; further columns
@@ -48,21 +51,25 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     Of rows that share a message id, the one with the highest score counts. Messages without an id, and those that
     never reach a root because replies form a cycle, are on no path. A null ``conv_id`` is a tree like any other.
     Texts of any length are written whole, and no messages give no rows.
+
+    A tree of more than ``crowded_above`` messages sheds those on no chosen path before its texts meet in one task.
     """
-    workspace = Workspace(messages.sparkSession, "chat")
-    nodes = workspace.save(_nodes(messages))
-    jumps, complete = _paths_to_roots(nodes, workspace)
+    workspace, said = Workspace(messages.sparkSession, "chat"), _said(messages)
+    with Workspace(messages.sparkSession, "paths") as brief:
+        nodes = brief.save(_nodes(said))
+        paths = _best_paths(nodes, branches, brief).join(nodes.select("tree", "node", "content"), ["tree", "node"])
+        paths = workspace.save(paths.drop("node"))
 
-    parents = nodes.select("tree", F.col("parent").alias("node")).distinct()
-    leaves = complete.join(parents, ["tree", "node"], "left_anti").withColumn("score", F.col("total") / F.col("length"))
-    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
-    chosen = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= branches)
+    texts, key = said.select("tree", "content", "said"), ["tree", "content"]
+    crowded = said.groupBy("tree").count().where(F.col("count") > crowded_above)
+    crowded, measured = workspace.save_and_measure(crowded, trees=F.count("*"))
+    if measured["trees"]:
+        needed = texts.join(crowded, "tree", "left_semi").dropDuplicates(key).join(paths, key, "left_semi")
+        texts = union_all([texts.join(crowded, "tree", "left_anti"), needed])
 
-    path = chosen.withColumns({"leaf_id": F.col("node"), "depth": F.col("length")})
-    path = path.select("tree", "rank", "leaf_id", "score", "node", "depth")
-    for level, jump in reversed(list(enumerate(jumps))):
-        path = _with_ancestors(path, jump, 1 << level)
-    return _formatted(path.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]), trained_role)
+    together = union_all([paths, texts], allow_missing=True).repartition("tree")
+    turns = together.withColumn("said", F.first("said", ignorenulls=True).over(Window.partitionBy(*key)))
+    return _formatted(turns.where(F.col("rank").isNotNull()).select(*paths.columns, "said.*"), trained_role)
 
 
 def read_turns(text: Column | str) -> Column:
@@ -82,15 +89,36 @@ def masked_texts(text: Column | str, loss_spans: Column | str) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substring(text, span["start"] + 1, span["length"])))
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    message = F.struct(
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
+def _said(messages: DataFrame) -> DataFrame:
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    return messages.select(
+        F.struct("conv_id").alias("tree"),
+        F.col("message_id").alias("node"),
         F.col("parent_id").alias("parent"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
+        F.struct(role.alias("role"), text.alias("text")).alias("said"),
+        F.substring(digest(F.concat(F.octet_length(role), F.lit(":"), role, text)), 1, _DIGEST_BYTES).alias("content"),
     )
-    named = messages.where(F.col("message_id").isNotNull())
-    once = named.groupBy(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"))
-    return once.agg(F.max(message).alias("message")).select("tree", "node", "message.*")
+
+
+def _nodes(said: DataFrame) -> DataFrame:
+    once = said.where(F.col("node").isNotNull()).groupBy("tree", "node")
+    return once.agg(F.max(F.struct("score", "parent", "content")).alias("message")).select("tree", "node", "message.*")
+
+
+def _best_paths(nodes: DataFrame, branches: int, workspace: Workspace) -> DataFrame:
+    """A row for each message of each chosen path, with its ``depth`` from 1."""
+    jumps, complete = _paths_to_roots(nodes, workspace)
+    parents = nodes.select("tree", F.col("parent").alias("node")).distinct()
+    leaves = complete.join(parents, ["tree", "node"], "left_anti").withColumn("score", F.col("total") / F.col("length"))
+    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
+    chosen = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= branches)
+
+    known = chosen.withColumns({"leaf_id": F.col("node"), "depth": F.col("length")})
+    known = workspace.save(known.select("tree", "rank", "leaf_id", "score", "node", "depth"))
+    for level, jump in reversed(list(enumerate(jumps))):
+        known = known.union(workspace.save(_ancestors(known, jump, 1 << level)))
+    return known
 
 
 def _paths_to_roots(nodes: DataFrame, workspace: Workspace) -> tuple[list[DataFrame], DataFrame]:
@@ -118,12 +146,10 @@ def _paths_to_roots(nodes: DataFrame, workspace: Workspace) -> tuple[list[DataFr
         )
 
 
-def _with_ancestors(path: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
-    """Add to the known messages of each path those ``distance`` above them."""
-    joined = path.join(jump.select("tree", "node", "above"), ["tree", "node"], "left")
-    ancestor = F.struct(F.col("above").alias("node"), (F.col("depth") - distance).alias("depth"))
-    both = F.inline(F.array(F.struct("node", "depth"), ancestor))
-    return joined.select("tree", "rank", "leaf_id", "score", both).where(F.col("depth") > 0)
+def _ancestors(known: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
+    """The messages ``distance`` above the known ones of each path."""
+    joined = known.where(F.col("depth") > distance).join(jump.select("tree", "node", "above"), ["tree", "node"])
+    return joined.withColumns({"node": F.col("above"), "depth": F.col("depth") - distance}).select(*known.columns)
 
 
 def _formatted(turns: DataFrame, trained_role: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 
 from reviewsieve.llm import chat, queries
-from tests.helpers import assert_same_rows, frame, read_table, rows_of
+from tests.helpers import assert_same_rows, frame, plan_of, read_table, rows_of
 
 MESSAGE_DDL = "conv_id long, message_id long, parent_id long, role string, text string, score double, rank string"
 TURN_DDL = "conv_id long, turn long, role string, text string, node string"
@@ -47,7 +47,8 @@ def test_the_best_branches_of_random_trees_match_brute_force(spark):
         leaves = set(paths) - {path[-1][2] for path in paths.values()}
         ranked = sorted(leaves, key=lambda n: (-sum(m[5] for m in paths[n]) / len(paths[n]), -len(paths[n]), n))
         expected += [(conv_id, rank, n, tuple(m[3:5] for m in paths[n])) for rank, n in enumerate(ranked[:3], 1)]
-    assert_same_rows(said(chat.format_reply_trees(frame(spark, messages, MESSAGE_DDL), branches=3)), expected)
+    formatted = chat.format_reply_trees(frame(spark, messages, MESSAGE_DDL), branches=3, crowded_above=30)
+    assert_same_rows(said(formatted), expected)
 
 
 def test_orphans_are_roots_and_cycles_are_left_out(spark):
@@ -85,3 +86,7 @@ def test_no_turns_give_no_conversations(spark):
 def test_the_sample_conversations_survive_the_round_trip(spark, sample_dir):
     expected = digests(sorted(read_table(sample_dir, "conversations")))
     assert_same_rows(round_trip(queries.load(spark, sample_dir, "conversations")), expected)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    assert plan_of(round_trip(queries.load(spark, sample_dir, "conversations"))).count("Exchange") == 1
