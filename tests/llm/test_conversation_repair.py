@@ -117,6 +117,7 @@ def test_stretches_give_the_repair_of_the_whole(shape, size):
 
 
 def test_the_edits_of_one_conversation_by_hand(spark):
+    """KKDRDKDI costs 8 as well, but comes later in the alphabet."""
     said = [("system", "Be brief."), ("user", "Hi?"), ("user", "Hi?"), ("user", "Hello!"), ("tool", " ")]
     said += [("user", "So."), ("assistant", "It was cut")]
     edits = repair_conversations(turns_of(spark, [(1, turn, *row) for turn, row in enumerate(said)]), Costs(insert=1))
@@ -124,11 +125,11 @@ def test_the_edits_of_one_conversation_by_hand(spark):
         ("K", 0, 0, None, "system", "Be brief."),
         ("K", 0, 1, None, "user", "Hi?"),
         ("D", 2, 2, "duplicate", None, None),
-        ("R", 1, 3, None, "assistant", "Hello!"),
+        ("I", 1, None, None, "assistant", ""),
+        ("K", 0, 3, None, "user", "Hello!"),
         ("D", 2, 4, "blank", None, None),
-        ("K", 0, 5, None, "user", "So."),
+        ("R", 1, 5, None, "assistant", "So."),
         ("D", 2, 6, "truncated", None, None),
-        ("I", 1, None, None, "assistant", ""),
     ]
 
 
