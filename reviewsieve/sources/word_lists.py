@@ -43,6 +43,8 @@ class WordList:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> WordList:
         """The list as it now stands in a UTF-8 text file, or a folder of them, with one term per line."""
+        if not storage.matches_any(spark, path):
+            raise FileNotFoundError(f"there is no word list at {path}")
         return cls(spark.read.text(path))
 
     def entries(self) -> DataFrame:
