@@ -1,6 +1,7 @@
 """Reading the files that Spark takes for markers, and will not open, because their names begin with ``_`` or ``.``.
 
-Executors read byte ranges of them through Arrow's file systems. A line belongs to the range in which it begins.
+Executors read byte ranges of them through Arrow's file systems. A line belongs to the range in which it begins. A
+compressed file cannot be entered halfway, so its first range streams all of it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from posixpath import splitext
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -30,6 +32,9 @@ LINE_COLUMNS = f"line string, {SOURCE_FILE} {SOURCE_FILE_TYPE}"
 RANGE_BYTES = 128 * 1024**2
 
 _BLOCK_BYTES = 4 * 1024**2
+# The suffixes of compressed files: those that Arrow can unpack, and those in framings that only Hadoop reads.
+_ARROW_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
 # What Hadoop and Spark leave beside the files that they write.
 _MARKER = r"_SUCCESS|_(common_)?metadata|_(started|committed)_.*|\..*\.crc|.*\._COPYING_"
 
@@ -50,7 +55,7 @@ def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_lines(spark: SparkSession, paths: Sequence[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every ``line`` of these files, which lie in one store, with its ``source_file``."""
     described = [storage.describe(spark, path) for path in paths]
-    if not _arrow_reaches(described[0][0]):
+    if any(path.endswith(_HADOOP_CODECS) for path in paths) or not _arrow_reaches(described[0][0]):
         return union_all(_from_copy(spark, path) for path in paths)
 
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +104,14 @@ def _upload_of(file: Column) -> Column:
 
 
 def _lines_in(uri: str, start: int, stop: int) -> Iterator[list[bytes]]:
+    codec = _ARROW_CODECS.get(splitext(uri)[1])
+    if codec and start:
+        return
+    for number, block in enumerate(_unpacked_blocks(uri, codec) if codec else _blocks_in(uri, start, stop)):
+        yield block.removeprefix(b"" if start or number else codecs.BOM_UTF8).removesuffix(b"\n").split(b"\n")
+
+
+def _blocks_in(uri: str, start: int, stop: int) -> Iterator[bytes]:
     store, path = _arrow_location(uri)
     with io.BufferedReader(store.open_input_file(path)) as file:
         if start:
@@ -108,8 +121,18 @@ def _lines_in(uri: str, start: int, stop: int) -> Iterator[list[bytes]]:
             block = file.read(min(_BLOCK_BYTES, stop - position))
             if not block:
                 raise EOFError(f"{uri} has become shorter since it was listed")
-            block += b"" if block.endswith(b"\n") else file.readline()
-            yield block.removeprefix(b"" if position else codecs.BOM_UTF8).removesuffix(b"\n").split(b"\n")
+            yield _to_line_end(block, file)
+
+
+def _unpacked_blocks(uri: str, codec: str) -> Iterator[bytes]:
+    store, path = _arrow_location(uri)
+    with io.BufferedReader(store.open_input_stream(path, compression=codec)) as file:
+        while block := file.read(_BLOCK_BYTES):
+            yield _to_line_end(block, file)
+
+
+def _to_line_end(block: bytes, file: io.BufferedReader) -> bytes:
+    return block if block.endswith(b"\n") else block + file.readline()
 
 
 def _arrow_location(uri: str) -> tuple[FileSystem, str]:
@@ -125,8 +148,8 @@ def _arrow_reaches(uri: str) -> bool:
 
 
 def _from_copy(spark: SparkSession, path: str) -> DataFrame:
-    """For a store that only Hadoop's settings can reach: a copy of the file under a name that Spark accepts."""
-    copy = storage.Scratch(spark, "hidden").path("lines")
+    """For a store or a codec that only Hadoop knows: a copy of the file under a name that Spark accepts."""
+    copy = storage.Scratch(spark, "hidden").path("lines" + splitext(path)[1])
     storage.copy_file(spark, path, copy)
     lines = spark.read.schema("line string").text(copy, lineSep="\n")
     return lines.withColumn(SOURCE_FILE, listing(spark, [path]).scalar())

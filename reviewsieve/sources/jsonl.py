@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -19,6 +20,8 @@ from reviewsieve.sources.schema import RecordSchema
 FEED_FILES = "*.jsonl"
 
 _DATE_FOLDER = rf"(?:{UPLOAD_DATE}=)?(\d{{4}}-\d\d-\d\d)"
+# The folders that Spark enters. Others, such as ``_temporary``, hold the unfinished work of some writer.
+_ENTERED_FOLDERS = "{[!_.]*,_*=*}"
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class FeedFiles:
     def landed(cls, spark: SparkSession, folders: list[str], files: str = FEED_FILES) -> FeedFiles:
         """The matching files anywhere inside some date folders."""
         options = {"pathGlobFilter": files, "recursiveFileLookup": "true"}
-        return cls(spark, folders, options, hidden_in(spark, folders, files))
+        return cls(spark, folders, options, hidden_in(spark, folders, files, nested=True))
 
     def listing(self) -> DataFrame:
         """The ``source_file`` of each file that is not empty. None is opened."""
@@ -91,13 +94,24 @@ def parse_lines(lines: DataFrame, schema: RecordSchema, *carried: Column | str)
     return lines.select(F.inline(F.expr(records_sql("line", schema.struct))), *carried)
 
 
-def hidden_in(spark: SparkSession, folders: list[str], files: str) -> list[str]:
-    """The matching files directly inside some folders that Spark takes for markers because of their names."""
+def hidden_in(spark: SparkSession, folders: list[str], files: str, nested: bool = False) -> list[str]:
+    """The matching files in some folders that Spark takes for markers because of their names.
 
-    def hidden(folder: str, pattern: str) -> list[str]:
-        return [path for path in storage.matching(spark, storage.join(_escaped(folder), pattern)) if is_hidden(path)]
+    With ``nested`` they may lie at any depth, wherever a recursive listing would find their neighbours.
+    """
+
+    def levels(folder: str) -> Iterator[str]:
+        level = _escaped(folder)
+        yield level
+        while nested and storage.matches_any(spark, storage.join(level, _ENTERED_FOLDERS, "*")):
+            level = storage.join(level, _ENTERED_FOLDERS)
+            yield level
+
+    def hidden(level: str, pattern: str) -> list[str]:
+        return [path for path in storage.matching(spark, storage.join(level, pattern)) if is_hidden(path)]
 
-    found = (path for folder in folders if hidden(folder, "[_.]*") for path in hidden(folder, files))
+    searched = (level for folder in folders for level in levels(folder) if hidden(level, "[_.]*"))
+    found = (path for level in searched for path in hidden(level, files))
     return [path for path in found if not storage.is_folder(spark, path)]
 
 

@@ -51,7 +51,7 @@ def arriving_lines(
     reach the stream through a mirror under ``output``, the folder of the job that will read it.
     """
     mirror = mirror_under(spark, output)
-    mirror.add(jsonl.hidden_in(spark, [landing, *jsonl.upload_folders(spark, landing)], files))
+    mirror.add(jsonl.hidden_in(spark, [landing], files, nested=True))
     hidden = _reader(spark, bytes_per_batch).schema(hidden_files.LINE_COLUMNS).parquet(mirror.path)
     reader = _reader(spark, bytes_per_batch).schema("line string").options(pathGlobFilter=files, lineSep="\n")
     lines = reader.text(landing).select("line", jsonl.source_file()).union(hidden)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import json
 import random
+import zlib
 from datetime import date
 
 import pytest
+import zstandard
 from pyspark.errors import AnalysisException
 
 from reviewsieve.functions.json_values import top_level_parts, whole_json_value
@@ -176,6 +180,30 @@ def test_byte_ranges_give_the_lines_that_spark_reads_from_a_visible_file(spark,
         assert ("MapInArrow" in plan_of(lines)) == (folder == tmp_path)
 
 
+@pytest.mark.parametrize("suffix, codec", [("gz", gzip), ("bz2", bz2), ("zst", zstandard), ("deflate", zlib)])
+def test_a_compressed_hidden_file_gives_each_line_once(spark, tmp_path, suffix, codec):
+    written = [line(reviewId=str(number)) for number in range(200)] + ["", "é" * 3_000_000, "last"]
+    path = tmp_path / f"_upload.jsonl.{suffix}"
+    path.write_bytes(codec.compress("\n".join(written).encode("utf-8-sig")))
+    for folder in (tmp_path, *([in_another_store(spark, tmp_path)] if suffix == "gz" else [])):
+        lines = hidden_files.read_lines(spark, [f"{folder}/{path.name}"], path.stat().st_size // 3)
+        assert_same_rows(lines.select("line"), [(text,) for text in written])
+        assert ("MapInArrow" in plan_of(lines)) == (folder == tmp_path and suffix != "deflate")
+
+
+def test_hidden_files_are_found_as_deep_as_their_neighbours(spark, tmp_path, tmp_path_factory):
+    day = tmp_path / "2024-06-01"
+    uploads = ["_a.jsonl", "eu/b.jsonl", "eu/_c.jsonl", "eu/hour=09/[x]/.d.jsonl", "_batch=1/_e.jsonl"]
+    for name in [*uploads, "_temporary/0/_f.jsonl", "eu/.staging/_g.jsonl", "eu/_h.jsonl.tmp"]:
+        write_lines(day / name, name)
+    expected = [(name,) for name in uploads]
+    assert_same_rows(jsonl.FeedFiles.landed(spark, [str(day)]).lines().select("line"), expected)
+    assert_same_rows(jsonl.FeedFiles.at(spark, str(day)).lines().select("line"), expected[:1])
+    output = str(tmp_path_factory.mktemp("output"))
+    for _ in range(2):
+        assert_same_rows(append_rows(arriving_lines(spark, str(tmp_path), output), output).select("line"), expected)
+
+
 def test_a_file_is_not_passed_over_because_of_its_name(spark, tmp_path, tmp_path_factory):
     names = ("a.jsonl", "_b c.jsonl", ".d.jsonl")
     for name in (*names, "_SUCCESS"):
