@@ -18,17 +18,21 @@ from reviewsieve.operators.summary import FIGURES, figures_of
 from reviewsieve.operators.tallies import histograms, share_of, tallied, tallies_of
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources import storage
-from reviewsieve.sources.buckets import KEY, SHELF, rows_for_keys, write_bucketed
+from reviewsieve.sources.buckets import KEY, SHELF, bucket_count, rows_for_keys, write_bucketed
 from reviewsieve.sources.partitions import using_every_core
 
+# On storage, texts included. One task scans the narrow columns of a bucket in every refresh.
+BYTES_PER_BUCKET = 1024**3
+
 
 class _Generation(NamedTuple):
-    """What the marker of a complete refresh says."""
+    """What the marker of a complete refresh or fold says. ``size`` is the bytes of all versions that are in use."""
 
     number: int
     as_of: str
     buckets: int
     summary_columns: str
+    size: int = 0
 
 
 class RunningSummary:
@@ -40,7 +44,8 @@ class RunningSummary:
       beside it in narrow columns, and the share of the version that it ``replaced``;
     * ``summary``: one row per entity, with its figures and the histogram of days behind them;
     * ``current``, once in ``fold_every`` generations: the latest version of every key, after which the earlier
-      generations are never read again.
+      generations are never read again. It is bucketed for the size that the versions have reached, and is written
+      ahead of time once they need twice the buckets that they have.
 
     A refresh looks the batch's keys up in their buckets, so the stored versions are neither shuffled nor regrouped.
     Their texts are read only from the row groups in which a different version ties in time. New shares are added to
@@ -56,6 +61,7 @@ class RunningSummary:
         years: int = MAX_AGE_YEARS,
         roles: Roles = REVIEWS,
         fold_every: int = 50,
+        bytes_per_bucket: int = BYTES_PER_BUCKET,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -63,6 +69,7 @@ class RunningSummary:
         self._years = years
         self._roles = roles
         self._fold_every = fold_every
+        self._bytes_per_bucket = bytes_per_bucket
         self._key = F.struct(*roles.key).alias(KEY)
 
     def refresh(self, changes: DataFrame, as_of: date) -> DataFrame:
@@ -73,17 +80,19 @@ class RunningSummary:
         last, incoming = self._last(), latest_per_key(changes.select(*self._schema.names), self._roles)
         if last and as_of < date.fromisoformat(last.as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
-        number, buckets = (last.number + 1, last.buckets) if last else (0, self._spark.sparkContext.defaultParallelism)
+        number, buckets, size = (last.number + 1, last.buckets, last.size) if last else (0, self._buckets_for(0), 0)
         with storage.Scratch(self._spark) as scratch, using_every_core(self._spark):
             advancing = self._advancing(incoming, last, scratch) if last else self._as_stored(incoming, number)
             write_bucketed(advancing, self._path("versions", number), buckets, "overwrite", shelved=True)
-            entities = self._entities(self._read_versions([self._path("versions", number)]), last, as_of)
+            accepted = self._read_versions([self._path("versions", number)])
+            entities = self._entities(accepted, last, as_of)
             summary = entities.select("*", *figures_of(as_of, entities))
             summary.write.mode("overwrite").parquet(self._path("summary", number))
 
-        marker = _Generation(number, as_of.isoformat(), buckets, summary.schema.toNullable().toDDL())
+        size += storage.estimated_bytes(accepted)
+        marker = _Generation(number, as_of.isoformat(), buckets, summary.schema.toNullable().toDDL(), size)
         storage.write_document(self._spark, self._path("complete", number), json.dumps(marker._asdict()))
-        if (number + 1) % self._fold_every == 0:
+        if (number + 1) % self._fold_every == 0 or self._buckets_for(size) >= 2 * buckets:
             self._fold(marker)
         return self.read()
 
@@ -153,8 +162,13 @@ class RunningSummary:
     def _fold(self, last: _Generation) -> None:
         versions = self._read_versions(self._version_folders(last)).select(*self._schema.names)
         current = self._as_stored(latest_per_key(versions, self._roles), last.number)
-        write_bucketed(current, self._path("current", last.number), last.buckets, "overwrite", shelved=True)
-        storage.write_document(self._spark, self._path("folded", last.number))
+        folder, buckets = self._path("current", last.number), max(last.buckets, self._buckets_for(last.size))
+        write_bucketed(current, folder, buckets, "overwrite", shelved=True)
+        marker = last._replace(buckets=buckets, size=storage.estimated_bytes(self._read_versions([folder])))
+        storage.write_document(self._spark, self._path("folded", last.number), json.dumps(marker._asdict()))
+
+    def _buckets_for(self, size: int) -> int:
+        return bucket_count(self._spark, size, self._bytes_per_bucket)
 
     def _version_folders(self, last: _Generation) -> list[str]:
         folded = storage.next_number(self._spark, storage.join(self._folder, "folded")) - 1
@@ -175,7 +189,10 @@ class RunningSummary:
         complete = storage.next_number(self._spark, storage.join(self._folder, "complete"))
         if not complete:
             return None
-        return _Generation(**json.loads(storage.read_document(self._spark, self._path("complete", complete - 1))))
+        folded = self._path("folded", complete - 1)
+        said = storage.read_document(self._spark, folded) if storage.exists(self._spark, folded) else ""
+        said = said or storage.read_document(self._spark, self._path("complete", complete - 1))
+        return _Generation(**json.loads(said))
 
     def _path(self, part: str, generation: int) -> str:
         return storage.join(self._folder, part, str(generation))

@@ -25,6 +25,12 @@ SHELF = "_shelf"
 
 _ROWS_PER_SHELF = 1 << 14
 _SHELF_NUMBERS = 1 << 16
+_MOST_BUCKETS = 100_000
+
+
+def bucket_count(spark: SparkSession, size: int, bytes_per_bucket: int) -> int:
+    """Enough buckets for ``size`` bytes and for every core, up to the most that Spark allows."""
+    return min(max(spark.sparkContext.defaultParallelism, size // bytes_per_bucket), _MOST_BUCKETS)
 
 
 def write_bucketed(

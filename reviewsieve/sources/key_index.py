@@ -18,12 +18,11 @@ from pyspark.sql.types import StructType
 
 from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.sources import storage
-from reviewsieve.sources.buckets import KEY, rows_for_keys, write_bucketed
+from reviewsieve.sources.buckets import KEY, bucket_count, rows_for_keys, write_bucketed
 from reviewsieve.sources.changes import FILE_ID, Change, file_id, with_position
 
 _FOLDER = "key_index"
 _TABLE_BYTES_PER_BUCKET = 4 * 1024**3
-_MOST_BUCKETS = 100_000
 _MOST_PARTS = 64
 
 
@@ -54,7 +53,7 @@ class KeyIndex:
     def build(self, change: Change, stored: DataFrame) -> None:
         """Replace the index by one of ``stored``, a scan of all the table's files."""
         size = storage.estimated_bytes(stored)
-        buckets = max(self._spark.sparkContext.defaultParallelism, min(size // _TABLE_BYTES_PER_BUCKET, _MOST_BUCKETS))
+        buckets = bucket_count(self._spark, size, _TABLE_BYTES_PER_BUCKET)
         self._write_part(change, stored, _Version(buckets, [], size))
 
     def add(self, change: Change, written: DataFrame) -> None:
