@@ -93,6 +93,11 @@ def _compact(spark: SparkSession, settings: FeedSettings) -> None:
     maintenance.compact(open_table(spark, settings))
 
 
+def _recluster(spark: SparkSession, settings: FeedSettings) -> None:
+    """sort the days whose files overlap into key ranges again"""
+    maintenance.recluster(open_table(spark, settings))
+
+
 def _index(spark: SparkSession, settings: FeedSettings) -> None:
     """index the table's keys now, rather than in the first merge that needs it"""
     open_table(spark, settings).index_keys()
@@ -113,6 +118,7 @@ JOBS: dict[str, feeds.Job] = {
     "remoderate": _remoderate,
     "repair": _repair,
     "compact": _compact,
+    "recluster": _recluster,
     "index": _index,
 }
 

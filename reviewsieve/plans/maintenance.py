@@ -15,10 +15,10 @@ from reviewsieve.feed import BY_CHARACTERS, DISCARD_REASON, MAX_AGE_YEARS, PARTI
 from reviewsieve.functions.columns import row_hash, total
 from reviewsieve.functions.dates import years_before
 from reviewsieve.operators.moderation import is_kept, moderate
-from reviewsieve.operators.versions import join_on_key, version
-from reviewsieve.plans.merge import rows_with_keys
+from reviewsieve.operators.versions import join_on_key, join_spread, version
+from reviewsieve.plans.merge import rows_with_keys, stored_versions
 from reviewsieve.sources.changes import FILE, POSITION, Change, files_of, in_files, with_position
-from reviewsieve.sources.partitions import Day
+from reviewsieve.sources.partitions import Day, days_of, on_days
 from reviewsieve.sources.storage import Scratch
 from reviewsieve.sources.table import CuratedTable
 from reviewsieve.sources.word_lists import WordList
@@ -26,6 +26,8 @@ from reviewsieve.sources.word_lists import WordList
 # Before compression; review text shrinks to about a third on storage.
 BYTES_PER_FILE = 384 * 1024**2
 
+PUBLISHED_BEFORE = "published_before"
+
 
 def purge_outdated(table: CuratedTable, as_of: date, years: int = MAX_AGE_YEARS) -> None:
     """Move the days beyond the age limit to the discards. Undated rows stay. It takes no Spark job."""
@@ -58,6 +60,56 @@ def repair_duplicate_keys(table: CuratedTable) -> None:
             _add_edits(change, scratch, table, stored, losers.withColumn(DISCARD_REASON, F.lit("duplicate_key")))
 
 
+def take_down(table: CuratedTable, requests: DataFrame, reason: str = "taken_down") -> None:
+    """Move the stored rows of some reviews to the discards. They are found as a merge finds them, by key.
+
+    ``requests`` have the key's columns. One with a time in ``published_before`` spares the rows from that time on, so
+    that a later edit stays; undated rows count as the earliest. Of several requests for a key the widest holds. Null
+    ids match null ids, unknown keys change nothing, and neither does making the same requests again.
+    """
+    key, time = list(table.roles.key), F.col(table.roles.time)
+    limit = F.col(PUBLISHED_BEFORE) if PUBLISHED_BEFORE in requests.columns else F.lit(None).cast("timestamp")
+    with Scratch(table.spark) as scratch, table.change() as change:
+        widest = F.when(F.every(limit.isNotNull()), F.max(limit)).alias("_limit")
+        stored, wanted = table.read_with_positions(), scratch.save(requests.groupBy(*key).agg(widest))
+        found = stored_versions(table, stored, wanted, scratch) if table.exists() else None
+        if found is not None:
+            leaving = join_spread(found, wanted, key, FILE).where(F.coalesce(time < F.col("_limit"), F.lit(True)))
+            discarded = leaving.select(*stored.columns, F.lit(reason).alias(DISCARD_REASON))
+            _add_edits(change, scratch, table, stored, discarded)
+
+
+def key_overlap(table: CuratedTable) -> DataFrame:
+    """Each day's ``row_count`` and ``files``, and its ``overlap``: the most files whose key ranges span one key.
+
+    That is how many files an edit to a few neighbouring keys may rewrite. Every load brings files of its own, so it
+    creeps up from 1. Ranges that only touch, as the files of one much repeated key do, do not overlap.
+    """
+    key = F.struct(*table.roles.key)
+    files = table.read_with_positions().groupBy(PARTITION_DATE, FILE)
+    files = files.agg(F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("size"))
+    ends = files.selectExpr(PARTITION_DATE, "stack(2, lowest, 1, size, highest, -1, 0L) AS (key, opened, size)")
+    spanning = F.sum("opened").over(Window.partitionBy(PARTITION_DATE).orderBy("key"))
+    return ends.withColumn("spanning", spanning).groupBy(PARTITION_DATE).agg(
+        F.sum("size").alias("row_count"),
+        F.count_if(F.col("opened") > 0).alias("files"),
+        F.greatest(F.max("spanning"), F.lit(1)).alias("overlap"),
+    )
+
+
+def recluster(table: CuratedTable, most_overlap: int = 3, bytes_per_file: int = BYTES_PER_FILE) -> set[Day]:
+    """Sort the days whose ``key_overlap`` is too high into files of consecutive keys again, and return them.
+
+    This takes in the full files that ``compact`` leaves alone. Of all other days only the keys are read. The new copy
+    is checked as a compacted one is.
+    """
+    with table.change() as change:
+        days = days_of(key_overlap(table).where(F.col("overlap") > max(most_overlap, 1)), PARTITION_DATE)
+        tangled = _contents(table.read_with_positions().where(on_days(PARTITION_DATE, days)), table)
+        _add_packed(change, table, tangled, bytes_per_file)
+    return days
+
+
 def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Day]:
     """Pack each day's small files into as few as will hold them, by key range, and return the days that changed.
 
@@ -65,26 +117,15 @@ def compact(table: CuratedTable, bytes_per_file: int = BYTES_PER_FILE) -> set[Da
     stay as they are, and those that the listing shows to be large are not even opened. The new copy's row counts and
     checksums are compared with the old files' before any of them is replaced.
     """
-
-    def fullness(content: _Content) -> float:
-        return max(content.size / bytes_per_file, content.rows / table.rows_per_file)
-
     with table.change() as change:
         short = table.listing().where(F.col("length") < bytes_per_file / 8)
         short = short.withColumn("files", F.count("*").over(Window.partitionBy(PARTITION_DATE))).where("files > 1")
-        packed, needed = {}, {}
+        packed, capacity = {}, (table.rows_per_file, bytes_per_file)
         for day, files in _contents(table.read_with_positions().where(in_files(files_of(short))), table).items():
-            small = {name: content for name, content in files.items() if fullness(content) < 0.5}
-            if small and (count := math.ceil(fullness(_together(small)))) < len(small):
-                packed[day], needed[day] = small, count
-        if packed:
-            written = table.rewrite_days(change, needed, [name for files in packed.values() for name in files])
-            before, after = (
-                {day: _together(files) for day, files in days.items()}
-                for days in (packed, _contents(with_position(written), table))
-            )
-            if after != before:
-                raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which stays as it was")
+            small = {name: content for name, content in files.items() if content.fullness(*capacity) < 0.5}
+            if small and math.ceil(_together(small).fullness(*capacity)) < len(small):
+                packed[day] = small
+        _add_packed(change, table, packed, bytes_per_file)
     return set(packed)
 
 
@@ -112,6 +153,20 @@ class _Content(NamedTuple):
     size: int
     checksum: int
 
+    def fullness(self, rows_per_file: int, bytes_per_file: int) -> float:
+        return max(self.rows / rows_per_file, self.size / bytes_per_file)
+
+
+def _add_packed(change: Change, table: CuratedTable, days: dict[Day, dict[str, _Content]], bytes_per_file: int) -> None:
+    """Replace these files of each day by as few as hold their rows, unless the copy's content turns out to differ."""
+    if not days:
+        return
+    before = {day: _together(files) for day, files in days.items()}
+    needed = {day: math.ceil(content.fullness(table.rows_per_file, bytes_per_file)) for day, content in before.items()}
+    written = table.rewrite_days(change, needed, [name for files in days.values() for name in files])
+    if {day: _together(files) for day, files in _contents(with_position(written), table).items()} != before:
+        raise RuntimeError(f"the compacted copy of {table.path} differs from the table, which stays as it was")
+
 
 def _contents(rows: DataFrame, table: CuratedTable) -> dict[Day, dict[str, _Content]]:
     """What each file of each day holds, in measures that add up to the same however the rows are ordered and split."""

@@ -47,7 +47,7 @@ def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: D
     """
     roles, key = table.roles, list(table.roles.key)
     stored = table.read_with_positions()
-    rivals = _stored_versions(table, stored, incoming, scratch) if table.exists() else None
+    rivals = stored_versions(table, stored, incoming, scratch) if table.exists() else None
     if rivals is None:
         table.add(change, incoming)
         return Losers(incoming.limit(0), incoming.select(*table.columns).limit(0))
@@ -130,7 +130,7 @@ def locate(table: CuratedTable, batch: DataFrame) -> DataFrame:
         return scratch.save(join_on_key(keys, days, key, "left").fillna(0, "stored_days"))
 
 
-def _stored_versions(table: CuratedTable, stored: DataFrame, incoming: DataFrame, scratch: Scratch) -> DataFrame | None:
+def stored_versions(table: CuratedTable, stored: DataFrame, incoming: DataFrame, scratch: Scratch) -> DataFrame | None:
     """The ``stored`` rows that have a key of the batch; None if it is known already that there are none."""
     key, index = list(table.roles.key), table.key_index
     if not index.exists():

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewsieve.feed import PARTITION_DATE
+from reviewsieve.feed import PARTITION_DATE, REVIEWS
 from reviewsieve.functions.dates import utc_day
+from reviewsieve.operators.moderation import OFFENSIVE, moderate
 from reviewsieve.operators.restaurant_reports import preview
+from reviewsieve.operators.versions import join_on_key, latest_per_key
 from reviewsieve.plans import maintenance
 from reviewsieve.queries.replay import Replay
 from reviewsieve.queries.tables import (
@@ -14,6 +17,7 @@ from reviewsieve.queries.tables import (
     REVIEW_SCHEMA,
     banned_words,
     load,
+    uploaded_reviews,
     with_column_names,
     with_feed_names,
 )
@@ -52,3 +56,21 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Replay(spark, data_dir).curated_table()
     maintenance.repair_duplicate_keys(table)
     return table.read()
+
+
+def take_down_abusive_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table without the reviews that have since been edited into abuse, and so no longer stand."""
+    table, latest = Replay(spark, data_dir).curated_table(), latest_per_key(uploaded_reviews(spark, data_dir))
+    judged = moderate(latest.where(F.col(REVIEWS.time).isNotNull()), banned_words(spark, data_dir))
+    abusive = judged.where(F.col("verdict") == OFFENSIVE).withColumnRenamed(REVIEWS.time, maintenance.PUBLISHED_BEFORE)
+    maintenance.take_down(table, abusive, "edited_into_abuse")
+    return table.read()
+
+
+def recluster_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows and overlap of files, after the new reviews were appended and the days sorted by key again."""
+    table, key = Replay(spark, data_dir).curated_table(), REVIEWS.key
+    known = table.read().select(*key).distinct()
+    table.append(join_on_key(latest_per_key(uploaded_reviews(spark, data_dir)), known, key, "left_anti"))
+    maintenance.recluster(table, most_overlap=1)
+    return maintenance.key_overlap(table).drop("files")

@@ -1,6 +1,6 @@
 """What the upkeep queries return, in DuckDB SQL."""
 
-from reviewsieve.queries.fragments_sql import KEY, OLDEST_DAY, acceptable, curated, day, latest
+from reviewsieve.queries.fragments_sql import KEY, OLDEST_DAY, acceptable, curated, day, judged, latest, same_key
 
 _ORDER = ", ".join(f"{name} NULLS FIRST" for name in f"{KEY}, published_at, text, rating".split(", "))
 
@@ -13,3 +13,16 @@ PURGE_OUTDATED = curated(f"stored_reviews WHERE published_at IS NULL OR {day()}
 REMODERATE_STORED = curated(acceptable("stored_reviews"))
 
 REPAIR_DUPLICATE_KEYS = curated(latest("stored_reviews"))
+
+TAKE_DOWN_ABUSIVE_EDITS = f"""
+    WITH edit AS (FROM {judged(latest("reviews"))} WHERE rejected AND text <> '' AND published_at IS NOT NULL)
+    {curated("stored_reviews shown")} WHERE NOT EXISTS (
+        FROM edit WHERE {same_key("shown", "edit")} AND coalesce(shown.published_at < edit.published_at, true))"""
+
+RECLUSTER_CURATED_TABLE = f"""
+    SELECT {day()} AS partition_date, count(*) AS row_count, CAST(1 AS BIGINT) AS overlap
+    FROM (
+        SELECT published_at FROM stored_reviews
+        UNION ALL
+        SELECT published_at FROM {latest("reviews")} sent ANTI JOIN stored_reviews known ON {same_key("sent", "known")})
+    GROUP BY partition_date"""

@@ -143,3 +143,52 @@ def test_compaction_packs_the_tiny_files_by_key_and_leaves_the_large_ones(spark,
     packed = [keys for keys in keys_by_file(Path(table.path, "partition_date=2024-03-01")) if keys[0][1] >= 400]
     assert packed[0] + packed[1] == sorted(row[:2] for row in later)
     assert maintenance.compact(table) == set() and data_files(table.path) == compacted
+
+
+def test_reclustering_sorts_only_the_tangled_day_and_makes_its_edits_cheap_again(spark, tmp_path):
+    tangled, tidy = STORED[:1000], STORED[1000:]
+    table = CuratedTable.create(frame(spark, tidy), str(tmp_path), rows_per_file=200)
+    untouched = data_files(table.path)
+    for first in range(0, 1000, 200):
+        table.append(frame(spark, tangled[first : first + 200]))
+    assert_same_rows(maintenance.key_overlap(table), [(DAYS[0].date(), 1000, 5, 5), (DAYS[1].date(), 1000, 5, 1)])
+    assert maintenance.compact(table) == set() == maintenance.recluster(table, most_overlap=5)
+
+    table.index_keys()
+    assert maintenance.recluster(table) == {"2024-03-01"}
+    assert_key_ranges(table)
+    sorted_again = data_files(table.path)
+    assert untouched.items() < sorted_again.items() and maintenance.recluster(table, most_overlap=1) == set()
+
+    edits = [(*row[:2], "edited", *row[3:]) for row in tangled if row[0] == 7]
+    merge_batch(table, frame(spark, edits))
+    assert_same_rows(content(table), edits + [row for row in tangled if row[0] != 7] + tidy)
+    assert len(sorted_again.keys() - data_files(table.path).keys()) == 1
+
+
+def test_the_files_of_one_much_repeated_key_do_not_overlap(spark, tmp_path):
+    rows = [(None, None, "no key", 5.0, None), *[(7, 7, "again", 5.0, None)] * 98, (8, 1, "last", 5.0, None)]
+    table = CuratedTable.create(frame(spark, rows), str(tmp_path), rows_per_file=10)
+    assert_same_rows(maintenance.key_overlap(table), [(None, 100, 10, 1)])
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_a_takedown_rewrites_only_its_files_and_spares_later_edits(spark, tmp_path, indexed):
+    edited, undated, no_id = (1, 1, "edited", 5.0, DAYS[1]), (1, 1, "undated", 5.0, None), (7, None, "?", 5.0, None)
+    rows = [*STORED, edited, undated, no_id, no_id]
+    table = CuratedTable.create(frame(spark, rows), str(tmp_path), rows_per_file=100)
+    if indexed:
+        table.index_keys()
+    before = data_files(table.path)
+    asked = [(1, 1, DAYS[1]), (1, 1, DAYS[0]), (2, 2, DAYS[0]), (3, 3, DAYS[0]), (3, 3, None), (7, None, None)]
+    requests = frame(spark, [*asked, (99, 1, None)], "restaurant_id long, review_id long, published_before timestamp")
+    maintenance.take_down(table, requests)
+    after, gone = data_files(table.path), [STORED[1], undated, STORED[3], no_id, no_id]
+    assert_same_rows(content(table), [row for row in rows if row not in gone])
+    assert len(before.keys() - after.keys()) == 2
+
+    maintenance.take_down(table, requests)
+    assert data_files(table.path) == after
+    maintenance.take_down(table, frame(spark, [edited]), "on_request")
+    expected = [(*row, "taken_down") for row in gone] + [(*edited, "on_request")]
+    assert_same_rows(table.read_discards().drop("partition_date"), expected)
