@@ -1,8 +1,9 @@
 """Repair of conversations with missing, blank, repeated, cut-off or misattributed turns, at the least cost.
 
 The search sees only the initials of each row's role and fault. A conversation is cut into stretches of a fixed number
-of rows, which tasks search on their own; nearly all conversations are one stretch. Of a longer one only the costs of
-its stretches meet in one place. The texts join the result at the end, and only those of the rows that stay.
+of rows, which tasks search on their own. Nearly all conversations are one stretch, and are ordered, diagnosed and
+searched after a single shuffle. Of a longer one only the costs of its stretches meet in one place. The texts join the
+result at the end, and only those of the rows that stay.
 """
 
 from __future__ import annotations
@@ -14,18 +15,22 @@ from functools import lru_cache
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reviewsieve.functions.columns import digest, union_all
+from reviewsieve.functions.columns import any_of, digest, union_all
 from reviewsieve.llm import edit_lattice
 from reviewsieve.llm.edit_lattice import BLANK, DELETE, DUPLICATE, INSERT, KEEP, REROLE, TRUNCATED, Costs, Crossing
 from reviewsieve.llm.frames import Workspace, block_count, with_group_totals, with_range, with_running_total
 
+# So many of the longest conversations are spread over tasks. Any other holds under one in so many of all rows.
+_MOST_SPREAD = 1 << 16
 _ROWS_PER_RANGE = 100_000
+_ORDER = ("turn", "role", "beginning", "content")
 _ORDERED_CHARACTERS = 32
+_CLOSING_MARKS = ".!?"
 _ROWS_AT_ONCE = 1024
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _COUNTS = ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost")
@@ -48,8 +53,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), stretch_rows:
     said = _said(turns)
     workspace = Workspace(turns.sparkSession, "repair")
     with Workspace(turns.sparkSession, "faults") as brief:
-        searched = brief.save(_searched(_stretches(_diagnosed(said, brief), stretch_rows), costs, stretch_rows))
-        edits = workspace.save(_edits(_chosen(searched), costs))
+        edits = workspace.save(_edits(_best_ways(_described(said), costs, stretch_rows, brief), costs))
 
     stays = F.col("edit").isin(KEEP, REROLE)
     texts = said.groupBy("conversation", "content").agg(F.first("text").alias("text"))
@@ -111,13 +115,41 @@ def _said(turns: DataFrame) -> DataFrame:
     return said.toDF("conversation", "turn", "role", "text", "content")
 
 
-def _diagnosed(said: DataFrame, workspace: Workspace) -> DataFrame:
-    """The rows without their texts, each with its ``fault`` and its ``place`` in its conversation."""
-    ending = F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1))
-    flaw = F.when(ending == "", BLANK).when(~ending.isin(".", "!", "?"), TRUNCATED)
-    beginning = F.left("text", F.lit(_ORDERED_CHARACTERS)).alias("beginning")
-    key = F.struct("conversation", "turn", "role", beginning, "content", F.monotonically_increasing_id().alias("row"))
-    rows, counted = workspace.save_and_measure(said.select(key.alias("key"), flaw.alias("flaw")), rows=F.count("*"))
+def _described(said: DataFrame) -> DataFrame:
+    """The rows with the ``beginning`` of each text in its place, and the ``flaw`` that the text has by itself."""
+    text, ending = F.col("text"), F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1))
+    # Trimming walks through the whole text, which the last byte mostly makes needless.
+    sound = F.when(any_of(text.endswith(mark) for mark in _CLOSING_MARKS), None)
+    flaw = sound.when(ending == "", BLANK).when(~ending.isin(*_CLOSING_MARKS), TRUNCATED)
+    return said.withColumns({"beginning": F.left(text, F.lit(_ORDERED_CHARACTERS)), "flaw": flaw}).drop("text")
+
+
+def _best_ways(rows: DataFrame, costs: Costs, stretch_rows: int, workspace: Workspace) -> DataFrame:
+    """Each stretch with its ``rows`` and the ``way`` through it that its conversation's best repair takes."""
+    sizes = rows.groupBy("conversation").count().where(F.col("count") >= stretch_rows)
+    longest = sizes.orderBy(F.desc("count"), "conversation").limit(_MOST_SPREAD).drop("count")
+    longest, counted = workspace.save_and_measure(longest, conversations=F.count("*"))
+    if not counted["conversations"]:
+        stretches = _stretches(_diagnosed(rows), stretch_rows)
+        return _searched(stretches, costs, stretch_rows).withColumn("way", F.col("ways")[0])
+
+    short, long = (rows.join(F.broadcast(longest), "conversation", how) for how in ("left_anti", "left_semi"))
+    parts = (_diagnosed(short), _diagnosed_in_ranges(long, workspace))
+    stretches = union_all(_stretches(part, stretch_rows) for part in parts)
+    return _chosen(workspace.save(_searched(stretches, costs, stretch_rows)))
+
+
+def _diagnosed(rows: DataFrame) -> DataFrame:
+    """Add each row's ``place`` in its conversation, and its ``fault``."""
+    in_order = Window.partitionBy("conversation").orderBy(*_ORDER)
+    placed = rows.withColumn("place", F.row_number().over(in_order).cast("long") - 1)
+    return placed.withColumn("fault", _fault(F.min("place").over(Window.partitionBy("conversation", "content"))))
+
+
+def _diagnosed_in_ranges(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """``_diagnosed`` for conversations that may be too much for one task."""
+    key = F.struct("conversation", *_ORDER, F.monotonically_increasing_id().alias("row"))
+    rows, counted = workspace.save_and_measure(rows.select(key.alias("key"), "flaw"), rows=F.count("*"))
 
     ranged = with_range(rows, "key", "key.row", counted["rows"], block_count(counted["rows"], _ROWS_PER_RANGE))
     ranged = ranged.withColumn("conversation", F.col("key.conversation"))
@@ -125,8 +157,12 @@ def _diagnosed(said: DataFrame, workspace: Workspace) -> DataFrame:
     placed = workspace.save(placed.select("conversation", "place", "key.turn", "key.role", "key.content", "flaw"))
 
     compared = with_group_totals(placed, ["conversation", "content"], ["place"], first=(F.min, "place"))
-    repeats = (F.col("place") > F.col("first")) & ~F.col("flaw").eqNullSafe(BLANK)
-    return compared.withColumn("fault", F.when(repeats, DUPLICATE).otherwise(F.col("flaw")))
+    return compared.withColumn("fault", _fault(F.col("first")))
+
+
+def _fault(first_place: Column) -> Column:
+    repeats = (F.col("place") > first_place) & ~F.col("flaw").eqNullSafe(BLANK)
+    return F.when(repeats, DUPLICATE).otherwise(F.col("flaw"))
 
 
 def _stretches(diagnosed: DataFrame, stretch_rows: int) -> DataFrame:
@@ -158,7 +194,7 @@ def _searched(stretches: DataFrame, costs: Costs, stretch_rows: int) -> DataFram
 
 
 def _chosen(searched: DataFrame) -> DataFrame:
-    """Each stretch with the ``way`` through it that its conversation's best repair takes."""
+    """Of the ``ways`` through each stretch, the ``way`` that fits best with those of its neighbours."""
 
     @F.arrow_udf("array<int>")
     def choices(conversations: pa.Array) -> pa.Array:
@@ -186,7 +222,8 @@ def _edits(chosen: DataFrame, costs: Costs) -> DataFrame:
             F.when(edit != INSERT, F.get("rows", rows_before)).alias("row"),
         )
 
-    steps = chosen.where(audit != "").select("conversation", F.inline(F.transform(F.split(audit, ""), spelled_out)))
+    letters = F.when(audit != "", F.split(audit, ""))
+    steps = chosen.select("conversation", F.inline(F.transform(letters, spelled_out)))
     edit, row = F.col("edit"), F.col("row")
     price = F.when(edit == REROLE, costs.rerole).when(edit == DELETE, costs.delete).when(edit == INSERT, costs.insert)
     penalty = F.when((row["fault"] == TRUNCATED) & (edit != DELETE), costs.truncated)

@@ -13,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reviewsieve.llm import queries
+from reviewsieve.llm import conversation_repair, queries
 from reviewsieve.llm.conversation_repair import repair_conversations, repair_report
 from reviewsieve.llm.edit_lattice import Costs, choose_crossings, crossings
-from tests.helpers import assert_same_rows, frame, read_table, rows_of
+from reviewsieve.llm.frames import Workspace
+from tests.helpers import assert_same_rows, frame, plan_of, read_table, rows_of
 from tests.llm.corpus import CLASHING
 
 
@@ -133,8 +134,11 @@ def test_the_edits_of_one_conversation_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("stretch_rows", [3, 512])
-def test_odd_rows_and_a_conversation_with_a_third_of_all_rows_match_brute_force(spark, stretch_rows):
+@pytest.mark.parametrize("stretch_rows, most_spread", [(3, 1000), (3, 20), (512, 1000), (2048, 1000)])
+def test_odd_rows_and_a_conversation_with_a_third_of_all_rows_match_brute_force(
+    spark, monkeypatch, stretch_rows, most_spread
+):
+    monkeypatch.setattr(conversation_repair, "_MOST_SPREAD", most_spread)
     rng = random.Random(1)
     roles = ["user"] * 6 + ["assistant"] * 6 + ["system", "admin", "User", "😋", "", None]
 
@@ -148,6 +152,14 @@ def test_odd_rows_and_a_conversation_with_a_third_of_all_rows_match_brute_force(
     assert_same_rows(repair_report(edits, spark.range(298, 302)), reports_by_brute_force(rows, {300, 301}))
 
 
+def test_short_conversations_are_searched_once_after_one_shuffle(spark, monkeypatch):
+    plans, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda own, rows: plans.append(plan_of(rows)) or save(own, rows))
+    said = spark.range(40).selectExpr("id div 4 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    repair_conversations(said)
+    assert len(plans) == 2 and plans[1].count("Exchange") == plans[1].count("ArrowEvalPython") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(repair_report(repair_conversations(turns_of(spark, [])))) == []
 
