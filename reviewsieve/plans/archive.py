@@ -59,7 +59,7 @@ def passed_over(spark: SparkSession, settings: FeedSettings, landed_by: float) -
     One that was made after ``landed_by``, in seconds since the epoch, may still be growing, and is not listed.
     """
     landing = storage.absolute(spark, settings.input_path)
-    files = jsonl.FeedFiles.landed(spark, [landing, *jsonl.upload_folders(spark, landing)], settings.file_pattern)
+    files = jsonl.FeedFiles.landed(spark, [landing], settings.file_pattern)
     empty, named_again = [], []
     for uri in set(files.lines_and_uris()[1]):
         _, size, millis = storage.describe(spark, unquote(uri))

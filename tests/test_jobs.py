@@ -218,6 +218,16 @@ def test_arrivals_curate_and_archive_hidden_and_empty_files_with_their_neighbour
     assert {path.name for path in Path(strict.archive_path, "2024-06-01").iterdir()} == set(uploads)
 
 
+def test_arrivals_archive_hidden_files_from_subfolders_under_the_same_paths(spark, settings, tmp_path):
+    archiving = settings.overridden(archive_path=str(tmp_path / "archive"))
+    uploads = {"2024-06-01/eu/_a.jsonl": [review(1, "nested")], "2024-06-01/eu/09/.b.jsonl": []}
+    for name, lines in uploads.items():
+        land(settings, name, *lines)
+    assert_same_rows(tracking.curate_arrivals(spark, archiving).read().select("text"), [("nested",)])
+    assert not any(Path(settings.input_path).rglob("*.jsonl"))
+    assert all(Path(archiving.archive_path, name).is_file() for name in uploads)
+
+
 def test_a_replay_recovers_lines_once_and_never_an_older_version(spark, settings):
     def with_app(line: str, version="1.2") -> str:
         return json.dumps({**json.loads(line), "appVersion": version})
