@@ -36,7 +36,7 @@ def bucket_count(spark: SparkSession, size: int, bytes_per_bucket: int) -> int:
 def write_bucketed(
     rows: DataFrame, folder: str, buckets: int, mode: str = "errorifexists", shelved: bool = False
 ) -> None:
-    """Write ``rows`` as one file per bucket of their ``KEY``. ``shelved`` rows can be fetched by their ``SHELF``."""
+    """Write a file per bucket of ``KEY``. A filter on the key skips pages, or one on ``SHELF`` if it is ``shelved``."""
     rows, options = rows.repartition(buckets, KEY), {"path": _location(rows, folder)}
     if shelved:
         row_group = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_SHELF}")
@@ -44,7 +44,7 @@ def write_bucketed(
         options["parquet.block.row.count.limit"] = str(_ROWS_PER_SHELF)
     writer = rows.write.bucketBy(buckets, KEY).options(**options)
     with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", mode)
+        (writer if shelved else writer.sortBy(KEY)).saveAsTable(name, "parquet", mode)
 
 
 @contextmanager

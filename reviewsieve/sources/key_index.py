@@ -3,6 +3,9 @@
 A table's files never change, so an entry is right for as long as its file is in the table and harmless afterwards.
 A change therefore only adds the keys of its new files, and does so as part of itself, so the index cannot fall behind.
 Once as much has been added as the index was built from, it is due to be built anew without its dead entries.
+
+Each bucket is sorted by key, and a lookup tells the scan where its batch's ids lie. So a batch for a few restaurants,
+or one whose ids are all above the stored ones, reads a few pages of the index rather than all of it.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from reviewsieve.feed import PARTITION_DATE
+from reviewsieve.functions.columns import all_of, any_of
 from reviewsieve.sources import storage
 from reviewsieve.sources.buckets import KEY, bucket_count, rows_for_keys, write_bucketed
 from reviewsieve.sources.changes import FILE_ID, Change, file_id, with_position
@@ -24,6 +28,7 @@ from reviewsieve.sources.changes import FILE_ID, Change, file_id, with_position
 _FOLDER = "key_index"
 _TABLE_BYTES_PER_BUCKET = 4 * 1024**3
 _MOST_PARTS = 64
+_MOST_NAMED_IDS = 64
 
 
 class _Version(NamedTuple):
@@ -41,6 +46,7 @@ class KeyIndex:
         self._spark = spark
         self._folder = storage.join(output, _FOLDER)
         self._key = F.struct(*key.names).alias(KEY)
+        self._ids = [field.name for field in key if isinstance(field.dataType, IntegralType)]
         self._schema = StructType().add(KEY, key).add(PARTITION_DATE, "date").add(FILE_ID, "long")
 
     def exists(self) -> bool:
@@ -67,7 +73,21 @@ class KeyIndex:
         version = self._version()
         folders = [storage.join(self._folder, part) for part in version.parts]
         with rows_for_keys(keys.select(self._key), folders, self._schema, version.buckets) as entries:
-            yield entries.select(f"{KEY}.*", PARTITION_DATE, FILE_ID)
+            yield entries.where(self._near(keys)).select(f"{KEY}.*", PARTITION_DATE, FILE_ID)
+
+    def _near(self, keys: DataFrame) -> Column:
+        """A condition that all ``keys`` meet: the range of each integer id, and the first one's values if few."""
+        if not self._ids:
+            return F.lit(True)
+        spans = keys.agg(*(F.struct(F.min(name), F.max(name), F.count_if(F.isnull(name))) for name in self._ids))
+        conditions, ids = [], [F.col(KEY)[name] for name in self._ids]
+        for id_, (lowest, highest, nulls) in zip(ids, spans.first()):
+            conditions.append(id_.between(lowest, highest) | (id_.isNull() & F.lit(nulls > 0)))
+        named = keys.select(self._ids[0]).distinct().take(_MOST_NAMED_IDS + 1)
+        if 0 < len(named) <= _MOST_NAMED_IDS:
+            # Parquet would judge a long IN list by its two ends alone.
+            conditions.append(any_of(ids[0].eqNullSafe(value) for (value,) in named))
+        return all_of(conditions)
 
     def _write_part(self, change: Change, rows: DataFrame, version: _Version) -> None:
         part = storage.unique_name("part")

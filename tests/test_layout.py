@@ -82,6 +82,26 @@ def test_a_lookup_does_not_shuffle_the_stored_keys_and_an_insert_opens_no_stored
     assert_same_rows(locate(table, newcomers), [(7, 5000, 1, date(2024, 3, 1), date(2024, 3, 1))])
 
 
+def test_a_lookup_reads_only_the_pages_of_the_index_near_its_keys(spark, tmp_path):
+    rows = spark.range(960_000).selectExpr("id % 1000", "id", "''", "5D", "timestamp_seconds(0)")
+    table = CuratedTable.create(rows.toDF(*frame(spark, []).columns), str(tmp_path))
+    table.index_keys()
+
+    def found_and_read(*keys: tuple) -> tuple[int, int]:
+        asked = frame(spark, keys, "restaurant_id long, review_id long")
+        with storage.session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+            with table.key_index.places(asked) as places:
+                found = len(places.collect())
+                scan = places._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return found, scan.metrics().apply("numOutputRows").value()
+
+    found, read = found_and_read((3, 3), (3, 4), (990, 959_990), (None, None))
+    assert found == 2 and 0 < read < 960_000 * 0.4
+    assert found_and_read(*((restaurant, 10**6) for restaurant in range(1000))) == (0, 0)
+    assert found_and_read(*((restaurant, restaurant) for restaurant in range(1000)))[0] == 1000
+    assert found_and_read()[0] == 0
+
+
 def test_a_table_much_larger_than_the_batch_gets_an_index(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", 0)
     table = CuratedTable.create(frame(spark, STORED), str(tmp_path), rows_per_file=50)
