@@ -66,11 +66,24 @@ def literal_table(spark: SparkSession, records: Sequence[dict], schema: str) ->
     )
 
 
-def filter_by_id(docs: DataFrame, ids: DataFrame, id_column: str, how: str) -> DataFrame:
-    """The ``left_semi`` or ``left_anti`` join of documents to a one-column frame of ids; null matches null."""
-    listed = ids.toDF("id")
+def filter_by_id(docs: DataFrame, ids: DataFrame, id_column: str, how: str, crowded_above: int = 10_000) -> DataFrame:
+    """The ``left_semi`` or ``left_anti`` join of documents to a one-column frame of ids; null matches null.
+
+    The rows of an id that more than ``crowded_above`` share are decided where they lie, by a broadcast of the
+    ``MOST_BLOCKS`` commonest such ids. Any other id holds under one in so many of all rows, and is joined as usual.
+    """
+
+    def joined(rows: DataFrame, listed: DataFrame, kind: str) -> DataFrame:
+        return rows.join(listed.toDF("id"), F.col("row_id").eqNullSafe(F.col("id")), kind)
+
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("row_id"))
-    return keyed.join(listed, F.col("row_id").eqNullSafe(F.col("id")), how).select("row.*")
+    sizes = keyed.groupBy("row_id").count().where(F.col("count") > crowded_above)
+    crowds = sizes.orderBy(F.desc("count"), "row_id").limit(MOST_BLOCKS).drop("count")
+    crowds, counted = Workspace(docs.sparkSession, "crowds").save_and_measure(crowds, ids=F.count("*"))
+    if not counted["ids"]:
+        return joined(keyed, ids, how).select("row.*")
+    in_crowds = joined(keyed, F.broadcast(joined(crowds, ids, how)), "left_semi")
+    return joined(joined(keyed, F.broadcast(crowds), "left_anti"), ids, how).union(in_crowds).select("row.*")
 
 
 def block_count(rows: int, rows_per_block: int, fewest: int = FEWEST_BLOCKS) -> int:
