@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.functions.columns import all_of, any_of
@@ -29,6 +29,7 @@ _FOLDER = "key_index"
 _TABLE_BYTES_PER_BUCKET = 4 * 1024**3
 _MOST_PARTS = 64
 _MOST_NAMED_IDS = 64
+_MOST_ID_BYTES = 256
 
 
 class _Version(NamedTuple):
@@ -46,7 +47,7 @@ class KeyIndex:
         self._spark = spark
         self._folder = storage.join(output, _FOLDER)
         self._key = F.struct(*key.names).alias(KEY)
-        self._ids = [field.name for field in key if isinstance(field.dataType, IntegralType)]
+        self._ids = [field.name for field in key if isinstance(field.dataType, IntegralType | StringType)]
         self._schema = StructType().add(KEY, key).add(PARTITION_DATE, "date").add(FILE_ID, "long")
 
     def exists(self) -> bool:
@@ -76,14 +77,15 @@ class KeyIndex:
             yield entries.where(self._near(keys)).select(f"{KEY}.*", PARTITION_DATE, FILE_ID)
 
     def _near(self, keys: DataFrame) -> Column:
-        """A condition that all ``keys`` meet: the range of each integer id, and the first one's values if few."""
+        """A condition that all ``keys`` meet: the range of each id, and the first one's values if they are few."""
         if not self._ids:
             return F.lit(True)
-        spans = keys.agg(*(F.struct(F.min(name), F.max(name), F.count_if(F.isnull(name))) for name in self._ids))
-        conditions, ids = [], [F.col(KEY)[name] for name in self._ids]
-        for id_, (lowest, highest, nulls) in zip(ids, spans.first()):
-            conditions.append(id_.between(lowest, highest) | (id_.isNull() & F.lit(nulls > 0)))
-        named = keys.select(self._ids[0]).distinct().take(_MOST_NAMED_IDS + 1)
+        spans = keys.agg(*map(_span, self._ids)).first()
+        conditions, ids = [F.lit(True)], [F.col(KEY)[name] for name in self._ids]
+        for id_, span in zip(ids, spans):
+            if span:
+                conditions.append(id_.between(span.lowest, span.highest) | (id_.isNull() & F.lit(span.nulls > 0)))
+        named = keys.select(self._ids[0]).distinct().take(_MOST_NAMED_IDS + 1) if spans[0] else []
         if 0 < len(named) <= _MOST_NAMED_IDS:
             # Parquet would judge a long IN list by its two ends alone.
             conditions.append(any_of(ids[0].eqNullSafe(value) for (value,) in named))
@@ -103,3 +105,11 @@ class KeyIndex:
         number = self._next_number() - 1
         latest = storage.join(self._folder, "versions", str(number))
         return _Version(**json.loads(storage.read_document(self._spark, latest))) if number >= 0 else None
+
+
+def _span(name: str) -> Column:
+    """An aggregate of an id's range. It is null if a value is too long for a plan, or would not reach one unchanged."""
+    text = F.col(name).cast("string")
+    unfit = ~F.is_valid_utf8(text) | (F.octet_length(text) > _MOST_ID_BYTES)
+    nulls = F.count_if(F.isnull(name)).alias("nulls")
+    return F.when(F.count_if(unfit) == 0, F.struct(F.min(name).alias("lowest"), F.max(name).alias("highest"), nulls))

@@ -43,6 +43,14 @@ def index_parts(table) -> list[str]:
     return json.loads(max(versions, key=lambda path: int(path.name)).read_text())["parts"]
 
 
+def entries_found_and_read(table, asked) -> tuple[int, int]:
+    with storage.session_defaults(table.spark, {"spark.sql.adaptive.enabled": "false"}):
+        with table.key_index.places(asked) as places:
+            found = len(places.collect())
+            scan = places._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return found, scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize("whole_days_up_to", [0, partitions.WHOLE_DAYS_UP_TO], ids=["by range", "by day"])
 def test_edits_to_a_few_restaurants_rewrite_only_their_files(spark, tmp_path, monkeypatch, whole_days_up_to):
     monkeypatch.setattr(partitions, "WHOLE_DAYS_UP_TO", whole_days_up_to)
@@ -88,12 +96,7 @@ def test_a_lookup_reads_only_the_pages_of_the_index_near_its_keys(spark, tmp_pat
     table.index_keys()
 
     def found_and_read(*keys: tuple) -> tuple[int, int]:
-        asked = frame(spark, keys, "restaurant_id long, review_id long")
-        with storage.session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
-            with table.key_index.places(asked) as places:
-                found = len(places.collect())
-                scan = places._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return found, scan.metrics().apply("numOutputRows").value()
+        return entries_found_and_read(table, frame(spark, keys, "restaurant_id long, review_id long"))
 
     found, read = found_and_read((3, 3), (3, 4), (990, 959_990), (None, None))
     assert found == 2 and 0 < read < 960_000 * 0.4
@@ -102,6 +105,22 @@ def test_a_lookup_reads_only_the_pages_of_the_index_near_its_keys(spark, tmp_pat
     assert found_and_read()[0] == 0
 
 
+def test_a_lookup_of_string_ids_skips_pages_too_and_finds_ids_that_no_plan_can_name(spark, tmp_path):
+    # The last two ids are odd on purpose: one is no valid UTF-8, and one is very long.
+    code = "CASE id WHEN 0 THEN '😋' WHEN 1 THEN string(X'FF') WHEN 2 THEN repeat('d', 999) ELSE 'd' || id % 1000 END"
+    rows = spark.range(480_000).selectExpr(code, "string(id)", "''", "5D", "timestamp_seconds(0)")
+    table = CuratedTable.create(rows.toDF(*frame(spark, []).columns), str(tmp_path))
+    table.index_keys()
+
+    def found_and_read(*numbers: int) -> tuple[int, int]:
+        asked = frame(spark, zip(numbers), "id long").selectExpr(code, "string(id)")
+        return entries_found_and_read(table, asked.toDF(*table.roles.key))
+
+    found, read = found_and_read(500, 1500)
+    assert found == 2 and 0 < read < 480_000 * 0.4
+    assert [found_and_read(500, odd)[0] for odd in range(3)] == [2, 2, 2]
+
+
 def test_a_table_much_larger_than_the_batch_gets_an_index(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", 0)
     table = CuratedTable.create(frame(spark, STORED), str(tmp_path), rows_per_file=50)
