@@ -83,7 +83,8 @@ def _all_at_once(table: CuratedTable, settings: FeedSettings, dates: Sequence[da
     arrived = staged.where(passed()).select(*table.columns, run.alias(_RUN))
 
     with storage.Scratch(spark) as scratch, table.change() as change:
-        versions = scratch.save(latest_per_key(arrived, replace(roles, key=(*roles.key, _RUN))))
+        admitted, _ = table.split_taken_down(latest_per_key(arrived, replace(roles, key=(*roles.key, _RUN))))
+        versions = scratch.save(admitted)
         stored = table.read(with_length=True).withColumn(_RUN, F.lit(-1))
         records = as_records(_summaries([stored, versions], dates, settings.max_age_years, roles))
         _publish(records, settings, dates, scratch.path("summaries"))

@@ -15,6 +15,7 @@ from reviewsieve.feed import BY_CHARACTERS, DISCARD_REASON, MAX_AGE_YEARS, PARTI
 from reviewsieve.functions.columns import row_hash, total
 from reviewsieve.functions.dates import years_before
 from reviewsieve.operators.moderation import is_kept, moderate
+from reviewsieve.operators.takedowns import is_covered, limits_of
 from reviewsieve.operators.versions import join_on_key, join_spread, version
 from reviewsieve.plans.merge import rows_with_keys, stored_versions
 from reviewsieve.sources.changes import FILE, POSITION, Change, files_of, in_files, with_position
@@ -26,8 +27,6 @@ from reviewsieve.sources.word_lists import WordList
 # Before compression; review text shrinks to about a third on storage.
 BYTES_PER_FILE = 384 * 1024**2
 
-PUBLISHED_BEFORE = "published_before"
-
 
 def purge_outdated(table: CuratedTable, as_of: date, years: int = MAX_AGE_YEARS) -> None:
     """Move the days beyond the age limit to the discards. Undated rows stay. It takes no Spark job."""
@@ -61,20 +60,17 @@ def repair_duplicate_keys(table: CuratedTable) -> None:
 
 
 def take_down(table: CuratedTable, requests: DataFrame, reason: str = "taken_down") -> None:
-    """Move the stored rows of some reviews to the discards. They are found as a merge finds them, by key.
+    """Move the stored rows that ``requests`` cover to the discards. They are found as a merge finds them, by key.
 
-    ``requests`` have the key's columns. One with a time in ``published_before`` spares the rows from that time on, so
-    that a later edit stays; undated rows count as the earliest. Of several requests for a key the widest holds. Null
-    ids match null ids, unknown keys change nothing, and neither does making the same requests again.
+    The table remembers the requests, and no later merge admits a version that they cover. Without that, the next
+    look-back window or repeated upload would bring the reviews back. Making the same requests again changes no row.
     """
-    key, time = list(table.roles.key), F.col(table.roles.time)
-    limit = F.col(PUBLISHED_BEFORE) if PUBLISHED_BEFORE in requests.columns else F.lit(None).cast("timestamp")
     with Scratch(table.spark) as scratch, table.change() as change:
-        widest = F.when(F.every(limit.isNotNull()), F.max(limit)).alias("_limit")
-        stored, wanted = table.read_with_positions(), scratch.save(requests.groupBy(*key).agg(widest))
-        found = stored_versions(table, stored, wanted, scratch) if table.exists() else None
+        stored, limits = table.read_with_positions(), scratch.save(limits_of(requests, table.key_schema))
+        table.keep_out(change, limits)
+        found = stored_versions(table, stored, limits, scratch) if table.exists() else None
         if found is not None:
-            leaving = join_spread(found, wanted, key, FILE).where(F.coalesce(time < F.col("_limit"), F.lit(True)))
+            leaving = join_spread(found, limits, table.roles.key, FILE).where(is_covered(table.roles))
             discarded = leaving.select(*stored.columns, F.lit(reason).alias(DISCARD_REASON))
             _add_edits(change, scratch, table, stored, discarded)
 

@@ -22,7 +22,7 @@ INDEX_BELOW_SHARE = 1 / 8
 
 
 class Losers(NamedTuple):
-    """The incoming rows that a merge ``refused`` because a stored row stays, and the stored rows it ``displaced``."""
+    """The incoming rows that a merge ``refused``, for a stored row or a takedown, and the rows it ``displaced``."""
 
     refused: DataFrame
     displaced: DataFrame
@@ -31,8 +31,8 @@ class Losers(NamedTuple):
 def merge_batch(table: CuratedTable, batch: DataFrame, rule: MergeRule = MergeRule.INCOMING) -> None:
     """Give every key of ``batch`` exactly one row in the table, on whatever day its stored rows lie.
 
-    The batch's latest version of each key takes part. Keys outside the batch keep all their rows. The table is
-    created if need be. Merging the same batch again, or an empty one, rewrites nothing.
+    The batch's latest version of each key takes part, unless it was taken down. Keys outside the batch keep all their
+    rows. The table is created if need be. Merging the same batch again, or an empty one, rewrites nothing.
     """
     latest = latest_per_key(batch.select(*table.columns), table.roles)
     with Scratch(table.spark) as scratch, table.change() as change:
@@ -46,11 +46,11 @@ def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: D
     key index to find those, so that its keys are not shuffled and a batch of new reviews opens none of its files.
     """
     roles, key = table.roles, list(table.roles.key)
-    stored = table.read_with_positions()
+    stored, (incoming, taken_down) = table.read_with_positions(), table.split_taken_down(incoming)
     rivals = stored_versions(table, stored, incoming, scratch) if table.exists() else None
     if rivals is None:
         table.add(change, incoming)
-        return Losers(incoming.limit(0), incoming.select(*table.columns).limit(0))
+        return Losers(taken_down, incoming.select(*table.columns).limit(0))
 
     # One verdict per key and file: how many rows the key has there, and which of them, if any, stays.
     values, best, stays = version(table.columns, roles), F.col("_best"), F.col("_stays")
@@ -73,7 +73,7 @@ def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: D
         for how in ("left_anti", "left_semi")
     )
     table.add(change, remaining.union(join_on_key(incoming, standing, key, "left_anti").select(*table.columns)))
-    return Losers(join_on_key(incoming, standing, key, "left_semi"), displaced)
+    return Losers(join_on_key(incoming, standing, key, "left_semi").union(taken_down), displaced)
 
 
 def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
@@ -85,7 +85,8 @@ def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
     """
     roles, key = table.roles, list(table.roles.key)
     with Scratch(table.spark) as scratch, table.change() as change:
-        incoming = scratch.save(latest_per_key(batch.select(*table.columns), roles))
+        admitted, _ = table.split_taken_down(latest_per_key(batch.select(*table.columns), roles))
+        incoming = scratch.save(admitted)
         bounds = day_range(incoming, roles).select(F.unix_date("first_day"), F.unix_date("last_day")).first()
         first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)
         stored = table.read_with_positions().where(F.col(PARTITION_DATE).between(first, last))

@@ -15,6 +15,7 @@ from reviewsieve.feed import MAX_AGE_YEARS, REVIEWS, Roles
 from reviewsieve.functions.columns import no_rows, row_hash, union_all
 from reviewsieve.functions.dates import years_before
 from reviewsieve.operators.summary import FIGURES, figures_of
+from reviewsieve.operators.takedowns import LIMIT, limits_of
 from reviewsieve.operators.tallies import histograms, share_of, tallied, tallies_of
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources import storage
@@ -24,6 +25,9 @@ from reviewsieve.sources.partitions import using_every_core
 # On storage, texts included. One task scans the narrow columns of a bucket in every refresh.
 BYTES_PER_BUCKET = 1024**3
 
+# False in the version that stands for a takedown. As the last column, it makes that version lose every tie.
+_SHOWN = "_shown"
+
 
 class _Generation(NamedTuple):
     """What the marker of a complete refresh or fold says. ``size`` is the bytes of all versions that are in use."""
@@ -51,6 +55,9 @@ class RunningSummary:
     Their texts are read only from the row groups in which a different version ties in time. New shares are added to
     their entities' histograms, replaced ones are withdrawn, and days beyond the age limit drop out. All other entities
     are carried over. A generation counts once its marker is written; a refresh that stops before that is made again.
+
+    A takedown is stored as a version at the time of its limit that has no share. So it withdraws the version that it
+    replaces, outranks those that it covers whenever they arrive, and gives way to a later edit.
     """
 
     def __init__(
@@ -65,19 +72,23 @@ class RunningSummary:
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType([*schema]).add(_SHOWN, "boolean")
         self._years = years
         self._roles = roles
         self._fold_every = fold_every
         self._bytes_per_bucket = bytes_per_bucket
         self._key = F.struct(*roles.key).alias(KEY)
 
-    def refresh(self, changes: DataFrame, as_of: date) -> DataFrame:
-        """Apply new and edited reviews, move to the processing day ``as_of``, and return the summary.
+    def refresh(self, changes: DataFrame, as_of: date, takedowns: DataFrame | None = None) -> DataFrame:
+        """Apply new and edited reviews and requests for ``takedowns``, move on to ``as_of``, and return the summary.
 
-        Versions that are not later than the current one change nothing, so a batch can be applied twice.
+        Versions that are not later than the current one change nothing, so a batch can be applied twice. The result
+        does not depend on whether a takedown comes before, with or after the versions that it covers.
         """
-        last, incoming = self._last(), latest_per_key(changes.select(*self._schema.names), self._roles)
+        arriving = changes.withColumn(_SHOWN, F.lit(True)).select(*self._schema.names)
+        if takedowns is not None:
+            arriving = union_all([arriving, self._hiding(takedowns)], allow_missing=True)
+        last, incoming = self._last(), latest_per_key(arriving, self._roles)
         if last and as_of < date.fromisoformat(last.as_of):
             raise ValueError(f"the summary has moved past {as_of} and no longer holds that day's oldest reviews")
         number, buckets, size = (last.number + 1, last.buckets, last.size) if last else (0, self._buckets_for(0), 0)
@@ -110,6 +121,13 @@ class RunningSummary:
         last = self._last()
         return last and date.fromisoformat(last.as_of)
 
+    def _hiding(self, requests: DataFrame) -> DataFrame:
+        key, time = self._roles.key, self._roles.time
+        if time in key:
+            raise ValueError(f"takedowns need {time} to order the versions of a key, but it is part of the key")
+        limits = limits_of(requests, StructType([self._schema[name] for name in key]))
+        return limits.withColumnRenamed(LIMIT, time).withColumn(_SHOWN, F.lit(False))
+
     def _advancing(self, incoming: DataFrame, last: _Generation, scratch: storage.Scratch) -> DataFrame:
         """The incoming versions that are later than their key's current one, as they are stored."""
         time, folders = self._roles.time, self._version_folders(last)
@@ -155,7 +173,7 @@ class RunningSummary:
             self._key,
             F.lit(generation).alias("generation"),
             row_hash(*self._schema.names).alias("digest"),
-            share.alias("share"),
+            F.when(F.col(_SHOWN), share).alias("share"),
             (F.when(F.lit(False), share) if replaced is None else replaced).alias("replaced"),
         )
 

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from reviewsieve.feed import PARTITION_DATE, REVIEWS
 from reviewsieve.functions.dates import utc_day
-from reviewsieve.operators.moderation import OFFENSIVE, moderate
+from reviewsieve.operators.matching import MergeRule
+from reviewsieve.operators.moderation import OFFENSIVE, mask_and_filter, moderate
 from reviewsieve.operators.restaurant_reports import preview
+from reviewsieve.operators.takedowns import PUBLISHED_BEFORE
 from reviewsieve.operators.versions import join_on_key, latest_per_key
 from reviewsieve.plans import maintenance
+from reviewsieve.plans.merge import merge_batch
+from reviewsieve.plans.running_summary import RunningSummary
 from reviewsieve.queries.replay import Replay
 from reviewsieve.queries.tables import (
     PROCESSING_DAY,
@@ -60,13 +64,30 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_down_abusive_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table without the reviews that have since been edited into abuse, and so no longer stand."""
-    table, latest = Replay(spark, data_dir).curated_table(), latest_per_key(uploaded_reviews(spark, data_dir))
-    judged = moderate(latest.where(F.col(REVIEWS.time).isNotNull()), banned_words(spark, data_dir))
-    abusive = judged.where(F.col("verdict") == OFFENSIVE).withColumnRenamed(REVIEWS.time, maintenance.PUBLISHED_BEFORE)
-    maintenance.take_down(table, abusive, "edited_into_abuse")
+    table = Replay(spark, data_dir).curated_table()
+    maintenance.take_down(table, _abusive_edits(spark, data_dir), "edited_into_abuse")
+    return table.read()
+
+
+def reload_after_takedowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That table after all acceptable uploads were merged into it: the earlier versions of those reviews stay out."""
+    table = Replay(spark, data_dir).curated_table()
+    maintenance.take_down(table, _abusive_edits(spark, data_dir), "edited_into_abuse")
+    acceptable = mask_and_filter(uploaded_reviews(spark, data_dir), banned_words(spark, data_dir))
+    merge_batch(table, acceptable, MergeRule.LATEST)
     return table.read()
 
 
+def summary_after_takedowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running summary after the acceptable uploads were added and the reviews edited into abuse were withdrawn."""
+    replay = Replay(spark, data_dir)
+    stored = replay.table("stored_reviews")
+    summary = RunningSummary(spark, replay.output, stored.schema)
+    summary.refresh(stored, PROCESSING_DAY)
+    acceptable = mask_and_filter(uploaded_reviews(spark, data_dir), banned_words(spark, data_dir))
+    return summary.refresh(acceptable, PROCESSING_DAY, _abusive_edits(spark, data_dir))
+
+
 def recluster_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows and overlap of files, after the new reviews were appended and the days sorted by key again."""
     table, key = Replay(spark, data_dir).curated_table(), REVIEWS.key
@@ -74,3 +95,10 @@ def recluster_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(join_on_key(latest_per_key(uploaded_reviews(spark, data_dir)), known, key, "left_anti"))
     maintenance.recluster(table, most_overlap=1)
     return maintenance.key_overlap(table).drop("files")
+
+
+def _abusive_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each review whose latest upload is abusive, the request to take down its versions before that one."""
+    latest = latest_per_key(uploaded_reviews(spark, data_dir)).where(F.col(REVIEWS.time).isNotNull())
+    abusive = moderate(latest, banned_words(spark, data_dir)).where(F.col("verdict") == OFFENSIVE)
+    return abusive.select(*REVIEWS.key, F.col(REVIEWS.time).alias(PUBLISHED_BEFORE))

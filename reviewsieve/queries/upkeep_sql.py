@@ -1,6 +1,16 @@
 """What the upkeep queries return, in DuckDB SQL."""
 
-from reviewsieve.queries.fragments_sql import KEY, OLDEST_DAY, acceptable, curated, day, judged, latest, same_key
+from reviewsieve.queries.fragments_sql import (
+    KEY,
+    OLDEST_DAY,
+    acceptable,
+    curated,
+    day,
+    judged,
+    latest,
+    same_key,
+    summary,
+)
 
 _ORDER = ", ".join(f"{name} NULLS FIRST" for name in f"{KEY}, published_at, text, rating".split(", "))
 
@@ -14,10 +24,24 @@ REMODERATE_STORED = curated(acceptable("stored_reviews"))
 
 REPAIR_DUPLICATE_KEYS = curated(latest("stored_reviews"))
 
-TAKE_DOWN_ABUSIVE_EDITS = f"""
-    WITH edit AS (FROM {judged(latest("reviews"))} WHERE rejected AND text <> '' AND published_at IS NOT NULL)
-    {curated("stored_reviews shown")} WHERE NOT EXISTS (
-        FROM edit WHERE {same_key("shown", "edit")} AND coalesce(shown.published_at < edit.published_at, true))"""
+_ABUSIVE_EDITS = f"(FROM {judged(latest('reviews'))} WHERE rejected AND text <> '' AND published_at IS NOT NULL)"
+
+_STANDS = f"""NOT EXISTS (
+    FROM edit WHERE {same_key("shown", "edit")} AND coalesce(shown.published_at < edit.published_at, true))"""
+
+TAKE_DOWN_ABUSIVE_EDITS = f"WITH edit AS {_ABUSIVE_EDITS} {curated('stored_reviews shown')} WHERE {_STANDS}"
+
+_WITH_STANDING = f"""
+    WITH edit AS {_ABUSIVE_EDITS},
+    kept AS (FROM stored_reviews shown WHERE {_STANDS}),
+    admitted AS (FROM {acceptable("reviews")} shown WHERE {_STANDS})"""
+
+RELOAD_AFTER_TAKEDOWNS = f"""{_WITH_STANDING},
+    rivals AS (FROM kept SEMI JOIN admitted ON {same_key("kept", "admitted")} UNION ALL FROM admitted),
+    merged AS (FROM kept ANTI JOIN admitted ON {same_key("kept", "admitted")} UNION ALL FROM {latest("rivals")})
+    {curated("merged")}"""
+
+SUMMARY_AFTER_TAKEDOWNS = f"{_WITH_STANDING} {summary(latest('(FROM kept UNION ALL FROM admitted)'))}"
 
 RECLUSTER_CURATED_TABLE = f"""
     SELECT {day()} AS partition_date, count(*) AS row_count, CAST(1 AS BIGINT) AS overlap

@@ -14,6 +14,8 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from reviewsieve.feed import DISCARD_REASON, PARTITION_DATE, REVIEWS, TEXT_LENGTH, Roles
 from reviewsieve.functions.columns import no_rows
 from reviewsieve.functions.dates import utc_day
+from reviewsieve.operators.takedowns import LIMIT, split_covered
+from reviewsieve.operators.versions import join_on_key
 from reviewsieve.sources import catalog, changes, storage
 from reviewsieve.sources.changes import Change
 from reviewsieve.sources.key_index import KeyIndex
@@ -22,7 +24,7 @@ from reviewsieve.sources.partitions import Day, dealt_into_files, on_days, write
 # An edit rewrites its whole file. Smaller files make merges cheaper and listings longer.
 ROWS_PER_FILE = 1_000_000
 
-_CURATED, _DISCARDED, _PURGED = "curated", "discarded", "purged"
+_CURATED, _DISCARDED, _PURGED, _TAKEDOWNS = "curated", "discarded", "purged", "takedowns"
 
 
 class UnfinishedRewrite(RuntimeError):
@@ -71,10 +73,13 @@ class CuratedTable:
         table._write(rows, table.path)
         return table
 
+    @cached_property
+    def key_schema(self) -> StructType:
+        return StructType([self._schema[name] for name in self.roles.key])
+
     @cached_property
     def key_index(self) -> KeyIndex:
-        key = StructType([self._schema[name] for name in self.roles.key])
-        return KeyIndex(self.spark, self.output, key)
+        return KeyIndex(self.spark, self.output, self.key_schema)
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -141,7 +146,7 @@ class CuratedTable:
         return Change(self.spark, self.output).then(self.register)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the keys that are already there."""
+        """Add rows without looking at the keys that are already there, or at those that were taken down."""
         with self.change() as change:
             self.add(change, rows)
 
@@ -155,6 +160,18 @@ class CuratedTable:
         folder = change.path(_DISCARDED, "rows", root=self.discard_root)
         rows.select(*self._schema.names, DISCARD_REASON).write.parquet(folder)
 
+    def keep_out(self, change: Change, limits: DataFrame) -> None:
+        """Store the limits of a takedown with its change, unless as wide a one is stored for their key already."""
+        known = self._limits().withColumnRenamed(LIMIT, "_known")
+        wider = join_on_key(limits, known, self.roles.key, "left_anti", F.col(LIMIT) <= F.col("_known"))
+        wider.write.parquet(change.path(_TAKEDOWNS))
+
+    def split_taken_down(self, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The versions, few per key, that may enter the table, and those that an earlier takedown keeps out."""
+        if not storage.exists(self.spark, storage.join(self.output, _TAKEDOWNS)):
+            return versions, versions.limit(0)
+        return split_covered(versions, self._limits(), self.roles)
+
     def rewrite_days(
         self, change: Change, files_per_day: Mapping[Day, int], files: Collection[str] | None = None
     ) -> DataFrame:
@@ -200,6 +217,10 @@ class CuratedTable:
         day = F.regexp_extract("path", f"/{PARTITION_DATE}=([^/]+)/[^/]+$", 1).try_cast("date").alias(PARTITION_DATE)
         return listing.select(F.col("_metadata.file_path").alias(changes.FILE), "length", day)
 
+    def _limits(self) -> DataFrame:
+        schema = StructType([*self.key_schema]).add(LIMIT, "timestamp")
+        return storage.read_folder(self.spark, storage.join(self.output, _TAKEDOWNS), schema)
+
     def _index_new_files(self, change: Change) -> None:
         if self.key_index.exists() and storage.names_in(self.spark, change.path(_CURATED)):
             self.key_index.add(change, storage.read_folder(self.spark, change.path(_CURATED), self._schema))
