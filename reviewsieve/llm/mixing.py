@@ -3,6 +3,9 @@
 Each source has a weight that changes over training time. The integral of that schedule is its share of the words,
 and its running integral says how many of them are due by when. Inverting it gives each drawn document its moment,
 and sorting by the moments gives the training order. No step gathers a source, or all sources, in one place.
+
+A source is read in the order of a hash, so each range of the training order takes one stretch of hashes from it. A
+document can therefore find its ranges by itself, and its text is shuffled once, straight to where it is sorted.
 """
 
 from __future__ import annotations
@@ -14,11 +17,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewsieve.functions.columns import with_computed
-from reviewsieve.llm.frames import Workspace, block_count, row_key, salted_join, with_range, with_running_total
+from reviewsieve.functions.columns import total, union_all, with_computed
+from reviewsieve.llm.frames import (
+    Workspace,
+    block_count,
+    row_key,
+    salted_join,
+    with_count_up_to,
+    with_range,
+    with_running_total,
+)
 
 WORD = r"[^\x20\x09-\x0D]+"
 _ROWS_PER_BLOCK = 100_000
+_WORDS_PER_RANGE = 1 << 21
+# What the stretches take in a broadcast: each of them, each epoch of a source, and all together at most.
+_STRETCH_BYTES, _EPOCH_BYTES, _MOST_BROADCAST_BYTES = 20, 128, 64 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -29,21 +43,42 @@ class Mix:
     source's ``target`` in words, and ``copies``, the number of times that the row is drawn. ``draws`` has a row per
     draw: ``key``, ``doc_id``, ``source``, ``size``, ``epoch`` from 0, ``time`` from 0 to 1, and ``position``, the
     number of words before it in training order. Both also have ``offset``, which tells repeated rows apart.
+    ``key`` and ``source`` are taken from an input row, and its ``place`` in its source's order from the key.
     """
 
     documents: DataFrame
     draws: DataFrame
     key: Column
+    source: Column
+    place: Column
 
-    def arrange(self, docs: DataFrame) -> DataFrame:
+    def arrange(self, docs: DataFrame, words_per_range: int = _WORDS_PER_RANGE) -> DataFrame:
         """The planned ``docs`` with their own columns, once per draw, range-sorted into training order.
 
-        Of rows that agree in id, text and source, one stands for all, and always the same one.
+        Of rows that agree in id, text and source, one stands for all, and always the same one. If the stretches are
+        too many to broadcast, or one repeated row fills several, the texts meet their draws in a shuffle of their own.
+        The result is the same.
         """
-        rows = docs.select(self.key.alias("key"), F.struct("*").alias("row"))
-        rows = rows.groupBy("key").agg(F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-        drawn = rows.join(self.draws.select("key", "position"), "key")
-        return drawn.repartitionByRange("position").sortWithinPartitions("position", "key").select("row.*")
+        spark, (words,) = docs.sparkSession, self.documents.agg(total(F.col("size") * F.col("copies"))).first()
+        workspace = Workspace(spark, "order")
+        ranges = block_count(words, words_per_range, spark.sparkContext.defaultParallelism)
+        range_ = F.expr(f"int(position div {words // ranges + 1})").alias("range")
+        draws = workspace.save(self.draws.select("key", _origin("source"), "epoch", "position", range_))
+        stretches, measured = workspace.save_and_measure(
+            _stretches(draws.withColumn("place", self.place)), size=total("bytes"), tangled=F.count_if("tangled")
+        )
+
+        rows = docs.select(self.key.alias("key"), _origin(self.source), F.struct("*").alias("row"))
+        wanted, content = draws.select("range", "key", "position"), F.xxhash64(F.col("row").cast("string"))
+        if measured["size"] > _MOST_BROADCAST_BYTES or measured["tangled"]:
+            rows = rows.groupBy("key").agg(F.max_by("row", content).alias("row"))
+            drawn = rows.join(wanted, "key").repartitionById(ranges, "range")
+        else:
+            sent = _with_ranges(rows.withColumn("place", self.place), stretches, ranges).withColumn("content", content)
+            met = union_all([sent, wanted], allow_missing=True).repartitionById(ranges, "range")
+            texts_first = Window.partitionBy("range", "key").orderBy(F.desc_nulls_last("content"))
+            drawn = met.withColumn("row", F.first("row").over(texts_first)).where(F.col("position").isNotNull())
+        return drawn.sortWithinPartitions("position", "key").select("row.*")
 
 
 def with_position(written: DataFrame) -> DataFrame:
@@ -117,7 +152,9 @@ def plan_mix(
     blocks = block_count(measured["rows"], _ROWS_PER_BLOCK)
     targets = _targets(workspace.save(_sources(sized, schedules)), share * measured["words"], most_epochs)
 
-    lots = sized.withColumn("lot", F.xxhash64(F.lit(seed), "key")).withColumn("block", F.pmod("lot", F.lit(blocks)))
+    lot = F.xxhash64(F.lit(seed), "key")
+    block = F.pmod(lot, F.lit(blocks))
+    lots = sized.withColumns({"lot": lot, "block": block})
     queued = salted_join(lots, targets, ["group"], ["key"])
     queued = with_running_total(queued, "offset", F.col("size"), ["group"], "block", ["lot", "key"], counted=lots)
     queued = workspace.save(queued.withColumn("copies", _copies(most_epochs)))
@@ -129,9 +166,38 @@ def plan_mix(
         queued.select(*columns, "source_size", "target", "copies"),
         draws.select(*columns, "epoch", "time", "position"),
         key,
+        F.col(source_column),
+        F.shiftleft(block, 47) + F.shiftright(lot, 17),
     )
 
 
+def _origin(source: Column | str) -> Column:
+    return F.xxhash64(source).alias("origin")
+
+
+def _stretches(draws: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` place that each range takes from an epoch of a source.
+
+    Unless a stretch is ``tangled`` with the one before it, the two share one place at most, and no third one has it.
+    """
+    stretches = draws.groupBy("origin", "epoch", "range")
+    stretches = stretches.agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    before = F.lag(F.struct("first", "last")).over(Window.partitionBy("origin", "epoch").orderBy("range"))
+    tangled = (before["first"] >= F.col("first")) | (before["last"] > F.col("first"))
+    size = _STRETCH_BYTES + F.when(before.isNull(), _EPOCH_BYTES).otherwise(0)
+    return stretches.withColumns({"tangled": tangled, "bytes": size})
+
+
+def _with_ranges(rows: DataFrame, stretches: DataFrame, ranges: int) -> DataFrame:
+    """Each ``key`` and ``row`` once for every stretch that holds its place, with that stretch's ``range``."""
+    listed = F.sort_array(F.collect_list(F.struct("range", "first", "last")))
+    epochs = stretches.groupBy("origin", "epoch").agg(*(listed[n].alias(f"{n}s") for n in ("range", "first", "last")))
+    found = with_count_up_to(rows.join(F.broadcast(epochs), "origin"), "begun", "firsts", "place", ranges)
+    nearest = (F.col("begun") - back for back in (1, 2))
+    holding = F.array(*(F.when(F.get("lasts", at) >= F.col("place"), F.get("ranges", at)) for at in nearest))
+    return found.select(F.explode(holding).alias("range"), "key", "row").where(F.col("range").isNotNull())
+
+
 def _sources(sized: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each source's size and schedule, with the running integral of the schedule at its knots as ``demand``."""
     given = F.transform("schedule", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))

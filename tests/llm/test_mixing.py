@@ -6,9 +6,9 @@ from itertools import accumulate, product
 import numpy as np
 import pytest
 
-from reviewsieve.llm import queries
+from reviewsieve.llm import mixing, queries
 from reviewsieve.llm.mixing import plan_mix, schedules_in_turn, with_position
-from tests.helpers import assert_same_rows, frame, read_table, rows_of
+from tests.helpers import assert_same_rows, frame, plan_of, read_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii
 
 
@@ -76,6 +76,30 @@ def test_sources_are_read_as_their_schedules_demand(spark):
         assert sum(time < 0.4 for time in times[source]) == pytest.approx(750 * due, abs=1)
 
 
+def arranged_in_planned_order(spark, rows: list[tuple]) -> str:
+    """Hold the rows, arranged over many ranges, against the draws by position, and return the plan."""
+    docs = documents(spark, rows)
+    mix = plan_mix(docs, frame(spark, [("a", [9.0, 1.0]), (None, [0.0, 2.0])], "source string, schedule array<double>"))
+    planned = sorted(rows_of(mix.draws.select("position", "key", "doc_id")))
+    arranged = mix.arrange(docs, words_per_range=200)
+    assert [row[0] for row in rows_of(arranged)] == [doc_id for *_, doc_id in planned]
+    return plan_of(arranged.select("*"))
+
+
+def test_texts_are_shuffled_once_also_where_twins_lie_in_two_ranges(spark):
+    rows = [(n, "word " * (n % 5), "a" if n % 3 == 0 else None) for n in range(900)]
+    rows = [row for row in rows if row[2]] * 2 + [row for row in rows if not row[2]]
+    plan = arranged_in_planned_order(spark, rows)
+    assert "max_by" not in plan and plan.partition("Union")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("copies, room", [(600, 2**30), (0, 0)], ids=["a much repeated row", "too many stretches"])
+def test_the_order_is_the_same_where_texts_cannot_find_their_ranges(spark, monkeypatch, copies, room):
+    monkeypatch.setattr(mixing, "_MOST_BROADCAST_BYTES", room)
+    rows = [(n, "word " * (n % 5), "a" if n % 3 == 0 else None) for n in range(900)] + [(-1, "again", "a")] * copies
+    assert "max_by" in arranged_in_planned_order(spark, rows)
+
+
 def test_positions_follow_the_files_although_spark_reads_the_largest_first(spark, tmp_path):
     spark.range(300, numPartitions=3).where("id % 100 < id / 4").write.parquet(str(tmp_path / "sorted"))
     positioned = with_position(spark.read.parquet(str(tmp_path / "sorted")))
