@@ -108,6 +108,8 @@ def find_overlaps(
     )
     known = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, filter_bits))
     probes = workspace.save(_seeds(docs, id_column, text_column, rule, measured["lengths"], known))
+    # The seeds of documents grow with the corpus, and take many times more room in a broadcast than in their file.
+    probes = probes.hint("merge")
 
     rare = items.where(~is_common).select("seed", *(F.col(name).alias(f"item_{name}") for name in probes.columns[1:]))
     windows = _verified_windows(salted_join(probes, rare, ["seed"], ["id", "place"]), rule)

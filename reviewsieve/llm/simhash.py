@@ -25,6 +25,8 @@ from reviewsieve.llm.words import cuts, positions_in_runs
 
 BITS = 64
 SEED = 42
+# Ids take many times more room in a broadcast than in the file by which the planner sizes them.
+MOST_BROADCAST_IDS = 500_000
 _WORDS_AT_ONCE = 1 << 16
 
 
@@ -141,7 +143,8 @@ def group_fingerprints(prints: DataFrame, ring: Ring = Ring(), tile: int = 512)
 def drop_near_copies(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Of each group the document with the smallest id, with all its columns and as often as it is listed."""
     ids = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    ids = Workspace(docs.sparkSession, "representatives").save(ids)
+    ids, counted = Workspace(docs.sparkSession, "representatives").save_and_measure(ids, ids=F.count("*"))
+    ids = ids if counted["ids"] <= MOST_BROADCAST_IDS else ids.hint("merge")
     return filter_by_id(docs, ids, id_column, "left_semi")
 
 
@@ -151,7 +154,9 @@ def _links(nodes: DataFrame, ring: Ring, tile: int) -> DataFrame:
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks))
     keyed = nodes.select("fingerprint", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-    members = salted_join(keyed, shared, ["key"], ["fingerprint"]).withColumn("slices", F.ceil(F.col("count") / tile))
+    # The planner sizes exploded rows like the file that they come from, and would gather all keys for a broadcast.
+    members = salted_join(keyed.hint("merge"), shared, ["key"], ["fingerprint"])
+    members = members.withColumn("slices", F.ceil(F.col("count") / tile))
 
     own, other = F.pmod(F.xxhash64("fingerprint"), "slices"), F.col("other")
     tiles = (
