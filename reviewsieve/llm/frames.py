@@ -111,13 +111,14 @@ def with_group_totals(
 ) -> DataFrame:
     """Give each row the ``F.sum``, ``F.min`` or ``F.max`` of a value over all rows of its key.
 
-    Unlike a window over the key, this never gathers a key's rows in one task. ``rows`` are read twice.
+    Unlike a window over the key, this never gathers a key's rows in one task. ``rows`` are read twice. There may be as
+    many totals as rows, so neither are broadcast.
     """
     salted = _salted(rows, spread_by)
     partial = salted.groupBy(*keys, "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     whole_key = Window.partitionBy(*keys)
     complete = partial.withColumns({name: merge(name).over(whole_key) for name, (merge, _) in totals.items()})
-    return salted.join(complete, [*keys, "_salt"]).drop("_salt")
+    return salted.join(complete.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def with_running_total(

@@ -127,16 +127,17 @@ def group_fingerprints(prints: DataFrame, ring: Ring = Ring(), tile: int = 512)
 
     Equal fingerprints are one node, however many documents have them. A key shared by more than ``tile`` nodes is
     cut into slices, and each pair of slices is searched on its own, so that no link is lost and no task is large.
+    Both sides of every join grow with the corpus, so none is broadcast.
     """
     workspace = Workspace(prints.sparkSession, "simhash")
     prints = workspace.save(prints.select("doc_id", "fingerprint"))
     nodes = workspace.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     roots = smallest_reachable(_links(nodes.select("fingerprint"), ring, tile), workspace)
 
-    rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     rooted = workspace.save(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     named = with_group_totals(rooted, ["root"], ["fingerprint"], component_id=(F.min, "doc_id"))
-    grouped = salted_join(prints, named.select("fingerprint", "component_id"), ["fingerprint"], ["doc_id"])
+    grouped = salted_join(prints.hint("merge"), named.select("fingerprint", "component_id"), ["fingerprint"], ["doc_id"])
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
