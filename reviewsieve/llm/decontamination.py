@@ -6,7 +6,8 @@ words around each hit are compared.
 
 A prompt that many items share would pair each of them with every document that holds it. Around such seeds the
 windows themselves are joined instead, under every mask that ignores as many words as may be replaced. Items that agree
-under a mask are one class there, so a document meets each class once, however many items it has.
+under a mask are one class there, and classes of the same items are one team. A document meets each team once, however
+many items it has, and only the finished spans are handed out to the items.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ def find_overlaps(
     their 64-bit hashes. Null and empty texts and empty tables have no overlaps, and a very long text is searched to
     its end. Rows that share an id count as one document. Further columns are ignored.
 
-    Wording that the benchmark has more than ``most_sharers`` times is found just the same, but is put down only to
-    the smallest id among the items that have it.
+    Every item that a document overlaps is named. Wording that the benchmark has more than ``most_sharers`` times is
+    searched once for all the items that have it, which changes the cost and no result.
 
     Only seeds that pass a Bloom filter of the benchmark's seeds are shuffled. It has ``2 ** filter_bits`` bits
     whatever the benchmark's size; a fuller filter lets more seeds through and changes no result.
@@ -114,7 +115,7 @@ def find_overlaps(
     rare = items.where(~is_common).select("seed", *(F.col(name).alias(f"item_{name}") for name in probes.columns[1:]))
     windows = _verified_windows(salted_join(probes, rare, ["seed"], ["id", "place"]), rule)
     if measured["common"]:
-        windows = windows.union(_common_windows(probes, items.where(is_common), measured["lengths"], rule))
+        windows = windows.union(_common_spans(probes, items.where(is_common), measured["lengths"], rule, workspace))
     return merged_spans(windows.withColumnRenamed("id", "doc_id"), ["doc_id", "item_id"])
 
 
@@ -230,13 +231,22 @@ def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     return overlapping.select("id", "item_id", start.alias("start"), (start + length).alias("stop")).distinct()
 
 
-def _common_windows(probes: DataFrame, common: DataFrame, lengths: list[int], rule: OverlapRule) -> DataFrame:
-    """What ``_verified_windows`` would find around the ``common`` seeds, with one item standing for each class."""
+def _common_spans(
+    probes: DataFrame, common: DataFrame, lengths: list[int], rule: OverlapRule, workspace: Workspace
+) -> DataFrame:
+    """For each document and item, spans that cover what ``_verified_windows`` would find around ``common`` seeds."""
     own_length = F.array(F.least("words", F.lit(rule.window)))
-    classes = _masked_windows(common, own_length, rule).groupBy("masked").agg(F.min("id").alias("item_id"))
+    members = _masked_windows(common, own_length, rule).select("masked", F.col("id").alias("item_id"))
+    members = workspace.save(members.distinct())
+    team = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("item_id"))).alias("team")
+    classes = workspace.save(members.groupBy("masked").agg(team))
+    one_class_each = classes.groupBy("team").agg(F.min("masked").alias("masked"))
+    teams = salted_join(members, one_class_each, ["masked"], ["item_id"]).select("team", "item_id")
+
     hits = salted_join(probes, common.select("seed").distinct(), ["seed"], ["id", "place"])
     matched = salted_join(_masked_windows(hits, F.lit(lengths), rule), classes, ["masked"], ["id"])
-    return matched.select("id", "item_id", "start", "stop").distinct()
+    spans = workspace.save(merged_spans(matched.select("id", "team", "start", "stop").distinct(), ["id", "team"]))
+    return salted_join(spans.hint("merge"), teams, ["team"], ["id"]).select("id", "item_id", "start", "stop")
 
 
 def _masked_windows(seeds: DataFrame, lengths: Column, rule: OverlapRule) -> DataFrame:

@@ -85,9 +85,19 @@ def test_a_prompt_that_all_items_share_is_found_without_pairing_every_item_with_
     def covered(overlaps: list[tuple]) -> set[tuple]:
         return {(doc_id, item_id, at) for doc_id, item_id, start, stop in overlaps for at in range(start, stop)}
 
-    assert covered(found) <= covered(expected) and (20, 77, 24) in covered(found)
+    assert covered(found) == covered(expected) and (20, 77, 24) in covered(found)
     assert {place[::2] for place in covered(found)} == {place[::2] for place in covered(expected)}
-    assert len(found) < 2 * len(rows) < len(expected) / 50
+    assert 2 * len(rows) < len(expected) / 50
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("most_sharers", [0, 32])
+def test_the_report_names_every_item_of_a_shared_prompt_and_the_whole_length_of_a_quote(spark, most_sharers):
+    prompt = prose(1, 20)
+    items = [(n, f"{prompt} {prose(n + 10, 10)}") for n in range(40)]
+    docs = documents(spark, [(1, items[39][1]), (2, prompt), (3, prose(1, 10))])
+    report = contamination_report(docs, find_overlaps(docs, benchmark(spark, items), most_sharers=most_sharers))
+    assert_same_rows(report, [(1, True, list(range(40)), 30), (2, True, list(range(40)), 20), (3, False, [], 0)])
 
 
 def test_odd_rows_are_reported_and_filtered_with_all_their_columns(spark):
