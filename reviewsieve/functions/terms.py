@@ -108,9 +108,13 @@ class Matcher:
             lambda pattern: F.regexp_extract_all(text, F.concat(F.lit(r"(?s)(.*?)(?:"), pattern, F.lit(r"|\z)")), 1)
         )
 
+    def with_hits(self, words: Column) -> Column:
+        """Those of a text's words that contain a term. A case may read the whole text, so it is chosen just once."""
+        return self._search(lambda pattern: F.filter(words, lambda word: F.regexp_instr(word, pattern) > 0))
+
     def offending_words(self, text: Column, hits: Column) -> Column:
         """How many words contain a term, given the text's ``hits``."""
-        word_by_word = F.size(F.filter(F.regexp_extract_all(text, F.lit(r"\S+"), 0), self.has_hit))
+        word_by_word = F.size(self.with_hits(F.regexp_extract_all(text, F.lit(r"\S+"), 0)))
         rests_of_words = self._search(lambda pattern: F.regexp_count(text, F.concat(pattern, F.lit(r"\S*"))))
         spans_words = F.array_join(hits, "").rlike(r"\s")
         return F.when(spans_words, word_by_word).when(F.size(hits) > 1, rests_of_words).otherwise(F.size(hits))

@@ -211,7 +211,7 @@ def embedded_terms(rows: DataFrame, word_list: WordList, roles: Roles = REVIEWS)
     """
     body, per_row = F.col(roles.text), F.col("once_per_row")
     rows, matcher = word_list.matcher(rows.select(roles.text, roles.rating), roles.text)
-    struck_words = F.filter(F.regexp_extract_all(body, F.lit(r"\p{L}+"), 0), matcher.has_hit)
+    struck_words = matcher.with_hits(F.regexp_extract_all(body, F.lit(r"\p{L}+"), 0))
     uses = explode_uses(rows.where(matcher.has_hit(body)), F.transform(struck_words, lower_case), "word")
     words = uses.groupBy("word").agg(
         F.count_if(~per_row).alias("occurrences"),

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from reviewsieve.feed import BY_WORDS
+from reviewsieve.operators.moderation import moderate
+from reviewsieve.operators.moderation_reports import embedded_terms
 from reviewsieve.operators.versions import version_history
 from reviewsieve.plans.summarise import summary_records
 from reviewsieve.queries import moderation, quality, summaries, versions
@@ -17,7 +21,7 @@ from reviewsieve.queries.tables import load
 from reviewsieve.queries.versions_sql import REVIEW_VERSION_HISTORY
 from reviewsieve.sources import storage
 from reviewsieve.sources.table import CuratedTable
-from tests.helpers import assert_matches_sql, at, frame, plan_of, rows_of
+from tests.helpers import assert_matches_sql, at, frame, plan_of, rows_of, word_list
 
 
 def shuffles(plan: str) -> int:
@@ -51,6 +55,15 @@ def test_a_filter_on_the_verdict_does_not_repeat_the_search_or_the_parse(spark,
         assert filters and not any(re.search("regexp_extract_all|parseJson", line) for line in filters)
 
 
+def test_a_long_text_is_not_read_again_for_each_of_its_words(spark):
+    # The text and its insults are made up. Once per word would be 100 billion characters, which takes minutes.
+    rows = frame(spark, [(1, 1, "so bad " + "fine grotto " * 100_000, 8.0, None)])
+    words, started = word_list(spark, "grot", "so bad"), time.monotonic()
+    assert rows_of(embedded_terms(rows, words)) == [("grotto", "grot", 100_000, 1, 8.0)]
+    assert rows_of(moderate(rows, words, BY_WORDS).select("offending_words")) == [(100_000,)]
+    assert time.monotonic() - started < 60
+
+
 def test_the_summary_reads_neither_old_days_nor_texts_and_shuffles_once(spark, tmp_path):
     table = CuratedTable.create(frame(spark, [(1, 1, "a", 5.0, at("2024-06-01"))]), str(tmp_path))
     plan = plan_of(summary_records(table, date(2024, 7, 1)))
