@@ -66,7 +66,8 @@ class WordList:
         ``form`` is the column of ``terms()`` whose case the text is in.
         """
         asked = rows.withColumn("gram", F.explode(grams_of(F.col(text), self.term_lengths)))
-        return asked.join(gram_index(self.terms().select(form)), "gram").drop("gram")
+        # The planner sizes exploded rows like the file that they come from, and would gather them for a broadcast.
+        return asked.join(gram_index(self.terms().select(form)).hint("shuffle_hash"), "gram").drop("gram")
 
     def matcher(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
         """A matcher for the column ``text``, and the rows to use it on, which may have gained a helper column."""
@@ -88,20 +89,41 @@ class WordList:
     def _join_terms(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
         """Give each row a pattern of just the terms that occur in its text, of which there are few.
 
-        The copies of a text are spread by a salt of their other columns, so a very common text meets no single task.
+        A term without white space lies within one word, so each distinct word is searched once, for all texts. Only
+        phrases are looked for in whole texts. The copies of a text are spread by a salt of their other columns, so a
+        very common text meets no single task.
         """
         text_id, pattern = storage.unique_name("text"), storage.unique_name("pattern")
         salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(_SALTS)).alias("salt")
         rows = rows.withColumn(text_id, F.struct(digest(text).alias("digest"), salt))
-        texts = rows.groupBy(F.col(text_id)["digest"].alias("digest")).agg(fold_case(F.first(text)).alias("folded"))
-        possible = self.candidates(texts, "folded").groupBy("digest").agg(F.collect_list("term").alias("terms"))
-        present = F.filter("terms", lambda term: F.contains("folded", term))
-        verified = with_computed(texts.join(possible, "digest"), present=present).where(F.size("present") > 0)
-        patterns = verified.select("digest", alternation(F.col("present")).alias(pattern))
-        salted = rows.select(text_id).distinct().join(patterns, F.col(text_id)["digest"] == F.col("digest"))
-        joined = rows.join(salted.drop("digest"), text_id, "left").drop(text_id)
+        texts = rows.select(text_id, F.col(text).alias("text"))
+        single, phrases = self._single_words_and_phrases
+
+        used = texts.select(text_id, F.explode(F.split("text", r"\s")).alias("key"))
+        vocabulary = used.select("key").distinct().withColumn("folded", fold_case("key"))
+        # Once the planner knows how few words hold a term, it need not shuffle all the others.
+        found = used.join(storage.Scratch(rows.sparkSession).save(single._terms_in(vocabulary)), "key")
+        if phrases.term_lengths:
+            key = F.col(text_id)["digest"].alias("key")
+            whole = texts.groupBy(key).agg(fold_case(F.first("text")).alias("folded"))
+            found = found.union(texts.select(key, text_id).distinct().join(phrases._terms_in(whole), "key"))
+        terms = found.select(text_id, F.explode("terms").alias("term"))
+        patterns = terms.groupBy(text_id).agg(alternation(F.collect_set("term")).alias(pattern))
+        joined = rows.join(patterns, text_id, "left").drop(text_id)
         return joined, Matcher(F.coalesce(pattern, F.lit(MATCHES_NOTHING)))
 
+    @cached_property
+    def _single_words_and_phrases(self) -> tuple[WordList, WordList]:
+        is_phrase = F.col("line").rlike(r"\s")
+        return WordList(self.entries().where(~is_phrase)), WordList(self.entries().where(is_phrase))
+
+    def _terms_in(self, passages: DataFrame) -> DataFrame:
+        """The ``key`` of each ``folded`` passage that holds any terms, and these ``terms``."""
+        possible = self.candidates(passages, "folded").groupBy("key").agg(F.collect_list("term").alias("possible"))
+        present = F.filter("possible", lambda term: F.contains("folded", term))
+        verified = with_computed(passages.join(possible.hint("merge"), "key"), terms=present)
+        return verified.where(F.size("terms") > 0).select("key", "terms")
+
 
 def _fetch(entries: DataFrame, most_characters: int) -> list[Row] | None:
     """The rows of a list, unless its distinct lines are longer than this together. The usual list takes one job."""

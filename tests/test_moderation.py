@@ -144,3 +144,16 @@ def test_a_joined_list_of_many_lengths_masks_like_brute_force_from_one_gram_per_
     assert len(joined.term_lengths) == 60
     assert rows.where(F.size(grams_of(F.col("text"), joined.term_lengths)) > F.length("text")).isEmpty()
     assert gram_index(joined.terms().select("folded")).where("gram = 'common'").isEmpty()
+
+
+@pytest.mark.parametrize("phrases", [[], ["so bad", "y\tso"]], ids=["words", "phrases"])
+def test_a_joined_list_cuts_each_distinct_word_into_grams_once_and_whole_texts_only_for_phrases(
+    spark, monkeypatch, phrases
+):
+    terms, asked, candidates = ["grot", "grotty", "a.b", *phrases], [], WordList.candidates
+    monkeypatch.setattr(WordList, "candidates", lambda *call: asked.append(call[1].count()) or candidates(*call))
+    words = ["GROTTY", "grotto,", "(a.b)", "so", "bad", "fine\xa0grot"]
+    values = [f"{a}\t{b} {c}\n{d}" for a in words for b in words for c in words for d in words[:2]]
+    judged = judge(spark, values * 2, word_list(spark, *terms, max_inline_characters=0))
+    assert_same_rows(judged, [(text, bf.masked(text, terms)) for text in values * 2])
+    assert asked == [len(words), *[len(values)] * bool(phrases)]
