@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewsieve.feed import PARTITION_DATE
 from reviewsieve.functions.columns import differs
 from reviewsieve.operators.matching import MergeRule, day_range, surviving_version
+from reviewsieve.operators.sifting import split_by_keys
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources.changes import FILE, FILE_ID, POSITION, Change, file_id, has_file_id, in_files
 from reviewsieve.sources.storage import Scratch, estimated_bytes
@@ -60,20 +61,19 @@ def add_merge(change: Change, scratch: Scratch, table: CuratedTable, incoming: D
     held = held.withColumn("_leads", best == F.max(best).over(Window.partitionBy(*key)))
     paired = join_on_key(held.select("*", "_best.*"), incoming.select(*key, values.alias("incoming")), key)
     wins = F.col("_leads") & ~differs(surviving_version(rule, roles), "stored")
+    loses = stays.isNull() | (F.col("_rows") > 1)
     verdicts, measured = scratch.save_and_measure(
         paired.select(*key, FILE, "_rows", F.when(wins, F.col(POSITION)).alias("_stays")),
-        losing=F.collect_set(F.when(stays.isNull() | (F.col("_rows") > 1), F.col(FILE))),
+        losing=F.collect_set(F.when(loses, F.col(FILE))),
     )
 
     change.retire(measured["losing"])
     retired = stored.where(in_files(measured["losing"])).select("*", file_id())
-    by_file, standing = verdicts.select(*key, file_id(), stays), verdicts.where(stays.isNotNull()).select(*key)
-    remaining, displaced = (
-        join_on_key(retired, by_file, [*key, FILE_ID], how, differs(POSITION, stays)).select(*table.columns)
-        for how in ("left_anti", "left_semi")
-    )
-    table.add(change, remaining.union(join_on_key(incoming, standing, key, "left_anti").select(*table.columns)))
-    return Losers(join_on_key(incoming, standing, key, "left_semi").union(taken_down), displaced)
+    by_file, standing = verdicts.where(loses).select(*key, file_id(), stays), verdicts.where(stays.isNotNull())
+    displaced, remaining = split_by_keys(retired, by_file, [*key, FILE_ID], scratch, differs(POSITION, stays))
+    refused, admitted = split_by_keys(incoming, standing.select(*key), key, scratch)
+    table.add(change, remaining.select(*table.columns).union(admitted.select(*table.columns)))
+    return Losers(refused.union(taken_down), displaced.select(*table.columns))
 
 
 def merge_within_day_range(table: CuratedTable, batch: DataFrame) -> None:
@@ -137,7 +137,7 @@ def stored_versions(table: CuratedTable, stored: DataFrame, incoming: DataFrame,
     if not index.exists():
         size = estimated_bytes(stored.select(*table.columns))
         if size < SMALL_TABLE_BYTES:
-            return join_on_key(stored, incoming.select(*key), key, "left_semi")
+            return split_by_keys(stored, incoming.select(*key), key, scratch)[0]
         if size * INDEX_BELOW_SHARE < estimated_bytes(incoming):
             return _rows_at(stored, _scan_for_places(stored, incoming, key), scratch)
     if index.needs_building():
@@ -156,4 +156,4 @@ def _rows_at(stored: DataFrame, places: DataFrame, scratch: Scratch) -> DataFram
     if not measured["files"]:
         return None
     holding = stored.where(has_file_id(measured["files"])).select("*", file_id())
-    return join_on_key(holding, places, places.columns, "left_semi").drop(FILE_ID)
+    return split_by_keys(holding, places, places.columns, scratch)[0].drop(FILE_ID)

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reviewsieve.operators import sifting
 from reviewsieve.operators.matching import MergeRule
 from reviewsieve.plans import maintenance, merge
 from reviewsieve.plans.merge import locate, merge_batch
@@ -65,6 +66,24 @@ def test_edits_to_a_few_restaurants_rewrite_only_their_files(spark, tmp_path, mo
     assert all({7, 31} & {restaurant for restaurant, _ in keys} for keys in replaced)
 
 
+@pytest.mark.parametrize("cells", [1, sifting.FILTER_CELLS], ids=["full filter", "sparse filter"])
+@pytest.mark.parametrize("small_table_bytes", [0, merge.SMALL_TABLE_BYTES], ids=["by file", "whole"])
+def test_a_merge_joins_only_the_rows_that_its_batch_may_touch(spark, tmp_path, monkeypatch, cells, small_table_bytes):
+    monkeypatch.setattr(sifting, "SIFT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(sifting, "FILTER_CELLS", cells)
+    monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", small_table_bytes)
+    joined, join = [], sifting.join_on_key
+    monkeypatch.setattr(sifting, "join_on_key", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+
+    twice, unnamed = (7, 7, "stored", 5.0, DAYS[0]), [(None, 7, "stored", 5.0, None), (7, None, "stored", 5.0, None)]
+    table = CuratedTable.create(frame(spark, [*STORED, twice, *unnamed]), str(tmp_path))
+    newer = [(8, 8, "edited", 1.0, DAYS[1]), (None, 7, "edited", 1.0, DAYS[0]), (9, 5000, "new", 1.0, DAYS[0])]
+    batch = [*newer, twice, (1, 1001, "stale", 1.0, DAYS[0]), *STORED[100:300]]
+    merge_batch(table, frame(spark, batch), MergeRule.LATEST)
+    assert_same_rows(content(table), [*STORED[:8], *STORED[9:], unnamed[1], *newer])
+    assert max(joined) > 1000 if cells == 1 else max(joined) < 250
+
+
 def test_a_key_that_fills_a_day_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitions, "WHOLE_DAYS_UP_TO", 0)
     copies = spark.range(4000, numPartitions=8).selectExpr("7L", "7L", "md5(string(id))", "5D", "timestamp_seconds(0)")
