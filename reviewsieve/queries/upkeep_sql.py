@@ -24,10 +24,12 @@ REMODERATE_STORED = curated(acceptable("stored_reviews"))
 
 REPAIR_DUPLICATE_KEYS = curated(latest("stored_reviews"))
 
-_ABUSIVE_EDITS = f"(FROM {judged(latest('reviews'))} WHERE rejected AND text <> '' AND published_at IS NOT NULL)"
+_ABUSIVE_EDITS = f"""(
+    SELECT restaurant_id, review_id, published_at AS published_before
+    FROM {judged(latest("reviews"))} WHERE rejected AND text <> '' AND published_at IS NOT NULL)"""
 
 _STANDS = f"""NOT EXISTS (
-    FROM edit WHERE {same_key("shown", "edit")} AND coalesce(shown.published_at < edit.published_at, true))"""
+    FROM edit WHERE {same_key("shown", "edit")} AND coalesce(shown.published_at < edit.published_before, true))"""
 
 TAKE_DOWN_ABUSIVE_EDITS = f"WITH edit AS {_ABUSIVE_EDITS} {curated('stored_reviews shown')} WHERE {_STANDS}"
 
