@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from reviewsieve.functions.columns import any_of, with_computed
 
@@ -22,7 +25,7 @@ LEAP_SECOND_DAYS = [
 ]
 
 GAP = r"[ \t\r\n]*+"
-STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+STRING = r'"(?:(?>[^"\\\x00-\x1f]+)|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 KEY = rf"{STRING}{GAP}:{GAP}"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # What may stand between two commas: the containers that open, a value with nothing inside, and those that close.
@@ -31,6 +34,14 @@ _ITEM = rf"{_OPENING}(?>{STRING}|{_NUMBER}|true|false|null|\[{GAP}\]|\{{{GAP}\}}
 _ITEMS = rf"\A{GAP}{_ITEM}(?:,{GAP}(?:{KEY})?+{_ITEM})*+\z"
 _MARKS_AT_ONCE = 1024
 
+# The spellings of each type that Spark's JSON reader and casts take for exactly what a variant would give.
+_PLAIN_VALUES = {
+    LongType(): r"(?:0|-?[1-9]\d{0,17}+)",
+    DoubleType(): r"(?:0|-?[1-9]\d{0,14}+)(?:\.\d{1,15}+)?+",
+    StringType(): STRING,
+    TimestampType(): r'"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d{1,9}+)?+(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"',
+}
+
 # How the names that Spark gives to variant types begin, for each JSON type.
 _VARIANT_TYPE_PREFIXES = {
     "string": ["STRING"],
@@ -97,6 +108,26 @@ def _hollowed(line: str) -> str:
     return f"CASE WHEN {is_object} THEN '{{' || {members} || '}}' END"
 
 
+def plain_values(line: str, members: StructType, names: Sequence[str]) -> Column:
+    """The values of ``members``, as a struct with these ``names``, for a line that spells just them in a plain way.
+
+    A pattern proves the syntax and the types, so the forgiving reader can take the values, which is cheaper than
+    casting variants. For any other line, sound or not, the struct or one of its values is null.
+    """
+
+    def key(name: str) -> str:
+        return "".join(f"\\x{{{ord(letter):x}}}" for letter in json.dumps(name, ensure_ascii=False))
+
+    choices = "|".join(f"{key(member.name)}{GAP}:{GAP}{_PLAIN_VALUES[member.dataType]}" for member in members)
+    # A repeated key takes the place of another one, whose value is then null.
+    pattern = rf"\A{GAP}\{{(?:{GAP}(?>{choices}){GAP}(?:,(?!{GAP}\}})|(?=\}}))){{{len(members)}}}\}}{GAP}\z"
+    as_written = [StructField(m.name, StringType()) if m.dataType == TimestampType() else m for m in members]
+    typed = StructType([StructField(name, member.dataType) for name, member in zip(names, members)])
+    # No field can have a backtick in its name, so none is taken for the reader's column of corrupt records.
+    values = F.from_json(line, StructType(as_written), {"columnNameOfCorruptRecord": "`"}).try_cast(typed)
+    return F.when(F.is_valid_utf8(line) & F.col(line).rlike(pattern), values)
+
+
 def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
     """Add ``json_fields``: a map from each top-level key of the line to its value as a variant.
 
@@ -110,7 +141,7 @@ def with_json_fields(lines: DataFrame, line: str) -> DataFrame:
     def parsed(text: Column | str) -> Column:
         return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
-    sealed = F.coalesce(parsed(line), parsed(F.expr(_hollowed(f"`{line}`"))))
+    sealed = F.when(F.isnotnull(line), F.coalesce(parsed(line), parsed(F.expr(_hollowed(f"`{line}`")))))
     whole_line = F.try_variant_get("_sealed", "$[1]", "long") == seal
     fields = F.when(whole_line, F.try_variant_get("_sealed", "$[0]", "map<string,variant>"))
     return with_computed(with_computed(lines, _sealed=sealed), json_fields=fields).drop("_sealed")

@@ -117,7 +117,8 @@ class Matcher:
         word_by_word = F.size(self.with_hits(F.regexp_extract_all(text, F.lit(r"\S+"), 0)))
         rests_of_words = self._search(lambda pattern: F.regexp_count(text, F.concat(pattern, F.lit(r"\S*"))))
         spans_words = F.array_join(hits, "").rlike(r"\s")
-        return F.when(spans_words, word_by_word).when(F.size(hits) > 1, rests_of_words).otherwise(F.size(hits))
+        counted = F.when(F.size(hits) == 0, 0).when(spans_words, word_by_word).when(F.size(hits) > 1, rests_of_words)
+        return counted.otherwise(F.size(hits))
 
     def masked(self, text: Column, hits: Column, mask: str | None = None) -> Column:
         """The text with each of its ``hits`` replaced by ``mask``, or else by as many asterisks as it is long.

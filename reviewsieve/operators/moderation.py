@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsieve.feed import BY_CHARACTERS, Policy
-from reviewsieve.functions.columns import share_reaches, with_computed
+from reviewsieve.functions.columns import all_of, share_reaches, with_computed
 from reviewsieve.functions.letters import fold_case, has_word, word_count
 from reviewsieve.sources.word_lists import ListInForce, WordList
 
 KEPT, NO_TEXT, OFFENSIVE = "kept", "no_text", "offensive"
 
 _HITS_PER_BLOCK = 128
+_OPENING_CHARACTERS = 72
 
 
 def moderate(
@@ -36,13 +37,15 @@ def moderate(
     if policy.share_of == "words":
         rows = with_computed(rows, offending_words=matcher.offending_words(body, hits))
         measures += [word_count(body).alias("word_count"), F.col("offending_words")]
-        has_text, part, whole = has_word(body), F.col("offending_words"), word_count(body)
+        # Counting words is costly. Where those of the opening keep the share below the limit, the rest cannot raise it.
+        wholes = [word_count(body.substr(1, _OPENING_CHARACTERS)), word_count(body)]
+        has_text, part = has_word(body), F.col("offending_words")
     else:
-        has_text, part, whole = body != "", hit_characters, F.length(body)
+        has_text, part, wholes = body != "", hit_characters, [F.length(body)]
 
     verdict = (
         F.when(body.isNull() | ~has_text, NO_TEXT)
-        .when(has_hit & share_reaches(part, whole, policy.limit), OFFENSIVE)
+        .when(all_of([has_hit, *(share_reaches(part, whole, policy.limit) for whole in wholes)]), OFFENSIVE)
         .otherwise(KEPT)
     )
     masked = matcher.masked(body, hits, policy.mask)

@@ -11,10 +11,16 @@ import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType
+from pyspark.sql.types import DataType, FractionalType, NullType, StructField, StructType
 
 from reviewsieve.functions.columns import all_of, with_computed
-from reviewsieve.functions.json_values import as_declared, has_json_type, rfc3339_instant, with_json_fields
+from reviewsieve.functions.json_values import (
+    as_declared,
+    has_json_type,
+    plain_values,
+    rfc3339_instant,
+    with_json_fields,
+)
 from reviewsieve.sources.schema import Field, RecordSchema
 
 MALFORMED, EXTRA_KEY = "malformed", "extra_key"
@@ -31,9 +37,12 @@ _LENGTH_BOUNDS = {"minLength": operator.ge, "maxLength": operator.le}
 def check_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> DataFrame:
     """Add to raw lines their ``violations``, in the order of the schema, and the typed ``record``.
 
-    The record is null unless the line is valid. Each line is parsed once. Works on streams too.
+    The record is null unless the line is valid. A valid line in plain spelling is read directly, and only the others
+    are taken apart as variants. Works on streams too.
     """
     fields = {f"_value{number}": field for number, field in enumerate(schema.fields)}
+    required = {name: field for name, field in fields.items() if field.required}
+    sorted_out, is_plain = _with_plain_values(lines, line, required), F.isnotnull("_plain")
     variant = {name: F.try_element_at("json_fields", F.lit(field.name)) for name, field in fields.items()}
     kind = {name: F.col(f"{name}_type") for name in fields}
     undeclared = F.filter(F.map_keys("json_fields"), lambda key: ~key.isin([field.name for field in schema.fields]))
@@ -41,7 +50,7 @@ def check_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> D
     # Casting a variant is slow, so each step is a projection of its own that later ones only refer to. The lambda
     # also has Spark compile the casts apart from the scan; fused, they make a method too large for the JVM to optimise.
     typed = (
-        with_json_fields(lines, line)
+        with_json_fields(sorted_out.withColumn("_other_line", F.when(~is_plain, F.col(line))), "_other_line")
         .withColumns({f"{name}_type": F.schema_of_variant(variant[name]) for name in fields})
         .withColumns(
             {"_undeclared": undeclared}
@@ -51,8 +60,12 @@ def check_lines(lines: DataFrame, schema: RecordSchema, line: str = "line") -> D
     )
     found = [_line_violation(field, kind[name], F.col(name)) for name, field in fields.items()]
     found.append(F.when(F.lit(schema.closed) & (F.size("_undeclared") > 0), EXTRA_KEY))
-    violations = F.when(F.isnull("_undeclared"), F.array(F.lit(MALFORMED))).otherwise(F.array_compact(F.array(*found)))
-    record = F.struct(*(F.col(name).alias(field.name) for name, field in fields.items() if field.required))
+    violations = (
+        F.when(is_plain, F.array())
+        .when(F.isnull("_undeclared"), F.array(F.lit(MALFORMED)))
+        .otherwise(F.array_compact(F.array(*found)))
+    )
+    record = F.struct(*(F.coalesce(F.col("_plain")[name], name).alias(field.name) for name, field in required.items()))
     return with_computed(typed, violations=violations).select(
         *lines.columns, "violations", F.when(is_valid(), record).alias("record")
     )
@@ -79,6 +92,16 @@ def is_malformed() -> Column:
     return F.array_contains("violations", MALFORMED)
 
 
+def _with_plain_values(lines: DataFrame, line: str, required: dict[str, Field]) -> DataFrame:
+    """Add ``_plain``: the values of a valid line that has only the required keys and spells them plainly, else null."""
+    if not required or any(field.json_type not in ("integer", "number", "string") for field in required.values()):
+        return lines.withColumn("_plain", F.lit(None).cast(StructType([StructField(n, NullType()) for n in required])))
+    read = plain_values(line, RecordSchema(tuple(required.values())).struct, list(required))
+    values = [(field, F.col("_plain")[name]) for name, field in required.items()]
+    valid = all_of(value.isNotNull() & _within_bounds(field, value) for field, value in values)
+    return lines.withColumn("_plain", read).withColumn("_plain", F.when(valid, F.col("_plain")))
+
+
 def _line_violation(field: Field, variant_type: Column, typed: Column) -> Column:
     absent = variant_type.isNull() | has_json_type(variant_type, "null")
     wrong_type = ~has_json_type(variant_type, "string") if field.is_instant else typed.isNull()

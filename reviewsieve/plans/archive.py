@@ -43,14 +43,18 @@ def curate_and_archive(spark: SparkSession, settings: FeedSettings, run_no: int
 def move_to_archive(spark: SparkSession, uris: list[str], settings: FeedSettings, label: str) -> None:
     """Move those of the landed files that are still there, keeping their date folders."""
     landing = storage.absolute(spark, settings.input_path)
+    targets = {unquote(uri): storage.join(settings.archive_path, storage.relative(uri, landing)) for uri in uris}
+    targets = {source: targets[source] for source in storage.existing(spark, targets)}
+    taken = storage.names_taken(spark, targets.values())
 
-    def move(uri: str) -> None:
-        source, target = unquote(uri), storage.join(settings.archive_path, storage.relative(uri, landing))
-        if storage.exists(spark, source):
+    def move(source: str) -> None:
+        if targets[source] in taken:
             # A name that the producer uses again must not displace the earlier upload.
-            storage.move(spark, source, f"{target}.{label}" if storage.exists(spark, target) else target)
+            storage.move(spark, source, f"{targets[source]}.{label}")
+        else:
+            storage.rename(spark, source, targets[source])
 
-    storage.for_each(uris, move)
+    storage.for_each(targets, move)
 
 
 def passed_over(spark: SparkSession, settings: FeedSettings, landed_by: float) -> tuple[list[str], list[str]]:

@@ -13,7 +13,7 @@ from reviewsieve.operators.matching import MergeRule, day_range, surviving_versi
 from reviewsieve.operators.sifting import split_by_keys
 from reviewsieve.operators.versions import join_on_key, latest_per_key, version
 from reviewsieve.sources.changes import FILE, FILE_ID, POSITION, Change, file_id, has_file_id, in_files
-from reviewsieve.sources.storage import Scratch, estimated_bytes
+from reviewsieve.sources.storage import Scratch, estimated_bytes, reading_evenly
 from reviewsieve.sources.table import CuratedTable
 
 # A table below this size is read whole sooner than its files are singled out.
@@ -36,7 +36,7 @@ def merge_batch(table: CuratedTable, batch: DataFrame, rule: MergeRule = MergeRu
     rows. The table is created if need be. Merging the same batch again, or an empty one, rewrites nothing.
     """
     latest = latest_per_key(batch.select(*table.columns), table.roles)
-    with Scratch(table.spark) as scratch, table.change() as change:
+    with reading_evenly(table.spark), Scratch(table.spark) as scratch, table.change() as change:
         add_merge(change, scratch, table, scratch.save(latest) if table.exists() else latest, rule)
 
 

@@ -32,7 +32,7 @@ from reviewsieve.operators.moderation import KEPT
 from reviewsieve.operators.routing import LINE_ID, OUTDATED, SUPERSEDED, current_lines, discarded_lines, screen_lines
 from reviewsieve.plans.merge import add_merge
 from reviewsieve.sources import storage
-from reviewsieve.sources.changes import FILE, POSITION, Change, with_position
+from reviewsieve.sources.changes import FILE, POSITION, Change, in_files, with_position
 from reviewsieve.sources.partitions import write_by_day
 from reviewsieve.sources.schema import RecordSchema
 from reviewsieve.sources.table import CuratedTable
@@ -65,7 +65,7 @@ class StrictCuration:
         skipped; ``files`` may list those files, which spares opening them. Lines without a ``line_id`` get one.
         """
         spark = self.table.spark
-        with storage.Scratch(spark) as scratch, self.table.change() as change:
+        with storage.reading_evenly(spark), storage.Scratch(spark) as scratch, self.table.change() as change:
             if SOURCE_FILE in lines.columns:
                 lines = self._unread(lines, lines.select(SOURCE_FILE).distinct() if files is None else files)
             if LINE_ID not in lines.columns:
@@ -143,7 +143,7 @@ class StrictCuration:
             return lines
         read = spark.read.schema(f"{SOURCE_FILE} {SOURCE_FILE_TYPE}").parquet(folder)
         unread = files.join(read, SOURCE_FILE, "left_anti").select(F.col(SOURCE_FILE)["uri"])
-        return lines.where(F.col(SOURCE_FILE)["uri"].isin([row[0] for row in unread.collect()]))
+        return lines.where(in_files([row[0] for row in unread.collect()], f"{SOURCE_FILE}.uri"))
 
     def _discard_schema(self) -> StructType:
         return StructType.fromDDL(

@@ -36,9 +36,9 @@ def with_position(rows: DataFrame) -> DataFrame:
     return rows.withColumns({FILE: F.col("_metadata.file_path"), POSITION: position})
 
 
-def in_files(files: Collection[str]) -> Column:
+def in_files(files: Collection[str], column: str = FILE) -> Column:
     """A filter on rows ``with_position`` that Spark applies to the listing, so that no other file is opened."""
-    return F.expr(f"{FILE} IN ({', '.join(map(sql_text, files))})") if files else F.lit(False)
+    return F.expr(f"{column} IN ({', '.join(map(sql_text, files))})") if files else F.lit(False)
 
 
 def file_id() -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 _CONCURRENT_MOVES = 8
+_TASKS_PER_CORE = 2
 
 
 def join(folder: str, *names: str) -> str:
@@ -122,7 +123,32 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    for_each(targets, lambda source: move(spark, source, targets[source]))
+    """``move`` for many files or folders. None moves unless all names are free."""
+    taken = names_taken(spark, targets.values())
+    for target in targets.values():
+        if target in taken:
+            raise FileExistsError(target)
+        taken.add(target)
+    for_each(targets, lambda source: rename(spark, source, targets[source]))
+
+
+def names_taken(spark: SparkSession, targets: Collection[str]) -> set[str]:
+    """Make the folders of ``targets``, and return those of them that exist. A new folder is asked for no name."""
+    folders = {target.rpartition("/")[0] for target in targets}
+    new = {folder for folder in folders if not exists(spark, folder)}
+    for_each(new, lambda folder: make_folder(spark, folder))
+    return existing(spark, [target for target in targets if target.rpartition("/")[0] not in new])
+
+
+def existing(spark: SparkSession, paths: Collection[str]) -> set[str]:
+    found = set()
+
+    def look(path: str) -> None:
+        if exists(spark, path):
+            found.add(path)
+
+    for_each(paths, look)
+    return found
 
 
 def for_each[Item](items: Collection[Item], action: Callable[[Item], None]) -> None:
@@ -185,6 +211,17 @@ def listing_sized_to_cluster(spark: SparkSession) -> AbstractContextManager[None
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def reading_evenly(spark: SparkSession) -> AbstractContextManager[None]:
+    """Share files of very different sizes out by their bytes, in a few tasks for each core.
+
+    Spark counts 4 MB for opening a file and packs the largest first, so that one task gets most rows of a folder of
+    small files. Each later step that reads what these tasks wrote would wait for that task's share again.
+    """
+    tasks = str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.files.openCostInBytes": "256k", "spark.sql.files.minPartitionNum": tasks}
+    return session_defaults(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -72,12 +72,15 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None
     # A query keeps its first number of state partitions for good, and the default of 200 is too many for one machine.
     context = spark.sparkContext
     one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    with storage.session_defaults(spark, STATE_ON_DISK | (one_machine if context.master.startswith("local") else {})):
-        query = writer.option("checkpointLocation", checkpoint_path(output)).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    tuning = STATE_ON_DISK | (one_machine if context.master.startswith("local") else {})
+    # The query takes a copy of the session's settings, but its file sources ask the session itself for each batch.
+    with storage.listing_sized_to_cluster(spark), storage.reading_evenly(spark):
+        with storage.session_defaults(spark, tuning):
+            query = writer.option("checkpointLocation", checkpoint_path(output)).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_rows(stream: DataFrame, output: str, folders: Sequence[str] = ()) -> DataFrame:

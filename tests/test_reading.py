@@ -12,8 +12,10 @@ from datetime import date
 import pytest
 import zstandard
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reviewsieve.functions.json_values import top_level_parts, whole_json_value
+from reviewsieve.operators import validation
 from reviewsieve.operators.validation import check_lines
 from reviewsieve.queries.tables import REVIEW_SCHEMA
 from reviewsieve.sources import hidden_files, jsonl
@@ -309,3 +311,49 @@ def test_the_rules_come_from_the_document(spark):
     schema = RecordSchema.from_document({"required": ["code"], "properties": properties})
     expected = {'{"code": "ab", "more": 1}': "", '{"code": "abc", "hot": 1}': "code:value,hot:type"}
     assert violations(spark, expected, schema) == expected
+
+
+def test_only_unusual_lines_are_taken_apart_as_variants(spark, monkeypatch):
+    plain = [line(), line(text=r'"a \"b\"\n\u00e9"', rating="10"), line(publishedAt='"2024-06-01T10:00:00.5-03:30"')]
+    unusual = [line(reviewId="2.0"), line(rating="11"), line(extra="1"), line(text=None), line() + "x", ""]
+    taken_apart, with_fields = [], validation.with_json_fields
+
+    def recorded(rows, name):
+        taken_apart.extend(rows_of(rows.select(name).dropna()))
+        return with_fields(rows, name)
+
+    monkeypatch.setattr(validation, "with_json_fields", recorded)
+    assert [text for text, found in violations(spark, plain + unusual).items() if not found] == [*plain, unusual[0]]
+    assert_same_rows(taken_apart, [(text,) for text in unusual])
+
+
+def test_a_line_that_is_read_directly_gives_what_its_variants_give(spark, monkeypatch):
+    numbers = ["0", "-0", "-0.0", "-0.5", "-1.25", "01", "1.", "5.0", "1e1", "7.123456789012345", "9" * 18, "9" * 19]
+    texts = ['""', r'"\ud83d\ude00"', r'"\ud83d"', r'"\u0000"', r'"\x"', r'"\'"', '"\t"', "'a'", r'"\\"', '"é\u2028"']
+    clocks = ["00:00:00Z", "24:00:00Z", "23:59:60Z", "10:00:00z", "10:00:00.123456789Z", "10:00:00", "10:61:00Z"]
+    clocks += [f"10:00:00{offset}" for offset in ("-00:00", "+17:59", "+18:00", "-23:59", "+05:60")]
+    days = ["2016-12-31", "0000-01-01", "1582-10-10", "2023-02-29", "9999-12-31"]
+    lines = [line(**{key: value}) for key in VALID for value in [*numbers, *texts, "null", "true", "[1]"]]
+    lines += [line(publishedAt=f'"{day}T{clock}"') for day in days for clock in clocks]
+    lines += [line().replace("reviewId", key) for key in ("restaurantId", "reviewid", r"review\u0049d")]
+    lines += [line()[:cut] + put + line()[cut + drop :] for cut in range(100) for put in ' ,}"' for drop in (0, 1)]
+    given = frame(spark, [(text,) for text in [*lines, None]], "line string")
+    cut_letter = frame(spark, [(line().encode().replace(b"ok", b"\xe2\x82"),)], "line binary")
+    given = given.union(cut_letter.selectExpr("string(line)"))
+    declared = {field.name: {"type": field.json_type} for field in REVIEW_SCHEMA.fields}
+    unbounded = RecordSchema.from_document({"required": list(declared), "properties": declared})
+
+    def checked() -> list[tuple]:
+        results = (check_lines(given, schema) for schema in (REVIEW_SCHEMA, unbounded))
+        return [row for result in results for row in rows_of(result.select(F.to_json(F.struct("*")).cast("binary")))]
+
+    directly, read = checked(), validation.plain_values
+    monkeypatch.setattr(validation, "plain_values", lambda *call: F.when(F.lit(False), read(*call)))
+    assert_same_rows(directly, checked())
+
+
+@pytest.mark.parametrize("required, found", [([], ""), (["spicy"], "spicy:missing")])
+def test_a_schema_without_plain_required_fields_is_checked_too(spark, required, found):
+    schema = RecordSchema.from_document({"required": required, "properties": {"spicy": {"type": "boolean"}}})
+    expected = {'{"spicy": true}': "", '{"spicy": 1}': "spicy:type", "{}": found}
+    assert violations(spark, expected, schema) == expected
